@@ -1,0 +1,87 @@
+"""Rank answers for a term by letting several kinds of clue vote, each with a learned weight.
+
+A clue is a ``key`` of some ``kind`` that a term has, such as the last two words of its label. An
+offer says that a key points to an ``answer`` with some ``support``. Each kind of clue votes for a
+term's best few answers. How often the first, second or third vote of a kind is right is measured on
+known terms whose answers are hidden from the offers, and becomes that vote's weight.
+
+Terms meet answers only through keys, after each key's offers were reduced to those that can win a
+vote. Terms that share a key are never paired with each other.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termlake.operators.skew import lookup
+from termlake.workspace import concurrently, materialize
+
+VOTES_PER_KIND = 3
+
+# One in this many terms with known answers is used to weigh the votes.
+CALIBRATE_EVERY = 4
+
+_SCALE = 1_000_000
+
+
+def _first(rows: DataFrame, count: int, group: str, order: str) -> DataFrame:
+    """Each group's first rows with their ``place``. Spark drops the others before the shuffle."""
+    return rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS place").where(f"place <= {count}")
+
+
+def offers_of_peers(clues: DataFrame, answers: DataFrame) -> DataFrame:
+    """Let each key point to the answers of the terms that have it."""
+    return lookup(clues, answers, "id").groupBy("kind", "key", "answer").agg(F.count("*").alias("support"))
+
+
+def _votes(clues: DataFrame, offers: DataFrame) -> DataFrame:
+    # One offer more than there are votes, because a term is never its own answer.
+    contenders = _first(offers, VOTES_PER_KIND + 1, "kind, key", "support DESC, answer").drop("place")
+    matches = (
+        lookup(clues, contenders, ["kind", "key"])
+        .where("answer <> term_id")
+        .groupBy("id", "kind", "answer")
+        .agg(F.expr("max(struct(strength, support)) AS merit"))
+    )
+    return _first(matches, VOTES_PER_KIND, "id, kind", "merit DESC, answer").drop("merit")
+
+
+def rank_answers(
+    clues: DataFrame,
+    answers: DataFrame,
+    offers_from: Callable[[DataFrame], DataFrame],
+    wanted: DataFrame,
+    count: int = VOTES_PER_KIND,
+) -> DataFrame:
+    """The best answers for each ``id`` in ``wanted``, with ``place``, ``confidence`` and ``evidence``.
+
+    Args:
+        clues: ``id``, ``term_id``, ``kind``, ``key``, and a ``strength`` that orders clues of one kind.
+        answers: the known pairs of ``id`` and ``answer`` to learn from.
+        offers_from: turns such pairs into rows of ``kind``, ``key``, ``answer`` and ``support``.
+    """
+    calibrates = F.expr(f"pmod(xxhash64(id), {CALIBRATE_EVERY}) = 0")
+
+    def weigh_votes() -> DataFrame:
+        trials = _votes(lookup(clues, answers.where(calibrates), "id", "left_semi"), offers_from(answers.where(~calibrates)))
+        # Votes count as independent chances of being right, so the logarithms of their misses add up.
+        return materialize(
+            trials.join(answers.withColumn("hit", F.lit(1)), ["id", "answer"], "left")
+            .groupBy("kind", "place")
+            .agg(F.expr(f"bigint(-ln(1 - count(hit) / (count(*) + 1)) * {_SCALE}) AS weight"))
+        )
+
+    weights, votes = concurrently(
+        clues.sparkSession,
+        weigh_votes,
+        lambda: materialize(_votes(lookup(clues, wanted, "id", "left_semi"), offers_from(answers))),
+    )
+    scores = (
+        lookup(votes, weights, ["kind", "place"], "left")
+        .groupBy("id", "answer")
+        .agg(F.expr("coalesce(sum(weight), 0) AS score"), F.expr("sort_array(collect_list(kind)) AS evidence"))
+    )
+    return _first(scores, count, "id", "score DESC, size(evidence) DESC, answer").selectExpr(
+        "id", "place", "answer", f"1 - exp(-score / {_SCALE}) AS confidence", "evidence"
+    )
