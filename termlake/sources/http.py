@@ -2,7 +2,6 @@
 
 import json
 import sys
-import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -10,6 +9,7 @@ from datetime import UTC, datetime
 from functools import partial
 from http.client import HTTPException
 from itertools import batched
+from time import monotonic, sleep
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
 from urllib.request import Request, urlopen
@@ -86,14 +86,14 @@ class Client:
         tries = []
         for number in range(self.attempts):
             attempt = {**request, "attempt": request["last_attempt"] + number + 1}
-            began = time.monotonic()
+            began = monotonic()
             status, body = self.get(attempt, self.timeout)
-            timing = {"elapsed_ms": int(1000 * (time.monotonic() - began)), "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+            timing = {"elapsed_ms": int(1000 * (monotonic() - began)), "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
             tries.append({**attempt, **timing, "status": status, "body": body})
             if _is_final(status, body) or number + 1 == self.attempts:
                 break
-            time.sleep(self.first_wait * 2 ** (number + (status == 429)))
-        time.sleep(self.delay)
+            sleep(self.first_wait * 2 ** (number + (status == 429)))
+        sleep(self.delay)
         return tries
 
     def fetch(self, requests: DataFrame, ddl: str) -> DataFrame:

@@ -128,12 +128,12 @@ class Draft(Snapshot):
         return Snapshot(self._folder, self.version, deepcopy(self._content))
 
     def _extend(self, table: Table, rows: DataFrame, figures: dict[str, str], patch: bool) -> Saved:
-        parts = self._parts(table)
-        if not any(part["rows"] for part in parts):
-            return self.replace(table, rows, **figures)
+        self.create_if_absent(table)
         folder, saved = self._write(table, rows, figures)
-        if saved.count:
-            parts.append({"folder": folder, "rows": saved.count, "patch": patch})
+        if not saved.count:
+            return saved
+        parts = self._parts(table)
+        parts.append({"folder": folder, "rows": saved.count, "patch": patch and bool(parts)})
         patched = sum(part["rows"] for part in parts if part["patch"])
         if len(parts) > MAX_FOLDERS or patched > max(parts[0]["rows"], MIN_ROWS_WORTH_REWRITING):
             self.replace(table, self.read(table))
