@@ -1,7 +1,5 @@
 """Suggest parents for unplaced terms and thesaurus ids for unmapped ones."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +18,95 @@ SUGGESTIONS = 3
 # Of the terms with known answers, those whose id this number divides are kept for testing.
 HOLD_OUT_EVERY = 10
 
+# Thesaurus ids that are less likely than this to be right are not worth a curator's time.
+MIN_CONFIDENCE = 0.02
+
 _HELD_OUT = f"id % {HOLD_OUT_EVERY} = 0"
 
 
-def _clue(kind: str, key: str, strength: str = "0") -> str:
-    return f"('{kind}' AS kind, xxhash64({key}) AS key, {strength} AS strength)"
+def _key(kind: str, values: str, strength: str = "0") -> str:
+    return f"('{kind}' AS kind, xxhash64({values}) AS key, {strength} AS strength)"
+
+
+class ParentEvidence:
+    """What points to a term's parent.
+
+    A parent's label often is the tail of its child's label, is mentioned in the child's description
+    or ends in the same words. Failing that, the best guesses are the parents of its peers: the terms
+    with the same ending, those of the same vocabulary, or just any.
+    """
+
+    kinds = ("label_tail", "mentioned", "same_ending", "peer_ending", "peer_vocabulary", "any_term")
+    calibrate_every = 10
+
+    _ENDING = "vocabulary, slice(reverse(name), 1, 2)"
+    _PEER_KEYS = ", ".join((_key("peer_ending", _ENDING), _key("peer_vocabulary", "vocabulary"), _key("any_term", "0")))
+
+    def __init__(self, terms: DataFrame):
+        self._terms = terms.withColumns({"vocabulary": vocabulary_of("term_id"), "name": label_words("label")})
+        self._names = materialize(self._terms.select("id", "term_id", "vocabulary", "name"))
+
+    def clues(self, asking: DataFrame) -> DataFrame:
+        lists = (
+            f"transform(name, (word, n) -> {_key('label_tail', 'slice(name, n + 2, size(name))', '-n')})",
+            f"transform(text, (word, n) -> {_key('mentioned', 'word, get(text, n + 1)')})",
+            f"array({_key('same_ending', self._ENDING)}, {self._PEER_KEYS})",
+        )
+        texts = self._terms.join(asking, "id").withColumn("text", words(F.coalesce("description", F.lit(""))))
+        return texts.selectExpr("id", "term_id", f"inline(concat({', '.join(lists)}))")
+
+    def offers(self, known: DataFrame) -> DataFrame:
+        # A mention is recognised by its first two words, and the longest label that fits goes first.
+        own_keys = (
+            _key("label_tail", "name", "children"),
+            _key("mentioned", "slice(name, 1, 2)", "size(name)"),
+            _key("same_ending", self._ENDING, "children"),
+        )
+        children = known.groupBy(F.col("answer").alias("term_id")).agg(F.count("*").alias("children"))
+        by_label = (
+            self._names.where("size(name) > 0")
+            .join(children, "term_id", "left")
+            .fillna(0, "children")
+            .selectExpr(f"inline(array({', '.join(own_keys)})) AS (kind, key, support)", "term_id AS answer")
+        )
+        peer_keys = self._names.selectExpr("id", f"inline(array({self._PEER_KEYS}))")
+        return by_label.unionByName(offers_of_peers(peer_keys, known))
+
+
+class XrefEvidence:
+    """What points to a term's thesaurus id.
+
+    Ids come from mapped terms that share its label, a synonym or its description, from those where
+    one's label is the other's synonym (an alias), and from its parents, children and siblings.
+    """
+
+    kinds = ("label", "synonym", "alias", "description", "parent", "child", "sibling")
+
+    # Few terms are mapped and few of those have strong evidence, so calibration needs a large share.
+    calibrate_every = 3
+
+    def __init__(self, catalog: Catalog):
+        terms = self._terms = catalog.terms
+        links, names = upward_links(catalog.edges, terms), term_names(terms, catalog.synonyms)
+        # A term looks for mapped terms under ``key`` and, if it is mapped, is found under ``own_key``.
+        self._relations = materialize(
+            terms.select("id", F.lit("label").alias("kind"), F.xxhash64(label_words("label")).alias("key"))
+            .union(terms.where("description <> ''").selectExpr("id", "'description'", "xxhash64(description)"))
+            .union(names.where("NOT is_label").selectExpr("id", "'synonym'", "xxhash64(name_key)"))
+            .union(links.selectExpr("src", "'sibling'", "dst"))
+            .selectExpr("*", "key AS own_key")
+            .union(names.selectExpr("id", "'alias'", "xxhash64(name_key, NOT is_label)", "xxhash64(name_key, is_label)"))
+            .union(links.selectExpr("src", "stack(2, 'parent', dst, NULL, 'child', NULL, dst)"))
+            .union(terms.selectExpr("id", "stack(2, 'parent', NULL, id, 'child', id, NULL)"))
+        )
+
+    def clues(self, asking: DataFrame) -> DataFrame:
+        looking = lookup(self._relations.where("key IS NOT NULL"), self._terms.join(asking, "id"), "id")
+        return looking.selectExpr("id", "term_id", "kind", "key", "0 AS strength")
+
+    def offers(self, known: DataFrame) -> DataFrame:
+        findable = self._relations.where("own_key IS NOT NULL").selectExpr("id", "kind", "own_key AS key")
+        return offers_of_peers(findable, known)
 
 
 def _wanted(terms: DataFrame, answers: DataFrame) -> DataFrame:
@@ -39,7 +121,8 @@ def _wanted(terms: DataFrame, answers: DataFrame) -> DataFrame:
 
 def _scored(rows: DataFrame, ranked: DataFrame, answers: DataFrame) -> Predictions:
     """Compare the hit rate on held-out terms with that of always giving the commonest answers."""
-    commonest = answers.where(f"NOT {_HELD_OUT}").groupBy("answer").count().orderBy(F.desc("count"), "answer").limit(SUGGESTIONS)
+    visible = answers.where(f"NOT {_HELD_OUT}").groupBy("answer").count()
+    commonest = visible.orderBy(F.desc("count"), "answer").limit(SUGGESTIONS)
     figures = (
         answers.where(_HELD_OUT)
         .join(ranked, ["id", "answer"], "left")
@@ -52,78 +135,29 @@ def _scored(rows: DataFrame, ranked: DataFrame, answers: DataFrame) -> Predictio
 
 
 def suggest_parents(terms: DataFrame, edges: DataFrame) -> Predictions:
-    """Up to three parents, best first, for each term that has none and for the held-out terms.
-
-    A parent's label often is the end of its child's label, is mentioned in the child's description
-    or ends in the same words. Failing that, the parents of similar terms are the best guess.
-    """
-    texts = terms.select(
-        "id",
-        "term_id",
-        vocabulary_of("term_id").alias("vocabulary"),
-        label_words("label").alias("name"),
-        words(F.coalesce("description", F.lit(""))).alias("text"),
-    )
-    ending = "vocabulary, slice(reverse(name), 1, 2)"
-    tails = _clue("label_tail", "slice(name, n + 2, size(name))", "-n")
-    mentions = _clue("mentioned", "word, get(text, n + 1)")
-    peers = {"peer_ending": ending, "peer_vocabulary": "vocabulary", "any_term": "0"}
-    single = ", ".join(_clue(kind, key) for kind, key in {"same_ending": ending, **peers}.items())
-    all_clues = f"concat(transform(name, (word, n) -> {tails}), transform(text, (word, n) -> {mentions}), array({single}))"
-    own_keys = (_clue("label_tail", "name"), _clue("mentioned", "slice(name, 1, 2)", "size(name)"), _clue("same_ending", ending))
-    answers, clues, labels = concurrently(
-        terms.sparkSession,
-        lambda: materialize(with_public_ids(upward_links(edges, terms), terms, dst="answer").toDF("id", "answer")),
-        lambda: materialize(texts.selectExpr("id", "term_id", f"inline({all_clues})")),
-        lambda: materialize(texts.where("size(name) > 0").selectExpr("term_id AS answer", f"inline(array({', '.join(own_keys)}))")),
-    )
-
-    def offers_from(known: DataFrame) -> DataFrame:
-        by_label = labels.join(known.groupBy("answer").count(), "answer", "left").selectExpr(
-            "kind", "key", "answer", "if(kind = 'mentioned', strength, coalesce(count, 0)) AS support"
-        )
-        return by_label.union(offers_of_peers(clues.where(F.col("kind").isin(*peers)), known))
-
+    """Up to three parents, best first, for each term that has none and for the held-out terms."""
+    parents = with_public_ids(upward_links(edges, terms), terms, dst="answer").withColumnRenamed("src", "id")
+    answers, evidence = concurrently(terms.sparkSession, lambda: materialize(parents), lambda: ParentEvidence(terms))
     wanted = _wanted(terms, answers)
-    ranked = materialize(rank_answers(clues, answers.where(f"NOT {_HELD_OUT}"), offers_from, wanted, SUGGESTIONS))
+    ranked = materialize(rank_answers(evidence, answers.where(f"NOT {_HELD_OUT}"), wanted, SUGGESTIONS))
     lists = ranked.groupBy("id").agg(F.expr("sort_array(collect_list((place, answer))).answer AS best"))
     rows = wanted.join(lists, "id", "left").selectExpr("term_id", "held_out", "coalesce(best, array()) AS suggestions")
     return _scored(rows, ranked, answers)
 
 
-def suggest_xrefs(catalog: Catalog, min_confidence: float = 0.0) -> Predictions:
+def suggest_xrefs(catalog: Catalog, min_confidence: float = MIN_CONFIDENCE) -> Predictions:
     """Up to three thesaurus ids for each unmapped or held-out term, for curators to review.
 
-    Ids come from mapped terms with the same label, another shared name or the same description, and
-    from mapped parents, children and siblings. Each row names its ``evidence`` and has a
-    ``confidence``: about how often such evidence has been right. A term without any gives no row.
+    Each row names its ``evidence`` and has a ``confidence``: about how often such evidence has been
+    right among the mapped terms. A term without good enough evidence gives no row.
     """
     terms = catalog.terms
-    links = upward_links(catalog.edges, terms)
-    # A term looks for mapped terms under ``key`` and, if it is mapped, can be found under ``own_key``.
-    relations = (
-        terms.select("id", F.lit("label").alias("kind"), F.xxhash64(label_words("label")).alias("key"))
-        .union(terms.where("description <> ''").selectExpr("id", "'description'", "xxhash64(description)"))
-        .union(term_names(terms, catalog.synonyms).selectExpr("id", "'name'", "xxhash64(name_key)"))
-        .union(links.selectExpr("src", "'sibling'", "dst"))
-        .selectExpr("*", "key AS own_key")
-        .union(links.selectExpr("src", "'parent'", "dst", "NULL"))
-        .union(links.selectExpr("src", "'child'", "NULL", "dst"))
-        .union(terms.selectExpr("id", "'parent'", "NULL", "id"))
-        .union(terms.selectExpr("id", "'child'", "id", "NULL"))
-    )
-    mapped = catalog.xrefs.selectExpr("term_id AS id", "mesh_id AS answer")
-    answers, relations = concurrently(
-        terms.sparkSession,
-        lambda: materialize(lookup(mapped, terms.select("id"), "id", "left_semi")),
-        lambda: materialize(lookup(relations, terms.select("id", "term_id"), "id")),
-    )
-    clues = relations.where("key IS NOT NULL").selectExpr("id", "term_id", "kind", "key", "0 AS strength")
-    findable = relations.where("own_key IS NOT NULL").selectExpr("id", "kind", "own_key AS key")
+    mapped = lookup(catalog.xrefs.selectExpr("term_id AS id", "mesh_id AS answer"), terms.select("id"), "id")
+    answers, evidence = concurrently(terms.sparkSession, lambda: materialize(mapped), lambda: XrefEvidence(catalog))
     wanted = _wanted(terms, answers)
-    ranked = rank_answers(clues, answers.where(f"NOT {_HELD_OUT}"), partial(offers_of_peers, findable), wanted, SUGGESTIONS)
-    ranked = materialize(ranked.where(F.col("confidence") >= min_confidence))
-    rows = wanted.join(ranked, "id").selectExpr(
+    ranked = rank_answers(evidence, answers.where(f"NOT {_HELD_OUT}"), wanted, SUGGESTIONS)
+    proposed = materialize(ranked.where(F.col("confidence") >= min_confidence))
+    rows = wanted.join(proposed, "id").selectExpr(
         "term_id", "place AS rank_no", "answer AS mesh_id", "confidence", "evidence", "label", "held_out"
     )
-    return _scored(rows, ranked, answers)
+    return _scored(rows, proposed, answers)

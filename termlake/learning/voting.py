@@ -1,87 +1,114 @@
-"""Rank answers for a term by letting several kinds of clue vote, each with a learned weight.
+"""Rank answers for a term by letting several kinds of clue vote, and learning what their votes are worth.
 
 A clue is a ``key`` of some ``kind`` that a term has, such as the last two words of its label. An
 offer says that a key points to an ``answer`` with some ``support``. Each kind of clue votes for a
-term's best few answers. How often the first, second or third vote of a kind is right is measured on
-known terms whose answers are hidden from the offers, and becomes that vote's weight.
+term's best few answers, and the places that an answer gets from all kinds are its ballot. How often
+each ballot is right is measured on known terms whose answers are hidden from the offers.
 
 Terms meet answers only through keys, after each key's offers were reduced to those that can win a
 vote. Terms that share a key are never paired with each other.
 """
 
-from collections.abc import Callable
+import json
+import math
+from collections import Counter
+from collections.abc import Sequence
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from termlake.functions.literals import literal_rows
 from termlake.operators.skew import lookup
-from termlake.workspace import concurrently, materialize
+from termlake.workspace import concurrently, save_scratch
 
 VOTES_PER_KIND = 3
 
-# One in this many terms with known answers is used to weigh the votes.
-CALIBRATE_EVERY = 4
+# A ballot's own record outweighs what its single votes promise once it was tried more often than this.
+PRIOR_TRIALS = 3
 
-_SCALE = 1_000_000
 
+class Evidence(Protocol):
+    """What connects terms with one sort of answer."""
 
-def _first(rows: DataFrame, count: int, group: str, order: str) -> DataFrame:
-    """Each group's first rows with their ``place``. Spark drops the others before the shuffle."""
-    return rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS place").where(f"place <= {count}")
+    kinds: Sequence[str]
+
+    # One in this many terms with known answers is used to try the ballots out.
+    calibrate_every: int
 
+    def clues(self, asking: DataFrame) -> DataFrame:
+        """For each ``id`` in ``asking``: ``term_id``, ``kind``, ``key`` and a ``strength`` within the kind."""
 
-def offers_of_peers(clues: DataFrame, answers: DataFrame) -> DataFrame:
+    def offers(self, known: DataFrame) -> DataFrame:
+        """From ``known`` pairs of ``id`` and ``answer``: ``kind``, ``key``, ``answer`` and ``support``."""
+
+
+def offers_of_peers(keys: DataFrame, known: DataFrame) -> DataFrame:
     """Let each key point to the answers of the terms that have it."""
-    return lookup(clues, answers, "id").groupBy("kind", "key", "answer").agg(F.count("*").alias("support"))
+    return lookup(keys, known, "id").groupBy("kind", "key", "answer").agg(F.count("*").alias("support"))
 
 
-def _votes(clues: DataFrame, offers: DataFrame) -> DataFrame:
+def _first(rows: DataFrame, count: int, group: str, order: str) -> DataFrame:
+    """Each group's first rows with their ``place``. Spark drops the others before the shuffle."""
+    placed = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS place")
+    return placed.where(f"place <= {count}")
+
+
+def _ballots(evidence: Evidence, asking: DataFrame, known: DataFrame) -> DataFrame:
+    """Per ``id`` and ``answer``, a ``ballot`` whose n-th digit is the place that the n-th kind gave it, or 0."""
     # One offer more than there are votes, because a term is never its own answer.
-    contenders = _first(offers, VOTES_PER_KIND + 1, "kind, key", "support DESC, answer").drop("place")
+    contenders = _first(evidence.offers(known), VOTES_PER_KIND + 1, "key, kind", "support DESC, answer").drop("place")
     matches = (
-        lookup(clues, contenders, ["kind", "key"])
+        lookup(evidence.clues(asking.select("id").distinct()), contenders, ["key", "kind"])
         .where("answer <> term_id")
         .groupBy("id", "kind", "answer")
-        .agg(F.expr("max(struct(strength, support)) AS merit"))
+        .agg(F.expr("max(strength) AS strength"), F.expr("max(support) AS support"))
     )
-    return _first(matches, VOTES_PER_KIND, "id, kind", "merit DESC, answer").drop("merit")
-
-
-def rank_answers(
-    clues: DataFrame,
-    answers: DataFrame,
-    offers_from: Callable[[DataFrame], DataFrame],
-    wanted: DataFrame,
-    count: int = VOTES_PER_KIND,
-) -> DataFrame:
-    """The best answers for each ``id`` in ``wanted``, with ``place``, ``confidence`` and ``evidence``.
-
-    Args:
-        clues: ``id``, ``term_id``, ``kind``, ``key``, and a ``strength`` that orders clues of one kind.
-        answers: the known pairs of ``id`` and ``answer`` to learn from.
-        offers_from: turns such pairs into rows of ``kind``, ``key``, ``answer`` and ``support``.
+    digit = " ".join(f"WHEN '{kind}' THEN {10**n}" for n, kind in enumerate(evidence.kinds))
+    votes = _first(matches, VOTES_PER_KIND, "id, kind", "strength DESC, support DESC, answer")
+    return votes.groupBy("id", "answer").agg(F.expr(f"sum(place * CASE kind {digit} END) AS ballot"))
+
+
+class _TrackRecord:
+    """How often each ballot, and each single vote, was right when it was tried."""
+
+    def __init__(self, kinds: Sequence[str], trials: Sequence[Row]):
+        self._kinds = kinds
+        self._tried, self._right = Counter(), Counter()
+        for ballot, tried, right in trials:
+            for item in (ballot, *self._votes(ballot)):
+                self._tried[item] += tried
+                self._right[item] += right
+
+    def _votes(self, ballot: int) -> list[tuple[str, int]]:
+        places = ((kind, ballot // 10**n % 10) for n, kind in enumerate(self._kinds))
+        return [(kind, place) for kind, place in places if place]
+
+    def judge(self, ballot: int) -> dict:
+        """A ballot's chance of being right. A rare one is judged as if its votes were independent."""
+        votes = self._votes(ballot)
+        promised = 1 - math.prod(1 - self._right[vote] / (self._tried[vote] + 1) for vote in votes)
+        confidence = (self._right[ballot] + PRIOR_TRIALS * promised) / (self._tried[ballot] + PRIOR_TRIALS)
+        return {"ballot": ballot, "confidence": confidence, "evidence": [kind for kind, _ in votes]}
+
+
+def rank_answers(evidence: Evidence, known: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best answers for each ``id`` in ``wanted``, with ``place``, ``confidence`` and ``evidence``.
+
+    The number of possible ballots depends on the kinds alone, so their table is small at any scale.
     """
-    calibrates = F.expr(f"pmod(xxhash64(id), {CALIBRATE_EVERY}) = 0")
-
-    def weigh_votes() -> DataFrame:
-        trials = _votes(lookup(clues, answers.where(calibrates), "id", "left_semi"), offers_from(answers.where(~calibrates)))
-        # Votes count as independent chances of being right, so the logarithms of their misses add up.
-        return materialize(
-            trials.join(answers.withColumn("hit", F.lit(1)), ["id", "answer"], "left")
-            .groupBy("kind", "place")
-            .agg(F.expr(f"bigint(-ln(1 - count(hit) / (count(*) + 1)) * {_SCALE}) AS weight"))
-        )
-
-    weights, votes = concurrently(
-        clues.sparkSession,
-        weigh_votes,
-        lambda: materialize(_votes(lookup(clues, wanted, "id", "left_semi"), offers_from(answers))),
-    )
-    scores = (
-        lookup(votes, weights, ["kind", "place"], "left")
-        .groupBy("id", "answer")
-        .agg(F.expr("coalesce(sum(weight), 0) AS score"), F.expr("sort_array(collect_list(kind)) AS evidence"))
-    )
-    return _first(scores, count, "id", "score DESC, size(evidence) DESC, answer").selectExpr(
-        "id", "place", "answer", f"1 - exp(-score / {_SCALE}) AS confidence", "evidence"
+    spark = known.sparkSession
+    calibrates = F.expr(f"pmod(xxhash64(id), {evidence.calibrate_every}) = 0")
+    hidden = known.where(calibrates).withColumn("hit", F.lit(True))
+
+    def try_ballots() -> list[Row]:
+        tried = _ballots(evidence, hidden, known.where(~calibrates)).join(hidden, ["id", "answer"], "left")
+        return tried.groupBy("ballot").agg(F.count("*"), F.count("hit")).collect()
+
+    trials, cast = concurrently(
+        spark, try_ballots, lambda: save_scratch(_ballots(evidence, wanted, known), ballots="to_json(collect_set(ballot))")
     )
+    judged = map(_TrackRecord(evidence.kinds, trials).judge, json.loads(cast.figures["ballots"]))
+    table = literal_rows(spark, list(judged), "ballot bigint, confidence double, evidence array<string>")
+    scored = cast.rows.join(F.broadcast(table), "ballot").drop("ballot")
+    return _first(scored, count, "id", "confidence DESC, size(evidence) DESC, answer")

@@ -5,7 +5,9 @@ failed or empty, or that calls itself the last. That is worked out on a narrow t
 per page, so only the bodies that count are shuffled and parsed in full.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlake.functions.responses import first_href, is_answer, json_type, text_list
@@ -20,29 +22,30 @@ FEED_ORDER = ("vocabulary", "page_no", "pos")
 # One vocabulary may hold most pages, so work along a feed is done in blocks of this many.
 BLOCK_PAGES = 4096
 
-# The fields of an entry that a load reads.
-ENTRY_FIELDS = (
-    "obo_id",
-    "iri",
-    "label",
-    "description",
-    "synonyms",
-    "obo_xref",
-    "_links.parents",
-    "annotation.database_cross_reference",
-)
-
-_ENTRY = f"""struct<
-    obo_id: string, iri: string, label: string, description: variant, synonyms: array<string>,
-    obo_xref: {RECORDS.columns["obo_xref"]}, annotation: {RECORDS.columns["annotation"]},
-    _links: struct<parents: variant>>"""
+# The fields of an entry that a load reads, by path. Those that arrive in several shapes are variants.
+ENTRY_FIELDS = {
+    "obo_id": "string",
+    "iri": "string",
+    "label": "string",
+    "description": "variant",
+    "synonyms": "array<string>",
+    "obo_xref": RECORDS.columns["obo_xref"],
+    "_links.parents": "variant",
+    "annotation.database_cross_reference": "array<string>",
+}
 
 _OUTLINE = "_embedded struct<terms: array<struct<>>>, page struct<number: bigint, totalPages: bigint>"
 
 
-def listed_terms(item_type: str = _ENTRY) -> Column:
-    """The list ``_embedded.terms`` in a response's ``body``."""
-    return F.from_json("body", f"_embedded struct<terms: array<{item_type}>>")["_embedded"]["terms"]
+def listed_terms(fields: Mapping[str, str] = ENTRY_FIELDS) -> Column:
+    """The list ``_embedded.terms`` in a response's ``body``, with the given fields of each item."""
+
+    def declare(path: str, kind: str) -> str:
+        name, _, rest = path.partition(".")
+        return f"{name}: struct<{declare(rest, kind)}>" if rest else f"{name}: {kind}"
+
+    item = ", ".join(declare(path, kind) for path, kind in fields.items())
+    return F.from_json("body", f"_embedded struct<terms: array<struct<{item}>>>")["_embedded"]["terms"]
 
 
 def unpack_entries(rows: DataFrame) -> DataFrame:
@@ -86,50 +89,54 @@ def page_states(requests: DataFrame) -> DataFrame:
             F.expr("min_by(page_number, answer_attempt) AS page_number"),
             F.expr("min_by(total_pages, answer_attempt) AS total_pages"),
         )
-        .withColumn(
-            "page_state",
-            F.expr("CASE WHEN used_attempt IS NULL THEN 'failed' WHEN term_count = 0 THEN 'empty' ELSE 'ok' END"),
+        .selectExpr(
+            "*",
+            "CASE WHEN used_attempt IS NULL THEN 'failed' WHEN term_count = 0 THEN 'empty' ELSE 'ok' END AS page_state",
+            "total_pages > 0 AND page_number >= total_pages - 1 AS says_last",
         )
     )
 
 
-def feed_ends(states: DataFrame) -> DataFrame:
-    """Per vocabulary, the number of ``pages_read`` and the ``end_reason``.
+def place_pages(states: DataFrame) -> DataFrame:
+    """Add to each page whether reading has ``reached`` it, and the number of ``entries_before`` it.
 
-    Reading can stop only at page 0, at a landed page or at the page after one. Each landed page
-    says what it knows about these three places, and the first place with a reason to stop wins.
+    Page n is reached if n earlier pages lead on to a next one. Both running sums are taken within
+    blocks of pages, and only the blocks' totals are summed along a whole feed.
     """
-    places = states.selectExpr(
-        "vocabulary",
-        """inline(array(
-               (0L, NULL, false),
-               (page_no AS col1, page_state AS col2, false),
-               (page_no + 1, NULL, total_pages > 0 AND page_number >= total_pages - 1)
-           )) AS (page_no, page_state, after_last)""",
-    )
-    reason = "if(some(after_last), 'last_page', coalesce(max(page_state), 'absent'))"
-    return (
-        places.groupBy(*PAGE)
-        .agg(F.expr(f"{reason} AS reason"))
-        .where("reason <> 'ok'")
-        .groupBy("vocabulary")
-        .agg(F.expr("min(page_no) AS pages_read"), F.expr("min_by(reason, page_no) AS end_reason"))
+    pages = states.selectExpr(
+        "*", f"page_no DIV {BLOCK_PAGES} AS block", "int(page_state = 'ok' AND NOT says_last) AS leads_on"
     )
+    amounts = ("leads_on", "term_count")
 
+    def sum_before(name: str, within: str, order: str) -> str:
+        return f"sum({name}) OVER (PARTITION BY {within} ORDER BY {order}) - {name}"
 
-def place_pages(states: DataFrame) -> DataFrame:
-    """Add to each page its feed's end and the number of entries on the pages before it."""
-    pages = states.withColumn("block", F.expr(f"page_no DIV {BLOCK_PAGES}"))
-    earlier_blocks = Window.partitionBy("vocabulary").orderBy("block")
-    earlier_pages = Window.partitionBy("vocabulary", "block").orderBy("page_no")
-    blocks = (
+    offsets = (
         pages.groupBy("vocabulary", "block")
-        .agg(F.sum("term_count").alias("entries"))
-        .select("vocabulary", "block", (F.sum("entries").over(earlier_blocks) - F.col("entries")).alias("offset"))
-        .join(feed_ends(states), "vocabulary")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .selectExpr("vocabulary", "block", *(f"{sum_before(n, 'vocabulary', 'block')} AS {n}_offset" for n in amounts))
+    )
+    leading, entries = (f"{name}_offset + {sum_before(name, 'vocabulary, block', 'page_no')}" for name in amounts)
+    return pages.join(offsets, ["vocabulary", "block"], "left").selectExpr(
+        *states.columns, f"page_no = {leading} AS reached", f"{entries} AS entries_before"
+    )
+
+
+def audit_feeds(states: DataFrame, *totals: Column) -> DataFrame:
+    """Per feed: where and why reading ended, what landed behind that point, and any further aggregates."""
+    stop = "CASE WHEN page_state <> 'ok' THEN page_state WHEN says_last THEN 'last_page' END"
+    return (
+        place_pages(states)
+        .groupBy("vocabulary")
+        .agg(
+            *(F.expr(f"count_if(page_state = '{state}') AS {state}_pages") for state in ("ok", "empty", "failed")),
+            F.expr("count_if(reached AND page_state = 'ok') AS pages_read"),
+            F.expr("sum(if(reached, term_count, 0)) AS entries_read"),
+            F.expr("sum(if(reached, 0, term_count)) AS entries_unread"),
+            F.expr(f"coalesce(max({stop}) FILTER (WHERE reached), 'absent') AS end_reason"),
+            *totals,
+        )
     )
-    entries_before = F.col("offset") + F.sum("term_count").over(earlier_pages) - F.col("term_count")
-    return pages.join(blocks, ["vocabulary", "block"]).withColumn("entries_before", entries_before).drop("block", "offset")
 
 
 def page_range(feeds: DataFrame, first: str, last: str) -> DataFrame:
@@ -157,37 +164,33 @@ class Feeds:
 
         A positive ``limit`` keeps that many entries of each feed, and later pages are not parsed.
         """
-        pages = place_pages(self.states).where("page_no < pages_read")
+        key = list(FEED_PAGES.key)
+        bodies = self._requests.where("status = 200").select(*key, "body")
+        pages = place_pages(self.states).where("reached AND page_state = 'ok'")
         if limit:
+            bodies = bodies.where(F.col("page_no") < limit)
             pages = pages.where(F.col("entries_before") < limit)
-        key = list(FEED_PAGES.key)
-        answers = self._requests.join(pages.selectExpr(*PAGE, "used_attempt AS attempt", "entries_before"), key)
+        # Bodies compress so well that Spark may take them for small, broadcast them and parse them in one task.
+        answers = pages.selectExpr(*PAGE, "used_attempt AS attempt", "entries_before").hint("merge")
         entries = (
-            answers.dropDuplicates(key)
+            bodies.dropDuplicates(key)
+            .join(answers, key)
             .select(*PAGE, "entries_before", F.posexplode(listed_terms()).alias("pos", "entry"))
             .selectExpr(*FEED_ORDER, "entries_before + pos + 1 AS entry_no", "entry")
         )
         return unpack_entries(entries.where(F.col("entry_no") <= limit) if limit else entries)
 
     def audit(self) -> DataFrame:
-        """Per feed: where and why reading ended, what landed behind that point, and if it is complete."""
-        return (
-            place_pages(self.states)
-            .groupBy("vocabulary")
-            .agg(
-                F.expr("sum(attempts) AS requests"),
-                *(F.expr(f"count_if(page_state = '{state}') AS {state}_pages") for state in ("ok", "empty", "failed")),
-                F.expr("max(pages_read) AS pages_read"),
-                F.expr("sum(if(page_no < pages_read, term_count, 0)) AS entries_read"),
-                F.expr("sum(if(page_no < pages_read, 0, term_count)) AS entries_unread"),
-                F.expr("max(end_reason) AS end_reason"),
-                F.expr("coalesce(max(total_pages), 0) AS total_pages"),
-            )
-            .selectExpr(
-                "*",
-                """end_reason IN ('last_page', 'empty') AND entries_unread = 0
-                   AND pages_read >= greatest(total_pages, 1) AS complete""",
-            )
+        """``audit_feeds``, with each feed's requests, its stated total and whether it is complete."""
+        audited = audit_feeds(
+            self.states, F.expr("coalesce(max(total_pages), 0) AS total_pages"), F.expr("sum(attempts) AS requests")
+        )
+        return audited.selectExpr(
+            "vocabulary",
+            "requests",
+            "* EXCEPT (vocabulary, requests)",
+            """end_reason IN ('last_page', 'empty') AND entries_unread = 0
+               AND pages_read >= greatest(total_pages, 1) AS complete""",
         )
 
     def pages_to_refetch(self) -> DataFrame:
@@ -229,14 +232,11 @@ def field_shapes(requests: DataFrame) -> DataFrame:
     """How many entries show each JSON type in each field that a load reads, over all answered pages."""
     answers = requests.where(is_answer()).groupBy(*PAGE).agg(F.min_by("body", "attempt").alias("body"))
     shapes = (
-        F.struct(
-            F.lit(path).alias("field_path"),
-            json_type(F.try_variant_get("entry", f"$.{path}", "variant")).alias("json_type"),
-        )
+        F.struct(F.lit(path).alias("field_path"), json_type(F.col(f"entry.{path}")).alias("json_type"))
         for path in ENTRY_FIELDS
     )
     return (
-        answers.select("vocabulary", F.explode(listed_terms("variant")).alias("entry"))
+        answers.select("vocabulary", F.explode(listed_terms(dict.fromkeys(ENTRY_FIELDS, "variant"))).alias("entry"))
         .select("vocabulary", F.inline(F.array(*shapes)))
         .groupBy("vocabulary", "field_path", "json_type")
         .agg(F.count("*").alias("entry_count"))

@@ -18,6 +18,8 @@ from termlake.workspace import Scratch, concurrently, materialize, save_scratch
 # they keep their length, which costs more passes but gives the same result in linear space.
 MAX_WALKS_PER_LINK = 4
 
+MAX_BROADCAST_ROWS = 250_000
+
 
 def shortest_paths(links: DataFrame) -> DataFrame:
     """Every pair of different nodes where ``src`` reaches ``dst``, with the fewest links as ``distance``.
@@ -26,23 +28,24 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     that radius followed by a known one.
     """
     paths = materialize(links.where("src <> dst").selectExpr("src", "dst", "1 AS distance"))
-    rim, radius = paths, 1
+    rim, rivals, radius = paths, paths, 1
     while True:
-        extended = lookup(
-            rim.selectExpr("src", "dst AS via", "distance AS lead"),
-            paths.selectExpr("src AS via", "dst", "distance"),
-            "via",
-        )
+        onward = paths.selectExpr("src AS via", "dst", "distance AS further")
+        extended = lookup(rim.withColumnRenamed("dst", "via"), onward, "via").where("src <> dst")
         shortest = (
-            paths.union(extended.where("src <> dst").selectExpr("src", "dst", "lead + distance"))
+            rivals.union(extended.selectExpr("src", "dst", "distance + further"))
             .groupBy("src", "dst")
             .agg(F.expr("min(distance) AS distance"))
         )
-        new = save_scratch(shortest.where(f"distance > {radius}"), longest="max(distance)")
+        new = save_scratch(shortest.where(f"distance > {radius}"), on_rim=f"count_if(distance = {2 * radius})")
         paths, radius = paths.union(new.rows), 2 * radius
-        if new.figures["longest"] != radius:
+        if not new.figures["on_rim"]:
             return paths
-        rim = new.rows.where(f"distance = {radius}")
+        rim, rivals = new.rows.where(f"distance = {radius}"), paths
+        if new.figures["on_rim"] <= MAX_BROADCAST_ROWS:
+            # The last passes extend only a few long paths, and need not shuffle all the others.
+            rim = F.broadcast(rim)
+            rivals = paths.join(rim, "src", "left_semi")
 
 
 def _junctions(walks: DataFrame) -> DataFrame:
@@ -61,6 +64,24 @@ def _doubled(walks: DataFrame) -> DataFrame:
     return joined.select("src", "dst").distinct()
 
 
+def _best_walks(walks: DataFrame) -> DataFrame:
+    """Per ``src``, its shortest walks to a target or, if it has none, all its walks; one to each ``dst``."""
+    columns = ("src", "dst", "distance", "arrived")
+    place = "rank() OVER (PARTITION BY src ORDER BY arrived DESC, distance) AS place"
+    best = walks.selectExpr("*", place).where("place = 1")
+    if "path" in walks.columns:
+        return best.groupBy(*columns).agg(F.expr("min(path) AS path"))
+    return best.select(*columns).distinct()
+
+
+def _continued(walks: DataFrame, onward: DataFrame) -> DataFrame:
+    """Each walk followed by each of the ``onward`` walks that starts where it ends."""
+    columns = ["src", "next.dst", "distance + next.distance AS distance", "next.arrived"]
+    if "path" in walks.columns:
+        columns.append("concat(next.path, path) AS path")
+    return lookup(walks, onward.selectExpr("src AS dst", "struct(* EXCEPT (src)) AS next"), "dst").selectExpr(*columns)
+
+
 def nearest_targets(links: DataFrame, targets: DataFrame, with_paths: bool = False) -> DataFrame:
     """For each node, every one of the ``targets`` (a column ``node``) that it reaches by the fewest links.
 
@@ -68,45 +89,29 @@ def nearest_targets(links: DataFrame, targets: DataFrame, with_paths: bool = Fal
     adds the smallest of the shortest paths, listed from the target to the node.
 
     A node that has not arrived yet holds all its walks of the current length. It arrives as soon as
-    one of them ends at a node that has, and otherwise doubles them.
+    one of them ends at a node that has, and otherwise doubles them. Nodes that no link leads to,
+    which are most of a hierarchy, sit this out and take a single step at the end.
     """
-    trail = ["path"] if with_paths else []
-
-    def keep_best(walks: DataFrame) -> Scratch:
-        best = (
-            walks.selectExpr("*", "rank() OVER (PARTITION BY src ORDER BY arrived DESC, distance) AS place")
-            .where("place = 1")
-            .groupBy("src", "dst", "distance", "arrived")
-            .agg(F.expr("min(path) AS path" if with_paths else "count(*) AS path"))
-        )
-        return save_scratch(best.select("src", "dst", "distance", "arrived", *trail), arrived="count_if(arrived)")
+    path = ["array(src) AS path"] if with_paths else []
+    at_target = targets.toDF("src").selectExpr("src", "src AS dst", "0 AS distance", "true AS arrived", *path)
+    links = materialize(lookup(links, targets.toDF("src"), "src", "left_anti"))
+    steps = links.selectExpr("src", "dst", "1 AS distance", "false AS arrived", *path)
+    inner = lookup(steps, links.selectExpr("dst AS src").distinct(), "src", "left_semi")
 
-    first_steps = lookup(
-        lookup(links, targets.selectExpr("node AS src"), "src", "left_anti"),
-        targets.selectExpr("node AS dst", "true AS is_target"),
-        "dst",
-        "left",
-    )
-    walks = keep_best(first_steps.selectExpr("*", "1 AS distance", "is_target IS TRUE AS arrived", "array(src) AS path"))
-    link_count = walks.count
-    arrived = walks.rows.where("arrived")
+    def settle(candidates: DataFrame) -> Scratch:
+        return save_scratch(_best_walks(candidates), arrived="count_if(arrived)")
+
+    walks = settle(inner.union(_continued(inner, at_target)))
+    link_count, arrived = walks.count, walks.rows.where("arrived")
     while 0 < walks.figures["arrived"] < walks.count:
         under_way = walks.rows.where("NOT arrived")
-        doubling = _doubling_fits(under_way, link_count)
-        onward = arrived.union(under_way) if doubling else arrived
-        joined = lookup(under_way, onward.selectExpr("src AS dst", "struct(*) AS onward"), "dst").selectExpr(
-            "src",
-            "onward.dst",
-            "distance + onward.distance AS distance",
-            "onward.arrived",
-            *(f"concat(onward.{name}, {name}) AS {name}" for name in trail),
-        )
-        walks = keep_best(joined if doubling else joined.union(under_way))
+        if _doubling_fits(under_way, link_count):
+            walks = settle(_continued(under_way, arrived.union(under_way)))
+        else:
+            walks = settle(_continued(under_way, arrived).union(under_way))
         arrived = arrived.union(walks.rows.where("arrived"))
-    reached = arrived.selectExpr(
-        "src AS node", "dst AS target", "distance", *(f"array_prepend({name}, dst) AS {name}" for name in trail)
-    )
-    return reached.union(targets.selectExpr("node", "node", "0", *("array(node)" for _ in trail)))
+    nearest = _best_walks(_continued(steps, arrived.union(at_target))).union(at_target)
+    return nearest.drop("arrived").withColumnsRenamed({"src": "node", "dst": "target"})
 
 
 def gather(links: DataFrame, values: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:

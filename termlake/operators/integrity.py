@@ -1,6 +1,6 @@
 """Measure tables against the rules in ``termlake.schema``: keys, required values, lengths and links."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,39 +21,71 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def key_repeats(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """For each unique key of each table, how many values repeat. Keys with a null never collide.
+def _count_values(tables: Mapping[Table, DataFrame], keys: Sequence[tuple[Table, Sequence[str]]]) -> DataFrame:
+    """The ``count`` of every value of every key, and whether it ``has_null``. Keys go by their ``key_no``.
 
-    Each table is read once, and all keys share one shuffle.
+    Each table is read once and all keys share one shuffle. To that end a key's columns move into
+    slots that are named after their type, such as ``string_0``.
     """
-    rules = [(table, columns) for table in tables for columns in table.unique]
 
-    def key_values(table: Table) -> str:
-        keys = (
-            f"({number}, array({', '.join(f'string({name})' for name in columns)}))"
-            for number, (owner, columns) in enumerate(rules)
-            if owner is table
-        )
-        return f"inline(array({', '.join(keys)})) AS (rule, key)"
+    def slots_of(table: Table, columns: Sequence[str]) -> dict[tuple[str, int], str]:
+        kinds = [table.columns[name] for name in columns]
+        return {(kind, kinds[:n].count(kind)): name for n, (name, kind) in enumerate(zip(columns, kinds))}
+
+    slots = sorted({slot for key in keys for slot in slots_of(*key)})
+
+    def value(key_no: int) -> str:
+        filled = slots_of(*keys[key_no])
+        has_null = " OR ".join(f"{name} IS NULL" for name in filled.values())
+        cells = (f"CAST({filled.get((kind, n), 'NULL')} AS {kind}) AS {kind}_{n}" for kind, n in slots)
+        return f"({key_no} AS key_no, {has_null} AS has_null, {', '.join(cells)})"
+
+    values = stack(
+        rows.selectExpr(f"inline(array({', '.join(value(n) for n, key in enumerate(keys) if key[0] is table)}))")
+        for table, rows in tables.items()
+    )
+    return values.groupBy(*values.columns).count()
+
+
+def _with_every_key(measured: DataFrame, keys: Sequence[tuple[Table, Sequence[str]]], label: str) -> DataFrame:
+    """Name the keys that were measured by ``key_no``, with zeros for those that had no values."""
+    names = [{"key_no": n, "table_name": table.name, label: ",".join(columns)} for n, (table, columns) in enumerate(keys)]
+    listed = literal_rows(measured.sparkSession, names, f"key_no int, table_name string, {label} string")
+    return listed.join(F.broadcast(measured), "key_no", "left").fillna(0)
 
+
+def key_repeats(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """For each unique key of each table, how many values repeat. Keys with a null never collide."""
+    keys = [(table, columns) for table in tables for columns in table.unique]
     measured = (
-        stack(rows.selectExpr(key_values(table)) for table, rows in tables.items())
-        .where("forall(key, part -> part IS NOT NULL)")
-        .groupBy("rule", "key")
-        .count()
-        .groupBy("rule")
+        _count_values(tables, keys)
+        .where("NOT has_null")
+        .groupBy("key_no")
         .agg(
             F.expr("sum(count) AS rows_checked"),
             F.expr("count_if(count > 1) AS repeated_keys"),
             F.expr("sum(count - 1) AS surplus_rows"),
         )
     )
-    names = [
-        {"rule": number, "table_name": table.name, "key_columns": ",".join(columns)}
-        for number, (table, columns) in enumerate(rules)
-    ]
-    listed = literal_rows(measured.sparkSession, names, "rule int, table_name string, key_columns string")
-    return listed.join(measured, "rule", "left").fillna(0).drop("rule")
+    return _with_every_key(measured, keys, "key_columns").drop("key_no")
+
+
+def column_profile(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """For each column of each table, its rows, nulls, distinct values and, for text, its code points."""
+    keys = [(table, [name]) for table in tables for name in table.columns]
+    measured = (
+        _count_values(tables, keys)
+        .groupBy("key_no")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(count) FILTER (WHERE has_null) AS null_count"),
+            F.expr("count_if(NOT has_null) AS distinct_count"),
+            F.expr("sum(count * length(string_0)) AS total_chars"),
+        )
+    )
+    is_text = F.col("key_no").isin([n for n, (table, [name]) in enumerate(keys) if table.columns[name] == "string"])
+    profile = _with_every_key(measured, keys, "column_name")
+    return profile.withColumn("total_chars", F.when(is_text, F.col("total_chars"))).drop("key_no")
 
 
 def null_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -69,38 +101,6 @@ def null_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return stack(measure(table, rows) for table, rows in tables.items())
 
 
-def column_profile(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """For each column of each table, its rows, nulls, distinct values and, for text, its code points."""
-    columns = [(table, name) for table in tables for name in table.columns]
-
-    def cells(table: Table) -> str:
-        values = (f"({number}, string({name}) AS col2)" for number, (owner, name) in enumerate(columns) if owner is table)
-        return f"inline(array({', '.join(values)})) AS (column_no, value)"
-
-    measured = (
-        stack(rows.selectExpr(cells(table)) for table, rows in tables.items())
-        .groupBy("column_no", "value")
-        .count()
-        .groupBy("column_no")
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
-            F.expr("count(value) AS distinct_count"),
-            F.expr("sum(count * length(value)) AS chars"),
-        )
-    )
-    names = [
-        {"column_no": number, "table_name": table.name, "column_name": name, "is_text": table.columns[name] == "string"}
-        for number, (table, name) in enumerate(columns)
-    ]
-    return (
-        literal_rows(measured.sparkSession, names, "column_no int, table_name string, column_name string, is_text boolean")
-        .join(measured, "column_no", "left")
-        .fillna(0)
-        .selectExpr("* EXCEPT (column_no, is_text, chars)", "if(is_text, chars, NULL) AS total_chars")
-    )
-
-
 def _values_with_rules(table: Table, rows: DataFrame, rules: Mapping[str, object]) -> DataFrame:
     """One row per value in the columns that ``rules`` names, beside that column's ``rule``, an SQL constant."""
     cells = (f"('{name}', {name} AS col2, {rule})" for name, rule in rules.items())

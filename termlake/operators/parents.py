@@ -17,7 +17,7 @@ def settle_documents(requests: DataFrame) -> DataFrame:
     ``parent_refs`` lists what its lowest successful attempt names, blank items included, and is
     null without such an attempt. ``not_found`` tells whether any attempt got a 404.
     """
-    named = F.coalesce(listed_terms("struct<iri: string>")["iri"], F.array())
+    named = F.coalesce(listed_terms({"iri": "string"})["iri"], F.array())
     return (
         requests.select("url", "attempt", "status", F.when(is_answer(), named).alias("named"))
         .groupBy("url")

@@ -1,115 +1,141 @@
-"""An exact similarity join on the character trigrams of labels.
+"""A similarity join on the character trigrams of labels that misses no pair.
 
-Labels with the same trigrams are handled once. Each distinct set is sorted with its rarest trigrams
-first, and signed with pairs of trigrams from the front of that order, chosen so that two sets which
-are similar enough must share a signature (prefix filtering). Sets that do share one are compared by
-their sizes and by 128-bit fingerprints while they are joined. Only the few that pass are compared
-in full. No step can lose a true pair.
+Each distinct label is handled once. Its trigrams are sorted with the rarest first, and it is signed
+with pairs of trigrams from the front of that order, chosen so that two labels which are similar
+enough must share a signature (prefix filtering). Labels that share one are compared by their sizes
+and by 128-bit fingerprints while they are joined. Only the few that pass are compared in full.
 """
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlake.functions.text import vocabulary_of
 from termlake.operators.skew import lookup
 from termlake.workspace import materialize
 
+# Trigrams are counted in this many hash buckets, which bounds the table of their frequencies.
+FREQUENCY_BUCKETS = 1 << 16
+
 # The two trigrams of a signature are at most this many places apart, which keeps the number of
 # signatures linear in the length of a long label.
 MAX_SPAN = 16
 
-# A signature that more sets share is cut into tiles of about this many, which are compared pairwise
-# in separate tasks.
-TILE_SETS = 2000
+# A signature that more labels share is salted, so that its comparisons are spread over several tasks.
+LABELS_PER_SALT = 2000
 
 
 def similar_labels(terms: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All pairs of terms from different vocabularies whose trigram sets have a Jaccard similarity of ``threshold`` or more."""
+    """All pairs of terms from different vocabularies whose trigrams have at least this Jaccard similarity."""
     if not 0.5 < threshold <= 1:
         raise ValueError(f"threshold must be above 0.5 and at most 1, not {threshold}")
-    members = materialize(
-        terms.select("term_id", vocabulary_of("term_id").alias("vocabulary"), F.lower("label").alias("label"))
-        .where("length(label) >= 3")
-        .withColumn("grams", F.expr("sort_array(array_distinct(regexp_extract_all(label, '(?s)(?=(...)).', 1)))"))
-        .selectExpr("term_id", "vocabulary", "unhex(md5(concat_ws('', grams))) AS set_id", "grams")
-    )
-    sets = materialize(_rarest_first(members.select("set_id", "grams").distinct()))
-    near = _verified(_candidates(sets, Fraction(str(threshold))), sets).where(F.col("similarity") >= threshold)
-    return _pairs_of_terms(near.union(sets.selectExpr("set_id", "set_id", "1D")), members)
-
-
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    grams = sets.selectExpr("set_id", "explode(grams) AS gram")
-    counted = lookup(grams, grams.groupBy("gram").count(), "gram").withColumn("bit", F.expr("pmod(hash(gram), 128)"))
-    return counted.groupBy("set_id").agg(
-        F.expr("sort_array(collect_list((count, gram))).gram AS grams"),
-        F.expr("bit_or(if(bit < 64, shiftleft(1L, bit), 0)) AS low_bits"),
-        F.expr("bit_or(if(bit < 64, 0, shiftleft(1L, bit - 64))) AS high_bits"),
+    members = terms.select(
+        "id", "term_id", vocabulary_of("term_id").alias("vocabulary"), F.lower("label").alias("label")
+    ).where("length(label) >= 3")
+    labels = materialize(
+        members.groupBy("label")
+        .agg(F.expr("min(id) AS id"), F.expr("min(vocabulary) <> max(vocabulary) AS shared"))
+        .withColumn("grams", _rarest_first(members))
+        .selectExpr("*", "bigint(size(grams)) AS size", _fingerprint("low", 0), _fingerprint("high", 64))
     )
+    near = _verified(_candidates(labels, Fraction(str(threshold))), labels).where(F.col("similarity") >= threshold)
+    return _pairs_of_terms(near.union(labels.where("shared").selectExpr("label", "label", "1D")), members)
+
+
+def _rarest_first(members: DataFrame) -> Column:
+    """The distinct trigrams of ``label`` in order, each as a 56-bit hash under a byte for its frequency."""
+    trigrams = F.expr("regexp_extract_all(label, '(?s)(?=(...)).', 1)")
+
+    def bucket(gram: Column) -> Column:
+        return F.hash(gram).bitwiseAND(FREQUENCY_BUCKETS - 1)
+
+    counts = members.select(F.explode(trigrams).alias("gram")).groupBy(bucket(F.col("gram"))).count()
+    frequencies = bytearray(FREQUENCY_BUCKETS)
+    for number, count in counts.collect():
+        frequencies[number] = min(int(3 * math.log2(count)), 127)
+
+    def rank(gram: Column) -> Column:
+        frequency = F.ascii(F.substring(F.lit(bytes(frequencies)), bucket(gram) + 1, 1).cast("string"))
+        return F.shiftleft(frequency.cast("bigint"), 56) + F.shiftrightunsigned(F.xxhash64(gram), 8)
 
+    return F.sort_array(F.array_distinct(F.transform(trigrams, rank)))
 
-def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of trigrams under which each set looks for partners.
 
-    A partner lacks at most ``unshared`` of a set's trigrams, and the two differ in at most
+def _fingerprint(name: str, first_bit: int) -> str:
+    """One half of a 128-bit mask in which each trigram sets one bit."""
+    with_gram = f"if(gram & 64 = {first_bit}, bits | shiftleft(1L, int(gram & 63)), bits)"
+    return f"aggregate(grams, 0L, (bits, gram) -> {with_gram}) AS {name}"
+
+
+def _signatures(labels: DataFrame, threshold: Fraction, overlap: Fraction) -> DataFrame:
+    """The pairs of trigrams under which a label meets the partners that have this share of its trigrams.
+
+    A partner lacks at most ``unshared`` of a label's trigrams, and the two differ in at most
     ``different``. So of the first ``gaps`` gaps between neighbouring shared trigrams, one holds
-    fewer than MAX_SPAN trigrams of either set, and it ends within the first
-    ``unshared + gaps + 1`` places of both.
+    fewer than MAX_SPAN trigrams of either label, and it ends within the first
+    ``unshared + gaps + 1`` places of both. A label with a single trigram pairs it with itself.
     """
-    part, whole = threshold.as_integer_ratio()
-    unshared = f"size * {whole - part} DIV {whole}"
-    different = f"size * {whole - part} DIV {part}"
-    gaps = f"({different}) DIV {MAX_SPAN} + 1"
+
+    def part_of_size(part: Fraction) -> str:
+        return f"(size * {part.numerator} DIV {part.denominator})"
+
+    unshared, different = part_of_size(1 - overlap), part_of_size(1 / threshold - 1)
+    gaps = f"{different} DIV {MAX_SPAN} + 1"
+    front = f"if(size = 1, grams || grams, slice(grams, 1, int({unshared} + {gaps} + 1)))"
     return (
-        sets.withColumn("size", F.expr("bigint(size(grams))"))
-        .selectExpr("* EXCEPT (grams)", f"slice(grams, 1, int({unshared} + {gaps} + 1)) AS front")
+        labels.withColumn("front", F.expr(front))
         .selectExpr("*", "posexplode(front) AS (place, first)")
-        .selectExpr("* EXCEPT (front, place)", f"explode(slice(front, place + 2, {MAX_SPAN})) AS second")
-        .selectExpr("* EXCEPT (first, second)", "xxhash64(first, second) AS signature")
+        .selectExpr("*", f"explode(slice(front, place + 2, {MAX_SPAN})) AS second")
+        .selectExpr("id", "size", "low", "high", "xxhash64(first, second) AS signature")
     )
 
 
-def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of different sets that share a signature and that their fingerprints do not rule out.
+def _candidates(labels: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of labels that share a signature and that their fingerprints do not rule out.
 
-    Each bit in which two fingerprints differ stands for a trigram that only one of the sets has.
+    The smaller label of a pair shares more of its trigrams, so it needs fewer signatures. Each bit
+    in which two fingerprints differ stands for a trigram that only one of the labels has.
     """
-    signed = _signatures(sets, threshold)
-    crowded = signed.groupBy("signature").agg(F.expr(f"int(ceil(count(*) / {TILE_SETS})) AS tiles")).where("tiles > 1")
-    tiled = (
-        lookup(signed, crowded, "signature", "left")
-        .fillna(1, "tiles")
-        .selectExpr("* EXCEPT (tiles)", "pmod(hash(set_id), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS facing")
+    as_larger = _signatures(labels, threshold, overlap=threshold)
+    as_smaller = _signatures(labels, threshold, overlap=2 * threshold / (1 + threshold))
+    crowded = materialize(
+        as_smaller.groupBy("signature").agg(F.expr(f"ceil(count(*) / {LABELS_PER_SALT}) AS salts")).where("salts > 1")
     )
-    left = tiled.selectExpr("signature", "tile AS row", "facing AS col", "struct(set_id, size, low_bits, high_bits) AS a")
-    right = tiled.selectExpr("signature", "facing AS row", "tile AS col", "struct(set_id, size, low_bits, high_bits) AS b")
-    part, whole = threshold.as_integer_ratio()
-    differing = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
+
+    def salted(signed: DataFrame, side: str, salt: str) -> DataFrame:
+        columns = (f"{name} AS {name}_{side}" for name in ("id", "size", "low", "high"))
+        with_salts = lookup(signed, crowded, "signature", "left").fillna(1, "salts")
+        return with_salts.selectExpr("signature", f"{salt} AS salt", *columns)
+
+    differing = "greatest(bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b), size_a - size_b)"
+    leeway = (1 - threshold) / (1 + threshold)
     return (
-        left.where("row <= col")
-        .join(right, ["signature", "row", "col"])
-        .where(f"greatest({differing}, abs(a.size - b.size)) * {whole + part} <= (a.size + b.size) * {whole - part}")
-        .where("a.set_id <> b.set_id")
-        .selectExpr("least(a.set_id, b.set_id) AS set_a", "greatest(a.set_id, b.set_id) AS set_b")
+        salted(as_larger, "a", "pmod(xxhash64(id), salts)")
+        .join(salted(as_smaller, "b", "explode(sequence(0L, salts - 1))"), ["signature", "salt"])
+        .where("size_a > size_b OR size_a = size_b AND id_a < id_b")
+        .where(f"{differing} * {leeway.denominator} <= (size_a + size_b) * {leeway.numerator}")
+        .select("id_a", "id_b")
         .distinct()
     )
 
 
-def _verified(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(candidates: DataFrame, labels: DataFrame) -> DataFrame:
     for side in "ab":
-        candidates = lookup(candidates, sets.selectExpr(f"set_id AS set_{side}", f"grams AS {side}"), f"set_{side}")
-    return candidates.selectExpr("set_a", "set_b", "size(array_intersect(a, b)) / size(array_union(a, b)) AS similarity")
+        described = labels.selectExpr(*(f"{name} AS {name}_{side}" for name in ("id", "label", "grams", "size")))
+        candidates = lookup(candidates, described, f"id_{side}")
+    counted = candidates.withColumn("common", F.expr("size(array_intersect(grams_a, grams_b))"))
+    return counted.selectExpr("label_a", "label_b", "common / (size_a + size_b - common) AS similarity")
 
 
 def _pairs_of_terms(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Expand pairs of sets to terms. Vocabularies are paired first, so copies within one never meet."""
-    presence = members.select("set_id", "vocabulary").distinct()
+    """Expand pairs of labels to their terms. Vocabularies are paired first, so copies within one never meet."""
+    presence = members.select("label", "vocabulary").distinct()
     for side in "ab":
-        pairs = lookup(pairs, presence.toDF(f"set_{side}", f"vocabulary_{side}"), f"set_{side}")
-    pairs = pairs.where("if(set_a = set_b, vocabulary_a < vocabulary_b, vocabulary_a <> vocabulary_b)")
+        pairs = lookup(pairs, presence.toDF(f"label_{side}", f"vocabulary_{side}"), f"label_{side}")
+    pairs = pairs.where("if(label_a = label_b, vocabulary_a < vocabulary_b, vocabulary_a <> vocabulary_b)")
     for side in "ab":
-        group = [f"set_{side}", f"vocabulary_{side}"]
-        pairs = lookup(pairs, members.select("set_id", "vocabulary", "term_id").toDF(*group, side), group)
+        group = [f"label_{side}", f"vocabulary_{side}"]
+        pairs = lookup(pairs, members.select("label", "vocabulary", "term_id").toDF(*group, side), group)
     return pairs.selectExpr("least(a, b) AS term_id_a", "greatest(a, b) AS term_id_b", "similarity")

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from termlake.functions.responses import is_answer
 from termlake.operators.changes import with_verdicts
 from termlake.operators.cleaning import clean
-from termlake.operators.feed import PAGE, Feeds, feed_ends, page_range, page_states
+from termlake.operators.feed import PAGE, Feeds, audit_feeds, page_range, page_states
 from termlake.operators.parents import chosen_links
-from termlake.operators.skew import lookup
 from termlake.schema import FEED_PAGES, PARENT_DOCS
 from termlake.sources.http import Client
 from termlake.sources.tables import Tables
@@ -79,12 +78,7 @@ class Crawl:
 
     def _next_pages(self, vocabularies: DataFrame, states: DataFrame) -> DataFrame:
         """The next wave of each feed that ends only because a page has not been asked for."""
-        read = lookup(states, feed_ends(states), "vocabulary").groupBy("vocabulary", "pages_read", "end_reason")
-        progress = read.agg(
-            F.expr("max(total_pages) AS total"),
-            F.expr("max(term_count) AS page_size"),
-            F.expr("sum(if(page_no < pages_read, term_count, 0)) AS entries"),
-        )
+        progress = audit_feeds(states, F.expr("max(total_pages) AS total"), F.expr("max(term_count) AS page_size"))
         open_feeds = (
             vocabularies.join(progress, "vocabulary", "left")
             .where("end_reason IS NULL OR end_reason = 'absent'")
@@ -94,7 +88,7 @@ class Crawl:
                         WHEN total > pages_read THEN total - 1
                         ELSE pages_read + greatest(pages_read, {MIN_WAVE_PAGES}) - 1 END"""
         if self.limit:
-            last = f"least({last}, pages_read + ceil(({self.limit} - entries) / greatest(page_size, 1)) - 1)"
+            last = f"least({last}, pages_read + ceil(({self.limit} - entries_read) / greatest(page_size, 1)) - 1)"
         pages = page_range(open_feeds.withColumn("last", F.expr(last)), "pages_read", "last")
         return pages.join(states, PAGE, "left_anti").selectExpr(*PAGE, "0 AS last_attempt")
 

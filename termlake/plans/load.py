@@ -32,7 +32,7 @@ from termlake.schema import CHILD_TABLES, EDGES, MODES, RUNS, STORED_TABLES, SYN
 from termlake.sources.outputs import Outputs
 from termlake.sources.store import Draft, Store
 from termlake.sources.tables import Tables
-from termlake.workspace import Saved, concurrently, materialize, save_scratch
+from termlake.workspace import Saved, Scratch, concurrently, save_scratch
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ class BrokenRules(Exception):
 
 @dataclass
 class Run:
-    """One row of the run log. Always ``fetched = inserted + updated + skipped``."""
+    """One row of the run log. Once its terms are merged, ``fetched = inserted + updated + skipped``."""
 
     execution_id: int
     started_at: datetime
@@ -139,12 +139,10 @@ class _Load:
     def write(self, landing: Tables, limit: int) -> DataFrame:
         """Write and check all four tables, count into the run, and return the written terms."""
         spark = self.draft.spark
-        feeds = Feeds(landing.feed_pages)
-        entries, documents, fetched = concurrently(
+        entries, documents = concurrently(
             spark,
-            lambda: save_scratch(self._entries_to_keep(feeds.entries(limit)), accepted="count_if(valid)"),
-            lambda: materialize(settle_documents(landing.parent_docs)),
-            lambda: self._audit(feeds, limit),
+            lambda: self._read_entries(Feeds(landing.feed_pages), limit),
+            lambda: save_scratch(settle_documents(landing.parent_docs)),
         )
         accepted = entries.rows.where("valid")
         terms, _ = concurrently(
@@ -152,28 +150,35 @@ class _Load:
             partial(self._write_terms, accepted),
             lambda: self.reports.write("rejected_entries", rejected_entries(entries.rows)),
         )
-        self.run.terms_fetched = fetched
-        self.run.terms_skipped = fetched - entries.figures["accepted"]
         self.run.terms_inserted = terms.figures["inserted"]
         self.run.terms_updated = entries.figures["accepted"] - terms.figures["inserted"]
 
         last_mesh_ids = latest_per_term(accepted.where("mesh_ids IS NOT NULL"), FEED_ORDER, ["mesh_ids"])
         offers = {
             SYNONYMS: lambda: resolve_terms(synonym_rows(accepted), terms.rows),
-            EDGES: lambda: resolve_edges(follow_links(chosen_links(accepted), documents), self.draft.read(TERMS)),
+            EDGES: lambda: resolve_edges(follow_links(chosen_links(accepted), documents.rows), self.draft.read(TERMS)),
             XREFS: lambda: resolve_terms(xref_rows(last_mesh_ids), terms.rows),
         }
         children = concurrently(spark, *(partial(self._write_children, table, offers[table]) for table in CHILD_TABLES))
         entries.discard()
+        documents.discard()
         self._check({TERMS: terms, **dict(zip(CHILD_TABLES, children))})
         return terms.rows
 
-    def _entries_to_keep(self, entries: DataFrame) -> DataFrame:
-        """The entries to load and those to report as invalid."""
-        normalized = normalize(entries)
-        if self.run.execution_mode != "incremental":
-            return normalized
-        return with_verdicts(normalized, self.draft.read(TERMS)).where("NOT valid OR verdict <> 'unchanged'")
+    def _read_entries(self, feeds: Feeds, limit: int) -> Scratch:
+        """Write down the entries to load and those to report as invalid."""
+        normalized = normalize(feeds.entries(limit))
+        if self.run.execution_mode == "incremental":
+            judged = with_verdicts(normalized, self.draft.read(TERMS))
+            normalized = judged.where("NOT valid OR verdict <> 'unchanged'").select(*normalized.columns)
+        entries, fetched = concurrently(
+            self.draft.spark,
+            partial(save_scratch, normalized, accepted="count_if(valid)"),
+            partial(self._audit, feeds, limit),
+        )
+        self.run.terms_fetched = fetched
+        self.run.terms_skipped = fetched - entries.figures["accepted"]
+        return entries
 
     def _audit(self, feeds: Feeds, limit: int) -> int:
         """Report how far each feed was read, and return the number of entries taken."""

@@ -41,7 +41,7 @@ def parent_suggest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _reported(suggest.suggest_parents(data.terms, data.edges), Outputs(spark, "parent_suggest", out_dir))
 
 
-def xref_suggest(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_confidence: float = 0.0) -> DataFrame:
+def xref_suggest(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_confidence: float = suggest.MIN_CONFIDENCE) -> DataFrame:
     """Thesaurus ids for unmapped terms, learned from the names and neighbours of the mapped ones."""
     predictions = suggest.suggest_xrefs(Tables(spark, data_dir).catalog, min_confidence)
     return _reported(predictions, Outputs(spark, "xref_suggest", out_dir))

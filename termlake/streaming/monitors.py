@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlake.operators.estimates import request_log
-from termlake.operators.feed import PAGE, feed_ends, outline_requests
+from termlake.operators.feed import PAGE, audit_feeds, outline_requests
 from termlake.operators.skew import lookup
 from termlake.schema import Table
 from termlake.sources.store import Draft
@@ -88,18 +88,13 @@ def _update_progress(draft: Draft, changed_pages: DataFrame) -> None:
     draft.upsert(LANDED_PAGES, changed_pages)
     pages = lookup(draft.read(LANDED_PAGES), changed_pages.select("vocabulary").distinct(), "vocabulary")
     # Any answer keeps a feed going here, even an empty one or one that calls itself the last.
-    gaps = feed_ends(
-        pages.selectExpr(*PAGE, "if(term_count IS NULL, 'failed', 'ok') AS page_state", "0 AS page_number", "0 AS total_pages")
-    )
-    progress = (
-        lookup(pages, gaps, "vocabulary")
-        .groupBy("vocabulary")
-        .agg(
-            F.expr("max(pages_read) AS next_page"),
-            F.expr("sum(if(page_no < pages_read, term_count, 0)) AS entries_ready"),
-            F.expr("count(term_count) FILTER (WHERE page_no > pages_read) AS pages_waiting"),
-            F.expr("max(last_fetched_at) AS last_fetched_at"),
-        )
+    states = pages.selectExpr("*", "if(term_count IS NULL, 'failed', 'ok') AS page_state", "false AS says_last")
+    progress = audit_feeds(states.fillna(0), F.expr("max(last_fetched_at) AS last_fetched_at")).selectExpr(
+        "vocabulary",
+        "pages_read AS next_page",
+        "entries_read AS entries_ready",
+        "ok_pages - pages_read AS pages_waiting",
+        "last_fetched_at",
     )
     draft.upsert(FEED_PROGRESS, progress)
 

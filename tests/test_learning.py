@@ -86,6 +86,6 @@ def test_thesaurus_ids_follow_the_evidence_that_has_proved_right(spark):
     result = suggest.suggest_xrefs(catalog)
     best = result.rows.where("rank_no = 1 AND NOT held_out AND term_id <> 'T:1'").collect()
     assert bag((row.term_id, row.mesh_id) for row in best) == bag((f"T:{n}", f"D{n - 399}") for n in unmapped)
-    assert all(row.confidence > 0.9 and "name" in row.evidence for row in best)
+    assert all(row.confidence > 0.9 and "synonym" in row.evidence for row in best)
     assert result.rows.where("rank_no > 1 AND confidence > 0.1").isEmpty()
     assert result.quality["hit_rate"] == 1 and result.quality["constant_hit_rate"] < 0.1

@@ -35,7 +35,7 @@ def all_pairs(terms: list[dict], threshold: float) -> list[tuple]:
     return [pair for pair in scored if pair[2] >= threshold]
 
 
-@pytest.mark.parametrize("threshold, limits", [(0.8, {}), (0.8, {"TILE_SETS": 2, "MAX_SPAN": 2}), (0.6, {}), (1, {})])
+@pytest.mark.parametrize("threshold, limits", [(0.8, {}), (0.8, {"LABELS_PER_SALT": 2, "MAX_SPAN": 2}), (0.6, {}), (1, {})])
 def test_every_true_pair_is_found_once(spark, monkeypatch, threshold, limits):
     for name, value in limits.items():
         monkeypatch.setattr(similarity, name, value)
@@ -46,7 +46,7 @@ def test_every_true_pair_is_found_once(spark, monkeypatch, threshold, limits):
 
 
 def test_copies_within_one_vocabulary_are_never_paired(spark):
-    copies = spark.range(300_000).selectExpr("if(id = 0, 'B:0', 'A:' || id) AS term_id", "'the same label' AS label")
+    copies = spark.range(300_000).selectExpr("id", "if(id = 0, 'B:0', 'A:' || id) AS term_id", "'the same label' AS label")
     assert similarity.similar_labels(copies).count() == 299_999
 
 
