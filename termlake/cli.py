@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termlake import queries, schema
 from termlake.functions.literals import literal_rows
+from termlake.functions.terms import is_retired
+from termlake.operators.changes import catalog_differences
 from termlake.plans import maintenance
 from termlake.plans.crawl import Crawl
 from termlake.plans.load import DEFAULT_LIMIT, DEFAULT_MODE, load
@@ -57,7 +59,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch the pages and parent documents that a load in the same mode needs."""
     client = Client(delay=options.delay, connections=options.connections)
-    crawl = Crawl(Tables(spark, options.landing), options.page_url, client, options.limit if options.mode == "test" else 0)
+    limit = options.limit if options.mode == "test" else 0
+    crawl = Crawl(Tables(spark, options.landing), options.page_url, client, limit)
     stored = Store(spark, options.store).current().read(schema.TERMS) if options.mode == "incremental" else None
     names = [{"vocabulary": name.strip()} for name in options.vocabularies.split(",")]
     crawl.run(literal_rows(spark, names, "vocabulary string"), stored)
@@ -77,7 +80,7 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 def _delete(spark: SparkSession, options: argparse.Namespace) -> None:
     """Delete terms from a store, with all rows that point to them."""
     draft = Store(spark, options.store).draft()
-    removed = maintenance.delete_terms(draft, draft.catalog(), options.where or maintenance.is_retired())
+    removed = maintenance.delete_terms(draft, draft.catalog(), options.where or is_retired("label"))
     log.info("removed %d rows", removed.count())
 
 
@@ -98,6 +101,12 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
     restore(Store(spark, options.store), options.backup)
 
 
+def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List what terms have gained and lost since an earlier version of a store."""
+    store = Store(spark, options.store)
+    _deliver(catalog_differences(store.at(options.since).catalog(), store.current().catalog()), options)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query."""
     query = queries.by_name()[options.name]
@@ -146,14 +155,23 @@ _OPTIONS = {
     "landing": {"required": True, "help": "the folder of landed requests, records or run messages"},
     "data": {"required": True, "help": "a store, or a folder of tables"},
     "backup": {"required": True, "help": "the backup's folder"},
-    "mode": {"type": _one_of(*schema.MODES), "default": DEFAULT_MODE, "help": "full, incremental or test (%(default)s)"},
-    "limit": {"type": _count, "default": DEFAULT_LIMIT, "help": "entries per feed in test mode, 0 for all (%(default)s)"},
+    "mode": {
+        "type": _one_of(*schema.MODES),
+        "default": DEFAULT_MODE,
+        "help": "full, incremental or test (%(default)s)",
+    },
+    "limit": {
+        "type": _count,
+        "default": DEFAULT_LIMIT,
+        "help": "entries per feed in test mode, 0 for all (%(default)s)",
+    },
     "page-url": {"required": True, "help": "the address of a page, with {vocabulary} and {page} in it"},
     "vocabularies": {"required": True, "help": "the feeds to crawl, separated by commas"},
     "delay": {"type": float, "default": Client.delay, "help": "seconds of rest after each request (%(default)s)"},
     "connections": {"type": _count, "default": Client.connections, "help": "most requests at one time (%(default)s)"},
     "every": {"help": "keep running, with a batch this often, such as '1 minute'; by default, catch up and stop"},
     "where": {"help": "an SQL condition on the terms; by default, the retired terms"},
+    "since": {"type": _count, "required": True, "help": "the number of a version, as in the store's versions folder"},
     "output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "show": {"type": _count, "default": 20, "help": "rows to show (%(default)s)"},
     "log-level": {"type": _one_of(*LOG_LEVELS), "help": ", ".join(LOG_LEVELS)},
@@ -181,6 +199,7 @@ def build_parser(environ: Mapping[str, str]) -> argparse.ArgumentParser:
     command("prune", _prune, "store", "landing")
     command("backup", _backup, "store", "backup")
     command("restore", _restore, "backup", "store")
+    command("diff", _diff, "store", "since", "output", "show")
     command("sql", _sql, "data", "output", "show").add_argument("statement")
     query = command("query", _query, "data", "output", "show")
     query.add_argument("name", choices=queries.by_name(), metavar="name", help="one of: %(choices)s")
@@ -205,5 +224,5 @@ def run() -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     # A scheduler's request to stop is treated like Ctrl-C, so that a running load is logged as failed.
-    signal.signal(signal.SIGTERM, signal.default_int_handler)
+    signal.signal(signal.SIGTERM, lambda *_: signal.raise_signal(signal.SIGINT))
     sys.exit(main(sys.argv[1:]))

@@ -42,6 +42,8 @@ def first_href(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant, or 'missing' where there is no value at all."""
-    names = F.expr("map('VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array', 'OBJECT', 'object')")
+    names = F.expr(
+        "map('VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array', 'OBJECT', 'object')"
+    )
     name = F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1))
     return F.when(value.isNull(), "missing").otherwise(F.coalesce(name, F.lit("number")))

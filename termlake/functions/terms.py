@@ -77,6 +77,11 @@ def parent_iris(parent_refs: Column | str) -> Column:
     return F.array_distinct(F.transform(non_empty(parent_refs), iri_from_href))
 
 
+def is_retired(label: Column | str) -> Column:
+    """Whether a label marks its term as no longer in use."""
+    return F.startswith(label, F.lit(RETIRED_PREFIX))
+
+
 def label_words(label: Column | str) -> Column:
     """The words of a label, without the mark of a retired term."""
     return words(F.regexp_replace(label, f"^{RETIRED_PREFIX}", ""))

@@ -34,14 +34,13 @@ class Predictions:
 
 def classify(examples: DataFrame, classes: Sequence[str]) -> Predictions:
     """Train on most rows that have a ``truth``, and predict the ``held_out`` rest and those without."""
-    examples = materialize(
-        examples.withColumn("held_out", F.expr(f"truth IS NOT NULL AND id % {HOLD_OUT_EVERY} = 0")).withColumn(
-            "features", F.expr("transform(features, feature -> xxhash64(feature))")
-        )
-    )
+    held_out = F.expr(f"truth IS NOT NULL AND id % {HOLD_OUT_EVERY} = 0")
+    hashed = F.expr("transform(features, feature -> xxhash64(feature))")
+    examples = materialize(examples.withColumns({"held_out": held_out, "features": hashed}))
     model = naive_bayes.fit(examples.where("truth IS NOT NULL AND NOT held_out"), classes)
+    guess = F.lit(model.constant_guess).cast("string")
     predicted = save_scratch(
-        model.predict(examples.where("truth IS NULL OR held_out")).withColumn("guess", F.lit(model.constant_guess).cast("string")),
+        model.predict(examples.where("truth IS NULL OR held_out")).withColumn("guess", guess),
         held_out="count_if(held_out)",
         right="count_if(truth = predicted)",
         constant_right="count_if(truth = guess)",
@@ -82,7 +81,8 @@ def predict_synonym_types(synonyms: DataFrame, terms: DataFrame) -> Predictions:
         _synonym_features().alias("features"),
     )
     result = classify(examples, SYNONYM_TYPES)
-    return Predictions(result.rows.selectExpr("id", "term_id", "synonym", "held_out", "predicted AS predicted_type"), result.quality)
+    rows = result.rows.selectExpr("id", "term_id", "synonym", "held_out", "predicted AS predicted_type")
+    return Predictions(rows, result.quality)
 
 
 def predict_branches(terms: DataFrame, edges: DataFrame, heads: Sequence[str]) -> Predictions:

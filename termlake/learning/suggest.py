@@ -89,13 +89,14 @@ class XrefEvidence:
         terms = self._terms = catalog.terms
         links, names = upward_links(catalog.edges, terms), term_names(terms, catalog.synonyms)
         # A term looks for mapped terms under ``key`` and, if it is mapped, is found under ``own_key``.
+        aliases = names.selectExpr("id", "'alias'", "xxhash64(name_key, NOT is_label)", "xxhash64(name_key, is_label)")
         self._relations = materialize(
             terms.select("id", F.lit("label").alias("kind"), F.xxhash64(label_words("label")).alias("key"))
             .union(terms.where("description <> ''").selectExpr("id", "'description'", "xxhash64(description)"))
             .union(names.where("NOT is_label").selectExpr("id", "'synonym'", "xxhash64(name_key)"))
             .union(links.selectExpr("src", "'sibling'", "dst"))
             .selectExpr("*", "key AS own_key")
-            .union(names.selectExpr("id", "'alias'", "xxhash64(name_key, NOT is_label)", "xxhash64(name_key, is_label)"))
+            .union(aliases)
             .union(links.selectExpr("src", "stack(2, 'parent', dst, NULL, 'child', NULL, dst)"))
             .union(terms.selectExpr("id", "stack(2, 'parent', NULL, id, 'child', id, NULL)"))
         )

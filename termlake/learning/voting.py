@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from termlake.functions.literals import literal_rows
 from termlake.operators.skew import lookup
-from termlake.workspace import concurrently, save_scratch
+from termlake.workspace import Saved, concurrently, save_scratch
 
 VOTES_PER_KIND = 3
 
@@ -105,9 +105,10 @@ def rank_answers(evidence: Evidence, known: DataFrame, wanted: DataFrame, count:
         tried = _ballots(evidence, hidden, known.where(~calibrates)).join(hidden, ["id", "answer"], "left")
         return tried.groupBy("ballot").agg(F.count("*"), F.count("hit")).collect()
 
-    trials, cast = concurrently(
-        spark, try_ballots, lambda: save_scratch(_ballots(evidence, wanted, known), ballots="to_json(collect_set(ballot))")
-    )
+    def cast_ballots() -> Saved:
+        return save_scratch(_ballots(evidence, wanted, known), ballots="to_json(collect_set(ballot))")
+
+    trials, cast = concurrently(spark, try_ballots, cast_ballots)
     judged = map(_TrackRecord(evidence.kinds, trials).judge, json.loads(cast.figures["ballots"]))
     table = literal_rows(spark, list(judged), "ballot bigint, confidence double, evidence array<string>")
     scored = cast.rows.join(F.broadcast(table), "ballot").drop("ballot")

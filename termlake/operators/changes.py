@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termlake.operators.cleaning import clean, normalize, parent_rows, synonym_rows, xref_rows
 from termlake.operators.merge import latest_per_term
 from termlake.operators.skew import in_slices, lookup
-from termlake.schema import EDGES, SYNONYMS, TERM_CONTENT, XREFS, Catalog
+from termlake.schema import EDGES, SYNONYMS, TERM_CONTENT, XREFS, Catalog, Table
 from termlake.workspace import materialize
 
 # A later record supersedes an earlier one by the time it was served, not by when it arrived.
@@ -84,6 +84,10 @@ def unresolved_parents(records: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def _as_parents(terms: DataFrame) -> DataFrame:
+    return terms.selectExpr("id AS parent_id", "iri AS parent_iri", "term_id AS parent_term_id")
+
+
 def changes_outside_hash(records: DataFrame, terms: DataFrame, edges: DataFrame, xrefs: DataFrame) -> DataFrame:
     """New IRIs, thesaurus ids and parents of terms that an incremental load would skip as unchanged."""
     latest = latest_records(records, "iri", "content_hash", "mesh_ids", "parent_refs")
@@ -91,15 +95,17 @@ def changes_outside_hash(records: DataFrame, terms: DataFrame, edges: DataFrame,
     skipped = materialize(
         latest.join(stored, "term_id").where("content_hash = stored_hash").drop("content_hash", "stored_hash")
     )
-    iris = skipped.where("iri <> stored_iri").selectExpr("term_id", "'iri' AS kind", "iri AS item")
-    mesh_ids = xref_rows(skipped, "id").join(xrefs.selectExpr("term_id AS id", "mesh_id"), ["id", "mesh_id"], "left_anti")
-    parents = lookup(
-        parent_rows(skipped, "term_id", "id"),
-        terms.selectExpr("iri AS parent_iri", "id AS parent_id", "term_id AS parent_term_id"),
-        "parent_iri",
-    ).join(edges.selectExpr("child_id AS id", "parent_id"), ["id", "parent_id"], "left_anti")
-    return iris.union(mesh_ids.selectExpr("term_id", "'mesh'", "mesh_id")).union(
-        parents.selectExpr("term_id", "'parent'", "parent_term_id")
+    stored_xrefs = xrefs.selectExpr("term_id AS id", "mesh_id")
+    stored_edges = edges.selectExpr("child_id AS id", "parent_id")
+    parents = lookup(parent_rows(skipped, "term_id", "id"), _as_parents(terms), "parent_iri")
+
+    new_iris = skipped.where("iri <> stored_iri")
+    new_xrefs = xref_rows(skipped, "id").join(stored_xrefs, ["id", "mesh_id"], "left_anti")
+    new_edges = parents.join(stored_edges, ["id", "parent_id"], "left_anti")
+    return (
+        new_iris.selectExpr("term_id", "'iri' AS kind", "iri AS item")
+        .union(new_xrefs.selectExpr("term_id", "'mesh'", "mesh_id"))
+        .union(new_edges.selectExpr("term_id", "'parent'", "parent_term_id"))
     )
 
 
@@ -113,27 +119,20 @@ def stale_rows(records: DataFrame, catalog: Catalog) -> DataFrame:
             catalog.terms.selectExpr("term_id", "id AS owner"), "term_id"
         )
     )
-    owners = latest.select("owner", "term_id")
-    synonyms, xrefs = (
-        lookup(stored.withColumnRenamed("term_id", "owner"), owners, "owner")
-        .join(delivered, ["term_id", item], "left_anti")
-        .selectExpr(f"'{table.name}' AS table_name", "id", "term_id", f"{item} AS item")
-        for table, stored, delivered, item in (
-            (SYNONYMS, catalog.synonyms, synonym_rows(latest), "synonym"),
-            (XREFS, catalog.xrefs, xref_rows(latest), "mesh_id"),
-        )
-    )
-    judged_edges = lookup(
-        catalog.edges.withColumnRenamed("child_id", "owner"),
-        latest.where("parent_refs IS NOT NULL").select("owner", "term_id"),
-        "owner",
-    )
-    edges = (
-        lookup(judged_edges, catalog.terms.selectExpr("id AS parent_id", "iri AS parent_iri", "term_id AS item"), "parent_id")
-        .join(parent_rows(latest, "term_id"), ["term_id", "parent_iri"], "left_anti")
-        .selectExpr(f"'{EDGES.name}' AS table_name", "id", "term_id", "item")
+    owners = latest.selectExpr("owner", "term_id", "parent_refs IS NOT NULL AS names_parents")
+
+    def undelivered(table: Table, stored: DataFrame, delivered: DataFrame, compared: str, item: str) -> DataFrame:
+        owned = lookup(stored.withColumnRenamed(table.term_refs[0], "owner"), owners, "owner")
+        judged = owned.where("names_parents") if table is EDGES else owned
+        stale = judged.join(delivered, ["term_id", compared], "left_anti")
+        return stale.selectExpr(f"'{table.name}' AS table_name", "id", "term_id", f"{item} AS item")
+
+    edges = lookup(catalog.edges, _as_parents(catalog.terms), "parent_id")
+    return (
+        undelivered(SYNONYMS, catalog.synonyms, synonym_rows(latest), "synonym", item="synonym")
+        .union(undelivered(XREFS, catalog.xrefs, xref_rows(latest), "mesh_id", item="mesh_id"))
+        .union(undelivered(EDGES, edges, parent_rows(latest, "term_id"), "parent_iri", item="parent_term_id"))
     )
-    return synonyms.union(xrefs).union(edges)
 
 
 def version_history(records: DataFrame) -> DataFrame:
@@ -161,6 +160,7 @@ def version_history(records: DataFrame) -> DataFrame:
 
 
 def _runs_within_slices(sliced: DataFrame) -> DataFrame:
+    """One piece per run of equal content within a term's slice, numbered from 1 in ``run_no``."""
     in_order = Window.partitionBy("term_id", "slice_no").orderBy(*RECORD_ORDER)
     starts_run = ~F.lag("content_hash").over(in_order).eqNullSafe(F.col("content_hash"))
     return (
@@ -176,6 +176,7 @@ def _runs_within_slices(sliced: DataFrame) -> DataFrame:
 
 
 def _versions_before_slices(pieces: DataFrame) -> DataFrame:
+    """Per term and slice, what to add to a ``run_no`` to get its version's number."""
     in_order = Window.partitionBy("term_id").orderBy("slice_no")
     continues = F.lag("last_hash").over(in_order).eqNullSafe(F.col("first_hash"))
     return (
@@ -188,3 +189,30 @@ def _versions_before_slices(pieces: DataFrame) -> DataFrame:
         .withColumn("versions", F.col("runs") - continues.cast("int"))
         .select("term_id", "slice_no", (F.sum("versions").over(in_order) - F.col("runs")).alias("versions_before"))
     )
+
+
+def _facts(catalog: Catalog) -> DataFrame:
+    """All that a catalogue says about its terms, as rows of public ``term_id``, ``kind`` and ``item``."""
+    parents = lookup(catalog.edges, _as_parents(catalog.terms), "parent_id")
+    attached = (
+        catalog.synonyms.selectExpr("term_id AS id", "'synonym' AS kind", "synonym AS item")
+        .union(parents.selectExpr("child_id", "'parent'", "parent_term_id"))
+        .union(catalog.xrefs.selectExpr("term_id", "'mesh'", "mesh_id"))
+    )
+    own = catalog.terms.unpivot("term_id", ["iri", "label", "description"], "kind", "item").dropna()
+    return own.union(lookup(attached, catalog.terms, "id").select("term_id", "kind", "item"))
+
+
+def catalog_differences(before: Catalog, after: Catalog) -> DataFrame:
+    """Each IRI, label, description, synonym, parent and thesaurus id that a term has gained or lost.
+
+    Terms are matched by public id, so the two catalogues need not come from the same store.
+    """
+    return (
+        _facts(before)
+        .selectExpr("*", "false AS afterwards")
+        .union(_facts(after).selectExpr("*", "true"))
+        .groupBy("term_id", "kind", "item")
+        .agg(F.expr("CASE WHEN every(afterwards) THEN 'added' WHEN NOT some(afterwards) THEN 'removed' END AS change"))
+        .where("change IS NOT NULL")
+    )

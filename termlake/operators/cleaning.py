@@ -5,6 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termlake.functions.literals import literal_rows
 from termlake.functions.terms import (
     clean_description,
     content_hash,
@@ -15,9 +16,8 @@ from termlake.functions.terms import (
     structured_mesh_ids,
 )
 from termlake.functions.text import is_blank, non_empty, strip, stripped_set
-from termlake.schema import RECORDS, XREFS
+from termlake.schema import XREFS
 
-ITEM_KINDS = ("synonym", "xref")
 ITEM_VERDICTS = ("blank_term_id", "blank_value", "unknown_term", "accepted")
 
 
@@ -29,6 +29,13 @@ def _raw_mesh_ids() -> dict[str, Column]:
     }
 
 
+def _one_row_per_list(lists: dict[str, Column], label: str) -> Column:
+    """Generate a row for each list, with its name under ``label`` and its ``items``."""
+    rows = (F.struct(F.lit(name).alias(label), items.alias("items")) for name, items in lists.items())
+    return F.inline(F.array(*rows))
+
+
+# The cleaning expressions are built once, because each part of them is a call into the JVM.
 @cache
 def is_valid() -> Column:
     """Whether a raw term has an id, an IRI and a label."""
@@ -68,9 +75,9 @@ def clean(raw: DataFrame) -> DataFrame:
 
 
 def missing_fields(term_id: str = "obo_id") -> Column:
-    """The names of the required fields that a term lacks, joined by commas."""
-    columns = (term_id, "iri", "label")
-    return F.concat_ws(",", *(F.when(is_blank(column), name) for column, name in zip(columns, RECORDS.required)))
+    """The required fields that a term lacks, joined by commas. ``term_id`` names the column with its id."""
+    fields = {"obo_id": term_id, "iri": "iri", "label": "label"}
+    return F.concat_ws(",", *(F.when(is_blank(column), name) for name, column in fields.items()))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -116,16 +123,13 @@ def synonym_pairs(records: DataFrame) -> DataFrame:
 
 def xref_pairs(records: DataFrame) -> DataFrame:
     """The distinct pairs of term and thesaurus id, with the raw form in which each was found."""
-    forms = F.array(*(F.struct(F.lit(form).alias("form"), ids.alias("ids")) for form, ids in _raw_mesh_ids().items()))
+    found_in = "CASE WHEN min(form) = max(form) THEN min(form) ELSE 'both' END"
     return (
         records.where(is_valid())
-        .select(strip("obo_id").alias("term_id"), F.inline(forms))
-        .select("term_id", "form", F.explode(stripped_set("ids")).alias("mesh_id"))
+        .select(strip("obo_id").alias("term_id"), _one_row_per_list(_raw_mesh_ids(), "form"))
+        .select("term_id", "form", F.explode(stripped_set("items")).alias("mesh_id"))
         .groupBy("term_id", "mesh_id")
-        .agg(
-            F.lit(XREFS.defaults["source_db"]).alias("source_db"),
-            F.expr("if(every(form = 'string'), 'string', if(some(form = 'string'), 'both', 'structured')) AS found_in"),
-        )
+        .agg(F.lit(XREFS.defaults["source_db"]).alias("source_db"), F.expr(found_in).alias("found_in"))
     )
 
 
@@ -136,32 +140,21 @@ def decoded_hrefs(records: DataFrame) -> DataFrame:
 
 
 def item_verdicts(records: DataFrame, terms: DataFrame) -> DataFrame:
-    """How many raw synonyms and thesaurus ids could be stored, and why the others could not.
-
-    Items are counted within their lists and summed per term before the terms are looked up.
-    """
-    lists = dict(zip(ITEM_KINDS, (F.coalesce("synonyms", F.array()), F.concat(*_raw_mesh_ids().values()))))
-    sizes = {}
-    for kind, items in lists.items():
-        sizes[f"{kind}_items"] = F.size(items)
-        sizes[f"{kind}_blank"] = F.size(F.filter(items, is_blank))
+    """How many raw synonyms and thesaurus ids could be stored, and why the others could not."""
+    lists = {"synonym": F.col("synonyms"), "xref": F.concat(*_raw_mesh_ids().values())}
     per_term = (
-        records.withColumns({"term_id": F.coalesce(strip("obo_id"), F.lit("")), **sizes})
-        .select("record_id", "term_id", *sizes)
+        records.select("record_id", strip("obo_id").alias("term_id"), _one_row_per_list(lists, "kind"))
+        .select("*", F.posexplode("items").alias("pos", "item"))
+        .select("record_id", "kind", "pos", "term_id", is_blank("item").alias("blank"))
         .distinct()
-        .groupBy("term_id")
-        .agg(*(F.sum(name).alias(name) for name in sizes))
-        .join(terms.selectExpr("term_id", "true AS stored"), "term_id", "left")
+        .groupBy("term_id", "kind", "blank")
+        .count()
     )
-    cells = []
-    for kind in ITEM_KINDS:
-        filled = f"{kind}_items - {kind}_blank"
-        sums = (
-            f"sum({kind}_items) FILTER (WHERE term_id = '')",
-            f"sum({kind}_blank) FILTER (WHERE term_id <> '')",
-            f"sum({filled}) FILTER (WHERE term_id <> '' AND stored IS NULL)",
-            f"sum({filled}) FILTER (WHERE term_id <> '' AND stored)",
-        )
-        cells += [f"('{kind}', '{verdict}', coalesce({total}, 0))" for verdict, total in zip(ITEM_VERDICTS, sums)]
-    totals = per_term.selectExpr(f"array({', '.join(cells)}) AS cells")
-    return totals.selectExpr("inline(cells) AS (kind, verdict, item_count)")
+    verdict = """CASE WHEN coalesce(term_id, '') = '' THEN 'blank_term_id'
+                      WHEN blank THEN 'blank_value'
+                      WHEN id IS NULL THEN 'unknown_term'
+                      ELSE 'accepted' END"""
+    judged = per_term.join(terms, "term_id", "left").selectExpr("kind", f"{verdict} AS verdict", "count")
+    zeros = [{"kind": kind, "verdict": name, "count": 0} for kind in lists for name in ITEM_VERDICTS]
+    every_verdict = literal_rows(records.sparkSession, zeros, "kind string, verdict string, count bigint")
+    return judged.union(every_verdict).groupBy("kind", "verdict").agg(F.sum("count").alias("item_count"))

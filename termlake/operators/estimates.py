@@ -13,6 +13,8 @@ from termlake.workspace import materialize
 PROFILE_SKETCH_BITS = 15
 SUBTREE_SKETCH_BITS = 13
 
+PERCENTILES = (50, 95, 99)
+
 # Percentiles are off by at most one place in this many.
 PERCENTILE_ACCURACY = 2000
 
@@ -35,13 +37,10 @@ def distinct_profile(terms: DataFrame, synonyms: DataFrame, xrefs: DataFrame) ->
         F.expr("count(labels) AS term_count"),
         *(F.expr(f"hll_sketch_agg({kind}, {PROFILE_SKETCH_BITS}) AS {kind}") for kind in kinds),
     )
-    each = sketches.selectExpr(
-        "vocabulary", "false AS is_total", "term_count", *(f"hll_sketch_estimate({kind}) AS approx_{kind}" for kind in kinds)
-    )
-    total = sketches.selectExpr(
-        "'*'", "true", "coalesce(sum(term_count), 0)", *(f"hll_sketch_estimate(hll_union_agg({kind}))" for kind in kinds)
-    )
-    return each.union(total)
+    total = sketches.selectExpr("true", "'*'", "coalesce(sum(term_count), 0)", *(f"hll_union_agg({k})" for k in kinds))
+    estimated = (f"hll_sketch_estimate({kind}) AS approx_{kind}" for kind in kinds)
+    every_row = sketches.selectExpr("false AS is_total", "*").union(total)
+    return every_row.selectExpr("vocabulary", "is_total", "term_count", *estimated)
 
 
 def request_log(feed_pages: DataFrame, parent_docs: DataFrame) -> DataFrame:
@@ -61,11 +60,15 @@ def hourly_latency(requests: DataFrame) -> DataFrame:
         .groupBy("request_kind", hour)
         .agg(
             F.expr("count(*) AS requests"),
-            F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY).alias("at"),
+            F.percentile_approx("elapsed_ms", [p / 100 for p in PERCENTILES], PERCENTILE_ACCURACY).alias("at"),
             F.expr("max(elapsed_ms) AS max_ms"),
         )
         .selectExpr(
-            "request_kind", "window.start AS hour_start", "requests", "at[0] AS p50_ms", "at[1] AS p95_ms", "at[2] AS p99_ms", "max_ms"
+            "request_kind",
+            "window.start AS hour_start",
+            "requests",
+            *(f"at[{n}] AS p{percent}_ms" for n, percent in enumerate(PERCENTILES)),
+            "max_ms",
         )
     )
 

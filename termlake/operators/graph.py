@@ -2,24 +2,22 @@
 
 None of them limits the depth, and all of them end on graphs with cycles. Instead of following one
 link per pass, they join the walks found so far with each other, so a depth of ``d`` takes about
-``log2(d)`` passes. Every pass is written to the shared folder and replaces the one before it.
+``log2(d)`` passes. Every pass is written to the shared folder, so a lost executor costs one pass at most.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlake.operators.skew import lookup
-from termlake.workspace import Scratch, concurrently, materialize, save_scratch
+from termlake.workspace import MAX_BROADCAST_ROWS, Scratch, concurrently, materialize, save_scratch
 
 # Walks are doubled only while that is certain to give at most this many rows per link. Beyond it
 # they keep their length, which costs more passes but gives the same result in linear space.
 MAX_WALKS_PER_LINK = 4
 
-MAX_BROADCAST_ROWS = 250_000
-
 
 def shortest_paths(links: DataFrame) -> DataFrame:
     """Every pair of different nodes where ``src`` reaches ``dst``, with the fewest links as ``distance``.
@@ -143,7 +141,7 @@ def gather(links: DataFrame, values: DataFrame, merge: Callable[[DataFrame], Dat
     return values
 
 
-def extremes(rows: DataFrame, choose: Mapping[str, str]) -> DataFrame:
+def extremes(rows: DataFrame, **choose: str) -> DataFrame:
     """A ``merge`` for ``gather`` that takes the 'min' or 'max' of each named column."""
     unchanged = " AND ".join(f"{pick}({name}) <=> {pick}(if(own, {name}, NULL))" for name, pick in choose.items())
     picked = (F.expr(f"{pick}({name}) AS {name}") for name, pick in choose.items())
@@ -184,11 +182,9 @@ def strong_components(links: DataFrame) -> DataFrame:
     found = []
     while True:
         colours = _smallest_both_ways(remaining)
-        coloured = lookup(lookup(remaining, colours.toDF("src", "colour"), "src"), colours.toDF("dst", "other"), "dst")
-        inner = save_scratch(
-            coloured.where("colour = other").selectExpr("src", "dst", "colour.ahead", "colour.ahead = colour.behind AS named"),
-            unnamed="count_if(NOT named)",
-        )
+        coloured = lookup(lookup(remaining, colours.toDF("src", "own"), "src"), colours.toDF("dst", "other"), "dst")
+        alike = coloured.where("own = other").selectExpr("src", "dst", "own.ahead", "own.ahead = own.behind AS named")
+        inner = save_scratch(alike, unnamed="count_if(NOT named)")
         found.append(inner.rows.where("named").selectExpr("src AS node", "ahead AS component"))
         if not inner.figures["unnamed"]:
             return reduce(DataFrame.union, found).distinct()
@@ -203,7 +199,7 @@ def _smallest_both_ways(links: DataFrame) -> DataFrame:
                ((false AS forward, dst AS id) AS src, (false AS forward, src AS id) AS dst)))"""
     )
     nodes = mirrored.selectExpr("explode(array(src, dst)) AS node").distinct()
-    smallest = gather(mirrored, nodes.selectExpr("node", "node.id AS smallest"), partial(extremes, choose={"smallest": "min"}))
+    smallest = gather(mirrored, nodes.selectExpr("node", "node.id AS smallest"), partial(extremes, smallest="min"))
     return smallest.groupBy("node.id").agg(
         F.expr("(min(if(node.forward, smallest, NULL)) AS ahead, min(if(node.forward, NULL, smallest)) AS behind)")
     )

@@ -49,7 +49,9 @@ def _count_values(tables: Mapping[Table, DataFrame], keys: Sequence[tuple[Table,
 
 def _with_every_key(measured: DataFrame, keys: Sequence[tuple[Table, Sequence[str]]], label: str) -> DataFrame:
     """Name the keys that were measured by ``key_no``, with zeros for those that had no values."""
-    names = [{"key_no": n, "table_name": table.name, label: ",".join(columns)} for n, (table, columns) in enumerate(keys)]
+    names = [
+        {"key_no": n, "table_name": table.name, label: ",".join(columns)} for n, (table, columns) in enumerate(keys)
+    ]
     listed = literal_rows(measured.sparkSession, names, f"key_no int, table_name string, {label} string")
     return listed.join(F.broadcast(measured), "key_no", "left").fillna(0)
 
@@ -93,7 +95,9 @@ def null_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
     def measure(table: Table, rows: DataFrame) -> DataFrame:
         scopes = {**dict.fromkeys(table.required, "true"), **table.required_if}
-        cells = (f"('{name}', count_if({scope}), count_if({scope} AND {name} IS NULL))" for name, scope in scopes.items())
+        cells = (
+            f"('{name}', count_if({scope}), count_if({scope} AND {name} IS NULL))" for name, scope in scopes.items()
+        )
         return rows.selectExpr(f"array({', '.join(cells)}) AS cells").selectExpr(
             f"'{table.name}' AS table_name", "inline(cells) AS (column_name, rows_checked, null_count)"
         )

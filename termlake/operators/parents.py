@@ -63,6 +63,8 @@ def audit_links(links: DataFrame, documents: DataFrame) -> DataFrame:
         lookup(links.select("vocabulary", "url"), outcomes, "url", "left")
         .fillna("never_requested", "outcome")
         .groupBy("vocabulary")
-        .agg(F.expr("count(*) AS links"), *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in LINK_OUTCOMES))
+        .agg(
+            F.expr("count(*) AS links"), *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in LINK_OUTCOMES)
+        )
         .withColumn("success_rate", F.expr("(with_parents + without_parents) / links"))
     )

@@ -4,6 +4,8 @@ Each child table is aggregated per term before it meets the terms, so a term's s
 and cross-references never multiply each other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,38 +14,40 @@ from termlake.operators.skew import lookup, number_within
 from termlake.schema import Catalog
 
 
-def _per_term(rows: DataFrame, owner: str, aggregate: str) -> DataFrame:
-    return rows.groupBy(F.col(owner).alias("id")).agg(F.expr(aggregate))
+def with_child_counts(catalog: Catalog, distinct: bool = False) -> DataFrame:
+    """The terms with their ``synonym_count``, ``parent_count`` and ``mesh_count``. Missing parents count.
+
+    These count rows, or else ``distinct`` values. The two differ only in tables whose keys are broken.
+    """
 
+    def owners(rows: DataFrame, owner: str, value: str, kind: str) -> DataFrame:
+        pairs = rows.select(owner, value)
+        return (pairs.distinct() if distinct else pairs).selectExpr(f"{owner} AS id", f"'{kind}' AS kind")
 
-def with_child_counts(catalog: Catalog) -> DataFrame:
-    """The terms with their ``synonym_count``, ``parent_count`` and ``mesh_count``. Missing parents count."""
-    tallies = (
-        catalog.synonyms.selectExpr("term_id AS id", "1 AS synonyms", "0 AS parents", "0 AS mesh_ids")
-        .union(catalog.edges.selectExpr("child_id", "0", "1", "0"))
-        .union(catalog.xrefs.selectExpr("term_id", "0", "0", "1"))
+    kinds = ("synonym", "parent", "mesh")
+    counts = (
+        owners(catalog.synonyms, "term_id", "synonym", "synonym")
+        .union(owners(catalog.edges, "child_id", "parent_id", "parent"))
+        .union(owners(catalog.xrefs, "term_id", "mesh_id", "mesh"))
         .groupBy("id")
-        .agg(
-            F.expr("sum(synonyms) AS synonym_count"),
-            F.expr("sum(parents) AS parent_count"),
-            F.expr("sum(mesh_ids) AS mesh_count"),
-        )
+        .agg(*(F.expr(f"count_if(kind = '{kind}') AS {kind}_count") for kind in kinds))
     )
-    return catalog.terms.join(tallies, "id", "left").fillna(0, ["synonym_count", "parent_count", "mesh_count"])
+    return catalog.terms.join(counts, "id", "left").fillna(0, [f"{kind}_count" for kind in kinds])
 
 
-def with_child_lists(catalog: Catalog) -> DataFrame:
+def with_child_lists(catalog: Catalog, names: Sequence[str] = ("synonyms", "parents", "mesh_ids")) -> DataFrame:
     """The terms with sorted lists of their ``synonyms``, existing ``parents`` and ``mesh_ids``, empty if none."""
     parents = lookup(catalog.edges, catalog.terms.selectExpr("id AS parent_id", "term_id AS parent"), "parent_id")
-    names = ("synonyms", "parents", "mesh_ids")
     lists = (
-        catalog.synonyms.selectExpr("term_id AS id", "synonym AS synonyms", "NULL AS parents", "NULL AS mesh_ids")
-        .union(parents.selectExpr("child_id", "NULL", "parent", "NULL"))
-        .union(catalog.xrefs.selectExpr("term_id", "NULL", "NULL", "mesh_id"))
+        catalog.synonyms.selectExpr("term_id AS id", "'synonyms' AS list", "synonym AS item")
+        .union(parents.selectExpr("child_id", "'parents'", "parent"))
+        .union(catalog.xrefs.selectExpr("term_id", "'mesh_ids'", "mesh_id"))
+        .where(F.col("list").isin(*names))
         .groupBy("id")
-        .agg(*(F.expr(f"sort_array(collect_list({name})) AS {name}") for name in names))
+        .agg(*(F.expr(f"sort_array(collect_list(item) FILTER (WHERE list = '{name}')) AS {name}") for name in names))
     )
-    return catalog.terms.join(lists, "id", "left").withColumns({name: F.expr(f"coalesce({name}, array())") for name in names})
+    filled = {name: F.expr(f"coalesce(array_distinct({name}), array())") for name in names}
+    return catalog.terms.join(lists, "id", "left").withColumns(filled)
 
 
 def one_term(catalog: Catalog, term_id: str) -> Catalog:
@@ -63,7 +67,8 @@ def one_term(catalog: Catalog, term_id: str) -> Catalog:
 
 def vocabulary_coverage(catalog: Catalog) -> DataFrame:
     """Per vocabulary, how many terms have a description, a synonym, a parent and a cross-reference."""
-    placed = lookup(catalog.edges.where("child_id <> parent_id"), catalog.terms.selectExpr("id AS parent_id"), "parent_id")
+    proper_edges = catalog.edges.where("child_id <> parent_id")
+    placed = lookup(proper_edges, catalog.terms.selectExpr("id AS parent_id"), "parent_id")
     kinds = ("synonym", "parent", "mesh")
     assets = (
         catalog.synonyms.selectExpr("term_id AS id", "'synonym' AS kind")
@@ -72,8 +77,9 @@ def vocabulary_coverage(catalog: Catalog) -> DataFrame:
         .groupBy("id")
         .agg(*(F.expr(f"some(kind = '{kind}') AS has_{kind}") for kind in kinds))
     )
+    described = F.expr("description <> '' AS has_description")
     return (
-        catalog.terms.select("id", vocabulary_of("term_id").alias("vocabulary"), F.expr("description <> '' AS has_description"))
+        catalog.terms.select("id", vocabulary_of("term_id").alias("vocabulary"), described)
         .join(assets, "id", "left")
         .groupBy("vocabulary")
         .agg(
@@ -94,7 +100,7 @@ def named_edges(edges: DataFrame, terms: DataFrame) -> DataFrame:
 def named_xrefs(xrefs: DataFrame, terms: DataFrame) -> DataFrame:
     """The cross-references of existing terms, with the term's public id and label."""
     owned = xrefs.selectExpr("term_id AS id", "mesh_id", "source_db")
-    return lookup(owned, terms.select("id", "term_id", "label"), "id").select("term_id", "mesh_id", "label", "source_db")
+    return lookup(owned, terms, "id").select("term_id", "mesh_id", "label", "source_db")
 
 
 def parents_by_term(edges: DataFrame, terms: DataFrame) -> DataFrame:
@@ -102,7 +108,10 @@ def parents_by_term(edges: DataFrame, terms: DataFrame) -> DataFrame:
     return (
         named_edges(edges, terms)
         .groupBy("term_id")
-        .agg(F.expr("count(*) AS parent_count"), F.expr("sort_array(collect_list((parent_term_id, parent_label))) AS pairs"))
+        .agg(
+            F.expr("count(*) AS parent_count"),
+            F.expr("sort_array(collect_list((parent_term_id, parent_label))) AS pairs"),
+        )
         .selectExpr("term_id", "parent_count", "pairs.parent_term_id AS parents", "pairs.parent_label AS parent_labels")
     )
 
@@ -183,7 +192,9 @@ def recently_updated(terms: DataFrame, count: int = 100) -> DataFrame:
 
 def changed_since_full_load(terms: DataFrame, runs: DataFrame) -> DataFrame:
     """The terms written after the last successful full load ended, or all terms if there was none."""
-    cutoff = runs.where("status = 'success' AND execution_mode = 'full'").selectExpr("string(max(completed_at))").first()[0]
+    full_loads = runs.where("status = 'success' AND execution_mode = 'full'")
+    # As a constant, the cutoff reaches the Parquet scan.
+    cutoff = full_loads.selectExpr("string(max(completed_at))").first()[0]
     return (
         terms.withColumn("cutoff_at", F.lit(cutoff).cast("timestamp_ntz"))
         .where("cutoff_at IS NULL OR updated_at > cutoff_at")

@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlake.functions.literals import literal_rows
 from termlake.schema import COUNTERS, MODES, RUNS
 
 _ACCEPTABLE = f"(if(kind = 'open', execution_mode IN {MODES}, status IN ('success', 'failed')) IS TRUE)"
 
+# The columns that a close overwrites, with their SQL values until then.
+_WHILE_RUNNING = {
+    "completed_at": "NULL",
+    "status": "'running'",
+    **dict.fromkeys(COUNTERS, "0"),
+    "error_message": "NULL",
+}
+
 
 def refused_events(events: DataFrame) -> DataFrame:
     """The opens with an unknown mode and the closes without a final status, each once, with a ``reason``."""
@@ -16,38 +25,34 @@ def refused_events(events: DataFrame) -> DataFrame:
 
 def apply_events(runs: DataFrame, events: DataFrame) -> DataFrame:
     """The run log after the acceptable messages: a first open creates a run, a last close ends it."""
-    closing = ", ".join(f"coalesce({name}, 0) AS {name}" for name in COUNTERS)
+    counters = (F.coalesce(name, F.lit(0)).alias(name) for name in COUNTERS)
+    opening = F.struct(F.col("event_at").alias("started_at"), "event_id", "execution_mode")
+    closing = F.struct(F.col("event_at").alias("completed_at"), "event_id", "status", *counters, "error_message")
+    is_open = F.col("kind") == "open"
     messages = (
         events.where(_ACCEPTABLE)
         .groupBy("execution_id")
-        .agg(
-            F.expr("min(struct(event_at AS started_at, event_id, execution_mode)) FILTER (WHERE kind = 'open') AS opened"),
-            F.expr(
-                f"""max(struct(event_at AS completed_at, event_id, status, {closing}, error_message))
-                    FILTER (WHERE kind = 'close') AS closed"""
-            ),
-        )
+        .agg(F.min(F.when(is_open, opening)).alias("opened"), F.max(F.when(~is_open, closing)).alias("closed"))
     )
-    when_opened = {"completed_at": "NULL", "status": "'running'", **dict.fromkeys(COUNTERS, "0"), "error_message": "NULL"}
-    state = {
+    fixed = {name: F.coalesce(name, f"opened.{name}") for name in ("started_at", "execution_mode")}
+    changing = {
         name: F.expr(f"CASE WHEN closed IS NOT NULL THEN closed.{name} WHEN logged THEN {name} ELSE {initial} END")
-        for name, initial in when_opened.items()
+        for name, initial in _WHILE_RUNNING.items()
     }
-    identity = {name: F.coalesce(name, f"opened.{name}") for name in ("started_at", "execution_mode")}
     return (
         runs.withColumn("logged", F.lit(True))
         .join(messages, "execution_id", "full")
         .where("logged OR opened IS NOT NULL")
-        .withColumns({**state, **identity})
+        .withColumns({**fixed, **changing})
         .select(*RUNS.columns)
     )
 
 
 def last_success(runs: DataFrame) -> DataFrame:
     """For every mode, when a run of it last ended in success; null if none has."""
-    cells = ", ".join(f"('{mode}', max(completed_at) FILTER (WHERE execution_mode = '{mode}'))" for mode in MODES)
-    latest = runs.where("status = 'success'").selectExpr(f"array({cells}) AS cells")
-    return latest.selectExpr("inline(cells) AS (execution_mode, last_completed_at)")
+    every_mode = literal_rows(runs.sparkSession, [{"execution_mode": mode} for mode in MODES], RUNS.ddl)
+    successes = runs.where("status = 'success'").unionByName(every_mode)
+    return successes.groupBy("execution_mode").agg(F.max("completed_at").alias("last_completed_at"))
 
 
 def latest_runs(runs: DataFrame, count: int = 5) -> DataFrame:

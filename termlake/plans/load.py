@@ -187,7 +187,7 @@ class _Load:
             "feed_audit", feeds.audit(), fetched=f"coalesce(sum({taken}), 0)", cut_short="count_if(NOT complete)"
         )
         if audit.figures["cut_short"]:
-            log.warning("%d of %d feeds are cut short; see %s", audit.figures["cut_short"], audit.count, self.reports / "feed_audit")
+            log.warning("%d of %d feeds are cut short", audit.figures["cut_short"], audit.count)
         return audit.figures["fetched"]
 
     def _write_terms(self, accepted: DataFrame) -> Saved:
@@ -210,11 +210,10 @@ class _Load:
             lambda: key_repeats({TERMS: terms, **added}).collect(),
             lambda: terms_pointed_to(added).join(terms, "id", "left_anti").count(),
         )
-        findings = {
-            **{f"{table.name}.{rule}": saved.figures[rule] for table, saved in written.items() for rule in _row_rules(table)},
-            **{f"{key.table_name}.{key.key_columns}_not_unique": key.repeated_keys for key in repeats},
-            "links_to_missing_terms": dangling,
-        }
+        findings = {f"{key.table_name}.{key.key_columns}_not_unique": key.repeated_keys for key in repeats}
+        findings["links_to_missing_terms"] = dangling
+        for table, saved in written.items():
+            findings |= {f"{table.name}.{rule}": saved.figures[rule] for rule in _row_rules(table)}
         if any(findings.values()):
             raise BrokenRules("; ".join(f"{rule}: {count}" for rule, count in findings.items() if count))
 
@@ -223,7 +222,7 @@ def _row_rules(table: Table) -> dict[str, str]:
     """Aggregates that count, during a write, the rows with a missing or overlong value."""
     # An overlong id that is already stored does not keep its term from being updated.
     is_new = "outcome = 'inserted'" if table is TERMS else "true"
-    return {
-        **{f"{name}_missing": f"count_if({name} IS NULL)" for name in table.required},
-        **{f"{name}_too_long": f"count_if({is_new} AND length({name}) > {most})" for name, most in table.max_chars.items()},
-    }
+    rules = {f"{name}_missing": f"count_if({name} IS NULL)" for name in table.required}
+    for name, most in table.max_chars.items():
+        rules[f"{name}_too_long"] = f"count_if({is_new} AND length({name}) > {most})"
+    return rules

@@ -9,7 +9,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlake.functions.terms import RETIRED_PREFIX
 from termlake.operators.changes import stale_rows
 from termlake.operators.integrity import cascade, terms_pointed_to
 from termlake.schema import CATALOG_TABLES, CHILD_TABLES, TERMS, Catalog, Table
@@ -17,15 +16,11 @@ from termlake.sources.store import Draft
 from termlake.workspace import materialize
 
 
-def is_retired() -> Column:
-    return F.col("label").startswith(RETIRED_PREFIX)
-
-
 def _write_without(draft: Draft, catalog: Catalog, tables: Iterable[Table], removed: DataFrame) -> None:
-    rows = catalog.by_table()
-    draft.replace_all(
-        {table: rows[table].join(removed.where(F.col("table_name") == table.name), "id", "left_anti") for table in tables}
-    )
+    def remainder(table: Table) -> DataFrame:
+        return catalog.by_table()[table].join(removed.where(F.col("table_name") == table.name), "id", "left_anti")
+
+    draft.replace_all({table: remainder(table) for table in tables})
 
 
 def delete_terms(draft: Draft, catalog: Catalog, condition: Column | str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from termlake.functions.terms import is_retired
 from termlake.operators import estimates, reports
 from termlake.plans import maintenance
 from termlake.schema import Catalog
@@ -10,7 +11,7 @@ from termlake.sources.tables import Tables
 
 
 def _profile_counts(catalog: Catalog) -> DataFrame:
-    return reports.with_child_counts(catalog).selectExpr(
+    return reports.with_child_counts(catalog, distinct=True).selectExpr(
         "term_id", "label", "description", "synonym_count", "parent_count", "mesh_count AS mesh_xref_count"
     )
 
@@ -93,8 +94,10 @@ def terms_changed_since_full(spark: SparkSession, data_dir: str, out_dir: str |
     return Outputs(spark, "terms_changed_since_full", out_dir).write("changed_terms", changed).rows
 
 
-def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None, condition: Column | str | None = None) -> DataFrame:
+def cascade_delete(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, condition: Column | str | None = None
+) -> DataFrame:
     """Delete terms, by default the retired ones, with all rows that point to them, and list what went."""
     store = Outputs(spark, "cascade_delete", out_dir).new_store()
-    doomed = maintenance.is_retired() if condition is None else condition
+    doomed = is_retired("label") if condition is None else condition
     return maintenance.delete_terms(store.first_draft(), Tables(spark, data_dir).catalog, doomed)

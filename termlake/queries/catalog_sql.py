@@ -39,7 +39,8 @@ VOCABULARY_COVERAGE_SQL = """
 SELECT lower(split_part(term_id, ':', 1)) AS vocabulary, count(*) AS term_count,
     count(nullif(description, '')) AS with_description,
     count(*) FILTER (id IN (SELECT term_id FROM term_synonyms)) AS with_synonym,
-    count(*) FILTER (id IN (SELECT child_id FROM term_edges JOIN terms p ON p.id = parent_id AND p.id <> child_id)) AS with_parent,
+    count(*) FILTER (id IN (
+        SELECT child_id FROM term_edges JOIN terms p ON p.id = parent_id AND p.id <> child_id)) AS with_parent,
     count(*) FILTER (id IN (SELECT term_id FROM term_xrefs)) AS with_mesh,
     count(*) FILTER (id IN (SELECT term_id FROM term_xrefs)) / count(*) AS mesh_share
 FROM terms GROUP BY 1
@@ -59,10 +60,13 @@ SELECT content_hash, count(*) AS term_count, min(term_id) AS first_term_id, firs
 FROM terms WHERE content_hash IS NOT NULL GROUP BY 1 HAVING count(*) > 1
 """
 
-SAME_CONTENT_PAGES_SQL = _paged(f"SELECT content_hash, unnest(term_ids) AS term_id FROM ({SAME_CONTENT_GROUPS_SQL})", "content_hash")
+SAME_CONTENT_PAGES_SQL = _paged(
+    f"SELECT content_hash, unnest(term_ids) AS term_id FROM ({SAME_CONTENT_GROUPS_SQL})", "content_hash"
+)
 
 NAME_INDEX_SQL = f"""
-SELECT {lower_case("name")} AS name_key, count(DISTINCT term_id) AS term_count, count(*) FILTER (is_label) AS label_count,
+SELECT {lower_case("name")} AS name_key, count(DISTINCT term_id) AS term_count,
+    count(*) FILTER (is_label) AS label_count,
     first(term_id ORDER BY is_label DESC, term_id) AS best_term_id
 FROM (SELECT label AS name, term_id, true AS is_label FROM terms
       UNION ALL SELECT synonym, t.term_id, false FROM term_synonyms s JOIN terms t ON t.id = s.term_id)
@@ -77,7 +81,8 @@ FROM terms QUALIFY rank_no <= 100
 TERMS_CHANGED_SINCE_FULL_SQL = """
 SELECT term_id, if(cutoff_at IS NULL OR created_at > cutoff_at, 'created', 'updated') AS change_kind,
     iri, label, description, updated_at, cutoff_at
-FROM terms, (SELECT max(completed_at) FILTER (status = 'success' AND execution_mode = 'full') AS cutoff_at FROM load_runs)
+FROM terms, (SELECT max(completed_at) FILTER (status = 'success' AND execution_mode = 'full') AS cutoff_at
+    FROM load_runs)
 WHERE cutoff_at IS NULL OR updated_at > cutoff_at
 """
 
@@ -87,5 +92,6 @@ SELECT 'terms' AS table_name, id, term_id AS caused_by FROM doomed
 UNION ALL SELECT 'term_synonyms', s.id, d.term_id FROM term_synonyms s JOIN doomed d ON d.id = s.term_id
 UNION ALL SELECT 'term_xrefs', x.id, d.term_id FROM term_xrefs x JOIN doomed d ON d.id = x.term_id
 UNION ALL SELECT 'term_edges', e.id, first(d.term_id ORDER BY d.id <> child_id)
-    FROM (SELECT *, unnest([child_id, parent_id]) AS touched FROM term_edges) e JOIN doomed d ON d.id = touched GROUP BY e.id
+    FROM (SELECT *, unnest([child_id, parent_id]) AS touched FROM term_edges) e JOIN doomed d ON d.id = touched
+        GROUP BY e.id
 """

@@ -66,14 +66,16 @@ CHECK_NOT_NULL_SQL = " UNION ALL ".join(
 )
 
 _RUN_VALUES = """
-    SELECT table_name, row_id, unnest(['execution_mode', 'status']) AS column_name, unnest([execution_mode, status]) AS bad_value
+    SELECT table_name, row_id, unnest(['execution_mode', 'status']) AS column_name,
+        unnest([execution_mode, status]) AS bad_value
     FROM (SELECT 'load_runs' AS table_name, execution_id AS row_id, execution_mode, status FROM load_runs
           UNION SELECT 'run_events', event_id, execution_mode, status FROM run_events)
 """
 
 CHECK_ENUM_SQL = f"""
 SELECT * FROM ({_RUN_VALUES})
-WHERE NOT list_contains(if(column_name = 'status', ['running', 'success', 'failed'], ['full', 'incremental', 'test']), bad_value)
+WHERE NOT list_contains(if(column_name = 'status', ['running', 'success', 'failed'], ['full', 'incremental', 'test']),
+    bad_value)
 """
 
 CHECK_LENGTH_SQL = f"""{WITH_RECORDS},

@@ -28,7 +28,9 @@ def feed_page_states(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of each feed up to its end, uncleaned and numbered in feed order."""
     entries = Feeds(Tables(spark, data_dir).feed_pages).entries()
-    return entries.select(*feed.FEED_ORDER, "entry_no", "obo_id", "iri", "label", F.get("description", 0).alias("description"))
+    return entries.select(
+        *feed.FEED_ORDER, "entry_no", "obo_id", "iri", "label", F.get("description", 0).alias("description")
+    )
 
 
 def feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ WITH_FEEDS = f"""
 WITH requests AS (SELECT * EXCLUDE (body), {ANSWER} AS doc FROM (SELECT DISTINCT * FROM feed_pages)),
 pages AS (
     SELECT vocabulary, page_no, count(*) AS attempts, last(status ORDER BY attempt) AS last_status,
-        min(attempt) FILTER (doc IS NOT NULL) AS used_attempt, first(doc ORDER BY attempt) FILTER (doc IS NOT NULL) AS doc
+        min(attempt) FILTER (doc IS NOT NULL) AS used_attempt,
+            first(doc ORDER BY attempt) FILTER (doc IS NOT NULL) AS doc
     FROM requests GROUP BY ALL),
 states AS (
     SELECT *, coalesce(json_array_length(doc, '$._embedded.terms'), 0)::BIGINT AS term_count,
@@ -60,7 +61,8 @@ feeds AS (
 audit AS (
     SELECT f.* EXCLUDE (reached_last, most_pages),
         if(reached_last, 'last_page', coalesce(s.page_state, 'absent')) AS end_reason, most_pages AS total_pages,
-        end_reason IN ('last_page', 'empty') AND entries_unread = 0 AND pages_read > 0 AND pages_read >= most_pages AS complete
+        end_reason IN ('last_page', 'empty') AND entries_unread = 0 AND pages_read > 0
+            AND pages_read >= most_pages AS complete
     FROM feeds f LEFT JOIN states s ON s.vocabulary = f.vocabulary AND s.page_no = f.pages_read),
 documents AS (
     SELECT url, first(doc ORDER BY attempt) FILTER (doc IS NOT NULL) AS doc, bool_or(status = 404) AS not_found
@@ -94,7 +96,8 @@ extents AS (
         arg_max(page_state, page_no) AS highest_state, max(page_no) FILTER (page_state = 'ok') AS highest_ok
     FROM states GROUP BY ALL),
 wanted AS (
-    SELECT *, unnest(generate_series(0, greatest(highest, total - 1) + (total = 0 AND highest_state = 'ok')::INT)) AS page_no
+    SELECT *,
+        unnest(generate_series(0, greatest(highest, total - 1) + (total = 0 AND highest_state = 'ok')::INT)) AS page_no
     FROM extents)
 SELECT vocabulary, page_no, coalesce(page_state, 'absent') AS problem, coalesce(attempts, 0) AS attempts, last_status
 FROM wanted LEFT JOIN states USING (vocabulary, page_no)
@@ -136,6 +139,7 @@ SELECT vocabulary, count(*) AS links, count(p.url) AS with_parents, count(d.doc)
     count(*) FILTER (d.doc IS NULL AND d.not_found) AS not_found,
     count(d.url) FILTER (d.doc IS NULL AND d.not_found IS NOT TRUE) AS failed,
     count(*) - count(d.url) AS never_requested, count(d.doc) / count(*) AS success_rate
-FROM links l LEFT JOIN documents d ON d.url = l.url LEFT JOIN (SELECT DISTINCT url FROM listed_parents) p ON p.url = l.url
+FROM links l LEFT JOIN documents d ON d.url = l.url
+    LEFT JOIN (SELECT DISTINCT url FROM listed_parents) p ON p.url = l.url
 GROUP BY vocabulary
 """

@@ -89,6 +89,15 @@ FROM term_edges e JOIN terms c ON c.id = child_id JOIN terms p ON p.id = parent_
 WHERE len(path) > 2 GROUP BY ALL
 """
 
+RETIRED_TERM_RELINKS_SQL = f"""{_WITH_PATHS},
+live AS (SELECT term_id FROM terms WHERE NOT starts_with(label, 'obsolete_')),
+bridged AS (
+    SELECT term_id, top, path FROM (SELECT *, unnest(path) AS stop FROM paths)
+    GROUP BY ALL HAVING bool_and((stop IN (FROM live)) = (stop IN (term_id, top))))
+SELECT term_id, top AS parent_term_id, min(len(path) - 2)::INT AS skipped_terms
+FROM bridged GROUP BY 1, 2 HAVING skipped_terms > 0
+"""
+
 INHERITED_XREFS_SQL = f"""{_WITH_PATHS}
 SELECT term_id, mesh_id, distance, min(top) AS source_term_id
 FROM (SELECT r.*, mesh_id FROM reach r JOIN mapped m ON m.term_id = top
@@ -98,7 +107,8 @@ GROUP BY ALL
 
 XREF_COMMON_ANCESTOR_SQL = f"""{_WITH_PATHS},
 shared AS (SELECT mesh_id, count(*) AS term_count FROM mapped GROUP BY 1 HAVING count(*) > 1),
-covers AS (SELECT mesh_id, top, count(*) AS term_count, max(distance) AS spread FROM mapped JOIN reach USING (term_id) GROUP BY ALL)
+covers AS (SELECT mesh_id, top, count(*) AS term_count, max(distance) AS spread FROM mapped JOIN reach USING (term_id)
+    GROUP BY ALL)
 SELECT mesh_id, term_count, first(top ORDER BY spread, top) AS ancestor_term_id, min(spread) AS spread
 FROM shared LEFT JOIN covers USING (mesh_id, term_count) GROUP BY 1, 2
 """

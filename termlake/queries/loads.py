@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlake import cli
+from termlake.operators.changes import catalog_differences
 from termlake.operators.integrity import column_profile, stack
 from termlake.operators.reports import with_child_counts, with_child_lists
 from termlake.plans import drills
 from termlake.plans.deliveries import with_outcomes
 from termlake.plans.load import DEFAULT_LIMIT, load
 from termlake.queries import RUN_TIME
-from termlake.schema import COUNTERS, RUNS, STORED_TABLES
+from termlake.schema import COUNTERS, RUNS, STORED_TABLES, TERMS
 from termlake.sources.backup import back_up, restore
 from termlake.sources.outputs import Outputs
 from termlake.sources.tables import Tables
@@ -30,7 +31,7 @@ def _load_over_copy(data: Tables, outputs: Outputs, mode: str, run_time: datetim
     store = outputs.new_store(data.pick(*STORED_TABLES))
     result = load(store, data, mode, run_time=run_time)
     terms = with_outcomes(with_child_lists(store.current().catalog()), result.outcomes)
-    return terms.selectExpr("* EXCEPT (synonyms, parents, mesh_ids)", "synonyms", "parents", "mesh_ids")
+    return terms.select(*TERMS.columns, "outcome", "synonyms", "parents", "mesh_ids")
 
 
 def load_full_initial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,29 +39,48 @@ def load_full_initial(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _load_into_empty(Tables(spark, data_dir), Outputs(spark, "load_full_initial", out_dir), "full")
 
 
-def load_test_mode(spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def load_test_mode(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
     """Try the whole load on the first entries of each feed."""
     return _load_into_empty(Tables(spark, data_dir), Outputs(spark, "load_test_mode", out_dir), "test", limit)
 
 
-def load_full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def load_full_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Upsert every fed term into the stored catalogue and add its synonyms, edges and cross-references."""
     return _load_over_copy(Tables(spark, data_dir), Outputs(spark, "load_full_refresh", out_dir), "full", run_time)
 
 
-def load_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def load_incremental(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Merge only the entries whose content hash is not stored yet."""
-    return _load_over_copy(Tables(spark, data_dir), Outputs(spark, "load_incremental", out_dir), "incremental", run_time)
+    return _load_over_copy(
+        Tables(spark, data_dir), Outputs(spark, "load_incremental", out_dir), "incremental", run_time
+    )
+
+
+def load_release_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run an incremental load and list, for the catalogue's users, what each term gained and lost by it."""
+    data = Tables(spark, data_dir)
+    store = Outputs(spark, "load_release_notes", out_dir).new_store(data.pick(*STORED_TABLES))
+    before = store.current()
+    load(store, data, "incremental")
+    return catalog_differences(before.catalog(), store.current().catalog())
 
 
-def load_entry_point(spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def load_entry_point(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
     """Run the command line's load in each mode, each on its own copy, and compare the logged runs."""
     data, outputs = Tables(spark, data_dir), Outputs(spark, "load_entry_point", out_dir)
 
     def call(name: str, *options: str) -> DataFrame:
         store = outputs.new_store(data.pick(*STORED_TABLES), name)
-        arguments = ["load", "--landing", data.folder.path, "--store", store.folder.path, "--limit", str(limit), *options]
-        cli.main(arguments, environ={}, spark=spark)
+        folders = ["--landing", data.folder.path, "--store", store.folder.path]
+        cli.main(["load", *folders, "--limit", str(limit), *options], environ={}, spark=spark)
         published = store.current()
         return published.read(RUNS).where(F.col("execution_id") == published.last_id(RUNS))
 
@@ -73,7 +93,9 @@ def load_entry_point(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return stack(runs).select("execution_mode", "execution_id", "status", *COUNTERS, "error_message")
 
 
-def load_restart_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def load_restart_after_stop(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Stop an incremental load halfway and start it again, losing and doubling nothing."""
     data = Tables(spark, data_dir)
     store = Outputs(spark, "load_restart_after_stop", out_dir).new_store(data.pick(*STORED_TABLES))
@@ -81,7 +103,9 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str, out_dir: str | N
     return terms.select("term_id", "iri", "label", "content_hash", "synonym_count", "parent_count", "mesh_count")
 
 
-def load_twice(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def load_twice(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Repeat a full load a day later and measure, per table, what the second run added or changed."""
     data = Tables(spark, data_dir)
     store = Outputs(spark, "load_twice", out_dir).new_store(data.pick(*STORED_TABLES))

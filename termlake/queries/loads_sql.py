@@ -15,7 +15,8 @@ def _with_load(mode: str, into_stored: bool) -> str:
         FROM term_edges JOIN stored c ON c.id = child_id LEFT JOIN stored p ON p.id = parent_id),
     taken AS (SELECT * FROM entries WHERE '{mode}' <> 'test' OR entry_no <= 100),
     remaining AS (
-        SELECT * FROM taken ANTI JOIN (SELECT * FROM stored WHERE '{mode}' = 'incremental') USING (term_id, content_hash)
+        SELECT * FROM taken
+        ANTI JOIN (SELECT * FROM stored WHERE '{mode}' = 'incremental') USING (term_id, content_hash)
         WHERE valid),
     fed AS (SELECT * FROM remaining QUALIFY row_number() OVER (PARTITION BY term_id {LAST_ENTRY_FIRST}) = 1),
     merged AS (
@@ -51,10 +52,15 @@ def _with_load(mode: str, into_stored: bool) -> str:
 
 def _per_term(aggregate: str, *names: str) -> str:
     tables = ("final_synonyms", "final_edges", "final_xrefs")
-    return ", ".join(f"(SELECT {aggregate} FROM {table} c WHERE c.term_id = t.term_id) AS {name}" for table, name in zip(tables, names))
+    return ", ".join(
+        f"(SELECT {aggregate} FROM {table} c WHERE c.term_id = t.term_id) AS {name}"
+        for table, name in zip(tables, names)
+    )
 
 
-_LISTS = _per_term("coalesce(list(item ORDER BY item) FILTER (item IS NOT NULL), [])", "synonyms", "parents", "mesh_ids")
+_LISTS = _per_term(
+    "coalesce(list(item ORDER BY item) FILTER (item IS NOT NULL), [])", "synonyms", "parents", "mesh_ids"
+)
 CHILD_COUNTS = _per_term("count(*)", "synonym_count", "parent_count", "mesh_count")
 _NEW_CATALOG = f"SELECT term_id, iri, label, description, content_hash, {_LISTS} FROM final_terms t"
 
@@ -70,6 +76,16 @@ LOAD_RESTART_AFTER_STOP_SQL = f"""{_with_load("incremental", into_stored=True)}
 SELECT term_id, iri, label, content_hash, {CHILD_COUNTS} FROM final_terms t
 """
 
+LOAD_RELEASE_NOTES_SQL = f"""{_with_load("incremental", into_stored=True)},
+old_texts AS (SELECT term_id, kind, item FROM stored UNPIVOT (item FOR kind IN (iri, label, description))),
+new_texts AS (SELECT term_id, kind, item FROM final_terms UNPIVOT (item FOR kind IN (iri, label, description)))
+SELECT *, 'removed' AS change FROM (FROM old_texts EXCEPT FROM new_texts)
+UNION ALL SELECT *, 'added' FROM (FROM new_texts EXCEPT FROM old_texts)
+UNION ALL SELECT term_id, 'synonym', item, 'added' FROM new_synonyms, verdict WHERE passed
+UNION ALL SELECT term_id, 'parent', item, 'added' FROM new_edges, verdict WHERE passed
+UNION ALL SELECT term_id, 'mesh', item, 'added' FROM new_xrefs, verdict WHERE passed
+"""
+
 LOAD_ENTRY_POINT_SQL = " UNION ALL ".join(
     f"""({_with_load(mode, into_stored=True)},
     counts AS (
@@ -83,7 +99,8 @@ LOAD_ENTRY_POINT_SQL = " UNION ALL ".join(
 
 LOAD_TWICE_SQL = f"""{_with_load("full", into_stored=True)},
 growth(table_name, rows_before, added, written) AS (
-    SELECT 'terms', (SELECT count(*) FROM terms), count(*) FILTER (outcome = 'inserted'), count(*) FILTER (outcome <> 'kept')
+    SELECT 'terms', (SELECT count(*) FROM terms), count(*) FILTER (outcome = 'inserted'),
+        count(*) FILTER (outcome <> 'kept')
     FROM merged
     UNION ALL SELECT 'term_synonyms', (SELECT count(*) FROM term_synonyms), count(*), 0 FROM new_synonyms
     UNION ALL SELECT 'term_edges', (SELECT count(*) FROM term_edges), count(*), 0 FROM new_edges

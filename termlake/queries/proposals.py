@@ -29,10 +29,14 @@ def synonym_type_predict(spark: SparkSession, data_dir: str, out_dir: str | None
     return _reported(predictions, Outputs(spark, "synonym_type_predict", out_dir))
 
 
-def branch_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None, heads: Sequence[str] = BRANCH_HEADS) -> DataFrame:
+def branch_predict(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, heads: Sequence[str] = BRANCH_HEADS
+) -> DataFrame:
     """A top branch for each unplaced or ambiguous term, learned from the text of the placed ones."""
     data = Tables(spark, data_dir)
-    return _reported(classify.predict_branches(data.terms, data.edges, heads), Outputs(spark, "branch_predict", out_dir))
+    return _reported(
+        classify.predict_branches(data.terms, data.edges, heads), Outputs(spark, "branch_predict", out_dir)
+    )
 
 
 def parent_suggest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,7 +45,9 @@ def parent_suggest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _reported(suggest.suggest_parents(data.terms, data.edges), Outputs(spark, "parent_suggest", out_dir))
 
 
-def xref_suggest(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_confidence: float = suggest.MIN_CONFIDENCE) -> DataFrame:
+def xref_suggest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_confidence: float = suggest.MIN_CONFIDENCE
+) -> DataFrame:
     """Thesaurus ids for unmapped terms, learned from the names and neighbours of the mapped ones."""
     predictions = suggest.suggest_xrefs(Tables(spark, data_dir).catalog, min_confidence)
     return _reported(predictions, Outputs(spark, "xref_suggest", out_dir))

@@ -91,7 +91,9 @@ def publish_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return deliveries.release_deliveries(data.records, data.terms, Outputs(spark, "publish_gate", out_dir))
 
 
-def terms_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def terms_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Merge the latest records into a new version of the terms, keeping ids and creation times."""
     data, outputs = Tables(spark, data_dir), Outputs(spark, "terms_upsert", out_dir)
     merge = deliveries.upsert_terms(outputs.new_store(data.pick(TERMS)), data.records, run_time)

@@ -43,7 +43,8 @@ WITH once AS (SELECT DISTINCT * FROM term_records),
 all_records AS ({cleaned("once")}),
 records AS (SELECT * FROM all_records WHERE valid),
 latest AS (
-    SELECT * FROM records QUALIFY row_number() OVER (PARTITION BY term_id ORDER BY fetched_at DESC, record_id DESC) = 1),
+    SELECT * FROM records
+    QUALIFY row_number() OVER (PARTITION BY term_id ORDER BY fetched_at DESC, record_id DESC) = 1),
 named_parents AS (
     SELECT DISTINCT record_id, fetched_at, term_id, iri AS child_iri, {decoded("href")} AS parent_iri
     FROM (SELECT *, unnest(parent_refs) AS href FROM records) WHERE href <> ''),
@@ -85,12 +86,14 @@ items AS (
     FROM (SELECT 'synonym' AS kind, term_id, unnest(raw_synonyms) AS item FROM all_records
           UNION ALL SELECT 'xref', term_id, unnest(structured_ids || string_ids) FROM all_records))
 SELECT kind, verdict, (SELECT count(*) FROM items i WHERE i.kind = k.kind AND i.verdict = v.verdict) AS item_count
-FROM unnest(['synonym', 'xref']) k(kind), unnest(['blank_term_id', 'blank_value', 'unknown_term', 'accepted']) v(verdict)
+FROM unnest(['synonym', 'xref']) k(kind),
+    unnest(['blank_term_id', 'blank_value', 'unknown_term', 'accepted']) v(verdict)
 """
 
 HREF_TO_IRI_SQL = f"""
 SELECT DISTINCT href,
-    CASE WHEN contains(href, '?iri=') THEN 'query' WHEN contains(href, '/terms/') THEN 'path' ELSE 'plain' END AS href_form,
+    CASE WHEN contains(href, '?iri=') THEN 'query' WHEN contains(href, '/terms/') THEN 'path'
+        ELSE 'plain' END AS href_form,
     {decoded("href")} AS iri
 FROM (SELECT unnest(parent_refs) AS href FROM term_records) WHERE href <> ''
 """
@@ -134,7 +137,8 @@ FROM verdicts GROUP BY execution_id
 
 EDGES_UNRESOLVED_SQL = f"""{WITH_RECORDS}
 SELECT child_iri, parent_iri,
-    CASE WHEN c.id IS NULL AND p.id IS NULL THEN 'both' WHEN c.id IS NULL THEN 'child' ELSE 'parent' END AS missing_side,
+    CASE WHEN c.id IS NULL AND p.id IS NULL THEN 'both' WHEN c.id IS NULL THEN 'child'
+        ELSE 'parent' END AS missing_side,
     count(*) AS record_count, min(fetched_at) AS first_seen_at
 FROM named_parents LEFT JOIN terms c ON c.iri = child_iri LEFT JOIN terms p ON p.iri = parent_iri
 WHERE c.id IS NULL OR p.id IS NULL GROUP BY ALL
@@ -147,7 +151,8 @@ UNION
 SELECT s.term_id, 'mesh', s.mesh_id FROM (SELECT term_id, id, unnest(mesh_ids) AS mesh_id FROM skipped) s
     ANTI JOIN term_xrefs x ON x.term_id = s.id AND x.mesh_id = s.mesh_id
 UNION
-SELECT s.term_id, 'parent', p.term_id FROM skipped s JOIN named_parents USING (record_id) JOIN terms p ON p.iri = parent_iri
+SELECT s.term_id, 'parent', p.term_id FROM skipped s JOIN named_parents USING (record_id)
+    JOIN terms p ON p.iri = parent_iri
     ANTI JOIN term_edges e ON e.child_id = s.id AND e.parent_id = p.id
 """
 
@@ -183,13 +188,15 @@ UNION ALL SELECT * EXCLUDE (id), 'kept' FROM terms ANTI JOIN latest USING (term_
 SYNONYMS_INSERT_IGNORE_SQL = f"""{WITH_RECORDS}
 SELECT term_id, synonym, synonym_type, false AS added FROM term_synonyms
 UNION ALL SELECT *, NULL, true FROM (
-    SELECT id, unnest(synonyms) FROM records JOIN terms USING (term_id) EXCEPT SELECT term_id, synonym FROM term_synonyms)
+    SELECT id, unnest(synonyms) FROM records JOIN terms USING (term_id)
+    EXCEPT SELECT term_id, synonym FROM term_synonyms)
 """
 
 EDGES_INSERT_IGNORE_SQL = f"""{WITH_RECORDS}
 SELECT child_id, parent_id, relationship_type, false AS added FROM term_edges
 UNION ALL SELECT *, 'is_a', true FROM (
-    SELECT c.id AS child_id, p.id FROM named_parents JOIN terms c ON c.iri = child_iri JOIN terms p ON p.iri = parent_iri
+    SELECT c.id AS child_id, p.id FROM named_parents JOIN terms c ON c.iri = child_iri
+        JOIN terms p ON p.iri = parent_iri
     EXCEPT SELECT child_id, parent_id FROM term_edges)
 """
 

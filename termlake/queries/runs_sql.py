@@ -30,7 +30,8 @@ FROM load_runs ORDER BY started_at DESC, execution_id DESC LIMIT 5
 
 RUNS_BY_STATUS_SQL = """
 SELECT status, execution_mode, count(*) AS run_count,
-    coalesce(sum(terms_fetched), 0)::BIGINT AS terms_fetched, coalesce(sum(terms_inserted), 0)::BIGINT AS terms_inserted,
+    coalesce(sum(terms_fetched), 0)::BIGINT AS terms_fetched,
+        coalesce(sum(terms_inserted), 0)::BIGINT AS terms_inserted,
     coalesce(sum(terms_updated), 0)::BIGINT AS terms_updated, coalesce(sum(terms_skipped), 0)::BIGINT AS terms_skipped,
     max(started_at) AS last_started_at, avg(epoch_us(completed_at) - epoch_us(started_at)) / 1e6 AS mean_seconds
 FROM load_runs GROUP BY 1, 2

@@ -27,7 +27,8 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     data, outputs = Tables(spark, data_dir), Outputs(spark, "stream_page_ingest", out_dir)
     store = outputs.new_store(data.pick(*CATALOG_TABLES))
     published = _backfill(outputs, data.pick(FEED_PAGES), partial(page_ingest, store, data.parent_docs), store)
-    return with_child_counts(published.catalog()).select("term_id", *TERM_CONTENT, "synonym_count", "parent_count", "mesh_count")
+    terms = with_child_counts(published.catalog(), distinct=True)
+    return terms.select("term_id", *TERM_CONTENT, "synonym_count", "parent_count", "mesh_count")
 
 
 def stream_terms_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -27,7 +27,8 @@ SELECT *, {CHILD_COUNTS} FROM final_terms t
 
 STREAM_TERMS_UPSERT_SQL = f"""{WITH_RECORDS},
 applied AS (
-    SELECT l.*, t.created_at FROM latest l LEFT JOIN terms t USING (term_id) WHERE t.id IS NULL OR t.updated_at <= fetched_at)
+    SELECT l.*, t.created_at FROM latest l LEFT JOIN terms t USING (term_id)
+        WHERE t.id IS NULL OR t.updated_at <= fetched_at)
 SELECT term_id, iri, label, description, content_hash,
     coalesce(a.created_at, (SELECT min(fetched_at) FROM records r WHERE r.term_id = a.term_id)) AS created_at,
     fetched_at AS updated_at, record_id
@@ -65,7 +66,8 @@ GROUP BY 1, 2
 
 STREAM_OVERDUE_RUNS_SQL = """
 SELECT *, if(closed_at IS NULL, 'never_closed', 'closed_late') AS run_state
-FROM (SELECT execution_id, min(event_at) FILTER (kind = 'open') AS opened_at, min(event_at) FILTER (kind = 'close') AS closed_at
+FROM (SELECT execution_id, min(event_at) FILTER (kind = 'open') AS opened_at,
+    min(event_at) FILTER (kind = 'close') AS closed_at
       FROM run_events GROUP BY 1)
 WHERE opened_at + INTERVAL 1 HOUR < (SELECT max(event_at) FROM run_events)
     AND (closed_at IS NULL OR closed_at > opened_at + INTERVAL 1 HOUR)

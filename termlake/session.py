@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     # Joins on keys that many rows share rely on adaptive execution to split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The monitoring streams keep their state for good, which is more than executor memory should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the call site of every column expression costs more than a small job does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load or a micro-batch generates more classes than the default cache of 100 holds.
@@ -19,4 +23,5 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and its resources are left to ``spark-submit``."""
-    return SparkSession.builder.appName("termlake").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("termlake").config(map=chosen).getOrCreate()

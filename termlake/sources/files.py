@@ -61,6 +61,7 @@ class TemporaryFolder(Folder):
 
     def remove(self) -> None:
         self._fs.delete(self._locate(""), True)
+        self._fs.cancelDeleteOnExit(self._locate(""))
 
     def remove_at_exit(self) -> None:
         """Remove the folder, which must exist by now, when the application ends."""

@@ -88,8 +88,8 @@ class Client:
             attempt = {**request, "attempt": request["last_attempt"] + number + 1}
             began = monotonic()
             status, body = self.get(attempt, self.timeout)
-            timing = {"elapsed_ms": int(1000 * (monotonic() - began)), "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
-            tries.append({**attempt, **timing, "status": status, "body": body})
+            elapsed_ms, now = int(1000 * (monotonic() - began)), datetime.now(UTC).replace(tzinfo=None)
+            tries.append({**attempt, "status": status, "fetched_at": now, "elapsed_ms": elapsed_ms, "body": body})
             if _is_final(status, body) or number + 1 == self.attempts:
                 break
             sleep(self.first_wait * 2 ** (number + (status == 429)))
@@ -107,7 +107,9 @@ class Client:
         work = partial(self._fetch_partition, schema=to_arrow_schema(schema), threads=self.connections // tasks)
         return requests.repartition(tasks, "url").mapInArrow(work, schema)
 
-    def _fetch_partition(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema, threads: int) -> Iterator[pa.RecordBatch]:
+    def _fetch_partition(
+        self, batches: Iterator[pa.RecordBatch], schema: pa.Schema, threads: int
+    ) -> Iterator[pa.RecordBatch]:
         requests = (request for batch in batches for request in batch.to_pylist())
         with ThreadPoolExecutor(threads) as pool:
             for some in batched(requests, REQUESTS_PER_BATCH):

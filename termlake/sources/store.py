@@ -6,11 +6,12 @@
 Writers add data folders and then create the next version file. Until that file exists, readers see
 nothing of the change, so a job may die at any point and simply be started again.
 
-A small change to a large table writes only the changed rows, as a further folder. A table is
-rewritten in one piece when it has collected too many of them.
+A small change to a large table writes only the changed rows, as a further folder. When a table has
+collected too many, the small ones are merged. The large part is rewritten only once the changes
+outweigh it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from copy import deepcopy
 from functools import partial, reduce
 from threading import Lock
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 from termlake.functions.literals import literal_rows
 from termlake.schema import CATALOG_TABLES, STORED_TABLES, TERMS, Catalog, Table
 from termlake.sources.files import Folder
-from termlake.workspace import Saved, concurrently, save
+from termlake.workspace import MAX_BROADCAST_ROWS, Saved, concurrently, save
 
 MAX_FOLDERS = 16
 MIN_ROWS_WORTH_REWRITING = 1_000_000
+SMALL_BATCH_SHARE = 0.1
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -36,6 +38,10 @@ def _version_file(version: int) -> str:
     return f"versions/{version:010d}.json"
 
 
+def _row_count(parts: Iterable[dict]) -> int:
+    return sum(part["rows"] for part in parts)
+
+
 class Snapshot:
     """The tables of a store as of one version. Version 0 is the empty store.
 
@@ -58,13 +64,19 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows. One that was never written is empty."""
-        parts = self._parts(table)
-        first_patch = next((n for n, part in enumerate(parts) if part["patch"]), len(parts))
-        base, patches = self._scan(table, parts[:first_patch]), parts[first_patch:]
-        if not patches:
-            return base
-        kept = base.join(self._scan(table, patches).select(*table.key), list(table.key), "left_anti")
-        return self._newest(table, patches).unionByName(kept)
+        return self._combine(table, self._parts(table))
+
+    def read_matching(self, table: Table, column: str, batch: Saved, batch_column: str | None = None) -> DataFrame:
+        """At least those rows of a table that can join a batch on a column.
+
+        For a batch that is small, and far smaller than the table, the other rows are dropped as they
+        are read and never shuffled. For any other batch this is the whole table.
+        """
+        rows = self.read(table)
+        if batch.count > min(MAX_BROADCAST_ROWS, _row_count(self._parts(table)) * SMALL_BATCH_SHARE):
+            return rows
+        hashes = batch.rows.select(F.xxhash64(batch_column or column).alias("wanted_hash"))
+        return rows.join(F.broadcast(hashes), F.xxhash64(column) == F.col("wanted_hash"), "left_semi")
 
     def catalog(self) -> Catalog:
         return Catalog(*map(self.read, CATALOG_TABLES))
@@ -77,6 +89,15 @@ class Snapshot:
             return literal_rows(self.spark, [], table.ddl).limit(0)
         return self.spark.read.schema(table.ddl).parquet(*(self._folder / part["folder"] for part in parts))
 
+    def _combine(self, table: Table, parts: list[dict]) -> DataFrame:
+        """The rows of several folders, where a patch replaces earlier rows with the same key."""
+        first_patch = next((n for n, part in enumerate(parts) if n and part["patch"]), None)
+        if first_patch is None:
+            return self._scan(table, parts)
+        earlier, later = self._scan(table, parts[:first_patch]), parts[first_patch:]
+        kept = earlier.join(self._scan(table, later), list(table.key), "left_anti")
+        return self._newest(table, later).unionByName(kept)
+
     def _newest(self, table: Table, parts: list[dict]) -> DataFrame:
         if len(parts) == 1:
             return self._scan(table, parts)
@@ -104,8 +125,8 @@ class Draft(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, **figures: str) -> Saved:
         """Make these rows the whole table."""
-        folder, saved = self._write(table, rows, figures)
-        self._content["tables"][table.name] = [{"folder": folder, "rows": saved.count, "patch": False}]
+        part, saved = self._write(table, rows, figures, patch=False)
+        self._content["tables"][table.name] = [part]
         return saved
 
     def append(self, table: Table, rows: DataFrame, **figures: str) -> Saved:
@@ -129,17 +150,24 @@ class Draft(Snapshot):
 
     def _extend(self, table: Table, rows: DataFrame, figures: dict[str, str], patch: bool) -> Saved:
         self.create_if_absent(table)
-        folder, saved = self._write(table, rows, figures)
-        if not saved.count:
-            return saved
+        part, saved = self._write(table, rows, figures, patch)
+        if saved.count:
+            self._parts(table).append(part)
+            self._merge_folders(table)
+        return saved
+
+    def _merge_folders(self, table: Table) -> None:
+        """If it is time, merge the folders from the first one that the later ones outweigh."""
         parts = self._parts(table)
-        parts.append({"folder": folder, "rows": saved.count, "patch": patch and bool(parts)})
-        patched = sum(part["rows"] for part in parts if part["patch"])
+        patched = _row_count(part for part in parts[1:] if part["patch"])
         if len(parts) > MAX_FOLDERS or patched > max(parts[0]["rows"], MIN_ROWS_WORTH_REWRITING):
-            self.replace(table, self.read(table))
-        return saved
+            first = next((n for n, part in enumerate(parts) if part["rows"] <= _row_count(parts[n + 1 :])), -2)
+            merged = parts[first:]
+            part, _ = self._write(table, self._combine(table, merged), {}, any(part["patch"] for part in merged))
+            parts[first:] = [part]
 
-    def _write(self, table: Table, rows: DataFrame, figures: dict[str, str]) -> tuple[str, Saved]:
+    def _write(self, table: Table, rows: DataFrame, figures: dict[str, str], patch: bool) -> tuple[dict, Saved]:
+        """Write one folder, and note the highest ids in it."""
         id_owners = {table.key[0]: table, **dict.fromkeys(table.term_refs, TERMS)} if table in STORED_TABLES else {}
         highest = {f"highest_{column}": f"coalesce(max({column}), 0)" for column in id_owners}
         folder = f"data/{table.name}/{uuid4().hex}"
@@ -148,7 +176,7 @@ class Draft(Snapshot):
         with self._lock:
             for column, owner in id_owners.items():
                 self._content["last_ids"][owner.name] = max(self.last_id(owner), saved.figures[f"highest_{column}"])
-        return folder, saved
+        return {"folder": folder, "rows": saved.count, "patch": patch}, saved
 
 
 class Store:

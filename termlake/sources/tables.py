@@ -79,12 +79,38 @@ class Tables:
     def catalog(self) -> Catalog:
         return Catalog(*map(self.read, schema.CATALOG_TABLES))
 
-    terms = property(lambda self: self.read(schema.TERMS))
-    synonyms = property(lambda self: self.read(schema.SYNONYMS))
-    edges = property(lambda self: self.read(schema.EDGES))
-    xrefs = property(lambda self: self.read(schema.XREFS))
-    runs = property(lambda self: self.read(schema.RUNS))
-    feed_pages = property(lambda self: self.read(schema.FEED_PAGES))
-    parent_docs = property(lambda self: self.read(schema.PARENT_DOCS))
-    records = property(lambda self: self.read(schema.RECORDS))
-    run_events = property(lambda self: self.read(schema.RUN_EVENTS))
+    @property
+    def terms(self) -> DataFrame:
+        return self.read(schema.TERMS)
+
+    @property
+    def synonyms(self) -> DataFrame:
+        return self.read(schema.SYNONYMS)
+
+    @property
+    def edges(self) -> DataFrame:
+        return self.read(schema.EDGES)
+
+    @property
+    def xrefs(self) -> DataFrame:
+        return self.read(schema.XREFS)
+
+    @property
+    def runs(self) -> DataFrame:
+        return self.read(schema.RUNS)
+
+    @property
+    def feed_pages(self) -> DataFrame:
+        return self.read(schema.FEED_PAGES)
+
+    @property
+    def parent_docs(self) -> DataFrame:
+        return self.read(schema.PARENT_DOCS)
+
+    @property
+    def records(self) -> DataFrame:
+        return self.read(schema.RECORDS)
+
+    @property
+    def run_events(self) -> DataFrame:
+        return self.read(schema.RUN_EVENTS)

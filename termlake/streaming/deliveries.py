@@ -5,19 +5,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlake.functions.terms import parent_iris
+from termlake.functions.text import strip
 from termlake.operators.changes import RECORD_ORDER
-from termlake.operators.cleaning import clean, parent_rows, rejected_records
+from termlake.operators.cleaning import clean, rejected_records
 from termlake.operators.merge import latest_per_term, with_new_ids
 from termlake.operators.skew import lookup
 from termlake.schema import RECORDS, TERM_CONTENT, TERMS, Table
 from termlake.sources.store import Draft
 from termlake.streaming.job import StreamJob
-from termlake.workspace import concurrently, save_scratch
+from termlake.workspace import Saved, concurrently, save_scratch
 
 REJECTED_RECORDS = Table("rejected_records", {**RECORDS.columns, "missing_fields": "string"}, key=RECORDS.key)
 
 # The record that a term's content comes from, and whether the stream created the term.
-TERM_SOURCES = Table("term_sources", {"term_id": "string", "record_id": "bigint", "streamed_in": "boolean"}, key=("term_id",))
+TERM_SOURCES = Table(
+    "term_sources", {"term_id": "string", "record_id": "bigint", "streamed_in": "boolean"}, key=("term_id",)
+)
 
 # The smallest public id that has been delivered with each IRI.
 DELIVERED_IRIS = Table("delivered_iris", {"parent_iri": "string", "parent_term_id": "string"}, key=("parent_iri",))
@@ -35,19 +39,18 @@ def terms_upsert(records: DataFrame) -> StreamJob:
     A record applies unless its term was written after the record was served. A term that the
     stream creates dates from its earliest record, however late that arrives.
     """
-    return StreamJob("terms_upsert", records, _upsert_batch)
+    return StreamJob("terms_upsert", records.withColumn("term_id", strip("obo_id")), _upsert_batch)
 
 
-def _upsert_batch(draft: Draft, records: DataFrame) -> None:
-    latest = latest_per_term(
-        clean(records), RECORD_ORDER, (*TERM_CONTENT, *RECORD_ORDER), F.expr("min(fetched_at) AS first_fetched_at")
-    )
+def _upsert_batch(draft: Draft, records: Saved) -> None:
+    earliest = F.expr("min(fetched_at) AS first_fetched_at")
+    latest = latest_per_term(clean(records.rows), RECORD_ORDER, (*TERM_CONTENT, *RECORD_ORDER), earliest)
     applies = """id IS NULL OR new.fetched_at > updated_at
                  OR new.fetched_at = updated_at AND (record_id IS NULL OR new.record_id > record_id)"""
     changes = (
         latest.selectExpr("term_id", "struct(*) AS new")
-        .join(draft.read(TERMS), "term_id", "left")
-        .join(draft.read(TERM_SOURCES), "term_id", "left")
+        .join(draft.read_matching(TERMS, "term_id", records), "term_id", "left")
+        .join(draft.read_matching(TERM_SOURCES, "term_id", records), "term_id", "left")
         .withColumns({"applies": F.expr(applies), "streamed_in": F.expr("id IS NULL OR streamed_in IS TRUE")})
         .where("applies OR streamed_in AND new.first_fetched_at < created_at")
         .selectExpr(
@@ -60,7 +63,9 @@ def _upsert_batch(draft: Draft, records: DataFrame) -> None:
         )
     )
     changed, _ = concurrently(
-        draft.spark, partial(save_scratch, changes), lambda: draft.upsert(REJECTED_RECORDS, rejected_records(records))
+        draft.spark,
+        lambda: save_scratch(changes),
+        lambda: draft.upsert(REJECTED_RECORDS, rejected_records(records.rows.drop("term_id"))),
     )
     created = with_new_ids(changed.rows.where("id IS NULL").drop("id"), ["term_id"], draft.last_id(TERMS))
     concurrently(
@@ -76,27 +81,33 @@ def pending_edges(terms: DataFrame, records: DataFrame) -> StreamJob:
 
     An edge whose parent is in neither is 'pending', and is settled whenever that parent arrives.
     """
-    return StreamJob("pending_edges", clean(records).select("term_id", "iri", "parent_refs"), partial(_resolve_batch, terms))
+    named = clean(records).select("term_id", "iri", F.explode_outer(parent_iris("parent_refs")).alias("parent_iri"))
+    return StreamJob("pending_edges", named, partial(_resolve_batch, terms))
 
 
-def _resolve_batch(terms: DataFrame, draft: Draft, cleaned: DataFrame) -> None:
-    edges_before = draft.read(DELIVERED_EDGES)
-    new_owners = draft.upsert(
-        DELIVERED_IRIS,
-        cleaned.groupBy(F.col("iri").alias("parent_iri"))
+def _resolve_batch(terms: DataFrame, draft: Draft, named: Saved) -> None:
+    key = list(DELIVERED_EDGES.key)
+    owners_before = draft.read_matching(DELIVERED_IRIS, "parent_iri", named, "iri").toDF("parent_iri", "before")
+    better_owners = (
+        named.rows.groupBy(F.col("iri").alias("parent_iri"))
         .agg(F.min("term_id").alias("parent_term_id"))
-        .join(draft.read(DELIVERED_IRIS).withColumnRenamed("parent_term_id", "before"), "parent_iri", "left")
+        .join(owners_before, "parent_iri", "left")
         .where("before IS NULL OR parent_term_id < before")
-        .drop("before"),
-    ).rows
-    waiting = edges_before.where("edge_state <> 'stored'").select(*DELIVERED_EDGES.key)
-    settled = lookup(waiting, new_owners, "parent_iri").withColumn("edge_state", F.lit("delivered"))
-
-    new = parent_rows(cleaned, "term_id").select(*DELIVERED_EDGES.key).distinct()
-    new = new.join(edges_before, list(DELIVERED_EDGES.key), "left_anti")
-    new = lookup(new, terms.selectExpr("iri AS parent_iri", "term_id AS stored_id"), "parent_iri", "left")
-    new = lookup(new, draft.read(DELIVERED_IRIS), "parent_iri", "left").selectExpr(
-        *DELIVERED_EDGES.key,
+        .drop("before")
+    )
+    arrived = draft.upsert(DELIVERED_IRIS, better_owners).rows
+    waiting = draft.read(DELIVERED_EDGES).where("edge_state <> 'stored'").select(*key)
+    settled = lookup(waiting, arrived, "parent_iri").withColumn("edge_state", F.lit("delivered"))
+
+    # With the batch on this side of a join, Spark broadcasts it if it is small and only scans the terms.
+    stored = terms.selectExpr("iri AS parent_iri", "term_id AS stored_id").join(
+        named.rows.select("parent_iri").distinct(), "parent_iri", "left_semi"
+    )
+    delivered = draft.read_matching(DELIVERED_IRIS, "parent_iri", named)
+    pairs = named.rows.where("parent_iri IS NOT NULL").select(*key).distinct()
+    unseen = pairs.join(draft.read_matching(DELIVERED_EDGES, "term_id", named), key, "left_anti")
+    new = lookup(lookup(unseen, stored, "parent_iri", "left"), delivered, "parent_iri", "left").selectExpr(
+        *key,
         """CASE WHEN stored_id IS NOT NULL THEN 'stored'
                 WHEN parent_term_id IS NOT NULL THEN 'delivered'
                 ELSE 'pending' END AS edge_state""",

@@ -21,7 +21,7 @@ from termlake.operators.skew import lookup
 from termlake.schema import EDGES, FEED_PAGES, SYNONYMS, TERM_CONTENT, TERMS, XREFS, Table
 from termlake.sources.store import Draft, Store
 from termlake.streaming.job import StreamJob
-from termlake.workspace import concurrently, materialize, save_scratch
+from termlake.workspace import Saved, concurrently, materialize, save_scratch
 
 _REQUEST = {name: FEED_PAGES.columns[name] for name in FEED_PAGES.key}
 _PLACE = {**_REQUEST, "pos": "int"}
@@ -53,30 +53,25 @@ def page_ingest(store: Store, parent_docs: DataFrame, requests: DataFrame) -> St
     return StreamJob("page_ingest", normalize(unpack_entries(items)), partial(_merge_batch, store, documents))
 
 
-def _merge_batch(store: Store, documents: DataFrame, draft: Draft, items: DataFrame) -> None:
+def _merge_batch(store: Store, documents: DataFrame, draft: Draft, items: Saved) -> None:
     # Hashes are compared with the terms from before the first batch. Comparing with the current
     # ones would make it matter which of two entries for a term arrives first.
-    first_terms = store.at(draft.notes.setdefault("page_ingest.first_version", draft.version - 1)).read(TERMS)
-    changed = save_scratch(with_verdicts(items.where("valid"), first_terms).where("verdict <> 'unchanged'"))
-    place = f"struct({', '.join(_PLACE)})"
-    winners = (
-        latest_per_term(changed.rows, _PLACE, (*TERM_CONTENT, *_PLACE))
-        .join(draft.read(WINNING_PLACES).selectExpr("term_id", f"{place} AS to_beat"), "term_id", "left")
-        .where(f"to_beat IS NULL OR {place} > to_beat")
-    )
-    concurrently(
+    beginning = store.at(draft.notes.setdefault("page_ingest.first_version", draft.version - 1))
+    judged = with_verdicts(items.rows.where("valid"), beginning.read_matching(TERMS, "term_id", items))
+    changed, *_ = concurrently(
         draft.spark,
-        lambda: draft.upsert(TERMS, upserted_terms(winners, draft.read(TERMS), draft.last_id(TERMS), utc_now())),
-        lambda: draft.upsert(WINNING_PLACES, winners.select(*WINNING_PLACES.columns)),
-        lambda: _set_aside(draft, UNREADABLE_PAGES, items.where("NOT readable")),
-        lambda: _set_aside(draft, REJECTED_ENTRIES, rejected_entries(items.where("pos IS NOT NULL"))),
+        lambda: save_scratch(judged.where("verdict <> 'unchanged'")),
+        lambda: _set_aside(draft, UNREADABLE_PAGES, items.rows.where("NOT readable")),
+        lambda: _set_aside(draft, REJECTED_ENTRIES, rejected_entries(items.rows.where("pos IS NOT NULL"))),
     )
-    entries = save_scratch(resolve_terms(changed.rows.select("term_id", "iri", "url", "synonyms", "mesh_ids"), draft.read(TERMS)))
+    _upsert_winners(draft, changed)
+    delivered = changed.rows.select("term_id", "iri", "url", "synonyms", "mesh_ids")
+    entries = save_scratch(resolve_terms(delivered, draft.read_matching(TERMS, "term_id", changed)))
     concurrently(
         draft.spark,
-        lambda: _add_children(draft, SYNONYMS, synonym_rows(entries.rows)),
-        lambda: _add_children(draft, XREFS, xref_rows(entries.rows)),
-        lambda: _add_children(draft, EDGES, _settle_edges(draft, entries.rows, documents, first_terms)),
+        lambda: _add_children(draft, SYNONYMS, synonym_rows(entries.rows), entries),
+        lambda: _add_children(draft, XREFS, xref_rows(entries.rows), entries),
+        lambda: _add_edges(draft, entries, documents, beginning.read(TERMS)),
     )
     changed.discard()
     entries.discard()
@@ -86,24 +81,48 @@ def _set_aside(draft: Draft, table: Table, rows: DataFrame) -> None:
     draft.upsert(table, rows.select(*table.columns).distinct())
 
 
-def _add_children(draft: Draft, table: Table, offered: DataFrame) -> None:
-    draft.append(table, absent_rows(table, offered, draft.read(table), draft.last_id(table)))
+def _upsert_winners(draft: Draft, changed: Saved) -> None:
+    """Write each term's last entry in the batch, unless a later one came in an earlier batch."""
+    place = f"struct({', '.join(_PLACE)})"
+    to_beat = draft.read_matching(WINNING_PLACES, "term_id", changed).selectExpr("term_id", f"{place} AS to_beat")
+    winners = (
+        latest_per_term(changed.rows, _PLACE, (*TERM_CONTENT, *_PLACE))
+        .join(to_beat, "term_id", "left")
+        .where(f"to_beat IS NULL OR {place} > to_beat")
+    )
+    terms = upserted_terms(winners, draft.read_matching(TERMS, "term_id", changed), draft.last_id(TERMS), utc_now())
+    concurrently(
+        draft.spark,
+        lambda: draft.upsert(TERMS, terms),
+        lambda: draft.upsert(WINNING_PLACES, winners.select(*WINNING_PLACES.columns)),
+    )
+
 
+def _add_children(draft: Draft, table: Table, offered: DataFrame, owners: Saved) -> None:
+    stored = draft.read_matching(table, table.term_refs[0], owners)
+    draft.append(table, absent_rows(table, offered, stored, draft.last_id(table)))
 
-def _settle_edges(draft: Draft, entries: DataFrame, documents: DataFrame, first_terms: DataFrame) -> DataFrame:
-    """The edges that a batch completes, by naming a parent or by bringing one that was named before.
+
+def _add_edges(draft: Draft, entries: Saved, documents: DataFrame, first_terms: DataFrame) -> None:
+    """Add the edges that a batch completes, by naming a parent or by bringing one that was named before.
 
     Named parents are kept even once they have an edge, because another term may yet claim that IRI.
     """
 
-    def remember(table: Table, rows: DataFrame) -> DataFrame:
-        return draft.append(table, rows.distinct().join(draft.read(table), list(table.key), "left_anti")).rows
+    def remember(table: Table, rows: DataFrame, entry_column: str) -> DataFrame:
+        known = draft.read_matching(table, table.key[0], entries, entry_column)
+        return draft.append(table, rows.toDF(*table.key).distinct().join(known, list(table.key), "left_anti")).rows
 
     named_before = draft.read(NAMED_PARENTS)
+    named = follow_links(entries.rows, documents).select("term_id", "parent_iri")
     newly_named, newly_claimed = concurrently(
         draft.spark,
-        lambda: remember(NAMED_PARENTS, follow_links(entries, documents).selectExpr("term_id AS child_id", "parent_iri")),
-        lambda: remember(IRI_CLAIMS, entries.selectExpr("iri AS parent_iri", "term_id AS parent_id")),
+        lambda: remember(NAMED_PARENTS, named, "term_id"),
+        lambda: remember(IRI_CLAIMS, entries.rows.select("iri", "term_id"), "iri"),
     )
     all_claims = draft.read(IRI_CLAIMS).union(first_terms.select("iri", "id"))
-    return lookup(newly_named, all_claims, "parent_iri").unionByName(lookup(named_before, newly_claimed, "parent_iri"))
+    completed = save_scratch(
+        lookup(newly_named, all_claims, "parent_iri").union(lookup(named_before, newly_claimed, "parent_iri"))
+    )
+    _add_children(draft, EDGES, completed.rows, completed)
+    completed.discard()

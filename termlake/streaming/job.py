@@ -1,13 +1,13 @@
 """Apply each micro-batch of a stream to a store exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from termlake.sources.store import Draft, Store
-from termlake.workspace import temporary_folder
+from termlake.workspace import Saved, save, temporary_folder
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,7 @@ class StreamJob:
 
     name: str
     rows: DataFrame
-    apply: Callable[[Draft, DataFrame], None]
+    apply: Callable[[Draft, Saved], None]
     output_mode: str = "append"
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
@@ -46,10 +46,10 @@ class StreamJob:
         # the stream's state. It is read back in the store's session, which has adaptive execution.
         folder = temporary_folder(store.spark)
         try:
-            batch.write.parquet(folder.path)
+            saved = save(batch, folder.path)
             draft, note = store.draft(), f"{self.name}.batch"
             if batch_id > draft.notes.get(note, -1):
-                self.apply(draft, store.spark.read.schema(batch.schema).parquet(folder.path))
+                self.apply(draft, replace(saved, rows=store.spark.read.schema(batch.schema).parquet(folder.path)))
                 draft.notes[note] = batch_id
                 draft.publish()
         finally:

@@ -2,10 +2,12 @@
 
 These are streaming aggregations in update mode. They set no watermark, because a late row must
 still count and a late copy must not. Their state therefore lasts as long as the checkpoint does:
-give each crawl or period a store of its own, and use the RocksDB state store for large ones.
+give each crawl or period a store of its own. ``build_session`` keeps the state in RocksDB.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlake.operators.estimates import request_log
@@ -14,7 +16,7 @@ from termlake.operators.skew import lookup
 from termlake.schema import Table
 from termlake.sources.store import Draft
 from termlake.streaming.job import StreamJob
-from termlake.workspace import concurrently
+from termlake.workspace import Saved, concurrently
 
 _STATUS_CLASSES = {
     "ok": "status = 200",
@@ -71,7 +73,7 @@ def fetch_health(feed_pages: DataFrame, parent_docs: DataFrame, window: str = "1
         .withColumn("window_start", F.col("window.start"))
         .select(*FETCH_HEALTH.columns)
     )
-    return StreamJob("fetch_health", windows, lambda draft, changed: draft.upsert(FETCH_HEALTH, changed), "update")
+    return StreamJob("fetch_health", windows, lambda draft, changed: draft.upsert(FETCH_HEALTH, changed.rows), "update")
 
 
 def feed_progress(requests: DataFrame) -> StreamJob:
@@ -84,9 +86,9 @@ def feed_progress(requests: DataFrame) -> StreamJob:
     return StreamJob("feed_progress", pages, _update_progress, "update")
 
 
-def _update_progress(draft: Draft, changed_pages: DataFrame) -> None:
-    draft.upsert(LANDED_PAGES, changed_pages)
-    pages = lookup(draft.read(LANDED_PAGES), changed_pages.select("vocabulary").distinct(), "vocabulary")
+def _update_progress(draft: Draft, changed: Saved) -> None:
+    draft.upsert(LANDED_PAGES, changed.rows)
+    pages = lookup(draft.read(LANDED_PAGES), changed.rows.select("vocabulary").distinct(), "vocabulary")
     # Any answer keeps a feed going here, even an empty one or one that calls itself the last.
     states = pages.selectExpr("*", "if(term_count IS NULL, 'failed', 'ok') AS page_state", "false AS says_last")
     progress = audit_feeds(states.fillna(0), F.expr("max(last_fetched_at) AS last_fetched_at")).selectExpr(
@@ -101,24 +103,27 @@ def _update_progress(draft: Draft, changed_pages: DataFrame) -> None:
 
 def overdue_runs(events: DataFrame, allowed_minutes: int = 60) -> StreamJob:
     """The job that flags runs which were not closed in time. The clock is the latest message's time."""
-    deadline = F.expr(f"opened_at + INTERVAL {allowed_minutes:d} MINUTES")
     runs = events.groupBy("execution_id").agg(
         F.expr("min(if(kind = 'open', event_at, NULL)) AS opened_at"),
         F.expr("min(if(kind = 'close', event_at, NULL)) AS closed_at"),
         F.expr("max(event_at) AS last_event_at"),
     )
+    deadline = F.expr(f"opened_at + INTERVAL {allowed_minutes:d} MINUTES")
+    return StreamJob("overdue_runs", runs, partial(_update_flags, deadline), "update")
 
-    def update_flags(draft: Draft, changed: DataFrame) -> None:
-        unclosed = changed.where("opened_at IS NOT NULL").where(F.col("closed_at").isNull() | (F.col("closed_at") > deadline))
-        others = draft.read(UNCLOSED_RUNS).join(changed, "execution_id", "left_anti")
-        clock = F.lit(draft.notes.get("overdue_runs.clock")).cast("timestamp_ntz")
-        watched, latest = concurrently(
-            draft.spark,
-            lambda: draft.replace(UNCLOSED_RUNS, others.union(unclosed.select(*_RUN_TIMES))),
-            changed.select(F.greatest(F.max("last_event_at"), clock).cast("string")).first,
-        )
-        draft.notes["overdue_runs.clock"] = latest[0]
-        overdue = watched.rows.where(deadline < F.lit(latest[0]).cast("timestamp_ntz"))
-        draft.replace(OVERDUE_RUNS, overdue.selectExpr("*", "if(closed_at IS NULL, 'never_closed', 'closed_late') AS run_state"))
 
-    return StreamJob("overdue_runs", runs, update_flags, "update")
+def _update_flags(deadline: Column, draft: Draft, changed: Saved) -> None:
+    def clock() -> Column:
+        return F.lit(draft.notes.get("overdue_runs.clock")).cast("timestamp_ntz")
+
+    opened = changed.rows.where("opened_at IS NOT NULL").select(*_RUN_TIMES)
+    unclosed = opened.where(F.col("closed_at").isNull() | (F.col("closed_at") > deadline))
+    others = draft.read(UNCLOSED_RUNS).join(changed.rows, "execution_id", "left_anti")
+    watched, latest = concurrently(
+        draft.spark,
+        lambda: draft.replace(UNCLOSED_RUNS, others.union(unclosed)),
+        lambda: changed.rows.select(F.greatest(F.max("last_event_at"), clock()).cast("string")).first()[0],
+    )
+    draft.notes["overdue_runs.clock"] = latest
+    state = F.expr("if(closed_at IS NULL, 'never_closed', 'closed_late')")
+    draft.replace(OVERDUE_RUNS, watched.rows.where(deadline < clock()).withColumn("run_state", state))

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from termlake.sources.files import TemporaryFolder
 
+# Narrow rows are broadcast on purpose only after they were counted and found to be at most this many.
+MAX_BROADCAST_ROWS = 250_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The library's place in the cluster's checkpoint folder. Only a local session may lack one."""

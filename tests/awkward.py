@@ -8,11 +8,38 @@ from hashlib import sha256
 from random import Random
 from urllib.parse import quote
 
-from termlake.schema import EDGES, FEED_PAGES, MODES, PARENT_DOCS, RECORDS, RUN_EVENTS, RUNS, STATUSES, SYNONYMS, TERMS, XREFS
+from termlake.schema import (
+    EDGES,
+    FEED_PAGES,
+    MODES,
+    PARENT_DOCS,
+    RECORDS,
+    RUN_EVENTS,
+    RUNS,
+    STATUSES,
+    SYNONYMS,
+    TERMS,
+    XREFS,
+)
 from tests.building import at, iri_of, link_of, listing, term
 
-TERM_IDS = [f"CORE:{n:07d}" for n in range(1, 9)] + [f"{p}:{n}" for p in ("A", "B", "Ａ", "𝔸") for n in range(6)] + ["a:1", "bare"]
-NAMES = ["heart", "Heart", "obsolete_heart", "obsoleteXheart", 'a|b,"c"\\', "line\nbreak", "e\u0301", "é", "İΣ", "𝔸", "Ａ", "\u200b"]
+TERM_IDS = [f"CORE:{n:07d}" for n in range(1, 9)] + [
+    f"{p}:{n}" for p in ("A", "B", "Ａ", "𝔸") for n in range(6)
+] + ["a:1", "bare"]
+NAMES = [
+    "heart",
+    "Heart",
+    "obsolete_heart",
+    "obsoleteXheart",
+    'a|b,"c"\\',
+    "line\nbreak",
+    "e\u0301",
+    "é",
+    "İΣ",
+    "𝔸",
+    "Ａ",
+    "\u200b",
+]
 BLANKS = [None, "", " ", "\u3000\x1f"]
 MESH_IDS = ["D1", "D2", "d1", "D3", "D4", "D5", "𝔸" * 50]
 BROKEN_BODIES = [None, "", "<html>", "null", "[{}]", '{"_embedded": {"terms": [{"obo_id": "A', "{} {}", "{'page': {}}"]
@@ -61,15 +88,31 @@ class AwkwardData:
         return {
             **plain,
             **self.pick({}, edits),
-            "obo_xref": self.several(lambda: {"database": self.pick("MeSH", "xmsh", "other", None), "id": self.dirty(self.pick(*mesh_ids))}, 1),
+            "obo_xref": self.several(
+                lambda: {"database": self.pick("MeSH", "xmsh", "other", None), "id": self.dirty(self.pick(*mesh_ids))},
+                1,
+            ),
             "annotation": self.rarely(
-                None, {"database_cross_reference": self.several(lambda: self.pick(*prefixes) + (self.dirty(self.pick(*mesh_ids)) or ""), 1)}
+                None, {
+                    "database_cross_reference": self.several(
+                        lambda: self.pick(*prefixes) + (self.dirty(self.pick(*mesh_ids)) or ""), 1
+                    )
+                }
             ),
         }
 
     def entry(self) -> dict:
         url, other = link_of(self.pick(*TERM_IDS)), link_of(self.pick(*TERM_IDS))
-        link = self.pick({"href": url}, {"href": url}, url, [other, {"href": ""}, {"href": url}, {"href": other}], [url], {}, "", None)
+        link = self.pick(
+            {"href": url},
+            {"href": url},
+            url,
+            [other, {"href": ""}, {"href": url}, {"href": other}],
+            [url],
+            {},
+            "",
+            None,
+        )
         scalar = self.rarely({"description": self.pick("", " text ", '["not a list"]', "null")}, {})
         return {**self.raw_term(self.conflicts), **scalar, "_links": self.rarely(None, {"parents": link})}
 
@@ -77,7 +120,9 @@ class AwkwardData:
         """The tries for one resource. They may all fail, or more than one may succeed."""
         rows = []
         for attempt in range(1, self.pick(2, 3, 3, 4)):
-            status, body = self.rarely(self.pick(None, 404, 429, 500, 301), 200), self.rarely(self.pick(*BROKEN_BODIES), make_body())
+            status, body = self.rarely(self.pick(None, 404, 429, 500, 301), 200), self.rarely(
+                self.pick(*BROKEN_BODIES), make_body()
+            )
             timing = {"fetched_at": self.moment(), "elapsed_ms": self.rarely(None, self.random.randrange(900))}
             rows.append({**key, "attempt": attempt, "status": status, "body": body, **timing})
         return rows
@@ -128,11 +173,21 @@ class AwkwardData:
         ]
         return {
             TERMS: terms,
-            SYNONYMS: [(n, *pair, self.pick(None, "exact", "x" * 51)) for n, pair in enumerate(self.pairs(30, owners, NAMES))],
+            SYNONYMS: [
+                (n, *pair, self.pick(None, "exact", "x" * 51)) for n, pair in enumerate(self.pairs(30, owners, NAMES))
+            ],
             EDGES: [(n, *pair, self.pick(None, "is_a")) for n, pair in enumerate(self.pairs(48, owners, owners))],
             XREFS: [(n, *pair, self.pick(None, "MSH")) for n, pair in enumerate(self.pairs(13, owners, MESH_IDS))],
             RUNS: [
-                (n, self.moment(), self.rarely(None, self.moment()), self.pick(*MODES), self.pick(*STATUSES), *self.counters(), self.pick(None, *NAMES))
+                (
+                    n,
+                    self.moment(),
+                    self.rarely(None, self.moment()),
+                    self.pick(*MODES),
+                    self.pick(*STATUSES),
+                    *self.counters(),
+                    self.pick(None, *NAMES),
+                )
                 for n in range(1, 12)
             ],
         }
@@ -162,8 +217,12 @@ class AwkwardData:
             for n in range(70)
         ]
         tables = {
-            FEED_PAGES: [row for vocabulary in ("core", "a", "b", "ａ", "𝔸", "bare", "x", "y") for row in self.feed(vocabulary)],
-            PARENT_DOCS: [row for term_id in TERM_IDS[3:] for row in self.requests({"url": link_of(term_id)}, self.parent_body)],
+            FEED_PAGES: [
+                row for vocabulary in ("core", "a", "b", "ａ", "𝔸", "bare", "x", "y") for row in self.feed(vocabulary)
+            ],
+            PARENT_DOCS: [
+                row for term_id in TERM_IDS[3:] for row in self.requests({"url": link_of(term_id)}, self.parent_body)
+            ],
             RECORDS: records,
             RUN_EVENTS: events,
         }

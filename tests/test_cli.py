@@ -49,7 +49,9 @@ def test_the_exit_status_follows_the_run(spark, termlake, tmp_path):
     assert termlake("load", "--limit", "2") == 0
     assert termlake("load", "--limit", "2", "--mode", "full") == 1
     assert termlake("load", "--landing", tmp_path / "nowhere") == 1
-    runs = Tables(spark, tmp_path / "store").read(RUNS).select("execution_id", "execution_mode", "status", "terms_fetched")
+    runs = Tables(spark, tmp_path / "store").read(RUNS).select(
+        "execution_id", "execution_mode", "status", "terms_fetched"
+    )
     assert bag(runs) == bag([(1, "test", "success", 2), (2, "full", "failed", 3), (3, "test", "failed", 0)])
 
 
@@ -59,6 +61,7 @@ def test_a_store_is_imported_maintained_backed_up_and_queried(spark, termlake, t
         ("import",),
         ("delete",),
         ("prune",),
+        ("diff", "--since", 2, "--output", tmp_path / "pruned"),
         ("stream", "overdue_runs"),
         ("backup", "--backup", tmp_path / "backup"),
         ("restore", "--backup", tmp_path / "backup", "--store", restored),
@@ -68,6 +71,7 @@ def test_a_store_is_imported_maintained_backed_up_and_queried(spark, termlake, t
     ]
     assert [termlake(*command) for command in commands] == [0] * len(commands)
     assert bag(spark.read.parquet(str(tmp_path / "profile"))) == bag([("T:1", "label T:1", None, 0, 0, 0)])
+    assert bag(spark.read.parquet(str(tmp_path / "pruned"))) == bag([("T:1", "synonym", "stale", "removed")])
     assert spark.read.parquet(str(tmp_path / "recent")).count() == 1
     assert Tables(spark, tmp_path / "store").read(OVERDUE_RUNS).count() == 1
     shown = capsys.readouterr().out

@@ -33,7 +33,9 @@ def test_retries_and_growing_waits(monkeypatch, responses, tries, waits):
     monkeypatch.setattr(http, "sleep", slept.append)
     client = Client(get=lambda request, timeout: responses[request["attempt"] - 5])
     rows = client.try_until_final({"url": "u", "last_attempt": 4})
-    assert [(row["attempt"], row["status"], row["body"]) for row in rows] == [(5 + n, *responses[n]) for n in range(tries)]
+    assert [(row["attempt"], row["status"], row["body"]) for row in rows] == [
+        (5 + n, *responses[n]) for n in range(tries)
+    ]
     assert slept == [*waits, client.delay]
 
 

@@ -13,8 +13,12 @@ def test_distinct_counts_per_vocabulary_and_overall(spark):
         "id", "if(id = 200000, 'lone', if(id % 2 = 0, 'A:', 'B:') || id) AS term_id", "string(id DIV 2) AS label"
     )
     # Half of the synonyms are orphans, and the vocabulary 'a' has only the empty one.
-    synonyms = spark.range(100_000, 300_000).where("id <> 200000").selectExpr("id AS term_id", "if(id % 2 = 0, '', string(id)) AS synonym")
-    rows = estimates.distinct_profile(terms, synonyms, frame(spark, XREFS, [(1, 0, "D1"), (2, 1, "D1"), (3, -1, "D2")])).collect()
+    synonyms = spark.range(100_000, 300_000).where("id <> 200000").selectExpr(
+        "id AS term_id", "if(id % 2 = 0, '', string(id)) AS synonym"
+    )
+    rows = estimates.distinct_profile(
+        terms, synonyms, frame(spark, XREFS, [(1, 0, "D1"), (2, 1, "D1"), (3, -1, "D2")])
+    ).collect()
     expected = {
         ("a", False, 100_000): (100_000, 1, 1),
         ("b", False, 100_000): (100_000, 50_000, 1),

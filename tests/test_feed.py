@@ -88,6 +88,12 @@ def test_a_drifted_field_is_reported_and_does_not_fail_its_page(spark):
     drifted = entry("A:1", synonyms="not a list", description=7, label=True, obo_xref=None)
     requests = frame(spark, FEED_PAGES, [page(0, json.dumps({"_embedded": {"terms": [drifted, entry("A:2")]}}))])
     shapes = {(row.field_path, row.json_type): row.entry_count for row in feed.field_shapes(requests).collect()}
-    seen = [("synonyms", "string"), ("synonyms", "missing"), ("description", "number"), ("label", "boolean"), ("obo_xref", "null")]
+    seen = [
+        ("synonyms", "string"),
+        ("synonyms", "missing"),
+        ("description", "number"),
+        ("label", "boolean"),
+        ("obo_xref", "null"),
+    ]
     assert [shapes[shape] for shape in seen] == [1] * len(seen)
     assert bag(Feeds(requests).entries().select("obo_id")) == bag([("A:1",), ("A:2",)])

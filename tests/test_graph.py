@@ -14,7 +14,10 @@ def tangles(seed: int) -> set[tuple[int, int]]:
     """Many small random graphs side by side, sparse to dense, with cycles and self-links."""
     random = Random(seed)
     return {
-        (20 * part + random.randrange(14), 20 * part + random.randrange(14)) for part in range(30) for _ in range(part + 4)
+        (
+            20 * part + random.randrange(14),
+            20 * part + random.randrange(14),
+        ) for part in range(30) for _ in range(part + 4)
     }
 
 
@@ -33,7 +36,10 @@ def best_paths(links: set[tuple[int, int]]) -> dict[int, dict[int, tuple]]:
     for start in {node for link in links for node in link}:
         found = frontier = {start: (start,)}
         while frontier:
-            steps = sorted(((dst, *path) for node, path in frontier.items() for dst in ahead[node] if dst not in found), reverse=True)
+            steps = sorted(
+                ((dst, *path) for node, path in frontier.items() for dst in ahead[node] if dst not in found),
+                reverse=True,
+            )
             frontier = {path[0]: path for path in steps}
             found = found | frontier
         result[start] = found
@@ -55,7 +61,12 @@ def as_frame(spark, links):
 
 def test_shortest_paths(spark):
     links = tangles(1) | long_ways()
-    expected = [(src, dst, len(path) - 1) for src, paths in best_paths(links).items() for dst, path in paths.items() if src != dst]
+    expected = [
+        (src, dst, len(path) - 1)
+        for src, paths in best_paths(links).items()
+        for dst, path in paths.items()
+        if src != dst
+    ]
     assert bag(graph.shortest_paths(as_frame(spark, links))) == bag(expected)
 
 
@@ -67,7 +78,9 @@ def test_nearest_targets_keep_ties_and_smallest_paths(spark, links):
     for node, reached in paths.items():
         ways = [reached[target] for target in targets & reached.keys()]
         expected += [(node, way[0], len(way) - 1, way) for way in ways if len(way) == min(map(len, ways))]
-    found = graph.nearest_targets(as_frame(spark, links), frame(spark, "node bigint", [(t,) for t in targets]), with_paths=True)
+    found = graph.nearest_targets(
+        as_frame(spark, links), frame(spark, "node bigint", [(t,) for t in targets]), with_paths=True
+    )
     assert bag(found) == bag(expected)
 
 

@@ -63,7 +63,9 @@ def test_parents(sample):
     result = suggest.suggest_parents(sample.terms, sample.edges)
     rows = result.rows.collect()
     assert {row.term_id for row in rows if row.held_out} == {child for child, _ in hidden}
-    assert {row.term_id for row in rows if not row.held_out} == set(names.values()) - {names[child] for child, _ in links}
+    assert {row.term_id for row in rows if not row.held_out} == set(names.values()) - {
+        names[child] for child, _ in links
+    }
     for row in rows:
         assert len(set(row.suggestions) & set(names.values()) - {row.term_id}) == len(row.suggestions) <= 3
     hits = sum(any((row.term_id, parent) in hidden for parent in row.suggestions) for row in rows)
@@ -79,7 +81,9 @@ def test_thesaurus_ids_follow_the_evidence_that_has_proved_right(spark):
     mapped, unmapped = range(2, 400), range(400, 404)
     catalog = Catalog(
         frame(spark, TERMS, [term(n) for n in (1, *mapped, *unmapped)]),
-        frame(spark, SYNONYMS, [(n, n, f"Name {n // 2}") for n in mapped] + [(n, n, f"NAME {n - 399}") for n in unmapped]),
+        frame(
+            spark, SYNONYMS, [(n, n, f"Name {n // 2}") for n in mapped] + [(n, n, f"NAME {n - 399}") for n in unmapped]
+        ),
         frame(spark, EDGES, [(n, n, 1) for n in (*mapped, *unmapped)]),
         frame(spark, XREFS, [(n, n, f"D{n // 2}") for n in mapped]),
     )

@@ -55,10 +55,18 @@ def test_a_load_writes_all_tables_its_log_and_its_reports(spark, setup):
         entry("T:3", label=" "),
     )
     seen_while_running = []
-    load(store, landing, "full", run_time=NOW, before_write=lambda table: seen_while_running.append(new_runs(store)[0].status))
+    load(
+        store,
+        landing,
+        "full",
+        run_time=NOW,
+        before_write=lambda table: seen_while_running.append(new_runs(store)[0].status),
+    )
 
     published = store.current()
-    terms = with_child_lists(published.catalog()).select("term_id", "label", "created_at", "updated_at", "synonyms", "parents", "mesh_ids")
+    terms = with_child_lists(published.catalog()).select(
+        "term_id", "label", "created_at", "updated_at", "synonyms", "parents", "mesh_ids"
+    )
     assert bag(terms) == bag(
         [("T:1", "label T:1", STORED_AT, NOW, [], [], []), ("T:2", "late", NOW, NOW, ["a", "b"], ["T:1"], ["D2"])]
     )
@@ -68,7 +76,9 @@ def test_a_load_writes_all_tables_its_log_and_its_reports(spark, setup):
     assert seen_while_running == ["running"] * 4
     assert run[3:] == ("full", "success", 5, 1, 3, 1, None) and run.completed_at > run.started_at == NOW
     reports = store.folder / f"runs/{run.execution_id}"
-    assert bag(spark.read.parquet(f"{reports}/rejected_entries").select("term_id", "pos", "missing_fields")) == bag([("T:3", 4, "label")])
+    assert bag(
+        spark.read.parquet(f"{reports}/rejected_entries").select("term_id", "pos", "missing_fields")
+    ) == bag([("T:3", 4, "label")])
     assert bag(spark.read.parquet(f"{reports}/feed_audit").select("end_reason", "complete")) == bag([("absent", False)])
 
 

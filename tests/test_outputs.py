@@ -7,7 +7,18 @@ import pytest
 
 from termlake.operators.integrity import verify
 from termlake.queries import catalog, feeds, hierarchy, records, runs
-from termlake.schema import CHILD_TABLES, EDGES, FEED_PAGES, PARENT_DOCS, RECORDS, RUN_EVENTS, STORED_TABLES, SYNONYMS, TERMS, XREFS
+from termlake.schema import (
+    CHILD_TABLES,
+    EDGES,
+    FEED_PAGES,
+    PARENT_DOCS,
+    RECORDS,
+    RUN_EVENTS,
+    STORED_TABLES,
+    SYNONYMS,
+    TERMS,
+    XREFS,
+)
 from termlake.sources.backup import RestoreError, back_up, restore
 from termlake.sources.store import Store
 from termlake.sources.tables import Tables
@@ -33,7 +44,11 @@ def data_dir(spark, tmp_path_factory) -> str:
         # The cut-off body is made up for the test.
         FEED_PAGES: [page(0, '{"_embe'), page(0, "{}", attempt=2), page(1, None, status=500)],
         PARENT_DOCS: [parent_doc("T:1"), parent_doc("T:2", status=404)],
-        RUN_EVENTS: [(1, 1, "open", at(0), "full"), (2, 2, "open", at(0), "Full"), (3, 1, "close", at(1), None, "running")],
+        RUN_EVENTS: [
+            (1, 1, "open", at(0), "full"),
+            (2, 2, "open", at(0), "Full"),
+            (3, 1, "close", at(1), None, "running"),
+        ],
     }
     return write_tables(tmp_path_factory.mktemp("data"), tables)
 
@@ -47,7 +62,9 @@ def written(spark, folder: Path, *columns: str):
 
 
 def test_failing_deliveries_are_held_back_whole(spark, data_dir, tmp_path):
-    verdicts = {row.execution_id: row.error_message for row in records.publish_gate(spark, data_dir, tmp_path).collect()}
+    verdicts = {
+        row.execution_id: row.error_message for row in records.publish_gate(spark, data_dir, tmp_path).collect()
+    }
     assert verdicts == {1: None, 2: "1 terms would share their iri with another term"}
     assert written(spark, tmp_path / "accepted", "record_id") == bag([(1,), (2,)])
     assert written(spark, tmp_path / "held_back", "record_id") == bag([(4,), (5,)])
@@ -57,7 +74,9 @@ def test_failing_deliveries_are_held_back_whole(spark, data_dir, tmp_path):
 def test_bad_input_is_set_aside(spark, data_dir, tmp_path):
     for query in (records.terms_rejects, feeds.feed_page_states, feeds.parent_docs_read, runs.run_log_merge):
         query(spark, data_dir, tmp_path)
-    assert written(spark, tmp_path / "quarantine", "synonyms", "missing_fields") == bag([(["as delivered "], "label"), (None, "iri")])
+    assert written(spark, tmp_path / "quarantine", "synonyms", "missing_fields") == bag(
+        [(["as delivered "], "label"), (None, "iri")]
+    )
     assert written(spark, tmp_path / "unreadable_bodies", "page_no", "attempt", "body") == bag([(0, 1, '{"_embe')])
     assert written(spark, tmp_path / "unanswered_urls", "url", "not_found") == bag([(link_of("T:2"), True)])
     assert written(spark, tmp_path / "refused_events", "event_id") == bag([(2,), (3,)])

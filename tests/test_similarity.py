@@ -29,13 +29,17 @@ def edited_labels(seed: int) -> list[dict]:
 
 def all_pairs(terms: list[dict], threshold: float) -> list[tuple]:
     lowered = {row["term_id"]: row["label"].lower() for row in terms}
-    grams = {name: {label[n : n + 3] for n in range(len(label) - 2)} for name, label in lowered.items() if len(label) > 2}
+    grams = {
+        name: {label[n : n + 3] for n in range(len(label) - 2)} for name, label in lowered.items() if len(label) > 2
+    }
     pairs = ((a, b) for a, b in combinations(sorted(grams), 2) if a[0].lower() != b[0].lower())
     scored = ((a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in pairs)
     return [pair for pair in scored if pair[2] >= threshold]
 
 
-@pytest.mark.parametrize("threshold, limits", [(0.8, {}), (0.8, {"LABELS_PER_SALT": 2, "MAX_SPAN": 2}), (0.6, {}), (1, {})])
+@pytest.mark.parametrize(
+    "threshold, limits", [(0.8, {}), (0.8, {"LABELS_PER_SALT": 2, "MAX_SPAN": 2}), (0.6, {}), (1, {})]
+)
 def test_every_true_pair_is_found_once(spark, monkeypatch, threshold, limits):
     for name, value in limits.items():
         monkeypatch.setattr(similarity, name, value)
@@ -46,7 +50,9 @@ def test_every_true_pair_is_found_once(spark, monkeypatch, threshold, limits):
 
 
 def test_copies_within_one_vocabulary_are_never_paired(spark):
-    copies = spark.range(300_000).selectExpr("id", "if(id = 0, 'B:0', 'A:' || id) AS term_id", "'the same label' AS label")
+    copies = spark.range(300_000).selectExpr(
+        "id", "if(id = 0, 'B:0', 'A:' || id) AS term_id", "'the same label' AS label"
+    )
     assert similarity.similar_labels(copies).count() == 299_999
 
 

@@ -66,7 +66,9 @@ def test_versions_run_on_across_slices(spark):
         own = [record(len(records) + n, term_id, minute=n // 2, label=label) for n, label in enumerate(history)]
         runs = [list(run) for _, run in groupby(own, key=lambda row: row["label"])]
         starts = [run[0]["fetched_at"] for run in runs] + [None]
-        expected += [(term_id, n + 1, run[0]["label"], starts[n], starts[n + 1], len(run)) for n, run in enumerate(runs)]
+        expected += [
+            (term_id, n + 1, run[0]["label"], starts[n], starts[n + 1], len(run)) for n, run in enumerate(runs)
+        ]
         records += own
     shuffled = random.sample(records + records[::7], len(records + records[::7]))
     assert bag(version_history(frame(spark, RECORDS, shuffled)).drop("content_hash")) == bag(expected)

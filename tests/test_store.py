@@ -7,6 +7,7 @@ from termlake.schema import EDGES, TERMS, Table
 from termlake.sources import store as store_module
 from termlake.sources.store import ConcurrentWriteError, Store
 from termlake.sources.tables import Tables
+from termlake.workspace import save_scratch
 from tests.building import frame, term
 from tests.comparing import bag
 
@@ -63,7 +64,9 @@ def test_many_changes_keep_their_order_and_are_folded_together(spark, store, mon
 
 
 def test_last_ids_cover_orphans_and_deleted_rows(spark, tmp_path):
-    store = Store.create(spark, tmp_path, {TERMS: frame(spark, TERMS, [term(5)]), EDGES: frame(spark, EDGES, [(2, 5, 90, None)])})
+    store = Store.create(
+        spark, tmp_path, {TERMS: frame(spark, TERMS, [term(5)]), EDGES: frame(spark, EDGES, [(2, 5, 90, None)])}
+    )
     draft = store.draft()
     draft.replace(EDGES, frame(spark, EDGES, []))
     published = draft.publish()
@@ -76,3 +79,22 @@ def test_a_store_can_be_copied_and_read_as_a_data_folder(spark, store, tmp_path)
     assert all("/copy/" in name for name in copy.read(NOTES).inputFiles())
     with pytest.raises(FileNotFoundError, match="terms"):
         copy.read(TERMS)
+
+
+def test_small_changes_are_merged_without_rewriting_the_large_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    store = Store.create(spark, tmp_path, {NOTES: frame(spark, NOTES, [(n, "old") for n in range(100)])})
+    large_part = set(store.current().read(NOTES).inputFiles())
+    draft = store.draft()
+    for step in range(5):
+        draft.upsert(NOTES, frame(spark, NOTES, [(step % 3, str(step))]))
+    rows = draft.publish().read(NOTES)
+    assert large_part < set(rows.inputFiles())
+    assert bag(rows) == bag([(0, "3"), (1, "4"), (2, "2"), *((n, "old") for n in range(3, 100))])
+
+
+def test_only_a_small_batch_narrows_a_table(spark, tmp_path):
+    published = Store.create(spark, tmp_path, {NOTES: frame(spark, NOTES, [(n, "") for n in range(100)])}).current()
+    small, large = (save_scratch(frame(spark, "wanted int", [(n,) for n in range(size)])) for size in (3, 50))
+    assert published.read_matching(NOTES, "key", small, "wanted").count() == 3
+    assert published.read_matching(NOTES, "key", large, "wanted").count() == 100

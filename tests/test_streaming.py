@@ -36,21 +36,23 @@ class Rig:
 
 
 @pytest.fixture
-def rig(spark, tmp_path, settings):
+def rig(spark, tmp_path, settings, monkeypatch):
+    # Every batch counts as small beside its tables, as it would in a large store.
+    monkeypatch.setattr("termlake.sources.store.SMALL_BATCH_SHARE", 1000)
     with settings({"spark.sql.shuffle.partitions": "2"}):
         yield Rig(spark, tmp_path)
 
 
 def test_a_batch_is_applied_once_whether_the_job_dies_before_or_after_publishing(rig, monkeypatch):
-    def append_and_die(draft, rows):
-        draft.append(RUN_EVENTS, rows)
+    def append_and_die(draft, batch):
+        draft.append(RUN_EVENTS, batch.rows)
         raise OSError("lost before publishing")
 
     def publish_and_die(draft, publish=Draft.publish):
         publish(draft)
         raise OSError("lost after publishing")
 
-    job = StreamJob("copy", rig.stream(RUN_EVENTS), lambda draft, rows: draft.append(RUN_EVENTS, rows))
+    job = StreamJob("copy", rig.stream(RUN_EVENTS), lambda draft, batch: draft.append(RUN_EVENTS, batch.rows))
     with pytest.raises(StreamingQueryException, match="before"):
         rig.send(replace(job, apply=append_and_die), RUN_EVENTS, (1, 1, "open", at(0)))
     assert rig.store.current().read(RUN_EVENTS).isEmpty()
@@ -72,9 +74,13 @@ def test_pages_in_reverse_order_give_the_same_catalogue(spark, rig):
     assert terms(rig.send(job, FEED_PAGES, *later)) == bag([("T:1", "edited", [], []), ("T:2", "last", [], [])])
     earlier = page(0, listing([entry("T:2", synonyms=["early"]), entry("T:3")]))
     published = rig.send(job, FEED_PAGES, earlier, page(9, listing([entry("T:1")])), *later)
-    assert terms(published) == bag([("T:1", "edited", [], []), ("T:2", "last", ["early"], ["T:3"]), ("T:3", "label T:3", [], [])])
+    assert terms(published) == bag(
+        [("T:1", "edited", [], []), ("T:2", "last", ["early"], ["T:3"]), ("T:3", "label T:3", [], [])]
+    )
     assert bag(published.read(ingest.UNREADABLE_PAGES)) == bag([("t", 6, 1, "{")])
-    assert bag(published.read(ingest.REJECTED_ENTRIES).select("page_no", "pos", "missing_fields")) == bag([(5, 2, "obo_id")])
+    assert bag(
+        published.read(ingest.REJECTED_ENTRIES).select("page_no", "pos", "missing_fields")
+    ) == bag([(5, 2, "obo_id")])
 
 
 def test_a_late_record_moves_only_the_creation_time(rig):
@@ -83,7 +89,9 @@ def test_a_late_record_moves_only_the_creation_time(rig):
     def terms(snapshot):
         return bag(snapshot.read(TERMS).select("term_id", "label", "created_at", "updated_at"))
 
-    first = rig.send(job, RECORDS, record(5, "T:1", 9, label="too old"), record(6, "T:2", 20, label="newest"), record(7, ""))
+    first = rig.send(
+        job, RECORDS, record(5, "T:1", 9, label="too old"), record(6, "T:2", 20, label="newest"), record(7, "")
+    )
     assert terms(first) == bag([("T:1", "label T:1", STORED_AT, at(10)), ("T:2", "newest", at(20), at(20))])
     second = rig.send(job, RECORDS, record(1, "T:1", 10, label="in time"), record(2, "T:2", 20), record(9, "T:2", 3))
     assert terms(second) == bag([("T:1", "in time", STORED_AT, at(10)), ("T:2", "newest", at(3), at(20))])
@@ -95,11 +103,15 @@ def test_a_pending_edge_is_settled_and_then_improved(rig):
     job = deliveries.pending_edges(rig.store.current().read(TERMS), rig.stream(RECORDS))
 
     def states(*records):
-        return bag(rig.send(job, RECORDS, *records).read(deliveries.DELIVERED_EDGES).select("edge_state", "parent_term_id"))
+        return bag(
+            rig.send(job, RECORDS, *records).read(deliveries.DELIVERED_EDGES).select("edge_state", "parent_term_id")
+        )
 
     assert states(record(1, "T:2", parent_refs=[iri_of("T:1"), "late"])) == bag([("stored", "T:1"), ("pending", None)])
     assert states(record(2, "T:9", iri="late")) == bag([("stored", "T:1"), ("delivered", "T:9")])
-    assert states(record(3, "T:8", iri="late"), record(4, "T:0", iri=iri_of("T:1"))) == bag([("stored", "T:1"), ("delivered", "T:8")])
+    assert states(record(3, "T:8", iri="late"), record(4, "T:0", iri=iri_of("T:1"))) == bag(
+        [("stored", "T:1"), ("delivered", "T:8")]
+    )
 
 
 def test_progress_jumps_when_a_gap_closes(rig):
@@ -114,7 +126,9 @@ def test_progress_jumps_when_a_gap_closes(rig):
 def test_a_late_request_counts_and_a_late_copy_does_not(rig):
     job = monitors.fetch_health(rig.stream(FEED_PAGES), rig.stream(PARENT_DOCS))
     rig.send(job, FEED_PAGES, page(0, "{}"), page(100_000, "{}"))
-    windows = rig.send(job, FEED_PAGES, page(0, "{}"), page(9, None, status=429, elapsed_ms=20)).read(monitors.FETCH_HEALTH)
+    windows = rig.send(
+        job, FEED_PAGES, page(0, "{}"), page(9, None, status=429, elapsed_ms=20)
+    ).read(monitors.FETCH_HEALTH)
     assert bag(windows) == bag([("page", at(0), 2, 1, 1, 0, 0, 0, 15.0), ("page", at(100_000), 1, 1, 0, 0, 0, 0, 10.0)])
 
 
