@@ -11,7 +11,7 @@ from termlake.workspace import materialize
 
 # A HyperLogLog sketch of 2^bits registers has a standard error of about 1.04 / sqrt(2^bits).
 PROFILE_SKETCH_BITS = 15
-SUBTREE_SKETCH_BITS = 13
+SUBTREE_SKETCH_BITS = 12
 
 PERCENTILES = (50, 95, 99)
 

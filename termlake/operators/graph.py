@@ -12,34 +12,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlake.operators.skew import lookup
-from termlake.workspace import MAX_BROADCAST_ROWS, Scratch, concurrently, materialize, save_scratch
+from termlake.workspace import MAX_BROADCAST_ROWS, Scratch, concurrently, materialize, read_together, save_scratch
 
 # Walks are doubled only while that is certain to give at most this many rows per link. Beyond it
 # they keep their length, which costs more passes but gives the same result in linear space.
 MAX_WALKS_PER_LINK = 4
 
+# The results of this many passes are merged into one, so that a long search does not pile up files.
+MAX_LAYERS = 8
+
 
 def shortest_paths(links: DataFrame) -> DataFrame:
     """Every pair of different nodes where ``src`` reaches ``dst``, with the fewest links as ``distance``.
 
     When all paths up to some radius are known, each one up to twice as long is a path of exactly
-    that radius followed by a known one.
+    that radius (one on the rim) followed by a known one.
     """
-    paths = materialize(links.where("src <> dst").selectExpr("src", "dst", "1 AS distance"))
-    rim, rivals, radius = paths, paths, 1
+    layers = [save_scratch(links.where("src <> dst").selectExpr("src", "dst", "1 AS distance"))]
+    rim = rivals = paths = layers[0].rows
     while True:
-        onward = paths.selectExpr("src AS via", "dst", "distance AS further")
-        extended = lookup(rim.withColumnRenamed("dst", "via"), onward, "via").where("src <> dst")
-        shortest = (
-            rivals.union(extended.selectExpr("src", "dst", "distance + further"))
+        leads = rim.selectExpr("src", "dst AS via", "distance AS radius")
+        extended = lookup(leads, paths.withColumnRenamed("src", "via"), "via").where("src <> dst")
+        unknown = (
+            extended.selectExpr("src", "dst", "radius + distance AS distance", "radius")
+            .unionByName(rivals, allowMissingColumns=True)
             .groupBy("src", "dst")
-            .agg(F.expr("min(distance) AS distance"))
+            .agg(F.expr("min(distance) AS distance"), F.expr("max(radius) AS radius"))
+            .where("distance > radius")
         )
-        new = save_scratch(shortest.where(f"distance > {radius}"), on_rim=f"count_if(distance = {2 * radius})")
-        paths, radius = paths.union(new.rows), 2 * radius
+        new = save_scratch(unknown, on_rim="count_if(distance = 2 * radius)")
+        layers.append(new)
+        rivals = paths = read_together(layers)
         if not new.figures["on_rim"]:
             return paths
-        rim, rivals = new.rows.where(f"distance = {radius}"), paths
+        rim = new.rows.where("distance = 2 * radius")
         if new.figures["on_rim"] <= MAX_BROADCAST_ROWS:
             # The last passes extend only a few long paths, and need not shuffle all the others.
             rim = F.broadcast(rim)
@@ -63,13 +69,16 @@ def _doubled(walks: DataFrame) -> DataFrame:
 
 
 def _best_walks(walks: DataFrame) -> DataFrame:
-    """Per ``src``, its shortest walks to a target or, if it has none, all its walks; one to each ``dst``."""
+    """Per ``src``, its best walks to a target or, if it has none, all its walks; one to each ``dst``."""
     columns = ("src", "dst", "distance", "arrived")
-    place = "rank() OVER (PARTITION BY src ORDER BY arrived DESC, distance) AS place"
-    best = walks.selectExpr("*", place).where("place = 1")
-    if "path" in walks.columns:
-        return best.groupBy(*columns).agg(F.expr("min(path) AS path"))
-    return best.select(*columns).distinct()
+
+    def first_by(order: str) -> DataFrame:
+        return walks.selectExpr("*", f"rank() OVER (PARTITION BY src ORDER BY {order}) AS place").where("place = 1")
+
+    if "path" not in walks.columns:
+        return first_by("arrived DESC, distance").select(*columns).distinct()
+    best = first_by("arrived DESC, distance, if(arrived, path, NULL)")
+    return best.groupBy(*columns).agg(F.expr("min(path) AS path"))
 
 
 def _continued(walks: DataFrame, onward: DataFrame) -> DataFrame:
@@ -84,7 +93,7 @@ def nearest_targets(links: DataFrame, targets: DataFrame, with_paths: bool = Fal
     """For each node, every one of the ``targets`` (a column ``node``) that it reaches by the fewest links.
 
     Returns ``node``, ``target`` and ``distance``; a target is its own nearest one. ``with_paths``
-    adds the smallest of the shortest paths, listed from the target to the node.
+    keeps only the smallest of a node's shortest paths, as a ``path`` from the target to the node.
 
     A node that has not arrived yet holds all its walks of the current length. It arrives as soon as
     one of them ends at a node that has, and otherwise doubles them. Nodes that no link leads to,
@@ -100,14 +109,20 @@ def nearest_targets(links: DataFrame, targets: DataFrame, with_paths: bool = Fal
         return save_scratch(_best_walks(candidates), arrived="count_if(arrived)")
 
     walks = settle(inner.union(_continued(inner, at_target)))
-    link_count, arrived = walks.count, walks.rows.where("arrived")
+    link_count, layers, arrived = walks.count, [walks], walks.rows.where("arrived")
     while 0 < walks.figures["arrived"] < walks.count:
         under_way = walks.rows.where("NOT arrived")
         if _doubling_fits(under_way, link_count):
             walks = settle(_continued(under_way, arrived.union(under_way)))
         else:
             walks = settle(_continued(under_way, arrived).union(under_way))
-        arrived = arrived.union(walks.rows.where("arrived"))
+        if len(layers) == MAX_LAYERS:
+            merged = save_scratch(arrived)
+            for layer in layers:
+                layer.discard()
+            layers = [merged]
+        layers.append(walks)
+        arrived = read_together(layers).where("arrived")
     nearest = _best_walks(_continued(steps, arrived.union(at_target))).union(at_target)
     return nearest.drop("arrived").withColumnsRenamed({"src": "node", "dst": "target"})
 

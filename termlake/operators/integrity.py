@@ -172,7 +172,7 @@ def table_counts(catalog: Catalog) -> DataFrame:
         rows.selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
         for table, rows in catalog.by_table().items()
     )
-    return stack(counts).coalesce(1).sortWithinPartitions("table_name")
+    return stack(counts).orderBy("table_name")
 
 
 def verify(catalog: Catalog) -> DataFrame:

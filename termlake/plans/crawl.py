@@ -1,7 +1,7 @@
 """The crawl: fetch each vocabulary's pages and the parent documents they link to, and land every response.
 
-Pages are requested in waves, all feeds at once. Page 0 usually states a total, and the second wave
-fetches the rest. A feed that states none is followed in waves that double in length. What has
+Pages are requested in waves, all feeds at once. Page 0 usually states a total, and the next wave or
+two fetch the rest. A feed that states none is followed in waves that double in length. What has
 already landed with an answer is not requested again, so a stopped or incomplete crawl is finished by
 running it once more.
 """
@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 # The least number of pages to ask for at once in a feed that states no total.
 MIN_WAVE_PAGES = 16
 
+# A stated total may be wrong, so one wave goes at most this many times as far as the feed was read.
+MAX_WAVE_GROWTH = 256
+
 
 @dataclass(frozen=True)
 class Crawl:
@@ -85,7 +88,7 @@ class Crawl:
             .fillna(0)
         )
         last = f"""CASE WHEN pages_read = 0 THEN 0
-                        WHEN total > pages_read THEN total - 1
+                        WHEN total > pages_read THEN least(total, pages_read * {MAX_WAVE_GROWTH}) - 1
                         ELSE pages_read + greatest(pages_read, {MIN_WAVE_PAGES}) - 1 END"""
         if self.limit:
             last = f"least({last}, pages_read + ceil(({self.limit} - entries_read) / greatest(page_size, 1)) - 1)"

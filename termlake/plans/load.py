@@ -18,6 +18,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 from functools import partial
+from traceback import format_exception_only
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +29,7 @@ from termlake.operators.feed import FEED_ORDER, Feeds
 from termlake.operators.integrity import key_repeats, terms_pointed_to
 from termlake.operators.merge import absent_rows, latest_per_term, resolve_edges, resolve_terms, upserted_terms
 from termlake.operators.parents import chosen_links, follow_links, settle_documents
+from termlake.operators.skew import lookup
 from termlake.schema import CHILD_TABLES, EDGES, MODES, RUNS, STORED_TABLES, SYNONYMS, TERM_CONTENT, TERMS, XREFS, Table
 from termlake.sources.outputs import Outputs
 from termlake.sources.store import Draft, Store
@@ -123,7 +125,7 @@ def load(
         close(store.draft(), "failed", str(error))
         return LoadResult(run, literal_rows(store.spark, [], "id bigint, outcome string"))
     except BaseException as error:
-        close(store.draft(), "failed", f"{type(error).__name__}: {error}")
+        close(store.draft(), "failed", "".join(format_exception_only(error)).strip())
         raise
 
 
@@ -139,29 +141,26 @@ class _Load:
     def write(self, landing: Tables, limit: int) -> DataFrame:
         """Write and check all four tables, count into the run, and return the written terms."""
         spark = self.draft.spark
-        entries, documents = concurrently(
-            spark,
-            lambda: self._read_entries(Feeds(landing.feed_pages), limit),
-            lambda: save_scratch(settle_documents(landing.parent_docs)),
-        )
+        entries = self._read_entries(Feeds(landing.feed_pages), limit)
         accepted = entries.rows.where("valid")
-        terms, _ = concurrently(
+        terms, parents, _ = concurrently(
             spark,
-            partial(self._write_terms, accepted),
+            lambda: self._write_terms(accepted),
+            lambda: self._read_parents(accepted, landing.parent_docs),
             lambda: self.reports.write("rejected_entries", rejected_entries(entries.rows)),
         )
         self.run.terms_inserted = terms.figures["inserted"]
         self.run.terms_updated = entries.figures["accepted"] - terms.figures["inserted"]
 
         last_mesh_ids = latest_per_term(accepted.where("mesh_ids IS NOT NULL"), FEED_ORDER, ["mesh_ids"])
-        offers = {
-            SYNONYMS: lambda: resolve_terms(synonym_rows(accepted), terms.rows),
-            EDGES: lambda: resolve_edges(follow_links(chosen_links(accepted), documents.rows), self.draft.read(TERMS)),
-            XREFS: lambda: resolve_terms(xref_rows(last_mesh_ids), terms.rows),
-        }
-        children = concurrently(spark, *(partial(self._write_children, table, offers[table]) for table in CHILD_TABLES))
+        children = concurrently(
+            spark,
+            lambda: self._write_children(SYNONYMS, resolve_terms(synonym_rows(accepted), terms.rows)),
+            lambda: self._write_children(EDGES, resolve_edges(parents.rows, self.draft.read(TERMS))),
+            lambda: self._write_children(XREFS, resolve_terms(xref_rows(last_mesh_ids), terms.rows)),
+        )
         entries.discard()
-        documents.discard()
+        parents.discard()
         self._check({TERMS: terms, **dict(zip(CHILD_TABLES, children))})
         return terms.rows
 
@@ -190,15 +189,22 @@ class _Load:
             log.warning("%d of %d feeds are cut short", audit.figures["cut_short"], audit.count)
         return audit.figures["fetched"]
 
+    def _read_parents(self, accepted: DataFrame, requests: DataFrame) -> Scratch:
+        """Write down the pairs of child and parent IRI. A load that needs few documents parses no others."""
+        if self.run.execution_mode != "full":
+            requests = lookup(requests, accepted.select("url").distinct(), "url", "left_semi")
+        pairs = follow_links(chosen_links(accepted), settle_documents(requests))
+        return save_scratch(pairs.select("child_iri", "parent_iri"))
+
     def _write_terms(self, accepted: DataFrame) -> Saved:
         self.before_write(TERMS)
         latest = latest_per_term(accepted, FEED_ORDER, TERM_CONTENT)
         rows = upserted_terms(latest, self.draft.read(TERMS), self.draft.last_id(TERMS), self.run.started_at)
         return self.draft.upsert(TERMS, rows, inserted="count_if(outcome = 'inserted')", **_row_rules(TERMS))
 
-    def _write_children(self, table: Table, offered: Callable[[], DataFrame]) -> Saved:
+    def _write_children(self, table: Table, offered: DataFrame) -> Saved:
         self.before_write(table)
-        rows = absent_rows(table, offered(), self.draft.read(table), self.draft.last_id(table))
+        rows = absent_rows(table, offered, self.draft.read(table), self.draft.last_id(table))
         return self.draft.append(table, rows, **_row_rules(table))
 
     def _check(self, written: dict[Table, Saved]) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termlake.schema import STORED_TABLES, Table
 from termlake.sources.files import Folder
 from termlake.sources.store import Snapshot, Store
-from termlake.sources.tables import read_json_lines, write_json_lines
+from termlake.sources.tables import read_files, writer_for
 from termlake.workspace import concurrently
 
 MANIFEST = "manifest.json"
@@ -33,7 +33,8 @@ def back_up(spark: SparkSession, tables: Mapping[Table, DataFrame], path: str) -
     def write(table: Table) -> dict:
         observation = Observation()
         rows = tables[table].select(*table.columns)
-        write_json_lines(rows.observe(observation, F.expr(_fingerprint(rows.columns))), folder / f"{table.name}.jsonl")
+        observed = rows.observe(observation, F.expr(_fingerprint(rows.columns)))
+        writer_for(observed, folder / f"{table.name}.jsonl").save()
         return {"table": table.name, "schema": table.ddl, **observation.get}
 
     folder.create_json(MANIFEST, concurrently(spark, *(partial(write, table) for table in tables)))
@@ -47,7 +48,7 @@ def restore(store: Store, path: str) -> Snapshot:
 
     def read_back(entry: dict) -> None:
         table = tables[entry["table"]]
-        rows = draft.replace(table, read_json_lines(store.spark, folder / f"{table.name}.jsonl", entry["schema"])).rows
+        rows = draft.replace(table, read_files(store.spark, folder / f"{table.name}.jsonl", entry["schema"])).rows
         if rows.selectExpr(_fingerprint(rows.columns)).first().fingerprint != entry["fingerprint"]:
             raise RestoreError(f"{table.name} from {path} differs from the table that was backed up")
 

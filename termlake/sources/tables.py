@@ -1,22 +1,30 @@
-"""Reading tables by name, always with their declared schemas, and landing rows as JSON Lines."""
+"""Tables as Parquet or JSON Lines files, read by name and always with their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from termlake import schema
 from termlake.schema import Catalog, Table
 from termlake.sources.store import Store
 
-# Spark's default format would cut times off after the milliseconds.
-_JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_FORMAT_BY_SUFFIX = {"parquet": "parquet", "jsonl": "json"}
 
+# By default, JSON would lose the microseconds of a time, and a damaged line would become a row of nulls.
+_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_READ_OPTIONS = {"mode": "FAILFAST", "recursiveFileLookup": True}
 
-def write_json_lines(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
-    rows.write.option("timestampNTZFormat", _JSON_TIME_FORMAT).save(path, "json", mode, partition_by)
 
+def _format_of(path: str) -> str:
+    return _FORMAT_BY_SUFFIX[path.rpartition(".")[2]]
 
-def read_json_lines(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read JSON Lines. A damaged line fails the job, where by default it would become a row of nulls."""
-    return spark.read.schema(ddl).json(path, mode="FAILFAST")
+
+def writer_for(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer to ``path``, in the format that its suffix names."""
+    return rows.write.format(_format_of(path)).options(path=path, **_WRITE_OPTIONS)
+
+
+def read_files(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The rows at ``path``, in the format that its suffix names."""
+    return spark.read.load(path, _format_of(path), ddl, **_READ_OPTIONS)
 
 
 class Tables:
@@ -32,37 +40,34 @@ class Tables:
         self.folder = store.folder
         self._snapshot = store.current()
 
+    def find(self, table: Table) -> str | None:
+        """The name of the table's file or folder, if there is one."""
+        names = (f"{table.name}.{suffix}" for suffix in _FORMAT_BY_SUFFIX)
+        return next(filter(self.folder.exists, names), None)
+
     def has(self, table: Table) -> bool:
-        return self._snapshot.has(table) or self._is_parquet(table) or self.folder.exists(f"{table.name}.jsonl")
+        return self._snapshot.has(table) or self.find(table) is not None
 
     def read(self, table: Table) -> DataFrame:
         if self._snapshot.has(table):
             return self._snapshot.read(table)
-        if self._is_parquet(table):
-            return self.spark.read.schema(table.ddl).parquet(self.folder / f"{table.name}.parquet")
-        if not self.has(table):
-            raise FileNotFoundError(f"{self.folder.path} has no table {table.name}")
-        return read_json_lines(self.spark, self.folder / f"{table.name}.jsonl", table.ddl)
+        return read_files(self.spark, self._path(table), table.ddl)
 
     def stream(self, table: Table, files_per_batch: int = 1000) -> DataFrame:
         """The rows of the files in a table's folder and its subfolders, as they appear."""
-        reader = self.spark.readStream.schema(table.ddl).options(
-            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-        )
-        if self._is_parquet(table):
-            return reader.parquet(self.folder / f"{table.name}.parquet")
-        return reader.json(self.folder / f"{table.name}.jsonl", mode="FAILFAST")
-
-    def prepare(self, table: Table) -> None:
-        """Make sure that there is a folder of JSON Lines files for the table, even if it is empty."""
-        if self._is_parquet(table):
-            raise FileExistsError(f"{self.folder.path} keeps {table.name} as Parquet")
-        self.folder.make(f"{table.name}.jsonl")
+        path = self._path(table)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.load(path, _format_of(path), table.ddl, **_READ_OPTIONS)
+
+    def prepare(self, table: Table, suffix: str = "jsonl") -> str:
+        """The name of the table's folder, which is made, empty, if the table is not there yet."""
+        name = self.find(table) or f"{table.name}.{suffix}"
+        self.folder.make(name)
+        return name
 
     def land(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table of JSON Lines files, and read all of it back."""
-        self.prepare(table)
-        write_json_lines(rows.select(*table.columns), self.folder / f"{table.name}.jsonl", "append")
+        """Add rows to a table's folder, and read all of it back."""
+        writer_for(rows.select(*table.columns), self.folder / self.prepare(table)).mode("append").save()
         return self.read(table)
 
     def pick(self, *tables: Table) -> dict[Table, DataFrame]:
@@ -72,8 +77,11 @@ class Tables:
         """The first table, and those of the others that the folder has."""
         return self.pick(first, *filter(self.has, others))
 
-    def _is_parquet(self, table: Table) -> bool:
-        return self.folder.exists(f"{table.name}.parquet")
+    def _path(self, table: Table) -> str:
+        name = self.find(table)
+        if name is None:
+            raise FileNotFoundError(f"{self.folder.path} has no table {table.name}")
+        return self.folder / name
 
     @property
     def catalog(self) -> Catalog:

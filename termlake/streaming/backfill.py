@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termlake.schema import Table
 from termlake.sources.store import Snapshot, Store
-from termlake.sources.tables import Tables, write_json_lines
+from termlake.sources.tables import Tables, writer_for
 from termlake.streaming.job import StreamJob
 from termlake.workspace import concurrently
 
@@ -27,17 +27,18 @@ def backfill(
     its checkpoint. Afterwards it can be started on the same landing folder to follow live data.
     """
 
-    def stage(table: Table) -> None:
-        landing.prepare(table)
+    def stage(table: Table) -> str:
+        name = landing.prepare(table, "parquet")
         rows = archive[table].withColumn("instalment", F.pmod(F.xxhash64(*table.key), F.lit(instalments)))
-        write_json_lines(rows, landing.folder / f"staged/{table.name}", partition_by="instalment")
+        writer_for(rows, landing.folder / f"staged/{name}").partitionBy("instalment").save()
+        return name
 
-    concurrently(store.spark, *(partial(stage, table) for table in archive))
+    names = concurrently(store.spark, *(partial(stage, table) for table in archive))
     job = make_job(*map(landing.stream, archive))
     for number in range(instalments):
-        for table in archive:
-            staged = f"staged/{table.name}/instalment={number}"
+        for name in names:
+            staged = f"staged/{name}/instalment={number}"
             if landing.folder.exists(staged):
-                landing.folder.move(staged, f"{table.name}.jsonl/backfill-{number}")
+                landing.folder.move(staged, f"{name}/backfill-{number}")
         job.catch_up(store)
     return store.current()

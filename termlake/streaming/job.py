@@ -1,14 +1,33 @@
 """Apply each micro-batch of a stream to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from termlake.sources.store import Draft, Store
 from termlake.workspace import Saved, save, temporary_folder
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
+
+@contextmanager
+def _state_sized_for(spark: SparkSession) -> Iterator[None]:
+    """On a single machine where nobody chose a number of partitions, give a stream one per core.
+
+    Partitions of state are never merged, so each of Spark's default 200 would write files in every batch.
+    """
+    context = spark.sparkContext
+    with _starting, ExitStack() as afterwards:
+        if context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+            spark.conf.set(_PARTITIONS, context.defaultParallelism)
+            afterwards.callback(spark.conf.unset, _PARTITIONS)
+        yield
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -30,13 +49,14 @@ class StreamJob:
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Work off what has landed and stop, or keep running with a batch ``every`` so often ('1 minute')."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", store.folder / f"checkpoints/{self.name}")
             .foreachBatch(lambda batch, batch_id: self._commit(store, batch, batch_id))
             .trigger(**trigger)
-            .start()
         )
+        with _state_sized_for(store.spark):
+            return writer.start()
 
     def catch_up(self, store: Store) -> None:
         self.start(store).awaitTermination()

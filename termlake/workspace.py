@@ -6,7 +6,7 @@ gives the optimizer the true size when it chooses a join.
 """
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -68,11 +68,19 @@ def save(rows: DataFrame, path: str, **figures: str) -> Saved:
 def save_scratch(rows: DataFrame, **figures: str) -> Scratch:
     """``save`` into a temporary folder."""
     folder = temporary_folder(rows.sparkSession)
-    saved = save(rows, folder.path, **figures)
-    folder.remove_at_exit()
+    try:
+        saved = save(rows, folder.path, **figures)
+    finally:
+        folder.remove_at_exit()
     return Scratch(saved.rows, saved.count, saved.figures, folder)
 
 
+def read_together(parts: Sequence[Scratch]) -> DataFrame:
+    """The rows of several results with the same columns, as one scan rather than an ever longer union."""
+    first = parts[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(part.folder.path for part in parts))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, computed once."""
     return save_scratch(rows).rows

@@ -9,6 +9,8 @@ from termlake.operators import graph
 from tests.building import frame
 from tests.comparing import bag
 
+CHAIN = Random(0).sample(range(1000, 2000), 150)
+
 
 def tangles(seed: int) -> set[tuple[int, int]]:
     """Many small random graphs side by side, sparse to dense, with cycles and self-links."""
@@ -23,8 +25,7 @@ def tangles(seed: int) -> set[tuple[int, int]]:
 
 def long_ways() -> set[tuple[int, int]]:
     """A chain of 150 nodes in random order that runs through one cycle of 40 and ends in another."""
-    nodes = Random(0).sample(range(1000, 2000), 150)
-    return {*zip(nodes, nodes[1:]), (nodes[69], nodes[30]), (nodes[149], nodes[110])}
+    return {*zip(CHAIN, CHAIN[1:]), (CHAIN[69], CHAIN[30]), (CHAIN[149], CHAIN[110])}
 
 
 def best_paths(links: set[tuple[int, int]]) -> dict[int, dict[int, tuple]]:
@@ -52,6 +53,7 @@ def links(request, monkeypatch) -> set[tuple[int, int]]:
         monkeypatch.setattr(graph, "MAX_WALKS_PER_LINK", 100)
         return tangles(1) | long_ways()
     monkeypatch.setattr(graph, "MAX_WALKS_PER_LINK", 2)
+    monkeypatch.setattr(graph, "MAX_LAYERS", 2)
     return tangles(2)
 
 
@@ -70,18 +72,17 @@ def test_shortest_paths(spark):
     assert bag(graph.shortest_paths(as_frame(spark, links))) == bag(expected)
 
 
-def test_nearest_targets_keep_ties_and_smallest_paths(spark, links):
+@pytest.mark.parametrize("with_paths", [False, True])
+def test_nearest_targets_keep_all_ties_or_the_smallest_path(spark, links, with_paths):
     paths = best_paths(links)
-    chain_end = Random(0).sample(range(1000, 2000), 150)[-1]
-    targets = {node for node in paths if node == chain_end or node < 1000 and node % 9 == 0}
+    targets = {node for node in paths if node == CHAIN[-1] or node < 1000 and node % 9 == 0}
     expected = []
     for node, reached in paths.items():
         ways = [reached[target] for target in targets & reached.keys()]
-        expected += [(node, way[0], len(way) - 1, way) for way in ways if len(way) == min(map(len, ways))]
-    found = graph.nearest_targets(
-        as_frame(spark, links), frame(spark, "node bigint", [(t,) for t in targets]), with_paths=True
-    )
-    assert bag(found) == bag(expected)
+        nearest = sorted((node, way[0], len(way) - 1, way) for way in ways if len(way) == min(map(len, ways)))
+        expected += nearest[:1] if with_paths else [row[:3] for row in nearest]
+    target_rows = frame(spark, "node bigint", [(target,) for target in targets])
+    assert bag(graph.nearest_targets(as_frame(spark, links), target_rows, with_paths)) == bag(expected)
 
 
 def test_strong_components(spark, links):
