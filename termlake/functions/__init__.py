@@ -1 +1 @@
-"""Column expressions for single values. All are built in, so they run inside the JVM."""
+"""Column expressions and small helpers. All use built-in functions, so they run inside the JVM."""

@@ -1,6 +1,6 @@
 """Suggest parents for unplaced terms and thesaurus ids for unmapped ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlake.functions.terms import label_words
@@ -24,8 +24,17 @@ MIN_CONFIDENCE = 0.02
 _HELD_OUT = f"id % {HOLD_OUT_EVERY} = 0"
 
 
-def _key(kind: str, values: str, strength: str = "0") -> str:
-    return f"('{kind}' AS kind, xxhash64({values}) AS key, {strength} AS strength)"
+def _key(kind: str, *values: Column | str, strength: Column | int = 0) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), F.xxhash64(*values).alias("key"), F.lit(strength).alias("strength"))
+
+
+def _ending() -> tuple[str, Column]:
+    """A term's vocabulary and the last two words of its ``name``."""
+    return "vocabulary", F.slice(F.reverse("name"), 1, 2)
+
+
+def _peer_keys() -> list[Column]:
+    return [_key("peer_ending", *_ending()), _key("peer_vocabulary", "vocabulary"), _key("any_term", F.lit(0))]
 
 
 class ParentEvidence:
@@ -39,37 +48,34 @@ class ParentEvidence:
     kinds = ("label_tail", "mentioned", "same_ending", "peer_ending", "peer_vocabulary", "any_term")
     calibrate_every = 10
 
-    _ENDING = "vocabulary, slice(reverse(name), 1, 2)"
-    _PEER_KEYS = ", ".join((_key("peer_ending", _ENDING), _key("peer_vocabulary", "vocabulary"), _key("any_term", "0")))
-
     def __init__(self, terms: DataFrame):
         self._terms = terms.withColumns({"vocabulary": vocabulary_of("term_id"), "name": label_words("label")})
         self._names = materialize(self._terms.select("id", "term_id", "vocabulary", "name"))
 
     def clues(self, asking: DataFrame) -> DataFrame:
-        lists = (
-            f"transform(name, (word, n) -> {_key('label_tail', 'slice(name, n + 2, size(name))', '-n')})",
-            f"transform(text, (word, n) -> {_key('mentioned', 'word, get(text, n + 1)')})",
-            f"array({_key('same_ending', self._ENDING)}, {self._PEER_KEYS})",
+        tails = F.transform(
+            "name", lambda _, n: _key("label_tail", F.slice("name", n + 2, F.size("name")), strength=-n)
         )
+        mentions = F.transform("text", lambda word, n: _key("mentioned", word, F.get("text", n + 1)))
+        others = F.array(_key("same_ending", *_ending()), *_peer_keys())
         texts = self._terms.join(asking, "id").withColumn("text", words(F.coalesce("description", F.lit(""))))
-        return texts.selectExpr("id", "term_id", f"inline(concat({', '.join(lists)}))")
+        return texts.select("id", "term_id", F.inline(F.concat(tails, mentions, others)))
 
     def offers(self, known: DataFrame) -> DataFrame:
         # A mention is recognised by its first two words, and the longest label that fits goes first.
-        own_keys = (
-            _key("label_tail", "name", "children"),
-            _key("mentioned", "slice(name, 1, 2)", "size(name)"),
-            _key("same_ending", self._ENDING, "children"),
+        own_keys = F.array(
+            _key("label_tail", "name", strength=F.col("children")),
+            _key("mentioned", F.slice("name", 1, 2), strength=F.size("name")),
+            _key("same_ending", *_ending(), strength=F.col("children")),
         )
         children = known.groupBy(F.col("answer").alias("term_id")).agg(F.count("*").alias("children"))
         by_label = (
             self._names.where("size(name) > 0")
             .join(children, "term_id", "left")
             .fillna(0, "children")
-            .selectExpr(f"inline(array({', '.join(own_keys)})) AS (kind, key, support)", "term_id AS answer")
+            .select(F.inline(own_keys).alias("kind", "key", "support"), F.col("term_id").alias("answer"))
         )
-        peer_keys = self._names.selectExpr("id", f"inline(array({self._PEER_KEYS}))")
+        peer_keys = self._names.select("id", F.inline(F.array(*_peer_keys())))
         return by_label.unionByName(offers_of_peers(peer_keys, known))
 
 

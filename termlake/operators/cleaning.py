@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlake.functions.literals import literal_rows
+from termlake.functions.reshape import one_row_each
 from termlake.functions.terms import (
     clean_description,
     content_hash,
@@ -31,8 +32,7 @@ def _raw_mesh_ids() -> dict[str, Column]:
 
 def _one_row_per_list(lists: dict[str, Column], label: str) -> Column:
     """Generate a row for each list, with its name under ``label`` and its ``items``."""
-    rows = (F.struct(F.lit(name).alias(label), items.alias("items")) for name, items in lists.items())
-    return F.inline(F.array(*rows))
+    return one_row_each({label: F.lit(name), "items": items} for name, items in lists.items())
 
 
 # The cleaning expressions are built once, because each part of them is a call into the JVM.

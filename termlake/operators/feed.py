@@ -7,9 +7,10 @@ per page, so only the bodies that count are shuffled and parsed in full.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from termlake.functions.reshape import one_row_each
 from termlake.functions.responses import first_href, is_answer, json_type, text_list
 from termlake.functions.text import strip, vocabulary_of
 from termlake.operators.skew import lookup
@@ -106,19 +107,26 @@ def place_pages(states: DataFrame) -> DataFrame:
     pages = states.selectExpr(
         "*", f"page_no DIV {BLOCK_PAGES} AS block", "int(page_state = 'ok' AND NOT says_last) AS leads_on"
     )
-    amounts = ("leads_on", "term_count")
+    in_feed = Window.partitionBy("vocabulary").orderBy("block")
+    in_block = Window.partitionBy("vocabulary", "block").orderBy("page_no")
 
-    def sum_before(name: str, within: str, order: str) -> str:
-        return f"sum({name}) OVER (PARTITION BY {within} ORDER BY {order}) - {name}"
+    def sum_before(name: str, window: WindowSpec) -> Column:
+        return F.sum(name).over(window) - F.col(name)
 
-    offsets = (
+    blocks = (
         pages.groupBy("vocabulary", "block")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .selectExpr("vocabulary", "block", *(f"{sum_before(n, 'vocabulary', 'block')} AS {n}_offset" for n in amounts))
+        .agg(F.expr("sum(leads_on) AS leads_on"), F.expr("sum(term_count) AS term_count"))
+        .select(
+            "vocabulary",
+            "block",
+            sum_before("leads_on", in_feed).alias("earlier_leads"),
+            sum_before("term_count", in_feed).alias("earlier_entries"),
+        )
     )
-    leading, entries = (f"{name}_offset + {sum_before(name, 'vocabulary, block', 'page_no')}" for name in amounts)
-    return pages.join(offsets, ["vocabulary", "block"], "left").selectExpr(
-        *states.columns, f"page_no = {leading} AS reached", f"{entries} AS entries_before"
+    return pages.join(blocks, ["vocabulary", "block"], "left").select(
+        *states.columns,
+        (F.col("earlier_leads") + sum_before("leads_on", in_block) == F.col("page_no")).alias("reached"),
+        (F.col("earlier_entries") + sum_before("term_count", in_block)).alias("entries_before"),
     )
 
 
@@ -231,13 +239,10 @@ class Feeds:
 def field_shapes(requests: DataFrame) -> DataFrame:
     """How many entries show each JSON type in each field that a load reads, over all answered pages."""
     answers = requests.where(is_answer()).groupBy(*PAGE).agg(F.min_by("body", "attempt").alias("body"))
-    shapes = (
-        F.struct(F.lit(path).alias("field_path"), json_type(F.col(f"entry.{path}")).alias("json_type"))
-        for path in ENTRY_FIELDS
-    )
+    shapes = ({"field_path": F.lit(path), "json_type": json_type(F.col(f"entry.{path}"))} for path in ENTRY_FIELDS)
     return (
         answers.select("vocabulary", F.explode(listed_terms(dict.fromkeys(ENTRY_FIELDS, "variant"))).alias("entry"))
-        .select("vocabulary", F.inline(F.array(*shapes)))
+        .select("vocabulary", one_row_each(shapes))
         .groupBy("vocabulary", "field_path", "json_type")
         .agg(F.count("*").alias("entry_count"))
     )

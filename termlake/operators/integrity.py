@@ -1,158 +1,31 @@
-"""Measure tables against the rules in ``termlake.schema``: keys, required values, lengths and links."""
+"""The links from child tables to their terms: which are broken, and which rows go when a term goes."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.functions.literals import literal_rows
-from termlake.operators.changes import RECORD_ORDER
-from termlake.operators.cleaning import clean, xref_rows
+from termlake.functions.reshape import stack
 from termlake.operators.skew import lookup
-from termlake.schema import CHILD_TABLES, EDGES, RECORDS, SYNONYMS, TERMS, XREFS, Catalog, Table
-from termlake.workspace import materialize
+from termlake.schema import CHILD_TABLES, EDGES, SYNONYMS, TERMS, XREFS, Catalog, Table
 
-MAX_TERM_ID_CHARS = TERMS.max_chars["term_id"]
-MAX_MESH_ID_CHARS = XREFS.max_chars["mesh_id"]
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
-def _count_values(tables: Mapping[Table, DataFrame], keys: Sequence[tuple[Table, Sequence[str]]]) -> DataFrame:
-    """The ``count`` of every value of every key, and whether it ``has_null``. Keys go by their ``key_no``.
-
-    Each table is read once and all keys share one shuffle. To that end a key's columns move into
-    slots that are named after their type, such as ``string_0``.
-    """
-
-    def slots_of(table: Table, columns: Sequence[str]) -> dict[tuple[str, int], str]:
-        kinds = [table.columns[name] for name in columns]
-        return {(kind, kinds[:n].count(kind)): name for n, (name, kind) in enumerate(zip(columns, kinds))}
-
-    slots = sorted({slot for key in keys for slot in slots_of(*key)})
-
-    def value(key_no: int) -> str:
-        filled = slots_of(*keys[key_no])
-        has_null = " OR ".join(f"{name} IS NULL" for name in filled.values())
-        cells = (f"CAST({filled.get((kind, n), 'NULL')} AS {kind}) AS {kind}_{n}" for kind, n in slots)
-        return f"({key_no} AS key_no, {has_null} AS has_null, {', '.join(cells)})"
-
-    values = stack(
-        rows.selectExpr(f"inline(array({', '.join(value(n) for n, key in enumerate(keys) if key[0] is table)}))")
-        for table, rows in tables.items()
-    )
-    return values.groupBy(*values.columns).count()
-
-
-def _with_every_key(measured: DataFrame, keys: Sequence[tuple[Table, Sequence[str]]], label: str) -> DataFrame:
-    """Name the keys that were measured by ``key_no``, with zeros for those that had no values."""
-    names = [
-        {"key_no": n, "table_name": table.name, label: ",".join(columns)} for n, (table, columns) in enumerate(keys)
-    ]
-    listed = literal_rows(measured.sparkSession, names, f"key_no int, table_name string, {label} string")
-    return listed.join(F.broadcast(measured), "key_no", "left").fillna(0)
-
-
-def key_repeats(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """For each unique key of each table, how many values repeat. Keys with a null never collide."""
-    keys = [(table, columns) for table in tables for columns in table.unique]
-    measured = (
-        _count_values(tables, keys)
-        .where("NOT has_null")
-        .groupBy("key_no")
-        .agg(
-            F.expr("sum(count) AS rows_checked"),
-            F.expr("count_if(count > 1) AS repeated_keys"),
-            F.expr("sum(count - 1) AS surplus_rows"),
-        )
-    )
-    return _with_every_key(measured, keys, "key_columns").drop("key_no")
-
-
-def column_profile(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """For each column of each table, its rows, nulls, distinct values and, for text, its code points."""
-    keys = [(table, [name]) for table in tables for name in table.columns]
-    measured = (
-        _count_values(tables, keys)
-        .groupBy("key_no")
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(count) FILTER (WHERE has_null) AS null_count"),
-            F.expr("count_if(NOT has_null) AS distinct_count"),
-            F.expr("sum(count * length(string_0)) AS total_chars"),
-        )
-    )
-    is_text = F.col("key_no").isin([n for n, (table, [name]) in enumerate(keys) if table.columns[name] == "string"])
-    profile = _with_every_key(measured, keys, "column_name")
-    return profile.withColumn("total_chars", F.when(is_text, F.col("total_chars"))).drop("key_no")
-
-
-def null_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """For each required column of each table, how many rows it applies to and how many lack it."""
-
-    def measure(table: Table, rows: DataFrame) -> DataFrame:
-        scopes = {**dict.fromkeys(table.required, "true"), **table.required_if}
-        cells = (
-            f"('{name}', count_if({scope}), count_if({scope} AND {name} IS NULL))" for name, scope in scopes.items()
-        )
-        return rows.selectExpr(f"array({', '.join(cells)}) AS cells").selectExpr(
-            f"'{table.name}' AS table_name", "inline(cells) AS (column_name, rows_checked, null_count)"
-        )
-
-    return stack(measure(table, rows) for table, rows in tables.items())
-
-
-def _values_with_rules(table: Table, rows: DataFrame, rules: Mapping[str, object]) -> DataFrame:
-    """One row per value in the columns that ``rules`` names, beside that column's ``rule``, an SQL constant."""
-    cells = (f"('{name}', {name} AS col2, {rule})" for name, rule in rules.items())
-    return rows.selectExpr(
-        f"'{table.name}' AS table_name",
-        f"{table.key[0]} AS row_id",
-        f"inline(array({', '.join(cells)})) AS (column_name, bad_value, rule)",
-    )
-
-
-def disallowed_values(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """The values that are not among those allowed for their column. Null passes."""
-
-    def values(table: Table, rows: DataFrame) -> DataFrame:
-        return _values_with_rules(table, rows, {name: f"array{allowed}" for name, allowed in table.allowed.items()})
-
-    checked = stack(values(table, rows) for table, rows in tables.items() if table.allowed)
-    return checked.where("NOT array_contains(rule, bad_value)").drop("rule").distinct()
-
-
-def overlong_values(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """The values that exceed their column's length. Raw records are judged by what they would store."""
-
-    def values(table: Table, rows: DataFrame) -> DataFrame:
-        if table is not RECORDS:
-            return _values_with_rules(table, rows, table.max_chars)
-        storable = clean(rows).select("record_id", "term_id", F.explode_outer("mesh_ids").alias("mesh_id"))
-        return _values_with_rules(table, storable, {"term_id": MAX_TERM_ID_CHARS, "mesh_id": MAX_MESH_ID_CHARS})
-
-    return (
-        stack(values(table, rows) for table, rows in tables.items())
-        .selectExpr("* EXCEPT (rule)", "length(bad_value) AS char_count", "rule AS max_chars")
-        .where("char_count > max_chars")
-        .distinct()
-    )
+# What each table's rows are called in the columns of a verification.
+_NOUNS = {TERMS: "terms", SYNONYMS: "synonyms", EDGES: "relationships", XREFS: "mesh_refs"}
 
 
 def terms_pointed_to(children: Mapping[Table, DataFrame]) -> DataFrame:
     """The distinct values of ``terms.id`` that the rows of child tables hold."""
-    ids = (rows.selectExpr(f"explode(array({', '.join(table.term_refs)})) AS id") for table, rows in children.items())
+    ids = (rows.select(F.explode(F.array(*table.term_refs)).alias("id")) for table, rows in children.items())
     return stack(ids).distinct()
 
 
 def mark_orphans(table: Table, rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Add ``has_<column>`` for each column that points to a term, and whether the row ``is_orphan``."""
+    is_orphan = F.lit(False)
     for column in table.term_refs:
         rows = lookup(rows, terms.selectExpr(f"id AS {column}", f"true AS has_{column}"), column, "left")
-    return rows.withColumn("is_orphan", F.expr(" OR ".join(f"has_{column} IS NULL" for column in table.term_refs)))
+        is_orphan |= F.isnull(f"has_{column}")
+    return rows.withColumn("is_orphan", is_orphan)
 
 
 def orphans(table: Table, rows: DataFrame, terms: DataFrame) -> DataFrame:
@@ -169,7 +42,7 @@ def orphan_edges(edges: DataFrame, terms: DataFrame) -> DataFrame:
 def table_counts(catalog: Catalog) -> DataFrame:
     """The number of rows in each table, ordered by name."""
     counts = (
-        rows.selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
+        rows.select(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
         for table, rows in catalog.by_table().items()
     )
     return stack(counts).orderBy("table_name")
@@ -177,82 +50,28 @@ def table_counts(catalog: Catalog) -> DataFrame:
 
 def verify(catalog: Catalog) -> DataFrame:
     """One row of table totals and orphan counts. The catalogue has ``passed`` if it has no orphans."""
-    nouns = {TERMS: "terms", SYNONYMS: "synonyms", EDGES: "relationships", XREFS: "mesh_refs"}
-    rows = stack(
-        (mark_orphans(table, rows, catalog.terms) if table.term_refs else rows.selectExpr("false AS is_orphan"))
-        .selectExpr(f"'{nouns[table]}' AS noun", "is_orphan")
+    marked = stack(
+        mark_orphans(table, rows, catalog.terms).select(F.lit(_NOUNS[table]).alias("noun"), "is_orphan")
         for table, rows in catalog.by_table().items()
     )
-    return rows.selectExpr(
-        *(f"count_if(noun = '{noun}') AS total_{noun}" for noun in nouns.values()),
-        *(f"count_if(is_orphan AND noun = '{nouns[table]}') AS orphaned_{nouns[table]}" for table in CHILD_TABLES),
+    return marked.selectExpr(
+        *(f"count_if(noun = '{noun}') AS total_{noun}" for noun in _NOUNS.values()),
+        *(f"count_if(noun = '{noun}' AND is_orphan) AS orphaned_{noun}" for noun in map(_NOUNS.get, CHILD_TABLES)),
         "count_if(is_orphan) = 0 AS passed",
     )
 
 
-def iri_conflicts(records: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every claim of a term id, stored or delivered, to an IRI that another term id claims too."""
-    claims = materialize(
-        clean(records)
-        .select("iri", "term_id", "record_id")
-        .union(terms.selectExpr("iri", "term_id", "NULL"))
-        .groupBy("iri", "term_id")
-        .agg(F.expr("some(record_id IS NULL) AS is_stored"), F.expr("count(DISTINCT record_id) AS record_count"))
-    )
-    contested = claims.groupBy("iri").agg(F.count("*").alias("term_count")).where("term_count > 1")
-    return lookup(claims, contested, "iri").select("iri", "term_id", "term_count", "is_stored", "record_count")
-
-
-def judge_deliveries(records: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per delivery, the uniqueness and length rules that merging it alone into the terms would break."""
-    cleaned = clean(records)
-    writes = materialize(
-        cleaned.groupBy("execution_id", "term_id").agg(F.max_by("iri", F.struct(*RECORD_ORDER)).alias("iri"))
-    )
-    claims = writes.groupBy("execution_id", "iri").agg(
-        F.expr("count(*) AS term_count"), F.expr(f"count_if(length(term_id) > {MAX_TERM_ID_CHARS}) AS long_term_ids")
-    )
-    # A stored holder of the IRI is a rival only if the delivery does not rewrite that term as well.
-    conflicts = (
-        lookup(
-            lookup(claims, terms.select("iri", "term_id"), "iri", "left"),
-            writes.selectExpr("execution_id", "term_id", "true AS rewritten"),
-            ["execution_id", "term_id"],
-            "left",
-        )
-        .withColumn("contested", F.expr("term_count > 1 OR term_id IS NOT NULL AND rewritten IS NULL"))
-        .selectExpr("execution_id", "term_count", "if(contested, term_count, 0) AS iri_conflicts", "long_term_ids")
-    )
-    long_mesh_ids = xref_rows(cleaned, "execution_id").where(f"length(mesh_id) > {MAX_MESH_ID_CHARS}").distinct()
-    complaints = {
-        "iri_conflicts": "terms would share their iri with another term",
-        "long_term_ids": f"term ids are longer than {MAX_TERM_ID_CHARS} characters",
-        "long_mesh_ids": f"mesh ids are longer than {MAX_MESH_ID_CHARS} characters",
-    }
-    message = ", ".join(f"if({name} > 0, {name} || ' {text}', NULL)" for name, text in complaints.items())
-    return (
-        conflicts.unionByName(long_mesh_ids.selectExpr("execution_id", "1L AS long_mesh_ids"), allowMissingColumns=True)
-        .unionByName(records.select("execution_id"), allowMissingColumns=True)
-        .groupBy("execution_id")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("term_count", *complaints)))
-        .selectExpr(
-            "*",
-            f"if({' + '.join(complaints)} > 0, 'failed', 'success') AS status",
-            f"nullif(concat_ws('; ', {message}), '') AS error_message",
-        )
-    )
-
-
 def cascade(catalog: Catalog, doomed: DataFrame) -> DataFrame:
     """Every row that goes when the ``doomed`` terms go, with the public id of the term that takes it."""
     causes = doomed.select("id", "term_id")
 
-    def dependants(table: Table, rows: DataFrame) -> DataFrame:
+    def removal(table: Table, rows: DataFrame, *cause_columns: str) -> DataFrame:
+        return rows.select(F.lit(table.name).alias("table_name"), "id", F.coalesce(*cause_columns).alias("caused_by"))
+
+    def dependants(table: Table) -> DataFrame:
+        rows = catalog.by_table()[table]
         for column in table.term_refs:
             rows = lookup(rows, causes.toDF(column, f"cause_{column}"), column, "left")
-        cause = F.coalesce(*(f"cause_{column}" for column in table.term_refs))
-        return rows.select(F.lit(table.name).alias("table_name"), "id", cause.alias("caused_by"))
+        return removal(table, rows, *(f"cause_{column}" for column in table.term_refs)).where("caused_by IS NOT NULL")
 
-    tables = catalog.by_table()
-    children = stack(dependants(table, tables[table]) for table in CHILD_TABLES).where("caused_by IS NOT NULL")
-    return causes.selectExpr(f"'{TERMS.name}' AS table_name", "id", "term_id AS caused_by").union(children)
+    return stack([removal(TERMS, causes, "term_id"), *map(dependants, CHILD_TABLES)])

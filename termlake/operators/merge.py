@@ -65,7 +65,7 @@ def resolve_edges(pairs: DataFrame, terms: DataFrame) -> DataFrame:
 
 def absent_rows(table: Table, offered: DataFrame, stored: DataFrame, last_id: int) -> DataFrame:
     """The distinct offered pairs that a child table lacks, as complete rows of it."""
-    pair = list(table.unique[-1])
+    [pair] = [list(columns) for columns in table.unique if columns != table.key]
     absent = offered.select(*pair).distinct().join(stored, pair, "left_anti")
     defaults = {name: F.lit(value).cast(table.columns[name]) for name, value in table.defaults.items()}
     return with_new_ids(absent, pair, last_id).withColumns(defaults)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlake.session import warn_if_skew_goes_unnoticed
 from termlake.workspace import materialize
 
 
@@ -17,6 +18,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     the join shuffles of its own, so it can always be split. Spark still broadcasts a side that it
     measures to be small.
     """
+    warn_if_skew_goes_unnoticed(rows.sparkSession)
     keys = [on] if isinstance(on, str) else list(on)
     left, right = (side.selectExpr("*", f"hash({', '.join(keys)}) AS key_hash") for side in (rows, table))
     return left.join(right, [*keys, "key_hash"], how).drop("key_hash")

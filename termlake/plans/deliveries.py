@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termlake.operators.changes import latest_records
 from termlake.operators.cleaning import clean, is_valid, parent_rows, synonym_rows, xref_rows
-from termlake.operators.integrity import judge_deliveries
+from termlake.operators.conflicts import judge_deliveries
 from termlake.operators.merge import absent_rows, resolve_edges, resolve_terms, upserted_terms
 from termlake.operators.skew import lookup
 from termlake.schema import EDGES, SYNONYMS, TERMS, XREFS, Table

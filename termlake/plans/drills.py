@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.operators.integrity import stack
+from termlake.functions.reshape import stack
 from termlake.plans.load import load
 from termlake.schema import EDGES, STORED_TABLES, XREFS, Table
 from termlake.sources.store import Snapshot, Store

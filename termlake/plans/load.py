@@ -26,9 +26,10 @@ from termlake.functions.literals import literal_rows, utc_now
 from termlake.operators.changes import with_verdicts
 from termlake.operators.cleaning import normalize, rejected_entries, synonym_rows, xref_rows
 from termlake.operators.feed import FEED_ORDER, Feeds
-from termlake.operators.integrity import key_repeats, terms_pointed_to
+from termlake.operators.integrity import terms_pointed_to
 from termlake.operators.merge import absent_rows, latest_per_term, resolve_edges, resolve_terms, upserted_terms
 from termlake.operators.parents import chosen_links, follow_links, settle_documents
+from termlake.operators.rules import key_repeats
 from termlake.operators.skew import lookup
 from termlake.schema import CHILD_TABLES, EDGES, MODES, RUNS, STORED_TABLES, SYNONYMS, TERM_CONTENT, TERMS, XREFS, Table
 from termlake.sources.outputs import Outputs
@@ -42,7 +43,7 @@ DEFAULT_MODE = "test"
 DEFAULT_LIMIT = 100
 
 
-class BrokenRules(Exception):
+class BrokenRulesError(Exception):
     """What a load wrote must not be published."""
 
 
@@ -70,7 +71,7 @@ class LoadResult:
     outcomes: DataFrame
 
 
-def check_options(mode: str, limit: int) -> None:
+def _check_options(mode: str, limit: int) -> None:
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
     if limit < 0:
@@ -97,7 +98,7 @@ def load(
         run_time: the time to log as the start and to stamp on written terms; by default, now.
         before_write: called with each catalogue table before it is written. Raising stops the run.
     """
-    check_options(mode, limit)
+    _check_options(mode, limit)
     clock = time.monotonic()
 
     def publish_with_run(draft: Draft) -> None:
@@ -121,7 +122,7 @@ def load(
         terms = _Load(draft, run, reports, before_write).write(landing, limit if mode == "test" else 0)
         close(draft, "success")
         return LoadResult(run, terms.select("id", "outcome"))
-    except BrokenRules as error:
+    except BrokenRulesError as error:
         close(store.draft(), "failed", str(error))
         return LoadResult(run, literal_rows(store.spark, [], "id bigint, outcome string"))
     except BaseException as error:
@@ -221,7 +222,7 @@ class _Load:
         for table, saved in written.items():
             findings |= {f"{table.name}.{rule}": saved.figures[rule] for rule in _row_rules(table)}
         if any(findings.values()):
-            raise BrokenRules("; ".join(f"{rule}: {count}" for rule, count in findings.items() if count))
+            raise BrokenRulesError("; ".join(f"{rule}: {count}" for rule, count in findings.items() if count))
 
 
 def _row_rules(table: Table) -> dict[str, str]:

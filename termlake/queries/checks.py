@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlake.operators import integrity
+from termlake.operators import conflicts, integrity, rules
 from termlake.schema import RECORDS, RUN_EVENTS, RUNS, STORED_TABLES, SYNONYMS, XREFS
 from termlake.sources.tables import Tables
 
@@ -39,25 +39,25 @@ def orphan_xrefs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the values of each unique key repeat."""
-    return integrity.key_repeats(Tables(spark, data_dir).pick_present(*_CHECKED_TABLES))
+    return rules.key_repeats(Tables(spark, data_dir).pick_present(*_CHECKED_TABLES))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each required column is null."""
-    return integrity.null_counts(Tables(spark, data_dir).pick_present(*_CHECKED_TABLES))
+    return rules.null_counts(Tables(spark, data_dir).pick_present(*_CHECKED_TABLES))
 
 
 def check_enum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run modes and statuses outside the allowed values."""
-    return integrity.disallowed_values(Tables(spark, data_dir).pick_present(RUNS, RUN_EVENTS))
+    return rules.disallowed_values(Tables(spark, data_dir).pick_present(RUNS, RUN_EVENTS))
 
 
 def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that exceed their column's length."""
-    return integrity.overlong_values(Tables(spark, data_dir).pick_present(*_CHECKED_TABLES))
+    return rules.overlong_values(Tables(spark, data_dir).pick_present(*_CHECKED_TABLES))
 
 
 def iri_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term ids that compete for one IRI, which makes a load fail."""
     data = Tables(spark, data_dir)
-    return integrity.iri_conflicts(data.records, data.terms)
+    return conflicts.iri_conflicts(data.records, data.terms)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlake import cli
+from termlake.functions.reshape import stack
 from termlake.operators.changes import catalog_differences
-from termlake.operators.integrity import column_profile, stack
 from termlake.operators.reports import with_child_counts, with_child_lists
+from termlake.operators.rules import column_profile
 from termlake.plans import drills
 from termlake.plans.deliveries import with_outcomes
 from termlake.plans.load import DEFAULT_LIMIT, load

@@ -1,15 +1,25 @@
 """A Spark session with the settings that suit this library."""
 
+import logging
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+# What Spark needs in order to split a join on a key that many rows share. Without the last one it
+# averages the sizes of a shuffle with over 2,000 partitions, and never sees the large one.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+
 RECOMMENDED_SETTINGS = {
+    **SKEW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins on keys that many rows share rely on adaptive execution to split them.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # The monitoring streams keep their state for good, which is more than executor memory should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,3 +35,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and its resources are left to ``spark-submit``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("termlake").config(map=chosen).getOrCreate()
+
+
+@lru_cache(maxsize=1)
+def warn_if_skew_goes_unnoticed(spark: SparkSession) -> None:
+    """Say once if a cluster's session was started without the settings that split skewed joins."""
+    if spark.sparkContext.master.startswith("local"):
+        return
+    adaptive, skew_join, block_factor = SKEW_SETTINGS
+    switched_on = spark.conf.get(adaptive).lower() == spark.conf.get(skew_join).lower() == "true"
+    if not switched_on or float(spark.conf.get(block_factor, "-1")) <= 0:
+        log.warning("joins on frequent keys may end up in a single task; start Spark with %s", SKEW_SETTINGS)

@@ -203,14 +203,14 @@ class Store:
 
     def current(self) -> Snapshot:
         """The newest version. Versions have no gaps, so a few probes find it without a listing."""
-        step = 1
+        version, step = self._known_version, 1
         while step:
-            if self.folder.exists(_version_file(self._known_version + step)):
-                self._known_version += step
-                step *= 2
+            if self.folder.exists(_version_file(version + step)):
+                version, step = version + step, 2 * step
             else:
                 step //= 2
-        return self.at(self._known_version)
+        self._known_version = version
+        return self.at(version)
 
     def draft(self) -> Draft:
         return Draft(self.current())

@@ -10,7 +10,7 @@ _FORMAT_BY_SUFFIX = {"parquet": "parquet", "jsonl": "json"}
 
 # By default, JSON would lose the microseconds of a time, and a damaged line would become a row of nulls.
 _WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_READ_OPTIONS = {"mode": "FAILFAST", "recursiveFileLookup": True}
+_READ_OPTIONS = {"mode": "FAILFAST"}
 
 
 def _format_of(path: str) -> str:
@@ -56,7 +56,7 @@ class Tables:
     def stream(self, table: Table, files_per_batch: int = 1000) -> DataFrame:
         """The rows of the files in a table's folder and its subfolders, as they appear."""
         path = self._path(table)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         return reader.load(path, _format_of(path), table.ddl, **_READ_OPTIONS)
 
     def prepare(self, table: Table, suffix: str = "jsonl") -> str:

@@ -2,6 +2,7 @@
 
 from itertools import groupby
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,20 +12,16 @@ from termlake.operators.merge import ID_LANES, with_new_ids
 from termlake.operators.reports import paged_terms
 from termlake.operators.skew import in_slices, lookup
 from termlake.schema import RECORDS
+from termlake.session import SKEW_SETTINGS, warn_if_skew_goes_unnoticed
 from tests.building import frame, record
 from tests.comparing import bag
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
-def test_a_lookup_is_split_where_a_plain_join_is_not(spark, settings):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
-    totals = rows.groupBy("key").count()
-
-    def run(joined):
-        result = joined.groupBy("key", F.expr("id % 3")).agg(F.max("count").alias("size")).agg(F.sum("size"))
-        return result.collect(), "skew=true" in result._jdf.queryExecution().executedPlan().toString()
-
+@pytest.fixture
+def hot_rows(spark, settings):
+    """Rows of which half have the same key, in a session that takes a few kilobytes for a large partition."""
     with settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -33,9 +30,37 @@ def test_a_lookup_is_split_where_a_plain_join_is_not(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     ):
-        expected, was_split = run(rows.join(totals, "key"))
-        assert not was_split
-        assert run(lookup(rows, totals, "key")) == (expected, True)
+        yield spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+
+
+def result_and_whether_split(query) -> tuple[list, bool]:
+    return query.collect(), "skew=true" in query._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_lookup_is_split_where_a_plain_join_is_not(hot_rows):
+    def run(joined):
+        sizes = joined.groupBy("key", F.expr("id % 3")).agg(F.max("count").alias("size"))
+        return result_and_whether_split(sizes.agg(F.sum("size")))
+
+    totals = hot_rows.groupBy("key").count()
+    expected, was_split = run(hot_rows.join(totals, "key"))
+    assert not was_split
+    assert run(lookup(hot_rows, totals, "key")) == (expected, True)
+
+
+def test_a_lookup_is_split_among_thousands_of_partitions(spark, settings, hot_rows):
+    with settings({"spark.sql.shuffle.partitions": "2100", "spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        joined = lookup(hot_rows, spark.range(100).toDF("key"), "key").selectExpr("count(*)", "max(id)")
+        assert result_and_whether_split(joined) == ([(30_050, 59_998)], True)
+
+
+@pytest.mark.parametrize("left_out, warnings", [(None, 0), ("spark.shuffle.accurateBlockSkewedFactor", 1)])
+def test_a_cluster_that_cannot_see_skew_is_warned_once(caplog, left_out, warnings):
+    cluster = Mock(conf={name: value for name, value in SKEW_SETTINGS.items() if name != left_out})
+    cluster.sparkContext.master = "yarn"
+    warn_if_skew_goes_unnoticed(cluster)
+    warn_if_skew_goes_unnoticed(cluster)
+    assert len(caplog.records) == warnings
 
 
 def test_slices_cut_through_a_large_group(spark):
