@@ -91,6 +91,12 @@ def _prune(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("removed %d rows", removed.count())
 
 
+def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Delete the synonyms, edges and cross-references that point to a missing term."""
+    draft = Store(spark, options.store).draft()
+    log.info("removed %d rows", maintenance.purge_orphans(draft, draft.catalog()).count())
+
+
 def _backup(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a store's catalogue and run log as text files."""
     back_up(spark, Tables(spark, options.store).pick_present(*schema.STORED_TABLES), options.backup)
@@ -179,6 +185,7 @@ _OPTIONS = {
 
 
 def build_parser(environ: Mapping[str, str]) -> argparse.ArgumentParser:
+    """The parser for all commands, with defaults from ``environ``."""
     parser = argparse.ArgumentParser(prog="termlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
@@ -197,6 +204,7 @@ def build_parser(environ: Mapping[str, str]) -> argparse.ArgumentParser:
     command("import", _import, "data", "store")
     command("delete", _delete, "store", "where")
     command("prune", _prune, "store", "landing")
+    command("purge", _purge, "store")
     command("backup", _backup, "store", "backup")
     command("restore", _restore, "backup", "store")
     command("diff", _diff, "store", "since", "output", "show")

@@ -9,8 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termlake.functions.reshape import stack
 from termlake.operators.changes import stale_rows
-from termlake.operators.integrity import cascade, terms_pointed_to
+from termlake.operators.integrity import cascade, orphans, terms_pointed_to
 from termlake.schema import CATALOG_TABLES, CHILD_TABLES, TERMS, Catalog, Table
 from termlake.sources.store import Draft
 from termlake.workspace import materialize
@@ -45,3 +46,16 @@ def prune_stale_children(draft: Draft, catalog: Catalog, records: DataFrame) ->
     _write_without(draft, catalog, CHILD_TABLES, removed)
     draft.publish()
     return removed
+
+
+def purge_orphans(draft: Draft, catalog: Catalog) -> DataFrame:
+    """Delete the child rows that point to a missing term. Returns the removed rows."""
+    removed = materialize(
+        stack(
+            orphans(table, catalog.by_table()[table], catalog.terms).select(F.lit(table.name).alias("table_name"), "id")
+            for table in CHILD_TABLES
+        )
+    )
+    _write_without(draft, catalog, CHILD_TABLES, removed)
+    draft.publish()
+    return removed

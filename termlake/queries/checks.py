@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termlake.operators import conflicts, integrity, rules
+from termlake.plans import maintenance
 from termlake.schema import RECORDS, RUN_EVENTS, RUNS, STORED_TABLES, SYNONYMS, XREFS
+from termlake.sources.outputs import Outputs
 from termlake.sources.tables import Tables
 
 _CHECKED_TABLES = (*STORED_TABLES, RECORDS, RUN_EVENTS)
@@ -37,6 +39,12 @@ def orphan_xrefs(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphans(XREFS, data.xrefs, data.terms).select(*XREFS.columns)
 
 
+def orphans_purge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remove, and list, all orphaned rows, so that the catalogue passes its verification."""
+    store = Outputs(spark, "orphans_purge", out_dir).new_store()
+    return maintenance.purge_orphans(store.first_draft(), Tables(spark, data_dir).catalog)
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the values of each unique key repeat."""
     return rules.key_repeats(Tables(spark, data_dir).pick_present(*_CHECKED_TABLES))

@@ -34,6 +34,12 @@ FROM term_edges e LEFT JOIN terms c ON c.id = child_id LEFT JOIN terms p ON p.id
 WHERE c.id IS NULL OR p.id IS NULL
 """
 
+ORPHANS_PURGE_SQL = f"""
+SELECT 'term_synonyms' AS table_name, id FROM ({ORPHAN_SYNONYMS_SQL})
+UNION ALL SELECT 'term_edges', id FROM ({ORPHAN_EDGES_SQL})
+UNION ALL SELECT 'term_xrefs', id FROM ({ORPHAN_XREFS_SQL})
+"""
+
 VERIFY_CATALOG_SQL = f"""
 SELECT *, orphaned_synonyms + orphaned_relationships + orphaned_mesh_refs = 0 AS passed
 FROM (SELECT count(*) AS total_terms FROM terms),

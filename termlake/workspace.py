@@ -34,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new place in the shared folder. It comes into being when something is written there."""
     return TemporaryFolder(spark, f"{shared_folder(spark)}/scratch")
 
 

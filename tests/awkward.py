@@ -23,9 +23,12 @@ from termlake.schema import (
 )
 from tests.building import at, iri_of, link_of, listing, term
 
-TERM_IDS = [f"CORE:{n:07d}" for n in range(1, 9)] + [
-    f"{p}:{n}" for p in ("A", "B", "Ａ", "𝔸") for n in range(6)
-] + ["a:1", "bare"]
+TERM_IDS = [
+    *(f"CORE:{n:07d}" for n in range(1, 9)),
+    *(f"{prefix}:{n}" for prefix in ("A", "B", "Ａ", "𝔸") for n in range(6)),
+    "a:1",
+    "bare",
+]
 NAMES = [
     "heart",
     "Heart",
@@ -84,21 +87,18 @@ class AwkwardData:
             "description": self.several(lambda: self.dirty(self.pick(*NAMES))),
             "synonyms": self.several(lambda: self.dirty(self.pick(*NAMES))),
         }
-        prefixes = ("MSH:", "MSH:", "msh:", "MESH:", " MSH:")
+
+        def structured() -> dict:
+            return {"database": self.pick("MeSH", "xmsh", "other", None), "id": self.dirty(self.pick(*mesh_ids))}
+
+        def prefixed() -> str:
+            return self.pick("MSH:", "MSH:", "msh:", "MESH:", " MSH:") + (self.dirty(self.pick(*mesh_ids)) or "")
+
         return {
             **plain,
             **self.pick({}, edits),
-            "obo_xref": self.several(
-                lambda: {"database": self.pick("MeSH", "xmsh", "other", None), "id": self.dirty(self.pick(*mesh_ids))},
-                1,
-            ),
-            "annotation": self.rarely(
-                None, {
-                    "database_cross_reference": self.several(
-                        lambda: self.pick(*prefixes) + (self.dirty(self.pick(*mesh_ids)) or ""), 1
-                    )
-                }
-            ),
+            "obo_xref": self.several(structured, most=1),
+            "annotation": self.rarely(None, {"database_cross_reference": self.several(prefixed, most=1)}),
         }
 
     def entry(self) -> dict:
@@ -120,9 +120,8 @@ class AwkwardData:
         """The tries for one resource. They may all fail, or more than one may succeed."""
         rows = []
         for attempt in range(1, self.pick(2, 3, 3, 4)):
-            status, body = self.rarely(self.pick(None, 404, 429, 500, 301), 200), self.rarely(
-                self.pick(*BROKEN_BODIES), make_body()
-            )
+            status = self.rarely(self.pick(None, 404, 429, 500, 301), 200)
+            body = self.rarely(self.pick(*BROKEN_BODIES), make_body())
             timing = {"fetched_at": self.moment(), "elapsed_ms": self.rarely(None, self.random.randrange(900))}
             rows.append({**key, "attempt": attempt, "status": status, "body": body, **timing})
         return rows

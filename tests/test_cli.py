@@ -62,6 +62,7 @@ def test_a_store_is_imported_maintained_backed_up_and_queried(spark, termlake, t
         ("delete",),
         ("prune",),
         ("diff", "--since", 2, "--output", tmp_path / "pruned"),
+        ("purge",),
         ("stream", "overdue_runs"),
         ("backup", "--backup", tmp_path / "backup"),
         ("restore", "--backup", tmp_path / "backup", "--store", restored),

@@ -16,9 +16,8 @@ def test_distinct_counts_per_vocabulary_and_overall(spark):
     synonyms = spark.range(100_000, 300_000).where("id <> 200000").selectExpr(
         "id AS term_id", "if(id % 2 = 0, '', string(id)) AS synonym"
     )
-    rows = estimates.distinct_profile(
-        terms, synonyms, frame(spark, XREFS, [(1, 0, "D1"), (2, 1, "D1"), (3, -1, "D2")])
-    ).collect()
+    xrefs = frame(spark, XREFS, [(1, 0, "D1"), (2, 1, "D1"), (3, -1, "D2")])
+    rows = estimates.distinct_profile(terms, synonyms, xrefs).collect()
     expected = {
         ("a", False, 100_000): (100_000, 1, 1),
         ("b", False, 100_000): (100_000, 50_000, 1),

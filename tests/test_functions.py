@@ -98,7 +98,6 @@ def test_constants_keep_their_values(spark):
     # This time does not exist in the session's zone.
     moment = datetime(2024, 10, 6, 2, 15, 0, 7)
     rows = [{"n": 2**62, "text": "it's \"𝔸\"\n\\", "at": moment}, {"n": None, "text": "", "at": None}]
-    assert [
-        row.asDict() for row in literal_rows(spark, rows, "n bigint, text string, at timestamp_ntz").collect()
-    ] == rows
+    table = literal_rows(spark, rows, "n bigint, text string, at timestamp_ntz")
+    assert [row.asDict() for row in table.collect()] == rows
     assert spark.range(1).select(timestamp(moment)).first()[0] == moment

@@ -15,12 +15,11 @@ CHAIN = Random(0).sample(range(1000, 2000), 150)
 def tangles(seed: int) -> set[tuple[int, int]]:
     """Many small random graphs side by side, sparse to dense, with cycles and self-links."""
     random = Random(seed)
-    return {
-        (
-            20 * part + random.randrange(14),
-            20 * part + random.randrange(14),
-        ) for part in range(30) for _ in range(part + 4)
-    }
+
+    def node_in(part: int) -> int:
+        return 20 * part + random.randrange(14)
+
+    return {(node_in(part), node_in(part)) for part in range(30) for _ in range(part + 4)}
 
 
 def long_ways() -> set[tuple[int, int]]:

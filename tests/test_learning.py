@@ -63,9 +63,8 @@ def test_parents(sample):
     result = suggest.suggest_parents(sample.terms, sample.edges)
     rows = result.rows.collect()
     assert {row.term_id for row in rows if row.held_out} == {child for child, _ in hidden}
-    assert {row.term_id for row in rows if not row.held_out} == set(names.values()) - {
-        names[child] for child, _ in links
-    }
+    parentless = set(names.values()) - {names[child] for child, _ in links}
+    assert {row.term_id for row in rows if not row.held_out} == parentless
     for row in rows:
         assert len(set(row.suggestions) & set(names.values()) - {row.term_id}) == len(row.suggestions) <= 3
     hits = sum(any((row.term_id, parent) in hidden for parent in row.suggestions) for row in rows)

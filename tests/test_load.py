@@ -76,9 +76,8 @@ def test_a_load_writes_all_tables_its_log_and_its_reports(spark, setup):
     assert seen_while_running == ["running"] * 4
     assert run[3:] == ("full", "success", 5, 1, 3, 1, None) and run.completed_at > run.started_at == NOW
     reports = store.folder / f"runs/{run.execution_id}"
-    assert bag(
-        spark.read.parquet(f"{reports}/rejected_entries").select("term_id", "pos", "missing_fields")
-    ) == bag([("T:3", 4, "label")])
+    rejected = spark.read.parquet(f"{reports}/rejected_entries")
+    assert bag(rejected.select("term_id", "pos", "missing_fields")) == bag([("T:3", 4, "label")])
     assert bag(spark.read.parquet(f"{reports}/feed_audit").select("end_reason", "complete")) == bag([("absent", False)])
 
 

@@ -1,5 +1,9 @@
-"""Every query that SQL can state is compared with its SQL, on sample, awkward and empty tables."""
+"""Every query that SQL can state is compared with its SQL, on sample, awkward and empty tables.
 
+On the way, each result's plan is checked to hold no join without keys and no Python.
+"""
+
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -32,6 +36,7 @@ def comparisons(request, spark, sample_dir, tmp_path_factory):
 
     def compare(data: str, name: str) -> None:
         result = QUERIES[name](spark, folders[data])
+        assert not re.search("Cartesian|NestedLoop|Python", result._jdf.queryExecution().executedPlan().toString())
         if name in SQL:
             assert_matches_sql(result, SQL[name], folders[data])
         else:

@@ -78,9 +78,8 @@ def test_pages_in_reverse_order_give_the_same_catalogue(spark, rig):
         [("T:1", "edited", [], []), ("T:2", "last", ["early"], ["T:3"]), ("T:3", "label T:3", [], [])]
     )
     assert bag(published.read(ingest.UNREADABLE_PAGES)) == bag([("t", 6, 1, "{")])
-    assert bag(
-        published.read(ingest.REJECTED_ENTRIES).select("page_no", "pos", "missing_fields")
-    ) == bag([(5, 2, "obo_id")])
+    rejected = published.read(ingest.REJECTED_ENTRIES)
+    assert bag(rejected.select("page_no", "pos", "missing_fields")) == bag([(5, 2, "obo_id")])
 
 
 def test_a_late_record_moves_only_the_creation_time(rig):
@@ -126,9 +125,8 @@ def test_progress_jumps_when_a_gap_closes(rig):
 def test_a_late_request_counts_and_a_late_copy_does_not(rig):
     job = monitors.fetch_health(rig.stream(FEED_PAGES), rig.stream(PARENT_DOCS))
     rig.send(job, FEED_PAGES, page(0, "{}"), page(100_000, "{}"))
-    windows = rig.send(
-        job, FEED_PAGES, page(0, "{}"), page(9, None, status=429, elapsed_ms=20)
-    ).read(monitors.FETCH_HEALTH)
+    published = rig.send(job, FEED_PAGES, page(0, "{}"), page(9, None, status=429, elapsed_ms=20))
+    windows = published.read(monitors.FETCH_HEALTH)
     assert bag(windows) == bag([("page", at(0), 2, 1, 1, 0, 0, 0, 15.0), ("page", at(100_000), 1, 1, 0, 0, 0, 0, 10.0)])
 
 
