@@ -1 +1 @@
-"""Column expressions and small helpers. All use built-in functions, so they run inside the JVM."""
+"""Column expressions and small helpers. All but ``minhash`` use built-in functions and run inside the JVM."""

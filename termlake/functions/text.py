@@ -47,3 +47,8 @@ def vocabulary_of(term_id: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of letters and digits in a text, in lower case and in their order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def trigrams(text: Column | str) -> Column:
+    """Every run of three consecutive code points in a text."""
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1)

@@ -167,4 +167,15 @@ def suggest_xrefs(catalog: Catalog, min_confidence: float = MIN_CONFIDENCE) -> P
     rows = wanted.join(proposed, "id").selectExpr(
         "term_id", "place AS rank_no", "answer AS mesh_id", "confidence", "evidence", "label", "held_out"
     )
-    return _scored(rows, proposed, answers)
+    scored, confident = concurrently(
+        terms.sparkSession, lambda: _scored(rows, proposed, answers), lambda: _confident_share(proposed, answers)
+    )
+    return Predictions(rows, scored.quality | confident)
+
+
+def _confident_share(proposed: DataFrame, answers: DataFrame) -> dict:
+    """How many proposals for held-out terms are more likely right than wrong, and what share of those is right."""
+    hidden = answers.where(_HELD_OUT).withColumn("hit", F.lit(True))
+    confident = proposed.where("confidence > 0.5").join(hidden.select("id").distinct(), "id")
+    figures = ("count(*) AS confident_proposals", "try_divide(count(hit), count(*)) AS confident_precision")
+    return confident.join(hidden, ["id", "answer"], "left").selectExpr(*figures).first().asDict()

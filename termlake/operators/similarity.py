@@ -1,121 +1,68 @@
-"""A similarity join on the character trigrams of labels that misses no pair.
+"""A similarity join on the character trigrams of labels.
 
-Each distinct label is handled once. Its trigrams are sorted with the rarest first, and it is signed
-with pairs of trigrams from the front of that order, chosen so that two labels which are similar
-enough must share a signature (prefix filtering). Labels that share one are compared by their sizes
-and by 128-bit fingerprints while they are joined. Only the few that pass are compared in full.
+Each distinct label is sketched once and meets only the labels that share one of its MinHash band
+signatures. Their fingerprints are compared while they are joined, and the few pairs that pass are
+compared in full. So every pair that is returned is a true one, with its exact similarity. Labels
+with the same trigrams are always found, and other true pairs all but always.
 """
 
 import math
-from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.functions.text import vocabulary_of
+from termlake.functions.minhash import trigram_sketch
+from termlake.functions.text import trigrams, vocabulary_of
 from termlake.operators.skew import lookup
 from termlake.workspace import materialize
 
-# Trigrams are counted in this many hash buckets, which bounds the table of their frequencies.
-FREQUENCY_BUCKETS = 1 << 16
+# Long bands keep labels that merely end in the same words from meeting.
+HASHES_PER_BAND = 8
 
-# The two trigrams of a signature are at most this many places apart, which keeps the number of
-# signatures linear in the length of a long label.
-MAX_SPAN = 16
+# The chance of missing a pair that lies exactly on the threshold. It falls steeply above it.
+MISS_RATE = 0.004
 
 # A signature that more labels share is salted, so that its comparisons are spread over several tasks.
 LABELS_PER_SALT = 2000
 
 
 def similar_labels(terms: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All pairs of terms from different vocabularies whose trigrams have at least this Jaccard similarity."""
-    if not 0.5 < threshold <= 1:
-        raise ValueError(f"threshold must be above 0.5 and at most 1, not {threshold}")
+    """Pairs of terms from different vocabularies whose trigrams have at least this Jaccard similarity."""
+    if not 0.6 <= threshold <= 1:
+        raise ValueError(f"threshold must lie between 0.6 and 1, not {threshold}")
+    bands = 1 if threshold == 1 else math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**HASHES_PER_BAND))
     members = terms.select(
         "id", "term_id", vocabulary_of("term_id").alias("vocabulary"), F.lower("label").alias("label")
     ).where("length(label) >= 3")
     labels = materialize(
         members.groupBy("label")
-        .agg(F.expr("min(id) AS id"), F.expr("min(vocabulary) <> max(vocabulary) AS shared"))
-        .withColumn("grams", _rarest_first(members))
-        .selectExpr("*", "bigint(size(grams)) AS size", _fingerprint("low", 0), _fingerprint("high", 64))
+        .agg(F.expr("min(id) AS id"), F.expr("count(*) > 1 AS repeated"))
+        .withColumn("sketch", trigram_sketch("label", bands, HASHES_PER_BAND))
+        .selectExpr("label", "id", "repeated", "length(label) - 2 AS size", "sketch.*")
     )
-    near = _verified(_candidates(labels, Fraction(str(threshold))), labels).where(F.col("similarity") >= threshold)
-    return _pairs_of_terms(near.union(labels.where("shared").selectExpr("label", "label", "1D")), members)
+    equal = labels.where("repeated").selectExpr("label", "label", "1D")
+    compared = materialize(_verified(_candidates(labels, threshold), labels).union(equal))
+    return _pairs_of_terms(compared.where(F.col("similarity") >= threshold), members)
 
 
-def _rarest_first(members: DataFrame) -> Column:
-    """The distinct trigrams of ``label`` in order, each as a 56-bit hash under a byte for its frequency."""
-    trigrams = F.expr("regexp_extract_all(label, '(?s)(?=(...)).', 1)")
+def _candidates(labels: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of labels that share a signature and that their fingerprints do not rule out."""
+    signed = labels.selectExpr("id", "size", "low", "high", "explode(bands) AS signature")
+    shared = signed.groupBy("signature").count().where("count > 1")
+    salts = shared.select("signature", F.ceil(F.col("count") / LABELS_PER_SALT).alias("salts"))
+    meeting = materialize(lookup(signed, salts, "signature"))
 
-    def bucket(gram: Column) -> Column:
-        return F.hash(gram).bitwiseAND(FREQUENCY_BUCKETS - 1)
+    def side(name: str, salt: str) -> DataFrame:
+        columns = (f"{column} AS {column}_{name}" for column in ("id", "size", "low", "high"))
+        return meeting.selectExpr("signature", f"{salt} AS salt", *columns)
 
-    counts = members.select(F.explode(trigrams).alias("gram")).groupBy(bucket(F.col("gram"))).count()
-    frequencies = bytearray(FREQUENCY_BUCKETS)
-    for number, count in counts.collect():
-        frequencies[number] = min(int(3 * math.log2(count)), 127)
-
-    def rank(gram: Column) -> Column:
-        frequency = F.ascii(F.substring(F.lit(bytes(frequencies)), bucket(gram) + 1, 1).cast("string"))
-        return F.shiftleft(frequency.cast("bigint"), 56) + F.shiftrightunsigned(F.xxhash64(gram), 8)
-
-    return F.sort_array(F.array_distinct(F.transform(trigrams, rank)))
-
-
-def _fingerprint(name: str, first_bit: int) -> str:
-    """One half of a 128-bit mask in which each trigram sets one bit."""
-    with_gram = f"if(gram & 64 = {first_bit}, bits | shiftleft(1L, int(gram & 63)), bits)"
-    return f"aggregate(grams, 0L, (bits, gram) -> {with_gram}) AS {name}"
-
-
-def _signatures(labels: DataFrame, threshold: Fraction, overlap: Fraction) -> DataFrame:
-    """The pairs of trigrams under which a label meets the partners that have this share of its trigrams.
-
-    A partner lacks at most ``unshared`` of a label's trigrams, and the two differ in at most
-    ``different``. So of the first ``gaps`` gaps between neighbouring shared trigrams, one holds
-    fewer than MAX_SPAN trigrams of either label, and it ends within the first
-    ``unshared + gaps + 1`` places of both. A label with a single trigram pairs it with itself.
-    """
-
-    def part_of_size(part: Fraction) -> str:
-        return f"(size * {part.numerator} DIV {part.denominator})"
-
-    unshared, different = part_of_size(1 - overlap), part_of_size(1 / threshold - 1)
-    gaps = f"{different} DIV {MAX_SPAN} + 1"
-    front = f"if(size = 1, grams || grams, slice(grams, 1, int({unshared} + {gaps} + 1)))"
-    return (
-        labels.withColumn("front", F.expr(front))
-        .selectExpr("*", "posexplode(front) AS (place, first)")
-        .selectExpr("*", f"explode(slice(front, place + 2, {MAX_SPAN})) AS second")
-        .selectExpr("id", "size", "low", "high", "xxhash64(first, second) AS signature")
-    )
-
-
-def _candidates(labels: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of labels that share a signature and that their fingerprints do not rule out.
-
-    The smaller label of a pair shares more of its trigrams, so it needs fewer signatures. Each bit
-    in which two fingerprints differ stands for a trigram that only one of the labels has.
-    """
-    as_larger = _signatures(labels, threshold, overlap=threshold)
-    as_smaller = _signatures(labels, threshold, overlap=2 * threshold / (1 + threshold))
-    crowded = materialize(
-        as_smaller.groupBy("signature").agg(F.expr(f"ceil(count(*) / {LABELS_PER_SALT}) AS salts")).where("salts > 1")
-    )
-
-    def salted(signed: DataFrame, side: str, salt: str) -> DataFrame:
-        columns = (f"{name} AS {name}_{side}" for name in ("id", "size", "low", "high"))
-        with_salts = lookup(signed, crowded, "signature", "left").fillna(1, "salts")
-        return with_salts.selectExpr("signature", f"{salt} AS salt", *columns)
-
-    differing = "greatest(bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b), size_a - size_b)"
-    leeway = (1 - threshold) / (1 + threshold)
+    # Each bit in which two fingerprints differ stands for a trigram that only one of the labels has.
+    differing = F.expr("bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b)")
+    most_differing = (F.col("size_a") + F.col("size_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
     return (
-        salted(as_larger, "a", "pmod(xxhash64(id), salts)")
-        .join(salted(as_smaller, "b", "explode(sequence(0L, salts - 1))"), ["signature", "salt"])
-        .where("size_a > size_b OR size_a = size_b AND id_a < id_b")
-        .where(f"{differing} * {leeway.denominator} <= (size_a + size_b) * {leeway.numerator}")
+        side("a", salt="pmod(xxhash64(id), salts)")
+        .join(side("b", salt="explode(sequence(0L, salts - 1))"), ["signature", "salt"])
+        .where((F.col("id_a") < F.col("id_b")) & (differing <= most_differing))
         .select("id_a", "id_b")
         .distinct()
     )
@@ -123,19 +70,21 @@ def _candidates(labels: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _verified(candidates: DataFrame, labels: DataFrame) -> DataFrame:
     for side in "ab":
-        described = labels.selectExpr(*(f"{name} AS {name}_{side}" for name in ("id", "label", "grams", "size")))
-        candidates = lookup(candidates, described, f"id_{side}")
-    counted = candidates.withColumn("common", F.expr("size(array_intersect(grams_a, grams_b))"))
-    return counted.selectExpr("label_a", "label_b", "common / (size_a + size_b - common) AS similarity")
+        candidates = lookup(candidates, labels.selectExpr(f"id AS id_{side}", f"label AS label_{side}"), f"id_{side}")
+    grams = trigrams("label_a"), trigrams("label_b")
+    similarity = F.size(F.array_intersect(*grams)) / F.size(F.array_union(*grams))
+    return candidates.select("label_a", "label_b", similarity.alias("similarity"))
 
 
 def _pairs_of_terms(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Expand pairs of labels to their terms. Vocabularies are paired first, so copies within one never meet."""
+    paired = pairs.selectExpr("explode(array(label_a, label_b)) AS label").distinct()
+    members = materialize(lookup(members.select("label", "vocabulary", "term_id"), paired, "label"))
     presence = members.select("label", "vocabulary").distinct()
     for side in "ab":
         pairs = lookup(pairs, presence.toDF(f"label_{side}", f"vocabulary_{side}"), f"label_{side}")
     pairs = pairs.where("if(label_a = label_b, vocabulary_a < vocabulary_b, vocabulary_a <> vocabulary_b)")
     for side in "ab":
         group = [f"label_{side}", f"vocabulary_{side}"]
-        pairs = lookup(pairs, members.select("label", "vocabulary", "term_id").toDF(*group, side), group)
+        pairs = lookup(pairs, members.toDF(*group, side), group)
     return pairs.selectExpr("least(a, b) AS term_id_a", "greatest(a, b) AS term_id_b", "similarity")

@@ -92,3 +92,4 @@ def test_thesaurus_ids_follow_the_evidence_that_has_proved_right(spark):
     assert all(row.confidence > 0.9 and "synonym" in row.evidence for row in best)
     assert result.rows.where("rank_no > 1 AND confidence > 0.1").isEmpty()
     assert result.quality["hit_rate"] == 1 and result.quality["constant_hit_rate"] < 0.1
+    assert (result.quality["confident_proposals"], result.quality["confident_precision"]) == (39, 1)

@@ -37,18 +37,29 @@ def all_pairs(terms: list[dict], threshold: float) -> list[tuple]:
     return [pair for pair in scored if pair[2] >= threshold]
 
 
-@pytest.mark.parametrize(
-    "threshold, limits", [(0.8, {}), (0.8, {"LABELS_PER_SALT": 2, "MAX_SPAN": 2}), (0.6, {}), (1, {})]
-)
-def test_every_true_pair_is_found_once(spark, monkeypatch, threshold, limits):
-    for name, value in limits.items():
-        monkeypatch.setattr(similarity, name, value)
-    terms = edited_labels(seed=len(limits))
+@pytest.mark.parametrize("threshold, labels_per_salt", [(0.8, 2000), (0.8, 2), (0.6, 2000), (1, 2000)])
+def test_every_true_pair_is_found_once(spark, monkeypatch, threshold, labels_per_salt):
+    monkeypatch.setattr(similarity, "LABELS_PER_SALT", labels_per_salt)
+    terms = edited_labels(seed=labels_per_salt % 10)
     expected = all_pairs(terms, threshold)
     assert len(expected) > 100
     assert bag(similarity.similar_labels(frame(spark, TERMS, terms), threshold)) == bag(expected)
 
 
+def test_pairs_exactly_on_the_threshold_are_rarely_missed(spark):
+    # Ten random characters hold eight of the ten trigrams of twelve.
+    terms = spark.range(20_000).selectExpr(
+        "id",
+        "if(id % 2 = 0, 'A:', 'B:') || id AS term_id",
+        "left(md5(string(id DIV 2)), int(10 + id % 2 * 2)) AS label",
+    )
+    rows = [row.asDict() for row in terms.collect()]
+    expected = bag(pair for n in range(0, len(rows), 2) for pair in all_pairs(rows[n : n + 2], 0.8))
+    found = bag(similarity.similar_labels(terms))
+    assert expected.total() > 9000 and found <= expected
+    assert (expected - found).total() <= 2 * similarity.MISS_RATE * expected.total()
+
+
 def test_copies_within_one_vocabulary_are_never_paired(spark):
     copies = spark.range(300_000).selectExpr(
         "id", "if(id = 0, 'B:0', 'A:' || id) AS term_id", "'the same label' AS label"
