@@ -66,6 +66,12 @@ def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
     crawl.run(literal_rows(spark, names, "vocabulary string"), stored)
 
 
+def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Crawl, and then load what has landed."""
+    _crawl(spark, options)
+    return _load(spark, options)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on a landing folder."""
     store = Store(spark, options.store)
@@ -198,8 +204,11 @@ def build_parser(environ: Mapping[str, str]) -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", **{**_OPTIONS[option], **override})
         return subparser
 
-    command("crawl", _crawl, "page-url", "vocabularies", "landing", "store", "mode", "limit", "delay", "connections")
-    command("load", _load, "landing", "store", "mode", "limit")
+    for_loading = ("landing", "store", "mode", "limit")
+    for_crawling = (*for_loading, "page-url", "vocabularies", "delay", "connections")
+    command("sync", _sync, *for_crawling)
+    command("crawl", _crawl, *for_crawling)
+    command("load", _load, *for_loading)
     command("stream", _stream, "landing", "store", "every").add_argument("job", choices=STREAM_JOBS)
     command("import", _import, "data", "store")
     command("delete", _delete, "store", "where")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termlake.functions.terms import label_words
 from termlake.functions.text import vocabulary_of, words
 from termlake.learning.classify import Predictions
-from termlake.learning.voting import offers_of_peers, rank_answers
+from termlake.learning.voting import contenders, rank_answers
 from termlake.operators.hierarchy import upward_links, with_public_ids
 from termlake.operators.reports import term_names
 from termlake.operators.skew import lookup
@@ -76,7 +76,8 @@ class ParentEvidence:
             .select(F.inline(own_keys).alias("kind", "key", "support"), F.col("term_id").alias("answer"))
         )
         peer_keys = self._names.select("id", F.inline(F.array(*_peer_keys())))
-        return by_label.unionByName(offers_of_peers(peer_keys, known))
+        by_peers = lookup(known, peer_keys, "id").groupBy("kind", "key", "answer").agg(F.count("*").alias("support"))
+        return by_label.unionByName(by_peers)
 
 
 class XrefEvidence:
@@ -112,8 +113,12 @@ class XrefEvidence:
         return looking.selectExpr("id", "term_id", "kind", "key", "0 AS strength")
 
     def offers(self, known: DataFrame) -> DataFrame:
-        findable = self._relations.where("own_key IS NOT NULL").selectExpr("id", "kind", "own_key AS key")
-        return offers_of_peers(findable, known)
+        # An id's support is its use in the whole catalogue. So a key's contenders are among those of
+        # its terms, and a term with many names and many ids need not multiply the two.
+        usage = known.groupBy("answer").agg(F.count("*").alias("support"))
+        own = contenders(lookup(known, usage, "answer"), "id")
+        findable = lookup(self._relations.where("own_key IS NOT NULL"), own, "id")
+        return findable.selectExpr("kind", "own_key AS key", "answer", "support").distinct()
 
 
 def _wanted(terms: DataFrame, answers: DataFrame) -> DataFrame:

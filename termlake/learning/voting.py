@@ -43,23 +43,22 @@ class Evidence(Protocol):
         """From ``known`` pairs of ``id`` and ``answer``: ``kind``, ``key``, ``answer`` and ``support``."""
 
 
-def offers_of_peers(keys: DataFrame, known: DataFrame) -> DataFrame:
-    """Let each key point to the answers of the terms that have it."""
-    return lookup(keys, known, "id").groupBy("kind", "key", "answer").agg(F.count("*").alias("support"))
-
-
 def _first(rows: DataFrame, count: int, group: str, order: str) -> DataFrame:
     """Each group's first rows with their ``place``. Spark drops the others before the shuffle."""
     placed = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS place")
     return placed.where(f"place <= {count}")
 
 
+def contenders(offers: DataFrame, group: str) -> DataFrame:
+    """The offers of each group that can win a vote: one more than there are votes, as no term is its own answer."""
+    return _first(offers, VOTES_PER_KIND + 1, group, "support DESC, answer").drop("place")
+
+
 def _ballots(evidence: Evidence, asking: DataFrame, known: DataFrame) -> DataFrame:
     """Per ``id`` and ``answer``, a ``ballot`` whose n-th digit is the place that the n-th kind gave it, or 0."""
-    # One offer more than there are votes, because a term is never its own answer.
-    contenders = _first(evidence.offers(known), VOTES_PER_KIND + 1, "key, kind", "support DESC, answer").drop("place")
+    clues = evidence.clues(asking.select("id").distinct())
     matches = (
-        lookup(evidence.clues(asking.select("id").distinct()), contenders, ["key", "kind"])
+        lookup(clues, contenders(evidence.offers(known), "key, kind"), ["key", "kind"])
         .where("answer <> term_id")
         .groupBy("id", "kind", "answer")
         .agg(F.expr("max(strength) AS strength"), F.expr("max(support) AS support"))

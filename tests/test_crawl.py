@@ -2,10 +2,12 @@
 
 import io
 import json
+from dataclasses import replace
 from urllib.error import HTTPError, URLError
 
 import pytest
 
+from termlake import cli
 from termlake.operators.cleaning import clean
 from termlake.operators.feed import Feeds
 from termlake.plans.crawl import Crawl
@@ -65,7 +67,7 @@ def client_for(lengths: dict[str, int], failing_until: dict[str, int] | None = N
         if request["attempt"] <= (failing_until or {}).get(resource, 0):
             return 503, None
         if vocabulary == "parents":
-            return 200, json.dumps({"_embedded": {"terms": [{"iri": "root"}]}})
+            return 200, json.dumps({"_embedded": {"terms": [{"iri": "counted:0.0"}]}})
         names = [f"{vocabulary}:{number}.{pos}" for pos in range(2 * (int(number) < lengths[vocabulary]))]
         links = {name: {"parents": f"https://service.example/parents/{name}"} for name in names}
         entries = [{"obo_id": name, "iri": name, "label": name, "_links": links[name]} for name in names]
@@ -105,3 +107,12 @@ def test_a_limited_incremental_crawl_asks_only_for_what_its_load_needs(spark, tm
     again = Tables(spark, tmp_path / "again")
     Crawl(again, PAGE_URL, client_for({"counted": 3})).run(vocabularies(spark, "counted"), stored)
     assert sorted(row.url[-3:] for row in again.parent_docs.collect()) == ["0.0", "0.1"]
+
+
+def test_the_sync_command_goes_from_the_service_to_a_published_catalogue(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "Client", lambda **settings: replace(client_for({"counted": 2}), **settings))
+    source = ["--page-url", PAGE_URL, "--vocabularies", "counted", "--delay", "0"]
+    folders = ["--landing", str(tmp_path / "landing"), "--store", str(tmp_path / "store")]
+    assert cli.main(["sync", "--mode", "incremental", *source, *folders], {}, spark) == 0
+    published = Tables(spark, tmp_path / "store")
+    assert (published.terms.count(), published.edges.count()) == (4, 4)
