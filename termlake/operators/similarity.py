@@ -1,9 +1,9 @@
 """A similarity join on the character trigrams of labels.
 
-Each distinct label is sketched once and meets only the labels that share one of its MinHash band
-signatures. Their fingerprints are compared while they are joined, and the few pairs that pass are
-compared in full. So every pair that is returned is a true one, with its exact similarity. Labels
-with the same trigrams are always found, and other true pairs all but always.
+Each distinct label is sketched once and meets only labels of other vocabularies that share one of
+its MinHash band signatures. Their fingerprints are compared while they are joined, and the few
+pairs that pass are compared in full. So every pair that is returned is a true one, with its exact
+similarity. Labels with the same trigrams are always found, and other true pairs all but always.
 """
 
 import math
@@ -22,7 +22,7 @@ HASHES_PER_BAND = 8
 # The chance of missing a pair that lies exactly on the threshold. It falls steeply above it.
 MISS_RATE = 0.004
 
-# A signature that more labels share is salted, so that its comparisons are spread over several tasks.
+# A signature that more labels share is salted on both sides, so that no task gets all of them.
 LABELS_PER_SALT = 2000
 
 
@@ -34,36 +34,72 @@ def similar_labels(terms: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = terms.select(
         "id", "term_id", vocabulary_of("term_id").alias("vocabulary"), F.lower("label").alias("label")
     ).where("length(label) >= 3")
+    # A label's home stands for the only vocabulary that has it, and is null if several do.
+    home = F.expr("if(min(vocabulary) = max(vocabulary), xxhash64(min(vocabulary)), NULL) AS home")
     labels = materialize(
         members.groupBy("label")
-        .agg(F.expr("min(id) AS id"), F.expr("count(*) > 1 AS repeated"))
+        .agg(F.expr("min(id) AS id"), home)
         .withColumn("sketch", trigram_sketch("label", bands, HASHES_PER_BAND))
-        .selectExpr("label", "id", "repeated", "length(label) - 2 AS size", "sketch.*")
+        .selectExpr("label", "id", "home", "length(label) - 2 AS size", "sketch.*")
     )
-    equal = labels.where("repeated").selectExpr("label", "label", "1D")
+    equal = labels.where("home IS NULL").selectExpr("label", "label", "1D")
     compared = materialize(_verified(_candidates(labels, threshold), labels).union(equal))
     return _pairs_of_terms(compared.where(F.col("similarity") >= threshold), members)
 
 
-def _candidates(labels: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of labels that share a signature and that their fingerprints do not rule out."""
-    signed = labels.selectExpr("id", "size", "low", "high", "explode(bands) AS signature")
-    shared = signed.groupBy("signature").count().where("count > 1")
-    salts = shared.select("signature", F.ceil(F.col("count") / LABELS_PER_SALT).alias("salts"))
-    meeting = materialize(lookup(signed, salts, "signature"))
+def _shared_signatures(signed: DataFrame) -> DataFrame:
+    """The signatures that bring vocabularies together, each with its ``host`` and its numbers of salts.
+
+    The host is the home of most of a signature's labels. The other labels are its guests.
+    """
+    at_home = "if(home IS NULL, 0, count)"
+    return (
+        signed.groupBy("signature", "home")
+        .count()
+        .groupBy("signature")
+        .agg(
+            F.expr("sum(count) AS labels"),
+            F.expr(f"sum(count) - max({at_home}) AS guests"),
+            F.expr(f"max_by(home, {at_home}) AS host"),
+        )
+        .where("labels > 1 AND guests > 0")
+        .selectExpr(
+            "signature",
+            "host",
+            f"ceil(guests / {LABELS_PER_SALT}) AS salts_a",
+            f"ceil(labels / {LABELS_PER_SALT}) AS salts_b",
+        )
+    )
+
 
-    def side(name: str, salt: str) -> DataFrame:
-        columns = (f"{column} AS {column}_{name}" for column in ("id", "size", "low", "high"))
-        return meeting.selectExpr("signature", f"{salt} AS salt", *columns)
+def _candidates(labels: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of labels that share a signature and that neither their homes nor their fingerprints rule out.
+
+    Only a signature's guests look for partners. So the work follows the number of pairs across
+    vocabularies, however many near copies one vocabulary holds.
+    """
+    signed = labels.selectExpr("id", "home", "size", "low", "high", "explode(bands) AS signature")
+    # Homes may tie for the role of host, so the choice is written down before any task relies on it.
+    shared = lookup(signed, materialize(_shared_signatures(signed)), "signature")
+    meeting = materialize(shared.selectExpr("* EXCEPT (host)", "(home = host) IS NOT TRUE AS guest"))
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.selectExpr(
+            "signature",
+            f"pmod(xxhash64(id), salts_{own}) AS salt_{own}",
+            f"explode(sequence(0L, salts_{other} - 1)) AS salt_{other}",
+            *(f"{column} AS {column}_{own}" for column in ("id", "home", "guest", "size", "low", "high")),
+        )
 
     # Each bit in which two fingerprints differ stands for a trigram that only one of the labels has.
     differing = F.expr("bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b)")
     most_differing = (F.col("size_a") + F.col("size_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
     return (
-        side("a", salt="pmod(xxhash64(id), salts)")
-        .join(side("b", salt="explode(sequence(0L, salts - 1))"), ["signature", "salt"])
-        .where((F.col("id_a") < F.col("id_b")) & (differing <= most_differing))
-        .select("id_a", "id_b")
+        side(meeting.where("guest"), "a", "b")
+        .join(side(meeting, "b", "a"), ["signature", "salt_a", "salt_b"])
+        .where("(id_a < id_b OR NOT guest_b) AND (home_a = home_b) IS NOT TRUE")
+        .where(differing <= most_differing)
+        .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
         .distinct()
     )
 

@@ -67,6 +67,15 @@ def test_copies_within_one_vocabulary_are_never_paired(spark):
     assert similarity.similar_labels(copies).count() == 299_999
 
 
+def test_near_copies_within_one_vocabulary_are_never_compared(spark):
+    # Comparing these with each other would take over a billion steps.
+    stem = "a long label that a whole family of terms has in common, but for the number at its end: "
+    terms = [term(n, f"{'A' if n else 'B'}:{n}", label=f"{stem}{n}") for n in range(50_000)]
+    expected = [pair for other in terms[1:] for pair in all_pairs([terms[0], other], 0.8)]
+    assert len(expected) == 49_999
+    assert bag(similarity.similar_labels(frame(spark, TERMS, terms))) == bag(expected)
+
+
 def test_a_threshold_that_signatures_cannot_serve_is_refused(spark):
     with pytest.raises(ValueError):
         similarity.similar_labels(frame(spark, TERMS, []), 0.3)
