@@ -10,16 +10,22 @@ _STRICT_JSON = {
 }
 
 
-def is_json_object(text: Column | str) -> Column:
-    """Whether the text is exactly one complete JSON object.
+def _read_in_envelope(text: Column | str, ddl: str) -> Column:
+    """The objects in a text as ``values``, and whether reading was ``closed`` or found it ``corrupt``.
 
     Spark's JSON readers stop after the first value and ignore what follows it. Inside an envelope,
-    any such rest breaks the syntax. The object is read without fields, which checks every token
-    and builds nothing.
+    any such rest breaks the syntax.
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    skeleton = F.from_json(envelope, "values array<struct<>>, closed boolean, corrupt string", _STRICT_JSON)
-    return F.to_json(skeleton).eqNullSafe('{"values":[{}],"closed":true}')
+    return F.from_json(envelope, f"values array<struct<{ddl}>>, closed boolean, corrupt string", _STRICT_JSON)
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether the text is exactly one complete JSON object.
+
+    The object is read without fields, which checks every token and builds nothing.
+    """
+    return F.to_json(_read_in_envelope(text, "")).eqNullSafe('{"values":[{}],"closed":true}')
 
 
 def is_answer() -> Column:
@@ -27,6 +33,23 @@ def is_answer() -> Column:
     return F.col("status").eqNullSafe(200) & is_json_object("body")
 
 
+def answer_fields(ddl: str) -> Column:
+    """The given fields of a landed request's ``body``, as a struct that is null unless the request succeeded.
+
+    A good body is checked and read in the same pass. Any other is looked at again, because it may
+    be a complete object in which a field merely has an unexpected type.
+    """
+
+    def sole_object(read: Column) -> Column:
+        sound = read["closed"] & read["corrupt"].isNull() & (F.size(read["values"]) == 1)
+        return F.when(sound, F.get(read["values"], 0))
+
+    # Passing the parsed body through a lambda keeps Spark from parsing it anew for each use.
+    at_once = F.transform(F.array(_read_in_envelope("body", ddl)), sole_object)[0]
+    on_second_look = F.when(is_json_object("body"), F.from_json("body", ddl))
+    return F.when(F.col("status") == 200, F.coalesce(at_once, on_second_look))
+
+
 def text_list(value: Column) -> Column:
     """A variant that holds a list of strings or a single non-empty string, as a list."""
     single = F.nullif(value.try_cast("string"), F.lit(""))

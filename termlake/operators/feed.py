@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termlake.functions.reshape import one_row_each
-from termlake.functions.responses import first_href, is_answer, json_type, text_list
+from termlake.functions.responses import answer_fields, first_href, is_answer, json_type, text_list
 from termlake.functions.text import strip, vocabulary_of
 from termlake.operators.skew import lookup
 from termlake.schema import FEED_PAGES, RECORDS
@@ -38,15 +38,20 @@ ENTRY_FIELDS = {
 _OUTLINE = "_embedded struct<terms: array<struct<>>>, page struct<number: bigint, totalPages: bigint>"
 
 
-def listed_terms(fields: Mapping[str, str] = ENTRY_FIELDS) -> Column:
-    """The list ``_embedded.terms`` in a response's ``body``, with the given fields of each item."""
+def listing_ddl(fields: Mapping[str, str] = ENTRY_FIELDS) -> str:
+    """The schema of a body with the list ``_embedded.terms``, whose items have the given fields."""
 
     def declare(path: str, kind: str) -> str:
         name, _, rest = path.partition(".")
         return f"{name}: struct<{declare(rest, kind)}>" if rest else f"{name}: {kind}"
 
     item = ", ".join(declare(path, kind) for path, kind in fields.items())
-    return F.from_json("body", f"_embedded struct<terms: array<struct<{item}>>>")["_embedded"]["terms"]
+    return f"_embedded struct<terms: array<struct<{item}>>>"
+
+
+def listed_terms(fields: Mapping[str, str] = ENTRY_FIELDS) -> Column:
+    """The items listed in a ``body`` that is known to be an answer."""
+    return F.from_json("body", listing_ddl(fields))["_embedded"]["terms"]
 
 
 def unpack_entries(rows: DataFrame) -> DataFrame:
@@ -66,8 +71,7 @@ def unreadable_bodies(requests: DataFrame) -> DataFrame:
 
 def outline_requests(requests: DataFrame) -> DataFrame:
     """Replace each request's body by what paging needs of it. ``answer_attempt`` is null for a failure."""
-    outlined = requests.withColumn("outline", F.when(is_answer(), F.from_json("body", _OUTLINE)))
-    return outlined.selectExpr(
+    return requests.withColumn("outline", answer_fields(_OUTLINE)).selectExpr(
         "* EXCEPT (body, outline)",
         "if(outline IS NULL, NULL, attempt) AS answer_attempt",
         "bigint(coalesce(array_size(outline._embedded.terms), 0)) AS term_count",

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.functions.responses import is_answer
+from termlake.functions.responses import answer_fields
 from termlake.functions.terms import iri_from_href
-from termlake.operators.feed import FEED_ORDER, listed_terms
+from termlake.operators.feed import FEED_ORDER, listing_ddl
 from termlake.operators.skew import lookup
 
 LINK_OUTCOMES = ("with_parents", "without_parents", "not_found", "failed", "never_requested")
@@ -17,9 +17,10 @@ def settle_documents(requests: DataFrame) -> DataFrame:
     ``parent_refs`` lists what its lowest successful attempt names, blank items included, and is
     null without such an attempt. ``not_found`` tells whether any attempt got a 404.
     """
-    named = F.coalesce(listed_terms({"iri": "string"})["iri"], F.array())
+    named = "if(answer IS NULL, NULL, coalesce(answer._embedded.terms.iri, array())) AS named"
     return (
-        requests.select("url", "attempt", "status", F.when(is_answer(), named).alias("named"))
+        requests.withColumn("answer", answer_fields(listing_ddl({"iri": "string"})))
+        .selectExpr("url", "attempt", "status", named)
         .groupBy("url")
         .agg(
             F.expr("min_by(named, if(named IS NULL, NULL, attempt)) AS parent_refs"),

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlake.functions.literals import utc_now
-from termlake.functions.responses import is_answer
+from termlake.functions.responses import answer_fields
 from termlake.operators.changes import with_verdicts
 from termlake.operators.cleaning import normalize, rejected_entries, synonym_rows, xref_rows
-from termlake.operators.feed import listed_terms, unpack_entries
+from termlake.operators.feed import listing_ddl, unpack_entries
 from termlake.operators.merge import absent_rows, latest_per_term, resolve_terms, upserted_terms
 from termlake.operators.parents import follow_links, settle_documents
 from termlake.operators.skew import lookup
@@ -41,13 +41,14 @@ def page_ingest(store: Store, parent_docs: DataFrame, requests: DataFrame) -> St
     """The job that merges a stream of page ``requests`` into the catalogue in ``store``."""
     items = (
         requests.where("status = 200")
-        .withColumn("readable", is_answer())
-        .select(
+        .withColumn("answer", answer_fields(listing_ddl()))
+        .selectExpr(
             *_REQUEST,
-            "readable",
-            F.expr("if(readable, NULL, body) AS body"),
-            F.posexplode_outer(F.when(F.col("readable"), listed_terms())).alias("pos", "entry"),
+            "answer IS NOT NULL AS readable",
+            "if(answer IS NULL, body, NULL) AS body",
+            "answer._embedded.terms AS entries",
         )
+        .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (pos, entry)")
     )
     documents = materialize(settle_documents(parent_docs))
     return StreamJob("page_ingest", normalize(unpack_entries(items)), partial(_merge_batch, store, documents))

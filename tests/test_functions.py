@@ -77,6 +77,15 @@ def test_only_one_whole_json_object_is_readable(spark):
     bad_tokens = ['{"a": NaN}', '{"a": 01}', '{"a": "\\q"}', '{"a": "\t"}', '{"a": {"b": [1,,2]}}']
     cases = [(body, body in good) for body in good + cut_off + others + bad_tokens]
     check(spark, "string", responses.is_json_object, cases)
+    requests = frame(spark, "status int, body string", [(200, body) for body, _ in cases])
+    for ddl in ("a array<int>", "a struct<b:array<int>>", "a variant", "a string", "other int"):
+        assert [*map(tuple, requests.select("body", responses.answer_fields(ddl).isNotNull()).collect())] == cases
+
+
+def test_an_answer_keeps_the_fields_beside_one_of_an_unexpected_type(spark):
+    bodies = [(200, '{"a": 1, "b": 2}'), (200, '{"a": "one", "b": 2}'), (500, '{"a": 1}'), (None, "{}")]
+    answers = frame(spark, "status int, body string", bodies).select(responses.answer_fields("a int, b int"))
+    assert [row[0] for row in answers.collect()] == [(1, 2), (None, 2), None, None]
 
 
 def test_fields_with_several_shapes(spark):
