@@ -101,12 +101,11 @@ class Snapshot:
     def _newest(self, table: Table, parts: list[dict]) -> DataFrame:
         if len(parts) == 1:
             return self._scan(table, parts)
-        numbered = (
-            self._scan(table, [part]).selectExpr(*table.key, "struct(*) AS row", f"{n} AS part_no")
-            for n, part in enumerate(parts)
-        )
+        numbered = (self._scan(table, [part]).withColumn("part_no", F.lit(n)) for n, part in enumerate(parts))
+        # A folder holds each key once. So columns can be picked one by one, and unused ones are never read.
+        newest = (F.max_by(name, "part_no").alias(name) for name in table.columns if name not in table.key)
         rows = reduce(DataFrame.union, numbered)
-        return rows.groupBy(*table.key).agg(F.expr("max_by(row, part_no) AS row")).select("row.*")
+        return rows.groupBy(*table.key).agg(F.max("part_no"), *newest).select(*table.columns)
 
 
 class Draft(Snapshot):

@@ -1,18 +1,17 @@
 """Watch crawls and runs while they happen.
 
-These are streaming aggregations in update mode. They set no watermark, because a late row must
-still count and a late copy must not. Their state therefore lasts as long as the checkpoint does:
-give each crawl or period a store of its own. ``build_session`` keeps the state in RocksDB.
+These jobs set no watermark, because a late row must still count and a late copy must not. Their
+state therefore lasts as long as the store does: give each crawl or period a store of its own.
+``build_session`` keeps the state of streaming aggregations in RocksDB.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlake.operators.estimates import request_log
-from termlake.operators.feed import PAGE, audit_feeds, outline_requests
-from termlake.operators.skew import lookup
+from termlake.operators.feed import BLOCK_PAGES, PAGE, outline_requests
 from termlake.schema import Table
 from termlake.sources.store import Draft
 from termlake.streaming.job import StreamJob
@@ -37,10 +36,17 @@ FETCH_HEALTH = Table(
     key=("request_kind", "window_start"),
 )
 
-LANDED_PAGES = Table(
-    "landed_pages",
-    {"vocabulary": "string", "page_no": "bigint", "term_count": "bigint", "last_fetched_at": "timestamp_ntz"},
-    key=tuple(PAGE),
+# A stretch of a feed. Its leading pages are those that follow its start without a gap.
+PAGE_BLOCKS = Table(
+    "page_blocks",
+    {
+        "vocabulary": "string",
+        "first_page": "bigint",
+        "answers": "array<struct<page_no:bigint,attempt:int,term_count:bigint>>",
+        "last_fetched_at": "timestamp_ntz",
+        **dict.fromkeys(("answered_pages", "leading_pages", "leading_entries"), "bigint"),
+    },
+    key=("vocabulary", "first_page"),
 )
 
 FEED_PROGRESS = Table(
@@ -77,30 +83,60 @@ def fetch_health(feed_pages: DataFrame, parent_docs: DataFrame, window: str = "1
 
 
 def feed_progress(requests: DataFrame) -> StreamJob:
-    """The job that tracks up to which page each feed has landed without a gap."""
-    pages = (
-        outline_requests(requests)
-        .groupBy(*PAGE)
-        .agg(F.expr("min_by(term_count, answer_attempt) AS term_count"), F.expr("max(fetched_at) AS last_fetched_at"))
-    )
-    return StreamJob("feed_progress", pages, _update_progress, "update")
-
-
-def _update_progress(draft: Draft, changed: Saved) -> None:
-    draft.upsert(LANDED_PAGES, changed.rows)
-    pages = lookup(draft.read(LANDED_PAGES), changed.rows.select("vocabulary").distinct(), "vocabulary")
-    # Any answer keeps a feed going here, even an empty one or one that calls itself the last.
-    states = pages.selectExpr("*", "if(term_count IS NULL, 'failed', 'ok') AS page_state", "false AS says_last")
-    progress = audit_feeds(states.fillna(0), F.expr("max(last_fetched_at) AS last_fetched_at")).selectExpr(
-        "vocabulary",
-        "pages_read AS next_page",
-        "entries_read AS entries_ready",
-        "ok_pages - pages_read AS pages_waiting",
-        "last_fetched_at",
+    """The job that tracks up to which page each feed has landed without a gap.
+
+    A batch rewrites only the blocks of pages that it touches, and a feed's progress follows from
+    one summary row per block, so the pages of earlier batches are not sorted and summed again.
+    """
+    outlines = outline_requests(requests).select(*PAGE, "answer_attempt", "term_count", "fetched_at")
+    return StreamJob("feed_progress", outlines, _update_progress)
+
+
+def _update_progress(draft: Draft, outlines: Saved) -> None:
+    touched = draft.upsert(PAGE_BLOCKS, _updated_blocks(outlines.rows, draft.read(PAGE_BLOCKS)))
+    pages_so_far = F.sum("leading_pages").over(Window.partitionBy("vocabulary").orderBy("first_page"))
+    progress = (
+        draft.read(PAGE_BLOCKS)
+        .join(touched.rows, "vocabulary", "left_semi")
+        .withColumn("reached", pages_so_far == F.col("first_page") + F.col("leading_pages"))
+        .groupBy("vocabulary")
+        .agg(
+            F.expr("sum(if(reached, leading_pages, 0)) AS next_page"),
+            F.expr("sum(if(reached, leading_entries, 0)) AS entries_ready"),
+            F.expr("sum(answered_pages - if(reached, leading_pages, 0)) AS pages_waiting"),
+            F.expr("max(last_fetched_at) AS last_fetched_at"),
+        )
     )
     draft.upsert(FEED_PROGRESS, progress)
 
 
+def _updated_blocks(outlines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The blocks that a batch touches, each with the lowest answered attempt so far of each of its pages."""
+    key = list(PAGE_BLOCKS.key)
+    answer = "min((page_no, answer_attempt AS attempt, term_count)) FILTER (WHERE answer_attempt IS NOT NULL)"
+    first_page = F.expr(f"page_no - page_no % {BLOCK_PAGES} AS first_page")
+    # With the batch on this side of a join, Spark broadcasts it if it is small and only scans the blocks.
+    touched = stored.join(outlines.select("vocabulary", first_page).distinct(), key, "left_semi")
+    return (
+        outlines.groupBy(*PAGE)
+        .agg(F.expr(f"{answer} AS answer"), F.expr("max(fetched_at) AS fetched_at"))
+        .groupBy("vocabulary", first_page)
+        .agg(F.expr("collect_list(answer) AS fresh"), F.expr("max(fetched_at) AS fetched_at"))
+        .join(touched, key, "left")
+        .withColumn("offered", F.expr("sort_array(concat(fresh, coalesce(answers, array())))"))
+        .withColumn("answers", F.expr("filter(offered, (page, n) -> NOT page.page_no <=> get(offered, n - 1).page_no)"))
+        .withColumn("gapless", F.expr("filter(answers, (page, n) -> page.page_no = first_page + n)"))
+        .selectExpr(
+            *key,
+            "answers",
+            "greatest(last_fetched_at, fetched_at) AS last_fetched_at",
+            "bigint(size(answers)) AS answered_pages",
+            "bigint(size(gapless)) AS leading_pages",
+            "aggregate(gapless, 0L, (entries, page) -> entries + page.term_count) AS leading_entries",
+        )
+    )
+
+
 def overdue_runs(events: DataFrame, allowed_minutes: int = 60) -> StreamJob:
     """The job that flags runs which were not closed in time. The clock is the latest message's time."""
     runs = events.groupBy("execution_id").agg(

@@ -122,6 +122,24 @@ def test_progress_jumps_when_a_gap_closes(rig):
     assert bag(second.read(monitors.FEED_PROGRESS)) == bag([("t", 3, 3, 0, at(2))])
 
 
+def test_progress_runs_on_across_blocks_and_rewrites_only_those_touched(rig, monkeypatch):
+    monkeypatch.setattr(monitors, "BLOCK_PAGES", 3)
+    job = monitors.feed_progress(rig.stream(FEED_PAGES))
+
+    def progress(*numbers, entries=1, attempt=2):
+        pages = (page(number, listing([{}] * entries), attempt=attempt) for number in numbers)
+        return rig.send(job, FEED_PAGES, *pages).read(monitors.FEED_PROGRESS).first()[1:4]
+
+    def block_files():
+        return set(rig.store.current().read(monitors.PAGE_BLOCKS).inputFiles())
+
+    assert progress(0, 1, 2, 6, 7, 8, 9, 11) == (3, 3, 5)
+    assert progress(3, 4, 5, 0, entries=10, attempt=3) == (10, 37, 1)
+    before = block_files()
+    assert progress(7, entries=100, attempt=1) == (10, 136, 1)
+    assert bag(rig.spark.read.parquet(*block_files() - before).select("first_page")) == bag([(6,)])
+
+
 def test_a_late_request_counts_and_a_late_copy_does_not(rig):
     job = monitors.fetch_health(rig.stream(FEED_PAGES), rig.stream(PARENT_DOCS))
     rig.send(job, FEED_PAGES, page(0, "{}"), page(100_000, "{}"))
