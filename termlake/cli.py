@@ -24,6 +24,7 @@ from termlake.plans import maintenance
 from termlake.plans.crawl import Crawl
 from termlake.plans.load import DEFAULT_LIMIT, DEFAULT_MODE, load
 from termlake.session import build_session
+from termlake.sources import postgres
 from termlake.sources.backup import back_up, restore
 from termlake.sources.http import Client
 from termlake.sources.store import Store
@@ -113,6 +114,11 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
     restore(Store(spark, options.store), options.backup)
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a store's catalogue and run log for PostgreSQL, with a psql script that loads them."""
+    postgres.export(spark, Tables(spark, options.store).pick_present(*schema.STORED_TABLES), options.to)
+
+
 def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
     """List what terms have gained and lost since an earlier version of a store."""
     store = Store(spark, options.store)
@@ -167,6 +173,7 @@ _OPTIONS = {
     "landing": {"required": True, "help": "the folder of landed requests, records or run messages"},
     "data": {"required": True, "help": "a store, or a folder of tables"},
     "backup": {"required": True, "help": "the backup's folder"},
+    "to": {"required": True, "help": "a new folder for the export"},
     "mode": {
         "type": _one_of(*schema.MODES),
         "default": DEFAULT_MODE,
@@ -216,6 +223,7 @@ def build_parser(environ: Mapping[str, str]) -> argparse.ArgumentParser:
     command("purge", _purge, "store")
     command("backup", _backup, "store", "backup")
     command("restore", _restore, "backup", "store")
+    command("export", _export, "store", "to")
     command("diff", _diff, "store", "since", "output", "show")
     command("sql", _sql, "data", "output", "show").add_argument("statement")
     query = command("query", _query, "data", "output", "show")

@@ -16,6 +16,7 @@ from termlake.plans.deliveries import with_outcomes
 from termlake.plans.load import DEFAULT_LIMIT, load
 from termlake.queries import RUN_TIME
 from termlake.schema import COUNTERS, RUNS, STORED_TABLES, TERMS
+from termlake.sources import postgres
 from termlake.sources.backup import back_up, restore
 from termlake.sources.outputs import Outputs
 from termlake.sources.tables import Tables
@@ -119,3 +120,14 @@ def catalog_backup_restore(spark: SparkSession, data_dir: str, out_dir: str | No
     back_up(spark, Tables(spark, data_dir).pick(*STORED_TABLES), outputs / "backup")
     restored = restore(outputs.new_store(), outputs / "backup")
     return column_profile({table: restored.read(table) for table in STORED_TABLES})
+
+
+def catalog_postgres_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the catalogue as files and a script for PostgreSQL's bulk loader, and list the lines as written."""
+    path = Outputs(spark, "catalog_postgres_export", out_dir) / "export"
+    postgres.export(spark, Tables(spark, data_dir).pick(*STORED_TABLES), path)
+    exported = Tables(spark, path)
+    return stack(
+        spark.read.text(exported.path_of(table)).selectExpr(f"'{table.name}' AS table_name", "value AS line")
+        for table in STORED_TABLES
+    )

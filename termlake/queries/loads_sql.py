@@ -119,3 +119,17 @@ CATALOG_BACKUP_RESTORE_SQL = " UNION ALL ".join(
     for table in STORED_TABLES
     for name, kind in table.columns.items()
 )
+
+
+def _copy_field(name: str) -> str:
+    text = rf"replace({name}::VARCHAR, '\', '\\')"
+    for code, letter in enumerate("btnvfr", start=8):
+        text = rf"replace({text}, chr({code}), '\{letter}')"
+    return rf"coalesce({text}, '\N')"
+
+
+CATALOG_POSTGRES_EXPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{table.name}' AS table_name, concat_ws(chr(9), {", ".join(map(_copy_field, table.columns))}) AS line
+    FROM {table.name}"""
+    for table in STORED_TABLES
+)

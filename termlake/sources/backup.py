@@ -1,4 +1,4 @@
-"""Backups as portable text: a folder of JSON Lines per table, and a manifest that describes them."""
+"""Backups as portable text: a folder of JSON Lines or COPY files per table, and a manifest that describes them."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termlake.schema import STORED_TABLES, Table
 from termlake.sources.files import Folder
 from termlake.sources.store import Snapshot, Store
-from termlake.sources.tables import read_files, writer_for
+from termlake.sources.tables import Tables, read_files, writer_for
 from termlake.workspace import concurrently
 
 MANIFEST = "manifest.json"
@@ -26,7 +26,7 @@ def _fingerprint(columns: list[str]) -> str:
     return f"concat_ws(':', count(*), sum(CAST(xxhash64({values}) AS DECIMAL(28)))) AS fingerprint"
 
 
-def back_up(spark: SparkSession, tables: Mapping[Table, DataFrame], path: str) -> None:
+def back_up(spark: SparkSession, tables: Mapping[Table, DataFrame], path: str, suffix: str = "jsonl") -> None:
     """Write tables to a new folder. The manifest comes last, so a backup that has one is complete."""
     folder = Folder(spark, path)
 
@@ -34,7 +34,7 @@ def back_up(spark: SparkSession, tables: Mapping[Table, DataFrame], path: str) -
         observation = Observation()
         rows = tables[table].select(*table.columns)
         observed = rows.observe(observation, F.expr(_fingerprint(rows.columns)))
-        writer_for(observed, folder / f"{table.name}.jsonl").save()
+        writer_for(observed, folder / f"{table.name}.{suffix}").save()
         return {"table": table.name, "schema": table.ddl, **observation.get}
 
     folder.create_json(MANIFEST, concurrently(spark, *(partial(write, table) for table in tables)))
@@ -42,15 +42,15 @@ def back_up(spark: SparkSession, tables: Mapping[Table, DataFrame], path: str) -
 
 def restore(store: Store, path: str) -> Snapshot:
     """Fill an empty store from a backup. Nothing is published unless every table matches its original."""
-    folder = Folder(store.spark, path)
+    backup = Tables(store.spark, path)
     tables = {table.name: table for table in STORED_TABLES}
     draft = store.first_draft()
 
     def read_back(entry: dict) -> None:
         table = tables[entry["table"]]
-        rows = draft.replace(table, read_files(store.spark, folder / f"{table.name}.jsonl", entry["schema"])).rows
+        rows = draft.replace(table, read_files(store.spark, backup.path_of(table), entry["schema"])).rows
         if rows.selectExpr(_fingerprint(rows.columns)).first().fingerprint != entry["fingerprint"]:
             raise RestoreError(f"{table.name} from {path} differs from the table that was backed up")
 
-    concurrently(store.spark, *(partial(read_back, entry) for entry in folder.read_json(MANIFEST)))
+    concurrently(store.spark, *(partial(read_back, entry) for entry in backup.folder.read_json(MANIFEST)))
     return draft.publish()

@@ -43,11 +43,14 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
+        self.create_text(name, json.dumps(content, indent=1))
+
+    def create_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. Raises FileExistsError if it is there."""
         pending = f"{name}.{uuid.uuid4().hex}.pending"
         stream = self._fs.create(self._locate(pending), False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
         self.move(pending, name)

@@ -1,12 +1,16 @@
-"""Tables as Parquet or JSON Lines files, read by name and always with their declared schemas."""
+"""Tables as Parquet, JSON Lines or COPY files, read by name and always with their declared schemas."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from termlake import schema
 from termlake.schema import Catalog, Table
+from termlake.sources import copy_text
 from termlake.sources.store import Store
 
-_FORMAT_BY_SUFFIX = {"parquet": "parquet", "jsonl": "json"}
+COPY_SUFFIX = "copy"
+
+_FORMAT_BY_SUFFIX = {"parquet": "parquet", "jsonl": "json", COPY_SUFFIX: "text"}
 
 # By default, JSON would lose the microseconds of a time, and a damaged line would become a row of nulls.
 _WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -19,19 +23,26 @@ def _format_of(path: str) -> str:
 
 def writer_for(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer to ``path``, in the format that its suffix names."""
-    return rows.write.format(_format_of(path)).options(path=path, **_WRITE_OPTIONS)
+    encoded = copy_text.to_lines(rows) if _format_of(path) == "text" else rows
+    return encoded.write.format(_format_of(path)).options(path=path, **_WRITE_OPTIONS)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, path: str, ddl: str) -> DataFrame:
+    if _format_of(path) == "text":
+        return copy_text.from_lines(reader.text(path).toDF("line"), ddl)
+    return reader.load(path, _format_of(path), ddl, **_READ_OPTIONS)
 
 
 def read_files(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """The rows at ``path``, in the format that its suffix names."""
-    return spark.read.load(path, _format_of(path), ddl, **_READ_OPTIONS)
+    return _load(spark.read, path, ddl)
 
 
 class Tables:
     """The tables in a data folder.
 
     If the folder is a store, its tables are read from the version that is current at this moment.
-    Every other table is the file or folder ``<name>.parquet`` or ``<name>.jsonl`` in it.
+    Every other table is the file or folder ``<name>.parquet``, ``<name>.jsonl`` or ``<name>.copy`` in it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -51,13 +62,12 @@ class Tables:
     def read(self, table: Table) -> DataFrame:
         if self._snapshot.has(table):
             return self._snapshot.read(table)
-        return read_files(self.spark, self._path(table), table.ddl)
+        return read_files(self.spark, self.path_of(table), table.ddl)
 
     def stream(self, table: Table, files_per_batch: int = 1000) -> DataFrame:
         """The rows of the files in a table's folder and its subfolders, as they appear."""
-        path = self._path(table)
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        return reader.load(path, _format_of(path), table.ddl, **_READ_OPTIONS)
+        return _load(reader, self.path_of(table), table.ddl)
 
     def prepare(self, table: Table, suffix: str = "jsonl") -> str:
         """The name of the table's folder, which is made, empty, if the table is not there yet."""
@@ -77,7 +87,7 @@ class Tables:
         """The first table, and those of the others that the folder has."""
         return self.pick(first, *filter(self.has, others))
 
-    def _path(self, table: Table) -> str:
+    def path_of(self, table: Table) -> str:
         name = self.find(table)
         if name is None:
             raise FileNotFoundError(f"{self.folder.path} has no table {table.name}")

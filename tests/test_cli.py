@@ -68,6 +68,8 @@ def test_a_store_is_imported_maintained_backed_up_and_queried(spark, termlake, t
         ("restore", "--backup", tmp_path / "backup", "--store", restored),
         ("query", "term_point_profile", "term_id=T:1", "--data", restored, "--output", tmp_path / "profile"),
         ("query", "recently_updated", "count=1", "--output", tmp_path / "recent"),
+        ("export", "--to", tmp_path / "export"),
+        ("import", "--data", tmp_path / "export", "--store", tmp_path / "reimported"),
         ("sql", "SELECT upper(label) FROM terms", "--data", restored),
     ]
     assert [termlake(*command) for command in commands] == [0] * len(commands)
@@ -75,5 +77,6 @@ def test_a_store_is_imported_maintained_backed_up_and_queried(spark, termlake, t
     assert bag(spark.read.parquet(str(tmp_path / "pruned"))) == bag([("T:1", "synonym", "stale", "removed")])
     assert spark.read.parquet(str(tmp_path / "recent")).count() == 1
     assert Tables(spark, tmp_path / "store").read(OVERDUE_RUNS).count() == 1
+    assert bag(Tables(spark, tmp_path / "reimported").terms) == bag(Tables(spark, restored).terms)
     shown = capsys.readouterr().out
     assert "LABEL T:1" in shown and "OBSOLETE" not in shown
