@@ -10,6 +10,8 @@
 
 A run that breaks a rule, fails or is killed publishes no change to the catalogue. In particular it
 cannot leave a term's new hash behind without its edges, which would hide them from the next run.
+
+A run that writes few terms into a large catalogue merges them without shuffling the stored tables.
 """
 
 import logging
@@ -21,8 +23,9 @@ from functools import partial
 from traceback import format_exception_only
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termlake.functions.literals import literal_rows, utc_now
+from termlake.functions.literals import literal_rows, timestamp, utc_now
 from termlake.operators.changes import with_verdicts
 from termlake.operators.cleaning import normalize, rejected_entries, synonym_rows, xref_rows
 from termlake.operators.feed import FEED_ORDER, Feeds
@@ -42,6 +45,9 @@ log = logging.getLogger(__name__)
 DEFAULT_MODE = "test"
 DEFAULT_LIMIT = 100
 
+# The store's note of the run that a load has opened and not closed yet.
+_OPEN_RUN = "load.open_run"
+
 
 class BrokenRulesError(Exception):
     """What a load wrote must not be published."""
@@ -78,6 +84,19 @@ def _check_options(mode: str, limit: int) -> None:
         raise ValueError(f"limit must not be negative, but is {limit}")
 
 
+def _close_abandoned_run(draft: Draft, successor: Run) -> None:
+    """Log as failed the run that was killed before it could do so itself, if there is one."""
+    abandoned = draft.notes.get(_OPEN_RUN)
+    if abandoned is not None:
+        ending = {
+            "completed_at": timestamp(successor.started_at),
+            "status": F.lit("failed"),
+            "error_message": F.lit(f"still open when run {successor.execution_id} began"),
+        }
+        rows = draft.read(RUNS).where(f"execution_id = {abandoned} AND status = 'running'")
+        draft.upsert(RUNS, rows.withColumns(ending))
+
+
 def load(
     store: Store,
     landing: Tables,
@@ -89,8 +108,8 @@ def load(
     """Load the pages and parent documents in ``landing`` into ``store``.
 
     A run that breaks a rule is returned with the status 'failed'. Any other error is logged in the
-    same way and then raised. Rejected entries and an audit of the feeds are left in
-    ``<store>/runs/<execution_id>``.
+    same way and then raised. A run that is killed outright is logged as failed by the next one.
+    Rejected entries and an audit of the feeds are left in ``<store>/runs/<execution_id>``.
 
     Args:
         mode: 'full', 'incremental' or 'test'.
@@ -103,6 +122,7 @@ def load(
 
     def publish_with_run(draft: Draft) -> None:
         draft.upsert(RUNS, literal_rows(store.spark, [asdict(run)], RUNS.ddl))
+        draft.notes[_OPEN_RUN] = run.execution_id if run.status == "running" else None
         draft.publish()
 
     def close(draft: Draft, status: str, error_message: str | None = None) -> None:
@@ -115,6 +135,7 @@ def load(
     for table in STORED_TABLES:
         opening.create_if_absent(table)
     run = Run(opening.last_id(RUNS) + 1, run_time or utc_now(), mode)
+    _close_abandoned_run(opening, run)
     publish_with_run(opening)
     try:
         draft = store.draft()
@@ -146,7 +167,7 @@ class _Load:
         accepted = entries.rows.where("valid")
         terms, parents, _ = concurrently(
             spark,
-            lambda: self._write_terms(accepted),
+            lambda: self._write_terms(entries),
             lambda: self._read_parents(accepted, landing.parent_docs),
             lambda: self.reports.write("rejected_entries", rejected_entries(entries.rows)),
         )
@@ -154,15 +175,17 @@ class _Load:
         self.run.terms_updated = entries.figures["accepted"] - terms.figures["inserted"]
 
         last_mesh_ids = latest_per_term(accepted.where("mesh_ids IS NOT NULL"), FEED_ORDER, ["mesh_ids"])
-        children = concurrently(
+        linked_terms = self.draft.read_matching(TERMS, "iri", parents, "child_iri", "parent_iri")
+        *children, term_repeats = concurrently(
             spark,
-            lambda: self._write_children(SYNONYMS, resolve_terms(synonym_rows(accepted), terms.rows)),
-            lambda: self._write_children(EDGES, resolve_edges(parents.rows, self.draft.read(TERMS))),
-            lambda: self._write_children(XREFS, resolve_terms(xref_rows(last_mesh_ids), terms.rows)),
+            lambda: self._write_children(SYNONYMS, resolve_terms(synonym_rows(accepted), terms.rows), terms, "id"),
+            lambda: self._write_edges(resolve_edges(parents.rows, linked_terms)),
+            lambda: self._write_children(XREFS, resolve_terms(xref_rows(last_mesh_ids), terms.rows), terms, "id"),
+            lambda: _repeated_keys({TERMS: self._terms_to_check(terms)}),
         )
+        self._check({TERMS: terms, **dict(zip(CHILD_TABLES, children))}, linked_terms, term_repeats)
         entries.discard()
         parents.discard()
-        self._check({TERMS: terms, **dict(zip(CHILD_TABLES, children))})
         return terms.rows
 
     def _read_entries(self, feeds: Feeds, limit: int) -> Scratch:
@@ -197,34 +220,55 @@ class _Load:
         pairs = follow_links(chosen_links(accepted), settle_documents(requests))
         return save_scratch(pairs.select("child_iri", "parent_iri"))
 
-    def _write_terms(self, accepted: DataFrame) -> Saved:
+    def _write_terms(self, entries: Saved) -> Saved:
         self.before_write(TERMS)
-        latest = latest_per_term(accepted, FEED_ORDER, TERM_CONTENT)
-        rows = upserted_terms(latest, self.draft.read(TERMS), self.draft.last_id(TERMS), self.run.started_at)
+        latest = latest_per_term(entries.rows.where("valid"), FEED_ORDER, TERM_CONTENT)
+        stored = self.draft.read_matching(TERMS, "term_id", entries)
+        rows = upserted_terms(latest, stored, self.draft.last_id(TERMS), self.run.started_at)
         return self.draft.upsert(TERMS, rows, inserted="count_if(outcome = 'inserted')", **_row_rules(TERMS))
 
-    def _write_children(self, table: Table, offered: DataFrame) -> Saved:
+    def _write_edges(self, offered: DataFrame) -> Saved:
+        # An edge's child is found by its IRI, and so need not be among the written terms.
+        edges = save_scratch(offered)
+        added = self._write_children(EDGES, edges.rows, edges, "child_id")
+        edges.discard()
+        return added
+
+    def _write_children(self, table: Table, offered: DataFrame, owners: Saved, owner_column: str) -> Saved:
         self.before_write(table)
-        rows = absent_rows(table, offered, self.draft.read(table), self.draft.last_id(table))
+        stored = self.draft.read_matching(table, table.term_refs[0], owners, owner_column)
+        rows = absent_rows(table, offered, stored, self.draft.last_id(table))
         return self.draft.append(table, rows, **_row_rules(table))
 
-    def _check(self, written: dict[Table, Saved]) -> None:
+    def _terms_to_check(self, written: Saved) -> DataFrame:
+        """A full load vouches for the keys of all terms, any other for the terms that hold an IRI it wrote."""
+        if self.run.execution_mode == "full":
+            return self.draft.read(TERMS)
+        iris = written.rows.select("iri").distinct()
+        return lookup(self.draft.read_matching(TERMS, "iri", written), iris, "iri", "left_semi")
+
+    def _check(self, written: dict[Table, Saved], linked_terms: DataFrame, term_repeats: dict[str, int]) -> None:
         """Raise if the run broke a rule. Orphans that were stored before it are not its fault."""
-        terms = self.draft.read(TERMS)
         added = {table: written[table].rows for table in CHILD_TABLES}
-        repeats, dangling = concurrently(
+        known = linked_terms.select("id").union(written[TERMS].rows.select("id"))
+        child_repeats, dangling = concurrently(
             self.draft.spark,
-            lambda: key_repeats({TERMS: terms, **added}).collect(),
-            lambda: terms_pointed_to(added).join(terms, "id", "left_anti").count(),
+            lambda: _repeated_keys(added),
+            lambda: terms_pointed_to(added).join(known, "id", "left_anti").count(),
         )
-        findings = {f"{key.table_name}.{key.key_columns}_not_unique": key.repeated_keys for key in repeats}
-        findings["links_to_missing_terms"] = dangling
+        findings = {**term_repeats, **child_repeats, "links_to_missing_terms": dangling}
         for table, saved in written.items():
             findings |= {f"{table.name}.{rule}": saved.figures[rule] for rule in _row_rules(table)}
         if any(findings.values()):
             raise BrokenRulesError("; ".join(f"{rule}: {count}" for rule, count in findings.items() if count))
 
 
+def _repeated_keys(tables: dict[Table, DataFrame]) -> dict[str, int]:
+    """For each unique key of the tables, by the name of its rule, how many values repeat."""
+    keys = key_repeats(tables).collect()
+    return {f"{key.table_name}.{key.key_columns}_not_unique": key.repeated_keys for key in keys}
+
+
 def _row_rules(table: Table) -> dict[str, str]:
     """Aggregates that count, during a write, the rows with a missing or overlong value."""
     # An overlong id that is already stored does not keep its term from being updated.

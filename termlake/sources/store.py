@@ -66,16 +66,16 @@ class Snapshot:
         """A table's rows. One that was never written is empty."""
         return self._combine(table, self._parts(table))
 
-    def read_matching(self, table: Table, column: str, batch: Saved, batch_column: str | None = None) -> DataFrame:
-        """At least those rows of a table that can join a batch on a column.
+    def read_matching(self, table: Table, column: str, batch: Saved, *batch_columns: str) -> DataFrame:
+        """At least those rows of a table whose ``column`` can join a batch, by default on its column of that name.
 
         For a batch that is small, and far smaller than the table, the other rows are dropped as they
         are read and never shuffled. For any other batch this is the whole table.
         """
-        rows = self.read(table)
-        if batch.count > min(MAX_BROADCAST_ROWS, _row_count(self._parts(table)) * SMALL_BATCH_SHARE):
+        rows, wanted = self.read(table), batch_columns or [column]
+        if batch.count * len(wanted) > min(MAX_BROADCAST_ROWS, _row_count(self._parts(table)) * SMALL_BATCH_SHARE):
             return rows
-        hashes = batch.rows.select(F.xxhash64(batch_column or column).alias("wanted_hash"))
+        hashes = batch.rows.select(F.explode(F.array(*map(F.xxhash64, wanted))).alias("wanted_hash"))
         return rows.join(F.broadcast(hashes), F.xxhash64(column) == F.col("wanted_hash"), "left_semi")
 
     def catalog(self) -> Catalog:

@@ -7,11 +7,13 @@ import pytest
 from termlake.operators.reports import with_child_lists
 from termlake.plans import drills
 from termlake.plans.load import load
+from termlake.queries import loads, loads_sql
 from termlake.schema import CATALOG_TABLES, EDGES, FEED_PAGES, PARENT_DOCS, RUNS, STORED_TABLES, SYNONYMS, TERMS, XREFS
-from termlake.sources.store import Store
+from termlake.sources.store import Draft, Store
 from termlake.sources.tables import Tables
+from tests.awkward import AwkwardData
 from tests.building import STORED_AT, entry, iri_of, listing, page, parent_doc, term, write_tables
-from tests.comparing import bag
+from tests.comparing import assert_matches_sql, bag
 
 NOW = datetime(2025, 3, 1)
 
@@ -127,6 +129,40 @@ def test_an_interrupt_is_logged_and_publishes_nothing(setup):
     assert contents(store.current()) == contents(before)
 
 
+def test_a_killed_run_is_closed_by_the_next_one(setup, monkeypatch):
+    def die(_):
+        monkeypatch.setattr(Draft, "publish", die)
+        raise SystemExit
+
+    store, landing = setup(entry("T:2"))
+    with pytest.raises(SystemExit):
+        load(store, landing, "full", before_write=die)
+    monkeypatch.undo()
+    assert [run.status for run in new_runs(store)] == ["running"]
+    load(store, landing, "full")
+    assert bag(store.current().read(RUNS).select("execution_id", "status", "error_message")) == bag(
+        [(7, "running", None), (8, "failed", "still open when run 9 began"), (9, "success", None)]
+    )
+
+
+@pytest.fixture
+def huge_store(monkeypatch):
+    """Make every load count as small beside its tables."""
+    monkeypatch.setattr("termlake.sources.store.SMALL_BATCH_SHARE", 1000)
+
+
+def test_a_small_load_finds_all_that_it_needs_in_a_huge_store(spark, tmp_path, huge_store):
+    data_dir = write_tables(tmp_path, AwkwardData(seed=1).tables())
+    result = loads.load_incremental(spark, data_dir)
+    assert not result.where("outcome = 'updated'").isEmpty()
+    assert_matches_sql(result, loads_sql.LOAD_INCREMENTAL_SQL, data_dir)
+
+
+def test_a_small_load_may_not_take_the_iri_of_a_term_that_it_does_not_write(setup, huge_store):
+    store, landing = setup(entry("T:3", iri=iri_of("T:1")))
+    assert load(store, landing, "incremental").run.error_message == "terms.iri_not_unique: 1"
+
+
 def test_a_restart_brings_the_edges_that_the_stopped_run_missed(setup):
     store, landing = setup(entry("T:2", annotation=mesh("D1")))
     published = drills.stop_and_restart(store, landing, NOW)
