@@ -60,7 +60,9 @@ def first_href(value: Column) -> Column:
     """The link in a variant that holds a URL, an ``{"href": url}`` object or a list of such objects."""
     single = F.coalesce(value.try_cast("struct<href:string>"), F.struct(value.try_cast("string").alias("href")))
     links = F.coalesce(value.try_cast("array<struct<href:string>>"), F.array(single))
-    return F.get(F.filter(links["href"], lambda href: href != ""), 0)
+    any_shape = F.get(F.array_remove(F.array_compact(links["href"]), ""), 0)
+    # Nearly every link is an object, which is spared the casts above.
+    return F.nullif(F.coalesce(F.try_variant_get(value, "$.href", "string"), any_shape), F.lit(""))
 
 
 def json_type(value: Column) -> Column:

@@ -20,8 +20,14 @@ WHITE_SPACE = "".join(chr(point) for first, last in _WHITE_SPACE_RANGES for poin
 
 
 def strip(text: Column | str) -> Column:
-    """The text without white space at its ends. Spark's ``trim`` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without white space at its ends. Spark's ``trim`` removes plain spaces only.
+
+    ``btrim`` walks through the whole text, so the usual one, with visible ASCII at both ends, bypasses it.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    unpadded = text.between("!", "~") & last_byte.between("!", "~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: Column | str) -> Column:

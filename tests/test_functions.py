@@ -30,6 +30,12 @@ def test_strip_keeps_inner_and_zero_width_space(spark):
     check(spark, "string", text.is_blank, [(None, True), ("", True), (text.WHITE_SPACE, True), (zero_width, False)])
 
 
+def test_strip_agrees_with_python_whatever_stands_at_the_ends(spark):
+    ends = ["", "!", "~", "a", "\x00", "\x7f", "à", "𝔸", *text.WHITE_SPACE]
+    values = [f"{first}{middle}{last}" for first in ends for middle in ("", "x y") for last in ends]
+    check(spark, "string", text.strip, [(value, value.strip()) for value in values])
+
+
 def test_vocabulary_and_words(spark):
     check(spark, "string", text.vocabulary_of, [("CORE:1:2", "core"), ("Bare", "bare"), (":1", "")])
     check(spark, "string", terms.label_words, [("obsolete_β-Cell, type 2", ["β", "cell", "type", "2"]), ("--", [])])
