@@ -13,6 +13,7 @@ import signal
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,7 @@ from termlake.sources import postgres
 from termlake.sources.backup import back_up, restore
 from termlake.sources.http import Client
 from termlake.sources.store import Store
-from termlake.sources.tables import Tables
+from termlake.sources.tables import FILES_PER_BATCH, Tables
 from termlake.streaming import deliveries, monitors
 from termlake.streaming.ingest import page_ingest
 from termlake.streaming.job import StreamJob
@@ -37,17 +38,18 @@ log = logging.getLogger("termlake")
 
 LOG_LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR")
 
-STREAM_JOBS: dict[str, Callable[[Store, Tables], StreamJob]] = {
-    "page_ingest": lambda store, landing: page_ingest(store, landing.parent_docs, landing.stream(schema.FEED_PAGES)),
-    "terms_upsert": lambda store, landing: deliveries.terms_upsert(landing.stream(schema.RECORDS)),
-    "pending_edges": lambda store, landing: deliveries.pending_edges(
-        store.current().read(schema.TERMS), landing.stream(schema.RECORDS)
+# Each job is made from the store, the landing folder and a function that opens a landed table as a stream.
+STREAM_JOBS: dict[str, Callable[[Store, Tables, Callable[[schema.Table], DataFrame]], StreamJob]] = {
+    "page_ingest": lambda store, landing, stream: page_ingest(store, landing.parent_docs, stream(schema.FEED_PAGES)),
+    "terms_upsert": lambda store, landing, stream: deliveries.terms_upsert(stream(schema.RECORDS)),
+    "pending_edges": lambda store, landing, stream: deliveries.pending_edges(
+        store.current().read(schema.TERMS), stream(schema.RECORDS)
     ),
-    "feed_progress": lambda store, landing: monitors.feed_progress(landing.stream(schema.FEED_PAGES)),
-    "fetch_health": lambda store, landing: monitors.fetch_health(
-        landing.stream(schema.FEED_PAGES), landing.stream(schema.PARENT_DOCS)
+    "feed_progress": lambda store, landing, stream: monitors.feed_progress(stream(schema.FEED_PAGES)),
+    "fetch_health": lambda store, landing, stream: monitors.fetch_health(
+        stream(schema.FEED_PAGES), stream(schema.PARENT_DOCS)
     ),
-    "overdue_runs": lambda store, landing: monitors.overdue_runs(landing.stream(schema.RUN_EVENTS)),
+    "overdue_runs": lambda store, landing, stream: monitors.overdue_runs(stream(schema.RUN_EVENTS)),
 }
 
 
@@ -75,8 +77,9 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on a landing folder."""
-    store = Store(spark, options.store)
-    STREAM_JOBS[options.job](store, Tables(spark, options.landing)).start(store, options.every).awaitTermination()
+    store, landing = Store(spark, options.store), Tables(spark, options.landing)
+    job = STREAM_JOBS[options.job](store, landing, partial(landing.stream, files_per_batch=options.batch_files))
+    job.start(store, options.every).awaitTermination()
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -189,6 +192,7 @@ _OPTIONS = {
     "delay": {"type": float, "default": Client.delay, "help": "seconds of rest after each request (%(default)s)"},
     "connections": {"type": _count, "default": Client.connections, "help": "most requests at one time (%(default)s)"},
     "every": {"help": "keep running, with a batch this often, such as '1 minute'; by default, catch up and stop"},
+    "batch-files": {"type": _count, "default": FILES_PER_BATCH, "help": "most landed files per batch (%(default)s)"},
     "where": {"help": "an SQL condition on the terms; by default, the retired terms"},
     "since": {"type": _count, "required": True, "help": "the number of a version, as in the store's versions folder"},
     "output": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -216,7 +220,7 @@ def build_parser(environ: Mapping[str, str]) -> argparse.ArgumentParser:
     command("sync", _sync, *for_crawling)
     command("crawl", _crawl, *for_crawling)
     command("load", _load, *for_loading)
-    command("stream", _stream, "landing", "store", "every").add_argument("job", choices=STREAM_JOBS)
+    command("stream", _stream, "landing", "store", "every", "batch-files").add_argument("job", choices=STREAM_JOBS)
     command("import", _import, "data", "store")
     command("delete", _delete, "store", "where")
     command("prune", _prune, "store", "landing")

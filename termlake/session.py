@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A batch then saves only what it changed in that state, instead of a snapshot of it.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every column expression costs more than a small job does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load or a micro-batch generates more classes than the default cache of 100 holds.

@@ -22,6 +22,11 @@ class Folder:
     def _locate(self, name: str):
         return self._path_class(self / name)
 
+    @property
+    def is_local(self) -> bool:
+        """Whether the folder lies on this machine's own disk."""
+        return self._fs.getUri().getScheme() == "file"
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 

@@ -9,6 +9,7 @@ from termlake.sources import copy_text
 from termlake.sources.store import Store
 
 COPY_SUFFIX = "copy"
+FILES_PER_BATCH = 1000
 
 _FORMAT_BY_SUFFIX = {"parquet": "parquet", "jsonl": "json", COPY_SUFFIX: "text"}
 
@@ -64,7 +65,7 @@ class Tables:
             return self._snapshot.read(table)
         return read_files(self.spark, self.path_of(table), table.ddl)
 
-    def stream(self, table: Table, files_per_batch: int = 1000) -> DataFrame:
+    def stream(self, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The rows of the files in a table's folder and its subfolders, as they appear."""
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         return _load(reader, self.path_of(table), table.ddl)

@@ -1,6 +1,6 @@
 """Apply each micro-batch of a stream to a store exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from threading import Lock
@@ -11,21 +11,31 @@ from pyspark.sql.streaming import StreamingQuery
 from termlake.sources.store import Draft, Store
 from termlake.workspace import Saved, save, temporary_folder
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 _starting = Lock()
 
 
-@contextmanager
-def _state_sized_for(spark: SparkSession) -> Iterator[None]:
-    """On a single machine where nobody chose a number of partitions, give a stream one per core.
+def _single_machine_defaults(store: Store) -> dict[str, str | int]:
+    """Settings that spare a stream on a single machine most of its fixed cost per batch.
 
-    Partitions of state are never merged, so each of Spark's default 200 would write files in every batch.
+    Partitions of state are never merged, so each of Spark's default 200 would write files. And on
+    a local disk, the default way of writing them starts several processes for every file.
     """
-    context = spark.sparkContext
+    context = store.spark.sparkContext
+    if not context.master.startswith("local"):
+        return {}
+    on_disk = {"spark.sql.streaming.checkpointFileManagerClass": _PLAIN_FILE_MANAGER} if store.folder.is_local else {}
+    return {"spark.sql.shuffle.partitions": context.defaultParallelism, **on_disk}
+
+
+@contextmanager
+def _defaults_applied(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """Set, for as long as a stream takes to start and copy them, the settings that nobody has chosen."""
     with _starting, ExitStack() as afterwards:
-        if context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
-            spark.conf.set(_PARTITIONS, context.defaultParallelism)
-            afterwards.callback(spark.conf.unset, _PARTITIONS)
+        for name, value in defaults.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                afterwards.callback(spark.conf.unset, name)
         yield
 
 
@@ -55,7 +65,7 @@ class StreamJob:
             .foreachBatch(lambda batch, batch_id: self._commit(store, batch, batch_id))
             .trigger(**trigger)
         )
-        with _state_sized_for(store.spark):
+        with _defaults_applied(store.spark, _single_machine_defaults(store)):
             return writer.start()
 
     def catch_up(self, store: Store) -> None:

@@ -63,7 +63,7 @@ def test_a_store_is_imported_maintained_backed_up_and_queried(spark, termlake, t
         ("prune",),
         ("diff", "--since", 2, "--output", tmp_path / "pruned"),
         ("purge",),
-        ("stream", "overdue_runs"),
+        ("stream", "overdue_runs", "--batch-files", 1),
         ("backup", "--backup", tmp_path / "backup"),
         ("restore", "--backup", tmp_path / "backup", "--store", restored),
         ("query", "term_point_profile", "term_id=T:1", "--data", restored, "--output", tmp_path / "profile"),
