@@ -45,6 +45,11 @@ def stripped_set(items: Column | str) -> Column:
     return F.array_distinct(non_empty(F.transform(items, strip)))
 
 
+def visible(text: Column | str) -> Column:
+    """The text without the format characters, such as zero-width spaces, that a reader cannot see."""
+    return F.regexp_replace(text, r"\p{Cf}", "")
+
+
 def vocabulary_of(term_id: Column | str) -> Column:
     """The vocabulary of a public id: 'core' for 'CORE:0000001'."""
     return F.lower(F.substring_index(term_id, ":", 1))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlake.functions.reshape import stack
+from termlake.functions.text import visible
 from termlake.operators.changes import RECORD_ORDER
 from termlake.operators.cleaning import clean, xref_rows
 from termlake.operators.rules import RECORD_MAX_CHARS
@@ -29,6 +30,23 @@ def iri_conflicts(records: DataFrame, terms: DataFrame) -> DataFrame:
     return lookup(claims, contested, "iri").select("iri", "term_id", "term_count", "is_stored", "record_count")
 
 
+def lookalike_ids(records: DataFrame, terms: DataFrame) -> DataFrame:
+    """The delivered ids that are new only by their case or by invisible characters, with the stored id they mimic.
+
+    A load takes each for a term of its own. That fails the run if it comes with the ``same_iri`` as
+    the stored term, and otherwise doubles that term unnoticed. Of several stored ids the smallest is given.
+    """
+    look = F.lower(visible("term_id")).alias("look")
+    stored = terms.groupBy(look).agg(F.min(F.struct("term_id", "iri")).alias("stored"))
+    claims = clean(records).groupBy("term_id", "iri").agg(F.count_distinct("record_id").alias("records"))
+    unknown = lookup(claims, terms.select("term_id"), "term_id", "left_anti")
+    return (
+        lookup(unknown.select("*", look), stored, "look")
+        .groupBy("term_id", F.col("stored.term_id").alias("stored_term_id"))
+        .agg(F.expr("some(iri = stored.iri) AS same_iri"), F.expr("sum(records) AS record_count"))
+    )
+
+
 def judge_deliveries(records: DataFrame, terms: DataFrame) -> DataFrame:
     """Per delivery, the uniqueness and length rules that merging it alone into the terms would break."""
     cleaned = clean(records)

@@ -1,9 +1,10 @@
 """The run log: applying the messages that open and close runs, and reporting on it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termlake.functions.literals import literal_rows
+from termlake.operators.skew import in_slices
 from termlake.schema import COUNTERS, MODES, RUNS
 
 _ACCEPTABLE = f"(if(kind = 'open', execution_mode IN {MODES}, status IN ('success', 'failed')) IS TRUE)"
@@ -69,3 +70,34 @@ def summarize_runs(runs: DataFrame) -> DataFrame:
         F.expr("max(started_at) AS last_started_at"),
         F.expr("avg(double(CAST(completed_at - started_at AS DECIMAL(24, 6)))) AS mean_seconds"),
     )
+
+
+def overlapping_runs(runs: DataFrame) -> DataFrame:
+    """The runs that began while an earlier one was still going, with that earlier run which ended last.
+
+    A run that was never closed has no known end, and so is in nobody's way. The log is swept slice
+    by slice, and only each slice's last ending is carried on to the later ones.
+    """
+    order = ("started_at", "execution_id")
+    ending = F.expr("if(completed_at IS NULL, NULL, (completed_at, execution_id)) AS ending")
+    sliced = in_slices(runs.select(*order, ending), order)
+
+    def last_ending_before(window: WindowSpec) -> Column:
+        return F.max("ending").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    carried = (
+        sliced.groupBy("slice_no")
+        .agg(F.max("ending").alias("ending"))
+        .select("slice_no", last_ending_before(Window.orderBy("slice_no")).alias("carried"))
+    )
+    return (
+        sliced.join(carried, "slice_no")
+        .withColumn("other", F.greatest("carried", last_ending_before(Window.partitionBy("slice_no").orderBy(*order))))
+        .where("other.completed_at > started_at")
+        .selectExpr(
+            "execution_id",
+            "started_at",
+            "other.execution_id AS other_execution_id",
+            "other.completed_at AS other_completed_at",
+        )
+    )

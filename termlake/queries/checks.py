@@ -69,3 +69,9 @@ def iri_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term ids that compete for one IRI, which makes a load fail."""
     data = Tables(spark, data_dir)
     return conflicts.iri_conflicts(data.records, data.terms)
+
+
+def lookalike_term_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered ids that differ from a stored one only in case or invisible characters, and would pass for new."""
+    data = Tables(spark, data_dir)
+    return conflicts.lookalike_ids(data.records, data.terms)

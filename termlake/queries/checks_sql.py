@@ -105,3 +105,12 @@ SELECT iri, term_id, count(*) OVER (PARTITION BY iri) AS term_count, bool_or(sto
 FROM (SELECT iri, term_id, true AS stored FROM terms UNION ALL SELECT iri, term_id, false FROM records)
 GROUP BY iri, term_id QUALIFY term_count > 1
 """
+
+_LOOK = r"lower(regexp_replace(term_id, '\p{Cf}', '', 'g')) AS look"
+
+LOOKALIKE_TERM_IDS_SQL = f"""{WITH_RECORDS},
+looks AS (SELECT {_LOOK}, min(term_id) AS stored_term_id, min_by(iri, term_id) AS stored_iri FROM terms GROUP BY 1)
+SELECT term_id, stored_term_id, bool_or(iri = stored_iri) AS same_iri, count(*) AS record_count
+FROM (SELECT *, {_LOOK} FROM records ANTI JOIN terms USING (term_id)) JOIN looks USING (look)
+GROUP BY 1, 2
+"""

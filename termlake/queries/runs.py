@@ -35,6 +35,11 @@ def runs_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.summarize_runs(Tables(spark, data_dir).runs)
 
 
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that began before an earlier one had ended. A store takes one writer, so the schedule is too tight."""
+    return runs.overlapping_runs(Tables(spark, data_dir).runs)
+
+
 def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly latency percentiles of page and parent requests, for tuning delays and timeouts."""
     data = Tables(spark, data_dir)

@@ -36,3 +36,10 @@ SELECT status, execution_mode, count(*) AS run_count,
     max(started_at) AS last_started_at, avg(epoch_us(completed_at) - epoch_us(started_at)) / 1e6 AS mean_seconds
 FROM load_runs GROUP BY 1, 2
 """
+
+OVERLAPPING_RUNS_SQL = """
+SELECT r.execution_id, r.started_at, o.execution_id AS other_execution_id, o.completed_at AS other_completed_at
+FROM load_runs r JOIN load_runs o ON o.started_at <= r.started_at AND r.started_at < o.completed_at
+WHERE o.started_at < r.started_at OR o.execution_id < r.execution_id
+QUALIFY row_number() OVER (PARTITION BY r.execution_id ORDER BY o.completed_at DESC, o.execution_id DESC) = 1
+"""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from termlake.operators.changes import version_history
 from termlake.operators.merge import ID_LANES, with_new_ids
 from termlake.operators.reports import paged_terms
+from termlake.operators.runs import overlapping_runs
 from termlake.operators.skew import in_slices, lookup
-from termlake.schema import RECORDS
+from termlake.schema import RECORDS, RUNS
 from termlake.session import SKEW_SETTINGS, warn_if_skew_goes_unnoticed
-from tests.building import frame, record
+from tests.building import at, frame, record
 from tests.comparing import bag
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -99,6 +100,13 @@ def test_versions_run_on_across_slices(spark):
     assert bag(version_history(frame(spark, RECORDS, shuffled)).drop("content_hash")) == bag(expected)
 
 
+def test_a_long_run_overlaps_others_across_slices(spark):
+    back_to_back = [(n, at(n), at(n + 1)) for n in range(2, 400)]
+    runs = frame(spark, RUNS, [(0, at(0), None), (1, at(1), at(300)), *back_to_back, (400, at(350), None)])
+    expected = [*((n, at(n), 1, at(300)) for n in range(2, 300)), (400, at(350), 350, at(351))]
+    assert bag(overlapping_runs(runs)) == bag(expected)
+
+
 def test_new_ids_are_distinct_close_together_and_independent_of_partitioning(spark):
     keys = spark.range(200_000).selectExpr("string(id) AS key")
     first, second = (with_new_ids(keys.repartition(n), ["key"], 2**40) for n in (1, 7))
