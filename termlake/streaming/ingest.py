@@ -8,7 +8,6 @@ IRI, and which parent IRIs each term has named.
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termlake.functions.literals import utc_now
 from termlake.functions.responses import answer_fields
