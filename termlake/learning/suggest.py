@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from termlake.functions.terms import label_words
 from termlake.functions.text import vocabulary_of, words
 from termlake.learning.classify import Predictions
-from termlake.learning.voting import contenders, rank_answers
+from termlake.learning.clues import rank_answers
 from termlake.operators.hierarchy import upward_links, with_public_ids
+from termlake.operators.mentions import find_names
 from termlake.operators.reports import term_names
 from termlake.operators.skew import lookup
 from termlake.schema import Catalog
@@ -21,63 +22,86 @@ HOLD_OUT_EVERY = 10
 # Thesaurus ids that are less likely than this to be right are not worth a curator's time.
 MIN_CONFIDENCE = 0.02
 
+# From here on, a proposal is more likely right than wrong.
+CONFIDENT = 0.5
+
 _HELD_OUT = f"id % {HOLD_OUT_EVERY} = 0"
 
 
-def _key(kind: str, *values: Column | str, strength: Column | int = 0) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), F.xxhash64(*values).alias("key"), F.lit(strength).alias("strength"))
+def _key(kind: str, *values: Column | str) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), F.xxhash64(*values).alias("key"))
+
 
+def _ending(name: str = "name") -> Column:
+    return F.substring_index(name, " ", -2)
 
-def _ending() -> tuple[str, Column]:
-    """A term's vocabulary and the last two words of its ``name``."""
-    return "vocabulary", F.slice(F.reverse("name"), 1, 2)
+
+def _name_keys(name: str) -> list[Column]:
+    return [_key("named_at_home", "vocabulary", name), _key("named", name)]
 
 
 def _peer_keys() -> list[Column]:
-    return [_key("peer_ending", *_ending()), _key("peer_vocabulary", "vocabulary"), _key("any_term", F.lit(0))]
+    by_ending = _key("peer_ending", "vocabulary", _ending())
+    return [by_ending, _key("peer_vocabulary", "vocabulary"), _key("any_term", F.lit(0))]
+
+
+def _offers_of_holders(holders: DataFrame, known: DataFrame) -> DataFrame:
+    """Each answer of the known terms that hold a key, with the share of them that have it."""
+    held = lookup(holders, known, "id")
+    support = held.groupBy("kind", "key").agg(F.count_distinct("id").alias("support"))
+    counted = lookup(held.groupBy("kind", "key", "answer").count(), support, ["kind", "key"])
+    return counted.selectExpr("kind", "key", "answer", "count / support AS share", "support")
 
 
 class ParentEvidence:
     """What points to a term's parent.
 
-    A parent's label often is the tail of its child's label, is mentioned in the child's description
-    or ends in the same words. Failing that, the best guesses are the parents of its peers: the terms
-    with the same ending, those of the same vocabulary, or just any.
+    A term often names its parent: the parent's whole label is the tail of its own, or stands in its
+    description. A parent's label also tends to end in the same words. Of several terms that fit, those
+    with more children are likelier. Other guesses are the parents of the term's peers: the terms with the
+    same ending, those of the same vocabulary, or just any.
     """
 
-    kinds = ("label_tail", "mentioned", "same_ending", "peer_ending", "peer_vocabulary", "any_term")
     calibrate_every = 10
 
+    # A term without children counts as this much of a parent.
+    _CHILDLESS = 0.125
+
     def __init__(self, terms: DataFrame):
-        self._terms = terms.withColumns({"vocabulary": vocabulary_of("term_id"), "name": label_words("label")})
-        self._names = materialize(self._terms.select("id", "term_id", "vocabulary", "name"))
+        self._texts = terms.select("id", words("description").alias("words"))
+        labels = terms.select("id", "term_id", vocabulary_of("term_id").alias("vocabulary"), "label")
+        labels = labels.withColumn("words", label_words("label")).withColumn("name", F.array_join("words", " "))
+        self._labels = materialize(labels.drop("label"))
 
     def clues(self, asking: DataFrame) -> DataFrame:
-        tails = F.transform(
-            "name", lambda _, n: _key("label_tail", F.slice("name", n + 2, F.size("name")), strength=-n)
+        asked = self._labels.join(asking, "id")
+        texts = self._texts.join(asking, "id").selectExpr("(id, false AS is_label) AS text_id", "words")
+        found = find_names(texts.union(asked.selectExpr("(id, true AS is_label)", "words")), self._labels)
+        matches = found.selectExpr("text_id.*", "word_pos", "name AS other", "outermost").join(asked, "id")
+        traits = (
+            F.expr("min(if(is_label AND endswith(name, ' ' || other), least(word_pos, 3), NULL)) AS tail_from"),
+            F.expr("max(if(is_label, NULL, outermost)) AS mentioned_alone"),
+            F.some(_ending() == _ending("other")).alias("same_ending"),
+            F.expr("some(name = other) AS same_label"),
+        )
+        naming = matches.groupBy("id", "term_id", "vocabulary", "other").agg(F.to_json(F.struct(*traits)).alias("how"))
+        others = F.array(_key("same_ending", "vocabulary", _ending()), *_peer_keys())
+        return asked.select("id", "term_id", F.inline(others), F.lit("").alias("strength")).union(
+            naming.select("id", "term_id", F.inline(F.array(*_name_keys("other"))), "how")
         )
-        mentions = F.transform("text", lambda word, n: _key("mentioned", word, F.get("text", n + 1)))
-        others = F.array(_key("same_ending", *_ending()), *_peer_keys())
-        texts = self._terms.join(asking, "id").withColumn("text", words(F.coalesce("description", F.lit(""))))
-        return texts.select("id", "term_id", F.inline(F.concat(tails, mentions, others)))
 
     def offers(self, known: DataFrame) -> DataFrame:
-        # A mention is recognised by its first two words, and the longest label that fits goes first.
-        own_keys = F.array(
-            _key("label_tail", "name", strength=F.col("children")),
-            _key("mentioned", F.slice("name", 1, 2), strength=F.size("name")),
-            _key("same_ending", *_ending(), strength=F.col("children")),
+        own_keys = F.array(_key("same_ending", "vocabulary", _ending()), *_name_keys("name"))
+        fitting = (
+            self._labels.where("name <> ''")
+            .withColumnRenamed("term_id", "answer")
+            .join(known.groupBy("answer").count(), "answer", "left")
+            .select(F.inline(own_keys), "answer", F.expr("coalesce(count, 0) AS children"))
         )
-        children = known.groupBy(F.col("answer").alias("term_id")).agg(F.count("*").alias("children"))
-        by_label = (
-            self._names.where("size(name) > 0")
-            .join(children, "term_id", "left")
-            .fillna(0, "children")
-            .select(F.inline(own_keys).alias("kind", "key", "support"), F.col("term_id").alias("answer"))
-        )
-        peer_keys = self._names.select("id", F.inline(F.array(*_peer_keys())))
-        by_peers = lookup(known, peer_keys, "id").groupBy("kind", "key", "answer").agg(F.count("*").alias("support"))
-        return by_label.unionByName(by_peers)
+        totals = fitting.groupBy("kind", "key").agg(F.sum("children").alias("support"), F.count("*").alias("terms"))
+        share = (F.col("children") + self._CHILDLESS) / (F.col("support") + self._CHILDLESS * F.col("terms"))
+        by_label = lookup(fitting, totals, ["kind", "key"]).select("kind", "key", "answer", share, "support")
+        return _offers_of_holders(self._labels.select("id", F.inline(F.array(*_peer_keys()))), known).union(by_label)
 
 
 class XrefEvidence:
@@ -87,8 +111,6 @@ class XrefEvidence:
     one's label is the other's synonym (an alias), and from its parents, children and siblings.
     """
 
-    kinds = ("label", "synonym", "alias", "description", "parent", "child", "sibling")
-
     # Few terms are mapped and few of those have strong evidence, so calibration needs a large share.
     calibrate_every = 3
 
@@ -113,12 +135,8 @@ class XrefEvidence:
         return looking.selectExpr("id", "term_id", "kind", "key", "0 AS strength")
 
     def offers(self, known: DataFrame) -> DataFrame:
-        # An id's support is its use in the whole catalogue. So a key's contenders are among those of
-        # its terms, and a term with many names and many ids need not multiply the two.
-        usage = known.groupBy("answer").agg(F.count("*").alias("support"))
-        own = contenders(lookup(known, usage, "answer"), "id")
-        findable = lookup(self._relations.where("own_key IS NOT NULL"), own, "id")
-        return findable.selectExpr("kind", "own_key AS key", "answer", "support").distinct()
+        holders = self._relations.where("own_key IS NOT NULL").selectExpr("id", "kind", "own_key AS key")
+        return _offers_of_holders(holders.distinct(), known)
 
 
 def _wanted(terms: DataFrame, answers: DataFrame) -> DataFrame:
@@ -161,26 +179,41 @@ def suggest_xrefs(catalog: Catalog, min_confidence: float = MIN_CONFIDENCE) -> P
     """Up to three thesaurus ids for each unmapped or held-out term, for curators to review.
 
     Each row names its ``evidence`` and has a ``confidence``: about how often such evidence has been
-    right among the mapped terms. A term without good enough evidence gives no row.
+    right among the mapped terms. Those that are more likely right than wrong are marked ``confident``.
+    A term without good enough evidence gives no row, and the quality figures count those terms.
     """
     terms = catalog.terms
     mapped = lookup(catalog.xrefs.selectExpr("term_id AS id", "mesh_id AS answer"), terms.select("id"), "id")
     answers, evidence = concurrently(terms.sparkSession, lambda: materialize(mapped), lambda: XrefEvidence(catalog))
     wanted = _wanted(terms, answers)
-    ranked = rank_answers(evidence, answers.where(f"NOT {_HELD_OUT}"), wanted, SUGGESTIONS)
-    proposed = materialize(ranked.where(F.col("confidence") >= min_confidence))
+    ranked = materialize(rank_answers(evidence, answers.where(f"NOT {_HELD_OUT}"), wanted, SUGGESTIONS))
+    confidence = F.col("confidence")
+    proposed = ranked.where(confidence >= min_confidence).withColumn("confident", confidence > CONFIDENT)
     rows = wanted.join(proposed, "id").selectExpr(
-        "term_id", "place AS rank_no", "answer AS mesh_id", "confidence", "evidence", "label", "held_out"
+        "term_id", "place AS rank_no", "answer AS mesh_id", "confidence", "confident", "evidence", "label", "held_out"
     )
-    scored, confident = concurrently(
-        terms.sparkSession, lambda: _scored(rows, proposed, answers), lambda: _confident_share(proposed, answers)
+    scored, confident, left_out = concurrently(
+        terms.sparkSession,
+        lambda: _scored(rows, proposed, answers),
+        lambda: _confident_share(proposed, answers),
+        lambda: _terms_left_out(wanted, ranked, min_confidence),
     )
-    return Predictions(rows, scored.quality | confident)
+    return Predictions(rows, scored.quality | confident | left_out)
 
 
 def _confident_share(proposed: DataFrame, answers: DataFrame) -> dict:
-    """How many proposals for held-out terms are more likely right than wrong, and what share of those is right."""
+    """How many proposals for held-out terms are confident, and what share of those is right."""
     hidden = answers.where(_HELD_OUT).withColumn("hit", F.lit(True))
-    confident = proposed.where("confidence > 0.5").join(hidden.select("id").distinct(), "id")
+    confident = proposed.where("confident").join(hidden.select("id").distinct(), "id")
     figures = ("count(*) AS confident_proposals", "try_divide(count(hit), count(*)) AS confident_precision")
     return confident.join(hidden, ["id", "answer"], "left").selectExpr(*figures).first().asDict()
+
+
+def _terms_left_out(wanted: DataFrame, ranked: DataFrame, min_confidence: float) -> dict:
+    """How many terms get no proposal, because nothing points to an id or because the best one is too unlikely."""
+    figures = wanted.join(ranked.where("place = 1"), "id", "left").select(
+        F.count("*").alias("terms_wanted"),
+        F.count_if(F.isnull("confidence")).alias("terms_without_evidence"),
+        F.count_if(F.col("confidence") < min_confidence).alias("terms_under_min_confidence"),
+    )
+    return figures.first().asDict()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from termlake.learning import classify, suggest
-from termlake.operators import similarity
+from termlake.operators import mentions, similarity
 from termlake.sources.outputs import Outputs
 from termlake.sources.tables import Tables
 
@@ -22,6 +22,13 @@ def similar_label_matches(spark: SparkSession, data_dir: str, threshold: float =
     return similarity.similar_labels(Tables(spark, data_dir).terms, threshold)
 
 
+def term_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where whole labels and synonyms occur in the terms' descriptions, and which terms they name."""
+    data = Tables(spark, data_dir)
+    descriptions = data.terms.selectExpr("term_id AS text_id", "description AS text")
+    return mentions.tag_texts(descriptions, data.terms, data.synonyms).withColumnRenamed("text_id", "term_id")
+
+
 def synonym_type_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whether each untyped synonym is exact, broad, narrow or related, learned from the curated ones."""
     data = Tables(spark, data_dir)

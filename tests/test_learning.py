@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from termlake.learning import classify, naive_bayes, suggest
+from termlake.learning import classify, clues, naive_bayes, suggest
 from termlake.operators.hierarchy import ancestors
 from termlake.queries.proposals import BRANCH_HEADS
 from termlake.schema import EDGES, SYNONYMS, TERMS, XREFS, Catalog
@@ -93,3 +93,26 @@ def test_thesaurus_ids_follow_the_evidence_that_has_proved_right(spark):
     assert result.rows.where("rank_no > 1 AND confidence > 0.1").isEmpty()
     assert result.quality["hit_rate"] == 1 and result.quality["constant_hit_rate"] < 0.1
     assert (result.quality["confident_proposals"], result.quality["confident_precision"]) == (39, 1)
+    left_out = result.quality["terms_without_evidence"] + result.quality["terms_under_min_confidence"]
+    assert left_out == result.quality["terms_wanted"] - result.rows.select("term_id").distinct().count() > 0
+    assert all(row.confident for row in best)
+
+
+def test_parents_are_found_by_their_whole_labels(spark):
+    taught = [(term(n, label=f"kind{n} a b"), term(n + 1, description=f"Of kind{n} a b.")) for n in range(100, 500, 2)]
+    decoys = [term(20 + n, label=f"red blood cell variant{n}") for n in range(10)]
+    parents = [term(1, label="Red blood cell"), term(2, label="Organ")]
+    orphans = [term(11, description="Some red blood cell, at rest."), term(12, description="An organ that pumps.")]
+    terms = frame(spark, TERMS, [*(row for pair in taught for row in pair), *decoys, *parents, *orphans])
+    edges = frame(spark, EDGES, [(n, child["id"], parent["id"]) for n, (parent, child) in enumerate(taught)])
+    suggested = {row.term_id: row.suggestions for row in suggest.suggest_parents(terms, edges).rows.collect()}
+    assert (suggested["T:11"][0], suggested["T:12"][0]) == ("T:1", "T:2")
+
+
+def test_joining_only_the_contenders_gives_the_same_ranking_as_joining_all_offers(sample, monkeypatch):
+    def rankings():
+        return bag(suggest.suggest_parents(sample.terms, sample.edges).rows), bag(suggest.suggest_xrefs(sample).rows)
+
+    from_contenders = rankings()
+    monkeypatch.setattr(clues, "_contenders", lambda offers, count: offers)
+    assert rankings() == from_contenders
