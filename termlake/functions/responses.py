@@ -1,5 +1,7 @@
 """Rules for the body of one response, and for the fields that arrive in more than one JSON shape."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,15 +11,26 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A field name that no body can know, and so none can forge.
+_SEAL = f"seal_{uuid4().hex}"
+
 
-def _read_in_envelope(text: Column | str, ddl: str) -> Column:
-    """The objects in a text as ``values``, and whether reading was ``closed`` or found it ``corrupt``.
+def _sole_object(text: Column | str, ddl: str) -> Column:
+    """The given fields of a text that is exactly one JSON object in which they have those types; otherwise null.
 
-    Spark's JSON readers stop after the first value and ignore what follows it. Inside an envelope,
-    any such rest breaks the syntax.
+    Spark's JSON readers stop after the first value and ignore what follows it. So the text is read as the
+    first item of a list, followed by a seal. Only after one whole value is that seal the list's second item.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"values array<struct<{ddl}>>, closed boolean, corrupt string", _STRICT_JSON)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    item = f"{_SEAL} boolean, {ddl}".removesuffix(", ")
+
+    def opened(read: Column) -> Column:
+        first, second = F.get(read[_SEAL], 0), F.get(read[_SEAL], 1)
+        return F.when(read["corrupt"].isNull() & second[_SEAL], first.dropFields(_SEAL) if ddl else first)
+
+    # Passing the parsed text through a lambda keeps Spark from parsing it anew for each use.
+    parsed = F.from_json(envelope, f"{_SEAL} array<struct<{item}>>, corrupt string", _STRICT_JSON)
+    return F.transform(F.array(parsed), opened)[0]
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -25,7 +38,7 @@ def is_json_object(text: Column | str) -> Column:
 
     The object is read without fields, which checks every token and builds nothing.
     """
-    return F.to_json(_read_in_envelope(text, "")).eqNullSafe('{"values":[{}],"closed":true}')
+    return _sole_object(text, "").isNotNull()
 
 
 def is_answer() -> Column:
@@ -39,13 +52,7 @@ def answer_fields(ddl: str) -> Column:
     A good body is checked and read in the same pass. Any other is looked at again, because it may
     be a complete object in which a field merely has an unexpected type.
     """
-
-    def sole_object(read: Column) -> Column:
-        sound = read["closed"] & read["corrupt"].isNull() & (F.size(read["values"]) == 1)
-        return F.when(sound, F.get(read["values"], 0))
-
-    # Passing the parsed body through a lambda keeps Spark from parsing it anew for each use.
-    at_once = F.transform(F.array(_read_in_envelope("body", ddl)), sole_object)[0]
+    at_once = _sole_object("body", ddl)
     on_second_look = F.when(is_json_object("body"), F.from_json("body", ddl))
     return F.when(F.col("status") == 200, F.coalesce(at_once, on_second_look))
 

@@ -6,6 +6,7 @@ import pytest
 
 from termlake.operators import feed
 from termlake.operators.feed import Feeds
+from termlake.operators.parents import settle_documents
 from termlake.schema import FEED_PAGES
 from tests.building import entry, frame, listing, page
 from tests.comparing import bag
@@ -97,3 +98,13 @@ def test_a_drifted_field_is_reported_and_does_not_fail_its_page(spark):
     ]
     assert [shapes[shape] for shape in seen] == [1] * len(seen)
     assert bag(Feeds(requests).entries().select("obo_id")) == bag([("A:1",), ("A:2",)])
+
+
+@pytest.mark.parametrize("tail", ['],"x":[1', '],"closed":true} <html>'])
+def test_a_good_attempt_beats_an_earlier_body_with_a_tail(spark, tail):
+    # The damaged bodies are made up for the test.
+    bodies = [listing([{"iri": "early"}]) + tail, listing([{"iri": "late"}])]
+    pages = frame(spark, FEED_PAGES, [page(0, bodies[0]), page(1, bodies[0]), page(1, bodies[1], attempt=2)])
+    assert bag(feed.page_states(pages).select("page_state", "used_attempt")) == bag([("failed", None), ("ok", 2)])
+    documents = settle_documents(pages.withColumn("url", pages.page_no.cast("string")))
+    assert bag(documents.select("url", "parent_refs")) == bag([("0", None), ("1", ["late"])])

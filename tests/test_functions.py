@@ -1,8 +1,10 @@
 """Single-value rules, against hand-checked cases and plain Python. Malformed texts are made up for the tests."""
 
+import json
 import sys
 from datetime import datetime
 from hashlib import sha256
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -81,13 +83,37 @@ def test_only_one_whole_json_object_is_readable(spark):
     cut_off = ["", "{", '{"a": [1', '{"a": "b', '{"a": {"b": 1}']
     others = [None, "null", "1", "[{}]", "<html>", "{} x", "{}{}", "{},{}", "{}}", "{}]", "{'a': 1}", '{"a": 1,}']
     bad_tokens = ['{"a": NaN}', '{"a": 01}', '{"a": "\\q"}', '{"a": "\t"}', '{"a": {"b": [1,,2]}}']
-    cases = [(body, body in good) for body in good + cut_off + others + bad_tokens]
+    tails = ['{}],"x":[1', '{}],"closed":true} <html>', "{}]}", "{},{}]}", '{},{"a":"', '{}],"values":[{}']
+    cases = [(body, body in good) for body in good + cut_off + others + bad_tokens + tails]
     check(spark, "string", responses.is_json_object, cases)
     requests = frame(spark, "status int, body string", [(200, body) for body, _ in cases])
     for ddl in ("a array<int>", "a struct<b:array<int>>", "a variant", "a string", "other int"):
         assert [*map(tuple, requests.select("body", responses.answer_fields(ddl).isNotNull()).collect())] == cases
 
 
+def test_damaged_bodies_are_judged_as_a_strict_parser_does(spark):
+    def is_object(body: str) -> bool:
+        try:
+            return isinstance(json.loads(body, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    random, bodies = Random(0), []
+    pieces = [*'{}[],:"\\ \n\t\f01-.e', "null", "true", "NaN", '"a"', '"a":', "{}", "],", "]}", "\\u00e9", "é", "/**/"]
+    for _ in range(20_000):
+        body = random.choice(["{}", '{"a": [1, {"b": null}], "c": "d"}', '{"a": {"b": [-1.5e3]}}'])
+        for _ in range(random.randint(1, 3)):
+            place = random.choice([len(body), random.randrange(len(body) + 1)])
+            inserted = "".join(random.choices(pieces, k=random.randrange(4)))
+            body = body[:place] + inserted + body[place + random.randrange(2) :]
+        bodies.append(body)
+    expected = list(map(is_object, bodies))
+    assert sum(expected) > 1000
+    requests = frame(spark, "status int, body string", [(200, body) for body in bodies])
+    judged = requests.select(responses.is_answer(), responses.answer_fields("a array<int>").isNotNull()).collect()
+    assert [body for body, good, row in zip(bodies, expected, judged) if row != (good, good)] == []
+
+
 def test_an_answer_keeps_the_fields_beside_one_of_an_unexpected_type(spark):
     bodies = [(200, '{"a": 1, "b": 2}'), (200, '{"a": "one", "b": 2}'), (500, '{"a": 1}'), (None, "{}")]
     answers = frame(spark, "status int, body string", bodies).select(responses.answer_fields("a int, b int"))
