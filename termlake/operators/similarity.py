@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termlake.functions.minhash import trigram_sketch
 from termlake.functions.text import trigrams, vocabulary_of
 from termlake.operators.skew import lookup
-from termlake.workspace import materialize
+from termlake.workspace import materialize, save_scratch
 
 # Long bands keep labels that merely end in the same words from meeting.
 HASHES_PER_BAND = 8
@@ -25,6 +25,10 @@ MISS_RATE = 0.004
 # A signature that more labels share is salted on both sides, so that no task gets all of them.
 LABELS_PER_SALT = 2000
 
+# The terms with one label are paired with others in bundles of about this many, and so many pairs make a task.
+TERMS_PER_BUNDLE = 200
+PAIRS_PER_TASK = 5_000_000
+
 
 def similar_labels(terms: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of terms from different vocabularies whose trigrams have at least this Jaccard similarity."""
@@ -113,14 +117,33 @@ def _verified(candidates: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _pairs_of_terms(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Expand pairs of labels to their terms. Vocabularies are paired first, so copies within one never meet."""
+    """Expand pairs of labels to their terms. Vocabularies are paired first, so copies within one never meet.
+
+    Spark cannot see that a few rows will turn into very many, so the pairs of bundles are spread out beforehand.
+    """
     paired = pairs.selectExpr("explode(array(label_a, label_b)) AS label").distinct()
     members = materialize(lookup(members.select("label", "vocabulary", "term_id"), paired, "label"))
-    presence = members.select("label", "vocabulary").distinct()
+    sizes = members.groupBy("label", "vocabulary").count()
     for side in "ab":
-        pairs = lookup(pairs, presence.toDF(f"label_{side}", f"vocabulary_{side}"), f"label_{side}")
-    pairs = pairs.where("if(label_a = label_b, vocabulary_a < vocabulary_b, vocabulary_a <> vocabulary_b)")
+        pairs = lookup(pairs, sizes.toDF(f"label_{side}", f"vocabulary_{side}", f"count_{side}"), f"label_{side}")
+    groups = save_scratch(
+        pairs.where("if(label_a = label_b, vocabulary_a < vocabulary_b, vocabulary_a <> vocabulary_b)"),
+        pairs="coalesce(sum(double(count_a) * count_b), 0)",
+    )
+    tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, math.ceil(groups.figures["pairs"] / PAIRS_PER_TASK))
+    bundles = (
+        lookup(members, sizes, ["label", "vocabulary"])
+        .groupBy("label", "vocabulary", F.expr(f"pmod(xxhash64(term_id), ceil(count / {TERMS_PER_BUNDLE}))"))
+        .agg(F.collect_list("term_id"))
+    )
+    pairs = groups.rows
     for side in "ab":
-        group = [f"label_{side}", f"vocabulary_{side}"]
-        pairs = lookup(pairs, members.toDF(*group, side), group)
-    return pairs.selectExpr("least(a, b) AS term_id_a", "greatest(a, b) AS term_id_b", "similarity")
+        bundle = [f"label_{side}", f"vocabulary_{side}", f"bundle_{side}"]
+        numbers = f"explode(sequence(0L, ceil(count_{side} / {TERMS_PER_BUNDLE}) - 1)) AS bundle_{side}"
+        pairs = lookup(pairs.selectExpr("*", numbers), bundles.toDF(*bundle, f"terms_{side}"), bundle)
+    return (
+        pairs.repartition(tasks, F.xxhash64("terms_a", "terms_b"))
+        .selectExpr("explode(terms_a) AS a", "terms_b", "similarity")
+        .selectExpr("a", "explode(terms_b) AS b", "similarity")
+        .selectExpr("least(a, b) AS term_id_a", "greatest(a, b) AS term_id_b", "similarity")
+    )

@@ -4,6 +4,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from termlake.operators import similarity
 from termlake.schema import TERMS
@@ -79,3 +80,12 @@ def test_near_copies_within_one_vocabulary_are_never_compared(spark):
 def test_a_threshold_that_signatures_cannot_serve_is_refused(spark):
     with pytest.raises(ValueError):
         similarity.similar_labels(frame(spark, TERMS, []), 0.3)
+
+
+def test_the_pairs_of_a_very_common_label_are_spread_over_many_tasks(spark, settings):
+    terms = frame(spark, TERMS, [term(n, f"{'AB'[n % 2]}:{n}", label="the same label") for n in range(3000)])
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = similarity.similar_labels(terms)
+        per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 1500 * 1500
+    assert max(per_task) <= 2.5 * sum(per_task) / min(spark.sparkContext.defaultParallelism, 8)
