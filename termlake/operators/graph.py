@@ -68,6 +68,62 @@ def _doubled(walks: DataFrame) -> DataFrame:
     return joined.select("src", "dst").distinct()
 
 
+def _lengthened(walks: Scratch, link_count: int) -> Scratch:
+    """The walks of twice the length, if they are few enough, or else the same ones."""
+    return save_scratch(_doubled(walks.rows)) if _doubling_fits(walks.rows, link_count) else walks
+
+
+def paths_from(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """Like ``shortest_paths``, but only from the ``sources`` (a column ``node``), each of which also reaches itself.
+
+    When all distances under some horizon are known, the paths that end within one stride of it, followed
+    by the walks of exactly that stride, give all up to one stride further.
+    """
+    found, walks = concurrently(
+        links.sparkSession,
+        partial(save_scratch, sources.distinct().selectExpr("node AS src", "node AS dst", "0 AS distance")),
+        partial(save_scratch, links.select("src", "dst")),
+    )
+    layers, link_count, horizon, stride = [found], walks.count, 1, 1
+    while found.count and walks.count:
+        known = read_together(layers)
+        leads = known.where(f"distance >= {horizon - stride}").withColumnRenamed("dst", "via")
+        unknown = (
+            lookup(leads, walks.rows.toDF("via", "dst"), "via")
+            .selectExpr("src", "dst", f"distance + {stride} AS distance")
+            .union(known)
+            .groupBy("src", "dst")
+            .agg(F.expr("min(distance) AS distance"))
+            .where(f"distance >= {horizon}")
+        )
+        found, longer = concurrently(
+            links.sparkSession, partial(save_scratch, unknown), partial(_lengthened, walks, link_count)
+        )
+        layers.append(found)
+        horizon += stride
+        if longer is not walks:
+            walks.discard()
+            walks, stride = longer, 2 * stride
+    return read_together(layers)
+
+
+def forest_sums(links: DataFrame, values: DataFrame) -> DataFrame:
+    """Per ``node``, the sums of the other columns of ``values`` over itself and all nodes that reach it.
+
+    The links must form a forest: at most one from each node, and no cycle.
+    """
+    sums = [F.sum(name).alias(name) for name in values.columns if name != "node"]
+    jumps, values = save_scratch(links.select("src", "dst")), values.groupBy("node").agg(*sums)
+    while jumps.count:
+        passed_up = lookup(values, jumps.rows.toDF("node", "dst"), "node").withColumn("node", F.col("dst")).drop("dst")
+        values, jumps = concurrently(
+            links.sparkSession,
+            partial(materialize, values.unionByName(passed_up).groupBy("node").agg(*sums)),
+            partial(save_scratch, _doubled(jumps.rows)),
+        )
+    return values
+
+
 def _best_walks(walks: DataFrame) -> DataFrame:
     """Per ``src``, its best walks to a target or, if it has none, all its walks; one to each ``dst``."""
     columns = ("src", "dst", "distance", "arrived")
@@ -134,17 +190,15 @@ def gather(links: DataFrame, values: DataFrame, merge: Callable[[DataFrame], Dat
     one row per node with the columns of ``values`` and whether the node has ``changed``. It must
     not care about order or repeats, like a minimum or a union of sketches.
     """
-
-    def lengthen(walks: Scratch) -> Scratch:
-        return save_scratch(_doubled(walks.rows)) if _doubling_fits(walks.rows, link_count) else walks
-
     walks, previous = save_scratch(links), None
     link_count = walks.count
     while walks.count:
         offers = lookup(walks.rows, values.withColumnRenamed("node", "dst"), "dst").withColumnRenamed("src", "node")
         merged = merge(values.selectExpr("*", "true AS own").union(offers.selectExpr(*values.columns, "false")))
         state, longer = concurrently(
-            values.sparkSession, partial(save_scratch, merged, changed="count_if(changed)"), partial(lengthen, walks)
+            values.sparkSession,
+            partial(save_scratch, merged, changed="count_if(changed)"),
+            partial(_lengthened, walks, link_count),
         )
         if previous:
             previous.discard()
@@ -170,7 +224,7 @@ def links_among(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return links
 
 
-def _trim_loose_ends(links: Scratch) -> DataFrame:
+def trim_loose_ends(links: Scratch) -> DataFrame:
     """A set of nodes that holds every cycle and little else.
 
     A node on a cycle starts and ends walks of every length. Nodes that do not are dropped while the
@@ -193,7 +247,7 @@ def strong_components(links: DataFrame) -> DataFrame:
     on both, so only the links between such nodes are looked at again.
     """
     proper = save_scratch(links.where("src <> dst").select("src", "dst"))
-    remaining = materialize(links_among(proper.rows, _trim_loose_ends(proper)))
+    remaining = materialize(links_among(proper.rows, trim_loose_ends(proper)))
     found = []
     while True:
         colours = _smallest_both_ways(remaining)

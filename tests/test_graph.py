@@ -96,3 +96,18 @@ def test_connected_components(spark):
     paths = best_paths(links | {(dst, src) for src, dst in links})
     expected = [(node, min(reached)) for node, reached in paths.items() if node != min(reached)]
     assert bag(graph.connected_components(as_frame(spark, links))) == bag(expected)
+
+
+def test_shortest_paths_with_a_rim_too_large_to_broadcast(spark, monkeypatch, settings):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_ROWS", 0)
+    links = tangles(3)
+    reached = ((src, dst, len(path) - 1) for src, paths in best_paths(links).items() for dst, path in paths.items())
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(graph.shortest_paths(as_frame(spark, links))) == bag(row for row in reached if row[2])
+
+
+def test_paths_from_some_sources(spark, links):
+    found = {src: paths for src, paths in best_paths(links).items() if src % 5 == 0}
+    expected = [(src, dst, len(path) - 1) for src, paths in found.items() for dst, path in paths.items()]
+    sources = frame(spark, "node bigint", [(src,) for src in (*found, *found, -1)])
+    assert bag(graph.paths_from(as_frame(spark, links), sources)) == bag([*expected, (-1, -1, 0)])
