@@ -75,29 +75,34 @@ def summarize_runs(runs: DataFrame) -> DataFrame:
 def overlapping_runs(runs: DataFrame) -> DataFrame:
     """The runs that began while an earlier one was still going, with that earlier run which ended last.
 
-    A run that was never closed has no known end, and so is in nobody's way. The log is swept slice
-    by slice, and only each slice's last ending is carried on to the later ones.
+    A run that has not been closed may be going still, or may have died. So it is named only if no closed
+    run was in the way: then the latest such run is, with a null end and ``other_is_open``. The log is swept
+    slice by slice, and only each slice's last ending and last open run are carried on to the later ones.
     """
     order = ("started_at", "execution_id")
     ending = F.expr("if(completed_at IS NULL, NULL, (completed_at, execution_id)) AS ending")
-    sliced = in_slices(runs.select(*order, ending), order)
+    opening = F.expr("if(completed_at IS NULL AND status = 'running', (started_at, execution_id), NULL) AS opening")
+    sliced, marks = in_slices(runs.select(*order, ending, opening), order), ("ending", "opening")
 
-    def last_ending_before(window: WindowSpec) -> Column:
-        return F.max("ending").over(window.rowsBetween(Window.unboundedPreceding, -1))
+    def last_before(mark: str, window: WindowSpec) -> Column:
+        return F.max(mark).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     carried = (
         sliced.groupBy("slice_no")
-        .agg(F.max("ending").alias("ending"))
-        .select("slice_no", last_ending_before(Window.orderBy("slice_no")).alias("carried"))
+        .agg(*(F.max(mark).alias(mark) for mark in marks))
+        .select("slice_no", *(last_before(mark, Window.orderBy("slice_no")).alias(f"last_{mark}") for mark in marks))
     )
+    in_slice = Window.partitionBy("slice_no").orderBy(*order)
     return (
         sliced.join(carried, "slice_no")
-        .withColumn("other", F.greatest("carried", last_ending_before(Window.partitionBy("slice_no").orderBy(*order))))
-        .where("other.completed_at > started_at")
+        .withColumns({f"last_{mark}": F.greatest(f"last_{mark}", last_before(mark, in_slice)) for mark in marks})
+        .withColumn("closed", F.expr("if(last_ending.completed_at > started_at, last_ending, NULL)"))
+        .where("closed IS NOT NULL OR last_opening IS NOT NULL")
         .selectExpr(
             "execution_id",
             "started_at",
-            "other.execution_id AS other_execution_id",
-            "other.completed_at AS other_completed_at",
+            "coalesce(closed.execution_id, last_opening.execution_id) AS other_execution_id",
+            "closed.completed_at AS other_completed_at",
+            "closed IS NULL AS other_is_open",
         )
     )

@@ -36,7 +36,7 @@ def runs_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs that began before an earlier one had ended. A store takes one writer, so the schedule is too tight."""
+    """Runs that began before an earlier one had ended. Such a load has to work twice, so the schedule is too tight."""
     return runs.overlapping_runs(Tables(spark, data_dir).runs)
 
 

@@ -38,8 +38,12 @@ FROM load_runs GROUP BY 1, 2
 """
 
 OVERLAPPING_RUNS_SQL = """
-SELECT r.execution_id, r.started_at, o.execution_id AS other_execution_id, o.completed_at AS other_completed_at
-FROM load_runs r JOIN load_runs o ON o.started_at <= r.started_at AND r.started_at < o.completed_at
+SELECT r.execution_id, r.started_at, o.execution_id AS other_execution_id, o.completed_at AS other_completed_at,
+    o.completed_at IS NULL AS other_is_open
+FROM load_runs r JOIN load_runs o
+    ON o.started_at <= r.started_at AND coalesce(r.started_at < o.completed_at, o.status = 'running')
 WHERE o.started_at < r.started_at OR o.execution_id < r.execution_id
-QUALIFY row_number() OVER (PARTITION BY r.execution_id ORDER BY o.completed_at DESC, o.execution_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY r.execution_id
+    ORDER BY o.completed_at IS NULL, coalesce(o.completed_at, o.started_at) DESC, o.execution_id DESC) = 1
 """

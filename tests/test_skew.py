@@ -102,8 +102,10 @@ def test_versions_run_on_across_slices(spark):
 
 def test_a_long_run_overlaps_others_across_slices(spark):
     back_to_back = [(n, at(n), at(n + 1)) for n in range(2, 400)]
-    runs = frame(spark, RUNS, [(0, at(0), None), (1, at(1), at(300)), *back_to_back, (400, at(350), None)])
-    expected = [*((n, at(n), 1, at(300)) for n in range(2, 300)), (400, at(350), 350, at(351))]
+    left_open = (400, at(350), None, "full", "running")
+    runs = frame(spark, RUNS, [(0, at(0), None, "full", "failed"), (1, at(1), at(300)), *back_to_back, left_open])
+    expected = [*((n, at(n), 1, at(300), False) for n in range(2, 300)), (400, at(350), 350, at(351), False)]
+    expected += [(n, at(n), 400, None, True) for n in range(351, 400)]
     assert bag(overlapping_runs(runs)) == bag(expected)
 
 
