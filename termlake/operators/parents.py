@@ -29,6 +29,18 @@ def settle_documents(requests: DataFrame) -> DataFrame:
     )
 
 
+def fetch_outcomes(requests: DataFrame) -> DataFrame:
+    """Per requested ``url``: its attempts, the last one's status, what came of them, and the parents named."""
+    tries = requests.groupBy("url").agg(
+        F.expr("count(DISTINCT attempt) AS attempts"), F.expr("max_by(status, attempt) AS last_status")
+    )
+    return tries.join(settle_documents(requests), "url").selectExpr(
+        *tries.columns,
+        "CASE WHEN parent_refs IS NOT NULL THEN 'answered' WHEN not_found THEN 'not_found' ELSE 'failed' END outcome",
+        "bigint(coalesce(array_size(filter(parent_refs, ref -> ref <> '')), 0)) AS parent_count",
+    )
+
+
 def listed_parents(documents: DataFrame) -> DataFrame:
     """One row per ``parent_ref`` in each settled document, with its place in the list."""
     return documents.select("url", F.posexplode("parent_refs").alias("pos", "parent_ref")).where("parent_ref <> ''")

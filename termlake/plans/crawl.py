@@ -1,16 +1,17 @@
 """The crawl: fetch each vocabulary's pages and the parent documents they link to, and land every response.
 
 Pages are requested in waves, all feeds at once. Page 0 usually states a total, and the next wave or
-two fetch the rest. A feed that states none is followed in waves that double in length. What has
-already landed with an answer is not requested again, so a stopped or incomplete crawl is finished by
-running it once more.
+two fetch the rest. A feed that states none is followed in waves that double in length. Parent
+documents follow in waves of a fixed size. Each wave is landed before the next begins, and what has landed
+with an answer is not requested again, so a stopped or incomplete crawl is finished by running it once more.
 """
 
 import logging
+import math
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlake.functions.responses import is_answer
@@ -31,6 +32,56 @@ MIN_WAVE_PAGES = 16
 # A stated total may be wrong, so one wave goes at most this many times as far as the feed was read.
 MAX_WAVE_GROWTH = 256
 
+# A stop loses the responses to about this many parent links at most.
+WAVE_URLS = 10_000
+
+
+@dataclass(frozen=True)
+class Progress:
+    """How many of all ``urls`` are ``done``, and how many of those were ``answered``."""
+
+    urls: int
+    done: int
+    answered: int
+
+    @property
+    def success_rate(self) -> float | None:
+        return self.answered / self.urls if self.urls else None
+
+
+def fetch_parents(
+    landing: Tables, client: Client, urls: DataFrame, wave_urls: int = WAVE_URLS, finishes: Column | None = None
+) -> Progress:
+    """Request and land each distinct ``url`` that is not finished yet, logging the progress after every wave.
+
+    ``finishes`` is the condition on a landed request under which its URL is not asked for again: by default,
+    an answer or a 404.
+    """
+    landing.prepare(PARENT_DOCS)
+    asked = landing.parent_docs.groupBy("url").agg(
+        F.max("attempt").alias("last_attempt"),
+        F.some(is_answer()).alias("answered"),
+        F.some(is_answer() | (F.col("status") == 404) if finishes is None else finishes).alias("finished"),
+    )
+    queue = urls.select("url").distinct().join(asked, "url", "left").fillna(0).withColumn("turn", F.hash("url"))
+    states = save_scratch(queue.sort("turn"), done="count_if(finished)", answered="count_if(finished AND answered)")
+    progress = Progress(states.count, **states.figures)
+    waves = math.ceil((progress.urls - progress.done) / wave_urls)
+    for number in range(waves):
+        first, end = (2**32 * bound // waves - 2**31 for bound in (number, number + 1))
+        wanted = states.rows.where(f"finished IS NOT TRUE AND turn BETWEEN {first} AND {end - 1}")
+        wave = save_scratch(client.fetch(wanted.select("url", "last_attempt"), PARENT_DOCS.ddl))
+        landing.land(PARENT_DOCS, wave.rows)
+        done, answered = wave.rows.agg(F.count_distinct("url"), F.count_if(is_answer())).first()
+        wave.discard()
+        progress = Progress(progress.urls, progress.done + done, progress.answered + answered)
+        figures = progress.done, progress.urls, progress.answered, progress.done - progress.answered
+        log.info("parent documents: %d of %d done, %d answered, %d failed", *figures)
+    states.discard()
+    if progress.urls:
+        log.info("parent documents: %.1f%% answered", 100 * progress.success_rate)
+    return progress
+
 
 @dataclass(frozen=True)
 class Crawl:
@@ -39,12 +90,14 @@ class Crawl:
     Attributes:
         page_url: the address of a page, with ``{vocabulary}`` and ``{page}`` in it.
         limit: if positive, a feed is followed only until it has given this many entries.
+        wave_urls: about how many parent links are requested before their responses are landed.
     """
 
     landing: Tables
     page_url: str
     client: Client = field(default_factory=Client)
     limit: int = 0
+    wave_urls: int = WAVE_URLS
 
     def __post_init__(self):
         if "{page}" not in self.page_url:
@@ -62,7 +115,7 @@ class Crawl:
         entries = clean(Feeds(self.landing.feed_pages).entries(self.limit))
         if stored_terms is not None:
             entries = with_verdicts(entries, stored_terms).where("verdict <> 'unchanged'")
-        self._fetch_parents(chosen_links(entries).select("url").distinct())
+        fetch_parents(self.landing, self.client, chosen_links(entries), self.wave_urls)
 
     def _fetch_pages(self, vocabularies: DataFrame) -> None:
         states = materialize(page_states(self.landing.feed_pages))
@@ -94,10 +147,3 @@ class Crawl:
             last = f"least({last}, pages_read + ceil(({self.limit} - entries_read) / greatest(page_size, 1)) - 1)"
         pages = page_range(open_feeds.withColumn("last", F.expr(last)), "pages_read", "last")
         return pages.join(states, PAGE, "left_anti").selectExpr(*PAGE, "0 AS last_attempt")
-
-    def _fetch_parents(self, urls: DataFrame) -> None:
-        asked = self.landing.parent_docs.groupBy("url").agg(
-            F.max("attempt").alias("last_attempt"), F.some(is_answer() | (F.col("status") == 404)).alias("settled")
-        )
-        wanted = urls.join(asked, "url", "left").where("settled IS NOT TRUE").fillna(0).select("url", "last_attempt")
-        self.landing.land(PARENT_DOCS, self.client.fetch(wanted, PARENT_DOCS.ddl))

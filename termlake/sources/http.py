@@ -47,13 +47,17 @@ def http_get(request: dict, timeout: float) -> Response:
         return None, None
 
 
-def _is_final(status: int | None, body: str | None) -> bool:
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def is_final(status: int | None, body: str | None) -> bool:
     """Whether asking again is pointless, because the answer is good or the request itself is wrong."""
     if status != 200:
         return status is not None and status < 500 and status != 429
     try:
-        return isinstance(json.loads(body or ""), dict)
-    except ValueError:
+        return isinstance(json.loads(body or "", parse_constant=_refuse), dict)
+    except (ValueError, RecursionError):
         return False
 
 
@@ -68,6 +72,7 @@ class Client:
         timeout: seconds to wait for a response.
         connections: the most requests that the whole cluster has open at one time.
         get: makes one try. It is given the request's columns, including ``url`` and ``attempt``.
+        is_final: tells from a status and a body whether to stop trying.
     """
 
     attempts: int = 3
@@ -76,6 +81,7 @@ class Client:
     timeout: float = 30.0
     connections: int = 50
     get: Callable[[dict, float], Response] = http_get
+    is_final: Callable[[int | None, str | None], bool] = is_final
 
     def __post_init__(self):
         if min(self.attempts, self.connections) < 1 or min(self.first_wait, self.delay, self.timeout) < 0:
@@ -90,7 +96,7 @@ class Client:
             status, body = self.get(attempt, self.timeout)
             elapsed_ms, now = int(1000 * (monotonic() - began)), datetime.now(UTC).replace(tzinfo=None)
             tries.append({**attempt, "status": status, "fetched_at": now, "elapsed_ms": elapsed_ms, "body": body})
-            if _is_final(status, body) or number + 1 == self.attempts:
+            if self.is_final(status, body) or number + 1 == self.attempts:
                 break
             sleep(self.first_wait * 2 ** (number + (status == 429)))
         sleep(self.delay)

@@ -2,15 +2,19 @@
 
 import io
 import json
+import logging
 from dataclasses import replace
+from itertools import count
+from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark.sql import functions as F
 
 from termlake import cli
 from termlake.operators.cleaning import clean
 from termlake.operators.feed import Feeds
-from termlake.plans.crawl import Crawl
+from termlake.plans.crawl import Crawl, fetch_parents
 from termlake.sources import http
 from termlake.sources.http import Client
 from termlake.sources.tables import Tables
@@ -116,3 +120,23 @@ def test_the_sync_command_goes_from_the_service_to_a_published_catalogue(spark,
     assert cli.main(["sync", "--mode", "incremental", *source, *folders], {}, spark) == 0
     published = Tables(spark, tmp_path / "store")
     assert (published.terms.count(), published.edges.count()) == (4, 4)
+
+
+def test_a_stopped_parent_fetch_keeps_its_finished_waves(spark, tmp_path, caplog):
+    def fetch_twice(requests, ddl):
+        if next(waves) == 2:
+            raise KeyboardInterrupt
+        return client.fetch(requests, ddl)
+
+    landing, waves, client = Tables(spark, tmp_path), count(), client_for({}, {"parents/0": 9})
+    urls = frame(spark, "url string", [(f"https://service.example/parents/{n}",) for n in range(200)])
+    finishes = F.expr("status = 200 OR attempt = 3")
+    with pytest.raises(KeyboardInterrupt):
+        fetch_parents(landing, SimpleNamespace(fetch=fetch_twice), urls, 70, finishes)
+    assert 100 < landing.parent_docs.count() < 170
+
+    with caplog.at_level(logging.INFO, "termlake"):
+        progress = fetch_parents(landing, client, urls, 100, finishes)
+    assert (progress.done, progress.success_rate) == (200, 0.995)
+    assert "200 of 200 done, 199 answered, 1 failed" in caplog.text
+    assert landing.parent_docs.count() == landing.parent_docs.select("url", "attempt").distinct().count() == 202
