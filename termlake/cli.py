@@ -18,16 +18,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from termlake import queries, schema
-from termlake.functions.literals import literal_rows
+from termlake.functions.literals import literal_rows, utc_now
 from termlake.functions.terms import is_retired
-from termlake.operators.changes import catalog_differences
-from termlake.plans import maintenance
+from termlake.plans import backlog, maintenance
 from termlake.plans.crawl import Crawl
-from termlake.plans.load import DEFAULT_LIMIT, DEFAULT_MODE, load
+from termlake.plans.load import DEFAULT_LIMIT, DEFAULT_MODE, abandon_run, load
 from termlake.session import build_session
 from termlake.sources import postgres
 from termlake.sources.backup import back_up, restore
 from termlake.sources.http import Client
+from termlake.sources.outputs import Outputs
 from termlake.sources.store import Store
 from termlake.sources.tables import FILES_PER_BATCH, Tables
 from termlake.streaming import deliveries, monitors
@@ -38,24 +38,24 @@ log = logging.getLogger("termlake")
 
 LOG_LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR")
 
-# Each job is made from the store, the landing folder and a function that opens a landed table as a stream.
-STREAM_JOBS: dict[str, Callable[[Store, Tables, Callable[[schema.Table], DataFrame]], StreamJob]] = {
-    "page_ingest": lambda store, landing, stream: page_ingest(store, landing.parent_docs, stream(schema.FEED_PAGES)),
-    "terms_upsert": lambda store, landing, stream: deliveries.terms_upsert(stream(schema.RECORDS)),
-    "pending_edges": lambda store, landing, stream: deliveries.pending_edges(
+# Each job is made from the store and a function that opens a landed table as a stream.
+STREAM_JOBS: dict[str, Callable[[Store, Callable[[schema.Table], DataFrame]], StreamJob]] = {
+    "page_ingest": lambda store, stream: page_ingest(store, stream(schema.PARENT_DOCS), stream(schema.FEED_PAGES)),
+    "terms_upsert": lambda store, stream: deliveries.terms_upsert(stream(schema.RECORDS)),
+    "pending_edges": lambda store, stream: deliveries.pending_edges(
         store.current().read(schema.TERMS), stream(schema.RECORDS)
     ),
-    "feed_progress": lambda store, landing, stream: monitors.feed_progress(stream(schema.FEED_PAGES)),
-    "fetch_health": lambda store, landing, stream: monitors.fetch_health(
-        stream(schema.FEED_PAGES), stream(schema.PARENT_DOCS)
-    ),
-    "overdue_runs": lambda store, landing, stream: monitors.overdue_runs(stream(schema.RUN_EVENTS)),
+    "feed_progress": lambda store, stream: monitors.feed_progress(stream(schema.FEED_PAGES)),
+    "fetch_health": lambda store, stream: monitors.fetch_health(stream(schema.FEED_PAGES), stream(schema.PARENT_DOCS)),
+    "overdue_runs": lambda store, stream: monitors.overdue_runs(stream(schema.RUN_EVENTS)),
 }
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a landed crawl into a store."""
     result = load(Store(spark, options.store), Tables(spark, options.landing), options.mode, options.limit)
+    if options.changes_to:
+        postgres.export_changes(result.written, result.published.read(schema.TERMS), options.changes_to)
     return 0 if result.run.status == "success" else 1
 
 
@@ -75,10 +75,22 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
     return _load(spark, options)
 
 
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take in a backlog of landed deliveries, as if each were loaded incrementally in its turn."""
+    store, now = Store(spark, options.store), utc_now()
+    reports = Outputs(spark, "catch-up", store.folder / f"backlogs/{now:%Y%m%dT%H%M%S.%f}")
+    backlog.catch_up(store, Tables(spark, options.landing).records, reports, now)
+
+
+def _abandon(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Log as failed a run that was killed and so is still open."""
+    abandon_run(Store(spark, options.store), options.execution_id)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on a landing folder."""
     store, landing = Store(spark, options.store), Tables(spark, options.landing)
-    job = STREAM_JOBS[options.job](store, landing, partial(landing.stream, files_per_batch=options.batch_files))
+    job = STREAM_JOBS[options.job](store, partial(landing.stream, files_per_batch=options.batch_files))
     job.start(store, options.every).awaitTermination()
 
 
@@ -125,7 +137,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
     """List what terms have gained and lost since an earlier version of a store."""
     store = Store(spark, options.store)
-    _deliver(catalog_differences(store.at(options.since).catalog(), store.current().catalog()), options)
+    _deliver(maintenance.release_notes(store.at(options.since), store.current()), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -177,6 +189,7 @@ _OPTIONS = {
     "data": {"required": True, "help": "a store, or a folder of tables"},
     "backup": {"required": True, "help": "the backup's folder"},
     "to": {"required": True, "help": "a new folder for the export"},
+    "changes-to": {"help": "a new folder for the load's changes, with a psql script that merges them into PostgreSQL"},
     "mode": {
         "type": _one_of(*schema.MODES),
         "default": DEFAULT_MODE,
@@ -217,9 +230,11 @@ def build_parser(environ: Mapping[str, str]) -> argparse.ArgumentParser:
 
     for_loading = ("landing", "store", "mode", "limit")
     for_crawling = (*for_loading, "page-url", "vocabularies", "delay", "connections")
-    command("sync", _sync, *for_crawling)
+    command("sync", _sync, *for_crawling, "changes-to")
     command("crawl", _crawl, *for_crawling)
-    command("load", _load, *for_loading)
+    command("load", _load, *for_loading, "changes-to")
+    command("catch-up", _catch_up, "landing", "store")
+    command("abandon", _abandon, "store").add_argument("execution_id", type=_count)
     command("stream", _stream, "landing", "store", "every", "batch-files").add_argument("job", choices=STREAM_JOBS)
     command("import", _import, "data", "store")
     command("delete", _delete, "store", "where")

@@ -1,5 +1,7 @@
 """Compare delivered records with each other and with the stored catalogue. Nothing here writes to it."""
 
+from itertools import starmap
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,7 +124,7 @@ def stale_rows(records: DataFrame, catalog: Catalog) -> DataFrame:
     owners = latest.selectExpr("owner", "term_id", "parent_refs IS NOT NULL AS names_parents")
 
     def undelivered(table: Table, stored: DataFrame, delivered: DataFrame, compared: str, item: str) -> DataFrame:
-        owned = lookup(stored.withColumnRenamed(table.term_refs[0], "owner"), owners, "owner")
+        owned = lookup(stored.withColumnRenamed(table.owner, "owner"), owners, "owner")
         judged = owned.where("names_parents") if table is EDGES else owned
         stale = judged.join(delivered, ["term_id", compared], "left_anti")
         return stale.selectExpr(f"'{table.name}' AS table_name", "id", "term_id", f"{item} AS item")
@@ -191,9 +193,14 @@ def _versions_before_slices(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _facts(catalog: Catalog) -> DataFrame:
+def _facts(catalog: Catalog, among: DataFrame | None) -> DataFrame:
     """All that a catalogue says about its terms, as rows of public ``term_id``, ``kind`` and ``item``."""
-    parents = lookup(catalog.edges, _as_parents(catalog.terms), "parent_id")
+
+    def narrowed(table: Table, rows: DataFrame) -> DataFrame:
+        return rows if among is None else rows.join(among.toDF(table.owner), table.owner, "left_semi")
+
+    all_terms, catalog = catalog.terms, Catalog(*starmap(narrowed, catalog.by_table().items()))
+    parents = lookup(catalog.edges, _as_parents(all_terms), "parent_id")
     attached = (
         catalog.synonyms.selectExpr("term_id AS id", "'synonym' AS kind", "synonym AS item")
         .union(parents.selectExpr("child_id", "'parent'", "parent_term_id"))
@@ -203,15 +210,16 @@ def _facts(catalog: Catalog) -> DataFrame:
     return own.union(lookup(attached, catalog.terms, "id").select("term_id", "kind", "item"))
 
 
-def catalog_differences(before: Catalog, after: Catalog) -> DataFrame:
+def catalog_differences(before: Catalog, after: Catalog, among: DataFrame | None = None) -> DataFrame:
     """Each IRI, label, description, synonym, parent and thesaurus id that a term has gained or lost.
 
-    Terms are matched by public id, so the two catalogues need not come from the same store.
+    Terms are matched by public id, so the two catalogues need not come from the same store. If they do,
+    ``among`` can name the ``id`` of each term that was touched, and the others are not compared.
     """
     return (
-        _facts(before)
+        _facts(before, among)
         .selectExpr("*", "false AS afterwards")
-        .union(_facts(after).selectExpr("*", "true"))
+        .union(_facts(after, among).selectExpr("*", "true"))
         .groupBy("term_id", "kind", "item")
         .agg(F.expr("CASE WHEN every(afterwards) THEN 'added' WHEN NOT some(afterwards) THEN 'removed' END AS change"))
         .where("change IS NOT NULL")

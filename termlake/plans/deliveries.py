@@ -1,7 +1,7 @@
 """Jobs for typed deliveries and run messages: release them, and merge them into a store table by table."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from termlake.operators.skew import lookup
 from termlake.schema import EDGES, SYNONYMS, TERMS, XREFS, Table
 from termlake.sources.outputs import Outputs
 from termlake.sources.store import Store
-from termlake.workspace import concurrently
+from termlake.workspace import concurrently, save_scratch
 
 # For each child table, how records deliver its pairs and how their terms are looked up.
 _CHILD_SOURCES: dict[Table, tuple[Callable, Callable]] = {
@@ -41,8 +41,10 @@ def with_outcomes(terms: DataFrame, outcomes: DataFrame) -> DataFrame:
 def upsert_terms(store: Store, records: DataFrame, run_time: datetime) -> Merge:
     """Publish a version of the terms in which each delivered term has its latest record's content."""
     draft = store.draft()
-    rows = upserted_terms(latest_records(records), draft.read(TERMS), draft.last_id(TERMS), run_time)
+    latest = save_scratch(latest_records(records))
+    rows = upserted_terms(latest.rows, draft.read_matching(TERMS, "term_id", latest), draft.last_id(TERMS), run_time)
     written = draft.upsert(TERMS, rows, inserted="count_if(outcome = 'inserted')")
+    latest.discard()
     counts = {"inserted": written.figures["inserted"], "updated": written.count - written.figures["inserted"]}
     return Merge(with_outcomes(draft.publish().read(TERMS), written.rows), counts)
 
@@ -55,14 +57,13 @@ def add_children(store: Store, table: Table, records: DataFrame, terms: DataFram
     draft = store.draft()
     last_id = draft.last_id(table)
     pairs_of, resolve = _CHILD_SOURCES[table]
-    delivered = pairs_of(clean(records))
-    added, delivered_count = concurrently(
-        store.spark,
-        lambda: draft.append(table, absent_rows(table, resolve(delivered, terms), draft.read(table), last_id)),
-        lambda: delivered.distinct().count(),
-    )
+    delivered = save_scratch(pairs_of(clean(records)).distinct())
+    offered = resolve(delivered.rows, terms)
+    stored = draft.read_matching(table, table.owner, replace(delivered, rows=offered))
+    added = draft.append(table, absent_rows(table, offered, stored, last_id))
+    delivered.discard()
     rows = draft.publish().read(table).withColumn("added", F.col("id") > last_id)
-    return Merge(rows, {"added": added.count, "skipped": delivered_count - added.count})
+    return Merge(rows, {"added": added.count, "skipped": delivered.count - added.count})
 
 
 def release_deliveries(records: DataFrame, terms: DataFrame, outputs: Outputs) -> DataFrame:

@@ -1,15 +1,17 @@
-"""Rehearsals, meant for a copy of a catalogue, which show that a load may be stopped and repeated."""
+"""Rehearsals, meant for a copy of a catalogue, which show that a load may be stopped, repeated and overlapped."""
 
 from datetime import datetime
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlake.functions.reshape import stack
-from termlake.plans.load import load
+from termlake.plans.load import LoadResult, load
 from termlake.schema import EDGES, STORED_TABLES, XREFS, Table
 from termlake.sources.store import Snapshot, Store
 from termlake.sources.tables import Tables
+from termlake.workspace import concurrently
 
 
 class DrillStop(InterruptedError):
@@ -31,6 +33,28 @@ def stop_and_restart(store: Store, landing: Tables, run_time: datetime) -> Snaps
     raise RuntimeError("the first load was not stopped")
 
 
+def overlap_loads(store: Store, landing: Tables, first_time: datetime, second_time: datetime) -> list[LoadResult]:
+    """Start a full load during an incremental one, and let the incremental one publish while the other runs."""
+    first_writes, second_writes, first_ended = Event(), Event(), Event()
+
+    def run(mode: str, run_time: datetime, reached: Event, awaited: Event) -> LoadResult:
+        def meet(_: Table) -> None:
+            reached.set()
+            awaited.wait()
+
+        try:
+            return load(store, landing, mode, run_time=run_time, before_write=meet)
+        finally:
+            reached.set()
+            first_ended.set()
+
+    def second() -> LoadResult:
+        first_writes.wait()
+        return run("full", second_time, second_writes, first_ended)
+
+    return concurrently(store.spark, lambda: run("incremental", first_time, first_writes, second_writes), second)
+
+
 def repeat_full_load(store: Store, landing: Tables, first_time: datetime, second_time: datetime) -> DataFrame:
     """Run the same full load twice, and count per table the rows that each run left and the second changed."""
     before = store.current()

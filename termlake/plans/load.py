@@ -11,12 +11,16 @@
 A run that breaks a rule, fails or is killed publishes no change to the catalogue. In particular it
 cannot leave a term's new hash behind without its edges, which would hide them from the next run.
 
+Runs may overlap, and each changes only its own row of the log. If another run changes the catalogue first,
+steps 2 to 5 start again from what that one published, so the result is that of one run after the other.
+
 A run that writes few terms into a large catalogue merges them without shuffling the stored tables.
 """
 
 import logging
 import time
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 from functools import partial
@@ -25,7 +29,7 @@ from traceback import format_exception_only
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.functions.literals import literal_rows, timestamp, utc_now
+from termlake.functions.literals import literal_rows, utc_now
 from termlake.operators.changes import with_verdicts
 from termlake.operators.cleaning import normalize, rejected_entries, synonym_rows, xref_rows
 from termlake.operators.feed import FEED_ORDER, Feeds
@@ -34,9 +38,21 @@ from termlake.operators.merge import absent_rows, latest_per_term, resolve_edges
 from termlake.operators.parents import chosen_links, follow_links, settle_documents
 from termlake.operators.rules import key_repeats
 from termlake.operators.skew import lookup
-from termlake.schema import CHILD_TABLES, EDGES, MODES, RUNS, STORED_TABLES, SYNONYMS, TERM_CONTENT, TERMS, XREFS, Table
+from termlake.schema import (
+    CATALOG_TABLES,
+    CHILD_TABLES,
+    EDGES,
+    MODES,
+    RUNS,
+    STORED_TABLES,
+    SYNONYMS,
+    TERM_CONTENT,
+    TERMS,
+    XREFS,
+    Table,
+)
 from termlake.sources.outputs import Outputs
-from termlake.sources.store import Draft, Store
+from termlake.sources.store import ConcurrentWriteError, Draft, Snapshot, Store
 from termlake.sources.tables import Tables
 from termlake.workspace import Saved, Scratch, concurrently, save_scratch
 
@@ -45,8 +61,8 @@ log = logging.getLogger(__name__)
 DEFAULT_MODE = "test"
 DEFAULT_LIMIT = 100
 
-# The store's note of the run that a load has opened and not closed yet.
-_OPEN_RUN = "load.open_run"
+# A run gives up when other writers have got ahead of it this often.
+MAX_ATTEMPTS = 5
 
 
 class BrokenRulesError(Exception):
@@ -71,10 +87,18 @@ class Run:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """A closed run, and the ``id`` and ``outcome`` of each term that it published."""
+    """A closed run, the version that closed it, and the rows that it published, none if it failed.
+
+    The written terms have a further column, their ``outcome``.
+    """
 
     run: Run
-    outcomes: DataFrame
+    published: Snapshot
+    written: dict[Table, DataFrame]
+
+    @property
+    def outcomes(self) -> DataFrame:
+        return self.written[TERMS].select("id", "outcome")
 
 
 def _check_options(mode: str, limit: int) -> None:
@@ -84,17 +108,38 @@ def _check_options(mode: str, limit: int) -> None:
         raise ValueError(f"limit must not be negative, but is {limit}")
 
 
-def _close_abandoned_run(draft: Draft, successor: Run) -> None:
-    """Log as failed the run that was killed before it could do so itself, if there is one."""
-    abandoned = draft.notes.get(_OPEN_RUN)
-    if abandoned is not None:
-        ending = {
-            "completed_at": timestamp(successor.started_at),
-            "status": F.lit("failed"),
-            "error_message": F.lit(f"still open when run {successor.execution_id} began"),
-        }
-        rows = draft.read(RUNS).where(f"execution_id = {abandoned} AND status = 'running'")
-        draft.upsert(RUNS, rows.withColumns(ending))
+def _log_row(draft: Draft, run: Run) -> DataFrame:
+    return draft.upsert(RUNS, literal_rows(draft.spark, [asdict(run)], RUNS.ddl)).rows
+
+
+def _open_run(store: Store, started_at: datetime, mode: str) -> Run:
+    while True:
+        draft = store.draft()
+        for table in STORED_TABLES:
+            draft.create_if_absent(table)
+        run = Run(draft.last_id(RUNS) + 1, started_at, mode)
+        _log_row(draft, run)
+        with suppress(ConcurrentWriteError):
+            draft.publish()
+            return run
+
+
+def _close_run(store: Store, run: Run, changes: Draft | None) -> tuple[Snapshot, DataFrame]:
+    """Publish the run's row, and any changes to the catalogue with it, whatever other runs have logged since."""
+    while True:
+        draft = changes.carried_onto(store.current(), CATALOG_TABLES) if changes else store.draft()
+        row = _log_row(draft, run)
+        with suppress(ConcurrentWriteError):
+            return draft.publish(), row
+
+
+def abandon_run(store: Store, execution_id: int) -> None:
+    """Log as failed a run that was killed before it could do so itself."""
+    row = store.current().read(RUNS).where(F.col("execution_id") == execution_id).where("status = 'running'").first()
+    if row is None:
+        raise ValueError(f"run {execution_id} is not open")
+    ending = {"completed_at": utc_now(), "status": "failed", "error_message": "abandoned"}
+    _close_run(store, Run(**row.asDict() | ending), None)
 
 
 def load(
@@ -108,7 +153,7 @@ def load(
     """Load the pages and parent documents in ``landing`` into ``store``.
 
     A run that breaks a rule is returned with the status 'failed'. Any other error is logged in the
-    same way and then raised. A run that is killed outright is logged as failed by the next one.
+    same way and then raised. A run that is killed outright stays open until ``abandon_run``.
     Rejected entries and an audit of the feeds are left in ``<store>/runs/<execution_id>``.
 
     Args:
@@ -120,34 +165,40 @@ def load(
     _check_options(mode, limit)
     clock = time.monotonic()
 
-    def publish_with_run(draft: Draft) -> None:
-        draft.upsert(RUNS, literal_rows(store.spark, [asdict(run)], RUNS.ddl))
-        draft.notes[_OPEN_RUN] = run.execution_id if run.status == "running" else None
-        draft.publish()
-
-    def close(draft: Draft, status: str, error_message: str | None = None) -> None:
-        run.status, run.error_message = status, error_message
+    def close(changes: Draft | None, written: dict[Table, DataFrame], error_message: str | None = None) -> LoadResult:
+        run.status, run.error_message = "success" if changes else "failed", error_message
         run.completed_at = run.started_at + timedelta(seconds=time.monotonic() - clock)
-        publish_with_run(draft)
-        log.log(logging.ERROR if error_message else logging.INFO, "%s", run)
-
-    opening = store.draft()
-    for table in STORED_TABLES:
-        opening.create_if_absent(table)
-    run = Run(opening.last_id(RUNS) + 1, run_time or utc_now(), mode)
-    _close_abandoned_run(opening, run)
-    publish_with_run(opening)
+        published, row = _close_run(store, run, changes)
+        log.log(logging.INFO if changes else logging.ERROR, "%s", run)
+        return LoadResult(run, published, {RUNS: row, **written})
+
+    def fail(error_message: str) -> LoadResult:
+        nothing = {table: store.at(0).read(table) for table in STORED_TABLES}
+        return close(None, nothing | {TERMS: nothing[TERMS].withColumn("outcome", F.lit(""))}, error_message)
+
+    def attempt(number: int) -> LoadResult:
+        def before_each_table(table: Table) -> None:
+            before_write(table)
+            draft.require_unchanged(store.current(), CATALOG_TABLES)
+
+        draft, folder = store.draft(), f"runs/{run.execution_id}" + f"/attempt-{number}" * (number > 1)
+        reports = Outputs(store.spark, f"run {run.execution_id}", store.folder / folder)
+        try:
+            written = _Load(draft, run, reports, before_each_table).write(landing, limit if mode == "test" else 0)
+        except BrokenRulesError as error:
+            draft.require_unchanged(store.current(), CATALOG_TABLES)
+            return fail(str(error))
+        return close(draft, written)
+
+    run = _open_run(store, run_time or utc_now(), mode)
     try:
-        draft = store.draft()
-        reports = Outputs(store.spark, f"run {run.execution_id}", store.folder / f"runs/{run.execution_id}")
-        terms = _Load(draft, run, reports, before_write).write(landing, limit if mode == "test" else 0)
-        close(draft, "success")
-        return LoadResult(run, terms.select("id", "outcome"))
-    except BrokenRulesError as error:
-        close(store.draft(), "failed", str(error))
-        return LoadResult(run, literal_rows(store.spark, [], "id bigint, outcome string"))
+        for number in range(1, MAX_ATTEMPTS):
+            with suppress(ConcurrentWriteError):
+                return attempt(number)
+            log.warning("run %d starts again, because another writer has changed the catalogue", run.execution_id)
+        return attempt(MAX_ATTEMPTS)
     except BaseException as error:
-        close(store.draft(), "failed", "".join(format_exception_only(error)).strip())
+        fail("".join(format_exception_only(error)).strip())
         raise
 
 
@@ -160,10 +211,12 @@ class _Load:
         self.reports = reports
         self.before_write = before_write
 
-    def write(self, landing: Tables, limit: int) -> DataFrame:
-        """Write and check all four tables, count into the run, and return the written terms."""
+    def write(self, landing: Tables, limit: int) -> dict[Table, DataFrame]:
+        """Write and check all four tables, count into the run, and return the written rows."""
         spark = self.draft.spark
-        entries = self._read_entries(Feeds(landing.feed_pages), limit)
+        # Each page that is read has an entry, so a limit on the entries is one on the pages too.
+        pages = landing.feed_pages.where(F.col("page_no") < limit) if limit else landing.feed_pages
+        entries = self._read_entries(Feeds(pages), limit)
         accepted = entries.rows.where("valid")
         terms, parents, _ = concurrently(
             spark,
@@ -183,10 +236,11 @@ class _Load:
             lambda: self._write_children(XREFS, resolve_terms(xref_rows(last_mesh_ids), terms.rows), terms, "id"),
             lambda: _repeated_keys({TERMS: self._terms_to_check(terms)}),
         )
-        self._check({TERMS: terms, **dict(zip(CHILD_TABLES, children))}, linked_terms, term_repeats)
+        written = {TERMS: terms, **dict(zip(CHILD_TABLES, children))}
+        self._check(written, linked_terms, term_repeats)
         entries.discard()
         parents.discard()
-        return terms.rows
+        return {table: saved.rows for table, saved in written.items()}
 
     def _read_entries(self, feeds: Feeds, limit: int) -> Scratch:
         """Write down the entries to load and those to report as invalid."""
@@ -206,8 +260,9 @@ class _Load:
     def _audit(self, feeds: Feeds, limit: int) -> int:
         """Report how far each feed was read, and return the number of entries taken."""
         taken = f"least(entries_read, {limit})" if limit else "entries_read"
+        cut_short = f"count_if(NOT complete AND entries_read < {limit})" if limit else "count_if(NOT complete)"
         audit = self.reports.write(
-            "feed_audit", feeds.audit(), fetched=f"coalesce(sum({taken}), 0)", cut_short="count_if(NOT complete)"
+            "feed_audit", feeds.audit(), fetched=f"coalesce(sum({taken}), 0)", cut_short=cut_short
         )
         if audit.figures["cut_short"]:
             log.warning("%d of %d feeds are cut short", audit.figures["cut_short"], audit.count)
@@ -225,7 +280,13 @@ class _Load:
         latest = latest_per_term(entries.rows.where("valid"), FEED_ORDER, TERM_CONTENT)
         stored = self.draft.read_matching(TERMS, "term_id", entries)
         rows = upserted_terms(latest, stored, self.draft.last_id(TERMS), self.run.started_at)
-        return self.draft.upsert(TERMS, rows, inserted="count_if(outcome = 'inserted')", **_row_rules(TERMS))
+        figures = {"inserted": "count_if(outcome = 'inserted')", **_row_rules(TERMS)}
+        if self.run.execution_mode != "full":
+            return self.draft.upsert(TERMS, rows, **figures)
+        # A patch of nearly all terms would make every later read a join, so the whole table is written.
+        kept = self.draft.read(TERMS).join(latest, "term_id", "left_anti").withColumn("outcome", F.lit("kept"))
+        table = self.draft.replace(TERMS, rows.unionByName(kept), written="count_if(outcome <> 'kept')", **figures)
+        return Saved(table.rows.where("outcome <> 'kept'"), table.figures["written"], table.figures)
 
     def _write_edges(self, offered: DataFrame) -> Saved:
         # An edge's child is found by its IRI, and so need not be among the written terms.
@@ -236,7 +297,7 @@ class _Load:
 
     def _write_children(self, table: Table, offered: DataFrame, owners: Saved, owner_column: str) -> Saved:
         self.before_write(table)
-        stored = self.draft.read_matching(table, table.term_refs[0], owners, owner_column)
+        stored = self.draft.read_matching(table, table.owner, owners, owner_column)
         rows = absent_rows(table, offered, stored, self.draft.last_id(table))
         return self.draft.append(table, rows, **_row_rules(table))
 

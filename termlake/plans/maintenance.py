@@ -1,6 +1,6 @@
-"""Jobs that take rows out of a catalogue, which loads never do.
+"""Jobs that take rows out of a catalogue, which loads never do, and a report on what has changed in a store.
 
-Each reads a catalogue and publishes the remainder through a draft. To work in place, pass
+Each job reads a catalogue and publishes the remainder through a draft. To work in place, pass
 ``draft.catalog()`` as the catalogue; earlier versions of the store stay readable.
 """
 
@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlake.functions.reshape import stack
-from termlake.operators.changes import stale_rows
+from termlake.operators.changes import catalog_differences, stale_rows
 from termlake.operators.integrity import cascade, orphans, terms_pointed_to
 from termlake.schema import CATALOG_TABLES, CHILD_TABLES, TERMS, Catalog, Table
-from termlake.sources.store import Draft
+from termlake.sources.store import Draft, Snapshot
 from termlake.workspace import materialize
 
 
@@ -59,3 +59,8 @@ def purge_orphans(draft: Draft, catalog: Catalog) -> DataFrame:
     _write_without(draft, catalog, CHILD_TABLES, removed)
     draft.publish()
     return removed
+
+
+def release_notes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The ``catalog_differences`` between two versions of a store. Terms that were not touched are not shuffled."""
+    return catalog_differences(before.catalog(), after.catalog(), materialize(after.terms_touched_since(before)))

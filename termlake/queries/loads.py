@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlake import cli
+from termlake.functions.literals import timestamp
 from termlake.functions.reshape import stack
-from termlake.operators.changes import catalog_differences
 from termlake.operators.reports import with_child_counts, with_child_lists
 from termlake.operators.rules import column_profile
-from termlake.plans import drills
+from termlake.plans import backlog, drills
 from termlake.plans.deliveries import with_outcomes
-from termlake.plans.load import DEFAULT_LIMIT, load
+from termlake.plans.load import DEFAULT_LIMIT, LoadResult, load
+from termlake.plans.maintenance import release_notes
 from termlake.queries import RUN_TIME
-from termlake.schema import COUNTERS, RUNS, STORED_TABLES, TERMS
+from termlake.schema import CATALOG_TABLES, CHILD_TABLES, COUNTERS, RUNS, STORED_TABLES, TERM_CONTENT, TERMS
 from termlake.sources import postgres
 from termlake.sources.backup import back_up, restore
 from termlake.sources.outputs import Outputs
@@ -69,8 +70,7 @@ def load_release_notes(spark: SparkSession, data_dir: str, out_dir: str | None =
     data = Tables(spark, data_dir)
     store = Outputs(spark, "load_release_notes", out_dir).new_store(data.pick(*STORED_TABLES))
     before = store.current()
-    load(store, data, "incremental")
-    return catalog_differences(before.catalog(), store.current().catalog())
+    return release_notes(before, load(store, data, "incremental").published)
 
 
 def load_entry_point(
@@ -114,6 +114,58 @@ def load_twice(
     return drills.repeat_full_load(store, data, run_time, run_time + timedelta(days=1))
 
 
+def load_two_at_once(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Start a full load a minute into an incremental one, and measure the store as each of them closes."""
+    data = Tables(spark, data_dir)
+    store = Outputs(spark, "load_two_at_once", out_dir).new_store(data.pick(*STORED_TABLES))
+    results = drills.overlap_loads(store, data, run_time, run_time + timedelta(minutes=1))
+    final = store.current()
+    names = ("total_terms", "total_synonyms", "total_relationships", "total_mesh_refs", "runs_open", "terms_created")
+
+    def measure(result: LoadResult) -> DataFrame:
+        still_open = result.published.read(RUNS).where("status = 'running'")
+        created = final.read(TERMS).where(F.col("created_at") == timestamp(result.run.started_at))
+        counted = zip(names, (*result.published.catalog(), still_open, created))
+        return stack(rows.selectExpr(f"'{name}' AS name") for name, rows in counted).selectExpr(
+            f"{result.run.execution_id}L AS execution_id", *(f"count_if(name = '{name}') AS {name}" for name in names)
+        )
+
+    measured = final.read(RUNS).join(stack(map(measure, results)), "execution_id")
+    return measured.select("execution_mode", "execution_id", "status", *COUNTERS, *names)
+
+
+def load_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Catch up on all deliveries, as if each were loaded incrementally in its turn, and count each term's writes."""
+    data, outputs = Tables(spark, data_dir), Outputs(spark, "load_backfill", out_dir)
+    store = outputs.new_store(data.pick(*CATALOG_TABLES))
+    writes = backlog.catch_up(store, data.records, outputs, run_time).groupBy("term_id")
+    history = writes.agg(F.count("*").alias("write_count"), F.max("execution_id").alias("last_execution_id"))
+    terms = with_child_counts(store.current().catalog()).join(history, "term_id", "left").fillna(0, "write_count")
+    counts = ("synonym_count", "parent_count", "mesh_count")
+    return terms.select("term_id", *TERM_CONTENT, "write_count", "last_execution_id", *counts)
+
+
+def load_postgres_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Run a full load, write its changes with a script that merges them into PostgreSQL, and list them."""
+    data, outputs = Tables(spark, data_dir), Outputs(spark, "load_postgres_upsert", out_dir)
+    result = load(outputs.new_store(data.pick(*STORED_TABLES)), data, "full", run_time=run_time)
+    postgres.export_changes(result.written, result.published.read(TERMS), outputs / "export")
+    exported = Tables(spark, outputs / "export")
+    listed = exported.read(postgres.CHANGES[TERMS]).selectExpr(
+        f"'{TERMS.name}' AS table_name", "term_id", "iri AS item", "label", "description", "content_hash", "outcome"
+    )
+    for table in CHILD_TABLES:
+        added = exported.read(postgres.CHANGES[table])
+        listed = listed.union(added.selectExpr(f"'{table.name}'", *added.columns[:2], *["NULL"] * 3, "'inserted'"))
+    return listed
+
+
 def catalog_backup_restore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Back the catalogue up as text files, restore it into an empty store and measure every column."""
     outputs = Outputs(spark, "catalog_backup_restore", out_dir)

@@ -1,6 +1,7 @@
 """The results of ``termlake.queries.loads`` in DuckDB's SQL, without the ids and messages that a load may choose."""
 
 from termlake.queries.feeds_sql import LAST_ENTRY_FIRST, WITH_FEEDS
+from termlake.queries.records_sql import WITH_RECORDS
 from termlake.schema import STORED_TABLES
 
 
@@ -111,6 +112,55 @@ FROM growth, verdict
 UNION ALL SELECT 'load_runs', count(*), count(*) + 1, count(*) + 2, 0 FROM load_runs
 """
 
+LOAD_POSTGRES_UPSERT_SQL = f"""{_with_load("full", into_stored=True)},
+added AS (
+    SELECT 'term_synonyms', * FROM new_synonyms UNION ALL SELECT 'term_edges', * FROM new_edges
+    UNION ALL SELECT 'term_xrefs', * FROM new_xrefs)
+SELECT 'terms' AS table_name, term_id, iri AS item, label, description, content_hash, outcome
+FROM final_terms WHERE outcome <> 'kept'
+UNION ALL SELECT added.*, NULL, NULL, NULL, 'inserted' FROM added, verdict WHERE passed
+"""
+
+_LATEST_FIRST = "ORDER BY fetched_at DESC, record_id DESC"
+
+LOAD_BACKFILL_SQL = f"""{WITH_RECORDS.replace("WITH", "WITH RECURSIVE", 1)},
+turns AS MATERIALIZED (SELECT *, dense_rank() OVER (PARTITION BY term_id ORDER BY execution_id) AS turn FROM records),
+found AS (
+    SELECT DISTINCT term_id, 1 AS turn, t.content_hash AS stored_hash FROM records LEFT JOIN terms t USING (term_id)
+    UNION ALL
+    SELECT term_id, found.turn + 1,
+        coalesce(first(content_hash {_LATEST_FIRST}) FILTER (content_hash IS DISTINCT FROM stored_hash), stored_hash)
+    FROM found JOIN turns USING (term_id, turn) GROUP BY term_id, found.turn, stored_hash),
+loaded AS (SELECT * FROM turns JOIN found USING (term_id, turn) WHERE content_hash IS DISTINCT FROM stored_hash),
+versions AS (
+    SELECT term_id, iri, label, description, content_hash, execution_id FROM loaded
+    QUALIFY row_number() OVER (PARTITION BY term_id, execution_id {_LATEST_FIRST}) = 1
+    UNION ALL SELECT term_id, iri, label, description, content_hash, NULL FROM terms),
+periods AS (
+    SELECT *, lead(execution_id) OVER (PARTITION BY term_id ORDER BY execution_id NULLS FIRST) AS next_id,
+        count(execution_id) OVER (PARTITION BY term_id) AS write_count
+    FROM versions),
+links AS (
+    SELECT record_id, execution_id AS load_id FROM loaded WHERE len(parent_refs) > 0
+    QUALIFY row_number() OVER (PARTITION BY iri, execution_id {_LATEST_FIRST}) = 1),
+final_edges AS (
+    SELECT c.term_id, p.term_id AS item, NULL::BIGINT AS missing_id FROM links JOIN named_parents USING (record_id)
+    JOIN periods c ON c.iri = child_iri AND coalesce(c.execution_id <= load_id AND load_id < c.next_id, true)
+    JOIN periods p ON p.iri = parent_iri AND coalesce(p.execution_id <= load_id AND load_id < p.next_id, true)
+    UNION SELECT c.term_id, p.term_id, if(p.id IS NULL, parent_id, NULL)
+    FROM term_edges JOIN terms c ON c.id = child_id LEFT JOIN terms p ON p.id = parent_id),
+final_synonyms AS (
+    SELECT term_id, unnest(synonyms) FROM loaded
+    UNION SELECT t.term_id, synonym FROM term_synonyms s JOIN terms t ON t.id = s.term_id),
+final_xrefs AS (
+    SELECT term_id, unnest(mesh_ids) FROM (
+        SELECT * FROM loaded WHERE len([x FOR x IN structured_ids || string_ids IF x <> '']) > 0
+        QUALIFY row_number() OVER (PARTITION BY term_id, execution_id {_LATEST_FIRST}) = 1)
+    UNION SELECT t.term_id, mesh_id FROM term_xrefs x JOIN terms t ON t.id = x.term_id)
+SELECT term_id, iri, label, description, content_hash, write_count, execution_id AS last_execution_id, {CHILD_COUNTS}
+FROM periods t WHERE next_id IS NULL
+"""
+
 CATALOG_BACKUP_RESTORE_SQL = " UNION ALL ".join(
     f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
         count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS distinct_count,

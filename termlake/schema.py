@@ -47,6 +47,11 @@ class Table:
     term_refs: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
+    @property
+    def owner(self) -> str:
+        """In a catalogue table, the column with the id of the term that a row belongs to."""
+        return (self.term_refs or self.key)[0]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())

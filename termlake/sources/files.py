@@ -2,10 +2,14 @@
 
 import json
 import uuid
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Some file systems let a rename replace a file. Within one application, this lock rules that out.
+_renaming = Lock()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -22,11 +26,6 @@ class Folder:
     def _locate(self, name: str):
         return self._path_class(self / name)
 
-    @property
-    def is_local(self) -> bool:
-        """Whether the folder lies on this machine's own disk."""
-        return self._fs.getUri().getScheme() == "file"
-
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
@@ -35,10 +34,12 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder, never replacing another."""
+        with _renaming:
+            if not self.exists(new_name) and self._fs.rename(self._locate(name), self._locate(new_name)):
+                return
         if self.exists(new_name):
             raise FileExistsError(self / new_name)
-        if not self._fs.rename(self._locate(name), self._locate(new_name)):
-            raise OSError(f"could not rename {self / name} to {self / new_name}")
+        raise OSError(f"could not rename {self / name} to {self / new_name}")
 
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._locate(name))

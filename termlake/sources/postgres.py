@@ -1,74 +1,146 @@
-"""Hand a catalogue to PostgreSQL: files for its bulk loader, and a psql script that loads them.
+"""Hand a catalogue, or one load's changes, to PostgreSQL: files for its bulk loader, and a psql script.
 
-The executors write the files side by side and never talk to the database, so a task that runs
-again cannot load a row twice. The script is a single transaction, and builds the keys and indexes
-only when all rows are in.
+The executors write the files side by side and never talk to the database, so a task that runs again cannot
+load a row twice. A script is one transaction. It creates the tables that are absent, copies the files into
+temporary tables and merges from there, so it can be applied again and to a database that is filled already.
 """
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlake.schema import TERMS, Table
+from termlake.operators.skew import lookup
+from termlake.schema import CHILD_TABLES, COUNTERS, RUNS, STORED_TABLES, TERM_CONTENT, TERMS, Table
 from termlake.sources.backup import back_up
 from termlake.sources.files import Folder
-from termlake.sources.tables import COPY_SUFFIX
+from termlake.sources.tables import COPY_SUFFIX, writer_for
+from termlake.workspace import concurrently
 
 SCRIPT = "load.sql"
 
 # PostgreSQL's names for the types of the stored tables.
 _TYPES = {"bigint": "bigint", "string": "text", "timestamp_ntz": "timestamp"}
 
+# What the database fills in, beyond the tables' own defaults, for a row that is inserted without these columns.
+_DEFAULTS = {**dict.fromkeys(COUNTERS, "0"), "created_at": "now()", "updated_at": "now()"}
+
+
+def _portable(table: Table) -> Table:
+    """A table's shape without internal ids: it has no key, and names terms by their public ids."""
+    columns = {name: kind for name, kind in table.columns.items() if name not in table.key}
+    outcome = {"outcome": "string"} if table is TERMS else {}
+    return Table(table.name, columns | dict.fromkeys(table.term_refs, "string") | outcome, key=())
+
+
+# The shape of each stored table's file in an export of changes.
+CHANGES = {table: _portable(table) for table in STORED_TABLES}
+
+
+def _listed(names: Iterable[str], pattern: str = "{0}") -> str:
+    return ", ".join(map(pattern.format, names))
+
 
 def create_statement(table: Table) -> str:
-    """The ``CREATE TABLE`` statement, with the rules that concern single values."""
+    """The statement that creates a table, if it is absent, with its keys, defaults and rules for single values."""
 
     def definition(name: str) -> Iterator[str]:
         yield name
         yield f"varchar({table.max_chars[name]})" if name in table.max_chars else _TYPES[table.columns[name]]
-        if name in table.required:
+        if name in table.key:
+            yield "GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"
+        elif name in table.required:
             yield "NOT NULL"
         if table.defaults.get(name):
             yield f"DEFAULT '{table.defaults[name]}'"
+        if name in _DEFAULTS:
+            yield f"DEFAULT {_DEFAULTS[name]}"
         if name in table.allowed:
-            values = ", ".join(f"'{value}'" for value in table.allowed[name])
-            yield f"CHECK ({name} IN ({values}))"
+            yield f"CHECK ({name} IN ({_listed(table.allowed[name], "'{0}'")}))"
+
+    # One merge may pass an IRI from one term to another, so that key is checked when the statement ends.
+    keys = (f"UNIQUE ({_listed(key)}){' DEFERRABLE' * (key == ('iri',))}" for key in table.unique if key != table.key)
+    body = ",\n    ".join([*(" ".join(definition(name)) for name in table.columns), *keys])
+    return f"CREATE TABLE IF NOT EXISTS {table.name} (\n    {body}\n);"
 
-    columns = ",\n".join(f"    {' '.join(definition(name))}" for name in table.columns)
-    return f"CREATE TABLE {table.name} (\n{columns}\n);"
 
+def _stage(shape: Table) -> Iterator[str]:
+    columns = ", ".join(f"{name} {_TYPES[kind]}" for name, kind in shape.columns.items())
+    yield f"CREATE TEMPORARY TABLE staged_{shape.name} ({columns}) ON COMMIT DROP;"
+    yield rf"\copy staged_{shape.name} FROM PROGRAM 'cat {shape.name}.{COPY_SUFFIX}/part-*'"
+    yield f"ANALYZE staged_{shape.name};"
 
-def _keys(table: Table) -> Iterator[str]:
-    for columns in table.unique:
-        kind = "PRIMARY KEY" if columns == table.key else "UNIQUE"
-        yield f"ALTER TABLE {table.name} ADD {kind} ({', '.join(columns)});"
 
+def _upsert(table: Table, columns: Collection[str], key: Collection[str], renewed: Iterable[str]) -> str:
+    return (
+        f"INSERT INTO {table.name} ({_listed(columns)})\nSELECT {_listed(columns)} FROM staged_{table.name}\n"
+        f"ON CONFLICT ({_listed(key)}) DO UPDATE SET {_listed(renewed, '{0} = excluded.{0}')};"
+    )
 
-def _references(table: Table) -> Iterator[str]:
-    """Foreign keys that bind later changes but let existing orphans in, and the indexes that cascades need."""
-    for column in table.term_refs:
-        target = f"{TERMS.name} (id) ON DELETE CASCADE"
-        yield f"ALTER TABLE {table.name} ADD FOREIGN KEY ({column}) REFERENCES {target} NOT VALID;"
-        if all(columns[0] != column for columns in table.unique):
-            yield f"CREATE INDEX ON {table.name} ({column});"
+
+def _script(shapes: Mapping[Table, Table], merges: Iterable[str]) -> str:
+    """Foreign keys are lifted for the merges and then put back unvalidated, which lets existing orphans in."""
+    references = [(table, column, f"{table.name}_{column}_fkey") for table in shapes for column in table.term_refs]
+    lines = [r"\set ON_ERROR_STOP on", r"\encoding UTF8", "BEGIN;", *map(create_statement, shapes)]
+    lines += [statement for shape in shapes.values() for statement in _stage(shape)]
+    lines += [f"ALTER TABLE {table.name} DROP CONSTRAINT IF EXISTS {name};" for table, _, name in references]
+    lines += merges
+    for table, column, name in references:
+        target = f"REFERENCES {TERMS.name} (id) ON DELETE CASCADE NOT VALID"
+        lines.append(f"ALTER TABLE {table.name} ADD CONSTRAINT {name} FOREIGN KEY ({column}) {target};")
+        if all(key[0] != column for key in table.unique):
+            lines.append(f"CREATE INDEX IF NOT EXISTS {table.name}_{column}_idx ON {table.name} ({column});")
+    return "\n".join([*lines, "COMMIT;", ""])
 
 
 def load_script(tables: Collection[Table]) -> str:
-    """The psql script that creates and fills the tables, when it is run in the export's folder."""
-    lines = [
-        r"\set ON_ERROR_STOP on",
-        r"\encoding UTF8",
-        "BEGIN;",
-        *map(create_statement, tables),
-        *(rf"\copy {table.name} FROM PROGRAM 'cat {table.name}.{COPY_SUFFIX}/part-*'" for table in tables),
-        *(statement for table in tables for statement in _keys(table)),
-        *(statement for table in tables for statement in _references(table)),
-        "COMMIT;",
-    ]
-    return "".join(f"{line}\n" for line in lines)
+    """The script for whole tables, which keep their ids. Rows that only the database has stay there."""
+
+    def merge(table: Table) -> Iterator[str]:
+        [key] = table.key
+        yield _upsert(table, table.columns, table.key, (name for name in table.columns if name != key))
+        yield f"SELECT setval(pg_get_serial_sequence('{table.name}', '{key}'), greatest(max({key}), 1))"
+        yield f"FROM {table.name};"
+
+    return _script({table: table for table in tables}, (line for table in tables for line in merge(table)))
+
+
+def _merge_changes() -> Iterator[str]:
+    columns = [name for name in TERMS.columns if name not in TERMS.key]
+    yield _upsert(TERMS, columns, ["term_id"], [*TERM_CONTENT, "updated_at"])
+    for table in CHILD_TABLES:
+        columns = CHANGES[table].columns
+        values = (f"by_{name}.id" if name in table.term_refs else f"s.{name}" for name in columns)
+        yield f"INSERT INTO {table.name} ({_listed(columns)})\nSELECT {_listed(values)} FROM staged_{table.name} s"
+        yield from (f"JOIN {TERMS.name} by_{name} ON by_{name}.term_id = s.{name}" for name in table.term_refs)
+        yield "ON CONFLICT DO NOTHING;"
+    # The database numbers its runs itself, so a run is recognised by its start and its mode.
+    yield f"INSERT INTO {RUNS.name} ({_listed(CHANGES[RUNS].columns)})\nSELECT * FROM staged_{RUNS.name} s"
+    yield f"WHERE NOT EXISTS (SELECT 1 FROM {RUNS.name} r"
+    yield "    WHERE r.started_at = s.started_at AND r.execution_mode = s.execution_mode);"
+
+
+def changes_script() -> str:
+    """The script for a load's changes. It goes by public ids, so the database's internal ones may differ."""
+    return _script(CHANGES, _merge_changes())
 
 
 def export(spark: SparkSession, tables: Mapping[Table, DataFrame], path: str) -> None:
-    """Write the tables and their script to a new folder. It also serves as a backup."""
+    """Write whole tables to a new folder, with a script to run in that folder. It also serves as a backup."""
     back_up(spark, tables, path, COPY_SUFFIX)
     Folder(spark, path).create_text(SCRIPT, load_script(tables))
+
+
+def export_changes(written: Mapping[Table, DataFrame], terms: DataFrame, path: str) -> None:
+    """The same for the rows that a load has ``written``, where ``terms`` are all terms as it published them."""
+    folder = Folder(terms.sparkSession, path)
+
+    def write(table: Table, shape: Table) -> None:
+        rows = written[table]
+        for column in table.term_refs:
+            named = lookup(rows, terms.selectExpr(f"id AS {column}", "term_id AS public_id"), column)
+            rows = named.drop(column).withColumnRenamed("public_id", column)
+        writer_for(rows.select(*shape.columns), folder / f"{shape.name}.{COPY_SUFFIX}").save()
+
+    concurrently(folder.spark, *(partial(write, table, shape) for table, shape in CHANGES.items()))
+    folder.create_text(SCRIPT, changes_script())

@@ -8,10 +8,10 @@ nothing of the change, so a job may die at any point and simply be started again
 
 A small change to a large table writes only the changed rows, as a further folder. When a table has
 collected too many, the small ones are merged. The large part is rewritten only once the changes
-outweigh it.
+outweigh it. Its files each hold a range of the keys, so that a lookup of a few keys skips most of them.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from copy import deepcopy
 from functools import partial, reduce
 from threading import Lock
@@ -29,6 +29,9 @@ MAX_FOLDERS = 16
 MIN_ROWS_WORTH_REWRITING = 1_000_000
 SMALL_BATCH_SHARE = 0.1
 
+# Up to this many keys are fetched and handed to the Parquet reader as a filter.
+MAX_PUSHED_KEYS = 200
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published a version after this draft was begun."""
@@ -70,14 +73,27 @@ class Snapshot:
         """At least those rows of a table whose ``column`` can join a batch, by default on its column of that name.
 
         For a batch that is small, and far smaller than the table, the other rows are dropped as they
-        are read and never shuffled. For any other batch this is the whole table.
+        are read and never shuffled; for a tiny one, most are not even read. Otherwise this is the whole table.
         """
         rows, wanted = self.read(table), batch_columns or [column]
         if batch.count * len(wanted) > min(MAX_BROADCAST_ROWS, _row_count(self._parts(table)) * SMALL_BATCH_SHARE):
             return rows
+        if batch.count * len(wanted) <= MAX_PUSHED_KEYS:
+            keys = batch.rows.select(*wanted).collect() if batch.count else []
+            return rows.where(F.col(column).isin({key for row in keys for key in row} - {None}))
         hashes = batch.rows.select(F.explode(F.array(*map(F.xxhash64, wanted))).alias("wanted_hash"))
         return rows.join(F.broadcast(hashes), F.xxhash64(column) == F.col("wanted_hash"), "left_semi")
 
+    def terms_touched_since(self, other: "Snapshot") -> DataFrame:
+        """At least the ``id`` of every term whose own row or child rows differ between the two versions."""
+
+        def touched(table: Table) -> DataFrame:
+            own, others = self._parts(table), other._parts(table)
+            unshared = [part for part in own + others if (part in own) != (part in others)]
+            return self._scan(table, unshared).select(F.col(table.owner).alias("id"))
+
+        return reduce(DataFrame.union, map(touched, CATALOG_TABLES)).distinct()
+
     def catalog(self) -> Catalog:
         return Catalog(*map(self.read, CATALOG_TABLES))
 
@@ -117,6 +133,7 @@ class Draft(Snapshot):
 
     def __init__(self, base: Snapshot):
         super().__init__(base._folder, base.version + 1, deepcopy(base._content))
+        self._base = base
         self._lock = Lock()
 
     def create_if_absent(self, table: Table) -> None:
@@ -124,7 +141,7 @@ class Draft(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, **figures: str) -> Saved:
         """Make these rows the whole table."""
-        part, saved = self._write(table, rows, figures, patch=False)
+        part, saved = self._write(table, rows, figures, patch=False, bulk=True)
         self._content["tables"][table.name] = [part]
         return saved
 
@@ -139,6 +156,20 @@ class Draft(Snapshot):
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
         concurrently(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
+    def require_unchanged(self, newer: Snapshot, tables: Collection[Table]) -> None:
+        """Raise if somebody else has written any of the tables between this draft's beginning and a later version."""
+        if any(newer._parts(table) != self._base._parts(table) for table in tables):
+            raise ConcurrentWriteError(f"{self._folder.path} has changed since version {self._base.version}")
+
+    def carried_onto(self, newer: Snapshot, tables: Collection[Table]) -> "Draft":
+        """A draft that follows a later version, with this one's ``tables``. Nobody else may have changed those."""
+        self.require_unchanged(newer, tables)
+        draft = Draft(newer)
+        for table in tables:
+            draft._content["tables"][table.name] = list(self._parts(table))
+            draft._content["last_ids"][table.name] = self.last_id(table)
+        return draft
+
     def publish(self) -> Snapshot:
         """Show all changes to readers at once."""
         try:
@@ -149,7 +180,7 @@ class Draft(Snapshot):
 
     def _extend(self, table: Table, rows: DataFrame, figures: dict[str, str], patch: bool) -> Saved:
         self.create_if_absent(table)
-        part, saved = self._write(table, rows, figures, patch)
+        part, saved = self._write(table, rows, figures, patch, bulk=not self._parts(table))
         if saved.count:
             self._parts(table).append(part)
             self._merge_folders(table)
@@ -162,16 +193,18 @@ class Draft(Snapshot):
         if len(parts) > MAX_FOLDERS or patched > max(parts[0]["rows"], MIN_ROWS_WORTH_REWRITING):
             first = next((n for n, part in enumerate(parts) if part["rows"] <= _row_count(parts[n + 1 :])), -2)
             merged = parts[first:]
-            part, _ = self._write(table, self._combine(table, merged), {}, any(part["patch"] for part in merged))
+            patch = any(part["patch"] for part in merged)
+            part, _ = self._write(table, self._combine(table, merged), {}, patch, bulk=True)
             parts[first:] = [part]
 
-    def _write(self, table: Table, rows: DataFrame, figures: dict[str, str], patch: bool) -> tuple[dict, Saved]:
-        """Write one folder, and note the highest ids in it."""
+    def _write(self, table: Table, rows: DataFrame, figures: dict, patch: bool, bulk: bool) -> tuple[dict, Saved]:
+        """Write one folder, and note the highest ids in it. Only a table's ``bulk`` is worth a full sort."""
         id_owners = {table.key[0]: table, **dict.fromkeys(table.term_refs, TERMS)} if table in STORED_TABLES else {}
         highest = {f"highest_{column}": f"coalesce(max({column}), 0)" for column in id_owners}
         folder = f"data/{table.name}/{uuid4().hex}"
-        ordered = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
-        saved = save(ordered, self._folder / folder, **figures, **highest)
+        if table.sort_by:
+            rows = rows.sort(*table.sort_by) if bulk else rows.sortWithinPartitions(*table.sort_by)
+        saved = save(rows, self._folder / folder, **figures, **highest)
         with self._lock:
             for column, owner in id_owners.items():
                 self._content["last_ids"][owner.name] = max(self.last_id(owner), saved.figures[f"highest_{column}"])
@@ -179,7 +212,7 @@ class Draft(Snapshot):
 
 
 class Store:
-    """A versioned folder of tables, for any number of readers and one writer at a time."""
+    """A versioned folder of tables, for any number of readers. Of two drafts on one version, one is refused."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

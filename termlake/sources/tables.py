@@ -1,5 +1,7 @@
 """Tables as Parquet, JSON Lines or COPY files, read by name and always with their declared schemas."""
 
+import logging
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -8,6 +10,8 @@ from termlake.schema import Catalog, Table
 from termlake.sources import copy_text
 from termlake.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 COPY_SUFFIX = "copy"
 FILES_PER_BATCH = 1000
 
@@ -86,7 +90,10 @@ class Tables:
 
     def pick_present(self, first: Table, *others: Table) -> dict[Table, DataFrame]:
         """The first table, and those of the others that the folder has."""
-        return self.pick(first, *filter(self.has, others))
+        present = self.pick(first, *filter(self.has, others))
+        if absent := [table.name for table in others if table not in present]:
+            log.warning("skipping %s, which %s does not have", ", ".join(absent), self.folder.path)
+        return present
 
     def path_of(self, table: Table) -> str:
         name = self.find(table)

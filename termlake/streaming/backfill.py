@@ -1,9 +1,11 @@
 """Feed archived tables to a streaming job, to build up its tables before it goes live."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlake.schema import Table
@@ -12,6 +14,21 @@ from termlake.sources.tables import Tables, writer_for
 from termlake.streaming.job import StreamJob
 from termlake.workspace import concurrently
 
+ROWS_PER_STATE_PARTITION = 2_000_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
+
+@contextmanager
+def _state_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """A stream keeps the number of partitions that it first starts with. Unless one is set, fit it to the rows."""
+    with _starting, ExitStack() as afterwards:
+        if spark.conf.get(_PARTITIONS, None) is None:
+            spark.conf.set(_PARTITIONS, max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION))
+            afterwards.callback(spark.conf.unset, _PARTITIONS)
+        yield
+
 
 def backfill(
     store: Store,
@@ -34,11 +51,13 @@ def backfill(
         return name
 
     names = concurrently(store.spark, *(partial(stage, table) for table in archive))
-    job = make_job(*map(landing.stream, archive))
+    job, row_count = make_job(*map(landing.stream, archive)), sum(rows.count() for rows in archive.values())
     for number in range(instalments):
         for name in names:
             staged = f"staged/{name}/instalment={number}"
             if landing.folder.exists(staged):
                 landing.folder.move(staged, f"{name}/backfill-{number}")
-        job.catch_up(store)
+        with _state_sized_for(store.spark, row_count):
+            running = job.start(store)
+        running.awaitTermination()
     return store.current()

@@ -20,16 +20,23 @@ REJECTED_RECORDS = Table("rejected_records", {**RECORDS.columns, "missing_fields
 
 # The record that a term's content comes from, and whether the stream created the term.
 TERM_SOURCES = Table(
-    "term_sources", {"term_id": "string", "record_id": "bigint", "streamed_in": "boolean"}, key=("term_id",)
+    "term_sources",
+    {"term_id": "string", "record_id": "bigint", "streamed_in": "boolean"},
+    key=("term_id",),
+    sort_by=("term_id",),
 )
 
 # The smallest public id that has been delivered with each IRI.
-DELIVERED_IRIS = Table("delivered_iris", {"parent_iri": "string", "parent_term_id": "string"}, key=("parent_iri",))
+DELIVERED_IRIS = Table(
+    "delivered_iris", {"parent_iri": "string", "parent_term_id": "string"}, key=("parent_iri",), sort_by=("parent_iri",)
+)
 
+# The order keeps the edges that may still change apart from the far more that never will.
 DELIVERED_EDGES = Table(
     "delivered_edges",
     dict.fromkeys(("term_id", "parent_iri", "edge_state", "parent_term_id"), "string"),
     key=("term_id", "parent_iri"),
+    sort_by=("edge_state", "term_id"),
 )
 
 
@@ -95,9 +102,9 @@ def _resolve_batch(terms: DataFrame, draft: Draft, named: Saved) -> None:
         .where("before IS NULL OR parent_term_id < before")
         .drop("before")
     )
-    arrived = draft.upsert(DELIVERED_IRIS, better_owners).rows
-    waiting = draft.read(DELIVERED_EDGES).where("edge_state <> 'stored'").select(*key)
-    settled = lookup(waiting, arrived, "parent_iri").withColumn("edge_state", F.lit("delivered"))
+    arrived = draft.upsert(DELIVERED_IRIS, better_owners)
+    waiting = draft.read_matching(DELIVERED_EDGES, "parent_iri", arrived).where("edge_state <> 'stored'").select(*key)
+    settled = lookup(waiting, arrived.rows, "parent_iri").withColumn("edge_state", F.lit("delivered"))
 
     # With the batch on this side of a join, Spark broadcasts it if it is small and only scans the terms.
     stored = terms.selectExpr("iri AS parent_iri", "term_id AS stored_id").join(

@@ -1,11 +1,13 @@
 """The continuous incremental load: merge pages into the catalogue as they land, in any order.
 
-A stream cannot know where a feed ends, so every answered request counts. Three side tables make the
-result independent of batching: where each term's winning entry stood, which terms have claimed each
-IRI, and which parent IRIs each term has named.
+A stream cannot know where a feed ends, so every answered request counts. Side tables make the result
+independent of batching: where each term's winning entry stood, which terms have claimed each IRI, which
+parent IRIs each term has named, which parent documents have come, and which links still wait for theirs.
 """
 
+from collections.abc import Callable
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +20,9 @@ from termlake.operators.merge import absent_rows, latest_per_term, resolve_terms
 from termlake.operators.parents import follow_links, settle_documents
 from termlake.operators.skew import lookup
 from termlake.schema import EDGES, FEED_PAGES, SYNONYMS, TERM_CONTENT, TERMS, XREFS, Table
-from termlake.sources.store import Draft, Store
+from termlake.sources.store import Draft, Snapshot, Store
 from termlake.streaming.job import StreamJob
-from termlake.workspace import Saved, concurrently, materialize, save_scratch
+from termlake.workspace import Saved, concurrently, save_scratch
 
 _REQUEST = {name: FEED_PAGES.columns[name] for name in FEED_PAGES.key}
 _PLACE = {**_REQUEST, "pos": "int"}
@@ -31,13 +33,26 @@ REJECTED_ENTRIES = Table(
     {**_PLACE, **dict.fromkeys(("term_id", "iri", "label", "missing_fields"), "string")},
     key=tuple(_PLACE),
 )
-WINNING_PLACES = Table("winning_places", {"term_id": "string", **_PLACE}, key=("term_id",))
-IRI_CLAIMS = Table("iri_claims", {"parent_iri": "string", "parent_id": "bigint"}, key=("parent_iri", "parent_id"))
-NAMED_PARENTS = Table("named_parents", {"child_id": "bigint", "parent_iri": "string"}, key=("child_id", "parent_iri"))
+
+
+def _side_table(name: str, columns: dict[str, str], key_length: int) -> Table:
+    """A table that is looked up, and therefore sorted, by its first column."""
+    return Table(name, columns, key=tuple(columns)[:key_length], sort_by=tuple(columns)[:1])
+
+
+WINNING_PLACES = _side_table("winning_places", {"term_id": "string", **_PLACE}, 1)
+IRI_CLAIMS = _side_table("iri_claims", {"parent_iri": "string", "parent_id": "bigint"}, 2)
+NAMED_PARENTS = _side_table("named_parents", {"parent_iri": "string", "child_id": "bigint"}, 2)
+DOCUMENTS = _side_table("parent_documents", {"url": "string", "parent_refs": "array<string>"}, 1)
+PENDING_LINKS = _side_table("pending_links", {"url": "string", "term_id": "bigint"}, 2)
 
 
 def page_ingest(store: Store, parent_docs: DataFrame, requests: DataFrame) -> StreamJob:
-    """The job that merges a stream of page ``requests`` into the catalogue in ``store``."""
+    """The job that merges a stream of page ``requests`` into the catalogue in ``store``.
+
+    ``parent_docs`` is a stream too, or else a table that is read with the job's first batch. A link keeps
+    the first answer that arrives for it, however long after its page.
+    """
     items = (
         requests.where("status = 200")
         .withColumn("answer", answer_fields(listing_ddl()))
@@ -49,18 +64,37 @@ def page_ingest(store: Store, parent_docs: DataFrame, requests: DataFrame) -> St
         )
         .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (pos, entry)")
     )
-    documents = materialize(settle_documents(parent_docs))
-    return StreamJob("page_ingest", normalize(unpack_entries(items)), partial(_merge_batch, store, documents))
+    items = normalize(unpack_entries(items))
+    if not parent_docs.isStreaming:
+        return StreamJob("page_ingest", items, partial(_merge_batch, store, _standing_documents(parent_docs)))
+    both = items.unionByName(parent_docs.selectExpr("struct(*) AS document"), allowMissingColumns=True)
+    return StreamJob("page_ingest", both, partial(_merge_batch, store, _streamed_documents))
+
+
+def _streamed_documents(draft: Draft, items: Saved) -> DataFrame:
+    return items.rows.where("document IS NOT NULL").select("document.*")
+
+
+def _standing_documents(parent_docs: DataFrame) -> Callable[[Draft, Saved], DataFrame | None]:
+    """Hand the table over until a batch of this job has been published."""
+    job = uuid4().hex
+
+    def documents(draft: Draft, items: Saved) -> DataFrame | None:
+        read_by, draft.notes["page_ingest.documents_read_by"] = draft.notes.get("page_ingest.documents_read_by"), job
+        return None if read_by == job else parent_docs
+
+    return documents
 
 
-def _merge_batch(store: Store, documents: DataFrame, draft: Draft, items: Saved) -> None:
+def _merge_batch(store: Store, documents_of: Callable, draft: Draft, items: Saved) -> None:
     # Hashes are compared with the terms from before the first batch. Comparing with the current
     # ones would make it matter which of two entries for a term arrives first.
     beginning = store.at(draft.notes.setdefault("page_ingest.first_version", draft.version - 1))
     judged = with_verdicts(items.rows.where("valid"), beginning.read_matching(TERMS, "term_id", items))
-    changed, *_ = concurrently(
+    changed, documents, *_ = concurrently(
         draft.spark,
         lambda: save_scratch(judged.where("verdict <> 'unchanged'")),
+        lambda: _add_documents(draft, documents_of(draft, items)),
         lambda: _set_aside(draft, UNREADABLE_PAGES, items.rows.where("NOT readable")),
         lambda: _set_aside(draft, REJECTED_ENTRIES, rejected_entries(items.rows.where("pos IS NOT NULL"))),
     )
@@ -71,7 +105,7 @@ def _merge_batch(store: Store, documents: DataFrame, draft: Draft, items: Saved)
         draft.spark,
         lambda: _add_children(draft, SYNONYMS, synonym_rows(entries.rows), entries),
         lambda: _add_children(draft, XREFS, xref_rows(entries.rows), entries),
-        lambda: _add_edges(draft, entries, documents, beginning.read(TERMS)),
+        lambda: _add_edges(draft, entries, documents, beginning),
     )
     changed.discard()
     entries.discard()
@@ -99,30 +133,52 @@ def _upsert_winners(draft: Draft, changed: Saved) -> None:
 
 
 def _add_children(draft: Draft, table: Table, offered: DataFrame, owners: Saved) -> None:
-    stored = draft.read_matching(table, table.term_refs[0], owners)
+    stored = draft.read_matching(table, table.owner, owners)
     draft.append(table, absent_rows(table, offered, stored, draft.last_id(table)))
 
 
-def _add_edges(draft: Draft, entries: Saved, documents: DataFrame, first_terms: DataFrame) -> None:
-    """Add the edges that a batch completes, by naming a parent or by bringing one that was named before.
+def _remember(draft: Draft, table: Table, rows: DataFrame) -> Saved:
+    """Add the rows that a side table lacks, and return those."""
+    offered = save_scratch(rows.toDF(*table.columns).distinct())
+    known = draft.read_matching(table, table.key[0], offered)
+    added = draft.append(table, offered.rows.join(known, list(table.key), "left_anti"))
+    offered.discard()
+    return added
 
-    Named parents are kept even once they have an edge, because another term may yet claim that IRI.
-    """
 
-    def remember(table: Table, rows: DataFrame, entry_column: str) -> DataFrame:
-        known = draft.read_matching(table, table.key[0], entries, entry_column)
-        return draft.append(table, rows.toDF(*table.key).distinct().join(known, list(table.key), "left_anti")).rows
+def _add_documents(draft: Draft, requests: DataFrame | None) -> Saved | None:
+    if requests is None:
+        return None
+    return _remember(draft, DOCUMENTS, settle_documents(requests).select(*DOCUMENTS.columns).dropna())
 
-    named_before = draft.read(NAMED_PARENTS)
-    named = follow_links(entries.rows, documents).select("term_id", "parent_iri")
-    newly_named, newly_claimed = concurrently(
+
+def _name_parents(draft: Draft, entries: Saved, new_documents: Saved | None) -> Saved:
+    """Note the parents behind the batch's links, and behind the earlier links that its documents answer."""
+    links, documents = entries.rows.select("url", "term_id").dropna(), draft.read_matching(DOCUMENTS, "url", entries)
+    named = follow_links(links, documents)
+    if new_documents:
+        named = named.union(follow_links(draft.read_matching(PENDING_LINKS, "url", new_documents), new_documents.rows))
+    newly_named, _ = concurrently(
         draft.spark,
-        lambda: remember(NAMED_PARENTS, named, "term_id"),
-        lambda: remember(IRI_CLAIMS, entries.rows.select("iri", "term_id"), "iri"),
+        lambda: _remember(draft, NAMED_PARENTS, named.select("parent_iri", "term_id")),
+        lambda: _remember(draft, PENDING_LINKS, lookup(links, documents, "url", "left_anti")),
     )
-    all_claims = draft.read(IRI_CLAIMS).union(first_terms.select("iri", "id"))
-    completed = save_scratch(
-        lookup(newly_named, all_claims, "parent_iri").union(lookup(named_before, newly_claimed, "parent_iri"))
+    return newly_named
+
+
+def _add_edges(draft: Draft, entries: Saved, new_documents: Saved | None, beginning: Snapshot) -> None:
+    """Add the edges that a batch completes, by naming a parent or by bringing one that was named before.
+
+    Named parents are kept even once they have an edge, because another term may yet claim that IRI.
+    """
+    named, claimed = concurrently(
+        draft.spark,
+        lambda: _name_parents(draft, entries, new_documents),
+        lambda: _remember(draft, IRI_CLAIMS, entries.rows.select("iri", "term_id")),
     )
+    first_claims = beginning.read_matching(TERMS, "iri", named, "parent_iri").select("iri", "id")
+    by_name = lookup(named.rows, draft.read_matching(IRI_CLAIMS, "parent_iri", named).union(first_claims), "parent_iri")
+    by_claim = lookup(draft.read_matching(NAMED_PARENTS, "parent_iri", claimed), claimed.rows, "parent_iri")
+    completed = save_scratch(by_name.union(by_claim))
     _add_children(draft, EDGES, completed.rows, completed)
     completed.discard()

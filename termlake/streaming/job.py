@@ -1,43 +1,14 @@
 """Apply each micro-batch of a stream to a store exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from termlake.sources.store import Draft, Store
 from termlake.workspace import Saved, save, temporary_folder
 
-_PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-_starting = Lock()
-
-
-def _single_machine_defaults(store: Store) -> dict[str, str | int]:
-    """Settings that spare a stream on a single machine most of its fixed cost per batch.
-
-    Partitions of state are never merged, so each of Spark's default 200 would write files. And on
-    a local disk, the default way of writing them starts several processes for every file.
-    """
-    context = store.spark.sparkContext
-    if not context.master.startswith("local"):
-        return {}
-    on_disk = {"spark.sql.streaming.checkpointFileManagerClass": _PLAIN_FILE_MANAGER} if store.folder.is_local else {}
-    return {"spark.sql.shuffle.partitions": context.defaultParallelism, **on_disk}
-
-
-@contextmanager
-def _defaults_applied(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
-    """Set, for as long as a stream takes to start and copy them, the settings that nobody has chosen."""
-    with _starting, ExitStack() as afterwards:
-        for name, value in defaults.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-                afterwards.callback(spark.conf.unset, name)
-        yield
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -59,14 +30,13 @@ class StreamJob:
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Work off what has landed and stop, or keep running with a batch ``every`` so often ('1 minute')."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", store.folder / f"checkpoints/{self.name}")
             .foreachBatch(lambda batch, batch_id: self._commit(store, batch, batch_id))
             .trigger(**trigger)
+            .start()
         )
-        with _defaults_applied(store.spark, _single_machine_defaults(store)):
-            return writer.start()
 
     def catch_up(self, store: Store) -> None:
         self.start(store).awaitTermination()

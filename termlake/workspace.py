@@ -5,10 +5,12 @@ That survives the loss of any executor, cuts the lineage, lets later steps read
 gives the optimizer the true size when it chooses a join.
 """
 
+import logging
 import tempfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,19 +19,34 @@ from pyspark.sql import functions as F
 
 from termlake.sources.files import TemporaryFolder
 
+log = logging.getLogger(__name__)
+
 # Narrow rows are broadcast on purpose only after they were counted and found to be at most this many.
 MAX_BROADCAST_ROWS = 250_000
 
 
+@cache
+def _warn_of_local_folder(root: str) -> None:
+    log.warning("spark.checkpoint.dir is %s, which works only if every machine has mounted that folder", root)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The library's place in the cluster's checkpoint folder. Only a local session may lack one."""
+    """The library's place in the cluster's checkpoint folder.
+
+    Only a local session may lack one. It then gets a temporary folder, which goes when the application ends.
+    """
     context = spark.sparkContext
+    on_cluster = not context.master.startswith("local")
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if on_cluster:
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="termlake-"))
+        own = TemporaryFolder(spark, tempfile.gettempdir())
+        context.setCheckpointDir(own.path)
+        own.remove_at_exit()
         root = context.getCheckpointDir()
+    elif on_cluster and root.startswith("file:"):
+        _warn_of_local_folder(root)
     return f"{root.rstrip('/')}/termlake"
 
 

@@ -54,6 +54,10 @@ def bag(rows) -> Counter:
     return Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         relation = connection.sql(sql)

@@ -1,19 +1,22 @@
 """What a load does to its store, beyond the rows that the SQL comparisons cover."""
 
 from datetime import datetime
+from threading import Barrier, Event
 
 import pytest
 
 from termlake.operators.reports import with_child_lists
 from termlake.plans import drills
-from termlake.plans.load import load
+from termlake.plans import load as load_module
+from termlake.plans.load import abandon_run, load
 from termlake.queries import loads, loads_sql
 from termlake.schema import CATALOG_TABLES, EDGES, FEED_PAGES, PARENT_DOCS, RUNS, STORED_TABLES, SYNONYMS, TERMS, XREFS
 from termlake.sources.store import Draft, Store
 from termlake.sources.tables import Tables
+from termlake.workspace import concurrently
 from tests.awkward import AwkwardData
 from tests.building import STORED_AT, entry, iri_of, listing, page, parent_doc, term, write_tables
-from tests.comparing import assert_matches_sql, bag
+from tests.comparing import assert_matches_sql, bag, plan_of
 
 NOW = datetime(2025, 3, 1)
 
@@ -129,7 +132,7 @@ def test_an_interrupt_is_logged_and_publishes_nothing(setup):
     assert contents(store.current()) == contents(before)
 
 
-def test_a_killed_run_is_closed_by_the_next_one(setup, monkeypatch):
+def test_a_killed_run_stays_open_until_it_is_abandoned(setup, monkeypatch):
     def die(_):
         monkeypatch.setattr(Draft, "publish", die)
         raise SystemExit
@@ -140,9 +143,39 @@ def test_a_killed_run_is_closed_by_the_next_one(setup, monkeypatch):
     monkeypatch.undo()
     assert [run.status for run in new_runs(store)] == ["running"]
     load(store, landing, "full")
+    assert [run.status for run in new_runs(store)] == ["running", "success"]
+    abandon_run(store, 8)
     assert bag(store.current().read(RUNS).select("execution_id", "status", "error_message")) == bag(
-        [(7, "running", None), (8, "failed", "still open when run 9 began"), (9, "success", None)]
+        [(7, "running", None), (8, "failed", "abandoned"), (9, "success", None)]
     )
+    with pytest.raises(ValueError, match="not open"):
+        abandon_run(store, 9)
+
+
+def test_two_loads_that_race_to_publish_both_succeed_and_lose_nothing(spark, setup, tmp_path, monkeypatch):
+    def check_together(*arguments, check=load_module._Load._check):
+        check(*arguments)
+        if not raced.is_set():
+            barrier.wait(timeout=300)
+
+    raced = Event()
+    barrier = Barrier(2, raced.set)
+    monkeypatch.setattr(load_module._Load, "_check", check_together)
+    store, one = setup(entry("T:2", synonyms=["a"]), entry("T:3"))
+    pages = [page(0, listing([entry("T:2", synonyms=["b"]), entry("T:4")], 0, 1))]
+    other = Tables(spark, write_tables(tmp_path / "other", {FEED_PAGES: pages}))
+    concurrently(spark, lambda: load(store, one, "incremental"), lambda: load(store, other, "full"))
+
+    terms = with_child_lists(store.current().catalog()).select("term_id", "synonyms")
+    assert bag(terms) == bag([("T:1", []), ("T:2", ["a", "b"]), ("T:3", []), ("T:4", [])])
+    counted = sorted((run.status, run.terms_inserted, run.terms_updated) for run in new_runs(store))
+    assert counted == [("success", 1, 1), ("success", 2, 0)]
+
+
+def test_after_a_full_load_the_terms_are_a_plain_scan(setup):
+    store, landing = setup(entry("T:2"))
+    terms = load(store, landing, "full").published.read(TERMS)
+    assert terms.count() == 2 and "Join" not in plan_of(terms)
 
 
 @pytest.fixture

@@ -45,25 +45,54 @@ def test_an_export_restores_exactly_and_its_script_finds_every_row(spark, tmp_pa
     folder = tmp_path / "export"
     postgres.export(spark, original.pick(*STORED_TABLES), folder)
     restored = restore(Store(spark, tmp_path / "restored"), folder)
-    patterns = dict(re.findall(r"\\copy (\w+) FROM PROGRAM 'cat (\S+)'", (folder / postgres.SCRIPT).read_text()))
+    patterns = dict(re.findall(r"\\copy staged_(\w+) FROM PROGRAM 'cat (\S+)'", (folder / postgres.SCRIPT).read_text()))
     for table in STORED_TABLES:
         rows = bag(original.read(table))
         assert bag(restored.read(table)) == rows
         assert sum(file.read_bytes().count(b"\n") for file in folder.glob(patterns[table.name])) == rows.total()
 
 
+def assert_in_order(script: str, *fragments: str) -> None:
+    assert sorted(fragments, key=script.index) == list(fragments)
+
+
 def test_the_script_states_the_rules_and_adds_keys_before_their_references():
-    script = postgres.load_script([EDGES, TERMS, RUNS])
-    in_order = [
+    assert_in_order(
+        postgres.load_script([EDGES, TERMS, RUNS]),
         "BEGIN;",
         "relationship_type varchar(50) DEFAULT 'is_a'",
+        "UNIQUE (child_id, parent_id)",
+        "terms (\n    id bigint GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY,",
         "term_id varchar(50) NOT NULL,",
+        "updated_at timestamp NOT NULL DEFAULT now(),",
         "status varchar(20) NOT NULL CHECK (status IN ('running', 'success', 'failed')),",
-        r"\copy terms FROM",
-        "ALTER TABLE term_edges ADD UNIQUE (child_id, parent_id);",
-        "ALTER TABLE terms ADD PRIMARY KEY (id);",
-        "ALTER TABLE term_edges ADD FOREIGN KEY (parent_id) REFERENCES terms (id) ON DELETE CASCADE NOT VALID;",
-        "CREATE INDEX ON term_edges (parent_id);",
+        "terms_skipped bigint DEFAULT 0,",
+        r"\copy staged_terms FROM",
+        "FROM staged_terms\nON CONFLICT (id) DO UPDATE SET term_id = excluded.term_id,",
+        "setval(pg_get_serial_sequence('terms', 'id')",
+        "FOREIGN KEY (parent_id) REFERENCES terms (id) ON DELETE CASCADE NOT VALID;",
+        "ON term_edges (parent_id);",
         "COMMIT;",
-    ]
-    assert sorted(in_order, key=script.index) == in_order
+    )
+
+
+@pytest.mark.parametrize("script", [postgres.load_script(STORED_TABLES), postgres.changes_script()], ids=["all", "new"])
+def test_every_statement_of_a_script_may_be_repeated(script):
+    assert not re.search(r"CREATE (TABLE|INDEX) (?!IF NOT EXISTS)|\\copy (?!staged_)", script)
+    assert all(re.search("ON CONFLICT|WHERE NOT EXISTS", insert) for insert in re.findall("INSERT[^;]*", script))
+    assert re.findall(r"DROP CONSTRAINT IF EXISTS (\w+)", script) == re.findall(r"ADD CONSTRAINT (\w+)", script)
+
+
+def test_changes_are_merged_by_public_ids_and_keep_ids_and_creation_times():
+    script = postgres.changes_script()
+    assert_in_order(
+        script,
+        "source_db varchar(20) DEFAULT 'MSH'",
+        "staged_term_edges (child_id text, parent_id text, relationship_type text)",
+        "ON CONFLICT (term_id) DO UPDATE SET iri = excluded.iri,",
+        "updated_at = excluded.updated_at;",
+        "SELECT by_child_id.id, by_parent_id.id, s.relationship_type FROM staged_term_edges s",
+        "JOIN terms by_parent_id ON by_parent_id.term_id = s.parent_id\nON CONFLICT DO NOTHING;",
+        "INSERT INTO load_runs (started_at,",
+    )
+    assert not re.search(r"excluded\.(id|created_at)", script)

@@ -1,17 +1,19 @@
 """Every query that SQL can state is compared with its SQL, on sample, awkward and empty tables.
 
-On the way, each result's plan is checked to hold no join without keys and no Python.
+On the way, the plan of each result, and of each write before it, is checked to hold no join without keys
+and no Python that runs row by row.
 """
 
 import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from termlake import queries
 from tests.awkward import AwkwardData
 from tests.building import write_tables
-from tests.comparing import assert_matches_sql, sql_by_query
+from tests.comparing import assert_matches_sql, plan_of, sql_by_query
 
 QUERIES = queries.by_name()
 SQL = sql_by_query()
@@ -34,9 +36,15 @@ def comparisons(request, spark, sample_dir, tmp_path_factory):
         "empty": write_tables(root / "empty", {}),
     }
 
+    def checked_write(writer: DataFrameWriter, path: str, write=DataFrameWriter.parquet) -> None:
+        if spark.sparkContext.getLocalProperty("tables") == "awkward":
+            assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(writer._df))
+        write(writer, path)
+
     def compare(data: str, name: str) -> None:
+        spark.sparkContext.setLocalProperty("tables", data)
         result = QUERIES[name](spark, folders[data])
-        assert not re.search("Cartesian|NestedLoop|Python", result._jdf.queryExecution().executedPlan().toString())
+        assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
         if name in SQL:
             assert_matches_sql(result, SQL[name], folders[data])
         else:
@@ -44,8 +52,10 @@ def comparisons(request, spark, sample_dir, tmp_path_factory):
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.originalname == "test_query"]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
@@ -53,6 +63,6 @@ def test_query(comparisons, case):
     comparisons[case].result()
 
 
-def test_only_estimates_and_proposals_lack_sql():
-    proposals = {name for name, query in QUERIES.items() if query.__module__.endswith("proposals")}
-    assert QUERIES.keys() - SQL.keys() == proposals | {name for name in QUERIES if name.startswith("approx_")}
+def test_only_estimates_models_and_the_overlap_drill_lack_sql():
+    inexact = {name for name in QUERIES if re.search("^approx_|^similar_|_predict$|_suggest$", name)}
+    assert QUERIES.keys() - SQL.keys() == inexact | {"load_two_at_once"}

@@ -1,7 +1,9 @@
 import shutil
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from termlake.schema import EDGES, TERMS, Table
 from termlake.sources import store as store_module
@@ -9,7 +11,7 @@ from termlake.sources.store import ConcurrentWriteError, Store
 from termlake.sources.tables import Tables
 from termlake.workspace import save_scratch
 from tests.building import frame, term
-from tests.comparing import bag
+from tests.comparing import bag, plan_of
 
 NOTES = Table("notes", {"key": "int", "text": "string"}, key=("key",))
 
@@ -93,8 +95,41 @@ def test_small_changes_are_merged_without_rewriting_the_large_part(spark, tmp_pa
     assert bag(rows) == bag([(0, "3"), (1, "4"), (2, "2"), *((n, "old") for n in range(3, 100))])
 
 
-def test_only_a_small_batch_narrows_a_table(spark, tmp_path):
+@pytest.mark.parametrize("pushed_keys", [0, 100])
+def test_only_a_small_batch_narrows_a_table(spark, tmp_path, monkeypatch, pushed_keys):
+    monkeypatch.setattr(store_module, "MAX_PUSHED_KEYS", pushed_keys)
     published = Store.create(spark, tmp_path, {NOTES: frame(spark, NOTES, [(n, "") for n in range(100)])}).current()
     small, large = (save_scratch(frame(spark, "wanted int", [(n,) for n in range(size)])) for size in (3, 50))
     assert published.read_matching(NOTES, "key", small, "wanted").count() == 3
     assert published.read_matching(NOTES, "key", large, "wanted").count() == 100
+
+
+def test_files_hold_separate_key_ranges_and_a_tiny_batch_is_pushed_into_the_scan(spark, tmp_path, many_partitions):
+    rows = frame(spark, TERMS, map(term, range(500))).repartition(4)
+    published = Store.create(spark, tmp_path, {TERMS: rows}).current()
+    files = published.read(TERMS).groupBy(F.input_file_name()).agg(F.min("term_id"), F.max("term_id"))
+    ranges = sorted(row[1:] for row in files.collect())
+    assert len(ranges) > 1 and all(before[1] < after[0] for before, after in pairwise(ranges))
+    matching = published.read_matching(TERMS, "term_id", save_scratch(frame(spark, TERMS, [term(7)])))
+    assert "EqualTo(term_id,T:7)" in plan_of(matching) and matching.count() == 1
+
+
+def test_patches_that_outweigh_a_large_table_are_merged_into_it(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MIN_ROWS_WORTH_REWRITING", 1)
+    draft = store.draft()
+    draft.upsert(NOTES, frame(spark, NOTES, [(2, "x"), (3, "x")]))
+    assert "Join" in plan_of(draft.read(NOTES))
+    draft.upsert(NOTES, frame(spark, NOTES, [(3, "y")]))
+    assert "Join" not in plan_of(draft.read(NOTES))
+    assert bag(draft.publish().read(NOTES)) == bag([(1, "a"), (2, "x"), (3, "y")])
+
+
+def test_a_draft_is_carried_past_changes_to_other_tables_only(spark, store):
+    draft, other, rival = store.draft(), store.draft(), store.draft()
+    for writer in (draft, rival):
+        writer.append(NOTES, frame(spark, NOTES, [(3, "c")]))
+    other.append(TERMS, frame(spark, TERMS, [term(1)]))
+    published = draft.carried_onto(other.publish(), [NOTES]).publish()
+    assert (published.read(NOTES).count(), published.read(TERMS).count()) == (3, 1)
+    with pytest.raises(ConcurrentWriteError):
+        rival.carried_onto(published, [NOTES])

@@ -82,6 +82,21 @@ def test_pages_in_reverse_order_give_the_same_catalogue(spark, rig):
     assert bag(rejected.select("page_no", "pos", "missing_fields")) == bag([(5, 2, "obo_id")])
 
 
+def test_a_parent_document_gives_its_edge_whether_it_lands_before_or_after_its_page(rig):
+    def restarted() -> StreamJob:
+        return ingest.page_ingest(rig.store, rig.stream(PARENT_DOCS), rig.stream(FEED_PAGES))
+
+    def parents(snapshot):
+        return bag(with_child_lists(snapshot.catalog()).where("size(parents) > 0").select("term_id", "parents"))
+
+    rig.send(restarted(), PARENT_DOCS, parent_doc("T:3", "T:2"), parent_doc("T:2", status=503))
+    assert parents(rig.send(restarted(), FEED_PAGES, page(0, listing([entry("T:2"), entry("T:3")])))) == bag(
+        [("T:3", ["T:2"])]
+    )
+    published = rig.send(restarted(), PARENT_DOCS, parent_doc("T:2", "T:1", attempt=2))
+    assert parents(published) == bag([("T:2", ["T:1"]), ("T:3", ["T:2"])])
+
+
 def test_a_late_record_moves_only_the_creation_time(rig):
     job = deliveries.terms_upsert(rig.stream(RECORDS))
 

@@ -8,9 +8,7 @@ from termlake.workspace import concurrently, save_scratch, shared_folder
 
 
 def session_stub(master: str, checkpoint_dir: str | None):
-    context = SimpleNamespace(master=master, folder=None)
-    context.getCheckpointDir = lambda: context.folder
-    context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
 
 
@@ -18,10 +16,14 @@ def test_the_clusters_folder_is_used():
     assert shared_folder(session_stub("yarn", "hdfs://cluster/shared/")) == "hdfs://cluster/shared/termlake"
 
 
-def test_only_a_local_session_gets_a_folder_of_its_own():
-    local = session_stub("local[2]", None)
-    assert shared_folder(local) == shared_folder(local)
-    assert Path(shared_folder(local)).parent.is_dir()
+def test_a_machines_own_folder_is_warned_of_on_a_cluster(caplog):
+    shared_folder(session_stub("yarn", "file:///scratch"))
+    assert "every machine" in caplog.text
+
+
+def test_only_a_local_session_gets_a_folder_of_its_own(spark):
+    assert shared_folder(spark) == shared_folder(spark)
+    assert Path(shared_folder(spark).removeprefix("file:")).parent.is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_stub("yarn", None))
 
