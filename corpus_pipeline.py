@@ -1,9 +1,18 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds ``documents.parquet``,
-and works on all that the stage before it kept. All but the last return the columns of the documents.
+and works on all that the stage before it kept. All but the last return the columns of the documents,
+any further ones included, whatever their names.
+
+Documents whose text is null, empty or without letters leave in the first stage, and so do all if none has
+a ``lang`` to learn from. Repeated rows go on as copies until the third stage keeps one. A null ``source`` is
+mixed like any other, a null id is carried along, long texts are used whole, and no rows give no rows.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +20,14 @@ from termlake.llm import language, lines, mixing, packing, queries
 from termlake.llm.encoding import named_encoder
 from termlake.llm.frames import restored, settle, shielded
 from termlake.llm.jaccard import JaccardJoin
+from termlake.session import build_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fit no language clearly. The others get the predicted ``lang``."""
+    """Drop the documents that fit no language clearly. The others get the predicted ``lang`` if they have none."""
     model = language.fit_languages(docs.where(~queries.is_held_out()))
     identified = language.identify_languages(shielded(docs, "text", "lang"), model)
-    return restored(identified.where("NOT rejected").withColumn("lang", F.col("lang_pred")), docs)
+    return restored(identified.where("NOT rejected").withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +72,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = result.rows, result
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the sequences, one per row")
+    parser.add_argument("--pad-id", type=int, default=0, help="the token that fills the last sequence (%(default)s)")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data_dir)
+    packing.assemble(pieces, options.pad_id, queries.CONTEXT_TOKENS).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,7 +2,7 @@
 
 Documents have an integer ``doc_id`` and a ``text``, vectors an integer ``vec_id`` and an ``embedding``.
 Operators that return their input's columns pass any further ones through untouched, whatever their
-names; a column that is named like one of the results is replaced by it.
+names, as long as Arrow knows their types. A column that is named like one of the results is replaced by it.
 
 Nothing else in termlake depends on this package.
 """

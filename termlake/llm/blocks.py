@@ -7,7 +7,8 @@ shard of their hashes, each shard answers in the order in which it was asked, an
 with the block again. Spark reads the same shuffle of the texts for every such step of a query.
 
 Blocks are even whatever the documents hold, and a block asks nothing twice, so neither copies nor
-frequent passages can overload a task. All steps are pure functions that Spark may repeat at any time.
+frequent passages can overload a task. All steps are pure functions that Spark may repeat at any time, provided
+that the documents' partitions hold the same rows each time they are read, as those of a table do.
 """
 
 from collections.abc import Callable
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termlake.llm.arrays import from_binary, shard_ranges, starts_group, to_binary
@@ -42,7 +44,9 @@ class Block:
         return self.rows.select(["doc_id", "text_hash"]).to_pylist()
 
 
-def _block_of(rows: pa.Table) -> Block:
+def _block_of(rows: pa.Table, schema: pa.Schema) -> Block:
+    # Times arrive in the session's zone, but are only taken back in UTC.
+    rows = rows.cast(schema)
     # Rows arrive in any order, but every step must find each text at the same place.
     rows = rows.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
     return Block(rows["block"][0].as_py(), rows, *from_binary(rows["text"]))
@@ -82,11 +86,11 @@ class Blocks:
 
     def apply(self, work: Callable, schema: str | StructType, mail: DataFrame | None = None) -> DataFrame:
         """The tables that ``work`` makes of each ``Block`` and, if given, of the ``mail`` to that ``block``."""
-        grouped = self.rows.groupBy("block")
+        grouped, types = self.rows.groupBy("block"), to_arrow_schema(self.rows.schema)
         if mail is None:
-            return grouped.applyInArrow(lambda rows: work(_block_of(rows)), schema)
+            return grouped.applyInArrow(lambda rows: work(_block_of(rows, types)), schema)
         together = grouped.cogroup(mail.groupBy("block"))
-        return together.applyInArrow(lambda rows, delivered: work(_block_of(rows), delivered), schema)
+        return together.applyInArrow(lambda rows, delivered: work(_block_of(rows, types), delivered), schema)
 
     def poll(self, poll: Poll, ask: Callable, bytes_per_question: float, mail: DataFrame | None = None) -> DataFrame:
         """Mail with the answers to every block's questions, to be read with ``answers``.
@@ -114,9 +118,12 @@ class Blocks:
         return questions.groupBy("shard").applyInArrow(reply, "block int, shard int, answers binary")
 
 
-def answers(mail: pa.Table) -> np.ndarray:
+def answers(mail: pa.Table, question_count: int) -> np.ndarray:
     """A block's answers from one poll, in the order of its questions."""
-    return from_binary(mail.sort_by("shard")["answers"])[0]
+    received = from_binary(mail.sort_by("shard")["answers"])[0]
+    if len(received) != question_count:
+        raise RuntimeError("the documents changed while they were processed; write them to a table first")
+    return received
 
 
 # A frequency is told as a magnitude: 0 for a single occurrence, and this much more for each doubling.
@@ -143,4 +150,5 @@ def frequency_questions(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def frequency_magnitudes(fingerprints: np.ndarray, mail: pa.Table) -> np.ndarray:
     """The answer for each of the fingerprints that were given to ``frequency_questions``."""
-    return answers(mail)[np.unique(fingerprints, return_inverse=True)[1]]
+    distinct, places = np.unique(fingerprints, return_inverse=True)
+    return answers(mail, len(distinct))[places]

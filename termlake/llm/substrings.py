@@ -69,12 +69,13 @@ class _Extensions:
         _, earliest = _equal_groups(self.high, self.low)
         return self.high[earliest], self.high[earliest], self.low[earliest], self.doc_ids[earliest]
 
-    def repeats(self, earlier_elsewhere: np.ndarray) -> np.ndarray:
+    def repeats(self, mail: pa.Table) -> np.ndarray:
         """The first words of those that another block, a smaller id or their own text holds earlier."""
         groups, earliest = _equal_groups(self.high, self.low)
         repeated = np.ones(len(groups), bool)
         repeated[_equal_groups(groups, self.rows)[1]] = False
-        return self.firsts[repeated | (self.doc_ids > self.doc_ids[earliest][groups]) | (earlier_elsewhere[groups] > 0)]
+        earlier_elsewhere = answers(mail, len(earliest)) > 0
+        return self.firsts[repeated | (self.doc_ids > self.doc_ids[earliest][groups]) | earlier_elsewhere[groups]]
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ class _Search:
     def remove(self, block: Block, mail: pa.Table) -> pa.Table:
         words = Words(block.content, block.offsets)
         extensions = self._extend(block, words, mail.filter(mail["on_anchors"]))
-        repeats = extensions.repeats(answers(mail.filter(pc.invert(mail["on_anchors"]))))
+        repeats = extensions.repeats(mail.filter(pc.invert(mail["on_anchors"])))
         removed = covered(repeats, repeats + self.window, len(words))
         firsts, ends = runs(removed, words.offsets)
         return (

@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import combinations, groupby, product, zip_longest
 
 
 def words(text: str | None) -> list[str]:
@@ -97,9 +97,16 @@ def near_duplicate_groups(docs, size, threshold):
         yield doc_id, len(shingles(text, size)), min((docs[member][0] for member in group), key=null_last)
 
 
+def distance(one, other):
+    total = 0.0
+    for a, b in zip_longest(one, other, fillvalue=0.0):
+        total += (a - b) * (a - b)
+    return math.sqrt(total)
+
+
 def best_matches(queries, candidates, count, cost):
     """Query id, rank, id and cost of each query's cheapest candidates. Vectors are pairs of id and list."""
-    pairs = sorted((own, cost(query, other), found) for own, query in queries for found, other in candidates if own != found)
+    pairs = sorted((a, cost(query, other), b) for (a, query), (b, other) in product(queries, candidates) if a != b)
     for own, group in groupby(pairs, key=lambda pair: pair[0]):
         for rank, (_, value, found) in zip(range(1, count + 1), group):
             yield own, rank, found, value

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ CLASHING_NAMES = (
 
 
 def prose(chance: random.Random, length: int, vocabulary: int = 400) -> str:
-    words = (chance.choice(ODD_WORDS) if chance.random() < 0.05 else f"w{chance.randrange(vocabulary)}" for _ in range(length))
-    return "".join(word + chance.choice(SEPARATORS) for word in words)
+    def word() -> str:
+        return chance.choice(ODD_WORDS) if chance.random() < 0.05 else f"w{chance.randrange(vocabulary)}"
+
+    return "".join(word() + chance.choice(SEPARATORS) for _ in range(length))
 
 
 def edited(chance: random.Random, text: str, edits: int) -> str:
@@ -36,10 +39,11 @@ def awkward_documents(seed: int) -> list[tuple[int | None, str | None]]:
     chance = random.Random(seed)
     passages = [prose(chance, length) for length in (8, 19, 20, 21, 45, 70, 120)]
     texts = [prose(chance, chance.randrange(150)) for _ in range(40)]
-    texts += [f"{prose(chance, chance.randrange(40))}\n{chance.choice(passages)}\n{prose(chance, 9)}" for _ in range(60)]
+    for _ in range(60):
+        texts.append(f"{prose(chance, chance.randrange(40))}\n{chance.choice(passages)}\n{prose(chance, 9)}")
     texts += [edited(chance, chance.choice(texts[:8] + passages), chance.randrange(5)) for _ in range(70)]
-    texts += [texts[0].upper(), texts[1] * 3, "a" * 700, "ab " * 300, prose(chance, 12_000) + texts[2], "One two", "one  TWO"]
-    texts += [None, None, "", "", " \n\t", "\n", "x"]
+    texts += [texts[0].upper(), texts[1] * 3, "a" * 700, "ab " * 300, prose(chance, 12_000) + texts[2]]
+    texts += ["One two", "one  TWO", None, None, "", "", " \n\t", "\n", "x"]
     docs = list(zip(chance.sample(range(-50, 1000), len(texts)), texts))
     docs += [docs[3], docs[3], docs[50], (None, texts[4]), (None, prose(chance, 60)), (None, None)]
     docs += [(docs[5][0], texts[6] + texts[5]), (2**62, texts[7])]
@@ -53,15 +57,18 @@ def frame(spark: SparkSession, rows: list, ddl: str = "doc_id bigint, text strin
 
 
 def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
-    """Add columns that each hold their own name."""
-    return rows.select("*", *(F.lit(name).alias(name) for name in (*CLASHING_NAMES, *more)))
+    """Add columns that each hold their own name, and one with values of many types."""
+    assorted = F.expr("(timestamp_seconds(86400) AS time, map('a', array(1.5)) AS nested, int(NULL) AS none) AS assorted")
+    return rows.select("*", *(F.lit(name).alias(name) for name in (*CLASHING_NAMES, *more)), assorted)
 
 
 def keeps_clashing_columns(result: list) -> bool:
-    return bool(result) and all(row[name] == name for row in result for name in CLASHING_NAMES)
+    expected = {name: name for name in CLASHING_NAMES}
+    expected["assorted"] = (datetime.fromtimestamp(86400), {"a": [1.5]}, None)
+    return bool(result) and all(row[name] == value for row in result for name, value in expected.items())
 
 
 def same_rows(actual, expected) -> bool:
     actual, expected = Counter(map(tuple, actual)), Counter(map(tuple, expected))
-    assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])
+    assert actual == expected, f"surplus {list(actual - expected)[:2]}, missing {list(expected - actual)[:2]}"
     return True

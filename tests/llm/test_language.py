@@ -52,4 +52,5 @@ def test_models_of_no_language_and_of_one(spark):
     empty = fit_languages(nothing)
     assert identify_languages(nothing, empty).collect() == []
     assert {row[3:] for row in identify_languages(one, empty).collect()} == {("und", 0, True)}
-    assert {row[3:] for row in identify_languages(one, fit_languages(one)).collect()} == {("und", 0, True), ("aa", 1, False)}
+    verdicts = {row[3:] for row in identify_languages(one, fit_languages(one)).collect()}
+    assert verdicts == {("und", 0, True), ("aa", 1, False)}

@@ -19,7 +19,8 @@ def test_matches_brute_force_whichever_way_the_filters_are_probed(
     docs = awkward_documents(1)
     rows = with_clashing_columns(frame(spark, docs), "N_Lines")
     result = lines.dedup_lines(rows, min_length, min_documents, keep).collect()
-    expected = list(brute_force.without_shared_lines(docs, min_length, min_documents, {"first": min, "last": max}[keep]))
+    choose = {"first": min, "last": max}[keep]
+    expected = list(brute_force.without_shared_lines(docs, min_length, min_documents, choose))
     assert sum(dropped for *_, dropped in expected) > 100
     assert same_rows([(row.doc_id, row.text, row.n_lines, row.n_dropped) for row in result], expected)
     assert keeps_clashing_columns(result)
@@ -36,7 +37,8 @@ def test_limits_count_code_points_and_documents(spark):
 def test_false_alarms_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(lines, "_twice_seen", lambda hashes, _, build=lines._twice_seen: build(hashes, 0))
     docs = awkward_documents(2)
-    assert same_rows(lines.dedup_lines(frame(spark, docs)).collect(), brute_force.without_shared_lines(docs, 40, 5, min))
+    expected = brute_force.without_shared_lines(docs, 40, 5, min)
+    assert same_rows(lines.dedup_lines(frame(spark, docs)).collect(), expected)
 
 
 @pytest.mark.parametrize("docs", [[], [(None, None)]])

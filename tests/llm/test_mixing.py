@@ -31,8 +31,9 @@ def test_targets_follow_the_weights_and_excess_is_shared_again(spark):
 
 def test_named_weights_own_sizes_and_a_budget_that_cannot_be_met(spark):
     docs = corpus(spark, {"web": 5, "books": 2, None: 1, "spam": 2}).withColumn("size", F.lit(10))
-    rows = allot(docs, {"web": 1, "books": 5, None: 1, "absent": 9}, F.col("size"), total_share=50, max_rate=2).collect()
-    assert {(row.source, row.target, row.copies) for row in rows} == {("web", 100, 2), ("books", 40, 2), (None, 20, 2), ("spam", 0, 0)}
+    weights = {"web": 1, "books": 5, None: 1, "absent": 9}
+    rows = allot(docs, weights, F.col("size"), total_share=50, max_rate=2).select("source", "target", "copies")
+    assert set(rows.collect()) == {("web", 100, 2), ("books", 40, 2), (None, 20, 2), ("spam", 0, 0)}
 
 
 def test_awkward_rows_get_the_same_draws_however_they_are_partitioned(spark):

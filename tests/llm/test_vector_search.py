@@ -1,12 +1,11 @@
 import math
-from itertools import zip_longest
 
 import numpy as np
 import pytest
 
 from termlake.llm import neighbours, top_products
 from termlake.llm.proximity_graph import beam_search, build_graph, robust_prune
-from tests.llm.brute_force import best_matches
+from tests.llm.brute_force import best_matches, distance
 from tests.llm.corpora import frame, same_rows, with_clashing_columns
 
 DDL = "vec_id bigint, embedding array<double>"
@@ -17,13 +16,6 @@ def negated_product(one, other):
     return -sum(a * b for a, b in zip(one, other))
 
 
-def distance(one, other):
-    total = 0.0
-    for a, b in zip_longest(one, other, fillvalue=0.0):
-        total += (a - b) * (a - b)
-    return math.sqrt(total)
-
-
 def largest_products(spark, vectors, k):
     steps = top_products.quantize(with_clashing_columns(frame(spark, vectors, DDL)), 256)
     found = top_products.top_products(steps.where("vec_id % 10 = 0"), steps, k).collect()
@@ -84,7 +76,8 @@ def test_a_wide_beam_is_exact_among_copies_ties_and_awkward_rows(spark):
     grid = [[float(x), float(y)] for x in range(1, 9) for y in range(8)]
     vectors = list(enumerate([*grid, *[grid[9]] * 100, [2.5], [1e30, 1e-30, 3.0]]))
     rows = with_clashing_columns(frame(spark, [*vectors, *UNUSABLE, vectors[3], (-1, [0.0, -0.0]), (-2, [])], DDL))
-    found = neighbours.nearest_neighbours(rows, neighbours.build_index(rows, degree=2, shard_size=60), 10, beam_width=99)
+    index = neighbours.build_index(rows, degree=2, shard_size=60)
+    found = neighbours.nearest_neighbours(rows, index, 10, beam_width=99)
     assert same_rows(found.collect(), best_matches(vectors, vectors, 10, distance))
 
 
