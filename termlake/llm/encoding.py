@@ -7,19 +7,19 @@ The ids are the same as for the whole text. Any other tokenizer gets the whole t
 
 import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from hashlib import sha256
 from importlib.metadata import version
-from itertools import islice
+from itertools import batched, chain, islice
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from termlake.llm.arrays import from_binary, portions, to_binary
+from termlake.llm.arrays import from_binary, offsets_of, portions, to_binary
 
 ID_BYTES = 4
 
@@ -28,6 +28,11 @@ _PORTION_BYTES = 2 << 20
 _MAX_REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 48
 
+_WORDS_PER_CALL = 200
+
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;=?@^"))
+
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORDS_ONLY = {
@@ -45,15 +50,17 @@ _WORDWISE_SPLITTERS = [[{**_BYTE_LEVEL, "use_regex": True}], [_WORDS_ONLY, {**_B
 def _word_ends(content: np.ndarray) -> np.ndarray:
     """For each position up to the length, whether a word certainly ends there.
 
-    That is before ASCII white space which follows a visible character, and before a comma or full
-    stop which follows an ASCII letter.
+    That is before ASCII white space which follows a visible character of one or two bytes, and before
+    common punctuation which follows a letter of Latin-1.
     """
     before, after = content[:-1], content[1:]
     visible = (before > 0x20) & (before < 0x7F)
     visible[1:] |= (content[:-2] >= 0xC3) & (content[:-2] <= 0xDF)
     letter = (before | 0x20) - ord("a") < 26
+    # The characters that begin with this byte are all letters, but for the signs × and ÷.
+    letter[1:] |= (content[:-2] == 0xC3) & (before[1:] | 0x20 != "÷".encode()[1])
     ends = np.zeros(len(content) + 1, bool)
-    ends[1:-1] = visible & ((after == 0x20) | (after - 0x09 < 5)) | letter & ((after == ord(",")) | (after == ord(".")))
+    ends[1:-1] = visible & _IS_SPACE.take(after) | letter & _IS_PUNCTUATION.take(after)
     return ends
 
 
@@ -74,6 +81,24 @@ def _is_wordwise(definition: dict) -> bool:
     )
 
 
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes of a text each id stands for, if the tokens spell every text exactly as it is."""
+    model = definition["model"]
+    is_plain_bpe = model["type"] == "BPE" and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+    if definition["normalizer"] or definition["pre_tokenizer"]["type"] != "ByteLevel" or not is_plain_bpe:
+        return None
+    if not model["vocab"].keys() >= set(ByteLevel.alphabet()):
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
+def in_portions(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold little enough of the named column to be encoded at once."""
+    return (batch[rows] for batch in batches for rows in portions(from_binary(batch[text])[1], _PORTION_BYTES))
+
+
 class Encoder:
     """A tokenizer that can be broadcast: it holds its file's content, so executors need no copy of it.
 
@@ -94,6 +119,7 @@ class Encoder:
         parsed = json.loads(self._definition) if self._library == "tokenizers" else None
         self._wordwise = parsed is not None and _is_wordwise(parsed)
         self.squeezes_spaces = self._wordwise and _SQUEEZE_SPACES in _steps(parsed["normalizer"], "normalizers")
+        self._token_bytes = _token_bytes(parsed) if self._wordwise else None
         self._tokenize: Callable[[str], Sequence[int]] | None = None
         self._remembered: dict[bytes, bytes] = {}
 
@@ -106,35 +132,48 @@ class Encoder:
         tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn(self, text: bytes) -> bytes:
+    def _ids(self, text: bytes) -> Sequence[int]:
         self._tokenize = self._tokenize or self._load()
-        ids = self._tokenize(text.decode(errors="replace"))
-        packed = pack(f"<{len(ids)}I", *ids)
-        if len(self._remembered) >= _MAX_REMEMBERED:
-            # Frequent words turn up early, so the older half is the better one.
-            self._remembered = dict(islice(self._remembered.items(), _MAX_REMEMBERED // 2))
-        if len(text) <= _LONGEST_REMEMBERED:
-            self._remembered[text] = packed
-        return packed
-
-    def _encode_portion(self, texts: pa.Array) -> pa.Array:
+        return self._tokenize(text.decode(errors="replace"))
+
+    def _learn(self, words: Sequence[bytes]) -> dict[bytes, bytes]:
+        """The packed ids of new words. Where their tokens can be told apart again, many share one call."""
+        learned = {}
+        if self._token_bytes is not None:
+            # A word still ends before the next if it would before a space, and the next begins with white space.
+            content, offsets = from_binary(pa.array([word + b" " for word in words], pa.large_binary()))
+            chosen = np.flatnonzero(_IS_SPACE[content[offsets[:-1]]] & _word_ends(content)[offsets[1:] - 1])
+            chained = [words[number] for number in chosen.tolist()]
+            calls = map(b"".join, batched(chained, _WORDS_PER_CALL))
+            ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), "<u4")
+            cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(np.diff(offsets)[chosen] - 1))
+            learned = dict(zip(chained, to_binary(ids, cuts).to_numpy(zero_copy_only=False)))
+        learned |= {word: np.array(self._ids(word), "<u4").tobytes() for word in words if word not in learned}
+
+        self._remembered |= {word: ids for word, ids in learned.items() if len(word) <= _LONGEST_REMEMBERED}
+        if len(self._remembered) > _MAX_REMEMBERED:
+            # Frequent words turn up early, so the older ones are the better ones.
+            self._remembered = dict(islice(self._remembered.items(), _MAX_REMEMBERED * 2 // 3))
+        return learned
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, as little-endian unsigned 32-bit numbers. Null is empty."""
         content, offsets = from_binary(texts)
         is_cut = _word_ends(content) if self._wordwise else np.zeros(len(content) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binary(content, cuts).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        known = pa.array([self._remembered.get(word) or self._learn(word) for word in distinct], pa.large_binary())
-        ids, word_offsets = from_binary(known.take(words.indices))
+        known = np.fromiter(map(self._remembered.get, distinct), object)
+        is_new = np.equal(known, None)
+        known[is_new] = np.fromiter(map(self._learn(distinct[is_new].tolist()).get, distinct[is_new]), object)
+        ids, word_offsets = from_binary(pa.array(known, pa.large_binary()).take(words.indices))
         return to_binary(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
-    def encode(self, texts: pa.Array) -> pa.ChunkedArray:
-        """Each text's ids, as little-endian unsigned 32-bit numbers. Null is empty."""
-        some = portions(from_binary(texts)[1], _PORTION_BYTES)
-        return pa.chunked_array([self._encode_portion(texts[rows]) for rows in some], pa.binary())
-
 
 def named_encoder(file_name: str, folder: str | None = None) -> Encoder:
     """The tokenizer in a folder, by default in that which the variable ``TOKENIZER_DIR`` names."""

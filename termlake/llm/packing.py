@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlake.llm.arrays import offsets_of
-from termlake.llm.encoding import ID_BYTES, Encoder
+from termlake.llm.encoding import ID_BYTES, Encoder, in_portions
 from termlake.llm.frames import broadcast_if_few, settle, share, text_bytes
 
 # The offsets of this many partitions, at twelve bytes each, are still broadcast.
@@ -28,7 +28,7 @@ def _encoded(docs: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
-        for batch in batches:
+        for batch in in_portions(batches, "text"):
             ids = pc.binary_join_element_wise(shared.value.encode(batch["text"]), end, b"")
             offsets = total + offsets_of(pc.binary_length(ids).to_numpy() // ID_BYTES)
             total = offsets[-1]
@@ -39,7 +39,7 @@ def _encoded(docs: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
                 "part": np.full(len(batch), TaskContext.get().partitionId(), np.int32),
                 "offset_in_part": offsets[:-1],
             }
-            yield from pa.table(columns).to_batches()
+            yield pa.record_batch(columns)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text")).mapInArrow(
         encode, "doc_id bigint, ids binary, doc_tokens bigint, part int, offset_in_part bigint"

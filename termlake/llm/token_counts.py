@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlake.llm.encoding import ID_BYTES, Encoder
+from termlake.llm.encoding import ID_BYTES, Encoder, in_portions
 from termlake.llm.frames import restored, row_identity, settle, share, shielded, single_spaced_text, text_bytes
 from termlake.operators.skew import lookup
 from termlake.sources.files import Folder
@@ -52,7 +52,7 @@ def _encoded_counts(contents: DataFrame, encoder: Encoder) -> DataFrame:
     shared = share(contents.sparkSession, encoder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_portions(batches, "content"):
             # Rows that are equal in id and text have all come here, side by side.
             digests = batch["content_digest"].unique()
             ids = shared.value.encode(batch["content"].take(pc.index_in(digests, batch["content_digest"])))

@@ -15,7 +15,8 @@ from tests.llm.tokenizing import BYTE_BPE, PIECE_BPE, WORD_BPE, plain_tokenizer
 
 FRAGMENTS = [
     *" \n\t\r\v\f\x00\x1c\x1f\x7f\x85\xa0   　́.,'!1sStéΣİя漢😀",
-    *["  ", "\n\n", "'s", "'ll", "word", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</s>"],
+    *["  ", "\n\n", "'s", "'ll", "word", "×", "÷", "=\u0338", "<|endoftext|>", "<|startoftext|>"],
+    *["<|ENDOFTEXT|>", "</s>"],
 ]
 TEXTS = st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
@@ -37,7 +38,9 @@ def test_small_portions_and_a_short_memory_change_nothing(monkeypatch):
     monkeypatch.setattr(encoding, "_PORTION_BYTES", 900)
     monkeypatch.setattr(encoding, "_MAX_REMEMBERED", 50)
     encoder, texts = encoding.named_encoder(BYTE_BPE), [text for _, text in awkward_documents(0)]
-    assert ids_by(encoder, texts) == list(map(plain_tokenizer(BYTE_BPE), texts))
+    portions = list(encoding.in_portions([pa.record_batch({"text": texts})], "text"))
+    ids = [ids for portion in portions for ids in ids_by(encoder, portion["text"])]
+    assert len(portions) > 20 and ids == list(map(plain_tokenizer(BYTE_BPE), texts))
     assert len(encoder._remembered) <= 50
 
 
