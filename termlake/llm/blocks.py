@@ -28,6 +28,9 @@ from termlake.llm.frames import shielded
 BLOCK_BYTES = 4 << 20
 QUESTIONS_PER_SHARD = 1_000_000
 
+# This setting multiplies both sizes. Tasks then need that much more memory, and a row packs its square in questions.
+SCALE_SETTING = "spark.termlake.blockScale"
+
 
 @dataclass(frozen=True)
 class Block:
@@ -71,7 +74,8 @@ class Blocks:
     def __init__(self, docs: DataFrame):
         self._cores = docs.sparkSession.sparkContext.defaultParallelism
         self._bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        count = max(self._cores, ceil(self._bytes / BLOCK_BYTES))
+        self._scale = float(docs.sparkSession.conf.get(SCALE_SETTING, "1"))
+        count = self._parts_of(BLOCK_BYTES)
         # With the partition in the hash, even rows that are equal throughout are spread out.
         block = F.pmod(F.hash("doc_id", "text_hash", F.spark_partition_id()), F.lit(count))
         self.rows = (
@@ -80,6 +84,9 @@ class Blocks:
             .withColumn("block", block)
         )
 
+    def _parts_of(self, text_bytes: float) -> int:
+        return max(self._cores, ceil(self._bytes / text_bytes / self._scale))
+
     def schema_with(self, ddl: str) -> StructType:
         """The columns of a block's rows, followed by some more."""
         return StructType([*self.rows.schema, *StructType.fromDDL(ddl)])
@@ -99,7 +106,7 @@ class Blocks:
         questions find their shards, and then an array per field. ``bytes_per_question`` is an estimate of
         how much text gives rise to one, and only sizes the shards.
         """
-        shard_count = max(self._cores, ceil(self._bytes / bytes_per_question / QUESTIONS_PER_SHARD))
+        shard_count = self._parts_of(bytes_per_question * QUESTIONS_PER_SHARD)
 
         def send(block: Block, *delivered: pa.Table) -> pa.Table:
             hashes, *values = ask(block, *delivered)
