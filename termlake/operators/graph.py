@@ -125,16 +125,19 @@ def forest_sums(links: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _best_walks(walks: DataFrame) -> DataFrame:
-    """Per ``src``, its best walks to a target or, if it has none, all its walks; one to each ``dst``."""
-    columns = ("src", "dst", "distance", "arrived")
+    """Per ``src``, its best walks to a target or, if it has none, all its walks; one to each ``dst``.
 
-    def first_by(order: str) -> DataFrame:
-        return walks.selectExpr("*", f"rank() OVER (PARTITION BY src ORDER BY {order}) AS place").where("place = 1")
-
-    if "path" not in walks.columns:
-        return first_by("arrived DESC, distance").select(*columns).distinct()
-    best = first_by("arrived DESC, distance, if(arrived, path, NULL)")
-    return best.groupBy(*columns).agg(F.expr("min(path) AS path"))
+    This is an aggregation and a join, not a ranking, so that a node with very many walks is split.
+    """
+    columns = ["src", "dst", "distance", "arrived"]
+    if "path" in walks.columns:
+        once = walks.groupBy(*columns).agg(F.expr("min(path) AS path"))
+        rated = once.selectExpr("*", "(NOT arrived, distance, if(arrived, path, NULL)) AS cost")
+    else:
+        once = walks.select(*columns).distinct()
+        rated = once.selectExpr("*", "if(arrived, 0, shiftleft(1L, 32)) + distance AS cost")
+    lowest = rated.groupBy("src").agg(F.expr("min(cost) AS cost"))
+    return lookup(rated, lowest, ["src", "cost"], "left_semi").select(*once.columns)
 
 
 def _continued(walks: DataFrame, onward: DataFrame) -> DataFrame:
