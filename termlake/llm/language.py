@@ -12,6 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlake.functions.literals import literal_rows
 from termlake.llm.frames import restored, share, shielded, text_bytes
 
 UNDETERMINED = "und"
@@ -50,12 +51,14 @@ def _words(content: bytes) -> list[bytes]:
 def fit_languages(docs: DataFrame, texts_per_language: int = 1000, dictionary_bytes: int = 65536) -> LanguageModel:
     """Learn from ``text`` and ``lang``, leaving out rows where either is null.
 
-    The sample is each language's ``texts_per_language`` whole texts with the smallest hashes, of which
-    equal ones count once. Widespread words go to the end of a dictionary, where referring to them is
+    The sample holds up to ``texts_per_language`` distinct whole texts of each language: those with the
+    smallest hashes. Widespread words go to the end of a dictionary, where referring to them is
     cheapest. Languages are ordered by their number of rows, so ties go to the most common one.
     """
-    labelled = docs.select("lang", "text").dropna()
-    languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(2**53)
+    labelled = docs.select("lang", "text", draw.alias("draw")).dropna()
+    counted = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("draw").alias("texts"))
+    languages = counted.orderBy(F.desc("rows"), "lang").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
@@ -64,15 +67,16 @@ def fit_languages(docs: DataFrame, texts_per_language: int = 1000, dictionary_by
         return pa.array([list(set(_words(text.as_py()))) for text in texts], pa.list_(pa.binary()))
 
     of_language = Window.partitionBy("lang")
-    hashed = labelled.withColumn("draw", F.xxhash64("text"))
-    # Spark keeps only the first few of each partition before it shuffles for a ranking like this one.
-    drawn = (
-        hashed.select("lang", "draw")
+    # Only about twice the sample is shuffled and ranked, however many texts a language has.
+    shares = [{"lang": row.lang, "share": 2 * (texts_per_language + 20) / row.texts} for row in languages]
+    sample = (
+        labelled.join(F.broadcast(literal_rows(docs.sparkSession, shares, "lang string, share double")), "lang")
+        .where("draw < share")
         .distinct()
         .withColumn("place", F.row_number().over(of_language.orderBy("draw")))
         .where(F.col("place") <= texts_per_language)
+        .repartition("draw")
     )
-    sample = hashed.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct()
     word_bytes = F.length("word") + 1
     entries = (
         sample.select("lang", F.explode(distinct_words(text_bytes())).alias("word"))
