@@ -70,8 +70,10 @@ def starts_group(*columns: np.ndarray) -> np.ndarray:
 
 def place_in_group(keys: np.ndarray) -> np.ndarray:
     """For each item of a sorted array, how many equal ones precede it."""
-    places = np.arange(len(keys))
-    return places - np.maximum.accumulate(places * starts_group(keys))
+    group_starts = np.zeros(len(keys), np.int64)
+    changes = (keys[1:] != keys[:-1]).nonzero()[0] + 1
+    group_starts[changes] = changes
+    return np.arange(len(keys)) - np.maximum.accumulate(group_starts)
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

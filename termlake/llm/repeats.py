@@ -36,11 +36,10 @@ from termlake.llm.suffix_array import eight_bytes_at, permuted_common_prefixes,
 
 SHARD_BYTES = 2 << 20
 
-# Anchors are picked for this many windows at a time, which keeps the work in the processor's cache.
-_WINDOWS_PER_STEP = 1 << 15
-
-# A position within such a step takes the place of a hash's lowest bits.
-_POSITION_BITS = np.uint64((1 << 24) - 1)
+# Anchors are picked for this many windows at a time. A position among them then fits the lower half of a
+# 32-bit number, and a hash the upper half.
+_WINDOWS_PER_STEP = MAX_WINDOW_BYTES = 1 << 15
+_POSITION_BITS = np.uint32(0xFFFF)
 
 _PIECES = "route bigint, piece binary, weight tinyint, split boolean, block int, start bigint, end bigint"
 _FINDINGS = "block int, start bigint, end bigint, digest binary"
@@ -61,15 +60,18 @@ def _findings(pieces: pa.Table, rows: np.ndarray, starts: np.ndarray, ends: np.n
     return pa.record_batch({"block": block, "start": origin + starts, "end": origin + ends, "digest": digest})
 
 
+def _as_a_whole(pieces: pa.Table, chosen: np.ndarray) -> pa.RecordBatch:
+    lengths = pc.subtract(pieces["end"], pieces["start"]).to_numpy()[chosen]
+    return _findings(pieces, np.flatnonzero(chosen), np.zeros_like(lengths), lengths)
+
+
 def _merge_equal(pieces: pa.Table) -> tuple[pa.Table, pa.RecordBatch]:
     """The first of each run of equal pieces, with their joint weight; and the others, which repeat as a whole."""
     is_copy = np.append(False, pc.equal(pieces["piece"][1:], pieces["piece"][:-1]).to_numpy())
     weight = np.where(np.append(is_copy[1:], False), 2, pieces["weight"].to_numpy()).astype(np.int8)
     is_copy |= pc.equal(pieces["piece"], b"").to_numpy()
-    copies = np.flatnonzero(is_copy)
-    lengths = pc.subtract(pieces["end"], pieces["start"]).to_numpy()[copies]
     merged = pieces.set_column(pieces.schema.get_field_index("weight"), pieces.field("weight"), [weight])
-    return merged.filter(~is_copy), _findings(pieces, copies, np.zeros_like(lengths), lengths)
+    return merged.filter(~is_copy), _as_a_whole(pieces, is_copy)
 
 
 @dataclass(frozen=True)
@@ -86,8 +88,8 @@ class _Search:
         choices, window_count = self.window - self.anchor_bytes + 1, len(eights) - self.window
         for first in range(0, window_count, _WINDOWS_PER_STEP):
             heads = eights[first : min(first + _WINDOWS_PER_STEP, window_count) + choices - 1]
-            ranks = ~heads * np.uint64(0x9E3779B97F4A7C15) & ~_POSITION_BITS | np.arange(len(heads), dtype=np.uint64)
-            chosen = _sliding_minimum(ranks, choices)
+            hashes = (heads * np.uint64(0x9E3779B97F4A7C15) >> 32).astype(np.uint32)
+            chosen = _sliding_minimum(hashes & ~_POSITION_BITS | np.arange(len(heads), dtype=np.uint32), choices)
             changes = np.flatnonzero(starts_group(chosen))
             yield first + np.stack([changes, (chosen[changes] & _POSITION_BITS).astype(np.int64)])
 
@@ -98,7 +100,7 @@ class _Search:
         is_new = starts_group(anchors)
         changes, anchors = changes[is_new], anchors[is_new]
 
-        starts = np.union1d(changes, block.offsets[:-1][np.diff(block.offsets) >= self.window])
+        starts = np.sort(np.append(changes, block.offsets[:-1][np.diff(block.offsets) >= self.window]))
         text_ends = block.offsets[row_at(block.offsets, starts) + 1]
         ends = np.minimum(np.append(starts, len(block.content))[1:] + self.window - 1, text_ends)
         whole = ends - starts >= self.window
@@ -138,6 +140,12 @@ class _Search:
         return pa.table(columns)
 
     def _search_shard(self, pieces: pa.Table) -> Iterator[pa.RecordBatch]:
+        # Where every piece of an anchor has a copy, all its windows repeat whatever their order.
+        routes, weights = np.cumsum(starts_group(pieces["route"].to_numpy())), pieces["weight"].to_numpy()
+        is_open = (np.bincount(routes, weights == 1)[routes] > 0) | pieces["split"].to_numpy()
+        yield _as_a_whole(pieces, ~is_open)
+
+        pieces = pieces.filter(is_open)
         content, offsets = from_binary(pieces["piece"])
         order = suffix_array(content)
         groups = np.empty(len(content), np.int32)
@@ -188,8 +196,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     both lose their bytes. Ids play no part, and may be null. A text of any length is cut into pieces by
     one task, and searched by many. No rows give no rows.
     """
-    if not 8 <= min_bytes <= 1 << 20:
-        raise ValueError("min_bytes must lie between 8 and 2 ** 20")
+    if not 8 <= min_bytes <= MAX_WINDOW_BYTES:
+        raise ValueError(f"min_bytes must lie between 8 and {MAX_WINDOW_BYTES}")
     search, blocks = _Search(min_bytes, SHARD_BYTES), Blocks(docs)
     anchors = blocks.poll(FREQUENCY, search.ask_about_anchors, (min_bytes - search.anchor_bytes) / 2 + 1)
     pieces = blocks.apply(search.suspect_pieces, _PIECES, anchors)

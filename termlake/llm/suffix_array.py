@@ -9,7 +9,10 @@ import numpy as np
 
 from termlake.llm.arrays import offsets_of, place_in_group, stretches, sum_by_row
 
-_BUCKETS_PER_LOOK = 2048
+_BUCKETS_PER_LOOK = 256
+
+# Up to this many, a plain loop is quicker than array operations.
+_FEW_SUFFIXES = 32
 
 
 def _classify(symbols: np.ndarray) -> np.ndarray:
@@ -20,11 +23,15 @@ def _classify(symbols: np.ndarray) -> np.ndarray:
 
 def _enqueue(order: np.ndarray, heads: np.ndarray, suffixes: np.ndarray, buckets: np.ndarray) -> None:
     """Put suffixes in the next free slots of their buckets, keeping their order."""
+    if len(suffixes) <= _FEW_SUFFIXES:
+        for suffix, bucket in zip(suffixes.tolist(), buckets.tolist()):
+            slot = heads.item(bucket)
+            order[slot], heads[bucket] = suffix, slot + 1
+        return
     by_bucket = buckets.argsort(kind="stable")
-    buckets = buckets[by_bucket]
-    slots = heads[buckets] + place_in_group(buckets)
-    order[slots] = suffixes[by_bucket]
-    np.maximum.at(heads, buckets, slots + 1)
+    buckets = buckets[by_bucket].astype(np.intp)
+    order[heads[buckets] + place_in_group(buckets)] = suffixes[by_bucket]
+    np.add.at(heads, buckets, 1)
 
 
 def _induce(order: np.ndarray, heads: np.ndarray, sizes: np.ndarray, bucket_before: np.ndarray) -> None:
