@@ -10,23 +10,24 @@ import os
 from collections.abc import Callable, Iterator, Sequence
 from hashlib import sha256
 from importlib.metadata import version
-from itertools import batched, chain, islice
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from termlake.llm.arrays import from_binary, offsets_of, portions, to_binary
+from termlake.llm.word_cache import WordCache
 
 ID_BYTES = 4
 
 # These bound a task's memory: the text that is encoded at once, and the words that are remembered.
-_PORTION_BYTES = 2 << 20
-_MAX_REMEMBERED = 600_000
-_LONGEST_REMEMBERED = 48
+_PORTION_BYTES = 1 << 20
+_REMEMBERED_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 200
 
@@ -94,6 +95,12 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
+def _interleaved(from_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Undo the split of an array into the items where ``from_first`` is true and the others."""
+    places = np.where(from_first, np.cumsum(from_first), len(first) + np.cumsum(~from_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def in_portions(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold little enough of the named column to be encoded at once."""
     return (batch[rows] for batch in batches for rows in portions(from_binary(batch[text])[1], _PORTION_BYTES))
@@ -121,10 +128,10 @@ class Encoder:
         self.squeezes_spaces = self._wordwise and _SQUEEZE_SPACES in _steps(parsed["normalizer"], "normalizers")
         self._token_bytes = _token_bytes(parsed) if self._wordwise else None
         self._tokenize: Callable[[str], Sequence[int]] | None = None
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered: WordCache | None = None
 
     def __getstate__(self) -> dict:
-        return {**vars(self), "_tokenize": None, "_remembered": {}}
+        return {**vars(self), "_tokenize": None, "_remembered": None}
 
     def _load(self) -> Callable[[str], Sequence[int]]:
         if self._library == "sentencepiece":
@@ -140,25 +147,25 @@ class Encoder:
         self._tokenize = self._tokenize or self._load()
         return self._tokenize(text.decode(errors="replace"))
 
-    def _learn(self, words: Sequence[bytes]) -> dict[bytes, bytes]:
-        """The packed ids of new words. Where their tokens can be told apart again, many share one call."""
-        learned = {}
-        if self._token_bytes is not None:
-            # A word still ends before the next if it would before a space, and the next begins with white space.
-            content, offsets = from_binary(pa.array([word + b" " for word in words], pa.large_binary()))
-            chosen = np.flatnonzero(_IS_SPACE[content[offsets[:-1]]] & _word_ends(content)[offsets[1:] - 1])
-            chained = [words[number] for number in chosen.tolist()]
-            calls = map(b"".join, batched(chained, _WORDS_PER_CALL))
-            ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), "<u4")
-            cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(np.diff(offsets)[chosen] - 1))
-            learned = dict(zip(chained, to_binary(ids, cuts).to_numpy(zero_copy_only=False)))
-        learned |= {word: np.array(self._ids(word), "<u4").tobytes() for word in words if word not in learned}
-
-        self._remembered |= {word: ids for word, ids in learned.items() if len(word) <= _LONGEST_REMEMBERED}
-        if len(self._remembered) > _MAX_REMEMBERED:
-            # Frequent words turn up early, so the older ones are the better ones.
-            self._remembered = dict(islice(self._remembered.items(), _MAX_REMEMBERED * 2 // 3))
-        return learned
+    def _one_by_one(self, words: pa.Array) -> pa.Array:
+        lists = list(map(self._ids, words.to_numpy(zero_copy_only=False)))
+        return to_binary(np.fromiter(chain.from_iterable(lists), "<u4"), offsets_of(list(map(len, lists))))
+
+    def _strung_together(self, words: pa.Array) -> pa.Array:
+        content, offsets = from_binary(words)
+        calls = (content[start:end].tobytes() for start, end in pairwise([*offsets[::_WORDS_PER_CALL], len(content)]))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), "<u4")
+        return to_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Where their tokens can be told apart again, many words share one call of the tokenizer."""
+        if self._token_bytes is None:
+            return self._one_by_one(words)
+        # A word still ends before the next if it would before a space, and the next begins with white space.
+        content, offsets = from_binary(pc.binary_join_element_wise(words, b" ", b""))
+        strings_up = _IS_SPACE[content[offsets[:-1]]] & _word_ends(content)[offsets[1:] - 1]
+        strung, others = self._strung_together(words.filter(strings_up)), self._one_by_one(words.filter(~strings_up))
+        return _interleaved(strings_up, strung, others)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, as little-endian unsigned 32-bit numbers. Null is empty."""
@@ -167,11 +174,13 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binary(content, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        known = np.fromiter(map(self._remembered.get, distinct), object)
-        is_new = np.equal(known, None)
-        known[is_new] = np.fromiter(map(self._learn(distinct[is_new].tolist()).get, distinct[is_new]), object)
-        ids, word_offsets = from_binary(pa.array(known, pa.large_binary()).take(words.indices))
+
+        self._remembered = self._remembered or WordCache(_REMEMBERED_WORDS)
+        is_known, known_ids = self._remembered.get(words.dictionary)
+        new_words = words.dictionary.filter(~is_known)
+        new_ids = self._encode_words(new_words)
+        self._remembered.put(new_words, new_ids)
+        ids, word_offsets = from_binary(_interleaved(is_known, known_ids, new_ids).take(words.indices))
         return to_binary(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
 

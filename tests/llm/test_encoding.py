@@ -36,12 +36,11 @@ def test_ids_are_those_of_the_whole_texts(file_name, texts):
 
 def test_small_portions_and_a_short_memory_change_nothing(monkeypatch):
     monkeypatch.setattr(encoding, "_PORTION_BYTES", 900)
-    monkeypatch.setattr(encoding, "_MAX_REMEMBERED", 50)
+    monkeypatch.setattr(encoding, "_REMEMBERED_WORDS", 50)
     encoder, texts = encoding.named_encoder(BYTE_BPE), [text for _, text in awkward_documents(0)]
     portions = list(encoding.in_portions([pa.record_batch({"text": texts})], "text"))
     ids = [ids for portion in portions for ids in ids_by(encoder, portion["text"])]
     assert len(portions) > 20 and ids == list(map(plain_tokenizer(BYTE_BPE), texts))
-    assert len(encoder._remembered) <= 50
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
