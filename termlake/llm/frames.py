@@ -14,6 +14,7 @@ from termlake.workspace import MAX_BROADCAST_ROWS, Saved, Scratch, save_scratch
 _NOT_ONE_SPACE = r"[\t-\r][ \t-\r]*| [ \t-\r]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def shielded(rows: DataFrame, *used: str) -> DataFrame:
@@ -47,6 +48,15 @@ def single_spaced_text() -> Column:
     return F.regexp_replace(F.coalesce("text", F.lit("")), _NOT_ONE_SPACE, " ")
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """From now on, hand rows to Python in batches of a few megabytes, unless the session has chosen a size.
+
+    Texts fill Spark's default of 64 MB, and both sides then hold on to several buffers of that size.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def settle(rows: DataFrame, **figures: str) -> Scratch:
     """``save_scratch``, after which Spark frees the step's shuffle files, since nothing will read them again."""
     settings = rows.sparkSession.conf

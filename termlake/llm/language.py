@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlake.functions.literals import literal_rows
-from termlake.llm.frames import restored, share, shielded, text_bytes
+from termlake.llm.frames import keep_batches_small, restored, share, shielded, text_bytes
 
 UNDETERMINED = "und"
 
@@ -119,6 +119,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
     A text that is null or has no letter is ``und`` with score 0 and is rejected, and so is every text
     if the model is empty. Repeated rows get the same result. No rows give no rows.
     """
+    keep_batches_small(docs.sparkSession)
     dictionaries = share(docs.sparkSession, model.dictionaries)
 
     @F.arrow_udf("lang_pred string, score double")

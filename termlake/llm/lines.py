@@ -20,11 +20,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from termlake.llm.arrays import from_binary, offsets_of, shard_ranges, sum_by_row, to_binary
 from termlake.llm.bloom import BloomFilter
-from termlake.llm.frames import restored, row_identity, settle, share, shielded, text_bytes
+from termlake.llm.frames import keep_batches_small, restored, row_identity, settle, share, shielded, text_bytes
 from termlake.operators.skew import lookup
 
 LINES_PER_SHARD = 500_000
@@ -32,6 +33,8 @@ LINES_PER_SHARD = 500_000
 # Larger twice-seen filters stay where they are, and the hashes travel to them instead.
 MAX_BROADCAST_BYTES = 64 << 20
 
+_SUSPECTS = pa.list_(pa.struct({"key": pa.binary(), "numbers": pa.list_(pa.int32())}))
+
 _LINE_COUNT = r"bigint(coalesce(octet_length(text) - octet_length(replace(text, '\n', '')), 0) + 1)"
 
 
@@ -52,6 +55,17 @@ def _hashed_lines(texts: pa.Array, min_length: int) -> tuple[np.ndarray, np.ndar
     return np.array(hashes, np.uint64), np.array(numbers, np.int32), np.array(offsets)
 
 
+def _suspects(texts: pa.Array, suspected: pa.Array) -> pa.Array:
+    """For each text, the distinct keys of the lines with the given numbers, each with the numbers that have it."""
+    found = []
+    for text, numbers in zip(texts, suspected.to_pylist()):
+        lines, by_key = text.as_py().split(b"\n") if numbers else [], defaultdict(list)
+        for number in numbers or []:
+            by_key[_key(lines[number])].append(number)
+        found.append(list(by_key.items()))
+    return pa.array(found, _SUSPECTS)
+
+
 def _hashes_by_shard(batches: Iterator[pa.RecordBatch], min_length: int, shards: int) -> Iterator[pa.RecordBatch]:
     """A batch sends no hash more than twice, however frequent its line is."""
     for batch in batches:
@@ -77,18 +91,19 @@ def _twice_seen(hashes: DataFrame, lines_per_shard: int) -> DataFrame:
 
 
 def _probe_in_place(docs: DataFrame, filters: DataFrame, min_length: int, shards: int) -> DataFrame:
-    """Add the numbers of each document's ``suspects``, by sending the filters to the documents."""
+    """Add each document's ``suspects``, by sending the filters to the documents."""
     by_shard = {shard: BloomFilter(np.frombuffer(words, np.uint64)) for shard, words in filters.collect()}
     twice = share(docs.sparkSession, by_shard)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(from_arrow_type(_SUSPECTS))
     def suspects(texts: pa.Array) -> pa.Array:
         hashes, numbers, offsets = _hashed_lines(texts, min_length)
         order, suspected = np.argsort(hashes), np.zeros(len(hashes), bool)
         present, cuts = shard_ranges(hashes[order], shards)
         for shard, (first, end) in zip(present, pairwise(cuts)):
             suspected[order[first:end]] = twice.value[shard].may_hold(hashes[order[first:end]])
-        return pa.ListArray.from_arrays(offsets_of(sum_by_row(suspected, offsets)), numbers[suspected])
+        per_text = offsets_of(sum_by_row(suspected, offsets))
+        return _suspects(texts, pa.ListArray.from_arrays(per_text, numbers[suspected]))
 
     # Spark would run a deterministic function a second time for a filter on its result.
     return docs.withColumn("suspects", suspects.asNondeterministic()(text_bytes()))
@@ -112,24 +127,13 @@ def _probe_by_join(docs: DataFrame, filters: DataFrame, hashes: DataFrame, min_l
     lines = docs.select("identity", F.inline(numbered_hashes(text_bytes())))
     suspects = lookup(lines, suspected, "line_hash", "left_semi")
     numbers = suspects.groupBy("identity").agg(F.collect_set("number").alias("suspects"))
-    probed = lookup(docs, numbers, "identity", "left")
-    return settle(probed.withColumn("suspects", F.coalesce("suspects", F.array()))).rows
+    keyed = F.arrow_udf(_suspects, from_arrow_type(_SUSPECTS))(text_bytes(), "suspects")
+    return settle(lookup(docs, numbers, "identity", "left").withColumn("suspects", keyed)).rows
 
 
 def _lines_to_drop(suspected: DataFrame, min_documents: int, keep: str) -> DataFrame:
     """The numbers of the lines that are ``dropped`` from each document that loses any."""
-
-    @F.arrow_udf("array<struct<key: binary, numbers: array<int>>>")
-    def keys_at(texts: pa.Array, suspects: pa.Array) -> pa.Array:
-        found = []
-        for text, numbers in zip(texts, suspects.to_pylist()):
-            lines, by_key = text.as_py().split(b"\n"), defaultdict(list)
-            for number in numbers:
-                by_key[_key(lines[number])].append(number)
-            found.append(list(by_key.items()))
-        return pa.array(found, pa.list_(pa.struct([("key", pa.binary()), ("numbers", pa.list_(pa.int32()))])))
-
-    held = settle(suspected.select("identity", F.inline(keys_at(text_bytes(), "suspects")))).rows
+    held = settle(suspected.select("identity", F.inline("suspects"))).rows
     choose = {"first": F.min, "last": F.max}[keep]
     repeated = (
         held.groupBy("key")
@@ -168,6 +172,7 @@ def dedup_lines(
     """
     if min_documents < 2 or min_length < 1 or keep not in ("first", "last"):
         raise ValueError("min_documents must be at least 2, min_length at least 1, and keep 'first' or 'last'")
+    keep_batches_small(docs.sparkSession)
     rows = shielded(docs, "doc_id", "text").select("*", row_identity(), F.expr(_LINE_COUNT).alias("n_lines"))
     line_count = rows.agg(F.sum("n_lines")).first()[0] or 1
     shards = ceil(line_count / LINES_PER_SHARD)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from termlake.llm.arrays import offsets_of
 from termlake.llm.encoding import ID_BYTES, Encoder, in_portions
-from termlake.llm.frames import broadcast_if_few, settle, share, text_bytes
+from termlake.llm.frames import broadcast_if_few, keep_batches_small, settle, share, text_bytes
 
 # The offsets of this many partitions, at twelve bytes each, are still broadcast.
 MAX_BROADCAST_PARTITIONS = 4_000_000
@@ -60,6 +60,7 @@ def pack(docs: DataFrame, encoder: Encoder, end_id: int, sequence_length: int =
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
+    keep_batches_small(docs.sparkSession)
     encoded = settle(_encoded(docs, encoder, end_id)).rows
     totals = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     before = F.sum("total").over(Window.orderBy("part")) - F.col("total")

@@ -14,7 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlake.llm.encoding import ID_BYTES, Encoder, in_portions
-from termlake.llm.frames import restored, row_identity, settle, share, shielded, single_spaced_text, text_bytes
+from termlake.llm.frames import (
+    keep_batches_small,
+    restored,
+    row_identity,
+    settle,
+    share,
+    shielded,
+    single_spaced_text,
+    text_bytes,
+)
 from termlake.operators.skew import lookup
 from termlake.sources.files import Folder
 
@@ -49,6 +58,7 @@ def _normalised(encoder: Encoder) -> Column:
 
 
 def _encoded_counts(contents: DataFrame, encoder: Encoder) -> DataFrame:
+    keep_batches_small(contents.sparkSession)
     shared = share(contents.sparkSession, encoder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
