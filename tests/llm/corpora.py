@@ -58,7 +58,7 @@ def frame(spark: SparkSession, rows: list, ddl: str = "doc_id bigint, text strin
 
 def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
     """Add columns that each hold their own name, and one with values of many types."""
-    assorted = F.expr("(timestamp_seconds(86400) AS time, map('a', array(1.5)) AS nested, int(NULL) AS none) AS assorted")
+    assorted = F.expr("(timestamp_seconds(86400) AS time, map('a', array(1.5)) AS map, int(NULL) AS none) AS assorted")
     return rows.select("*", *(F.lit(name).alias(name) for name in (*CLASHING_NAMES, *more)), assorted)
 
 

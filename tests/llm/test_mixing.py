@@ -43,7 +43,7 @@ def test_awkward_rows_get_the_same_draws_however_they_are_partitioned(spark):
     result = allotted.collect()
     assert same_rows([row[:3] for row in result], docs) and keeps_clashing_columns(result)
     assert all(row.size == len(brute_force.words(row.text)) and row.copies <= 3 for row in result)
-    assert same_rows(allot(rows.repartition(5), (1, 2, 3)).collect(), result)
+    assert sorted(map(str, allot(rows.repartition(5), (1, 2, 3)).collect())) == sorted(map(str, result))
     copies = [(row.doc_id, row.text, copy) for row in result for copy in range(row.copies)]
     assert Counter(map(tuple, emit_copies(allotted).select("doc_id", "text", "copy").collect())) == Counter(copies)
 

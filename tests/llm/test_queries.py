@@ -92,7 +92,8 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark):
     for _, stage in corpus_pipeline.STAGES:
         columns, docs = docs.columns, materialize(stage(spark, docs, folder))
         results.append(docs.collect())
-        assert stage is corpus_pipeline.pack_sequences or docs.columns == columns and keeps_clashing_columns(results[-1])
+        if stage is not corpus_pipeline.pack_sequences:
+            assert docs.columns == columns and keeps_clashing_columns(results[-1])
 
     identified, cleaned, distinct, mixed = ([tuple(row[:2]) for row in result] for result in results[:-1])
     assert len(identified) >= 0.95 * len(rows) and all(text for _, text in identified)
