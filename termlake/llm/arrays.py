@@ -92,8 +92,17 @@ def runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.flatnonzero(marked & ~joined[:-1]), np.flatnonzero(marked & ~joined[1:]) + 1
 
 
+def key_ranges(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct items of a sorted array, and the offsets of their runs."""
+    firsts = np.flatnonzero(starts_group(keys))
+    return keys[firsts], np.append(firsts, len(keys))
+
+
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Which of so many equal ranges each 64-bit hash lies in."""
+    return ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.int32)
+
+
 def shard_ranges(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Deal sorted 64-bit hashes out by range: the shards that get any, and the offsets of their shares."""
-    shard = ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.int32)
-    firsts = np.flatnonzero(starts_group(shard))
-    return shard[firsts], np.append(firsts, len(hashes))
+    return key_ranges(shard_of(hashes, shards))

@@ -2,9 +2,9 @@
 
 Deduplication has a question for nearly every word, such as "how often does this passage occur?". One row
 per question, joined back to its document, would shuffle many times the size of the corpus. Instead the
-documents are dealt into blocks of a few megabytes. A block packs its distinct questions into one row per
-shard of their hashes, each shard answers in the order in which it was asked, and the answers are grouped
-with the block again. Spark reads the same shuffle of the texts for every such step of a query.
+documents are dealt into blocks of a few megabytes. A block packs its distinct questions into few rows (see
+``polls``), and the answers are grouped with the block again. Spark reads the same shuffle of the texts for
+every such step of a query.
 
 Blocks are even whatever the documents hold, and a block asks nothing twice, so neither copies nor
 frequent passages can overload a task. All steps are pure functions that Spark may repeat at any time, provided
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from termlake.llm.arrays import from_binary, shard_ranges, starts_group, to_binary
+from termlake.llm.arrays import from_binary
 from termlake.llm.frames import shielded
+from termlake.llm.polls import Poll, route
 
 BLOCK_BYTES = 4 << 20
 QUESTIONS_PER_SHARD = 1_000_000
@@ -55,19 +56,6 @@ def _block_of(rows: pa.Table, schema: pa.Schema) -> Block:
     return Block(rows["block"][0].as_py(), rows, *from_binary(rows["text"]))
 
 
-@dataclass(frozen=True)
-class Poll:
-    """A kind of question.
-
-    Attributes:
-        fields: the names and NumPy types of the values that a question consists of.
-        answer: gets one array per field, for all questions to a shard, and gives a byte for each question.
-    """
-
-    fields: dict[str, type]
-    answer: Callable[..., np.ndarray]
-
-
 class Blocks:
     """Documents dealt into blocks. ``text`` is binary here, and further columns are ``shielded``."""
 
@@ -100,62 +88,16 @@ class Blocks:
         return together.applyInArrow(lambda rows, delivered: work(_block_of(rows, types), delivered), schema)
 
     def poll(self, poll: Poll, ask: Callable, bytes_per_question: float, mail: DataFrame | None = None) -> DataFrame:
-        """Mail with the answers to every block's questions, to be read with ``answers``.
+        """Mail with the answers to every block's questions, to be read with ``polls.answers``.
 
         ``ask`` is called like the ``work`` of ``apply``. It returns the sorted 64-bit hashes by which the
         questions find their shards, and then an array per field. ``bytes_per_question`` is an estimate of
         how much text gives rise to one, and only sizes the shards.
         """
         shard_count = self._parts_of(bytes_per_question * QUESTIONS_PER_SHARD)
+        way = route(poll, shard_count, BLOCK_BYTES * self._scale / bytes_per_question)
 
         def send(block: Block, *delivered: pa.Table) -> pa.Table:
-            hashes, *values = ask(block, *delivered)
-            shards, offsets = shard_ranges(hashes, shard_count)
-            packed = [to_binary(value.astype(dtype), offsets) for value, dtype in zip(values, poll.fields.values())]
-            senders = np.full(len(shards), block.number, np.int32)
-            return pa.table([senders, shards, *packed], ["block", "shard", *poll.fields])
-
-        def reply(asked: pa.Table) -> pa.Table:
-            values, offsets = zip(*(from_binary(asked[name], dtype) for name, dtype in poll.fields.items()))
-            packed = to_binary(poll.answer(*values).astype(np.uint8), offsets[0])
-            return asked.select(["block", "shard"]).append_column("answers", packed)
-
-        schema = ", ".join(["block int", "shard int", *(f"{name} binary" for name in poll.fields)])
-        questions = self.apply(send, schema, mail)
-        return questions.groupBy("shard").applyInArrow(reply, "block int, shard int, answers binary")
-
-
-def answers(mail: pa.Table, question_count: int) -> np.ndarray:
-    """A block's answers from one poll, in the order of its questions."""
-    received = from_binary(mail.sort_by("shard")["answers"])[0]
-    if len(received) != question_count:
-        raise RuntimeError("the documents changed while they were processed; write them to a table first")
-    return received
-
-
-# A frequency is told as a magnitude: 0 for a single occurrence, and this much more for each doubling.
-STEPS_PER_DOUBLING = 6
-
-
-def _magnitudes(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
-    order, group = ordered.astype(np.uint32), np.cumsum(starts_group(ordered >> 32)) - 1
-    magnitudes = np.empty(len(keys), np.uint8)
-    magnitudes[order] = np.minimum(np.ceil(STEPS_PER_DOUBLING * np.log2(np.bincount(group, counts[order]))), 255)[group]
-    return magnitudes
-
-
-# Within a shard, 32 bits stand for a fingerprint. A rare clash overstates a frequency; none is understated.
-FREQUENCY = Poll({"key": np.uint32, "count": np.uint16}, _magnitudes)
-
-
-def frequency_questions(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What a block asks in order to learn how often each of its 64-bit fingerprints occurs in the corpus."""
-    distinct, counts = np.unique(fingerprints, return_counts=True)
-    return distinct, distinct, np.minimum(counts, np.iinfo(np.uint16).max)
-
+            return way.send(block.number, *ask(block, *delivered))
 
-def frequency_magnitudes(fingerprints: np.ndarray, mail: pa.Table) -> np.ndarray:
-    """The answer for each of the fingerprints that were given to ``frequency_questions``."""
-    distinct, places = np.unique(fingerprints, return_inverse=True)
-    return answers(mail, len(distinct))[places]
+        return way.replies(self.apply(send, way.schema, mail))

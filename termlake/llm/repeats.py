@@ -22,15 +22,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from termlake.llm.arrays import covered, from_binary, portions, row_at, runs, scramble, starts_group
-from termlake.llm.blocks import (
-    FREQUENCY,
-    STEPS_PER_DOUBLING,
-    Block,
-    Blocks,
-    frequency_magnitudes,
-    frequency_questions,
-)
+from termlake.llm.blocks import Block, Blocks
 from termlake.llm.frames import restored
+from termlake.llm.polls import FREQUENCY, STEPS_PER_DOUBLING, frequency_magnitudes, frequency_questions
 from termlake.llm.spans import CUT_COLUMNS, cut_out
 from termlake.llm.suffix_array import eight_bytes_at, permuted_common_prefixes, suffix_array
 

@@ -20,7 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from termlake.llm.arrays import offsets_of, scramble, starts_group, stretches
-from termlake.llm.blocks import FREQUENCY, Block, Blocks, frequency_magnitudes, frequency_questions
+from termlake.llm.blocks import Block, Blocks
+from termlake.llm.polls import FREQUENCY, frequency_magnitudes, frequency_questions
 from termlake.llm.words import TYPICAL_WORD_BYTES, Words
 
 _SETS = pa.schema(

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlake.llm.arrays import covered, row_at, runs, starts_group, sum_by_row
-from termlake.llm.blocks import FREQUENCY, Block, Blocks, Poll, answers, frequency_magnitudes, frequency_questions
+from termlake.llm.blocks import Block, Blocks
 from termlake.llm.frames import restored
+from termlake.llm.polls import FREQUENCY, Poll, answers, frequency_magnitudes, frequency_questions
 from termlake.llm.spans import CUT_COLUMNS, cut_out
 from termlake.llm.words import TYPICAL_WORD_BYTES, Words
 
@@ -52,7 +53,7 @@ def _has_earlier_holder(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray)
 
 
 # The upper half of ``high`` chooses the shard, and the rest of a fingerprint is sent there.
-_EARLIER_HOLDER = Poll({"high": np.uint32, "low": np.uint64, "doc_id": np.int64}, _has_earlier_holder)
+_EARLIER_HOLDER = Poll({"high": np.uint32, "low": np.uint64, "doc_id": np.int64}, _has_earlier_holder, np.minimum)
 
 
 @dataclass(frozen=True)
