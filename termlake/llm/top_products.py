@@ -41,22 +41,33 @@ _QUERIES_PER_STEP = 256
 # Bounds are widened by this much, so that rounding never prunes a result.
 _SLACK = 1e-6
 
+MAX_SCORE = 2**63 - 1
+
 
 def quantize(vectors: DataFrame, scale: int) -> DataFrame:
-    """The ``usable_vectors``, with each component ``x`` as the integer ``floor(scale * x)``."""
+    """The ``usable_vectors``, with each component ``x`` as the 64-bit integer nearest to ``floor(scale * x)``."""
     scaled = F.transform("embedding", lambda value: F.floor(value * scale))
     return usable_vectors(vectors).withColumn("embedding", scaled)
 
 
 def _with_lengths(vectors: DataFrame) -> DataFrame:
     squared = F.expr("aggregate(embedding, 0D, (total, value) -> total + double(value) * value)")
-    return vectors.where(squared < float(2**62)).select("vec_id", "embedding", F.sqrt(squared).alias("length"))
+    return vectors.select("vec_id", "embedding", F.sqrt(squared).alias("length"))
 
 
 def _directions(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(lengths, 1)[:, None]
 
 
+def _exact_type(bound: float) -> type:
+    """The fastest type in which integer products up to this size are exact. Doubles are multiplied much faster."""
+    return np.float64 if bound < 2**52 else np.int64 if bound < 2**62 else object
+
+
+def _as_scores(products: np.ndarray) -> np.ndarray:
+    return (products.clip(-MAX_SCORE, MAX_SCORE) if products.dtype == object else products).astype(np.int64)
+
+
 class _Bucket:
     """Vectors of similar length, longest first, with their directions sorted along each coordinate."""
 
@@ -87,14 +98,14 @@ class _Bucket:
         coordinates = self.directions[members[:, None], focus[asking]]
         inside = ((low[asking] <= coordinates) & (coordinates <= high[asking])).all(axis=1)
         asking, members = asking[inside], members[inside]
-        found = [np.stack([asking, members, np.einsum("ij,ij->i", queries[asking], self.vectors[members])])]
+        exact_type = _exact_type(lengths.max() * self.lengths[0])
+        products = np.einsum("ij,ij->i", queries[asking].astype(exact_type), self.vectors[members].astype(exact_type))
+        found = [np.stack([asking, members, _as_scores(products)])]
 
         by_length = np.flatnonzero(~by_coordinates & (long_enough > 0))
         if len(by_length):
-            # Doubles hold integers exactly up to 2 ** 53, and are multiplied much faster.
-            exact_type = np.float64 if lengths.max() * self.lengths[0] < 2**52 else np.int64
             longest = self.vectors[: long_enough[by_length].max()].astype(exact_type)
-            scores = (queries[by_length].astype(exact_type) @ longest.T).astype(np.int64)
+            scores = _as_scores(queries[by_length].astype(exact_type) @ longest.T)
             place = max(len(longest) - count, 0)
             rows, members = np.nonzero(scores >= np.partition(scores, place, axis=1)[:, [place]])
             found.append(np.stack([by_length[rows], members, scores[rows, members]]))
@@ -140,9 +151,9 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
 
     Both inputs hold integer vectors under unique ids, as ``quantize`` gives them; that step settles nulls
     and repeated rows. A query never finds its own id. Ties go to the smaller ``vec_id``, and with fewer
-    than ``k`` candidates, all are returned. Shorter vectors are continued with zeros. Vectors longer than
-    ``2 ** 31``, whose products may not fit 64 bits, take no part. Other columns are left out. No queries
-    or no candidates give no rows.
+    than ``k`` candidates, all are returned. Shorter vectors are continued with zeros. A product that does
+    not fit 64 bits counts as ``MAX_SCORE``, with its sign. Other columns are left out. No queries or no
+    candidates give no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")

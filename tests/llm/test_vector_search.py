@@ -1,4 +1,5 @@
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ UNUSABLE = [(-10, None), (-20, [1.0, None]), (-30, [math.nan]), (-40, [1.0, -mat
 
 
 def negated_product(one, other):
-    return -sum(a * b for a, b in zip(one, other))
+    return -max(-top_products.MAX_SCORE, min(sum(a * b for a, b in zip(one, other)), top_products.MAX_SCORE))
 
 
 def largest_products(spark, vectors, k):
@@ -32,10 +33,19 @@ def test_largest_products_match_brute_force(spark, small_shards, dimensions, sca
     chance = np.random.default_rng(dimensions)
     points = (scale * chance.normal(size=(500, dimensions)) * chance.lognormal(size=(500, 1))).tolist()
     vectors = [*enumerate(points + [points[10]] * 200), (1000, [0.0] * dimensions), (1010, []), (1020, [-2.0])]
-    ignored = [*UNUSABLE, vectors[20], (30, [1e6] * dimensions), (-50, [1e30])]
+    ignored = [*UNUSABLE, vectors[20], (30, [1e6] * dimensions)]
     assert same_rows(largest_products(spark, vectors + ignored, 5), expected_products(vectors, 5))
 
 
+def test_very_long_vectors_take_part_and_scores_stop_at_64_bits(spark, small_shards):
+    chance = np.random.default_rng(4)
+    points = chance.normal(size=(400, 4)) * 10.0 ** chance.choice([0, 0, 3, 4, 5, 9], size=(400, 1))
+    vectors = list(enumerate(points.tolist()))
+    expected = list(expected_products([*vectors, (-50, [(2**63 - 1) / Fraction(256)])], 5))
+    assert {score == -top_products.MAX_SCORE for *_, score in expected} == {True, False}
+    assert same_rows(largest_products(spark, [*vectors, (-50, [1e30])], 5), expected)
+
+
 def test_vectors_of_one_length_are_pruned_by_coordinates(spark):
     angles = np.random.default_rng(0).uniform(0, 2 * np.pi, 3000)
     vectors = list(enumerate(np.stack([40 * np.cos(angles), 40 * np.sin(angles)], axis=1).tolist()))
