@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Mapping
 from functools import lru_cache
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,26 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("termlake").config(map=chosen).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session on the same executors whose settings differ in the given ones, so that the caller's stay as they are."""
+    sibling = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    # An isolated session would compile its own code and start its own Python workers.
+    for name, value in {**inherited, "spark.sql.artifact.isolation.enabled": "false", **settings}.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows or stream, to be computed under the settings of another session."""
+    view = f"termlake_{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @lru_cache(maxsize=1)
 def warn_if_skew_goes_unnoticed(spark: SparkSession) -> None:
     """Say once if a cluster's session was started without the settings that split skewed joins."""
