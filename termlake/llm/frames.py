@@ -8,6 +8,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termlake.session import moved_to, session_with
 from termlake.workspace import MAX_BROADCAST_ROWS, Saved, Scratch, save_scratch
 
 # A stretch of ASCII white space, unless it is a single space already.
@@ -57,6 +58,13 @@ def keep_batches_small(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
+def in_own_session(rows: DataFrame) -> DataFrame:
+    """The rows in a session whose settings an operator is free to change, with small batches to begin with."""
+    own = session_with(rows.sparkSession, {})
+    keep_batches_small(own)
+    return moved_to(own, rows)
+
+
 def settle(rows: DataFrame, **figures: str) -> Scratch:
     """``save_scratch``, after which Spark frees the step's shuffle files, since nothing will read them again."""
     settings = rows.sparkSession.conf

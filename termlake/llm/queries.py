@@ -8,7 +8,19 @@ their digests; the operators themselves return the texts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlake.llm import language, lines, mixing, neighbours, packing, repeats, substrings, token_counts, top_products
+from termlake.llm import (
+    bin_packing,
+    collocations,
+    language,
+    lines,
+    mixing,
+    neighbours,
+    packing,
+    repeats,
+    substrings,
+    token_counts,
+    top_products,
+)
 from termlake.llm.encoding import named_encoder
 from termlake.llm.frames import single_spaced_text, text_bytes
 from termlake.llm.jaccard import JaccardJoin
@@ -106,3 +118,15 @@ def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is a multiple of 100, the ten nearest that the graph index finds."""
     vectors = embeddings(spark, data_dir)
     return neighbours.nearest_neighbours(vectors.where("vec_id % 100 = 0"), neighbours.build_index(vectors), k=10)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to five words that hold together best, of those that occur 100 times."""
+    return collocations.best_per_language(collocations.score_phrases(documents(spark, data_dir)), 2000)
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document lies in training sequences that cut only those which are longer than a sequence."""
+    encoder = named_encoder(COUNTING_TOKENIZER, tokenizer_dir)
+    pieces = bin_packing.pack_whole(documents(spark, data_dir), encoder, end_id=0, sequence_length=CONTEXT_TOKENS)
+    return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset")

@@ -65,3 +65,29 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array(translate(text, {_FOLD_CASE}), '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents),
+windows AS (SELECT lang, unnest([words[i : i + 4] FOR i IN generate_series(1, len(words))]) AS words FROM pieces),
+counts AS MATERIALIZED (
+    SELECT lang, words[:k] AS words, count(*) AS f FROM windows, generate_series(0, 5) g(k) WHERE k <= len(words)
+    GROUP BY 1, 2),
+candidates AS (FROM counts WHERE len(words) >= 2 AND f >= 100),
+inside AS (
+    SELECT lang, words[i:j] AS words, f FROM candidates, generate_series(1, 5) g(i), generate_series(1, 5) h(j)
+    WHERE i < j AND j <= len(candidates.words) AND j - i + 1 < len(candidates.words)),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, x.f AS l, y.f AS r, t.f AS n,
+        (1000::HUGEINT * c.f * t.f // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts x ON x.lang = c.lang AND x.words = c.words[:k]
+    JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    JOIN counts t ON t.lang = c.lang AND len(t.words) = 0
+    WHERE NOT EXISTS (FROM inside i WHERE i.lang = c.lang AND i.words = c.words AND i.f >= c.f)
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM scored QUALIFY rank <= 2000
+"""

@@ -110,3 +110,49 @@ def best_matches(queries, candidates, count, cost):
     for own, group in groupby(pairs, key=lambda pair: pair[0]):
         for rank, (_, value, found) in zip(range(1, count + 1), group):
             yield own, rank, found, value
+
+
+def collocations(docs, min_count, max_words, percent, count):
+    """Of pairs of language and text: language, rank, phrase, a, l, r, n and score."""
+    counts = Counter()
+    for lang, text in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", fold_case(text)):
+            found = re.findall(r"[^\x20\x09]+", piece)
+            for first in range(len(found)):
+                for length in range(min(max_words, len(found) - first) + 1):
+                    counts["und" if lang is None else lang, tuple(found[first : first + length])] += 1
+    candidates = {key: a for key, a in counts.items() if len(key[1]) > 1 and a >= min_count}
+    absorbed = {
+        (lang, phrase[first:end])
+        for (lang, phrase), a in candidates.items()
+        for first, end in combinations(range(len(phrase) + 1), 2)
+        if end - first < len(phrase) and 100 * a >= percent * counts[lang, phrase[first:end]]
+    }
+    by_language = defaultdict(list)
+    for lang, phrase in candidates.keys() - absorbed:
+        a, n = counts[lang, phrase], counts[lang, ()]
+        parts = [(counts[lang, phrase[:cut]], counts[lang, phrase[cut:]]) for cut in range(1, len(phrase))]
+        cuts = [(" ".join(phrase), a, left, right, n, 1000 * a * n // (left * right)) for left, right in parts]
+        by_language[lang].append(min(cuts, key=lambda cut: cut[-1]))
+    for lang, rows in by_language.items():
+        rows.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        yield from ((lang, rank, *row) for rank, row in enumerate(rows[:count], 1))
+
+
+def hard_negatives(anchors, candidates, positives, negatives, least, most):
+    """Of triples of id, label and vector: anchor, positive, rank, negative and the two scores."""
+
+    def usable(rows):
+        whole = (row for row in rows if None not in row and all(x is not None and math.isfinite(x) for x in row[2]))
+        once = {vec_id: (label, vector) for vec_id, label, vector in sorted(whole, reverse=True)}
+        return [(n, label, [math.floor(256 * Fraction(x)) for x in vector]) for n, (label, vector) in once.items()]
+
+    offered = usable(candidates)
+    for anchor_id, own_label, anchor in usable(anchors):
+        scored = sorted((-sum(x * y for x, y in zip(anchor, vector)), n, label) for n, label, vector in offered)
+        peers = [(n, -cost) for cost, n, label in scored if label == own_label and n != anchor_id]
+        others = [(n, -cost) for cost, n, label in scored if label != own_label]
+        for positive_id, high in peers[:positives]:
+            within = [(n, score) for n, score in others if least * high <= 100 * score <= most * high]
+            for rank, (negative_id, score) in enumerate(within[:negatives], 1):
+                yield anchor_id, positive_id, rank, negative_id, high, score

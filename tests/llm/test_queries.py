@@ -3,6 +3,8 @@
 import os
 from collections import Counter
 from hashlib import sha256
+from itertools import batched
+from math import ceil
 from pathlib import Path
 from struct import pack
 from zlib import crc32
@@ -25,7 +27,9 @@ def texts(spark, sample_dir) -> dict[int, str]:
     return dict(queries.documents(spark, sample_dir).select("doc_id", "text").collect())
 
 
-@pytest.mark.parametrize("name", ["line_dedup", "exact_top_k", "jaccard_join", "substring_dedup"])
+@pytest.mark.parametrize(
+    "name", ["line_dedup", "exact_top_k", "jaccard_join", "substring_dedup", "phrase_collocations"]
+)
 def test_query_matches_its_sql(spark, sample_dir, name):
     result = getattr(queries, name)(spark, sample_dir)
     with duckdb.connect() as connection:
@@ -83,6 +87,24 @@ def test_graph_neighbours(spark, sample_dir):
     assert len(found) == len(expected) and len(found & expected) >= 0.9 * len(expected)
 
 
+def test_phrase_collocations(spark, sample_dir):
+    docs = queries.documents(spark, sample_dir).select("lang", "text").collect()
+    expected = list(brute_force.collocations(docs, 100, 5, 100, 2000))
+    assert expected and same_rows(queries.phrase_collocations(spark, sample_dir).collect(), expected)
+
+
+def test_best_fit_packing(spark, sample_dir, texts):
+    ids = {doc_id: [*plain_tokenizer(WORD_BPE)(text), 0] for doc_id, text in texts.items()}
+    expected = [
+        (doc_id, number, 2048 * number, len(own), crc32(pack(f"<{len(own)}I", *own)))
+        for doc_id in ids
+        for number, own in enumerate(batched(ids[doc_id], 2048))
+    ]
+    pieces = queries.best_fit_packing(spark, sample_dir).collect()
+    assert same_rows((piece[:5] for piece in pieces), expected)
+    assert len({piece.sequence_id for piece in pieces}) == ceil(sum(map(len, ids.values())) / 2048)
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark):
     folder = str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
     rows = queries.documents(spark, folder).collect()
