@@ -13,7 +13,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from termlake.llm.kronecker import IntegerVectors, all_products
@@ -37,7 +37,7 @@ def _usable(vectors: DataFrame) -> Scratch:
 
 
 def _best_between(scores: np.ndarray, ordered: np.ndarray, lowest: int, highest: int, count: int) -> np.ndarray:
-    """The places of the ``count`` highest scores within bounds, where earlier places win ties. ``ordered`` is sorted."""
+    """The places of the ``count`` highest scores within bounds; earlier places win ties. ``ordered`` is sorted."""
     first, end = ordered.searchsorted(lowest), ordered.searchsorted(highest, "right")
     if first >= end:
         return np.zeros(0, np.int64)
@@ -51,7 +51,7 @@ def _as_table(found: Iterator[tuple]) -> pa.Table:
     for some in batched(found, 4096):
         *keys, ids, scores = zip(*some)
         repeated = (np.repeat(np.array(key, np.int64), list(map(len, ids))) for key in keys)
-        tables.append(pa.table([*repeated, np.concatenate(ids), np.concatenate(scores).astype(np.int64)], schema=_FOUND))
+        tables.append(pa.table([*repeated, np.concatenate(ids), np.concatenate(scores).astype(np.int64)], _FOUND.names))
     return pa.concat_tables(tables)
 
 
@@ -81,7 +81,8 @@ class _Mining:
     def find_negatives(self, anchors: pa.Table, candidates: pa.Table) -> Iterator[tuple]:
         labels = pa.concat_tables(side.select(["label"]) for side in (anchors, candidates))["label"].combine_chunks()
         anchor_labels, labels = np.split(labels.dictionary_encode().indices.to_numpy(), [len(anchors)])
-        anchor_ids, ids, (least, most) = anchors["vec_id"].to_numpy(), candidates["vec_id"].to_numpy(), self.band_percent
+        anchor_ids, ids = anchors["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+        least, most = self.band_percent
         sides = (IntegerVectors(side["embedding"], self.scale) for side in (anchors, candidates))
         for row, scores in all_products(*sides):
             others = np.flatnonzero(labels != anchor_labels[row])
@@ -98,9 +99,10 @@ class _Mining:
 def _in_tiles(anchors: DataFrame, blocks: int, candidates: DataFrame, shards: int, search: Callable) -> DataFrame:
     """What ``search`` finds for each block of the anchors in each shard of the candidates, which come sorted by id."""
 
-    def spread(rows: DataFrame, tiles: str):
+    def spread(rows: DataFrame, tiles: str) -> GroupedData:
+        copied = rows.withColumn("tile", F.explode(F.expr(tiles)))
         # A fixed number of partitions keeps Spark from merging tiles, whose cost their bytes do not show.
-        return rows.withColumn("tile", F.explode(F.expr(tiles))).repartition(2 * blocks * shards, "tile").groupBy("tile")
+        return copied.repartition(2 * blocks * shards, "tile").groupBy("tile")
 
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _as_table(search(asking, offered.sort_by("vec_id")) if len(asking) and len(offered) else ())
@@ -145,9 +147,9 @@ def mine_hard_negatives(
     blocks, shards = (max(1, ceil(side.figures["components"] / COMPONENTS_PER_SIDE)) for side in (asking, offered))
     shards = max(shards, ceil(anchors.sparkSession.sparkContext.defaultParallelism / blocks))
 
-    best_peers = _first(_in_tiles(asking.rows, blocks, offered.rows, shards, mining.find_positives), positives, "anchor_id")
+    peers = _in_tiles(asking.rows, blocks, offered.rows, shards, mining.find_positives)
     bands = (
-        best_peers.where("score >= 0")
+        _first(peers.where("score >= 0"), positives, "anchor_id")
         .groupBy("anchor_id")
         .agg(F.collect_list(F.struct("vec_id", "score")))
         .toDF("vec_id", "positives")

@@ -113,9 +113,9 @@ def best_matches(queries, candidates, count, cost):
 
 
 def collocations(docs, min_count, max_words, percent, count):
-    """Of pairs of language and text: language, rank, phrase, a, l, r, n and score."""
+    """Of triples of id, text and language: language, rank, phrase, a, l, r, n and score."""
     counts = Counter()
-    for lang, text in docs:
+    for _, text, lang in docs:
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", fold_case(text)):
             found = re.findall(r"[^\x20\x09]+", piece)
             for first in range(len(found)):

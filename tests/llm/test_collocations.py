@@ -36,12 +36,14 @@ def test_a_trie_of_many_phrases_is_dense():
     words = np.random.default_rng(0).zipf(1.3, (30_000, 3)) % 5000
     paths = list({tuple(b"%d" % word for word in row) for row in words})
     trie = DoubleArrayTrie.of(pa.array(paths))
-    assert np.mean(trie.check >= 0) > 0.5 and [walk(trie, path) for path in paths[:200]] == trie.accepting[:200].tolist()
+    assert np.mean(trie.check >= 0) > 0.5
+    assert [walk(trie, path) for path in paths[:200]] == trie.accepting[:200].tolist()
 
 
 def corpus() -> list[tuple]:
     chance = random.Random(3)
-    parts = ["New York", "new york city", "ha ha ha", "É", "é", "a", "b", "😀", "\x00", "x\xa0y", *" \t.,;:!?\n\v\f\r"]
+    parts = ["New York", "new york city", "ha ha ha", "É", "é", "a", "b", "😀", "\x00", "x\xa0y"]
+    parts += " \t.,;:!?\n\v\f\r"
     texts = [" ".join(chance.choices(parts, [6] * 10 + [1] * 12, k=chance.randrange(60))) for _ in range(80)]
     docs = [*awkward_documents(1), *enumerate(texts), (7, "la " * 70_000)]
     return [(*doc, lang) for doc in docs for lang in chance.choices(["en", "en", "und", None, "", "a b"], k=2)]
@@ -52,7 +54,7 @@ def test_phrases_match_brute_force(spark, min_count, max_words, percent, count):
     docs, before = corpus(), spark.conf.getAll
     rows = with_clashing_columns(frame(spark, docs, DDL), "path", "number", "a", "score", "rank")
     found = collocations.best_per_language(collocations.score_phrases(rows, min_count, max_words, percent), count)
-    expected = list(brute_force.collocations([(lang, text) for _, text, lang in docs], min_count, max_words, percent, count))
+    expected = list(brute_force.collocations(docs, min_count, max_words, percent, count))
     assert len(expected) > 10 and same_rows(found.collect(), expected)
     assert spark.conf.getAll == before
 
@@ -65,7 +67,7 @@ def test_many_small_tries_and_relays_give_the_same_phrases(spark, small_shards,
     monkeypatch.setattr(collocations, "share", lambda spark, sent: sizes.append(sent[0].nbytes) or share(spark, sent))
     docs = [doc for doc in corpus() if len(doc[1] or "") < 400]
     found = collocations.best_per_language(collocations.score_phrases(frame(spark, docs, DDL), 7, 6, 80), 2000)
-    expected = brute_force.collocations([(lang, text) for _, text, lang in docs], 7, 6, 80, 2000)
+    expected = brute_force.collocations(docs, 7, 6, 80, 2000)
     assert same_rows(found.collect(), expected) and len(sizes) > 1 and max(sizes) <= 9000
 
 

@@ -88,7 +88,7 @@ def test_graph_neighbours(spark, sample_dir):
 
 
 def test_phrase_collocations(spark, sample_dir):
-    docs = queries.documents(spark, sample_dir).select("lang", "text").collect()
+    docs = queries.documents(spark, sample_dir).select("doc_id", "text", "lang").collect()
     expected = list(brute_force.collocations(docs, 100, 5, 100, 2000))
     assert expected and same_rows(queries.phrase_collocations(spark, sample_dir).collect(), expected)
 
