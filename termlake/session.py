@@ -41,7 +41,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
-    """A session on the same executors whose settings differ in the given ones, so that the caller's stay as they are."""
+    """A session on the same executors whose settings differ in the given ones. The caller's stay as they are."""
     sibling = spark.newSession()
     inherited = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
     # An isolated session would compile its own code and start its own Python workers.
