@@ -18,20 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlake.llm.arrays import from_binary, portions
+from termlake.llm.arrays import from_binary, key_ranges, portions, to_binary
 from termlake.llm.double_array import DEAD, ROOT, DoubleArrayTrie
 from termlake.llm.frames import in_own_session, settle, share, text_bytes
 from termlake.llm.phrases import WordRuns, possibly_frequent
-from termlake.operators.skew import lookup
+from termlake.operators.skew import lookup, number_within
 from termlake.session import moved_to
 from termlake.workspace import Scratch, read_together
 
 PATHS_PER_TRIE = 1_000_000
 MAX_TRIE_BYTES = 64 << 20
 
-# A language's phrases are thinned out in this many lots before they are ranked together.
-RANKING_LOTS = 256
-
 _PORTION_BYTES = 4 << 20
 
 
@@ -57,9 +54,13 @@ def count_paths(trie: DoubleArrayTrie, text: WordRuns) -> np.ndarray:
 
 
 def _count_with(texts: DataFrame, pickled: bytes) -> Scratch:
-    """One pass over the texts: the ``count`` for the ``number`` of each path in one trie."""
+    """One pass over the texts: the ``count`` for the ``number`` of each path in one trie.
+
+    A partition sends the counts that are not 0 as arrays, one for each range of the paths.
+    """
     arrays, path_numbers = pickle.loads(pickled)
     shared = share(texts.sparkSession, (DoubleArrayTrie(**arrays), path_numbers))
+    range_size = ceil(len(path_numbers) / texts.sparkSession.sparkContext.defaultParallelism)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, numbers = shared.value
@@ -67,10 +68,19 @@ def _count_with(texts: DataFrame, pickled: bytes) -> Scratch:
         for batch in batches:
             for rows in portions(from_binary(batch["text"])[1], _PORTION_BYTES):
                 counts += count_paths(trie, WordRuns(*from_binary(batch["text"][rows]), batch["lang"][rows]))
-        yield pa.record_batch({"number": numbers[counts > 0], "count": counts[counts > 0]})
+        seen = np.flatnonzero(counts).astype(np.int32)
+        ranges, cuts = key_ranges(seen // range_size)
+        yield pa.record_batch({"range": ranges, "seen": to_binary(seen, cuts), "counts": to_binary(counts[seen], cuts)})
 
-    by_partition = texts.select("lang", "text").mapInArrow(count, "number bigint, count bigint")
-    summed = settle(by_partition.groupBy("number").agg(F.sum("count").alias("count")))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = shared.value[1]
+        sums = np.zeros(len(numbers), np.int64)
+        for batch in batches:
+            np.add.at(sums, from_binary(batch["seen"], np.int32)[0], from_binary(batch["counts"], np.int64)[0])
+        yield pa.record_batch({"number": numbers[sums > 0], "count": sums[sums > 0]})
+
+    by_partition = texts.select("lang", "text").mapInArrow(count, "range int, seen binary, counts binary")
+    summed = settle(by_partition.repartition("range").mapInArrow(add_up, "number bigint, count bigint"))
     shared.destroy()
     return summed
 
@@ -154,10 +164,6 @@ def score_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, abs
 
 def best_per_language(scored: DataFrame, count: int) -> DataFrame:
     """Each language's first phrases with their ``rank``: by higher score, higher count and lower UTF-8 bytes."""
-
-    def first_within(rows: DataFrame, *group: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        return rows.withColumn("rank", rank.cast("long")).where(F.col("rank") <= count)
-
-    thinned = first_within(scored, "lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_LOTS)))
-    return first_within(thinned, "lang").select("lang", "rank", *scored.drop("lang").columns)
+    falling = scored.selectExpr("*", "-score AS by_score", "-a AS by_count")
+    first = number_within(falling, "lang", ["by_score", "by_count", "phrase"]).where(F.col("position") < count)
+    return first.selectExpr("lang", "position + 1 AS rank", *scored.drop("lang").columns)
