@@ -18,6 +18,9 @@ from termlake.workspace import MAX_BROADCAST_ROWS, Scratch, concurrently, materi
 # they keep their length, which costs more passes but gives the same result in linear space.
 MAX_WALKS_PER_LINK = 4
 
+# A search takes at most this many passes with walks that it cannot double.
+MAX_EQUAL_STRIDES = 4
+
 # The results of this many passes are merged into one, so that a long search does not pile up files.
 MAX_LAYERS = 8
 
@@ -77,20 +80,23 @@ def paths_from(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Like ``shortest_paths``, but only from the ``sources`` (a column ``node``), each of which also reaches itself.
 
     When all distances under some horizon are known, the paths that end within one stride of it, followed
-    by the walks of exactly that stride, give all up to one stride further.
+    by the walks of exactly that stride, give all up to one stride further. Where forks make the walks too many to
+    be doubled, and the search still does not end soon, the shortest ways along whole strides finish it at once.
     """
     found, walks = concurrently(
         links.sparkSession,
         partial(save_scratch, sources.distinct().selectExpr("node AS src", "node AS dst", "0 AS distance")),
         partial(save_scratch, links.select("src", "dst")),
     )
-    layers, link_count, horizon, stride = [found], walks.count, 1, 1
-    while found.count and walks.count:
+    layers, link_count, horizon, stride, finishing = [found], walks.count, 1, 1, False
+    while found.count and walks.count and not finishing:
+        finishing = horizon > MAX_EQUAL_STRIDES * stride
+        ways = shortest_paths(walks.rows) if finishing else walks.rows.withColumn("distance", F.lit(1))
         known = read_together(layers)
         leads = known.where(f"distance >= {horizon - stride}").withColumnRenamed("dst", "via")
         unknown = (
-            lookup(leads, walks.rows.toDF("via", "dst"), "via")
-            .selectExpr("src", "dst", f"distance + {stride} AS distance")
+            lookup(leads, ways.toDF("via", "dst", "strides"), "via")
+            .selectExpr("src", "dst", f"distance + strides * {stride} AS distance")
             .union(known)
             .groupBy("src", "dst")
             .agg(F.expr("min(distance) AS distance"))
@@ -231,14 +237,15 @@ def trim_loose_ends(links: Scratch) -> DataFrame:
     """A set of nodes that holds every cycle and little else.
 
     A node on a cycle starts and ends walks of every length. Nodes that do not are dropped while the
-    walks get longer, until a pass drops none.
+    walks get longer, until a pass drops none or forks have kept the walks from growing for several passes.
     """
-    walks, node_count = links.rows, None
+    walks, node_count, equal_strides = links.rows, None, 0
     while True:
         nodes = save_scratch(_junctions(walks), pairings="sum(pairings)")
-        if nodes.count in (0, node_count):
+        if nodes.count in (0, node_count) or equal_strides == MAX_EQUAL_STRIDES:
             return nodes.rows
         doubling = nodes.figures["pairings"] <= MAX_WALKS_PER_LINK * links.count
+        equal_strides += not doubling
         walks, node_count = materialize(links_among(_doubled(walks) if doubling else walks, nodes.rows)), nodes.count
 
 
