@@ -18,6 +18,11 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def sql_text(text: str) -> str:
+    """Any text as a constant of Spark SQL, for the places in a statement that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[dict], ddl: str) -> DataFrame:
     """A few constant rows. Unlike ``createDataFrame``, reading them starts no Python workers."""
     text = json.dumps(rows, default=datetime.isoformat)

@@ -1,4 +1,4 @@
-"""The links from child tables to their terms: which are broken, and which rows go when a term goes."""
+"""The links from child tables to their terms, and which of them are broken."""
 
 from collections.abc import Mapping
 
@@ -59,19 +59,3 @@ def verify(catalog: Catalog) -> DataFrame:
         *(f"count_if(noun = '{noun}' AND is_orphan) AS orphaned_{noun}" for noun in map(_NOUNS.get, CHILD_TABLES)),
         "count_if(is_orphan) = 0 AS passed",
     )
-
-
-def cascade(catalog: Catalog, doomed: DataFrame) -> DataFrame:
-    """Every row that goes when the ``doomed`` terms go, with the public id of the term that takes it."""
-    causes = doomed.select("id", "term_id")
-
-    def removal(table: Table, rows: DataFrame, *cause_columns: str) -> DataFrame:
-        return rows.select(F.lit(table.name).alias("table_name"), "id", F.coalesce(*cause_columns).alias("caused_by"))
-
-    def dependants(table: Table) -> DataFrame:
-        rows = catalog.by_table()[table]
-        for column in table.term_refs:
-            rows = lookup(rows, causes.toDF(column, f"cause_{column}"), column, "left")
-        return removal(table, rows, *(f"cause_{column}" for column in table.term_refs)).where("caused_by IS NOT NULL")
-
-    return stack([removal(TERMS, causes, "term_id"), *map(dependants, CHILD_TABLES)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termlake.functions.literals import timestamp
 from termlake.operators.skew import lookup
-from termlake.schema import TERMS, Table
+from termlake.schema import TERM_CONTENT, TERMS, Table
 
 ID_LANES = 16384
 
@@ -37,17 +37,21 @@ def with_new_ids(rows: DataFrame, key: Sequence[str], last_id: int) -> DataFrame
     )
 
 
-def upserted_terms(delivered: DataFrame, stored: DataFrame, last_id: int, run_time: datetime) -> DataFrame:
-    """The rows to write for delivered terms, one per ``term_id``, with an ``outcome`` each.
+def with_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
+    """Add to each row the given columns of the ``stored`` row with its key, as a struct that is null without one."""
+    return batch.join(stored.select(*key, F.struct(*columns).alias("stored")), list(key), "left")
 
-    A stored term is 'updated' and keeps its id and creation time. Any other is 'inserted'.
+
+def upserted_terms(delivered: DataFrame, last_id: int, run_time: datetime) -> DataFrame:
+    """The rows to write, each with an ``outcome``, for distinct terms ``with_stored`` id and creation time.
+
+    A stored term is 'updated' and keeps those two. Any other is 'inserted'.
     """
-    now = timestamp(run_time)
-    unknown = delivered.select("term_id").join(stored, "term_id", "left_anti")
-    identities = stored.selectExpr("id", "term_id", "created_at", "'updated' AS outcome").union(
-        with_new_ids(unknown, ["term_id"], last_id).select("id", "term_id", now, F.lit("inserted"))
-    )
-    return delivered.join(identities, "term_id").withColumn("updated_at", now).select(*TERMS.columns, "outcome")
+    now, content = timestamp(run_time), ["term_id", *TERM_CONTENT]
+    updated = delivered.where("stored IS NOT NULL").select("stored.id", *content, "stored.created_at")
+    inserted = with_new_ids(delivered.where("stored IS NULL").select(*content), ["term_id"], last_id)
+    both = updated.select("*", now, F.lit("updated")).union(inserted.select("*", now, now, F.lit("inserted")))
+    return both.toDF(*TERMS.columns, "outcome")
 
 
 def resolve_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
@@ -63,9 +67,8 @@ def resolve_edges(pairs: DataFrame, terms: DataFrame) -> DataFrame:
     return pairs.select("child_id", "parent_id")
 
 
-def absent_rows(table: Table, offered: DataFrame, stored: DataFrame, last_id: int) -> DataFrame:
-    """The distinct offered pairs that a child table lacks, as complete rows of it."""
-    [pair] = [list(columns) for columns in table.unique if columns != table.key]
-    absent = offered.select(*pair).distinct().join(stored, pair, "left_anti")
+def absent_rows(table: Table, offered: DataFrame, last_id: int) -> DataFrame:
+    """Of distinct pairs ``with_stored`` rows of a child table, those that have none, as complete rows of it."""
+    absent = offered.where("stored IS NULL").select(*table.bucket_by)
     defaults = {name: F.lit(value).cast(table.columns[name]) for name, value in table.defaults.items()}
-    return with_new_ids(absent, pair, last_id).withColumns(defaults)
+    return with_new_ids(absent, table.bucket_by, last_id).withColumns(defaults)

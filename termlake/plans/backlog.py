@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from termlake.operators.changes import RECORD_ORDER
 from termlake.operators.cleaning import clean, parent_rows, rejected_records, synonym_rows, xref_rows
-from termlake.operators.merge import absent_rows, latest_per_term, resolve_terms, upserted_terms
+from termlake.operators.merge import latest_per_term, resolve_terms
 from termlake.operators.skew import lookup
+from termlake.plans.merging import add_absent, terms_to_write
 from termlake.schema import EDGES, SYNONYMS, TERM_CONTENT, TERMS, XREFS, Table
 from termlake.sources.outputs import Outputs
 from termlake.sources.store import Store
-from termlake.workspace import concurrently, materialize
+from termlake.workspace import concurrently, materialize, save_scratch, scratch_scope
 
 # The store's note of the last delivery that it has taken in.
 _LAST_DELIVERY = "backlog.last_delivery"
@@ -97,11 +98,13 @@ def _counters(records: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def catch_up(store: Store, records: DataFrame, reports: Outputs, run_time: datetime) -> DataFrame:
     """Publish the deliveries that follow the last one taken in, in the order of their ``execution_id``.
 
     No rule fails a delivery, and a parent that no term holds at its load is dropped. ``reports`` gets the
-    ``rejected_records`` and each delivery's ``counters``. Returns each ``term_id`` and ``execution_id`` of a write.
+    ``rejected_records`` and each delivery's ``counters``, and the ``writes``, which are also returned: each
+    ``term_id`` with the ``execution_id`` of every delivery that wrote it.
     """
     draft = store.draft()
     if draft.notes.get(_LAST_DELIVERY) is not None:
@@ -111,24 +114,26 @@ def catch_up(store: Store, records: DataFrame, reports: Outputs, run_time: datet
     loaded = materialize(judged.where("NOT content_hash <=> stored_hash"))
     writes, counters, _ = concurrently(
         store.spark,
-        lambda: materialize(_last_of(loaded, _TURN, *TERM_CONTENT)),
+        lambda: save_scratch(_last_of(loaded, _TURN, *TERM_CONTENT)),
         lambda: reports.write("counters", _counters(records, loaded), last="max(execution_id)"),
         lambda: reports.write("rejected_records", rejected_records(records)),
     )
-    latest = latest_per_term(writes, ["execution_id"], TERM_CONTENT)
-    written = draft.upsert(TERMS, upserted_terms(latest, first_terms, draft.last_id(TERMS), run_time)).rows
+    latest = latest_per_term(writes.rows, ["execution_id"], TERM_CONTENT)
+    written = draft.upsert(TERMS, terms_to_write(draft, latest, writes.count, run_time), writes.count).rows
 
-    def add(table: Table, offered: DataFrame) -> None:
-        draft.append(table, absent_rows(table, offered, draft.read(table), draft.last_id(table)))
+    def add(table: Table, pairs: DataFrame) -> None:
+        offered = save_scratch(pairs.select(*table.bucket_by).distinct())
+        add_absent(draft, table, offered.rows, offered.count)
 
     last_mesh_ids = _last_of(loaded.where("mesh_ids IS NOT NULL"), _TURN, "mesh_ids")
-    concurrently(
+    reported, *_ = concurrently(
         store.spark,
+        lambda: reports.write("writes", writes.rows.select(*_TURN)),
         lambda: add(SYNONYMS, resolve_terms(synonym_rows(loaded), written)),
         lambda: add(XREFS, resolve_terms(xref_rows(last_mesh_ids), written)),
-        lambda: add(EDGES, _edges(loaded, resolve_terms(writes, written), first_terms)),
+        lambda: add(EDGES, _edges(loaded, resolve_terms(writes.rows, written), first_terms)),
     )
     if counters.count:
         draft.notes[_LAST_DELIVERY] = counters.figures["last"]
     draft.publish()
-    return writes.select(*_TURN)
+    return reported.rows

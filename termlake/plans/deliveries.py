@@ -1,7 +1,7 @@
 """Jobs for typed deliveries and run messages: release them, and merge them into a store table by table."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from termlake.operators.changes import latest_records
 from termlake.operators.cleaning import clean, is_valid, parent_rows, synonym_rows, xref_rows
 from termlake.operators.conflicts import judge_deliveries
-from termlake.operators.merge import absent_rows, resolve_edges, resolve_terms, upserted_terms
+from termlake.operators.merge import resolve_edges, resolve_terms
 from termlake.operators.skew import lookup
+from termlake.plans.merging import add_absent, terms_to_write
 from termlake.schema import EDGES, SYNONYMS, TERMS, XREFS, Table
 from termlake.sources.outputs import Outputs
 from termlake.sources.store import Store
@@ -42,8 +43,8 @@ def upsert_terms(store: Store, records: DataFrame, run_time: datetime) -> Merge:
     """Publish a version of the terms in which each delivered term has its latest record's content."""
     draft = store.draft()
     latest = save_scratch(latest_records(records))
-    rows = upserted_terms(latest.rows, draft.read_matching(TERMS, "term_id", latest), draft.last_id(TERMS), run_time)
-    written = draft.upsert(TERMS, rows, inserted="count_if(outcome = 'inserted')")
+    rows = terms_to_write(draft, latest.rows, latest.count, run_time)
+    written = draft.upsert(TERMS, rows, latest.count, inserted="count_if(outcome = 'inserted')")
     latest.discard()
     counts = {"inserted": written.figures["inserted"], "updated": written.count - written.figures["inserted"]}
     return Merge(with_outcomes(draft.publish().read(TERMS), written.rows), counts)
@@ -58,9 +59,7 @@ def add_children(store: Store, table: Table, records: DataFrame, terms: DataFram
     last_id = draft.last_id(table)
     pairs_of, resolve = _CHILD_SOURCES[table]
     delivered = save_scratch(pairs_of(clean(records)).distinct())
-    offered = resolve(delivered.rows, terms)
-    stored = draft.read_matching(table, table.owner, replace(delivered, rows=offered))
-    added = draft.append(table, absent_rows(table, offered, stored, last_id))
+    added = add_absent(draft, table, resolve(delivered.rows, terms), delivered.count)
     delivered.discard()
     rows = draft.publish().read(table).withColumn("added", F.col("id") > last_id)
     return Merge(rows, {"added": added.count, "skipped": delivered.count - added.count})

@@ -14,7 +14,7 @@ cannot leave a term's new hash behind without its edges, which would hide them f
 Runs may overlap, and each changes only its own row of the log. If another run changes the catalogue first,
 steps 2 to 5 start again from what that one published, so the result is that of one run after the other.
 
-A run that writes few terms into a large catalogue merges them without shuffling the stored tables.
+The entries are brought to the buckets of the stored tables, so what a run shuffles follows the size of its crawl.
 """
 
 import logging
@@ -30,14 +30,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlake.functions.literals import literal_rows, utc_now
-from termlake.operators.changes import with_verdicts
 from termlake.operators.cleaning import normalize, rejected_entries, synonym_rows, xref_rows
 from termlake.operators.feed import FEED_ORDER, Feeds
 from termlake.operators.integrity import terms_pointed_to
-from termlake.operators.merge import absent_rows, latest_per_term, resolve_edges, resolve_terms, upserted_terms
+from termlake.operators.merge import latest_per_term, resolve_edges, resolve_terms
 from termlake.operators.parents import chosen_links, follow_links, settle_documents
 from termlake.operators.rules import key_repeats
 from termlake.operators.skew import lookup
+from termlake.plans.merging import add_absent, terms_to_write, without_unchanged
 from termlake.schema import (
     CATALOG_TABLES,
     CHILD_TABLES,
@@ -54,7 +54,7 @@ from termlake.schema import (
 from termlake.sources.outputs import Outputs
 from termlake.sources.store import ConcurrentWriteError, Draft, Snapshot, Store
 from termlake.sources.tables import Tables
-from termlake.workspace import Saved, Scratch, concurrently, save_scratch
+from termlake.workspace import Saved, Scratch, concurrently, save_scratch, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +64,16 @@ DEFAULT_LIMIT = 100
 # A run gives up when other writers have got ahead of it this often.
 MAX_ATTEMPTS = 5
 
+# A full load writes the whole table of terms anew if it has entries for at least this share of them.
+REWRITING_SHARE = 0.5
+
+# How many terms, synonyms and cross-references some entries can bring at most.
+_YIELD = {
+    TERMS.name: "count_if(valid)",
+    SYNONYMS.name: "coalesce(sum(array_size(synonyms)), 0)",
+    XREFS.name: "coalesce(sum(array_size(mesh_ids)), 0)",
+}
+
 
 class BrokenRulesError(Exception):
     """What a load wrote must not be published."""
@@ -89,12 +99,13 @@ class Run:
 class LoadResult:
     """A closed run, the version that closed it, and the rows that it published, none if it failed.
 
-    The written terms have a further column, their ``outcome``.
+    The written terms have a further column, their ``outcome``. ``reports`` is the folder of the run's reports.
     """
 
     run: Run
     published: Snapshot
     written: dict[Table, DataFrame]
+    reports: Outputs
 
     @property
     def outcomes(self) -> DataFrame:
@@ -163,6 +174,18 @@ def load(
         before_write: called with each catalogue table before it is written. Raising stops the run.
     """
     _check_options(mode, limit)
+    writer = partial(Load, landing=landing, limit=limit if mode == "test" else 0)
+    return run_logged(store, mode, writer, run_time, before_write)
+
+
+def run_logged(
+    store: Store,
+    mode: str,
+    writer: Callable[..., "Load"],
+    run_time: datetime | None = None,
+    before_write: Callable[[Table], None] = lambda table: None,
+) -> LoadResult:
+    """Open a run, let a ``Load`` that ``writer`` makes fill a draft, and publish that together with the closed run."""
     clock = time.monotonic()
 
     def close(changes: Draft | None, written: dict[Table, DataFrame], error_message: str | None = None) -> LoadResult:
@@ -170,141 +193,148 @@ def load(
         run.completed_at = run.started_at + timedelta(seconds=time.monotonic() - clock)
         published, row = _close_run(store, run, changes)
         log.log(logging.INFO if changes else logging.ERROR, "%s", run)
-        return LoadResult(run, published, {RUNS: row, **written})
+        return LoadResult(run, published, {RUNS: row, **written}, reports)
 
     def fail(error_message: str) -> LoadResult:
         nothing = {table: store.at(0).read(table) for table in STORED_TABLES}
         return close(None, nothing | {TERMS: nothing[TERMS].withColumn("outcome", F.lit(""))}, error_message)
 
-    def attempt(number: int) -> LoadResult:
+    def attempt() -> LoadResult:
         def before_each_table(table: Table) -> None:
             before_write(table)
             draft.require_unchanged(store.current(), CATALOG_TABLES)
 
-        draft, folder = store.draft(), f"runs/{run.execution_id}" + f"/attempt-{number}" * (number > 1)
-        reports = Outputs(store.spark, f"run {run.execution_id}", store.folder / folder)
+        draft = store.draft()
         try:
-            written = _Load(draft, run, reports, before_each_table).write(landing, limit if mode == "test" else 0)
+            with scratch_scope():
+                written = writer(draft, run, reports, before_each_table).write()
         except BrokenRulesError as error:
             draft.require_unchanged(store.current(), CATALOG_TABLES)
             return fail(str(error))
         return close(draft, written)
 
     run = _open_run(store, run_time or utc_now(), mode)
+    reports = first_reports = Outputs(store.spark, f"run {run.execution_id}", store.folder / f"runs/{run.execution_id}")
     try:
-        for number in range(1, MAX_ATTEMPTS):
+        for number in range(2, MAX_ATTEMPTS + 1):
             with suppress(ConcurrentWriteError):
-                return attempt(number)
+                return attempt()
             log.warning("run %d starts again, because another writer has changed the catalogue", run.execution_id)
-        return attempt(MAX_ATTEMPTS)
+            reports = Outputs(store.spark, reports.job, first_reports / f"attempt-{number}")
+        return attempt()
     except BaseException as error:
         fail("".join(format_exception_only(error)).strip())
         raise
 
 
-class _Load:
-    """The writes of one run into its draft."""
+@dataclass
+class Load:
+    """The writes of one run into its draft. A positive ``limit`` takes only so many entries of each feed."""
 
-    def __init__(self, draft: Draft, run: Run, reports: Outputs, before_write: Callable[[Table], None]):
-        self.draft = draft
-        self.run = run
-        self.reports = reports
-        self.before_write = before_write
+    draft: Draft
+    run: Run
+    reports: Outputs
+    before_write: Callable[[Table], None]
+    landing: Tables
+    limit: int = 0
+    audit: Saved | None = None
 
-    def write(self, landing: Tables, limit: int) -> dict[Table, DataFrame]:
+    def write(self) -> dict[Table, DataFrame]:
         """Write and check all four tables, count into the run, and return the written rows."""
-        spark = self.draft.spark
+        return self._merge(self._accept(self._read_entries()))
+
+    def _read_entries(self) -> Scratch:
+        """Write down all entries that the run takes, valid or not."""
         # Each page that is read has an entry, so a limit on the entries is one on the pages too.
-        pages = landing.feed_pages.where(F.col("page_no") < limit) if limit else landing.feed_pages
-        entries = self._read_entries(Feeds(pages), limit)
-        accepted = entries.rows.where("valid")
-        terms, parents, _ = concurrently(
-            spark,
-            lambda: self._write_terms(entries),
-            lambda: self._read_parents(accepted, landing.parent_docs),
-            lambda: self.reports.write("rejected_entries", rejected_entries(entries.rows)),
+        pages = self.landing.feed_pages
+        feeds = Feeds(pages.where(F.col("page_no") < self.limit) if self.limit else pages)
+        entries, self.audit = concurrently(
+            self.draft.spark,
+            partial(save_scratch, normalize(feeds.entries(self.limit)), **_YIELD),
+            partial(self._audit, feeds),
         )
+        self.run.terms_fetched = entries.count
+        return entries
+
+    def _audit(self, feeds: Feeds) -> Saved:
+        """Report how far each feed was read."""
+        short = f"NOT complete AND entries_read < {self.limit}" if self.limit else "NOT complete"
+        audit = self.reports.write("feed_audit", feeds.audit(), cut_short=f"count_if({short})")
+        if audit.figures["cut_short"]:
+            log.warning("%d of %d feeds are cut short", audit.figures["cut_short"], audit.count)
+        return audit
+
+    def _accept(self, entries: Saved) -> Saved:
+        """Report the invalid entries, and return those to load."""
+
+        def to_load() -> Saved:
+            valid = Saved(entries.rows.where("valid"), entries.figures[TERMS.name], entries.figures)
+            if self.run.execution_mode != "incremental":
+                return valid
+            return save_scratch(without_unchanged(self.draft, valid.rows, valid.count), **_YIELD)
+
+        report = partial(self.reports.write, "rejected_entries", rejected_entries(entries.rows))
+        accepted, _ = concurrently(self.draft.spark, to_load, report)
+        self.run.terms_skipped = entries.count - accepted.count
+        return accepted
+
+    def _merge(self, accepted: Saved) -> dict[Table, DataFrame]:
+        spark = self.draft.spark
+        terms, parents = concurrently(spark, lambda: self._write_terms(accepted), lambda: self._read_parents(accepted))
         self.run.terms_inserted = terms.figures["inserted"]
-        self.run.terms_updated = entries.figures["accepted"] - terms.figures["inserted"]
+        self.run.terms_updated = accepted.count - terms.figures["inserted"]
+
+        def write_own(table: Table, pairs: DataFrame) -> Saved:
+            return self._write_children(table, resolve_terms(pairs, terms.rows), accepted.figures[table.name])
 
-        last_mesh_ids = latest_per_term(accepted.where("mesh_ids IS NOT NULL"), FEED_ORDER, ["mesh_ids"])
+        last_mesh_ids = latest_per_term(accepted.rows.where("mesh_ids IS NOT NULL"), FEED_ORDER, ["mesh_ids"])
         linked_terms = self.draft.read_matching(TERMS, "iri", parents, "child_iri", "parent_iri")
         *children, term_repeats = concurrently(
             spark,
-            lambda: self._write_children(SYNONYMS, resolve_terms(synonym_rows(accepted), terms.rows), terms, "id"),
+            lambda: write_own(SYNONYMS, synonym_rows(accepted.rows)),
             lambda: self._write_edges(resolve_edges(parents.rows, linked_terms)),
-            lambda: self._write_children(XREFS, resolve_terms(xref_rows(last_mesh_ids), terms.rows), terms, "id"),
-            lambda: _repeated_keys({TERMS: self._terms_to_check(terms)}),
+            lambda: write_own(XREFS, xref_rows(last_mesh_ids)),
+            lambda: repeated_keys({TERMS: self._terms_to_check(terms)}),
         )
         written = {TERMS: terms, **dict(zip(CHILD_TABLES, children))}
         self._check(written, linked_terms, term_repeats)
-        entries.discard()
-        parents.discard()
         return {table: saved.rows for table, saved in written.items()}
 
-    def _read_entries(self, feeds: Feeds, limit: int) -> Scratch:
-        """Write down the entries to load and those to report as invalid."""
-        normalized = normalize(feeds.entries(limit))
-        if self.run.execution_mode == "incremental":
-            judged = with_verdicts(normalized, self.draft.read(TERMS))
-            normalized = judged.where("NOT valid OR verdict <> 'unchanged'").select(*normalized.columns)
-        entries, fetched = concurrently(
-            self.draft.spark,
-            partial(save_scratch, normalized, accepted="count_if(valid)"),
-            partial(self._audit, feeds, limit),
-        )
-        self.run.terms_fetched = fetched
-        self.run.terms_skipped = fetched - entries.figures["accepted"]
-        return entries
-
-    def _audit(self, feeds: Feeds, limit: int) -> int:
-        """Report how far each feed was read, and return the number of entries taken."""
-        taken = f"least(entries_read, {limit})" if limit else "entries_read"
-        cut_short = f"count_if(NOT complete AND entries_read < {limit})" if limit else "count_if(NOT complete)"
-        audit = self.reports.write(
-            "feed_audit", feeds.audit(), fetched=f"coalesce(sum({taken}), 0)", cut_short=cut_short
-        )
-        if audit.figures["cut_short"]:
-            log.warning("%d of %d feeds are cut short", audit.figures["cut_short"], audit.count)
-        return audit.figures["fetched"]
-
-    def _read_parents(self, accepted: DataFrame, requests: DataFrame) -> Scratch:
+    def _read_parents(self, accepted: Saved) -> Scratch:
         """Write down the pairs of child and parent IRI. A load that needs few documents parses no others."""
+        requests = self.landing.parent_docs
         if self.run.execution_mode != "full":
-            requests = lookup(requests, accepted.select("url").distinct(), "url", "left_semi")
-        pairs = follow_links(chosen_links(accepted), settle_documents(requests))
+            requests = lookup(requests, accepted.rows.select("url").distinct(), "url", "left_semi")
+        pairs = follow_links(chosen_links(accepted.rows), settle_documents(requests))
         return save_scratch(pairs.select("child_iri", "parent_iri"))
 
-    def _write_terms(self, entries: Saved) -> Saved:
+    def _write_terms(self, accepted: Saved) -> Saved:
         self.before_write(TERMS)
-        latest = latest_per_term(entries.rows.where("valid"), FEED_ORDER, TERM_CONTENT)
-        stored = self.draft.read_matching(TERMS, "term_id", entries)
-        rows = upserted_terms(latest, stored, self.draft.last_id(TERMS), self.run.started_at)
-        figures = {"inserted": "count_if(outcome = 'inserted')", **_row_rules(TERMS)}
-        if self.run.execution_mode != "full":
-            return self.draft.upsert(TERMS, rows, **figures)
+        latest = latest_per_term(accepted.rows, FEED_ORDER, TERM_CONTENT)
+        rows, stored = terms_to_write(self.draft, latest, accepted.count, self.run.started_at), self.draft.size(TERMS)
+        figures = {"inserted": "count_if(outcome = 'inserted')", **row_rules(TERMS)}
+        if self.run.execution_mode != "full" or accepted.count < REWRITING_SHARE * stored:
+            return self.draft.upsert(TERMS, rows, accepted.count, **figures)
         # A patch of nearly all terms would make every later read a join, so the whole table is written.
         kept = self.draft.read(TERMS).join(latest, "term_id", "left_anti").withColumn("outcome", F.lit("kept"))
-        table = self.draft.replace(TERMS, rows.unionByName(kept), written="count_if(outcome <> 'kept')", **figures)
+        figures["written"] = "count_if(outcome <> 'kept')"
+        table = self.draft.replace(TERMS, rows.unionByName(kept), stored + accepted.count, **figures)
         return Saved(table.rows.where("outcome <> 'kept'"), table.figures["written"], table.figures)
 
     def _write_edges(self, offered: DataFrame) -> Saved:
-        # An edge's child is found by its IRI, and so need not be among the written terms.
+        # Until the run is checked, several terms may share an IRI, so only counting tells how many edges there are.
         edges = save_scratch(offered)
-        added = self._write_children(EDGES, edges.rows, edges, "child_id")
-        edges.discard()
-        return added
+        return self._write_children(EDGES, edges.rows, edges.count)
 
-    def _write_children(self, table: Table, offered: DataFrame, owners: Saved, owner_column: str) -> Saved:
+    def _write_children(self, table: Table, offered: DataFrame, at_most: int) -> Saved:
         self.before_write(table)
-        stored = self.draft.read_matching(table, table.owner, owners, owner_column)
-        rows = absent_rows(table, offered, stored, self.draft.last_id(table))
-        return self.draft.append(table, rows, **_row_rules(table))
+        return add_absent(self.draft, table, offered, at_most, **row_rules(table))
 
     def _terms_to_check(self, written: Saved) -> DataFrame:
         """A full load vouches for the keys of all terms, any other for the terms that hold an IRI it wrote."""
-        if self.run.execution_mode == "full":
-            return self.draft.read(TERMS)
+        return self.draft.read(TERMS) if self.run.execution_mode == "full" else self._holders_of_iris(written)
+
+    def _holders_of_iris(self, written: Saved) -> DataFrame:
         iris = written.rows.select("iri").distinct()
         return lookup(self.draft.read_matching(TERMS, "iri", written), iris, "iri", "left_semi")
 
@@ -314,23 +344,23 @@ class _Load:
         known = linked_terms.select("id").union(written[TERMS].rows.select("id"))
         child_repeats, dangling = concurrently(
             self.draft.spark,
-            lambda: _repeated_keys(added),
+            lambda: repeated_keys(added),
             lambda: terms_pointed_to(added).join(known, "id", "left_anti").count(),
         )
         findings = {**term_repeats, **child_repeats, "links_to_missing_terms": dangling}
         for table, saved in written.items():
-            findings |= {f"{table.name}.{rule}": saved.figures[rule] for rule in _row_rules(table)}
+            findings |= {f"{table.name}.{rule}": saved.figures[rule] for rule in row_rules(table)}
         if any(findings.values()):
             raise BrokenRulesError("; ".join(f"{rule}: {count}" for rule, count in findings.items() if count))
 
 
-def _repeated_keys(tables: dict[Table, DataFrame]) -> dict[str, int]:
+def repeated_keys(tables: dict[Table, DataFrame]) -> dict[str, int]:
     """For each unique key of the tables, by the name of its rule, how many values repeat."""
     keys = key_repeats(tables).collect()
     return {f"{key.table_name}.{key.key_columns}_not_unique": key.repeated_keys for key in keys}
 
 
-def _row_rules(table: Table) -> dict[str, str]:
+def row_rules(table: Table) -> dict[str, str]:
     """Aggregates that count, during a write, the rows with a missing or overlong value."""
     # An overlong id that is already stored does not keep its term from being updated.
     is_new = "outcome = 'inserted'" if table is TERMS else "true"

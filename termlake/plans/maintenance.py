@@ -1,62 +1,80 @@
-"""Jobs that take rows out of a catalogue, which loads never do, and a report on what has changed in a store.
+"""Jobs that take rows out of a catalogue, which loads never do, and reports on what has changed in a store.
 
-Each job reads a catalogue and publishes the remainder through a draft. To work in place, pass
-``draft.catalog()`` as the catalogue; earlier versions of the store stay readable.
+Each job deletes from a draft and publishes it. It writes only the buckets that lose a row, and earlier versions of
+the store stay readable.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlake.functions.reshape import stack
 from termlake.operators.changes import catalog_differences, stale_rows
-from termlake.operators.integrity import cascade, orphans, terms_pointed_to
-from termlake.schema import CATALOG_TABLES, CHILD_TABLES, TERMS, Catalog, Table
+from termlake.operators.integrity import orphans
+from termlake.operators.skew import lookup
+from termlake.schema import CATALOG_TABLES, CHILD_TABLES, EDGES, SYNONYMS, TERM_CONTENT, TERMS, XREFS, Table
 from termlake.sources.store import Draft, Snapshot
-from termlake.workspace import materialize
+from termlake.workspace import Saved, concurrently, materialize, save_scratch
 
 
-def _write_without(draft: Draft, catalog: Catalog, tables: Iterable[Table], removed: DataFrame) -> None:
-    def remainder(table: Table) -> DataFrame:
-        return catalog.by_table()[table].join(removed.where(F.col("table_name") == table.name), "id", "left_anti")
+def dependants(stored: Snapshot, table: Table, doomed: Saved) -> DataFrame:
+    """The rows of a child table that point to one of the ``doomed`` terms, whose public id they are ``caused_by``.
 
-    draft.replace_all({table: remainder(table) for table in tables})
+    An edge between two such terms is listed once, with its child's.
+    """
+    causes, found = doomed.rows.select("id", "term_id"), []
+    for place, column in enumerate(table.term_refs):
+        rows = lookup(stored.read_matching(table, column, doomed, "id"), causes.toDF(column, "caused_by"), column)
+        for earlier in table.term_refs[:place]:
+            rows = lookup(rows, causes.select(F.col("id").alias(earlier)), earlier, "left_anti")
+        found.append(rows)
+    return stack(found)
 
 
-def delete_terms(draft: Draft, catalog: Catalog, condition: Column | str) -> DataFrame:
+def delete_rows(draft: Draft, doomed: Mapping[Table, DataFrame], *reported: str) -> DataFrame:
+    """Delete rows from several tables side by side. Returns their ``table_name``, ``id`` and ``reported`` columns."""
+
+    def delete(table: Table) -> DataFrame:
+        removed = save_scratch(doomed[table].select("id", *table.bucket_by, *reported))
+        draft.delete(table, removed)
+        return removed.rows.select(F.lit(table.name).alias("table_name"), "id", *reported)
+
+    return stack(concurrently(draft.spark, *(partial(delete, table) for table in doomed)))
+
+
+def delete_terms(draft: Draft, condition: Column | str) -> DataFrame:
     """Delete the terms that meet a condition and all rows that point to them. Returns the removed rows."""
-    removed = materialize(cascade(catalog, catalog.terms.where(condition)))
-    _write_without(draft, catalog, CATALOG_TABLES, removed)
-    new_orphans = (
-        terms_pointed_to({table: draft.read(table) for table in CHILD_TABLES})
-        .join(draft.read(TERMS), "id", "left_anti")
-        .join(catalog.terms, "id", "left_semi")
-        .count()
-    )
-    if new_orphans:
-        raise RuntimeError(f"rows still point to {new_orphans} deleted terms; nothing was published")
+    doomed = save_scratch(draft.read(TERMS).where(condition).selectExpr("id", "term_id", "term_id AS caused_by"))
+    hanging = {table: dependants(draft, table, doomed) for table in CHILD_TABLES}
+    removed = delete_rows(draft, {TERMS: doomed.rows, **hanging}, "caused_by")
+    if new_orphans := stack(dependants(draft, table, doomed).select("id") for table in CHILD_TABLES).count():
+        raise RuntimeError(f"{new_orphans} rows still point to deleted terms; nothing was published")
     draft.publish()
+    doomed.discard()
     return removed
 
 
-def prune_stale_children(draft: Draft, catalog: Catalog, records: DataFrame) -> DataFrame:
+def prune_stale_children(draft: Draft, records: DataFrame) -> DataFrame:
     """Delete the child rows that their term's latest record no longer has. Returns the removed rows."""
-    removed = materialize(stale_rows(records, catalog))
-    _write_without(draft, catalog, CHILD_TABLES, removed)
+    of_table = {table: f"table_name = '{table.name}'" for table in CHILD_TABLES}
+    counts = {table.name: f"count_if({test})" for table, test in of_table.items()}
+    stale = save_scratch(stale_rows(records, draft.catalog()), **counts)
+
+    def delete(table: Table) -> None:
+        draft.delete(table, replace(stale, rows=stale.rows.where(of_table[table]), count=stale.figures[table.name]))
+
+    concurrently(draft.spark, *(partial(delete, table) for table in CHILD_TABLES))
     draft.publish()
-    return removed
+    return stale.rows
 
 
-def purge_orphans(draft: Draft, catalog: Catalog) -> DataFrame:
+def purge_orphans(draft: Draft) -> DataFrame:
     """Delete the child rows that point to a missing term. Returns the removed rows."""
-    removed = materialize(
-        stack(
-            orphans(table, catalog.by_table()[table], catalog.terms).select(F.lit(table.name).alias("table_name"), "id")
-            for table in CHILD_TABLES
-        )
-    )
-    _write_without(draft, catalog, CHILD_TABLES, removed)
+    terms = draft.read(TERMS)
+    removed = delete_rows(draft, {table: orphans(table, draft.read(table), terms) for table in CHILD_TABLES})
     draft.publish()
     return removed
 
@@ -64,3 +82,48 @@ def purge_orphans(draft: Draft, catalog: Catalog) -> DataFrame:
 def release_notes(before: Snapshot, after: Snapshot) -> DataFrame:
     """The ``catalog_differences`` between two versions of a store. Terms that were not touched are not shuffled."""
     return catalog_differences(before.catalog(), after.catalog(), materialize(after.terms_touched_since(before)))
+
+
+# What a row of each table says about its term: a text, a parent, and whatever else makes it differ.
+_STATEMENTS = {
+    TERMS: ("iri", "bigint(NULL)", f"sha2(to_json(struct({', '.join(TERM_CONTENT)})), 256)"),
+    SYNONYMS: ("synonym", "bigint(NULL)", "''"),
+    EDGES: ("string(NULL)", "parent_id", "''"),
+    XREFS: ("mesh_id", "bigint(NULL)", "''"),
+}
+
+
+def changed_rows(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Each row that differs between two versions of a store: ``table_name``, ``term_id``, ``item`` and ``action``.
+
+    The item is the term's IRI, the synonym, the parent's public id or the thesaurus id. The action is 'inserted',
+    'updated' or 'deleted'. Orphans have no public id and are left out.
+    """
+    touched = save_scratch(after.terms_touched_since(before))
+
+    def statements(version: Snapshot, table: Table) -> DataFrame:
+        rows = version.read_matching(table, table.owner, touched, "id")
+        item, parent, content = _STATEMENTS[table]
+        return lookup(rows, touched.rows.toDF(table.owner), table.owner, "left_semi").selectExpr(
+            f"'{table.name}' AS table_name",
+            "id",
+            f"({table.owner} AS owner, {item} AS item, {parent} AS parent, {content} AS content) AS statement",
+        )
+
+    old, new = (stack(statements(version, table) for table in CATALOG_TABLES) for version in (before, after))
+    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
+    changes = save_scratch(
+        old.withColumnRenamed("statement", "old")
+        .join(new.withColumnRenamed("statement", "new"), ["table_name", "id"], "full")
+        .where("NOT old <=> new")
+        .selectExpr("table_name", f"{action} AS action", "inline(array(coalesce(new, old)))")
+    )
+    touched.discard()
+    terms = stack(version.read_matching(TERMS, "id", changes, "owner", "parent") for version in (before, after))
+    names = terms.select("id", "term_id").distinct()
+    named = lookup(changes.rows, names.toDF("owner", "term_id"), "owner")
+    # Rows without a parent look up their own term again, so that only an edge to a missing one drops out.
+    named = named.withColumn("parent", F.coalesce("parent", "owner"))
+    return lookup(named, names.toDF("parent", "parent_term_id"), "parent").selectExpr(
+        "table_name", "term_id", f"if(table_name = '{EDGES.name}', parent_term_id, item) AS item", "action"
+    )

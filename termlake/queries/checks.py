@@ -41,8 +41,8 @@ def orphan_xrefs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphans_purge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove, and list, all orphaned rows, so that the catalogue passes its verification."""
-    store = Outputs(spark, "orphans_purge", out_dir).new_store()
-    return maintenance.purge_orphans(store.first_draft(), Tables(spark, data_dir).catalog)
+    draft = Outputs(spark, "orphans_purge", out_dir).new_draft(Tables(spark, data_dir).catalog.by_table())
+    return maintenance.purge_orphans(draft)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,5 +125,5 @@ def xrefs_insert_ignore(spark: SparkSession, data_dir: str, out_dir: str | None
 def stale_children_prune(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove, and list, the synonyms, edges and cross-references that a term's latest record no longer has."""
     data = Tables(spark, data_dir)
-    store = Outputs(spark, "stale_children_prune", out_dir).new_store()
-    return maintenance.prune_stale_children(store.first_draft(), data.catalog, data.records)
+    draft = Outputs(spark, "stale_children_prune", out_dir).new_draft(data.catalog.by_table())
+    return maintenance.prune_stale_children(draft, data.records)

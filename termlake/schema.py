@@ -33,6 +33,7 @@ class Table:
         defaults: values of the columns that a load does not deliver.
         term_refs: columns that hold a ``terms.id``.
         sort_by: the order of rows in a stored file, which lets lookups skip most of it.
+        bucket_by: the unique columns by which deliveries find a row, and by which the stored bulk is therefore dealt.
     """
 
     name: str
@@ -46,6 +47,7 @@ class Table:
     defaults: Mapping[str, str | None] = field(default_factory=dict)
     term_refs: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
 
     @property
     def owner(self) -> str:
@@ -74,6 +76,7 @@ TERMS = Table(
     required=("id", "term_id", "iri", "label", "created_at", "updated_at"),
     max_chars={"term_id": 50, "content_hash": 64},
     sort_by=("term_id",),
+    bucket_by=("term_id",),
 )
 
 SYNONYMS = Table(
@@ -86,6 +89,7 @@ SYNONYMS = Table(
     defaults={"synonym_type": None},
     term_refs=("term_id",),
     sort_by=("term_id",),
+    bucket_by=("term_id", "synonym"),
 )
 
 EDGES = Table(
@@ -98,6 +102,7 @@ EDGES = Table(
     defaults={"relationship_type": "is_a"},
     term_refs=("child_id", "parent_id"),
     sort_by=("child_id",),
+    bucket_by=("child_id", "parent_id"),
 )
 
 XREFS = Table(
@@ -110,6 +115,7 @@ XREFS = Table(
     defaults={"source_db": "MSH"},
     term_refs=("term_id",),
     sort_by=("term_id",),
+    bucket_by=("term_id", "mesh_id"),
 )
 
 RUNS = Table(

@@ -17,16 +17,20 @@ SKEW_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
-RECOMMENDED_SETTINGS = {
-    **SKEW_SETTINGS,
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # The monitoring streams keep their state for good, which is more than executor memory should hold.
+STATE_SETTINGS = {
+    # Streams keep more state than executor memory should hold, and only this store has timers.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     # A batch then saves only what it changed in that state, instead of a snapshot of it.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+RECOMMENDED_SETTINGS = {
+    **SKEW_SETTINGS,
+    **STATE_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression costs more than a small job does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load or a micro-batch generates more classes than the default cache of 100 holds.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termlake.schema import Table
 from termlake.sources.files import Folder
-from termlake.sources.store import Store
+from termlake.sources.store import Draft, Store
 from termlake.workspace import Saved, save, shared_folder
 
 log = logging.getLogger(__name__)
@@ -38,3 +38,9 @@ class Outputs(Folder):
     def new_store(self, tables: Mapping[Table, DataFrame] | None = None, name: str = "store") -> Store:
         """A store of the job's own, empty or with a copy of the given tables."""
         return Store.create(self.spark, self / name, tables) if tables else Store(self.spark, self / name)
+
+    def new_draft(self, tables: Mapping[Table, DataFrame]) -> Draft:
+        """The unpublished first version of a store of the job's own, with a copy of the given tables."""
+        draft = self.new_store().first_draft()
+        draft.replace_all(tables)
+        return draft

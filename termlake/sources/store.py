@@ -6,11 +6,12 @@
 Writers add data folders and then create the next version file. Until that file exists, readers see
 nothing of the change, so a job may die at any point and simply be started again.
 
-A small change to a large table writes only the changed rows, as a further folder. When a table has
-collected too many, the small ones are merged. The large part is rewritten only once the changes
-outweigh it. Its files each hold a range of the keys, so that a lookup of a few keys skips most of them.
+The bulk of a large table lies in ``buckets``. New and changed rows are written as a further folder, and a deletion
+writes only the buckets and folders that lose a row. When a table has collected too many folders, the small ones
+are merged. The bulk is written anew only once the changes are large beside it.
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from copy import deepcopy
 from functools import partial, reduce
@@ -21,14 +22,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlake.functions.literals import literal_rows
+from termlake.functions.reshape import stack
+from termlake.operators import narrowing
+from termlake.operators.merge import with_stored
 from termlake.schema import CATALOG_TABLES, STORED_TABLES, TERMS, Catalog, Table
+from termlake.sources.buckets import BUCKET, ROWS_PER_BUCKET, Bucketing, bucket_count
 from termlake.sources.files import Folder
-from termlake.workspace import MAX_BROADCAST_ROWS, Saved, concurrently, save
+from termlake.workspace import MAX_BROADCAST_ROWS, Saved, Saver, concurrently, materialize, save
 
 MAX_FOLDERS = 16
 MIN_ROWS_WORTH_REWRITING = 1_000_000
 SMALL_BATCH_SHARE = 0.1
 
+# Later folders are merged into a table's buckets when they hold this share of its rows.
+MAX_UNBUCKETED_SHARE = 0.2
+
+# A batch with more keys per bucket than this is all but certain to need every one.
+MAX_PRUNING_KEYS = 4
+
+# A batch of so many times a table's rows needs more tasks than that has buckets, and dwarfs the cost of moving it.
+MAX_ALIGNED_GROWTH = 4
+
 # Up to this many keys are fetched and handed to the Parquet reader as a filter.
 MAX_PUSHED_KEYS = 200
 
@@ -65,32 +79,62 @@ class Snapshot:
         """The highest id that a catalogue table has ever held or that another row has ever pointed to."""
         return self._content["last_ids"].get(table.name, 0)
 
+    def size(self, table: Table) -> int:
+        """The rows in a table's files, including any that a later one has replaced."""
+        return _row_count(self._parts(table))
+
     def read(self, table: Table) -> DataFrame:
         """A table's rows. One that was never written is empty."""
         return self._combine(table, self._parts(table))
 
+    def look_up(self, table: Table, batch: DataFrame, at_most: int, *columns: str) -> DataFrame:
+        """``with_stored`` for a batch of ``at_most`` so many rows, no two of which share the table's ``bucket_by``.
+
+        The batch goes to the table's buckets. Those are never shuffled, and are read only if it has a key for them.
+        """
+        key, parts, bucketing = table.bucket_by, self._parts(table), self._bucketing(table)
+
+        def narrowed(rows: DataFrame, their_parts: list[dict]) -> DataFrame:
+            few = self._is_small(at_most, their_parts) and at_most <= MAX_BROADCAST_ROWS
+            return narrowing.by_broadcast(rows, F.xxhash64(*key), batch.select(F.xxhash64(*key))) if few else rows
+
+        if not bucketing or at_most > MAX_ALIGNED_GROWTH * parts[0]["rows"]:
+            return with_stored(batch, narrowed(self.read(table), parts), key, *columns)
+        bulk = self._bulk_near(table, batch, at_most)
+        if len(parts) == 1:
+            return with_stored(bucketing.align(batch), bulk, key, *columns)
+        later = narrowed(self._numbered(table, parts[1:]), parts[1:])
+        newer = later.groupBy(*key).agg(F.max_by(F.struct(*columns), "part_no").alias("newer"))
+        found = with_stored(bucketing.align(batch.join(newer, list(key), "left")), bulk, key, *columns)
+        return found.withColumn("stored", F.coalesce("newer", "stored")).drop("newer")
+
     def read_matching(self, table: Table, column: str, batch: Saved, *batch_columns: str) -> DataFrame:
         """At least those rows of a table whose ``column`` can join a batch, by default on its column of that name.
 
-        For a batch that is small, and far smaller than the table, the other rows are dropped as they
-        are read and never shuffled; for a tiny one, most are not even read. Otherwise this is the whole table.
+        For a batch that is far smaller than the table, the other rows are dropped as they are read and never
+        shuffled; for a tiny one, most are not even read. Otherwise this is the whole table.
         """
         rows, wanted = self.read(table), batch_columns or [column]
-        if batch.count * len(wanted) > min(MAX_BROADCAST_ROWS, _row_count(self._parts(table)) * SMALL_BATCH_SHARE):
+        key_count = batch.count * len(wanted)
+        if not self._is_small(key_count, self._parts(table)):
             return rows
-        if batch.count * len(wanted) <= MAX_PUSHED_KEYS:
+        if key_count <= MAX_PUSHED_KEYS:
             keys = batch.rows.select(*wanted).collect() if batch.count else []
-            return rows.where(F.col(column).isin({key for row in keys for key in row} - {None}))
-        hashes = batch.rows.select(F.explode(F.array(*map(F.xxhash64, wanted))).alias("wanted_hash"))
-        return rows.join(F.broadcast(hashes), F.xxhash64(column) == F.col("wanted_hash"), "left_semi")
+            return rows.where(narrowing.is_among(column, (key for row in keys for key in row)))
+        if key_count <= MAX_BROADCAST_ROWS:
+            hashes = batch.rows.select(F.explode(F.array(*map(F.xxhash64, wanted))))
+            return narrowing.by_broadcast(rows, F.xxhash64(column), hashes)
+        keys = narrowing.save_keys(batch.rows, *wanted)
+        matching = materialize(narrowing.by_runtime_filter(rows, column, keys), self.spark)
+        keys.discard()
+        return matching
 
     def terms_touched_since(self, other: "Snapshot") -> DataFrame:
         """At least the ``id`` of every term whose own row or child rows differ between the two versions."""
 
         def touched(table: Table) -> DataFrame:
-            own, others = self._parts(table), other._parts(table)
-            unshared = [part for part in own + others if (part in own) != (part in others)]
-            return self._scan(table, unshared).select(F.col(table.owner).alias("id"))
+            unshared = set(self._paths(self._parts(table))) ^ set(self._paths(other._parts(table)))
+            return self._read_paths(table, unshared).select(F.col(table.owner).alias("id"))
 
         return reduce(DataFrame.union, map(touched, CATALOG_TABLES)).distinct()
 
@@ -98,12 +142,41 @@ class Snapshot:
         return Catalog(*map(self.read, CATALOG_TABLES))
 
     def _parts(self, table: Table) -> list[dict]:
+        """Each has a ``folder``, except that the first may instead have ``buckets`` that lie in several ``folders``."""
         return self._content["tables"].get(table.name, [])
 
-    def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
-        if not parts:
+    @staticmethod
+    def _is_small(key_count: int, parts: list[dict]) -> bool:
+        return key_count <= _row_count(parts) * SMALL_BATCH_SHARE
+
+    def _bucketing(self, table: Table) -> Bucketing | None:
+        parts = self._parts(table)
+        return Bucketing(table, parts[0]["buckets"]) if parts and parts[0].get("folders") else None
+
+    def _bucket_paths(self, part: dict) -> dict[int, str]:
+        return {n: self._folder / f"{folder}/{BUCKET}={n}" for folder, held in part["folders"].items() for n in held}
+
+    def _bulk_near(self, table: Table, batch: DataFrame, at_most: int) -> DataFrame:
+        """At least those of a table's buckets that the rows of a batch belong to."""
+        bucketing = self._bucketing(table)
+        prunes = at_most <= MAX_PRUNING_KEYS * (bucketing.count - 1) and set(table.bucket_by) <= set(batch.columns)
+        return bucketing.read(self.spark, self._bucket_paths(self._parts(table)[0]), batch if prunes else None)
+
+    def _paths(self, parts: list[dict]) -> Iterable[str]:
+        for part in parts:
+            yield from self._bucket_paths(part).values() if "buckets" in part else [self._folder / part["folder"]]
+
+    def _read_paths(self, table: Table, paths: Collection[str]) -> DataFrame:
+        if not paths:
             return literal_rows(self.spark, [], table.ddl).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*(self._folder / part["folder"] for part in parts))
+        return self.spark.read.schema(table.ddl).parquet(*paths)
+
+    def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
+        return self._read_paths(table, list(self._paths(parts)))
+
+    def _numbered(self, table: Table, parts: list[dict], first: int = 0) -> DataFrame:
+        numbered = (self._scan(table, [part]).withColumn("part_no", F.lit(n)) for n, part in enumerate(parts, first))
+        return reduce(DataFrame.union, numbered)
 
     def _combine(self, table: Table, parts: list[dict]) -> DataFrame:
         """The rows of several folders, where a patch replaces earlier rows with the same key."""
@@ -117,41 +190,83 @@ class Snapshot:
     def _newest(self, table: Table, parts: list[dict]) -> DataFrame:
         if len(parts) == 1:
             return self._scan(table, parts)
-        numbered = (self._scan(table, [part]).withColumn("part_no", F.lit(n)) for n, part in enumerate(parts))
         # A folder holds each key once. So columns can be picked one by one, and unused ones are never read.
         newest = (F.max_by(name, "part_no").alias(name) for name in table.columns if name not in table.key)
-        rows = reduce(DataFrame.union, numbered)
-        return rows.groupBy(*table.key).agg(F.max("part_no"), *newest).select(*table.columns)
+        return self._numbered(table, parts).groupBy(*table.key).agg(F.max("part_no"), *newest).select(*table.columns)
 
 
 class Draft(Snapshot):
     """The next version of a store while it is being written. It reads its own changes.
 
     Different tables may be written from different threads. The writing methods return the rows as
-    written, including any columns beyond the table's, and take ``figures`` as ``save`` does.
+    written, including any columns beyond the table's, and take ``figures`` as ``save`` does. They are told that
+    there are ``at_most`` so many rows, in order to choose the number of buckets.
+
+    Attributes:
+        rows_written: how many rows this draft has put into files, by the name of their table.
     """
 
     def __init__(self, base: Snapshot):
         super().__init__(base._folder, base.version + 1, deepcopy(base._content))
+        self.rows_written = Counter()
         self._base = base
         self._lock = Lock()
 
     def create_if_absent(self, table: Table) -> None:
         self._content["tables"].setdefault(table.name, [])
 
-    def replace(self, table: Table, rows: DataFrame, **figures: str) -> Saved:
-        """Make these rows the whole table."""
-        part, saved = self._write(table, rows, figures, patch=False, bulk=True)
+    def replace(self, table: Table, rows: DataFrame, at_most: int | None = None, **figures: str) -> Saved:
+        """Make these rows the whole table. If need be, they are counted first."""
+        if table.bucket_by and at_most is None:
+            at_most = rows.count()
+        return self.replace_with(self._bulk_saver(table, at_most), table, rows, **figures)
+
+    def replace_with(self, saver: Saver, table: Table, rows: DataFrame, **figures: str) -> Saved:
+        """``replace``, in a layout of the caller's choice."""
+        part, saved = self._write(saver, table, rows, figures)
         self._content["tables"][table.name] = [part]
         return saved
 
-    def append(self, table: Table, rows: DataFrame, **figures: str) -> Saved:
+    def append(self, table: Table, rows: DataFrame, at_most: int | None = None, **figures: str) -> Saved:
         """Add rows whose keys the table does not hold yet."""
-        return self._extend(table, rows, figures, patch=False)
+        return self._extend(table, rows, at_most, figures, patch=False)
 
-    def upsert(self, table: Table, rows: DataFrame, **figures: str) -> Saved:
-        """Add rows, one per key, in place of any stored rows with the same keys."""
-        return self._extend(table, rows, figures, patch=True)
+    def upsert(self, table: Table, rows: DataFrame, at_most: int | None = None, **figures: str) -> Saved:
+        """Add rows, one per key, in place of any stored rows with the same keys, whose ``bucket_by`` they keep."""
+        return self._extend(table, rows, at_most, figures, patch=True)
+
+    def delete(self, table: Table, doomed: Saved) -> None:
+        """Remove the rows with the keys of ``doomed``. Every bucket and folder without one keeps its files.
+
+        If ``doomed`` also has the table's ``bucket_by``, the other buckets are not even read.
+        """
+        key, parts, bucketing = list(table.key), self._parts(table), self._bucketing(table)
+        if not (doomed.count and _row_count(parts)):
+            return
+        keys = doomed.rows.select(*key)
+        keys = F.broadcast(keys) if doomed.count <= MAX_BROADCAST_ROWS else keys
+        in_first = self._bulk_near(table, doomed.rows, doomed.count) if bucketing else self._scan(table, parts[:1])
+        places = [in_first.selectExpr(*key, "0 AS part_no", BUCKET if bucketing else f"int(NULL) AS {BUCKET}")]
+        if len(parts) > 1:
+            places.append(self._numbered(table, parts[1:], 1).select(*key, "part_no"))
+        losses = stack(places).join(keys, key, "left_semi").groupBy("part_no", BUCKET).count().collect()
+
+        def remainder(rows: DataFrame) -> DataFrame:
+            return rows.join(keys, key, "left_anti").select(*table.columns)
+
+        def rewrite(number: int) -> None:
+            old, lost = parts[number], {bucket: count for part_no, bucket, count in losses if part_no == number}
+            if "buckets" not in old:
+                rows = remainder(self._scan(table, [old]))
+                parts[number], _ = self._write(partial(_save_sorted, table), table, rows, {}, old["patch"])
+                return
+            rows = remainder(self._read_paths(table, list(map(self._bucket_paths(old).get, lost))))
+            new, _ = self._write(bucketing.write, table, rows, {})
+            stay = {folder: [n for n in held if n not in lost] for folder, held in old["folders"].items()}
+            folders = {folder: held for folder, held in stay.items() if held} | new["folders"]
+            parts[number] = old | {"folders": folders, "rows": old["rows"] - sum(lost.values())}
+
+        concurrently(self.spark, *(partial(rewrite, number) for number in {loss.part_no for loss in losses}))
 
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
         concurrently(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
@@ -178,37 +293,61 @@ class Draft(Snapshot):
             raise ConcurrentWriteError(f"version {self.version} of {self._folder.path} already exists") from error
         return Snapshot(self._folder, self.version, deepcopy(self._content))
 
-    def _extend(self, table: Table, rows: DataFrame, figures: dict[str, str], patch: bool) -> Saved:
-        self.create_if_absent(table)
-        part, saved = self._write(table, rows, figures, patch, bulk=not self._parts(table))
+    def _bulk_saver(self, table: Table, at_most: int | None) -> Saver:
+        """Buckets if the table has a key for them and its size is known, or else files with separate key ranges."""
+        if not table.bucket_by or at_most is None:
+            return partial(_save_sorted, table, throughout=True)
+        rows_per_bucket = self.notes.get("rows_per_bucket", ROWS_PER_BUCKET)
+        return Bucketing(table, bucket_count(self.spark, at_most, rows_per_bucket)).write
+
+    def _extend(self, table: Table, rows: DataFrame, at_most: int | None, figures: dict, patch: bool) -> Saved:
+        if not self.size(table):
+            return self.replace_with(self._bulk_saver(table, at_most), table, rows, **figures)
+        part, saved = self._write(partial(_save_sorted, table), table, rows, figures, patch)
         if saved.count:
             self._parts(table).append(part)
             self._merge_folders(table)
         return saved
 
     def _merge_folders(self, table: Table) -> None:
-        """If it is time, merge the folders from the first one that the later ones outweigh."""
+        """If it is time, merge all folders into buckets, or those from the first one that the later ones outweigh."""
         parts = self._parts(table)
         patched = _row_count(part for part in parts[1:] if part["patch"])
-        if len(parts) > MAX_FOLDERS or patched > max(parts[0]["rows"], MIN_ROWS_WORTH_REWRITING):
-            first = next((n for n, part in enumerate(parts) if part["rows"] <= _row_count(parts[n + 1 :])), -2)
-            merged = parts[first:]
-            patch = any(part["patch"] for part in merged)
-            part, _ = self._write(table, self._combine(table, merged), {}, patch, bulk=True)
-            parts[first:] = [part]
-
-    def _write(self, table: Table, rows: DataFrame, figures: dict, patch: bool, bulk: bool) -> tuple[dict, Saved]:
-        """Write one folder, and note the highest ids in it. Only a table's ``bulk`` is worth a full sort."""
+        unbucketed = _row_count(part for part in parts if table.bucket_by and "buckets" not in part)
+        if unbucketed > max(MAX_UNBUCKETED_SHARE * _row_count(parts), MIN_ROWS_WORTH_REWRITING):
+            first = 0
+        elif len(parts) > MAX_FOLDERS or patched > max(parts[0]["rows"], MIN_ROWS_WORTH_REWRITING):
+            outweighed = (n for n, part in enumerate(parts) if part["rows"] <= _row_count(parts[n + 1 :]))
+            first = next(outweighed, len(parts) - 2)
+        else:
+            return
+        merged, saver = parts[first:], self._bulk_saver(table, None if first else _row_count(parts))
+        patch = any(part["patch"] for part in merged)
+        parts[first:] = self._write(saver, table, self._combine(table, merged), {}, patch)[:1]
+
+    def _write(
+        self, saver: Saver, table: Table, rows: DataFrame, figures: dict, patch: bool = False
+    ) -> tuple[dict, Saved]:
+        """Write one folder, and note the highest ids in it."""
         id_owners = {table.key[0]: table, **dict.fromkeys(table.term_refs, TERMS)} if table in STORED_TABLES else {}
         highest = {f"highest_{column}": f"coalesce(max({column}), 0)" for column in id_owners}
         folder = f"data/{table.name}/{uuid4().hex}"
-        if table.sort_by:
-            rows = rows.sort(*table.sort_by) if bulk else rows.sortWithinPartitions(*table.sort_by)
-        saved = save(rows, self._folder / folder, **figures, **highest)
+        saved = saver(rows, self._folder / folder, **figures, **highest)
         with self._lock:
+            self.rows_written[table.name] += saved.count
             for column, owner in id_owners.items():
                 self._content["last_ids"][owner.name] = max(self.last_id(owner), saved.figures[f"highest_{column}"])
-        return {"folder": folder, "rows": saved.count, "patch": patch}, saved
+        place = {"folder": folder}
+        if "buckets" in saved.figures:
+            filled = saved.figures["filled"]
+            place = {"buckets": saved.figures["buckets"], "folders": {folder: filled} if filled else {}}
+        return {**place, "rows": saved.count, "patch": patch}, saved
+
+
+def _save_sorted(table: Table, rows: DataFrame, path: str, throughout: bool = False, **figures: str) -> Saved:
+    if table.sort_by:
+        rows = rows.sort(*table.sort_by) if throughout else rows.sortWithinPartitions(*table.sort_by)
+    return save(rows, path, **figures)
 
 
 class Store:
@@ -220,10 +359,18 @@ class Store:
         self._known_version = 0
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, tables: Mapping[Table, DataFrame]) -> "Store":
-        """A new store that starts with its own copy of the given tables."""
+    def create(
+        cls, spark: SparkSession, path: str, tables: Mapping[Table, DataFrame], rows_per_bucket: int = ROWS_PER_BUCKET
+    ) -> "Store":
+        """A new store that starts with its own copy of the given tables.
+
+        Fewer ``rows_per_bucket`` make small deletions and lookups cheaper, at the price of more files.
+        """
+        if rows_per_bucket < 1:
+            raise ValueError("rows_per_bucket must be positive")
         store = cls(spark, path)
         draft = store.first_draft()
+        draft.notes["rows_per_bucket"] = rows_per_bucket
         draft.replace_all(tables)
         draft.publish()
         return store

@@ -24,6 +24,7 @@ TERM_SOURCES = Table(
     {"term_id": "string", "record_id": "bigint", "streamed_in": "boolean"},
     key=("term_id",),
     sort_by=("term_id",),
+    bucket_by=("term_id",),
 )
 
 # The smallest public id that has been delivered with each IRI.
@@ -54,11 +55,12 @@ def _upsert_batch(draft: Draft, records: Saved) -> None:
     latest = latest_per_term(clean(records.rows), RECORD_ORDER, (*TERM_CONTENT, *RECORD_ORDER), earliest)
     applies = """id IS NULL OR new.fetched_at > updated_at
                  OR new.fetched_at = updated_at AND (record_id IS NULL OR new.record_id > record_id)"""
+    known = latest.selectExpr("term_id", "struct(*) AS new")
+    for table in (TERM_SOURCES, TERMS):
+        found = draft.look_up(table, known, records.count, *(name for name in table.columns if name != "term_id"))
+        known = found.selectExpr("* EXCEPT (stored)", "stored.*")
     changes = (
-        latest.selectExpr("term_id", "struct(*) AS new")
-        .join(draft.read_matching(TERMS, "term_id", records), "term_id", "left")
-        .join(draft.read_matching(TERM_SOURCES, "term_id", records), "term_id", "left")
-        .withColumns({"applies": F.expr(applies), "streamed_in": F.expr("id IS NULL OR streamed_in IS TRUE")})
+        known.withColumns({"applies": F.expr(applies), "streamed_in": F.expr("id IS NULL OR streamed_in IS TRUE")})
         .where("applies OR streamed_in AND new.first_fetched_at < created_at")
         .selectExpr(
             "id",

@@ -1,6 +1,6 @@
 """The continuous incremental load: merge pages into the catalogue as they land, in any order.
 
-A stream cannot know where a feed ends, so every answered request counts. Side tables make the result
+Every answered request counts at once; ``feed_load`` honours the ends of feeds instead. Side tables make the result
 independent of batching: where each term's winning entry stood, which terms have claimed each IRI, which
 parent IRIs each term has named, which parent documents have come, and which links still wait for theirs.
 """
@@ -10,49 +10,47 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termlake.functions.literals import utc_now
 from termlake.functions.responses import answer_fields
-from termlake.operators.changes import with_verdicts
 from termlake.operators.cleaning import normalize, rejected_entries, synonym_rows, xref_rows
 from termlake.operators.feed import listing_ddl, unpack_entries
-from termlake.operators.merge import absent_rows, latest_per_term, resolve_terms, upserted_terms
+from termlake.operators.merge import resolve_terms
 from termlake.operators.parents import follow_links, settle_documents
 from termlake.operators.skew import lookup
+from termlake.plans.merging import add_absent, terms_to_write, without_unchanged
 from termlake.schema import EDGES, FEED_PAGES, SYNONYMS, TERM_CONTENT, TERMS, XREFS, Table
 from termlake.sources.store import Draft, Snapshot, Store
 from termlake.streaming.job import StreamJob
 from termlake.workspace import Saved, concurrently, save_scratch
 
 _REQUEST = {name: FEED_PAGES.columns[name] for name in FEED_PAGES.key}
-_PLACE = {**_REQUEST, "pos": "int"}
+PLACE = {**_REQUEST, "pos": "int"}
 
 UNREADABLE_PAGES = Table("unreadable_pages", {**_REQUEST, "body": "string"}, key=tuple(_REQUEST))
 REJECTED_ENTRIES = Table(
     "rejected_entries",
-    {**_PLACE, **dict.fromkeys(("term_id", "iri", "label", "missing_fields"), "string")},
-    key=tuple(_PLACE),
+    {**PLACE, **dict.fromkeys(("term_id", "iri", "label", "missing_fields"), "string")},
+    key=tuple(PLACE),
 )
 
 
-def _side_table(name: str, columns: dict[str, str], key_length: int) -> Table:
+def side_table(name: str, columns: dict[str, str], key_length: int) -> Table:
     """A table that is looked up, and therefore sorted, by its first column."""
-    return Table(name, columns, key=tuple(columns)[:key_length], sort_by=tuple(columns)[:1])
+    key = tuple(columns)[:key_length]
+    return Table(name, columns, key, sort_by=key[:1], bucket_by=key)
 
 
-WINNING_PLACES = _side_table("winning_places", {"term_id": "string", **_PLACE}, 1)
-IRI_CLAIMS = _side_table("iri_claims", {"parent_iri": "string", "parent_id": "bigint"}, 2)
-NAMED_PARENTS = _side_table("named_parents", {"parent_iri": "string", "child_id": "bigint"}, 2)
-DOCUMENTS = _side_table("parent_documents", {"url": "string", "parent_refs": "array<string>"}, 1)
-PENDING_LINKS = _side_table("pending_links", {"url": "string", "term_id": "bigint"}, 2)
+WINNING_PLACES = side_table("winning_places", {"term_id": "string", **PLACE}, 1)
+IRI_CLAIMS = side_table("iri_claims", {"parent_iri": "string", "parent_id": "bigint"}, 2)
+NAMED_PARENTS = side_table("named_parents", {"parent_iri": "string", "child_id": "bigint"}, 2)
+DOCUMENTS = side_table("parent_documents", {"url": "string", "parent_refs": "array<string>"}, 1)
+PENDING_LINKS = side_table("pending_links", {"url": "string", "term_id": "bigint"}, 2)
 
 
-def page_ingest(store: Store, parent_docs: DataFrame, requests: DataFrame) -> StreamJob:
-    """The job that merges a stream of page ``requests`` into the catalogue in ``store``.
-
-    ``parent_docs`` is a stream too, or else a table that is read with the job's first batch. A link keeps
-    the first answer that arrives for it, however long after its page.
-    """
+def landed_entries(requests: DataFrame) -> DataFrame:
+    """The normalised entries of all requests with status 200. One that is not ``readable`` gives its body."""
     items = (
         requests.where("status = 200")
         .withColumn("answer", answer_fields(listing_ddl()))
@@ -64,7 +62,16 @@ def page_ingest(store: Store, parent_docs: DataFrame, requests: DataFrame) -> St
         )
         .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (pos, entry)")
     )
-    items = normalize(unpack_entries(items))
+    return normalize(unpack_entries(items))
+
+
+def page_ingest(store: Store, parent_docs: DataFrame, requests: DataFrame) -> StreamJob:
+    """The job that merges a stream of page ``requests`` into the catalogue in ``store``.
+
+    ``parent_docs`` is a stream too, or else a table that is read with the job's first batch. A link keeps
+    the first answer that arrives for it, however long after its page.
+    """
+    items = landed_entries(requests)
     if not parent_docs.isStreaming:
         return StreamJob("page_ingest", items, partial(_merge_batch, store, _standing_documents(parent_docs)))
     both = items.unionByName(parent_docs.selectExpr("struct(*) AS document"), allowMissingColumns=True)
@@ -90,60 +97,59 @@ def _merge_batch(store: Store, documents_of: Callable, draft: Draft, items: Save
     # Hashes are compared with the terms from before the first batch. Comparing with the current
     # ones would make it matter which of two entries for a term arrives first.
     beginning = store.at(draft.notes.setdefault("page_ingest.first_version", draft.version - 1))
-    judged = with_verdicts(items.rows.where("valid"), beginning.read_matching(TERMS, "term_id", items))
     changed, documents, *_ = concurrently(
         draft.spark,
-        lambda: save_scratch(judged.where("verdict <> 'unchanged'")),
+        lambda: save_scratch(without_unchanged(beginning, items.rows.where("valid"), items.count)),
         lambda: _add_documents(draft, documents_of(draft, items)),
-        lambda: _set_aside(draft, UNREADABLE_PAGES, items.rows.where("NOT readable")),
-        lambda: _set_aside(draft, REJECTED_ENTRIES, rejected_entries(items.rows.where("pos IS NOT NULL"))),
+        lambda: set_aside(draft, UNREADABLE_PAGES, items.rows.where("NOT readable")),
+        lambda: set_aside(draft, REJECTED_ENTRIES, rejected_entries(items.rows.where("pos IS NOT NULL"))),
     )
-    _upsert_winners(draft, changed)
-    delivered = changed.rows.select("term_id", "iri", "url", "synonyms", "mesh_ids")
-    entries = save_scratch(resolve_terms(delivered, draft.read_matching(TERMS, "term_id", changed)))
+    upsert_winners(draft, WINNING_PLACES, changed)
+    entries = with_internal_ids(draft, changed)
     concurrently(
         draft.spark,
-        lambda: _add_children(draft, SYNONYMS, synonym_rows(entries.rows), entries),
-        lambda: _add_children(draft, XREFS, xref_rows(entries.rows), entries),
+        lambda: add_absent(draft, SYNONYMS, synonym_rows(entries.rows), entries.figures["synonyms"]),
+        lambda: add_absent(draft, XREFS, xref_rows(entries.rows), entries.figures["mesh_ids"]),
         lambda: _add_edges(draft, entries, documents, beginning),
     )
-    changed.discard()
-    entries.discard()
 
 
-def _set_aside(draft: Draft, table: Table, rows: DataFrame) -> None:
+def set_aside(draft: Draft, table: Table, rows: DataFrame) -> None:
     draft.upsert(table, rows.select(*table.columns).distinct())
 
 
-def _upsert_winners(draft: Draft, changed: Saved) -> None:
-    """Write each term's last entry in the batch, unless a later one came in an earlier batch."""
-    place = f"struct({', '.join(_PLACE)})"
-    to_beat = draft.read_matching(WINNING_PLACES, "term_id", changed).selectExpr("term_id", f"{place} AS to_beat")
-    winners = (
-        latest_per_term(changed.rows, _PLACE, (*TERM_CONTENT, *_PLACE))
-        .join(to_beat, "term_id", "left")
-        .where(f"to_beat IS NULL OR {place} > to_beat")
-    )
-    terms = upserted_terms(winners, draft.read_matching(TERMS, "term_id", changed), draft.last_id(TERMS), utc_now())
-    concurrently(
-        draft.spark,
-        lambda: draft.upsert(TERMS, terms),
-        lambda: draft.upsert(WINNING_PLACES, winners.select(*WINNING_PLACES.columns)),
-    )
+def advance(draft: Draft, places: Table, entries: DataFrame, at_most: int, *columns: str) -> Saved:
+    """Per key of ``places``, the last of some entries, unless a later one came in an earlier batch.
+
+    Those winners are noted in that table, and returned with any further ``columns``.
+    """
+    others, place = [*(name for name in places.columns if name not in places.key), *columns], F.struct(*PLACE)
+    last = entries.groupBy(*places.key).agg(F.max_by(F.struct(*others), place).alias("last"))
+    found = draft.look_up(places, last.select(*places.key, "last.*"), at_most, *PLACE)
+    winners = save_scratch(found.where(F.isnull("stored") | (place > F.col("stored"))).drop("stored"))
+    draft.upsert(places, winners.rows.select(*places.columns))
+    return winners
+
+
+def upsert_winners(draft: Draft, places: Table, entries: Saved) -> Saved:
+    """Write the terms whose last entry so far is in this batch, and return them."""
+    winners = advance(draft, places, entries.rows, entries.count, *TERM_CONTENT)
+    return draft.upsert(TERMS, terms_to_write(draft, winners.rows, winners.count, utc_now()), winners.count)
 
 
-def _add_children(draft: Draft, table: Table, offered: DataFrame, owners: Saved) -> None:
-    stored = draft.read_matching(table, table.owner, owners)
-    draft.append(table, absent_rows(table, offered, stored, draft.last_id(table)))
+def with_internal_ids(draft: Draft, entries: Saved) -> Saved:
+    """``resolve_terms`` against the store, with the numbers of the entries' ``synonyms`` and ``mesh_ids``."""
+    ids = draft.look_up(TERMS, entries.rows.select("term_id").distinct(), entries.count, "id")
+    sizes = {name: f"coalesce(sum(array_size({name})), 0)" for name in ("synonyms", "mesh_ids")}
+    delivered = entries.rows.select("term_id", "iri", "url", *sizes, *PLACE)
+    return save_scratch(resolve_terms(delivered, ids.select("term_id", "stored.id")), **sizes)
 
 
 def _remember(draft: Draft, table: Table, rows: DataFrame) -> Saved:
     """Add the rows that a side table lacks, and return those."""
     offered = save_scratch(rows.toDF(*table.columns).distinct())
-    known = draft.read_matching(table, table.key[0], offered)
-    added = draft.append(table, offered.rows.join(known, list(table.key), "left_anti"))
-    offered.discard()
-    return added
+    found = draft.look_up(table, offered.rows, offered.count, table.key[0])
+    return draft.append(table, found.where("stored IS NULL").drop("stored"))
 
 
 def _add_documents(draft: Draft, requests: DataFrame | None) -> Saved | None:
@@ -180,5 +186,4 @@ def _add_edges(draft: Draft, entries: Saved, new_documents: Saved | None, beginn
     by_name = lookup(named.rows, draft.read_matching(IRI_CLAIMS, "parent_iri", named).union(first_claims), "parent_iri")
     by_claim = lookup(draft.read_matching(NAMED_PARENTS, "parent_iri", claimed), claimed.rows, "parent_iri")
     completed = save_scratch(by_name.union(by_claim))
-    _add_children(draft, EDGES, completed.rows, completed)
-    completed.discard()
+    add_absent(draft, EDGES, completed.rows, completed.count)

@@ -1,13 +1,14 @@
 """Apply each micro-batch of a stream to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from termlake.session import moved_to, session_with
 from termlake.sources.store import Draft, Store
-from termlake.workspace import Saved, save, temporary_folder
+from termlake.workspace import Saved, save, scratch_scope, temporary_folder
 
 
 @dataclass(frozen=True)
@@ -20,18 +21,25 @@ class StreamJob:
 
     Attributes:
         output_mode: 'append' for a stream of rows, 'update' for the changed rows of an aggregation.
+        settings: any that the stream cannot do without. It then runs in a session of its own.
     """
 
     name: str
     rows: DataFrame
     apply: Callable[[Draft, Saved], None]
     output_mode: str = "append"
+    settings: Mapping[str, str] | None = None
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Work off what has landed and stop, or keep running with a batch ``every`` so often ('1 minute')."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        rows = self.rows
+        if self.settings:
+            # Timers ask for one empty batch after another, so a job that is to stop must not grant those.
+            empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": bool(every)}
+            rows = moved_to(session_with(store.spark, {**self.settings, **empty_batches}), rows)
         return (
-            self.rows.writeStream.outputMode(self.output_mode)
+            rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", store.folder / f"checkpoints/{self.name}")
             .foreachBatch(lambda batch, batch_id: self._commit(store, batch, batch_id))
             .trigger(**trigger)
@@ -41,6 +49,7 @@ class StreamJob:
     def catch_up(self, store: Store) -> None:
         self.start(store).awaitTermination()
 
+    @scratch_scope()
     def _commit(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         # The batch is computed exactly once, even when it is skipped, since that is what advances
         # the stream's state. It is read back in the store's session, which has adaptive execution.

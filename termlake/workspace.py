@@ -7,14 +7,16 @@ gives the optimizer the true size when it chooses a join.
 
 import logging
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from termlake.sources.files import TemporaryFolder
@@ -74,18 +76,32 @@ class Scratch(Saved):
         self.folder.remove()
 
 
-def save(rows: DataFrame, path: str, **figures: str) -> Saved:
-    """Write rows to a new folder. ``figures`` are SQL aggregates to take on the way, at no extra pass."""
+# A function that is called like ``save``, and may lay the files out in its own way.
+Saver = Callable[..., Saved]
+
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def write_observed(rows: DataFrame, write: Callable[[DataFrameWriter], None], **figures: str) -> tuple[int, dict]:
+    """Carry out a write. Returns the number of rows and the ``figures``, SQL aggregates that take no extra pass."""
     observation = Observation()
     aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in {"_count": "count(*)", **figures}.items())
-    rows.observe(observation, *aggregates).write.parquet(path)
+    write(rows.observe(observation, *aggregates).write)
     taken = dict(observation.get)
-    return Saved(rows.sparkSession.read.schema(rows.schema).parquet(path), taken.pop("_count"), taken)
+    return taken.pop("_count"), taken
+
+
+def save(rows: DataFrame, path: str, **figures: str) -> Saved:
+    """Write rows to a new folder. ``figures`` are SQL aggregates to take on the way, at no extra pass."""
+    count, taken = write_observed(rows, lambda writer: writer.parquet(path), **figures)
+    return Saved(rows.sparkSession.read.schema(rows.schema).parquet(path), count, taken)
 
 
 def save_scratch(rows: DataFrame, **figures: str) -> Scratch:
     """``save`` into a temporary folder."""
     folder = temporary_folder(rows.sparkSession)
+    if (made := _scope.get()) is not None:
+        made.append(folder)
     try:
         saved = save(rows, folder.path, **figures)
     finally:
@@ -93,15 +109,28 @@ def save_scratch(rows: DataFrame, **figures: str) -> Scratch:
     return Scratch(saved.rows, saved.count, saved.figures, folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard at the end of a block, however it ends, all scratch that it and its concurrent steps have saved."""
+    token = _scope.set(made := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def read_together(parts: Sequence[Scratch]) -> DataFrame:
     """The rows of several results with the same columns, as one scan rather than an ever longer union."""
     first = parts[0].rows
     return first.sparkSession.read.schema(first.schema).parquet(*(part.folder.path for part in parts))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """The same rows, computed once."""
-    return save_scratch(rows).rows
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """The same rows, computed once, and read back by their own session or else by ``reader``."""
+    saved = save_scratch(rows)
+    return reader.read.schema(rows.schema).parquet(saved.folder.path) if reader else saved.rows
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
@@ -109,6 +138,6 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
 
     Every step has ended by the time this returns or raises.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -153,14 +153,14 @@ def test_a_killed_run_stays_open_until_it_is_abandoned(setup, monkeypatch):
 
 
 def test_two_loads_that_race_to_publish_both_succeed_and_lose_nothing(spark, setup, tmp_path, monkeypatch):
-    def check_together(*arguments, check=load_module._Load._check):
+    def check_together(*arguments, check=load_module.Load._check):
         check(*arguments)
         if not raced.is_set():
             barrier.wait(timeout=300)
 
     raced = Event()
     barrier = Barrier(2, raced.set)
-    monkeypatch.setattr(load_module._Load, "_check", check_together)
+    monkeypatch.setattr(load_module.Load, "_check", check_together)
     store, one = setup(entry("T:2", synonyms=["a"]), entry("T:3"))
     pages = [page(0, listing([entry("T:2", synonyms=["b"]), entry("T:4")], 0, 1))]
     other = Tables(spark, write_tables(tmp_path / "other", {FEED_PAGES: pages}))

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from termlake.workspace import concurrently, save_scratch, shared_folder
+from termlake.workspace import concurrently, save_scratch, scratch_scope, shared_folder
 
 
 def session_stub(master: str, checkpoint_dir: str | None):
@@ -50,3 +50,11 @@ def test_concurrent_steps_inherit_the_callers_properties(spark):
         assert concurrently(spark, lambda: context.getLocalProperty("owner"), lambda: 2) == ["nightly", 2]
     finally:
         context.setLocalProperty("owner", None)
+
+
+def test_a_scope_discards_the_scratch_of_all_its_steps_and_no_other(spark):
+    earlier = save_scratch(spark.range(1))
+    with pytest.raises(InterruptedError), scratch_scope():
+        made = concurrently(spark, *[lambda: save_scratch(earlier.rows)] * 2)
+        raise InterruptedError
+    assert earlier.folder.exists() and not any(scratch.folder.exists() for scratch in made)
