@@ -51,14 +51,20 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def json_object(body: str | None) -> dict | None:
+    """The body as a dictionary, if it is exactly one complete JSON object."""
+    try:
+        value = json.loads(body or "", parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, dict) else None
+
+
 def is_final(status: int | None, body: str | None) -> bool:
     """Whether asking again is pointless, because the answer is good or the request itself is wrong."""
     if status != 200:
-        return status is not None and status < 500 and status != 429
-    try:
-        return isinstance(json.loads(body or "", parse_constant=_refuse), dict)
-    except (ValueError, RecursionError):
-        return False
+        return status is not None and 400 <= status < 500 and status != 429
+    return json_object(body) is not None
 
 
 @dataclass(frozen=True)
