@@ -20,17 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from termlake import queries, schema
 from termlake.functions.literals import literal_rows, utc_now
 from termlake.functions.terms import is_retired
-from termlake.plans import backlog, maintenance
+from termlake.operators.comparison import compare
+from termlake.plans import backlog, lookups, maintenance, scheduled
 from termlake.plans.crawl import Crawl
-from termlake.plans.load import DEFAULT_LIMIT, DEFAULT_MODE, abandon_run, load
+from termlake.plans.load import DEFAULT_LIMIT, DEFAULT_MODE, LoadResult, abandon_run, load
+from termlake.plans.mirror import mirror
 from termlake.session import build_session
 from termlake.sources import postgres
 from termlake.sources.backup import back_up, restore
+from termlake.sources.buckets import ROWS_PER_BUCKET
+from termlake.sources.feed_source import FeedService
 from termlake.sources.http import Client
 from termlake.sources.outputs import Outputs
+from termlake.sources.sql_tables import SqlTables
 from termlake.sources.store import Store
 from termlake.sources.tables import FILES_PER_BATCH, Tables
 from termlake.streaming import deliveries, monitors
+from termlake.streaming.feed_load import FeedLoad
 from termlake.streaming.ingest import page_ingest
 from termlake.streaming.job import StreamJob
 
@@ -51,12 +57,16 @@ STREAM_JOBS: dict[str, Callable[[Store, Callable[[schema.Table], DataFrame]], St
 }
 
 
+def _status(result: LoadResult) -> int:
+    return 0 if result.run.status == "success" else 1
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a landed crawl into a store."""
     result = load(Store(spark, options.store), Tables(spark, options.landing), options.mode, options.limit)
     if options.changes_to:
         postgres.export_changes(result.written, result.published.read(schema.TERMS), options.changes_to)
-    return 0 if result.run.status == "success" else 1
+    return _status(result)
 
 
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,6 +85,31 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
     return _load(spark, options)
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Fetch and load what has changed, as one logged run with the fewest requests."""
+    manners = {"delay": options.delay, "connections": options.connections}
+    service, links = FeedService(options.page_url, Client(**manners)), scheduled.link_client(**manners)
+    store, landing = Store(spark, options.store), Tables(spark, options.landing)
+    names = [name.strip() for name in options.vocabularies.split(",")]
+    return _status(scheduled.crawl_and_load(store, landing, service, names, links))
+
+
+def _mirror(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Make a store mirror a landed crawl, deleting what the source has dropped."""
+    return _status(mirror(Store(spark, options.store), Tables(spark, options.landing)))
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load one crawl's pages as they land. Without --every, take in the rest and close the feeds."""
+    store, landing = Store(spark, options.store), Tables(spark, options.landing)
+    loading = FeedLoad(store, landing.parent_docs, options.crawl)
+    requests = landing.stream(schema.FEED_PAGES, options.batch_files)
+    if options.every:
+        loading.job(requests).start(store, options.every).awaitTermination()
+    else:
+        loading.finish(requests)
+
+
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take in a backlog of landed deliveries, as if each were loaded incrementally in its turn."""
     store, now = Store(spark, options.store), utc_now()
@@ -96,27 +131,28 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a store from a folder of existing tables."""
-    Store.create(spark, options.store, Tables(spark, options.data).pick_present(*schema.STORED_TABLES))
+    tables = Tables(spark, options.data).pick_present(*schema.STORED_TABLES)
+    Store.create(spark, options.store, tables, options.bucket_rows)
 
 
 def _delete(spark: SparkSession, options: argparse.Namespace) -> None:
     """Delete terms from a store, with all rows that point to them."""
     draft = Store(spark, options.store).draft()
-    removed = maintenance.delete_terms(draft, draft.catalog(), options.where or is_retired("label"))
+    removed = maintenance.delete_terms(draft, options.where or is_retired("label"))
     log.info("removed %d rows", removed.count())
 
 
 def _prune(spark: SparkSession, options: argparse.Namespace) -> None:
     """Delete the synonyms, edges and cross-references that the latest landed records no longer have."""
     draft = Store(spark, options.store).draft()
-    removed = maintenance.prune_stale_children(draft, draft.catalog(), Tables(spark, options.landing).records)
+    removed = maintenance.prune_stale_children(draft, Tables(spark, options.landing).records)
     log.info("removed %d rows", removed.count())
 
 
 def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Delete the synonyms, edges and cross-references that point to a missing term."""
     draft = Store(spark, options.store).draft()
-    log.info("removed %d rows", maintenance.purge_orphans(draft, draft.catalog()).count())
+    log.info("removed %d rows", maintenance.purge_orphans(draft).count())
 
 
 def _backup(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -140,6 +176,41 @@ def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(maintenance.release_notes(store.at(options.since), store.current()), options)
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Name the terms in which two catalogues disagree, whatever their internal ids."""
+    comparison = compare(Tables(spark, options.first).catalog, Tables(spark, options.second).catalog)
+    log.info("%s", comparison.counts)
+    _deliver(comparison.differences, options)
+
+
+def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish to a store a copy of the terms, edges and cross-references that is laid out for lookups."""
+    lookups.publish_clustered(Store(spark, options.to), Tables(spark, options.data).pick(*lookups.CLUSTERING))
+
+
+_LOOKUPS = {
+    "iri": lookups.Finder.by_iri,
+    "children": lookups.Finder.children_of,
+    "parents": lookups.Finder.parents_of,
+    "mesh": lookups.Finder.by_mesh_id,
+    "updated": lambda finder, times: finder.updated_within(*map(datetime.fromisoformat, times)),
+}
+
+
+def _find(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Look up terms by IRIs, by the public ids of their parents or children, by thesaurus ids, or between two times."""
+    found = _LOOKUPS[options.lookup](lookups.Finder(Store(spark, options.store).current()), options.values)
+    log.info("read %d of %d rows", found.rows_read, found.rows_stored)
+    _deliver(found.rows, options)
+
+
+def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create the catalogue's tables in Spark's catalog, with their defaults, and copy in the rows that they lack."""
+    tables = SqlTables(spark, options.database, options.to)
+    tables.create()
+    tables.add_absent(Tables(spark, options.data).pick_present(*schema.STORED_TABLES))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query."""
     query = queries.by_name()[options.name]
@@ -188,7 +259,7 @@ _OPTIONS = {
     "landing": {"required": True, "help": "the folder of landed requests, records or run messages"},
     "data": {"required": True, "help": "a store, or a folder of tables"},
     "backup": {"required": True, "help": "the backup's folder"},
-    "to": {"required": True, "help": "a new folder for the export"},
+    "to": {"required": True, "help": "the folder for the export or copy"},
     "changes-to": {"help": "a new folder for the load's changes, with a psql script that merges them into PostgreSQL"},
     "mode": {
         "type": _one_of(*schema.MODES),
@@ -206,6 +277,7 @@ _OPTIONS = {
     "connections": {"type": _count, "default": Client.connections, "help": "most requests at one time (%(default)s)"},
     "every": {"help": "keep running, with a batch this often, such as '1 minute'; by default, catch up and stop"},
     "batch-files": {"type": _count, "default": FILES_PER_BATCH, "help": "most landed files per batch (%(default)s)"},
+    "bucket-rows": {"type": _count, "default": ROWS_PER_BUCKET, "help": "rows per bucket of a table (%(default)s)"},
     "where": {"help": "an SQL condition on the terms; by default, the retired terms"},
     "since": {"type": _count, "required": True, "help": "the number of a version, as in the store's versions folder"},
     "output": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -233,10 +305,14 @@ def build_parser(environ: Mapping[str, str]) -> argparse.ArgumentParser:
     command("sync", _sync, *for_crawling, "changes-to")
     command("crawl", _crawl, *for_crawling)
     command("load", _load, *for_loading, "changes-to")
+    command("update", _update, "landing", "store", "page-url", "vocabularies", "delay", "connections")
+    command("mirror", _mirror, "landing", "store")
+    follow = command("follow", _follow, "landing", "store", "every", "batch-files")
+    follow.add_argument("crawl", help="a name for this crawl that no other has in the store")
     command("catch-up", _catch_up, "landing", "store")
     command("abandon", _abandon, "store").add_argument("execution_id", type=_count)
     command("stream", _stream, "landing", "store", "every", "batch-files").add_argument("job", choices=STREAM_JOBS)
-    command("import", _import, "data", "store")
+    command("import", _import, "data", "store", "bucket-rows")
     command("delete", _delete, "store", "where")
     command("prune", _prune, "store", "landing")
     command("purge", _purge, "store")
@@ -244,6 +320,14 @@ def build_parser(environ: Mapping[str, str]) -> argparse.ArgumentParser:
     command("restore", _restore, "backup", "store")
     command("export", _export, "store", "to")
     command("diff", _diff, "store", "since", "output", "show")
+    comparing = command("compare", _compare, "output", "show")
+    for side in ("first", "second"):
+        comparing.add_argument(side, help=_OPTIONS["data"]["help"])
+    command("cluster", _cluster, "data", "to")
+    find = command("find", _find, "store", "output", "show")
+    find.add_argument("lookup", choices=_LOOKUPS)
+    find.add_argument("values", nargs="+")
+    command("tables", _tables, "data", "to").add_argument("database")
     command("sql", _sql, "data", "output", "show").add_argument("statement")
     query = command("query", _query, "data", "output", "show")
     query.add_argument("name", choices=queries.by_name(), metavar="name", help="one of: %(choices)s")

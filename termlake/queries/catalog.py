@@ -1,13 +1,18 @@
 """Look at the stored terms and at what hangs directly on them."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from termlake.functions.reshape import stack
 from termlake.functions.terms import is_retired
-from termlake.operators import estimates, reports
-from termlake.plans import maintenance
+from termlake.operators import estimates, narrowing, reports
+from termlake.operators.cleaning import clean, parent_rows
+from termlake.plans import lookups, maintenance
 from termlake.schema import Catalog
 from termlake.sources.outputs import Outputs
 from termlake.sources.tables import Tables
+from termlake.workspace import concurrently, materialize
 
 
 def _profile_counts(catalog: Catalog) -> DataFrame:
@@ -94,10 +99,47 @@ def terms_changed_since_full(spark: SparkSession, data_dir: str, out_dir: str |
     return Outputs(spark, "terms_changed_since_full", out_dir).write("changed_terms", changed).rows
 
 
+def catalog_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    iri: str = "http://vocab.example/core/CORE_0000003",
+    parent: str = "CORE:0000003",
+    mesh_ids: tuple[str, ...] = ("Z0000000001", "Z0000000020"),
+    updated_from: datetime = datetime(2024, 12, 15),
+    updated_before: datetime = datetime(2025, 1, 1),
+) -> DataFrame:
+    """Store the catalogue clustered, and find terms by IRI, parent, thesaurus id and update time by reading little."""
+    outputs = Outputs(spark, "catalog_lookups", out_dir)
+    tables = Tables(spark, data_dir).pick(*lookups.CLUSTERING)
+    finder = lookups.Finder(lookups.publish_clustered(outputs.new_store(), tables))
+    searches = {
+        "iri": lambda: finder.by_iri([iri]),
+        "parent": lambda: finder.children_of([parent]),
+        "mesh": lambda: finder.by_mesh_id(mesh_ids),
+        "updated": lambda: finder.updated_within(updated_from, updated_before),
+    }
+    found = dict(zip(searches, concurrently(spark, *searches.values())))
+    outputs.report({name: {"rows_read": one.rows_read, "rows_stored": one.rows_stored} for name, one in found.items()})
+    columns = ("id", "term_id", "iri", "label", "updated_at")
+    return stack(one.rows.selectExpr(f"'{name}' AS lookup", *columns) for name, one in found.items())
+
+
+def delivered_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored terms that deliveries name as parents, with how many children name each and whether it is retired.
+
+    However many are named, the other terms are dropped in the scan and never shuffled.
+    """
+    data = Tables(spark, data_dir)
+    named = materialize(parent_rows(clean(data.records)).distinct().groupBy("parent_iri").count())
+    stored = data.terms.select("term_id", "iri", is_retired("label").alias("is_retired"))
+    parents = materialize(narrowing.by_runtime_filter(stored, "iri", narrowing.save_keys(named, "parent_iri")), spark)
+    return parents.join(named.toDF("iri", "child_count"), "iri").select("term_id", "iri", "is_retired", "child_count")
+
+
 def cascade_delete(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, condition: Column | str | None = None
 ) -> DataFrame:
     """Delete terms, by default the retired ones, with all rows that point to them, and list what went."""
-    store = Outputs(spark, "cascade_delete", out_dir).new_store()
-    doomed = is_retired("label") if condition is None else condition
-    return maintenance.delete_terms(store.first_draft(), Tables(spark, data_dir).catalog, doomed)
+    draft = Outputs(spark, "cascade_delete", out_dir).new_draft(Tables(spark, data_dir).catalog.by_table())
+    return maintenance.delete_terms(draft, is_retired("label") if condition is None else condition)

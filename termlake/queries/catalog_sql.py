@@ -1,5 +1,7 @@
 """The results of ``termlake.queries.catalog`` in DuckDB's SQL."""
 
+from termlake.queries.records_sql import WITH_RECORDS
+
 
 def lower_case(text: str) -> str:
     """Unicode default lower case. DuckDB's ``lower`` lacks the rules for a dotted I and a final sigma."""
@@ -95,3 +97,17 @@ UNION ALL SELECT 'term_edges', e.id, first(d.term_id ORDER BY d.id <> child_id)
     FROM (SELECT *, unnest([child_id, parent_id]) AS touched FROM term_edges) e JOIN doomed d ON d.id = touched
         GROUP BY e.id
 """
+
+CATALOG_LOOKUPS_SQL = """
+WITH found(lookup, id) AS (
+    SELECT 'iri', id FROM terms WHERE iri = 'http://vocab.example/core/CORE_0000003'
+    UNION SELECT 'parent', child_id FROM term_edges JOIN terms p ON p.id = parent_id WHERE p.term_id = 'CORE:0000003'
+    UNION SELECT 'mesh', term_id FROM term_xrefs WHERE mesh_id IN ('Z0000000001', 'Z0000000020')
+    UNION SELECT 'updated', id FROM terms WHERE updated_at >= '2024-12-15' AND updated_at < '2025-01-01')
+SELECT lookup, id, term_id, iri, label, updated_at FROM found JOIN terms USING (id)
+"""
+
+DELIVERED_PARENTS_SQL = f"""{WITH_RECORDS}
+SELECT t.term_id, t.iri, starts_with(t.label, 'obsolete_') AS is_retired, count(DISTINCT child_iri) AS child_count
+FROM named_parents JOIN terms t ON t.iri = parent_iri GROUP BY ALL
+"""

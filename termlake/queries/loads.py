@@ -2,24 +2,28 @@
 
 from datetime import datetime, timedelta
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlake import cli
-from termlake.functions.literals import timestamp
+from termlake.functions.literals import timestamp, utc_now
 from termlake.functions.reshape import stack
+from termlake.operators.comparison import compare
 from termlake.operators.reports import with_child_counts, with_child_lists
 from termlake.operators.rules import column_profile
-from termlake.plans import backlog, drills
+from termlake.plans import backlog, drills, sql_access
 from termlake.plans.deliveries import with_outcomes
 from termlake.plans.load import DEFAULT_LIMIT, LoadResult, load
-from termlake.plans.maintenance import release_notes
+from termlake.plans.maintenance import changed_rows, release_notes
+from termlake.plans.mirror import mirror
 from termlake.queries import RUN_TIME
 from termlake.schema import CATALOG_TABLES, CHILD_TABLES, COUNTERS, RUNS, STORED_TABLES, TERM_CONTENT, TERMS
 from termlake.sources import postgres
 from termlake.sources.backup import back_up, restore
 from termlake.sources.outputs import Outputs
+from termlake.sources.sql_tables import SqlTables
 from termlake.sources.tables import Tables
 from termlake.workspace import concurrently
 
@@ -166,6 +170,46 @@ def load_postgres_upsert(
     return listed
 
 
+def catalog_sync(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Make the catalogue mirror the crawl, deleting what the source has dropped, and list each row that changed."""
+    data = Tables(spark, data_dir)
+    store = Outputs(spark, "catalog_sync", out_dir).new_store(data.pick(*STORED_TABLES))
+    before = store.current()
+    return changed_rows(before, mirror(store, data, run_time).published)
+
+
+def catalog_compare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Name the terms in which the incrementally kept catalogue has drifted from a fresh build of the same crawl."""
+    data, outputs = Tables(spark, data_dir), Outputs(spark, "catalog_compare", out_dir)
+    kept, rebuilt = concurrently(
+        spark,
+        lambda: load(outputs.new_store(data.pick(*STORED_TABLES), "kept"), data, "incremental"),
+        lambda: load(outputs.new_store(name="rebuilt"), data, "full"),
+    )
+    comparison = compare(kept.published.catalog(), rebuilt.published.catalog())
+    outputs.report(comparison.counts)
+    return comparison.differences
+
+
+def catalog_sql_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Copy the catalogue into SQL tables, insert what is new without the defaulted columns, and audit those.
+
+    The ``database`` gets a name of its own unless one is given. The report has that name.
+    """
+    data, outputs, began = Tables(spark, data_dir), Outputs(spark, "catalog_sql_tables", out_dir), utc_now()
+    stored, tables = data.pick(*STORED_TABLES), SqlTables(spark, database or f"catalog_{uuid4().hex}", outputs / "sql")
+    tables.create()
+    tables.add_absent(stored)
+    tables.add_absent(sql_access.bare_additions(stored, data.records, data.run_events))
+    tables.create()
+    outputs.report({"database": tables.database})
+    return sql_access.audit_defaults(tables, began, utc_now())
+
+
 def catalog_backup_restore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Back the catalogue up as text files, restore it into an empty store and measure every column."""
     outputs = Outputs(spark, "catalog_backup_restore", out_dir)

@@ -2,10 +2,10 @@
 
 from termlake.queries.feeds_sql import LAST_ENTRY_FIRST, WITH_FEEDS
 from termlake.queries.records_sql import WITH_RECORDS
-from termlake.schema import STORED_TABLES
+from termlake.schema import COUNTERS, STORED_TABLES
 
 
-def _with_load(mode: str, into_stored: bool) -> str:
+def with_load(mode: str, into_stored: bool, may_fail: bool = True) -> str:
     """Common table expressions that end in the catalogue after one load, keyed by public ids."""
     return f"""{WITH_FEEDS},
     stored AS (SELECT * FROM terms WHERE {into_stored}),
@@ -40,7 +40,7 @@ def _with_load(mode: str, into_stored: bool) -> str:
         EXCEPT SELECT * FROM old_edges),
     verdict AS (
         SELECT count(*) = count(DISTINCT iri) AND count(*) FILTER (outcome = 'inserted' AND length(term_id) > 50) = 0
-            AND NOT EXISTS (FROM new_xrefs WHERE length(item) > 50) AS passed
+            AND NOT EXISTS (FROM new_xrefs WHERE length(item) > 50) OR NOT {may_fail} AS passed
         FROM merged),
     final_terms AS (
         SELECT merged.* FROM merged, verdict WHERE passed
@@ -59,25 +59,25 @@ def _per_term(aggregate: str, *names: str) -> str:
     )
 
 
-_LISTS = _per_term(
+CHILD_LISTS = _per_term(
     "coalesce(list(item ORDER BY item) FILTER (item IS NOT NULL), [])", "synonyms", "parents", "mesh_ids"
 )
 CHILD_COUNTS = _per_term("count(*)", "synonym_count", "parent_count", "mesh_count")
-_NEW_CATALOG = f"SELECT term_id, iri, label, description, content_hash, {_LISTS} FROM final_terms t"
+_NEW_CATALOG = f"SELECT term_id, iri, label, description, content_hash, {CHILD_LISTS} FROM final_terms t"
 
-LOAD_FULL_INITIAL_SQL = _with_load("full", into_stored=False) + _NEW_CATALOG
+LOAD_FULL_INITIAL_SQL = with_load("full", into_stored=False) + _NEW_CATALOG
 
-LOAD_TEST_MODE_SQL = _with_load("test", into_stored=False) + _NEW_CATALOG
+LOAD_TEST_MODE_SQL = with_load("test", into_stored=False) + _NEW_CATALOG
 
-LOAD_FULL_REFRESH_SQL = _with_load("full", into_stored=True) + f"SELECT *, {_LISTS} FROM final_terms t"
+LOAD_FULL_REFRESH_SQL = with_load("full", into_stored=True) + f"SELECT *, {CHILD_LISTS} FROM final_terms t"
 
-LOAD_INCREMENTAL_SQL = _with_load("incremental", into_stored=True) + f"SELECT *, {_LISTS} FROM final_terms t"
+LOAD_INCREMENTAL_SQL = with_load("incremental", into_stored=True) + f"SELECT *, {CHILD_LISTS} FROM final_terms t"
 
-LOAD_RESTART_AFTER_STOP_SQL = f"""{_with_load("incremental", into_stored=True)}
+LOAD_RESTART_AFTER_STOP_SQL = f"""{with_load("incremental", into_stored=True)}
 SELECT term_id, iri, label, content_hash, {CHILD_COUNTS} FROM final_terms t
 """
 
-LOAD_RELEASE_NOTES_SQL = f"""{_with_load("incremental", into_stored=True)},
+LOAD_RELEASE_NOTES_SQL = f"""{with_load("incremental", into_stored=True)},
 old_texts AS (SELECT term_id, kind, item FROM stored UNPIVOT (item FOR kind IN (iri, label, description))),
 new_texts AS (SELECT term_id, kind, item FROM final_terms UNPIVOT (item FOR kind IN (iri, label, description)))
 SELECT *, 'removed' AS change FROM (FROM old_texts EXCEPT FROM new_texts)
@@ -88,7 +88,7 @@ UNION ALL SELECT term_id, 'mesh', item, 'added' FROM new_xrefs, verdict WHERE pa
 """
 
 LOAD_ENTRY_POINT_SQL = " UNION ALL ".join(
-    f"""({_with_load(mode, into_stored=True)},
+    f"""({with_load(mode, into_stored=True)},
     counts AS (
         SELECT (SELECT count(*) FROM taken) AS fetched, (SELECT count(*) FROM remaining) AS loaded,
             (SELECT count(*) FROM merged WHERE outcome = 'inserted') AS inserted)
@@ -98,7 +98,7 @@ LOAD_ENTRY_POINT_SQL = " UNION ALL ".join(
     for mode in ("full", "incremental", "test")
 )
 
-LOAD_TWICE_SQL = f"""{_with_load("full", into_stored=True)},
+LOAD_TWICE_SQL = f"""{with_load("full", into_stored=True)},
 growth(table_name, rows_before, added, written) AS (
     SELECT 'terms', (SELECT count(*) FROM terms), count(*) FILTER (outcome = 'inserted'),
         count(*) FILTER (outcome <> 'kept')
@@ -112,7 +112,7 @@ FROM growth, verdict
 UNION ALL SELECT 'load_runs', count(*), count(*) + 1, count(*) + 2, 0 FROM load_runs
 """
 
-LOAD_POSTGRES_UPSERT_SQL = f"""{_with_load("full", into_stored=True)},
+LOAD_POSTGRES_UPSERT_SQL = f"""{with_load("full", into_stored=True)},
 added AS (
     SELECT 'term_synonyms', * FROM new_synonyms UNION ALL SELECT 'term_edges', * FROM new_edges
     UNION ALL SELECT 'term_xrefs', * FROM new_xrefs)
@@ -121,6 +121,81 @@ FROM final_terms WHERE outcome <> 'kept'
 UNION ALL SELECT added.*, NULL, NULL, NULL, 'inserted' FROM added, verdict WHERE passed
 """
 
+_STATED = """SELECT 'term_synonyms' AS table_name, * FROM {0}_synonyms
+    UNION SELECT 'term_edges', * FROM {0}_edges WHERE item IS NOT NULL UNION SELECT 'term_xrefs', * FROM {0}_xrefs"""
+
+CATALOG_SYNC_SQL = f"""{with_load("full", into_stored=True)},
+gone AS (
+    SELECT term_id, iri FROM terms JOIN audit ON vocabulary = lower(split_part(term_id, ':', 1))
+    ANTI JOIN entries USING (term_id) WHERE complete),
+mirrored AS (FROM merged ANTI JOIN gone USING (term_id)),
+fed_links AS (
+    SELECT fed.term_id, l.url FROM fed JOIN (
+        SELECT iri, url FROM remaining WHERE url IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY iri {LAST_ENTRY_FIRST}) = 1) l USING (iri)),
+fed_synonyms AS (SELECT term_id, unnest(synonyms) AS item FROM remaining),
+fed_xrefs AS (
+    SELECT term_id, unnest(mesh_ids) AS item FROM (
+        SELECT * FROM remaining WHERE len([x FOR x IN structured_ids || string_ids IF x <> '']) > 0
+        QUALIFY row_number() OVER (PARTITION BY term_id {LAST_ENTRY_FIRST}) = 1)),
+fed_edges AS (
+    SELECT l.term_id, p.term_id AS item FROM fed_links l JOIN listed_parents USING (url)
+    JOIN mirrored p ON p.iri = parent_iri
+    UNION SELECT term_id, item FROM old_edges JOIN fed_links USING (term_id)
+    ANTI JOIN (FROM documents WHERE doc IS NOT NULL) USING (url)),
+before AS ({_STATED.format("old")}),
+after AS (
+    FROM ({_STATED.format("fed")} UNION FROM before ANTI JOIN fed USING (term_id)) SEMI JOIN mirrored USING (term_id)
+    WHERE table_name <> 'term_edges' OR item IN (SELECT term_id FROM mirrored)),
+changes AS (
+    SELECT *, 'inserted' AS action FROM (FROM after EXCEPT FROM before)
+    UNION ALL SELECT *, 'deleted' FROM (FROM before EXCEPT FROM after)
+    UNION ALL SELECT 'terms', *, 'deleted' FROM gone
+    UNION ALL SELECT 'terms', term_id, iri, outcome FROM (
+        SELECT term_id, iri, label, description, content_hash, outcome FROM mirrored WHERE outcome <> 'kept'
+        EXCEPT SELECT term_id, iri, label, description, content_hash, 'updated' FROM terms))
+FROM changes WHERE (SELECT count(*) = count(DISTINCT iri) FROM mirrored) AND NOT EXISTS (
+    FROM changes WHERE action = 'inserted'
+        AND length(CASE table_name WHEN 'terms' THEN term_id WHEN 'term_xrefs' THEN item END) > 50)
+"""
+
+_UNEQUAL = ", ".join(
+    f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)"
+    for name in ("iri", "label", "description", "content_hash", "synonyms", "parents", "mesh_ids")
+)
+
+CATALOG_COMPARE_SQL = f"""
+SELECT term_id,
+    CASE WHEN b.iri IS NULL THEN 'only_first' WHEN a.iri IS NULL THEN 'only_second' ELSE 'differs' END AS verdict,
+    [name FOR name IN [{_UNEQUAL}] IF name IS NOT NULL AND a.iri IS NOT NULL AND b.iri IS NOT NULL] AS differing_fields
+FROM ({LOAD_INCREMENTAL_SQL}) a FULL JOIN ({LOAD_FULL_INITIAL_SQL}) b USING (term_id)
+WHERE verdict <> 'differs' OR len(differing_fields) > 0
+"""
+
+CATALOG_SQL_TABLES_SQL = f"""{WITH_RECORDS},
+new_terms AS (FROM latest ANTI JOIN terms USING (term_id)),
+new_edges AS (
+    SELECT c.id, p.id FROM named_parents JOIN terms c ON c.iri = child_iri JOIN terms p ON p.iri = parent_iri
+    EXCEPT SELECT child_id, parent_id FROM term_edges),
+new_xrefs AS (
+    SELECT id, unnest(mesh_ids) FROM records JOIN terms USING (term_id) EXCEPT SELECT term_id, mesh_id FROM term_xrefs),
+new_runs AS (
+    SELECT execution_id FROM run_events WHERE kind = 'open' AND execution_mode IN ('full', 'incremental', 'test')
+    EXCEPT SELECT execution_id FROM load_runs)
+""" + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) + (SELECT count(*) FROM {new}) AS row_count,
+        count(*) - count({column}) AS null_count,
+        count(*) FILTER ({column} = {default}) + (SELECT count(*) FROM {new}) AS default_count
+    FROM {table}"""
+    for table, columns, default, new in [
+        ("terms", ("created_at", "updated_at"), "NULL", "new_terms"),
+        ("term_edges", ("relationship_type",), "'is_a'", "new_edges"),
+        ("term_xrefs", ("source_db",), "'MSH'", "new_xrefs"),
+        ("load_runs", COUNTERS, "0", "new_runs"),
+    ]
+    for column in columns
+)
+
 _LATEST_FIRST = "ORDER BY fetched_at DESC, record_id DESC"
 
 LOAD_BACKFILL_SQL = f"""{WITH_RECORDS.replace("WITH", "WITH RECURSIVE", 1)},

@@ -5,13 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlake.operators.reports import with_child_counts
+from termlake.operators.reports import with_child_counts, with_child_lists
 from termlake.schema import CATALOG_TABLES, FEED_PAGES, PARENT_DOCS, RECORDS, RUN_EVENTS, TERM_CONTENT, TERMS, Table
 from termlake.sources.outputs import Outputs
 from termlake.sources.store import Snapshot, Store
 from termlake.sources.tables import Tables
 from termlake.streaming import deliveries, monitors
 from termlake.streaming.backfill import backfill
+from termlake.streaming.feed_load import FeedLoad
 from termlake.streaming.ingest import page_ingest
 from termlake.streaming.job import StreamJob
 
@@ -31,6 +32,19 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return terms.select("term_id", *TERM_CONTENT, "synonym_count", "parent_count", "mesh_count")
 
 
+def stream_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load pages as they land, in any order, and take none that lies behind a gap or the end of its feed."""
+    data, outputs = Tables(spark, data_dir), Outputs(spark, "stream_feed_load", out_dir)
+    store = outputs.new_store(data.pick(*CATALOG_TABLES))
+    loading, last_id = FeedLoad(store, data.parent_docs), store.current().last_id(TERMS)
+    _backfill(outputs, data.pick(FEED_PAGES), loading.job, store)
+    published = loading.finish(Tables(spark, outputs / "landing").stream(FEED_PAGES))
+    terms = with_child_lists(published.catalog()).join(published.read(loading.places), "term_id", "left")
+    outcome = f"CASE WHEN pos IS NULL THEN 'kept' WHEN id > {last_id} THEN 'inserted' ELSE 'updated' END AS outcome"
+    lists = ("synonyms", "parents", "mesh_ids")
+    return terms.selectExpr("term_id", *TERM_CONTENT, outcome, *lists, "vocabulary", "page_no", "pos")
+
+
 def stream_terms_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the terms current from a stream of records, so that late ones never overwrite newer ones."""
     data, outputs = Tables(spark, data_dir), Outputs(spark, "stream_terms_upsert", out_dir)

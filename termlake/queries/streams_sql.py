@@ -1,7 +1,7 @@
 """The final results of ``termlake.queries.streams`` in DuckDB's SQL, computed in one go."""
 
 from termlake.queries.feeds_sql import WITH_FEEDS, raw_terms
-from termlake.queries.loads_sql import CHILD_COUNTS
+from termlake.queries.loads_sql import CHILD_COUNTS, CHILD_LISTS, with_load
 from termlake.queries.records_sql import WITH_RECORDS, cleaned
 
 STREAM_PAGE_INGEST_SQL = f"""{WITH_FEEDS},
@@ -25,6 +25,11 @@ final_edges AS (
 SELECT *, {CHILD_COUNTS} FROM final_terms t
 """
 
+STREAM_FEED_LOAD_SQL = f"""{with_load("incremental", into_stored=True, may_fail=False)}
+SELECT t.* EXCLUDE (created_at, updated_at), {CHILD_LISTS}, vocabulary, page_no, pos
+FROM final_terms t LEFT JOIN fed ON fed.term_id = t.term_id
+"""
+
 STREAM_TERMS_UPSERT_SQL = f"""{WITH_RECORDS},
 applied AS (
     SELECT l.*, t.created_at FROM latest l LEFT JOIN terms t USING (term_id)

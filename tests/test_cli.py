@@ -55,6 +55,23 @@ def test_the_exit_status_follows_the_run(spark, termlake, tmp_path):
     assert bag(runs) == bag([(1, "test", "success", 2), (2, "full", "failed", 3), (3, "test", "failed", 0)])
 
 
+def test_a_store_is_mirrored_compared_clustered_and_opened_to_sql(spark, termlake, tmp_path):
+    store, copy = tmp_path / "store", tmp_path / "for lookups"
+    crawl = write_tables(tmp_path / "crawl", {FEED_PAGES: [page(0, listing([entry("T:1")], 0, 1))]})
+    commands = [
+        ("import", "--bucket-rows", 1),
+        ("mirror", "--landing", crawl),
+        ("compare", tmp_path / "data", store, "--output", tmp_path / "compared"),
+        ("cluster", "--data", store, "--to", copy),
+        ("find", "updated", "2025-01-01", "9999-01-01", "--store", copy, "--output", tmp_path / "found"),
+        ("tables", "mirrored", "--data", store, "--to", tmp_path / "sql"),
+    ]
+    assert [termlake(*command) for command in commands] == [0] * len(commands)
+    compared = spark.read.parquet(str(tmp_path / "compared"))
+    assert bag(compared) == bag([("T:1", "differs", ["content_hash"]), ("T:2", "only_first", [])])
+    assert spark.read.parquet(str(tmp_path / "found")).collect() == spark.table("mirrored.terms").collect() != []
+
+
 def test_a_store_is_imported_maintained_backed_up_and_queried(spark, termlake, tmp_path, capsys):
     restored = tmp_path / "restored"
     commands = [

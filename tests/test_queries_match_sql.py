@@ -21,7 +21,7 @@ SQL = sql_by_query()
 CASES = [
     *(("sample", name) for name in SQL),
     *((data, name) for data in ("awkward", "empty") for name in QUERIES),
-    *(("conflicting", name) for name in SQL if name.startswith("load_") or name == "stream_page_ingest"),
+    *(("conflicting", name) for name in SQL if re.match("load_|catalog_sync|stream_(page_ingest|feed_load)", name)),
 ]
 
 
