@@ -26,6 +26,9 @@ from termlake.llm.arrays import from_binary
 from termlake.llm.frames import shielded
 from termlake.llm.polls import Poll, route
 
+# A row takes about this much of a block besides its values.
+ROW_BYTES = 32
+
 BLOCK_BYTES = 4 << 20
 QUESTIONS_PER_SHARD = 1_000_000
 
@@ -61,19 +64,19 @@ class Blocks:
 
     def __init__(self, docs: DataFrame):
         self._cores = docs.sparkSession.sparkContext.defaultParallelism
-        self._bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         self._scale = float(docs.sparkSession.conf.get(SCALE_SETTING, "1"))
-        count = self._parts_of(BLOCK_BYTES)
+        rows = shielded(docs, "doc_id", "text")
+        widths = (F.sum(F.octet_length(F.col(name).cast("string"))).alias(name) for name in rows.columns)
+        sizes = rows.agg(F.count("*") * ROW_BYTES, *widths).first()
+        self._bytes = sizes.text or 0
+        count = self._parts_of(sum(filter(None, sizes)), BLOCK_BYTES)
         # With the partition in the hash, even rows that are equal throughout are spread out.
         block = F.pmod(F.hash("doc_id", "text_hash", F.spark_partition_id()), F.lit(count))
-        self.rows = (
-            shielded(docs, "doc_id", "text")
-            .withColumns({"text": F.col("text").cast("binary"), "text_hash": F.xxhash64("text")})
-            .withColumn("block", block)
-        )
+        hashed = rows.withColumns({"text": F.col("text").cast("binary"), "text_hash": F.xxhash64("text")})
+        self.rows = hashed.withColumn("block", block)
 
-    def _parts_of(self, text_bytes: float) -> int:
-        return max(self._cores, ceil(self._bytes / text_bytes / self._scale))
+    def _parts_of(self, total_bytes: int, part_bytes: float) -> int:
+        return max(self._cores, ceil(total_bytes / part_bytes / self._scale))
 
     def schema_with(self, ddl: str) -> StructType:
         """The columns of a block's rows, followed by some more."""
@@ -94,7 +97,7 @@ class Blocks:
         questions find their shards, and then an array per field. ``bytes_per_question`` is an estimate of
         how much text gives rise to one, and only sizes the shards.
         """
-        shard_count = self._parts_of(bytes_per_question * QUESTIONS_PER_SHARD)
+        shard_count = self._parts_of(self._bytes, bytes_per_question * QUESTIONS_PER_SHARD)
         way = route(poll, shard_count, BLOCK_BYTES * self._scale / bytes_per_question)
 
         def send(block: Block, *delivered: pa.Table) -> pa.Table:
