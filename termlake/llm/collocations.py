@@ -92,9 +92,7 @@ def _part(first: Column | int, words: Column | int) -> Column:
 
 def _phrase_counts(texts: DataFrame, min_count: int, max_words: int) -> Scratch:
     """The exact ``count`` for the ``path`` of every frequent phrase, of the parts of its cuts, and of its language."""
-    # Longer parts of a frequent phrase are frequent themselves.
-    needed = F.array("path", _part(0, 0), _part(0, 1), _part(F.size("path") - 2, 1))
-    distinct = possibly_frequent(texts, min_count, max_words).select(F.explode(needed).alias("path")).distinct()
+    distinct = possibly_frequent(texts, min_count, max_words).distinct()
     paths = settle(distinct.withColumn("number", F.monotonically_increasing_id()))
     if not paths.count:
         return settle(paths.rows.toDF("path", "count"))
@@ -130,13 +128,9 @@ def score_counts(counts: DataFrame, min_count: int, absorbing_percent: int) -> D
     """The result of ``score_phrases``, from the ``count`` of each ``path``."""
     candidates = counts.where((F.size("path") > 2) & (F.col("count") >= min_count)).toDF("path", "a")
     words = F.size("path") - 1
-    inside = (
-        candidates.where(words > 2)
-        .withColumn("length", F.explode(F.sequence(F.lit(2), words - 1)))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), words - F.col("length"))))
-        .groupBy(_part(F.col("first"), F.col("length")).alias("path"))
-        .agg(F.max("a").alias("longer"))
-    )
+    # No phrase around a candidate is more frequent than the most frequent of those with just one word more.
+    shortened = F.explode(F.array(_part(0, words - 1), _part(1, words - 1))).alias("path")
+    inside = candidates.where(words > 2).select(shortened, "a").groupBy("path").agg(F.max("a").alias("longer"))
     free = candidates.join(inside, "path", "left").where(f"longer IS NULL OR 100 * longer < {absorbing_percent} * a")
     return _weakest_cuts(free, counts)
 

@@ -85,6 +85,12 @@ class _Occurrences:
         return verdicts
 
 
+def _once(positions: np.ndarray, *columns: pa.DictionaryArray) -> np.ndarray:
+    """One of the positions for each combination of values that the columns have there."""
+    values = np.stack([column.indices.to_numpy()[positions] for column in columns], axis=1)
+    return positions[np.unique(values, axis=0, return_index=True)[1]]
+
+
 def _runs_of(block: Block) -> WordRuns:
     return WordRuns(block.content, block.offsets, block.rows.column(0).combine_chunks())
 
@@ -132,15 +138,19 @@ class _Search:
         pairs, on_pairs = _pairs(text := _runs_of(block)), mail["on_pairs"].to_numpy()
         pair_verdicts = pairs.verdicts(mail.filter(on_pairs))
         longer = self._longer(text, pairs, pair_verdicts)
-        chosen = (pairs, pair_verdicts == _TO_SPELL), (longer, longer.verdicts(mail.filter(~on_pairs)) == _TO_SPELL)
-        paths = [text.spell(found.starts[wanted], found.lengths[wanted]) for found, wanted in chosen]
+        chosen, firsts = longer.verdicts(mail.filter(~on_pairs)) == _TO_SPELL, pairs.starts[pair_verdicts == _TO_SPELL]
+        # Every word and every language of a frequent phrase is also one of a frequent pair.
+        short = _once(firsts, text.languages), _once(np.append(firsts, firsts + 1), text.languages, text.words), firsts
+        paths = [text.spell(starts, np.full(len(starts), length)) for length, starts in enumerate(short)]
+        paths.append(text.spell(longer.starts[chosen], longer.lengths[chosen]))
         return pa.table({"path": pa.concat_arrays(paths)})
 
 
 def possibly_frequent(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
     """The ``path`` of every phrase of 2 to ``max_words`` words whose 64-bit hash occurs ``min_count`` times.
 
-    ``texts`` has a ``doc_id`` and, in UTF-8, a ``lang`` and a ``text``. A path may be listed several times.
+    ``texts`` has a ``doc_id`` and, in UTF-8, a ``lang`` and a ``text``. The single words and the languages of those
+    phrases are listed too, and any path may be listed several times.
     """
     search = _Search(min_count, max_words)
     poll = Poll({"key": np.uint64, "vote": np.uint32}, search.judge, np.add)
