@@ -68,7 +68,7 @@ def test_a_store_is_mirrored_compared_clustered_and_opened_to_sql(spark, termlak
     ]
     assert [termlake(*command) for command in commands] == [0] * len(commands)
     compared = spark.read.parquet(str(tmp_path / "compared"))
-    assert bag(compared) == bag([("T:1", "differs", ["content_hash"]), ("T:2", "only_first", [])])
+    assert bag(compared) == bag([("T:1", "differs", ["content_hash", "synonyms"]), ("T:2", "only_first", [])])
     assert spark.read.parquet(str(tmp_path / "found")).collect() == spark.table("mirrored.terms").collect() != []
 
 

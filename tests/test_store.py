@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from itertools import pairwise
 
 import pytest
@@ -104,12 +105,17 @@ def test_only_a_small_batch_narrows_a_table(spark, tmp_path, monkeypatch, pushed
     assert published.read_matching(NOTES, "key", large, "wanted").count() == 100
 
 
-def test_files_hold_separate_key_ranges_and_a_tiny_batch_is_pushed_into_the_scan(spark, tmp_path, many_partitions):
-    rows = frame(spark, TERMS, map(term, range(500))).repartition(4)
-    published = Store.create(spark, tmp_path, {TERMS: rows}).current()
-    files = published.read(TERMS).groupBy(F.input_file_name()).agg(F.min("term_id"), F.max("term_id"))
+def test_the_files_of_a_table_without_buckets_hold_separate_key_ranges(spark, tmp_path, many_partitions):
+    plain, rows = replace(TERMS, bucket_by=()), frame(spark, TERMS, map(term, range(500))).repartition(4)
+    published = Store.create(spark, tmp_path, {plain: rows}).current()
+    files = published.read(plain).groupBy(F.input_file_name()).agg(F.min("term_id"), F.max("term_id"))
     ranges = sorted(row[1:] for row in files.collect())
     assert len(ranges) > 1 and all(before[1] < after[0] for before, after in pairwise(ranges))
+
+
+@pytest.mark.parametrize("layout", [TERMS, replace(TERMS, bucket_by=())], ids=["bucketed", "plain"])
+def test_a_tiny_batch_is_pushed_into_the_scan(spark, tmp_path, layout):
+    published = Store.create(spark, tmp_path, {layout: frame(spark, TERMS, map(term, range(500)))}).current()
     matching = published.read_matching(TERMS, "term_id", save_scratch(frame(spark, TERMS, [term(7)])))
     assert "EqualTo(term_id,T:7)" in plan_of(matching) and matching.count() == 1
 
