@@ -33,6 +33,9 @@ MAX_BUCKETS = 16_384
 # A smaller table is still cut into a bucket per core, but none of fewer rows than this.
 MIN_ROWS_PER_BUCKET = 1_000
 
+# A page is the least that Parquet reads of a sorted bucket in order to find one key.
+ROWS_PER_PAGE = 2_000
+
 _PARTITIONS_PER_STATEMENT = 500
 
 
@@ -62,7 +65,8 @@ class Bucketing:
         spark, name = rows.sparkSession, f"default.termlake_{uuid4().hex}"
 
         def in_buckets(writer: DataFrameWriter) -> None:
-            bucketed = writer.partitionBy(BUCKET).bucketBy(self.count, *self.table.bucket_by)
+            paged = writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+            bucketed = paged.partitionBy(BUCKET).bucketBy(self.count, *self.table.bucket_by)
             bucketed.sortBy(*self.table.bucket_by).saveAsTable(name, "parquet", path=path)
             spark.sql(f"DROP TABLE {name}")
 

@@ -18,7 +18,7 @@ from functools import partial, reduce
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlake.functions.literals import literal_rows
@@ -26,7 +26,7 @@ from termlake.functions.reshape import stack
 from termlake.operators import narrowing
 from termlake.operators.merge import with_stored
 from termlake.schema import CATALOG_TABLES, STORED_TABLES, TERMS, Catalog, Table
-from termlake.sources.buckets import BUCKET, ROWS_PER_BUCKET, Bucketing, bucket_count
+from termlake.sources.buckets import BUCKET, ROWS_PER_BUCKET, ROWS_PER_PAGE, Bucketing, bucket_count
 from termlake.sources.files import Folder
 from termlake.workspace import MAX_BROADCAST_ROWS, Saved, Saver, concurrently, materialize, save
 
@@ -91,16 +91,18 @@ class Snapshot:
         """``with_stored`` for a batch of ``at_most`` so many rows, no two of which share the table's ``bucket_by``.
 
         The batch goes to the table's buckets. Those are never shuffled, and are read only if it has a key for them.
+        Of a tiny batch's buckets, only the pages around its keys are read.
         """
         key, parts, bucketing = table.bucket_by, self._parts(table), self._bucketing(table)
+        on_own_pages = self._page_filter(table, batch, at_most)
 
         def narrowed(rows: DataFrame, their_parts: list[dict]) -> DataFrame:
-            few = self._is_small(at_most, their_parts) and at_most <= MAX_BROADCAST_ROWS
+            rows, few = rows.where(on_own_pages), self._is_small(at_most, their_parts) and at_most <= MAX_BROADCAST_ROWS
             return narrowing.by_broadcast(rows, F.xxhash64(*key), batch.select(F.xxhash64(*key))) if few else rows
 
         if not bucketing or at_most > MAX_ALIGNED_GROWTH * parts[0]["rows"]:
             return with_stored(batch, narrowed(self.read(table), parts), key, *columns)
-        bulk = self._bulk_near(table, batch, at_most)
+        bulk = self._bulk_near(table, batch, at_most).where(on_own_pages)
         if len(parts) == 1:
             return with_stored(bucketing.align(batch), bulk, key, *columns)
         later = narrowed(self._numbered(table, parts[1:]), parts[1:])
@@ -162,6 +164,13 @@ class Snapshot:
         prunes = at_most <= MAX_PRUNING_KEYS * (bucketing.count - 1) and set(table.bucket_by) <= set(batch.columns)
         return bucketing.read(self.spark, self._bucket_paths(self._parts(table)[0]), batch if prunes else None)
 
+    def _page_filter(self, table: Table, batch: DataFrame, at_most: int) -> Column:
+        """A test of the column that a table's files are sorted by, if the batch's keys leave most pages out."""
+        if at_most > MAX_PUSHED_KEYS or not self._is_small(max(at_most, 1) * ROWS_PER_PAGE, self._parts(table)):
+            return F.lit(True)
+        column = table.bucket_by[0]
+        return narrowing.is_among(column, (key for (key,) in batch.select(column).collect()))
+
     def _paths(self, parts: list[dict]) -> Iterable[str]:
         for part in parts:
             yield from self._bucket_paths(part).values() if "buckets" in part else [self._folder / part["folder"]]

@@ -1,5 +1,6 @@
 """Follow a stream of delivered records. The store's tables are the state, so no record is too late."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,8 @@ from termlake.operators.merge import latest_per_term, with_new_ids
 from termlake.operators.skew import lookup
 from termlake.schema import RECORDS, TERM_CONTENT, TERMS, Table
 from termlake.sources.store import Draft
-from termlake.streaming.job import StreamJob
+from termlake.streaming.ingest import rows_for, side_table
+from termlake.streaming.job import StreamJob, first_batch_test
 from termlake.workspace import Saved, concurrently, save_scratch
 
 REJECTED_RECORDS = Table("rejected_records", {**RECORDS.columns, "missing_fields": "string"}, key=RECORDS.key)
@@ -27,10 +29,9 @@ TERM_SOURCES = Table(
     bucket_by=("term_id",),
 )
 
-# The smallest public id that has been delivered with each IRI.
-DELIVERED_IRIS = Table(
-    "delivered_iris", {"parent_iri": "string", "parent_term_id": "string"}, key=("parent_iri",), sort_by=("parent_iri",)
-)
+# The public id that is stored with each IRI, and the smallest that has been delivered with it.
+STORED_IRIS = side_table("stored_iris", {"parent_iri": "string", "stored_id": "string"}, 1)
+DELIVERED_IRIS = side_table("delivered_iris", {"parent_iri": "string", "parent_term_id": "string"}, 1)
 
 # The order keeps the edges that may still change apart from the far more that never will.
 DELIVERED_EDGES = Table(
@@ -88,31 +89,26 @@ def _upsert_batch(draft: Draft, records: Saved) -> None:
 def pending_edges(terms: DataFrame, records: DataFrame) -> StreamJob:
     """The job that resolves each named parent among the stored ``terms`` or the delivered ones.
 
-    An edge whose parent is in neither is 'pending', and is settled whenever that parent arrives.
+    An edge whose parent is in neither is 'pending', and is settled whenever that parent arrives. The ``terms``
+    are read once, with the job's first batch, which deals their IRIs into buckets for the later ones.
     """
     named = clean(records).select("term_id", "iri", F.explode_outer(parent_iris("parent_refs")).alias("parent_iri"))
-    return StreamJob("pending_edges", named, partial(_resolve_batch, terms))
+    is_first = first_batch_test("pending_edges.terms_read_by")
+    return StreamJob("pending_edges", named, partial(_resolve_batch, terms, is_first))
 
 
-def _resolve_batch(terms: DataFrame, draft: Draft, named: Saved) -> None:
+def _resolve_batch(terms: DataFrame, is_first: Callable[[Draft], bool], draft: Draft, named: Saved) -> None:
+    if is_first(draft):
+        draft.replace(STORED_IRIS, terms.select("iri", "term_id").toDF(*STORED_IRIS.columns))
     key = list(DELIVERED_EDGES.key)
-    owners_before = draft.read_matching(DELIVERED_IRIS, "parent_iri", named, "iri").toDF("parent_iri", "before")
-    better_owners = (
-        named.rows.groupBy(F.col("iri").alias("parent_iri"))
-        .agg(F.min("term_id").alias("parent_term_id"))
-        .join(owners_before, "parent_iri", "left")
-        .where("before IS NULL OR parent_term_id < before")
-        .drop("before")
-    )
+    owners = named.rows.groupBy(F.col("iri").alias("parent_iri")).agg(F.min("term_id").alias("parent_term_id"))
+    found = draft.look_up(DELIVERED_IRIS, owners, named.count, "parent_term_id")
+    better_owners = found.where("stored IS NULL OR parent_term_id < stored.parent_term_id").drop("stored")
     arrived = draft.upsert(DELIVERED_IRIS, better_owners)
     waiting = draft.read_matching(DELIVERED_EDGES, "parent_iri", arrived).where("edge_state <> 'stored'").select(*key)
     settled = lookup(waiting, arrived.rows, "parent_iri").withColumn("edge_state", F.lit("delivered"))
 
-    # With the batch on this side of a join, Spark broadcasts it if it is small and only scans the terms.
-    stored = terms.selectExpr("iri AS parent_iri", "term_id AS stored_id").join(
-        named.rows.select("parent_iri").distinct(), "parent_iri", "left_semi"
-    )
-    delivered = draft.read_matching(DELIVERED_IRIS, "parent_iri", named)
+    stored, delivered = (rows_for(draft, table, named) for table in (STORED_IRIS, DELIVERED_IRIS))
     pairs = named.rows.where("parent_iri IS NOT NULL").select(*key).distinct()
     unseen = pairs.join(draft.read_matching(DELIVERED_EDGES, "term_id", named), key, "left_anti")
     new = lookup(lookup(unseen, stored, "parent_iri", "left"), delivered, "parent_iri", "left").selectExpr(

@@ -3,11 +3,13 @@
 Every answered request counts at once; ``feed_load`` honours the ends of feeds instead. Side tables make the result
 independent of batching: where each term's winning entry stood, which terms have claimed each IRI, which
 parent IRIs each term has named, which parent documents have come, and which links still wait for theirs.
+
+A batch finds stored rows only by the keys that they are bucketed by, so a small one reads little of the catalogue.
+For that, the first batch deals the stored IRIs into buckets of their own.
 """
 
 from collections.abc import Callable
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +24,8 @@ from termlake.operators.skew import lookup
 from termlake.plans.merging import add_absent, terms_to_write, without_unchanged
 from termlake.schema import EDGES, FEED_PAGES, SYNONYMS, TERM_CONTENT, TERMS, XREFS, Table
 from termlake.sources.store import Draft, Snapshot, Store
-from termlake.streaming.job import StreamJob
-from termlake.workspace import Saved, concurrently, save_scratch
+from termlake.streaming.job import StreamJob, first_batch_test
+from termlake.workspace import Saved, concurrently, materialize, save_scratch
 
 _REQUEST = {name: FEED_PAGES.columns[name] for name in FEED_PAGES.key}
 PLACE = {**_REQUEST, "pos": "int"}
@@ -44,6 +46,7 @@ def side_table(name: str, columns: dict[str, str], key_length: int) -> Table:
 
 WINNING_PLACES = side_table("winning_places", {"term_id": "string", **PLACE}, 1)
 IRI_CLAIMS = side_table("iri_claims", {"parent_iri": "string", "parent_id": "bigint"}, 2)
+FIRST_IRI_CLAIMS = side_table("first_iri_claims", dict(IRI_CLAIMS.columns), 1)
 NAMED_PARENTS = side_table("named_parents", {"parent_iri": "string", "child_id": "bigint"}, 2)
 DOCUMENTS = side_table("parent_documents", {"url": "string", "parent_refs": "array<string>"}, 1)
 PENDING_LINKS = side_table("pending_links", {"url": "string", "term_id": "bigint"}, 2)
@@ -84,13 +87,8 @@ def _streamed_documents(draft: Draft, items: Saved) -> DataFrame:
 
 def _standing_documents(parent_docs: DataFrame) -> Callable[[Draft, Saved], DataFrame | None]:
     """Hand the table over until a batch of this job has been published."""
-    job = uuid4().hex
-
-    def documents(draft: Draft, items: Saved) -> DataFrame | None:
-        read_by, draft.notes["page_ingest.documents_read_by"] = draft.notes.get("page_ingest.documents_read_by"), job
-        return None if read_by == job else parent_docs
-
-    return documents
+    is_first = first_batch_test("page_ingest.documents_read_by")
+    return lambda draft, items: parent_docs if is_first(draft) else None
 
 
 def _merge_batch(store: Store, documents_of: Callable, draft: Draft, items: Saved) -> None:
@@ -101,6 +99,7 @@ def _merge_batch(store: Store, documents_of: Callable, draft: Draft, items: Save
         draft.spark,
         lambda: save_scratch(without_unchanged(beginning, items.rows.where("valid"), items.count)),
         lambda: _add_documents(draft, documents_of(draft, items)),
+        lambda: _note_first_claims(draft, beginning),
         lambda: set_aside(draft, UNREADABLE_PAGES, items.rows.where("NOT readable")),
         lambda: set_aside(draft, REJECTED_ENTRIES, rejected_entries(items.rows.where("pos IS NOT NULL"))),
     )
@@ -110,7 +109,7 @@ def _merge_batch(store: Store, documents_of: Callable, draft: Draft, items: Save
         draft.spark,
         lambda: add_absent(draft, SYNONYMS, synonym_rows(entries.rows), entries.figures["synonyms"]),
         lambda: add_absent(draft, XREFS, xref_rows(entries.rows), entries.figures["mesh_ids"]),
-        lambda: _add_edges(draft, entries, documents, beginning),
+        lambda: _add_edges(draft, entries, documents),
     )
 
 
@@ -149,7 +148,22 @@ def _remember(draft: Draft, table: Table, rows: DataFrame) -> Saved:
     """Add the rows that a side table lacks, and return those."""
     offered = save_scratch(rows.toDF(*table.columns).distinct())
     found = draft.look_up(table, offered.rows, offered.count, table.key[0])
-    return draft.append(table, found.where("stored IS NULL").drop("stored"))
+    # Buckets help only where the column that a table is looked up by is its whole key.
+    at_most = offered.count if len(table.key) == 1 else None
+    return draft.append(table, found.where("stored IS NULL").drop("stored"), at_most)
+
+
+def rows_for(draft: Draft, table: Table, batch: Saved) -> DataFrame:
+    """The rows of a side table whose key, which is a single column, occurs in a batch."""
+    [key], others = table.key, [name for name in table.columns if name not in table.key]
+    found = draft.look_up(table, batch.rows.select(key).dropna().distinct(), batch.count, *others)
+    return found.where("stored IS NOT NULL").select(key, "stored.*")
+
+
+def _note_first_claims(draft: Draft, beginning: Snapshot) -> None:
+    if not draft.has(FIRST_IRI_CLAIMS):
+        claims = beginning.read(TERMS).select("iri", "id").toDF(*FIRST_IRI_CLAIMS.columns)
+        draft.replace(FIRST_IRI_CLAIMS, claims, beginning.size(TERMS))
 
 
 def _add_documents(draft: Draft, requests: DataFrame | None) -> Saved | None:
@@ -160,10 +174,13 @@ def _add_documents(draft: Draft, requests: DataFrame | None) -> Saved | None:
 
 def _name_parents(draft: Draft, entries: Saved, new_documents: Saved | None) -> Saved:
     """Note the parents behind the batch's links, and behind the earlier links that its documents answer."""
-    links, documents = entries.rows.select("url", "term_id").dropna(), draft.read_matching(DOCUMENTS, "url", entries)
+    links, documents = entries.rows.select("url", "term_id").dropna(), materialize(rows_for(draft, DOCUMENTS, entries))
     named = follow_links(links, documents)
-    if new_documents:
-        named = named.union(follow_links(draft.read_matching(PENDING_LINKS, "url", new_documents), new_documents.rows))
+    if new_documents and new_documents.count and draft.size(PENDING_LINKS):
+        pending = draft.read_matching(PENDING_LINKS, "url", new_documents)
+        answered = save_scratch(lookup(pending, new_documents.rows, "url", "left_semi"))
+        draft.delete(PENDING_LINKS, answered)
+        named = named.union(follow_links(answered.rows, new_documents.rows))
     newly_named, _ = concurrently(
         draft.spark,
         lambda: _remember(draft, NAMED_PARENTS, named.select("parent_iri", "term_id")),
@@ -172,7 +189,7 @@ def _name_parents(draft: Draft, entries: Saved, new_documents: Saved | None) ->
     return newly_named
 
 
-def _add_edges(draft: Draft, entries: Saved, new_documents: Saved | None, beginning: Snapshot) -> None:
+def _add_edges(draft: Draft, entries: Saved, new_documents: Saved | None) -> None:
     """Add the edges that a batch completes, by naming a parent or by bringing one that was named before.
 
     Named parents are kept even once they have an edge, because another term may yet claim that IRI.
@@ -182,7 +199,7 @@ def _add_edges(draft: Draft, entries: Saved, new_documents: Saved | None, beginn
         lambda: _name_parents(draft, entries, new_documents),
         lambda: _remember(draft, IRI_CLAIMS, entries.rows.select("iri", "term_id")),
     )
-    first_claims = beginning.read_matching(TERMS, "iri", named, "parent_iri").select("iri", "id")
+    first_claims = rows_for(draft, FIRST_IRI_CLAIMS, named)
     by_name = lookup(named.rows, draft.read_matching(IRI_CLAIMS, "parent_iri", named).union(first_claims), "parent_iri")
     by_claim = lookup(draft.read_matching(NAMED_PARENTS, "parent_iri", claimed), claimed.rows, "parent_iri")
     completed = save_scratch(by_name.union(by_claim))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,17 @@ from termlake.sources.store import Draft, Store
 from termlake.workspace import Saved, save, scratch_scope, temporary_folder
 
 
+def first_batch_test(note: str) -> Callable[[Draft], bool]:
+    """A test for one start of a job. It holds until a draft that it was asked about has been published."""
+    start = uuid4().hex
+
+    def is_first(draft: Draft) -> bool:
+        noted, draft.notes[note] = draft.notes.get(note), start
+        return noted != start
+
+    return is_first
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and how one batch of it changes a store.

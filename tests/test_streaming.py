@@ -12,7 +12,7 @@ from termlake.sources.store import Draft, Store
 from termlake.sources.tables import Tables
 from termlake.streaming import deliveries, ingest, monitors
 from termlake.streaming.job import StreamJob
-from tests.building import STORED_AT, at, entry, frame, iri_of, listing, page, parent_doc, record, term
+from tests.building import STORED_AT, at, entry, frame, iri_of, link_of, listing, page, parent_doc, record, term
 from tests.comparing import bag
 
 
@@ -93,8 +93,10 @@ def test_a_parent_document_gives_its_edge_whether_it_lands_before_or_after_its_p
     assert parents(rig.send(restarted(), FEED_PAGES, page(0, listing([entry("T:2"), entry("T:3")])))) == bag(
         [("T:3", ["T:2"])]
     )
+    assert bag(rig.store.current().read(ingest.PENDING_LINKS).select("url")) == bag([(link_of("T:2"),)])
     published = rig.send(restarted(), PARENT_DOCS, parent_doc("T:2", "T:1", attempt=2))
     assert parents(published) == bag([("T:2", ["T:1"]), ("T:3", ["T:2"])])
+    assert published.read(ingest.PENDING_LINKS).isEmpty()
 
 
 def test_a_late_record_moves_only_the_creation_time(rig):
