@@ -3,6 +3,9 @@
 The executors write the files side by side and never talk to the database, so a task that runs again cannot
 load a row twice. A script is one transaction. It creates the tables that are absent, copies the files into
 temporary tables and merges from there, so it can be applied again and to a database that is filled already.
+
+Every script goes by public ids and lets the database number its rows, so scripts of both kinds can follow each
+other. None changes the constraints of a table that exists.
 """
 
 from collections.abc import Collection, Iterable, Iterator, Mapping
@@ -25,6 +28,8 @@ _TYPES = {"bigint": "bigint", "string": "text", "timestamp_ntz": "timestamp"}
 # What the database fills in, beyond the tables' own defaults, for a row that is inserted without these columns.
 _DEFAULTS = {**dict.fromkeys(COUNTERS, "0"), "created_at": "now()", "updated_at": "now()"}
 
+_RENEWED = "{0} = excluded.{0}"
+
 
 def _portable(table: Table) -> Table:
     """A table's shape without internal ids: it has no key, and names terms by their public ids."""
@@ -51,6 +56,8 @@ def create_statement(table: Table) -> str:
             yield "GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"
         elif name in table.required:
             yield "NOT NULL"
+        if name in table.term_refs:
+            yield f"REFERENCES {TERMS.name} (id) ON DELETE CASCADE"
         if table.defaults.get(name):
             yield f"DEFAULT '{table.defaults[name]}'"
         if name in _DEFAULTS:
@@ -71,64 +78,67 @@ def _stage(shape: Table) -> Iterator[str]:
     yield f"ANALYZE staged_{shape.name};"
 
 
-def _upsert(table: Table, columns: Collection[str], key: Collection[str], renewed: Iterable[str]) -> str:
-    return (
-        f"INSERT INTO {table.name} ({_listed(columns)})\nSELECT {_listed(columns)} FROM staged_{table.name}\n"
-        f"ON CONFLICT ({_listed(key)}) DO UPDATE SET {_listed(renewed, '{0} = excluded.{0}')};"
-    )
-
-
-def _script(shapes: Mapping[Table, Table], merges: Iterable[str]) -> str:
-    """Foreign keys are lifted for the merges and then put back unvalidated, which lets existing orphans in."""
-    references = [(table, column, f"{table.name}_{column}_fkey") for table in shapes for column in table.term_refs]
+def _script(shapes: Mapping[Table, Table], whole: bool) -> str:
     lines = [r"\set ON_ERROR_STOP on", r"\encoding UTF8", "BEGIN;", *map(create_statement, shapes)]
     lines += [statement for shape in shapes.values() for statement in _stage(shape)]
-    lines += [f"ALTER TABLE {table.name} DROP CONSTRAINT IF EXISTS {name};" for table, _, name in references]
-    lines += merges
-    for table, column, name in references:
-        target = f"REFERENCES {TERMS.name} (id) ON DELETE CASCADE NOT VALID"
-        lines.append(f"ALTER TABLE {table.name} ADD CONSTRAINT {name} FOREIGN KEY ({column}) {target};")
-        if all(key[0] != column for key in table.unique):
-            lines.append(f"CREATE INDEX IF NOT EXISTS {table.name}_{column}_idx ON {table.name} ({column});")
+    for table in shapes:
+        lines += _merge_terms() if table is TERMS else _merge_runs() if table is RUNS else _merge_children(table, whole)
+        for column in table.term_refs:
+            if all(key[0] != column for key in table.unique):
+                lines.append(f"CREATE INDEX IF NOT EXISTS {table.name}_{column}_idx ON {table.name} ({column});")
     return "\n".join([*lines, "COMMIT;", ""])
 
 
-def load_script(tables: Collection[Table]) -> str:
-    """The script for whole tables, which keep their ids. Rows that only the database has stay there."""
+def _merge_terms() -> Iterator[str]:
+    columns = _listed(name for name in TERMS.columns if name not in TERMS.key)
+    yield f"INSERT INTO {TERMS.name} ({columns})\nSELECT {columns} FROM staged_{TERMS.name}"
+    yield f"ON CONFLICT (term_id) DO UPDATE SET {_listed([*TERM_CONTENT, 'updated_at'], _RENEWED)};"
+
+
+def _merge_children(table: Table, whole: bool) -> Iterator[str]:
+    """The rows of a ``whole`` table name terms by the exported ids, and renew what is said about a known pair."""
+    columns = CHANGES[table].columns
+    values = (f"by_{name}.id" if name in table.term_refs else f"s.{name}" for name in columns)
+    yield f"INSERT INTO {table.name} ({_listed(columns)})\nSELECT {_listed(values)} FROM staged_{table.name} s"
+    for name in table.term_refs:
+        if whole:
+            yield f"JOIN staged_{TERMS.name} of_{name} ON of_{name}.id = s.{name}"
+        public_id = f"of_{name}.term_id" if whole else f"s.{name}"
+        yield f"JOIN {TERMS.name} by_{name} ON by_{name}.term_id = {public_id}"
+    renewal = f"({_listed(table.bucket_by)}) DO UPDATE SET {_listed(table.defaults, _RENEWED)}"
+    yield f"ON CONFLICT {renewal if whole else 'DO NOTHING'};"
 
-    def merge(table: Table) -> Iterator[str]:
-        [key] = table.key
-        yield _upsert(table, table.columns, table.key, (name for name in table.columns if name != key))
-        yield f"SELECT setval(pg_get_serial_sequence('{table.name}', '{key}'), greatest(max({key}), 1))"
-        yield f"FROM {table.name};"
 
-    return _script({table: table for table in tables}, (line for table in tables for line in merge(table)))
+def _merge_runs() -> Iterator[str]:
+    """The database numbers its runs itself, so a run is recognised by its start and its mode.
 
+    One that the database has as open gets its ending, unless several exported runs could be meant.
+    """
+    columns, same_run = CHANGES[RUNS].columns, "{0}.started_at = s.started_at AND {0}.execution_mode = s.execution_mode"
+    yield f"UPDATE {RUNS.name} r SET {_listed(columns, '{0} = s.{0}')}\nFROM staged_{RUNS.name} s"
+    yield f"WHERE r.status = 'running' AND {same_run.format('r')}"
+    yield f"    AND (SELECT count(*) FROM staged_{RUNS.name} o WHERE {same_run.format('o')}) = 1;"
+    yield f"INSERT INTO {RUNS.name} ({_listed(columns)})\nSELECT {_listed(columns)} FROM staged_{RUNS.name} s"
+    yield f"WHERE NOT EXISTS (SELECT 1 FROM {RUNS.name} r WHERE {same_run.format('r')})\nORDER BY started_at;"
 
-def _merge_changes() -> Iterator[str]:
-    columns = [name for name in TERMS.columns if name not in TERMS.key]
-    yield _upsert(TERMS, columns, ["term_id"], [*TERM_CONTENT, "updated_at"])
-    for table in CHILD_TABLES:
-        columns = CHANGES[table].columns
-        values = (f"by_{name}.id" if name in table.term_refs else f"s.{name}" for name in columns)
-        yield f"INSERT INTO {table.name} ({_listed(columns)})\nSELECT {_listed(values)} FROM staged_{table.name} s"
-        yield from (f"JOIN {TERMS.name} by_{name} ON by_{name}.term_id = s.{name}" for name in table.term_refs)
-        yield "ON CONFLICT DO NOTHING;"
-    # The database numbers its runs itself, so a run is recognised by its start and its mode.
-    yield f"INSERT INTO {RUNS.name} ({_listed(CHANGES[RUNS].columns)})\nSELECT * FROM staged_{RUNS.name} s"
-    yield f"WHERE NOT EXISTS (SELECT 1 FROM {RUNS.name} r"
-    yield "    WHERE r.started_at = s.started_at AND r.execution_mode = s.execution_mode);"
+
+def load_script(tables: Collection[Table]) -> str:
+    """The script for whole tables. Rows that only the database has stay there, and orphans are left out."""
+    if TERMS not in tables and any(table.term_refs for table in tables):
+        raise ValueError("synonyms, edges and cross-references can be exported only together with their terms")
+    return _script({table: table for table in STORED_TABLES if table in tables}, whole=True)
 
 
 def changes_script() -> str:
-    """The script for a load's changes. It goes by public ids, so the database's internal ones may differ."""
-    return _script(CHANGES, _merge_changes())
+    """The script for a load's changes."""
+    return _script(CHANGES, whole=False)
 
 
 def export(spark: SparkSession, tables: Mapping[Table, DataFrame], path: str) -> None:
     """Write whole tables to a new folder, with a script to run in that folder. It also serves as a backup."""
+    script = load_script(tables)
     back_up(spark, tables, path, COPY_SUFFIX)
-    Folder(spark, path).create_text(SCRIPT, load_script(tables))
+    Folder(spark, path).create_text(SCRIPT, script)
 
 
 def export_changes(written: Mapping[Table, DataFrame], terms: DataFrame, path: str) -> None:

@@ -60,17 +60,17 @@ def test_the_script_states_the_rules_and_adds_keys_before_their_references():
     assert_in_order(
         postgres.load_script([EDGES, TERMS, RUNS]),
         "BEGIN;",
-        "relationship_type varchar(50) DEFAULT 'is_a'",
-        "UNIQUE (child_id, parent_id)",
         "terms (\n    id bigint GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY,",
         "term_id varchar(50) NOT NULL,",
         "updated_at timestamp NOT NULL DEFAULT now(),",
+        "parent_id bigint NOT NULL REFERENCES terms (id) ON DELETE CASCADE,",
+        "relationship_type varchar(50) DEFAULT 'is_a'",
+        "UNIQUE (child_id, parent_id)",
         "status varchar(20) NOT NULL CHECK (status IN ('running', 'success', 'failed')),",
         "terms_skipped bigint DEFAULT 0,",
         r"\copy staged_terms FROM",
-        "FROM staged_terms\nON CONFLICT (id) DO UPDATE SET term_id = excluded.term_id,",
-        "setval(pg_get_serial_sequence('terms', 'id')",
-        "FOREIGN KEY (parent_id) REFERENCES terms (id) ON DELETE CASCADE NOT VALID;",
+        "FROM staged_terms\nON CONFLICT (term_id) DO UPDATE SET iri = excluded.iri,",
+        "JOIN terms by_parent_id ON by_parent_id.term_id = of_parent_id.term_id",
         "ON term_edges (parent_id);",
         "COMMIT;",
     )
@@ -80,7 +80,12 @@ def test_the_script_states_the_rules_and_adds_keys_before_their_references():
 def test_every_statement_of_a_script_may_be_repeated(script):
     assert not re.search(r"CREATE (TABLE|INDEX) (?!IF NOT EXISTS)|\\copy (?!staged_)", script)
     assert all(re.search("ON CONFLICT|WHERE NOT EXISTS", insert) for insert in re.findall("INSERT[^;]*", script))
-    assert re.findall(r"DROP CONSTRAINT IF EXISTS (\w+)", script) == re.findall(r"ADD CONSTRAINT (\w+)", script)
+    assert "ALTER TABLE" not in script
+
+
+def test_child_rows_cannot_be_exported_without_their_terms():
+    with pytest.raises(ValueError):
+        postgres.load_script([EDGES, RUNS])
 
 
 def test_changes_are_merged_by_public_ids_and_keep_ids_and_creation_times():
