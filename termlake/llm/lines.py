@@ -7,17 +7,23 @@ Most lines occur once, and two Bloom filters keep them out of the expensive step
 2. Lines that the twice-seen filter admits are suspects. Only they are shuffled, and counted by their
    real text, so a false alarm of a filter never changes the result.
 3. Documents with suspects are joined to the decisions. The others pass straight through.
+
+Small filters are broadcast for the second step, and large ones are sent the hashes again. Either way, a document
+without a suspect is never shuffled.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
 from math import ceil
 from typing import Literal
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -27,12 +33,17 @@ from termlake.llm.arrays import from_binary, offsets_of, shard_ranges, sum_by_ro
 from termlake.llm.bloom import BloomFilter
 from termlake.llm.frames import keep_batches_small, restored, row_identity, settle, share, shielded, text_bytes
 from termlake.operators.skew import lookup
+from termlake.session import moved_to, session_with
+from termlake.workspace import temporary_folder
 
 LINES_PER_SHARD = 500_000
 
 # Larger twice-seen filters stay where they are, and the hashes travel to them instead.
 MAX_BROADCAST_BYTES = 64 << 20
 
+# Spark's limit on the buckets of a table.
+_MAX_BUCKETS = 100_000
+
 _SUSPECTS = pa.list_(pa.struct({"key": pa.binary(), "numbers": pa.list_(pa.int32())}))
 
 _LINE_COUNT = r"bigint(coalesce(octet_length(text) - octet_length(replace(text, '\n', '')), 0) + 1)"
@@ -109,13 +120,42 @@ def _probe_in_place(docs: DataFrame, filters: DataFrame, min_length: int, shards
     return docs.withColumn("suspects", suspects.asNondeterministic()(text_bytes()))
 
 
-def _probe_by_join(docs: DataFrame, filters: DataFrame, hashes: DataFrame, min_length: int) -> DataFrame:
-    """The same as ``_probe_in_place``, by sending the hashes to the filters."""
+@contextmanager
+def _bucketed_in_place(rows: DataFrame, buckets: int) -> Iterator[DataFrame]:
+    """A copy of the rows that is bucketed by ``home``, the partition they were in, and so takes no shuffle to write.
+
+    Any join or grouping whose keys include that column leaves the copy where it lies.
+    """
+    own = session_with(rows.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+    folder, name = temporary_folder(own), f"default.termlake_{uuid4().hex}"
+    writer = rows.withColumn("home", F.spark_partition_id()).write.bucketBy(buckets, "home")
+    try:
+        writer.saveAsTable(name, "parquet", path=folder.path)
+        yield own.table(name)
+    finally:
+        own.sql(f"DROP TABLE IF EXISTS {name}")
+        folder.remove()
+
+
+def _questions_by_shard(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """The distinct hashes of each ``home`` in a batch, in one row per shard."""
+    for batch in batches:
+        for home in batch["home"].unique():
+            own = batch["line_hash"].filter(pc.equal(batch["home"], home))
+            hashes = np.sort(own.flatten().unique().to_numpy().view(np.uint64))
+            shard, offsets = shard_ranges(hashes, shards)
+            packed = to_binary(hashes, offsets)
+            yield pa.record_batch({"shard": shard, "hashes": packed, "home": pa.repeat(home, len(shard))})
+
+
+def _probe_by_join(docs: DataFrame, filters: DataFrame, min_length: int, shards: int) -> DataFrame:
+    """The same as ``_probe_in_place``, by sending packed hashes to the filters. Only the suspects come back."""
 
     def admitted(asked: pa.Table, twice: pa.Table) -> pa.Table:
-        distinct = np.unique(from_binary(asked["hashes"], np.uint64)[0])
-        held = BloomFilter(from_binary(twice["words"], np.uint64)[0]).may_hold(distinct)
-        return pa.table({"line_hash": distinct[held].view(np.int64)})
+        hashes, offsets = from_binary(asked["hashes"], np.uint64)
+        held = BloomFilter(from_binary(twice["words"], np.uint64)[0]).may_hold(hashes)
+        homes = np.repeat(asked["home"].to_numpy(), np.diff(offsets))
+        return pa.table({"home": homes[held], "line_hash": hashes[held].view(np.int64)})
 
     @F.arrow_udf("array<struct<line_hash: bigint, number: int>>")
     def numbered_hashes(texts: pa.Array) -> pa.Array:
@@ -123,12 +163,21 @@ def _probe_by_join(docs: DataFrame, filters: DataFrame, hashes: DataFrame, min_l
         pairs = pa.StructArray.from_arrays([values.view(np.int64), numbers], ["line_hash", "number"])
         return pa.ListArray.from_arrays(offsets, pairs)
 
-    suspected = hashes.groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(admitted, "line_hash bigint")
-    lines = docs.select("identity", F.inline(numbered_hashes(text_bytes())))
-    suspects = lookup(lines, suspected, "line_hash", "left_semi")
-    numbers = suspects.groupBy("identity").agg(F.collect_set("number").alias("suspects"))
-    keyed = F.arrow_udf(_suspects, from_arrow_type(_SUSPECTS))(text_bytes(), "suspects")
-    return settle(lookup(docs, numbers, "identity", "left").withColumn("suspects", keyed)).rows
+    buckets = min(4 * max(shards, docs.sparkSession.sparkContext.defaultParallelism), _MAX_BUCKETS)
+    with _bucketed_in_place(docs.withColumn("lines", numbered_hashes(text_bytes())), buckets) as placed:
+        ask = partial(_questions_by_shard, shards=shards)
+        asked = placed.select("home", "lines.line_hash").mapInArrow(ask, "shard int, hashes binary, home int")
+        together = asked.groupBy("shard").cogroup(filters.groupBy("shard"))
+        suspected = together.applyInArrow(admitted, "home int, line_hash bigint").repartition(buckets, "home")
+        numbers = (
+            placed.select("home", "identity", F.inline("lines"))
+            .join(suspected.hint("merge"), ["home", "line_hash"], "left_semi")
+            .groupBy("home", "identity")
+            .agg(F.collect_set("number").alias("suspects"))
+        )
+        keyed = F.arrow_udf(_suspects, from_arrow_type(_SUSPECTS))(text_bytes(), "suspects").alias("suspects")
+        probed = placed.join(numbers.hint("merge"), ["home", "identity"], "left").select(*docs.columns, keyed)
+        return moved_to(docs.sparkSession, settle(probed).rows)
 
 
 def _lines_to_drop(suspected: DataFrame, min_documents: int, keep: str) -> DataFrame:
@@ -168,7 +217,8 @@ def dedup_lines(
 
     Every row is returned, even if no line is left. Null and empty texts are one empty line and stay as
     they are. Repeated rows each count as a document, and all rows with the chosen id keep their lines.
-    A null id is chosen only if no holder has another. No rows give no rows.
+    A null id is chosen only if no holder has another. A text of any length is split whole by one task, which
+    takes a few times its size in memory. No rows give no rows.
     """
     if min_documents < 2 or min_length < 1 or keep not in ("first", "last"):
         raise ValueError("min_documents must be at least 2, min_length at least 1, and keep 'first' or 'last'")
@@ -182,7 +232,8 @@ def dedup_lines(
     if filters.figures["size"] <= MAX_BROADCAST_BYTES:
         probed = _probe_in_place(rows, filters.rows, min_length, shards)
     else:
-        probed = _probe_by_join(rows, filters.rows, hashes, min_length)
+        probed = _probe_by_join(rows, filters.rows, min_length, shards)
+    filters.discard()
 
     suspected = probed.where("size(suspects) > 0")
     edited = (

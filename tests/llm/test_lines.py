@@ -1,8 +1,11 @@
+import random
+
 import numpy as np
 import pytest
 
 from termlake.llm import lines
 from termlake.llm.bloom import BloomFilter
+from termlake.metrics import metric_values
 from tests.llm import brute_force
 from tests.llm.corpora import awkward_documents, frame, keeps_clashing_columns, same_rows, with_clashing_columns
 
@@ -41,8 +44,34 @@ def test_false_alarms_change_nothing(spark, monkeypatch):
     assert same_rows(lines.dedup_lines(frame(spark, docs)).collect(), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_clean_documents_and_their_lines_are_never_shuffled(spark, settings, monkeypatch, broadcast_bytes):
+    def measured(rows):
+        found = rows.collect()
+        shuffled_rows.extend(metric_values(rows, "Exchange", "shuffleRecordsWritten"))
+        shuffled_bytes.extend(metric_values(rows, "Exchange", "dataSize"))
+        return found
+
+    def settled(rows, settle=lines.settle, **figures):
+        measured(rows)
+        return settle(rows, **figures)
+
+    chance, shuffled_rows, shuffled_bytes = random.Random(0), [], []
+    texts = ["\n".join(chance.randbytes(200).hex() for _ in range(5)) for _ in range(1000)]
+    docs = [(n, text if n % 100 else f"{text}\n{FOOTER}") for n, text in enumerate(texts)]
+    monkeypatch.setattr(lines, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(lines, "settle", settled)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = lines.dedup_lines(frame(spark, docs))
+        assert same_rows(measured(result), brute_force.without_shared_lines(docs, 40, 5, min))
+    assert 0 < max(shuffled_rows) < len(docs) / 10 and sum(shuffled_bytes) < sum(map(len, texts)) / 5
+    assert result.sparkSession is spark
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
 @pytest.mark.parametrize("docs", [[], [(None, None)]])
-def test_nothing_to_do(spark, docs):
+def test_nothing_to_do(spark, monkeypatch, docs, broadcast_bytes):
+    monkeypatch.setattr(lines, "MAX_BROADCAST_BYTES", broadcast_bytes)
     assert same_rows(lines.dedup_lines(frame(spark, docs)).collect(), [(*doc, 1, 0) for doc in docs])
 
 
