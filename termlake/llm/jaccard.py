@@ -6,6 +6,7 @@ pairs that pass all those filters have their sets intersected.
 
 Equal sets are merged before any of this. To find groups, near copies are not paired with each other either:
 each is first compared with the leaders of its shingles, and after that only with sets outside its group.
+Where very many of those share a shingle, they are compared in tiles (see ``crowds``).
 """
 
 from fractions import Fraction
@@ -13,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termlake.llm.crowds import Tiles, find_crowds
 from termlake.llm.frames import restored, row_identity, settle, shielded
 from termlake.llm.shingles import shingle_sets
 from termlake.operators.graph import connected_components
@@ -112,6 +114,15 @@ class JaccardJoin:
             pairs = lookup(named, _side(postings, side, "shingle", "component"), ["shingle", "component"])
         return pairs.where(_within_reach("a", "b")).where("(a.size, a.node) < (b.size, b.node)")
 
+    def _links_across_components(self, postings: DataFrame, spanning: bool) -> DataFrame:
+        """The links between sets of different components or, if ``spanning``, pairs that connect the same sets."""
+        crowds = settle(find_crowds(postings))
+        if not crowds.count:
+            return self._verified(self._pairs_across_components(postings))
+        uncrowded, tiles = lookup(postings, crowds.rows, "shingle", "left_anti"), Tiles(self._threshold, spanning)
+        in_crowds = tiles.links(tiles.deal(postings, crowds.rows, self._described))
+        return self._verified(self._pairs_across_components(uncrowded)).union(in_crowds).distinct()
+
     def _members(self, columns_by_node: DataFrame) -> DataFrame:
         """Each document that may have links, with what is known about the node that stands for its set."""
         candidates = self._sets.where("set_digest IS NOT NULL").select("identity", "n_shingles", "set_digest")
@@ -123,7 +134,7 @@ class JaccardJoin:
         nodes = self._distinct.selectExpr("node", "node AS component")
         nodes = settle(_merge_components(nodes, settle(self._verified(self._pairs_with_leaders(postings))))).rows
 
-        further = self._verified(self._pairs_across_components(postings.join(nodes, "node")))
+        further = self._links_across_components(postings.join(nodes, "node"), spanning=True)
         for end in ("src", "dst"):
             further = lookup(further.withColumnRenamed(end, "node"), nodes, "node").withColumnRenamed("component", end)
             further = further.drop("node")
@@ -160,4 +171,4 @@ class JaccardJoin:
         """
         postings = settle(self._postings()).rows.withColumn("component", F.col("node"))
         holders = self._members(self._distinct.select("node")).selectExpr("identity.doc_id", "node AS set_id")
-        return self._verified(self._pairs_across_components(postings)), holders
+        return self._links_across_components(postings, spanning=False), holders
