@@ -11,6 +11,10 @@ TYPICAL_WORD_BYTES = 6
 # Odd numbers, and so invertible modulo 2 ** 64: the bases of two independent polynomial hashes.
 _BASES = (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03)
 
+# Modulo a power of two, certain long sequences have equal polynomials for every base. So longer runs than this are
+# hashed part by part, with a scramble in between.
+_WORDS_PER_POLYNOMIAL = 32
+
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
@@ -47,4 +51,13 @@ class Words:
         base = _BASES[lane]
         sums = np.zeros(len(self) + 1, np.uint64)
         np.cumsum(self._digests[:, lane][self._codes] * _powers(base, len(self)), out=sums[1:])
-        return scramble((sums[firsts + lengths] - sums[firsts]) * _powers(pow(base, -1, 2**64), len(self))[firsts])
+        inverses = _powers(pow(base, -1, 2**64), len(self) + 1)
+
+        def polynomial(skipped: int) -> np.ndarray:
+            begins, ends = (firsts + np.minimum(lengths, skipped + more) for more in (0, _WORDS_PER_POLYNOMIAL))
+            return (sums[ends] - sums[begins]) * inverses[begins]
+
+        hashes = scramble(polynomial(0))
+        for skipped in range(_WORDS_PER_POLYNOMIAL, np.max(lengths, initial=0), _WORDS_PER_POLYNOMIAL):
+            hashes = np.where(lengths > skipped, scramble(hashes + polynomial(skipped)), hashes)
+        return hashes

@@ -33,6 +33,12 @@ def test_a_passage_of_exactly_one_window_is_found_at_every_shift(spark):
     assert removed == {doc_id: 20 if 0 < doc_id < 100 else 0 for doc_id in range(130)}
 
 
+def test_long_windows_that_polynomial_hashes_confuse_are_told_apart(spark):
+    thue_morse = [" ".join(letters[n.bit_count() % 2] for n in range(1024)) for letters in ("ab", "ba", "ab")]
+    result = dedup_substrings(frame(spark, list(enumerate(thue_morse))), window=1024)
+    assert dict(result.select("doc_id", "n_removed").collect()) == {0: 0, 1: 0, 2: 1024}
+
+
 def test_spans_are_byte_ranges_and_other_white_space_stays(spark):
     docs = [(1, "a b c"), (2, "é\n\na  b\tc \nend")]
     result = {row.doc_id: row for row in dedup_substrings(frame(spark, docs), window=3, period=2).collect()}
