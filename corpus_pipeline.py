@@ -4,14 +4,17 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 and works on all that the stage before it kept. All but the last return the columns of the documents,
 any further ones included, whatever their names.
 
-Documents whose text is null, empty or without letters leave in the first stage, and so do all if none has
-a ``lang`` to learn from. Repeated rows go on as copies until the third stage keeps one. A null ``source`` is
-mixed like any other, a null id is carried along, long texts are used whole, and no rows give no rows.
+Documents whose text is null, empty or without letters leave in the first stage, and so do all, with a warning,
+if none has a ``lang`` to learn from. Those that consist of shared lines alone leave in the second. Repeated rows go
+on as copies until the third stage keeps one. A null ``source`` is mixed like any other, and a document that the mix
+repeats is packed each time under its one id. A null id is carried along, long texts are used whole, and no rows give
+no rows.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,18 +25,26 @@ from termlake.llm.frames import restored, settle, shielded
 from termlake.llm.jaccard import JaccardJoin
 from termlake.session import build_session
 
+log = logging.getLogger(__name__)
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fit no language clearly. The others get the predicted ``lang`` if they have none."""
     model = language.fit_languages(docs.where(~queries.is_held_out()))
+    if not model.dictionaries:
+        log.warning("no document has both a text and a lang to learn from, so all are rejected")
     identified = language.identify_languages(shielded(docs, "text", "lang"), model)
     return restored(identified.where("NOT rejected").withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each widely shared line in one document only, and bring ``n_chars`` up to date."""
+    """Keep each widely shared line in one document only, and bring ``n_chars`` up to date.
+
+    A document that is left without a word goes. It was a copy, but could no longer be recognised as one.
+    """
     cleaned = lines.dedup_lines(shielded(docs, "doc_id", "text", "n_chars"), keep="last")
-    return restored(cleaned.withColumn("n_chars", F.length("text").cast("long")), docs)
+    worded = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(mixing.WORD))
+    return restored(worded.withColumn("n_chars", F.length("text").cast("long")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +77,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written as Parquet and read again by the next."""
     docs, previous = queries.documents(spark, sf_dir), None
-    for _, stage in STAGES:
+    for name, stage in STAGES:
         result = settle(stage(spark, docs, sf_dir))
+        log.info("%s gave %d rows", name, result.count)
         if previous:
             previous.discard()
         docs, previous = result.rows, result
@@ -80,6 +92,8 @@ def main() -> None:
     parser.add_argument("output_dir", help="a new folder for the sequences, one per row")
     parser.add_argument("--pad-id", type=int, default=0, help="the token that fills the last sequence (%(default)s)")
     options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s: %(message)s")
+    log.setLevel(logging.INFO)
     pieces = run(build_session(), options.data_dir)
     packing.assemble(pieces, options.pad_id, queries.CONTEXT_TOKENS).write.parquet(options.output_dir)
 
