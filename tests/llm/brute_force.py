@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, groupby, product, zip_longest
+from itertools import combinations, cycle, groupby, product, zip_longest
 
 
 def words(text: str | None) -> list[str]:
@@ -19,6 +19,20 @@ def null_last(doc_id: int | None) -> float:
     return math.inf if doc_id is None else doc_id
 
 
+def source_targets(docs, weights, max_rate):
+    """Of pairs of source and text: each source's size and exact target."""
+    sizes = Counter()
+    for source, text in docs:
+        sizes[source] += len(words(text))
+    unsettled = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle(weights)))
+    targets = {}
+    for source in sorted(unsettled, key=lambda source: Fraction(sizes[source], unsettled[source])):
+        share = Fraction(unsettled[source], sum(unsettled.values())) * (sizes.total() - sum(targets.values()))
+        targets[source] = min(share, Fraction(max_rate * sizes[source]))
+        del unsettled[source]
+    return {source: (size, targets[source]) for source, size in sizes.items()}
+
+
 def without_shared_lines(docs, min_length, min_documents, choose):
     """Per document: id, text, lines and dropped lines."""
 

@@ -4,7 +4,7 @@ import os
 from collections import Counter
 from hashlib import sha256
 from itertools import batched
-from math import ceil
+from math import ceil, floor, sumprod
 from pathlib import Path
 from struct import pack
 from zlib import crc32
@@ -45,6 +45,37 @@ def test_source_mix(spark, sample_dir):
     assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(total)
     assert sum(row.taken for row in rows) == pytest.approx(total, rel=0.08)
     assert all(row.taken <= 3 * row.size for row in rows)
+    docs = queries.documents(spark, sample_dir).select("source", "text").collect()
+    expected = brute_force.source_targets(docs, (1, 2, 3), 3)
+    for row in rows:
+        size, target = expected[row.source]
+        assert (row.source_size, row.target) == (size, pytest.approx(float(target)))
+        assert row.taken in (row.size * floor(target / size), row.size * ceil(target / size))
+
+
+def test_line_dedup(spark, sample_dir, texts):
+    cleaned = brute_force.without_shared_lines(texts.items(), 40, 5, max)
+    expected = [(doc_id, *counts, sha256(text.encode()).hexdigest()) for doc_id, text, *counts in cleaned]
+    assert same_rows(queries.line_dedup(spark, sample_dir).collect(), expected)
+
+
+def test_exact_top_k(spark, sample_dir):
+    vectors = queries.embeddings(spark, sample_dir).select("vec_id", "embedding").collect()
+    steps = [(vec_id, [floor(256 * x) for x in vector]) for vec_id, vector in vectors]
+    asking = [row for row in steps if row[0] % 50 == 0]
+    expected = brute_force.best_matches(asking, steps, 5, lambda one, other: -sumprod(one, other))
+    assert same_rows(((*row[:3], -row.score) for row in queries.exact_top_k(spark, sample_dir).collect()), expected)
+
+
+def test_jaccard_join(spark, sample_dir, texts):
+    expected = brute_force.near_duplicate_groups(list(texts.items()), 5, 0.8)
+    assert same_rows(queries.jaccard_join(spark, sample_dir).collect(), expected)
+
+
+def test_substring_dedup(spark, sample_dir, texts):
+    cut = brute_force.without_later_passages(texts.items(), 20)
+    expected = [(doc_id, *counts, sha256(" ".join(kept).encode()).hexdigest()) for doc_id, kept, *counts in cut]
+    assert same_rows(queries.substring_dedup(spark, sample_dir).collect(), expected)
 
 
 def test_language_id_on_held_out_documents(spark, sample_dir):
@@ -119,7 +150,8 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark):
 
     identified, cleaned, distinct, mixed = ([tuple(row[:2]) for row in result] for result in results[:-1])
     assert len(identified) >= 0.95 * len(rows) and all(text for _, text in identified)
-    assert same_rows(cleaned, (row[:2] for row in brute_force.without_shared_lines(identified, 40, 5, max)))
+    without_lines = brute_force.without_shared_lines(identified, 40, 5, max)
+    assert same_rows(cleaned, (row[:2] for row in without_lines if brute_force.words(row[1])))
     assert all(row.n_chars == len(row.text) for row in results[1])
     groups = zip(cleaned, brute_force.near_duplicate_groups(cleaned, 5, 0.8))
     assert same_rows(distinct, {doc for doc, (doc_id, _, group) in groups if doc_id == group})
@@ -127,6 +159,19 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark):
     assert sum(piece.length for piece in results[-1]) == sum(len(plain_tokenizer(BYTE_BPE)(t)) + 1 for _, t in mixed)
 
 
+def test_copies_that_lose_all_their_lines_leave_the_pipeline(spark):
+    paragraph = "One paragraph that is long enough to count as a shared line.\n \n"
+    others = [(200, None), (201, " "), (-1, f"{paragraph}own")]
+    docs = frame(spark, [(*doc, "en", "web", 0) for doc in [*enumerate([paragraph] * 200), *others]], DDL)
+    kept = corpus_pipeline.drop_shared_lines(spark, docs, "").select("doc_id", "text")
+    assert same_rows(kept.collect(), [(199, paragraph), (200, None), (201, " "), (-1, " \nown")])
+
+
+def test_a_corpus_without_labels_is_rejected_with_a_warning(spark, caplog):
+    docs = frame(spark, [(1, "some words", None, "web", 10)], DDL)
+    assert corpus_pipeline.keep_identified_languages(spark, docs, "").isEmpty() and "all are rejected" in caplog.text
+
+
 def test_the_pipeline_runs_on_no_documents(spark, tmp_path):
     frame(spark, [], DDL).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
