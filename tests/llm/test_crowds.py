@@ -6,6 +6,7 @@ import pytest
 
 from termlake.llm import crowds
 from termlake.llm.jaccard import JaccardJoin
+from termlake.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.corpora import frame, same_rows
 
@@ -23,15 +24,16 @@ def from_template(count: int, words: int, changes: tuple[int, ...]) -> list[tupl
 def watched(monkeypatch) -> dict:
     """Makes tiles small, and notes their ``sizes`` and the pairs that are ``found`` in them."""
 
-    def links(tiles, dealt, search=crowds.Tiles.links):
-        seen["sizes"] = [row["count"] for row in dealt.groupBy("shingle", "tile").count().collect()]
-        seen["found"] = Counter(row[:2] for row in search(tiles, dealt).collect())
-        return search(tiles, dealt)
-
     class Watched:
         def __init__(self, *arguments):
-            tiles = crowds.Tiles(*arguments)
-            self.deal, self.links = tiles.deal, lambda dealt: links(tiles, dealt)
+            self.tiles = crowds.Tiles(*arguments)
+            self.deal = self.tiles.deal
+
+        def links(self, dealt):
+            found = materialize(self.tiles.links(dealt))
+            seen["sizes"] = [row["count"] for row in dealt.groupBy("shingle", "tile").count().collect()]
+            seen["found"] = Counter(row[:2] for row in found.collect())
+            return found
 
     seen = {}
     monkeypatch.setattr(crowds, "SHINGLES_PER_SIDE", 40_000)
