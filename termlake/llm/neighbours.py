@@ -92,8 +92,8 @@ def _search(queries: DataFrame, index: DataFrame, k: int, propose: Callable) ->
         raise ValueError("k must be positive")
     asking, last_shard = settle(_points(queries)), index.agg(F.max("shard")).first()[0] or 0
     search = partial(_search_shard, count=k, propose=propose)
-    found = search_in_blocks(to_shards(asking.rows, range(last_shard + 1)), asking.count, index, search, "double")
-    return ranked(found, F.asc("score"), k)
+    routed = to_shards(asking.rows, range(last_shard + 1))
+    return ranked(search_in_blocks(routed, asking.count, index, search, "score double"), F.asc("score"), k)
 
 
 def nearest_neighbours(queries: DataFrame, index: DataFrame, k: int, beam_width: int = 64) -> DataFrame:

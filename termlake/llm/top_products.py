@@ -4,15 +4,17 @@ After Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in
 Candidates are visited from the longest down. A query's k-th best score so far, divided by its own length
 and by a bucket's greatest, is the cosine that a vector in that bucket must at least have with it. Above 1,
 the bucket is skipped. Otherwise that local threshold gives two filters, and the sharper one is used: on the
-vectors' lengths, or on the coordinates of their directions. What passes has its product computed exactly.
+vectors' lengths, or on the coordinates of their directions. The latter goes on to bound each product by its part
+in those coordinates and by the lengths of the rest. What passes has its product computed exactly.
 
-The longest shard is searched first. Its scores decide which other shards a query is sent to at all.
+Lengths say nothing where they are all alike, so candidates are first dealt into ``cones`` of similar direction and
+ordered by length within those. A query begins in the shard with the longest vectors of its own direction. The scores
+there decide which other shards it is sent to at all, and which of their buckets it opens.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlake.llm.arrays import place_in_group, stretches
+from termlake.llm.cones import SLACK, choose_pivots, cones, highest_product, with_cells
 from termlake.llm.frames import broadcast_if_few, settle
-from termlake.llm.vectors import matrices, ranked, search_in_blocks, smallest_per_query, to_shards, usable_vectors
+from termlake.llm.vectors import matrices, ranked, search_in_blocks, smallest_per_query, usable_vectors
 from termlake.operators.skew import lookup, number_within
 
 VECTORS_PER_SHARD = 8192
@@ -38,11 +41,13 @@ _SCATTER_COST = 8
 
 _QUERIES_PER_STEP = 256
 
-# Bounds are widened by this much, so that rounding never prunes a result.
-_SLACK = 1e-6
-
 MAX_SCORE = 2**63 - 1
 
+_SCORE = "score bigint, overflow binary"
+
+# Enough for the sum of as many products of 64-bit integers as an array can hold.
+_PRODUCT_BITS = 160
+
 
 def quantize(vectors: DataFrame, scale: int) -> DataFrame:
     """The ``usable_vectors``, with each component ``x`` as the 64-bit integer nearest to ``floor(scale * x)``."""
@@ -59,13 +64,27 @@ def _directions(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(lengths, 1)[:, None]
 
 
+def _highest_cosines(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The most that the cosines of pairs of directions can be, given some of their coordinates."""
+    rests = [np.sqrt((1 - np.square(known).sum(axis=1)).clip(0)) for known in (one, other)]
+    return (one * other).sum(axis=1) + rests[0] * rests[1]
+
+
 def _exact_type(bound: float) -> type:
     """The fastest type in which integer products up to this size are exact. Doubles are multiplied much faster."""
     return np.float64 if bound < 2**52 else np.int64 if bound < 2**62 else object
 
 
-def _as_scores(products: np.ndarray) -> np.ndarray:
-    return (products.clip(-MAX_SCORE, MAX_SCORE) if products.dtype == object else products).astype(np.int64)
+def _as_integers(products: np.ndarray) -> np.ndarray:
+    return products if products.dtype == object else products.astype(np.int64)
+
+
+def _as_scores(products: np.ndarray) -> dict[str, pa.Array]:
+    """Products within 64 bits. Those at either limit get an ``overflow``, whose bytes sort as they do."""
+    scores, overflows = products.clip(-MAX_SCORE, MAX_SCORE).astype(np.int64), [b""] * len(products)
+    for place in np.flatnonzero(np.abs(scores) == MAX_SCORE):
+        overflows[place] = (int(products[place]) + 2 ** (_PRODUCT_BITS - 1)).to_bytes(_PRODUCT_BITS // 8)
+    return {"score": pa.array(scores), "overflow": pa.array(overflows, pa.binary())}
 
 
 class _Bucket:
@@ -77,18 +96,29 @@ class _Bucket:
         # Coordinates lie in [-1, 1], so four apart, the lists of all axes form one sorted array.
         axes = 4 * np.arange(vectors.shape[1])[:, None]
         self.sorted_values = (np.take_along_axis(self.directions.T, self.sorted_members, 1) + axes).ravel()
-
-    def search(self, queries: np.ndarray, lengths: np.ndarray, thresholds: np.ndarray, count: int) -> np.ndarray:
-        """Columns of query, member and score that hold each query's ``count`` best from its threshold up."""
-        needed = np.where(thresholds > 0, thresholds * (1 - _SLACK) / np.maximum(lengths, 1), -np.inf)
+        mean = self.directions.mean(axis=0)
+        self.centre = mean / (np.linalg.norm(mean) or 1)
+        self.radius = np.arccos((self.directions @ self.centre).min().clip(-1, 1))
+
+    def highest_products(self, queries: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """``highest_product`` for each query, by the cone around the members' mean direction."""
+        to_edge = np.arccos((_directions(queries, lengths) @ self.centre).clip(-1, 1)) - self.radius
+        return lengths * self.lengths[0] * (np.cos(to_edge.clip(0)).clip(0) + SLACK)
+
+    def search(
+        self, queries: np.ndarray, lengths: np.ndarray, thresholds: np.ndarray, count: int
+    ) -> tuple[np.ndarray, ...]:
+        """Queries, members and their products, which include each query's ``count`` best from its threshold up."""
+        needed = np.where(thresholds > 0, thresholds * (1 - SLACK) / np.maximum(lengths, 1), -np.inf)
         cosines = needed / max(self.lengths[0], 1)
         long_enough = np.searchsorted(-self.lengths, -needed, "right")
 
         # A direction within some angle of the query's is within that angle of it towards every axis.
         focus = np.argsort(-np.abs(queries), axis=1)[:, :_FOCUS_COORDINATES]
-        to_axes = np.arccos(np.take_along_axis(_directions(queries, lengths), focus, 1).clip(-1, 1))
+        focused = np.take_along_axis(_directions(queries, lengths), focus, 1).clip(-1, 1)
+        to_axes = np.arccos(focused)
         angles = np.arccos(cosines.clip(-1, 1))[:, None]
-        low, high = (np.cos((to_axes + sign * angles).clip(0, np.pi)) - sign * _SLACK for sign in (1, -1))
+        low, high = (np.cos((to_axes + sign * angles).clip(0, np.pi)) - sign * SLACK for sign in (1, -1))
         first, end = (np.searchsorted(self.sorted_values, bound[:, 0] + 4 * focus[:, 0]) for bound in (low, high))
         by_coordinates = (end - first) * _SCATTER_COST < long_enough
 
@@ -97,19 +127,20 @@ class _Bucket:
         members = self.sorted_members.ravel()[stretches(first, scanned)]
         coordinates = self.directions[members[:, None], focus[asking]]
         inside = ((low[asking] <= coordinates) & (coordinates <= high[asking])).all(axis=1)
+        inside &= (_highest_cosines(focused[asking], coordinates) + SLACK) * self.lengths[members] >= needed[asking]
         asking, members = asking[inside], members[inside]
         exact_type = _exact_type(lengths.max() * self.lengths[0])
         products = np.einsum("ij,ij->i", queries[asking].astype(exact_type), self.vectors[members].astype(exact_type))
-        found = [np.stack([asking, members, _as_scores(products)])]
+        found = [(asking, members, _as_integers(products))]
 
         by_length = np.flatnonzero(~by_coordinates & (long_enough > 0))
         if len(by_length):
             longest = self.vectors[: long_enough[by_length].max()].astype(exact_type)
-            scores = _as_scores(queries[by_length].astype(exact_type) @ longest.T)
+            scores = _as_integers(queries[by_length].astype(exact_type) @ longest.T)
             place = max(len(longest) - count, 0)
             rows, members = np.nonzero(scores >= np.partition(scores, place, axis=1)[:, [place]])
-            found.append(np.stack([by_length[rows], members, scores[rows, members]]))
-        return np.hstack(found)
+            found.append((by_length[rows], members, scores[rows, members]))
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 def _bucket_slices(lengths: np.ndarray) -> Iterator[slice]:
@@ -119,31 +150,48 @@ def _bucket_slices(lengths: np.ndarray) -> Iterator[slice]:
         yield slice(start, start := start + np.clip(similar, *_BUCKET_SIZES))
 
 
+def _buckets(offered: pa.Table, vectors: np.ndarray) -> list[tuple[np.ndarray, _Bucket]]:
+    """The buckets of each cell with their members' ids, from the longest down."""
+    ids, lengths, cells = (offered[name].to_numpy() for name in ("vec_id", "length", "cell"))
+    order = np.lexsort([-lengths, cells])
+    by_cell = np.split(order, np.flatnonzero(np.diff(cells[order])) + 1)
+    parts = [members[part] for members in by_cell for part in _bucket_slices(lengths[members])]
+    parts.sort(key=lambda part: -lengths[part[0]])
+    return [(ids[part], _Bucket(vectors[part], lengths[part])) for part in parts]
+
+
 def _search_shard(asked: pa.Table, offered: pa.Table, count: int) -> pa.Table:
-    offered = offered.sort_by([("length", "descending")])
     queries, vectors = matrices(asked["embedding"], offered["embedding"])
     query_ids, query_lengths, floors = (asked[name].to_numpy() for name in ("vec_id", "length", "threshold"))
-    ids, lengths = offered["vec_id"].to_numpy(), offered["length"].to_numpy()
-    buckets = [(ids[part], _Bucket(vectors[part], lengths[part])) for part in _bucket_slices(lengths)]
-
-    thresholds, results = floors.copy(), []
-    for some in map(np.array, batched(np.argsort(floors / np.maximum(query_lengths, 1)), _QUERIES_PER_STEP)):
-        best = np.zeros((3, 0), np.int64)
+    buckets, thresholds, results = _buckets(offered, vectors), floors.copy(), []
+    for step in map(np.array, batched(np.argsort(floors / np.maximum(query_lengths, 1)), _QUERIES_PER_STEP)):
+        best = [np.zeros(0, np.int64)] * 3
         for member_ids, bucket in buckets:
-            some = some[thresholds[some] <= query_lengths[some] * bucket.lengths[0] * (1 + _SLACK)]
+            some = step[thresholds[step] <= bucket.highest_products(queries[step], query_lengths[step])]
             if not len(some):
-                break
+                continue
             # One more than asked for, as the query's own row may be among them.
-            asking, members, scores = bucket.search(queries[some], query_lengths[some], thresholds[some], count + 1)
-            found = np.stack([some[asking], member_ids[members], scores])
-            best = np.hstack([best, found[:, query_ids[found[0]] != found[1]]])
-            best = best[:, smallest_per_query(best[0], -best[2], best[1], count)]
-            last = np.flatnonzero(place_in_group(best[0]) == count - 1)
-            thresholds[best[0, last]] = np.maximum(thresholds[best[0, last]], best[2, last])
+            asking, members, products = bucket.search(queries[some], query_lengths[some], thresholds[some], count + 1)
+            asking, ids, products = map(np.concatenate, zip(best, (some[asking], member_ids[members], products)))
+            others = np.flatnonzero(query_ids[asking] != ids)
+            kept = others[smallest_per_query(asking[others], -products[others], ids[others], count)]
+            asking, ids, products = best = asking[kept], ids[kept], products[kept]
+            last = np.flatnonzero(place_in_group(asking) == count - 1)
+            thresholds[asking[last]] = np.maximum(thresholds[asking[last]], products[last].astype(float))
         results.append(best)
-    asking, found_ids, scores = np.hstack(results)
-    pairs = pa.table({"query_id": query_ids[asking], "vec_id": found_ids, "score": scores})
-    return pairs.filter(scores >= floors[asking])
+    asking, ids, products = map(np.concatenate, zip(*results))
+    pairs = pa.table({"query_id": query_ids[asking], "vec_id": ids, **_as_scores(products)})
+    return pairs.filter(products.astype(float) >= floors[asking])
+
+
+def _search_routed(queries: DataFrame, shards: DataFrame, routes: DataFrame, count: int) -> DataFrame:
+    """Search for each route's query in its ``shard``, from its ``threshold`` up. Other shards are not shuffled."""
+    routes = settle(routes).rows
+    demand = broadcast_if_few(settle(routes.groupBy("shard").count()))
+    routed = routes.join(queries.select("vec_id", "embedding", "length"), "vec_id")
+    # Spark cannot group two sides together that share a column, unless each has renamed it.
+    asking, offering = (lookup(side, demand, "shard").withColumnRenamed("count", "asked") for side in (routed, shards))
+    return search_in_blocks(asking, F.col("asked"), offering, partial(_search_shard, count=count), _SCORE)
 
 
 def top_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -151,28 +199,36 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
 
     Both inputs hold integer vectors under unique ids, as ``quantize`` gives them; that step settles nulls
     and repeated rows. A query never finds its own id. Ties go to the smaller ``vec_id``, and with fewer
-    than ``k`` candidates, all are returned. Shorter vectors are continued with zeros. A product that does
-    not fit 64 bits counts as ``MAX_SCORE``, with its sign. Other columns are left out. No queries or no
-    candidates give no rows.
+    than ``k`` candidates, all are returned. Shorter vectors are continued with zeros, so a task needs about 32 bytes
+    per vector of its shard and component of the widest one. Products are ranked exactly, whatever their size; one
+    that does not fit 64 bits is then shown as ``MAX_SCORE``, with its sign. Other columns are left out. No queries or
+    no candidates give no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    asking = settle(_with_lengths(queries).withColumn("threshold", F.lit(float("-inf"))))
-    offered = settle(_with_lengths(candidates).selectExpr("*", "0 AS corpus", "-length AS shortness"))
-    by_length = number_within(offered.rows, "corpus", ["shortness", "vec_id"])
+    offered = settle(_with_lengths(candidates))
+    pivots = choose_pivots(offered.rows, offered.count // VECTORS_PER_SHARD + 1)
+    asking = settle(with_cells(_with_lengths(queries), pivots)).rows
+    placed = with_cells(offered.rows, pivots).drop("angles").selectExpr("*", "0 AS corpus", "-length AS shortness")
+    in_order = number_within(placed, "corpus", ["cell", "shortness", "vec_id"])
     shard = F.expr(f"int(position DIV {VECTORS_PER_SHARD}) AS shard")
-    shards = settle(by_length.select("vec_id", "embedding", "length", shard))
-
-    def search(routed: DataFrame, among: str) -> DataFrame:
-        offering = shards.rows.where(among)
-        return search_in_blocks(routed, asking.count, offering, partial(_search_shard, count=k), "bigint")
-
-    in_longest = settle(search(to_shards(asking.rows, range(1)), "shard = 0")).rows
-    kth_best = in_longest.groupBy(F.col("query_id").alias("vec_id")).agg(
-        F.when(F.count("*") == k, F.min("score").cast("double")).alias("kth_best")
+    shards = settle(in_order.select("vec_id", "embedding", "length", "cell", "angle", shard)).rows
+    offered.discard()
+    outline = settle(cones(shards, "shard"))
+
+    # A row per cell, and so at most ``MAX_CELLS``.
+    homes = F.broadcast(outline.rows.groupBy("cell").agg(F.min("shard").alias("home")))
+    housed = asking.join(homes, "cell", "left").fillna(0, "home").select("vec_id", "length", "angles", "home")
+    to_home = housed.selectExpr("vec_id", "home AS shard", "double('-inf') AS threshold")
+    at_home = settle(_search_routed(asking, shards, to_home, k)).rows
+
+    kth_best = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.expr(f"if(count(*) = {k} AND min(score) > {-MAX_SCORE}, double(min(score)), NULL) AS kth_best")
+    )
+    by_cell = housed.join(kth_best, "vec_id", "left").selectExpr(
+        "* EXCEPT (angles)", "coalesce(kth_best, double('-inf')) AS threshold", "posexplode(angles) AS (cell, angle)"
     )
-    warm = asking.rows.join(kth_best, "vec_id", "left").withColumn("threshold", F.coalesce("kth_best", "threshold"))
-    longest = broadcast_if_few(settle(shards.rows.groupBy("shard").agg(F.max("length").alias("longest"))))
-    routed = lookup(to_shards(warm, range(1, ceil(shards.count / VECTORS_PER_SHARD))), longest, "shard")
-    in_others = search(routed.where(F.col("threshold") <= F.expr("length * longest") * (1 + _SLACK)), "shard > 0")
-    return ranked(in_longest.union(in_others), F.desc("score"), k)
+    promising = lookup(by_cell, broadcast_if_few(outline), "cell").where(F.col("threshold") <= highest_product())
+    to_others = promising.where("shard <> home").select(*to_home.columns).distinct()
+    found = at_home.union(_search_routed(asking, shards, to_others, k))
+    return ranked(found, F.struct("score", "overflow").desc(), k)

@@ -1,7 +1,6 @@
 """What the vector searches share: cleaning vectors, and bringing blocks of queries to shards of candidates."""
 
 from collections.abc import Callable
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -50,22 +49,22 @@ def to_shards(queries: DataFrame, shards: range) -> DataFrame:
 
 
 def search_in_blocks(
-    queries: DataFrame, query_count: int, candidates: DataFrame, search: Callable, score_type: str
+    queries: DataFrame, query_count: int | Column, candidates: DataFrame, search: Callable, score_ddl: str
 ) -> DataFrame:
     """Call ``search`` with each block of the queries to a ``shard``, and with that shard's candidates.
 
-    Both are of bounded size, so tasks stay small however many queries and candidates there are. ``search``
-    returns ``query_id``, ``vec_id`` and ``score``.
+    Both are of bounded size, so tasks stay small however many queries and candidates there are. Where shards differ
+    in their ``query_count``, that is a column of both. ``search`` returns ``query_id``, ``vec_id`` and the score.
     """
-    blocks = max(1, ceil(query_count / QUERIES_PER_BLOCK))
-    asking = queries.withColumn("query_block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-    offering = candidates.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    blocks = F.greatest(F.ceil(F.lit(query_count) / QUERIES_PER_BLOCK), F.lit(1)).cast("int")
+    asking = queries.withColumn("query_block", F.pmod(F.hash("vec_id"), blocks))
+    offering = candidates.withColumn("query_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
 
     def search_if_any(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return search(asked, offered) if len(asked) and len(offered) else pa.table({})
 
     together = asking.groupBy("shard", "query_block").cogroup(offering.groupBy("shard", "query_block"))
-    return together.applyInArrow(search_if_any, f"query_id bigint, vec_id bigint, score {score_type}")
+    return together.applyInArrow(search_if_any, f"query_id bigint, vec_id bigint, {score_ddl}")
 
 
 def ranked(found: DataFrame, best_first: Column, count: int) -> DataFrame:

@@ -2,6 +2,7 @@ import math
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from termlake.llm import neighbours, top_products
@@ -14,7 +15,7 @@ UNUSABLE = [(-10, None), (-20, [1.0, None]), (-30, [math.nan]), (-40, [1.0, -mat
 
 
 def negated_product(one, other):
-    return -max(-top_products.MAX_SCORE, min(sum(a * b for a, b in zip(one, other)), top_products.MAX_SCORE))
+    return -sum(a * b for a, b in zip(one, other))
 
 
 def largest_products(spark, vectors, k):
@@ -25,7 +26,8 @@ def largest_products(spark, vectors, k):
 
 def expected_products(vectors, k):
     steps = [(n, [math.floor(256 * x) for x in vector]) for n, vector in vectors]
-    return best_matches([row for row in steps if row[0] % 10 == 0], steps, k, negated_product)
+    best = best_matches([row for row in steps if row[0] % 10 == 0], steps, k, negated_product)
+    return [(*match, max(-top_products.MAX_SCORE, min(score, top_products.MAX_SCORE))) for *match, score in best]
 
 
 @pytest.mark.parametrize(("dimensions", "scale"), [(3, 1), (16, 0.02), (6, 50_000)])
@@ -46,6 +48,45 @@ def test_very_long_vectors_take_part_and_scores_stop_at_64_bits(spark, small_sha
     assert same_rows(largest_products(spark, [*vectors, (-50, [1e30])], 5), expected)
 
 
+def test_products_below_64_bits_are_ranked_exactly_across_shards(spark, small_shards):
+    vectors = [(0, [1e12]), *((10 * n + 1, [-1e12 + n]) for n in range(400))]
+    assert largest_products(spark, vectors, 2) == [(0, 1, 3991, 2**63 - 1), (0, 2, 3981, 2**63 - 1)]
+
+
+def clustered(clusters: int, size: int) -> np.ndarray:
+    """Vectors of one length, cluster by cluster."""
+    chance = np.random.default_rng(5)
+    points = np.repeat(chance.normal(size=(clusters, 32)), size, 0) + 0.2 * chance.normal(size=(clusters * size, 32))
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def test_a_query_among_clusters_goes_to_few_shards(spark, small_shards, monkeypatch):
+    def counted(queries, *arguments, search=top_products.search_in_blocks):
+        routed.append(queries.count())
+        return search(queries, *arguments)
+
+    vectors, routed = list(enumerate(clustered(12, 150).tolist())), []
+    monkeypatch.setattr(top_products, "search_in_blocks", counted)
+    assert same_rows(largest_products(spark, vectors, 5), expected_products(vectors, 5))
+    assert routed == [180, 0]
+
+
+def test_buckets_of_other_directions_stay_closed(monkeypatch):
+    def counted(products, convert=top_products._as_integers):
+        verified.append(products.size)
+        return convert(products)
+
+    points, verified = np.floor(256 * clustered(10, 200)).astype(np.int64), []
+    products, ids = points @ points.T, np.arange(len(points))
+    np.fill_diagonal(products, 0)
+    columns = {"vec_id": ids, "embedding": list(points), "length": np.linalg.norm(points, axis=1), "cell": ids // 200}
+    rows = pa.table(columns | {"threshold": np.full(len(points), 0.8 * 256**2)})
+    monkeypatch.setattr(top_products, "_as_integers", counted)
+    found = top_products._search_shard(rows, rows, 1).sort_by("query_id")
+    assert found["vec_id"].to_pylist() == products.argmax(axis=1).tolist()
+    assert sum(verified) <= products.size / 10
+
+
 def test_vectors_of_one_length_are_pruned_by_coordinates(spark):
     angles = np.random.default_rng(0).uniform(0, 2 * np.pi, 3000)
     vectors = list(enumerate(np.stack([40 * np.cos(angles), 40 * np.sin(angles)], axis=1).tolist()))
