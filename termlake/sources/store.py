@@ -302,12 +302,15 @@ class Draft(Snapshot):
             raise ConcurrentWriteError(f"version {self.version} of {self._folder.path} already exists") from error
         return Snapshot(self._folder, self.version, deepcopy(self._content))
 
+    @property
+    def _rows_per_bucket(self) -> int:
+        return self.notes.get("rows_per_bucket", ROWS_PER_BUCKET)
+
     def _bulk_saver(self, table: Table, at_most: int | None) -> Saver:
         """Buckets if the table has a key for them and its size is known, or else files with separate key ranges."""
         if not table.bucket_by or at_most is None:
             return partial(_save_sorted, table, throughout=True)
-        rows_per_bucket = self.notes.get("rows_per_bucket", ROWS_PER_BUCKET)
-        return Bucketing(table, bucket_count(self.spark, at_most, rows_per_bucket)).write
+        return Bucketing(table, bucket_count(self.spark, at_most, self._rows_per_bucket)).write
 
     def _extend(self, table: Table, rows: DataFrame, at_most: int | None, figures: dict, patch: bool) -> Saved:
         if not self.size(table):
@@ -323,7 +326,9 @@ class Draft(Snapshot):
         parts = self._parts(table)
         patched = _row_count(part for part in parts[1:] if part["patch"])
         unbucketed = _row_count(part for part in parts if table.bucket_by and "buckets" not in part)
-        if unbucketed > max(MAX_UNBUCKETED_SHARE * _row_count(parts), MIN_ROWS_WORTH_REWRITING):
+        # Every lookup scans these rows, so a store with small buckets tolerates fewer of them.
+        tolerated = min(MIN_ROWS_WORTH_REWRITING, self._rows_per_bucket)
+        if unbucketed > max(MAX_UNBUCKETED_SHARE * _row_count(parts), tolerated):
             first = 0
         elif len(parts) > MAX_FOLDERS or patched > max(parts[0]["rows"], MIN_ROWS_WORTH_REWRITING):
             outweighed = (n for n, part in enumerate(parts) if part["rows"] <= _row_count(parts[n + 1 :]))
