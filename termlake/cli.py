@@ -21,7 +21,7 @@ from termlake import queries, schema
 from termlake.functions.literals import literal_rows, utc_now
 from termlake.functions.terms import is_retired
 from termlake.operators.comparison import compare
-from termlake.plans import backlog, lookups, maintenance, scheduled
+from termlake.plans import backlog, lookups, maintenance, recrawl, scheduled
 from termlake.plans.crawl import Crawl
 from termlake.plans.load import DEFAULT_LIMIT, DEFAULT_MODE, LoadResult, abandon_run, load
 from termlake.plans.mirror import mirror
@@ -64,6 +64,15 @@ def _status(result: LoadResult) -> int:
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a landed crawl into a store."""
     result = load(Store(spark, options.store), Tables(spark, options.landing), options.mode, options.limit)
+    return _hand_on(result, options)
+
+
+def _reload(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load a repeated crawl incrementally, without parsing the pages that have come back unchanged."""
+    return _hand_on(recrawl.load_recrawl(Store(spark, options.store), Tables(spark, options.landing)), options)
+
+
+def _hand_on(result: LoadResult, options: argparse.Namespace) -> int:
     if options.changes_to:
         postgres.export_changes(result.written, result.published.read(schema.TERMS), options.changes_to)
     return _status(result)
@@ -305,6 +314,7 @@ def build_parser(environ: Mapping[str, str]) -> argparse.ArgumentParser:
     command("sync", _sync, *for_crawling, "changes-to")
     command("crawl", _crawl, *for_crawling)
     command("load", _load, *for_loading, "changes-to")
+    command("reload", _reload, "landing", "store", "changes-to")
     command("update", _update, "landing", "store", "page-url", "vocabularies", "delay", "connections")
     command("mirror", _mirror, "landing", "store")
     follow = command("follow", _follow, "landing", "store", "every", "batch-files")

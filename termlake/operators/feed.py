@@ -80,11 +80,16 @@ def outline_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def page_states(requests: DataFrame) -> DataFrame:
-    """One row per landed page, judged 'ok', 'empty' or 'failed' by its lowest successful attempt."""
+def page_states(requests: DataFrame, outlined: DataFrame | None = None) -> DataFrame:
+    """One row per landed page, judged 'ok', 'empty' or 'failed' by its lowest successful attempt.
+
+    Further requests may come without their bodies, ``outlined`` as by ``outline_requests``.
+    """
+    outlines = outline_requests(requests)
+    if outlined is not None:
+        outlines = outlines.unionByName(outlined, allowMissingColumns=True)
     return (
-        outline_requests(requests)
-        .groupBy(*PAGE)
+        outlines.groupBy(*PAGE)
         .agg(
             F.expr("count(DISTINCT attempt) AS attempts"),
             F.expr("max(attempt) AS last_attempt"),
@@ -165,11 +170,14 @@ def page_range(feeds: DataFrame, first: str, last: str) -> DataFrame:
 
 
 class Feeds:
-    """The feeds of one crawl. Creating this reads the requests once, to settle each page's state."""
+    """The feeds of one crawl. Creating this reads the requests once, to settle each page's state.
+
+    Pages that are only ``outlined`` count towards where a feed ends and how its entries are numbered, but give none.
+    """
 
-    def __init__(self, requests: DataFrame):
+    def __init__(self, requests: DataFrame, outlined: DataFrame | None = None):
         self._requests = requests
-        self.states = materialize(page_states(requests))
+        self.states = materialize(page_states(requests, outlined))
 
     def entries(self, limit: int = 0) -> DataFrame:
         """The raw terms on the pages read, with their ``pos`` on the page and ``entry_no`` in the feed.

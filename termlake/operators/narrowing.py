@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlake.session import moved_to, session_with
-from termlake.workspace import Scratch, save_scratch
+from termlake.workspace import MAX_BROADCAST_ROWS, Scratch, materialize, save_scratch
 
 BLOOM_BITS_PER_KEY = 16
 
@@ -63,3 +63,16 @@ def by_runtime_filter(rows: DataFrame, column: str, keys: Scratch) -> DataFrame:
     # Spark builds a filter for the left side only if the right one is filtered itself, as it is by its own range.
     within = F.col("key").between(keys.figures["lowest"], keys.figures["highest"])
     return moved_to(sized, rows).join(keys.rows.where(within).toDF(column), column).select(*rows.columns)
+
+
+def extract(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Write down at least the rows that agree with one of the ``keys`` in all its columns, however many those are."""
+    key_hash = F.xxhash64(*keys.columns)
+    hashes = save_keys(keys.select(key_hash.alias("key_hash")), "key_hash")
+    if hashes.count <= MAX_BROADCAST_ROWS:
+        matching = by_broadcast(rows, key_hash, hashes.rows)
+    else:
+        matching = by_runtime_filter(rows.withColumn("key_hash", key_hash), "key_hash", hashes).drop("key_hash")
+    extracted = materialize(matching, rows.sparkSession)
+    hashes.discard()
+    return extracted

@@ -247,7 +247,9 @@ class Load:
         """Write down all entries that the run takes, valid or not."""
         # Each page that is read has an entry, so a limit on the entries is one on the pages too.
         pages = self.landing.feed_pages
-        feeds = Feeds(pages.where(F.col("page_no") < self.limit) if self.limit else pages)
+        return self._entries_of(Feeds(pages.where(F.col("page_no") < self.limit) if self.limit else pages))
+
+    def _entries_of(self, feeds: Feeds) -> Scratch:
         entries, self.audit = concurrently(
             self.draft.spark,
             partial(save_scratch, normalize(feeds.entries(self.limit)), **_YIELD),
@@ -259,7 +261,8 @@ class Load:
     def _audit(self, feeds: Feeds) -> Saved:
         """Report how far each feed was read."""
         short = f"NOT complete AND entries_read < {self.limit}" if self.limit else "NOT complete"
-        audit = self.reports.write("feed_audit", feeds.audit(), cut_short=f"count_if({short})")
+        figures = {"cut_short": f"count_if({short})", "entries": "coalesce(sum(entries_read), 0)"}
+        audit = self.reports.write("feed_audit", feeds.audit(), **figures)
         if audit.figures["cut_short"]:
             log.warning("%d of %d feeds are cut short", audit.figures["cut_short"], audit.count)
         return audit

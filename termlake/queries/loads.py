@@ -13,7 +13,7 @@ from termlake.functions.reshape import stack
 from termlake.operators.comparison import compare
 from termlake.operators.reports import with_child_counts, with_child_lists
 from termlake.operators.rules import column_profile
-from termlake.plans import backlog, drills, sql_access
+from termlake.plans import backlog, drills, recrawl, sql_access
 from termlake.plans.deliveries import with_outcomes
 from termlake.plans.load import DEFAULT_LIMIT, LoadResult, load
 from termlake.plans.maintenance import changed_rows, release_notes
@@ -77,6 +77,23 @@ def load_release_notes(spark: SparkSession, data_dir: str, out_dir: str | None =
     return release_notes(before, load(store, data, "incremental").published)
 
 
+def load_recrawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the crawl incrementally, then again, and show per feed how much the second run did not have to parse."""
+    data = Tables(spark, data_dir)
+    store = Outputs(spark, "load_recrawl", out_dir).new_store(data.pick(*STORED_TABLES))
+    recrawl.load_recrawl(store, data)
+    reports = recrawl.load_recrawl(store, data).reports
+    audit, skipped = (spark.read.parquet(reports / name) for name in ("feed_audit", recrawl.SKIPPED_PAGES))
+    saved = skipped.groupBy("vocabulary").agg(F.count("*").alias("pages"), F.sum("term_count").alias("entries"))
+    return audit.join(saved, "vocabulary", "left").selectExpr(
+        "vocabulary",
+        "pages_read",
+        "entries_read",
+        "coalesce(pages, 0) AS pages_skipped",
+        "coalesce(entries, 0) AS entries_skipped",
+    )
+
+
 def load_entry_point(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:

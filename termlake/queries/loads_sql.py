@@ -87,6 +87,23 @@ UNION ALL SELECT term_id, 'parent', item, 'added' FROM new_edges, verdict WHERE
 UNION ALL SELECT term_id, 'mesh', item, 'added' FROM new_xrefs, verdict WHERE passed
 """
 
+LOAD_RECRAWL_SQL = f"""{with_load("incremental", into_stored=True)},
+first_answers AS (
+    SELECT vocabulary, page_no, min(attempt) AS used_attempt FROM requests WHERE status = 200 GROUP BY ALL),
+unchanged_pages AS (
+    SELECT vocabulary, page_no, count(*) AS entry_count
+    FROM entries LEFT JOIN (SELECT DISTINCT term_id, content_hash, true AS held FROM final_terms)
+        USING (term_id, content_hash)
+    GROUP BY ALL HAVING bool_and(valid AND held IS NOT NULL)),
+skipped AS (
+    SELECT vocabulary, count(*) AS page_count, sum(entry_count)::BIGINT AS entry_count
+    FROM unchanged_pages JOIN pages USING (vocabulary, page_no)
+    JOIN first_answers USING (vocabulary, page_no, used_attempt) GROUP BY ALL)
+SELECT vocabulary, pages_read, entries_read, coalesce(page_count, 0) AS pages_skipped,
+    coalesce(entry_count, 0) AS entries_skipped
+FROM feeds LEFT JOIN skipped USING (vocabulary)
+"""
+
 LOAD_ENTRY_POINT_SQL = " UNION ALL ".join(
     f"""({with_load(mode, into_stored=True)},
     counts AS (
