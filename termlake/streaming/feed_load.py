@@ -4,6 +4,8 @@ Entries wait in the store until ``feed_ends`` releases their page, or are droppe
 every batch, the catalogue is what an incremental load of all released pages would make it, without that load's
 rules for failing. Some choices go to a term's last entry, which may come in any batch. So each choice is noted with
 the place of its entry, and when a later one wins, the rows that the stream added for the loser are taken back.
+
+Only the first batch passes over the stored terms. Later ones find what they need by key, as ``linking`` describes.
 """
 
 from dataclasses import replace
@@ -13,14 +15,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.functions.reshape import stack
 from termlake.functions.terms import parent_iris
 from termlake.operators.cleaning import rejected_entries, synonym_rows, xref_rows
-from termlake.operators.merge import resolve_edges
 from termlake.operators.parents import settle_documents
 from termlake.operators.skew import lookup
 from termlake.plans.merging import add_absent, without_unchanged
-from termlake.schema import EDGES, FEED_PAGES, SYNONYMS, TERM_CONTENT, TERMS, XREFS, Table
+from termlake.schema import FEED_PAGES, SYNONYMS, TERM_CONTENT, XREFS, Table
 from termlake.session import STATE_SETTINGS
 from termlake.sources.store import Draft, Snapshot, Store
 from termlake.sources.tables import Tables
@@ -28,7 +28,11 @@ from termlake.streaming import ingest
 from termlake.streaming.feed_ends import read_feeds
 from termlake.streaming.ingest import PLACE
 from termlake.streaming.job import StreamJob
-from termlake.workspace import Saved, concurrently, save_scratch
+from termlake.streaming.linking import Linker, take_back
+from termlake.workspace import Saved, concurrently, materialize, save_scratch
+
+# The progress of up to this many feeds is fetched and handed to the Parquet reader as a filter.
+MAX_PUSHED_FEEDS = 50
 
 _ENTRY = {
     "valid": "boolean",
@@ -62,7 +66,7 @@ class FeedLoad:
         self._endings = table("endings", {"vocabulary": "string"})
         self._documents = table("documents", {"url": "string"}, parent_iris="array<string>")
         self._mesh_ids = table("mesh_ids", {"term_id": "bigint"}, **PLACE, mesh_ids="array<string>")
-        self._links = table("links", {"iri": "string"}, **PLACE, parent_iris="array<string>")
+        self._linker = Linker(name)
 
     def job(self, requests: DataFrame) -> StreamJob:
         """The job that loads a stream of page ``requests``."""
@@ -80,7 +84,8 @@ class FeedLoad:
         return self._store.current()
 
     def _apply(self, draft: Draft, items: Saved) -> None:
-        beginning = self._store.at(draft.notes.setdefault(f"{self._name}.first_version", draft.version - 1))
+        before = self._store.at(draft.version - 1)
+        beginning = self._store.at(draft.notes.setdefault(f"{self._name}.first_version", before.version))
         closed = draft.read(self.feeds).where("end_reason IS NOT NULL").select("vocabulary")
         of_open_feeds = lookup(items.rows, closed, "vocabulary", "left_anti")
         progress = of_open_feeds.where("pages_read IS NOT NULL").select(*self.feeds.columns)
@@ -90,12 +95,13 @@ class FeedLoad:
             lambda: draft.upsert(self.feeds, progress),
             lambda: ingest.set_aside(draft, ingest.UNREADABLE_PAGES, items.rows.where("NOT readable")),
             lambda: self._read_documents(draft),
+            lambda: self._linker.begin(draft, before),
         )
         steps = {
             "waiting": lambda some: draft.append(self.waiting, some.rows),
             "leaving": partial(draft.delete, self.waiting),
             "rejected": lambda some: ingest.set_aside(draft, ingest.REJECTED_ENTRIES, rejected_entries(some.rows)),
-            "loading": partial(self._merge, draft, beginning),
+            "loading": partial(self._merge, draft, before, beginning),
         }
         concurrently(draft.spark, *(partial(steps[fate], some) for fate, some in decided.items() if some.count))
 
@@ -105,12 +111,24 @@ class FeedLoad:
             rows = answered.select("url", parent_iris("parent_refs").alias("parent_iris"))
             draft.replace(self._documents, rows, self._parent_docs.count())
 
+    def _due(self, draft: Draft, progress: DataFrame) -> DataFrame:
+        """At least the waiting entries that their feed has now reached or left behind. For few feeds, just those."""
+        waiting = draft.read(self.waiting)
+        feeds = progress.take(MAX_PUSHED_FEEDS + 1) if draft.size(self.waiting) else []
+        if len(feeds) > MAX_PUSHED_FEEDS:
+            return waiting
+        due = F.lit(False)
+        for feed in feeds:
+            reached = F.lit(True) if feed.end_reason else F.col("page_no") < feed.pages_read
+            due |= (F.col("vocabulary") == feed.vocabulary) & reached
+        return waiting.where(due)
+
     def _decide(self, draft: Draft, beginning: Snapshot, items: Saved, progress: DataFrame) -> dict[str, Saved]:
         """The new and the waiting entries, by what becomes of them. Unchanged ones are dropped at once."""
         invalid = items.rows.where("pos IS NOT NULL AND NOT valid")
         arrived = without_unchanged(beginning, items.rows.where("valid"), items.count).unionByName(invalid)
         entries = arrived.selectExpr(*self.waiting.columns, "false AS waited").distinct()
-        entries = entries.union(draft.read(self.waiting).selectExpr(*self.waiting.columns, "true"))
+        entries = entries.union(self._due(draft, progress).selectExpr(*self.waiting.columns, "true"))
         releases = items.rows.where("readable IS NULL AND page_no IS NOT NULL")
         releases = releases.selectExpr(*FEED_PAGES.key, "true AS released")
         judged = lookup(entries, progress, "vocabulary").join(releases, list(FEED_PAGES.key), "left")
@@ -129,44 +147,27 @@ class FeedLoad:
             for fate, test in fates.items()
         }
 
-    def _merge(self, draft: Draft, beginning: Snapshot, released: Saved) -> None:
+    def _merge(self, draft: Draft, before: Snapshot, beginning: Snapshot, released: Saved) -> None:
         written = ingest.upsert_winners(draft, self.places, released)
         entries = ingest.with_internal_ids(draft, released)
         concurrently(
             draft.spark,
             lambda: add_absent(draft, SYNONYMS, synonym_rows(entries.rows), entries.figures["synonyms"]),
-            lambda: self._merge_xrefs(draft, beginning, entries),
-            lambda: self._merge_edges(draft, beginning, entries, written),
+            lambda: self._merge_xrefs(draft, before, beginning, entries),
+            lambda: self._linker.merge(draft, before, beginning, self._links(draft, entries), written),
         )
 
-    def _merge_xrefs(self, draft: Draft, beginning: Snapshot, entries: Saved) -> None:
+    def _merge_xrefs(self, draft: Draft, before: Snapshot, beginning: Snapshot, entries: Saved) -> None:
         chosen = ingest.advance(draft, self._mesh_ids, entries.rows.where("mesh_ids IS NOT NULL"), entries.count)
-        _revise(draft, beginning, XREFS, xref_rows(chosen.rows), term_id=chosen.rows.select("term_id"))
-
-    def _merge_edges(self, draft: Draft, beginning: Snapshot, entries: Saved, written: Saved) -> None:
-        """Work out again the edges of the IRIs that have a new link, and on both sides of the written terms."""
-        linking = entries.rows.where("url IS NOT NULL")
-        documents = draft.look_up(self._documents, linking.select("url").distinct(), entries.count, "parent_iris")
-        offered = lookup(linking, documents.select("url", "stored.parent_iris"), "url")
-        relinked = ingest.advance(draft, self._links, offered, entries.count)
-
-        named = draft.read(self._links).selectExpr("iri AS child_iri", "explode(parent_iris) AS parent_iri")
-        children = relinked.rows.select("iri").union(written.rows.select("iri")).toDF("child_iri").distinct()
-        parents = written.rows.select(F.col("iri").alias("parent_iri")).distinct()
-        upwards, downwards = (lookup(named, iris, iris.columns, "left_semi") for iris in (children, parents))
-        pairs = save_scratch(upwards.unionByName(downwards))
-        wanted = resolve_edges(pairs.rows, draft.read_matching(TERMS, "iri", pairs, "child_iri", "parent_iri"))
-        holders = lookup(draft.read_matching(TERMS, "iri", relinked), relinked.rows.select("iri"), "iri", "left_semi")
-        moved = written.rows.select("id")
-        _revise(draft, beginning, EDGES, wanted, child_id=holders.select("id").union(moved), parent_id=moved)
-
-
-def _revise(draft: Draft, beginning: Snapshot, table: Table, pairs: DataFrame, **terms_by_column: DataFrame) -> None:
-    """Add pairs to a child table, and take back any others that the stream has added for the given terms."""
-    wanted = save_scratch(pairs.select(*table.bucket_by).distinct())
-    if draft.last_id(table) > beginning.last_id(table):
-        own = draft.read(table).where(F.col("id") > beginning.last_id(table))
-        doubtful = stack(lookup(own, ids.toDF(name), name, "left_semi") for name, ids in terms_by_column.items())
-        draft.delete(table, save_scratch(doubtful.join(wanted.rows, list(table.bucket_by), "left_anti")))
-    if wanted.count:
-        add_absent(draft, table, wanted.rows, wanted.count)
+        offered = xref_rows(chosen.rows)
+        if chosen.figures["overturning"]:
+            former = xref_rows(ingest.rows_for(before, self._mesh_ids, chosen))
+            take_back(draft, beginning, XREFS, former.join(offered, list(XREFS.bucket_by), "left_anti"))
+        if chosen.count:
+            add_absent(draft, XREFS, offered, entries.figures["mesh_ids"])
+
+    def _links(self, draft: Draft, entries: Saved) -> Saved:
+        """The entries that have a parent link, with the ``parent_iris`` behind it."""
+        # A lookup prunes no buckets while it is part of the batch of another one, so this one is written down.
+        documents = materialize(ingest.rows_for(draft, self._documents, entries))
+        return replace(entries, rows=lookup(entries.rows.where("url IS NOT NULL"), documents, "url"))

@@ -99,7 +99,7 @@ def _merge_batch(store: Store, documents_of: Callable, draft: Draft, items: Save
         draft.spark,
         lambda: save_scratch(without_unchanged(beginning, items.rows.where("valid"), items.count)),
         lambda: _add_documents(draft, documents_of(draft, items)),
-        lambda: _note_first_claims(draft, beginning),
+        lambda: note_first_claims(draft, FIRST_IRI_CLAIMS, beginning),
         lambda: set_aside(draft, UNREADABLE_PAGES, items.rows.where("NOT readable")),
         lambda: set_aside(draft, REJECTED_ENTRIES, rejected_entries(items.rows.where("pos IS NOT NULL"))),
     )
@@ -120,12 +120,14 @@ def set_aside(draft: Draft, table: Table, rows: DataFrame) -> None:
 def advance(draft: Draft, places: Table, entries: DataFrame, at_most: int, *columns: str) -> Saved:
     """Per key of ``places``, the last of some entries, unless a later one came in an earlier batch.
 
-    Those winners are noted in that table, and returned with any further ``columns``.
+    Those winners are noted in that table, and returned with any further ``columns``. The column and the figure
+    ``overturning`` tell which and how many of them take the place of an earlier winner.
     """
     others, place = [*(name for name in places.columns if name not in places.key), *columns], F.struct(*PLACE)
     last = entries.groupBy(*places.key).agg(F.max_by(F.struct(*others), place).alias("last"))
     found = draft.look_up(places, last.select(*places.key, "last.*"), at_most, *PLACE)
-    winners = save_scratch(found.where(F.isnull("stored") | (place > F.col("stored"))).drop("stored"))
+    later = found.where(F.isnull("stored") | (place > F.col("stored"))).withColumn("overturning", F.isnotnull("stored"))
+    winners = save_scratch(later.drop("stored"), overturning="count_if(overturning)")
     draft.upsert(places, winners.rows.select(*places.columns))
     return winners
 
@@ -144,32 +146,32 @@ def with_internal_ids(draft: Draft, entries: Saved) -> Saved:
     return save_scratch(resolve_terms(delivered, ids.select("term_id", "stored.id")), **sizes)
 
 
-def _remember(draft: Draft, table: Table, rows: DataFrame) -> Saved:
-    """Add the rows that a side table lacks, and return those."""
+def remember(draft: Draft, table: Table, rows: DataFrame, bucketed: bool = False) -> Saved:
+    """Add the rows that a side table lacks, and return those. A ``bucketed`` table has buckets from the start."""
     offered = save_scratch(rows.toDF(*table.columns).distinct())
     found = draft.look_up(table, offered.rows, offered.count, table.key[0])
-    # Buckets help only where the column that a table is looked up by is its whole key.
-    at_most = offered.count if len(table.key) == 1 else None
+    # Buckets help most where the column that a table is looked up by is its whole key.
+    at_most = offered.count if bucketed or len(table.key) == 1 else None
     return draft.append(table, found.where("stored IS NULL").drop("stored"), at_most)
 
 
-def rows_for(draft: Draft, table: Table, batch: Saved) -> DataFrame:
+def rows_for(stored: Snapshot, table: Table, batch: Saved) -> DataFrame:
     """The rows of a side table whose key, which is a single column, occurs in a batch."""
     [key], others = table.key, [name for name in table.columns if name not in table.key]
-    found = draft.look_up(table, batch.rows.select(key).dropna().distinct(), batch.count, *others)
+    found = stored.look_up(table, batch.rows.select(key).dropna().distinct(), batch.count, *others)
     return found.where("stored IS NOT NULL").select(key, "stored.*")
 
 
-def _note_first_claims(draft: Draft, beginning: Snapshot) -> None:
-    if not draft.has(FIRST_IRI_CLAIMS):
-        claims = beginning.read(TERMS).select("iri", "id").toDF(*FIRST_IRI_CLAIMS.columns)
-        draft.replace(FIRST_IRI_CLAIMS, claims, beginning.size(TERMS))
+def note_first_claims(draft: Draft, claims: Table, beginning: Snapshot) -> None:
+    """Once per stream, deal the IRI and the id of each term that it began with into the buckets of a side table."""
+    if not draft.has(claims):
+        draft.replace(claims, beginning.read(TERMS).select("iri", "id").toDF(*claims.columns), beginning.size(TERMS))
 
 
 def _add_documents(draft: Draft, requests: DataFrame | None) -> Saved | None:
     if requests is None:
         return None
-    return _remember(draft, DOCUMENTS, settle_documents(requests).select(*DOCUMENTS.columns).dropna())
+    return remember(draft, DOCUMENTS, settle_documents(requests).select(*DOCUMENTS.columns).dropna())
 
 
 def _name_parents(draft: Draft, entries: Saved, new_documents: Saved | None) -> Saved:
@@ -183,8 +185,8 @@ def _name_parents(draft: Draft, entries: Saved, new_documents: Saved | None) ->
         named = named.union(follow_links(answered.rows, new_documents.rows))
     newly_named, _ = concurrently(
         draft.spark,
-        lambda: _remember(draft, NAMED_PARENTS, named.select("parent_iri", "term_id")),
-        lambda: _remember(draft, PENDING_LINKS, lookup(links, documents, "url", "left_anti")),
+        lambda: remember(draft, NAMED_PARENTS, named.select("parent_iri", "term_id")),
+        lambda: remember(draft, PENDING_LINKS, lookup(links, documents, "url", "left_anti")),
     )
     return newly_named
 
@@ -197,7 +199,7 @@ def _add_edges(draft: Draft, entries: Saved, new_documents: Saved | None) -> Non
     named, claimed = concurrently(
         draft.spark,
         lambda: _name_parents(draft, entries, new_documents),
-        lambda: _remember(draft, IRI_CLAIMS, entries.rows.select("iri", "term_id")),
+        lambda: remember(draft, IRI_CLAIMS, entries.rows.select("iri", "term_id")),
     )
     first_claims = rows_for(draft, FIRST_IRI_CLAIMS, named)
     by_name = lookup(named.rows, draft.read_matching(IRI_CLAIMS, "parent_iri", named).union(first_claims), "parent_iri")
