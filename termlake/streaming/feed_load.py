@@ -29,7 +29,7 @@ from termlake.streaming.feed_ends import read_feeds
 from termlake.streaming.ingest import PLACE
 from termlake.streaming.job import StreamJob
 from termlake.streaming.linking import Linker, take_back
-from termlake.workspace import Saved, concurrently, materialize, save_scratch
+from termlake.workspace import Saved, concurrently, save_scratch
 
 # The progress of up to this many feeds is fetched and handed to the Parquet reader as a filter.
 MAX_PUSHED_FEEDS = 50
@@ -89,9 +89,10 @@ class FeedLoad:
         closed = draft.read(self.feeds).where("end_reason IS NOT NULL").select("vocabulary")
         of_open_feeds = lookup(items.rows, closed, "vocabulary", "left_anti")
         progress = of_open_feeds.where("pages_read IS NOT NULL").select(*self.feeds.columns)
+        releases = of_open_feeds.where("readable IS NULL AND page_no IS NOT NULL")
         decided, *_ = concurrently(
             draft.spark,
-            lambda: self._decide(draft, beginning, replace(items, rows=of_open_feeds), progress),
+            lambda: self._decide(draft, beginning, items, progress, releases),
             lambda: draft.upsert(self.feeds, progress),
             lambda: ingest.set_aside(draft, ingest.UNREADABLE_PAGES, items.rows.where("NOT readable")),
             lambda: self._read_documents(draft),
@@ -123,13 +124,17 @@ class FeedLoad:
             due |= (F.col("vocabulary") == feed.vocabulary) & reached
         return waiting.where(due)
 
-    def _decide(self, draft: Draft, beginning: Snapshot, items: Saved, progress: DataFrame) -> dict[str, Saved]:
-        """The new and the waiting entries, by what becomes of them. Unchanged ones are dropped at once."""
+    def _decide(
+        self, draft: Draft, beginning: Snapshot, items: Saved, progress: DataFrame, releases: DataFrame
+    ) -> dict[str, Saved]:
+        """The new and the waiting entries, by what becomes of them.
+
+        Unchanged ones are dropped at once. So are those of a closed feed, which has neither progress nor releases.
+        """
         invalid = items.rows.where("pos IS NOT NULL AND NOT valid")
         arrived = without_unchanged(beginning, items.rows.where("valid"), items.count).unionByName(invalid)
         entries = arrived.selectExpr(*self.waiting.columns, "false AS waited").distinct()
         entries = entries.union(self._due(draft, progress).selectExpr(*self.waiting.columns, "true"))
-        releases = items.rows.where("readable IS NULL AND page_no IS NOT NULL")
         releases = releases.selectExpr(*FEED_PAGES.key, "true AS released")
         judged = lookup(entries, progress, "vocabulary").join(releases, list(FEED_PAGES.key), "left")
 
@@ -168,6 +173,6 @@ class FeedLoad:
 
     def _links(self, draft: Draft, entries: Saved) -> Saved:
         """The entries that have a parent link, with the ``parent_iris`` behind it."""
-        # A lookup prunes no buckets while it is part of the batch of another one, so this one is written down.
-        documents = materialize(ingest.rows_for(draft, self._documents, entries))
-        return replace(entries, rows=lookup(entries.rows.where("url IS NOT NULL"), documents, "url"))
+        linking = entries.rows.where("url IS NOT NULL")
+        documents = draft.look_up(self._documents, linking.select("url").distinct(), entries.count, "parent_iris")
+        return replace(entries, rows=lookup(linking, documents.select("url", "stored.parent_iris"), "url"))

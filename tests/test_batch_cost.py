@@ -12,6 +12,7 @@ from termlake.sources.buckets import ROWS_PER_PAGE
 from termlake.sources.store import Store
 from termlake.sources.tables import Tables
 from termlake.streaming import deliveries, ingest
+from termlake.streaming.feed_load import FeedLoad
 from tests.building import entry, frame, iri_of, listing, page, parent_doc, record, term
 from tests.comparing import bag
 
@@ -32,9 +33,9 @@ def store(spark, original, tmp_path) -> Store:
 
 @pytest.fixture
 def rows_read_by_second_batch(spark, store, tmp_path, monkeypatch):
-    """Send a job two rows in turn, and count the rows that all scans produce for the second."""
+    """Send a job some rows and then the last by itself, and count the rows that all scans produce for that."""
 
-    def run(make_job, table: Table, first: dict, second: dict) -> int:
+    def run(make_job, table: Table, *sent: dict) -> int:
         def measured(rows, write, carry_out=workspace.write_observed, **figures):
             if rows.sparkSession is spark:
                 rows.collect()
@@ -42,10 +43,10 @@ def rows_read_by_second_batch(spark, store, tmp_path, monkeypatch):
             return carry_out(rows, write, **figures)
 
         landing, scanned = Tables(spark, tmp_path / "landing"), []
-        landing.land(table, frame(spark, table, [first]))
+        landing.land(table, frame(spark, table, sent[:-1]))
         job = make_job(landing.stream(table))
         job.catch_up(store)
-        landing.land(table, frame(spark, table, [second]))
+        landing.land(table, frame(spark, table, sent[-1:]))
         monkeypatch.setattr(workspace, "write_observed", measured)
         job.catch_up(store)
         return sum(scanned)
@@ -62,6 +63,24 @@ def test_a_page_reads_a_few_buckets(spark, store, rows_read_by_second_batch):
     assert 0 < read < 10 * SIZE / BUCKETS
 
 
+def test_a_released_page_reads_neither_earlier_links_nor_waiting_entries(
+    spark, store, settings, rows_read_by_second_batch
+):
+    def edits(page_no: int, numbers: range) -> dict:
+        return page(page_no, listing([entry(f"T:{n}", label="edited") for n in numbers]))
+
+    # The last page changes the term that all entries of the first one hang on.
+    documents = [*(parent_doc(f"T:{n}", "T:7000") for n in range(4000)), parent_doc("T:7000", "T:9")]
+    loading = FeedLoad(store, frame(spark, PARENT_DOCS, documents))
+    pages = edits(0, range(4000)), edits(3, range(4000, 7000)), edits(1, range(7000, 7001))
+    with settings({"spark.sql.shuffle.partitions": "2"}):
+        read = rows_read_by_second_batch(loading.job, FEED_PAGES, *pages)
+    edges = store.current().read(EDGES)
+    assert bag(edges.where("child_id = 7000").select("parent_id")) == bag([(9,), (3500,)])
+    assert edges.where("parent_id = 7000").count() == 4000 and store.current().size(loading.waiting) == 3000
+    assert 0 < read < 16 * SIZE / BUCKETS
+
+
 def test_a_record_reads_its_own_bucket(store, rows_read_by_second_batch):
     records = (record(n, f"T:{n}", label="edited") for n in (10, 3000))
     read = rows_read_by_second_batch(deliveries.terms_upsert, RECORDS, *records)
