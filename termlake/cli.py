@@ -21,7 +21,7 @@ from termlake import queries, schema
 from termlake.functions.literals import literal_rows, utc_now
 from termlake.functions.terms import is_retired
 from termlake.operators.comparison import compare
-from termlake.plans import backlog, lookups, maintenance, recrawl, scheduled
+from termlake.plans import backlog, duplicates, lookups, maintenance, recrawl, scheduled
 from termlake.plans.crawl import Crawl
 from termlake.plans.load import DEFAULT_LIMIT, DEFAULT_MODE, LoadResult, abandon_run, load
 from termlake.plans.mirror import mirror
@@ -151,6 +151,12 @@ def _delete(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("removed %d rows", removed.count())
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge terms into others, which take over their synonyms, edges and cross-references."""
+    touched = duplicates.merge_terms(Store(spark, options.store).draft(), spark.read.parquet(options.pairs))
+    log.info("moved or removed %d rows", touched.count())
+
+
 def _prune(spark: SparkSession, options: argparse.Namespace) -> None:
     """Delete the synonyms, edges and cross-references that the latest landed records no longer have."""
     draft = Store(spark, options.store).draft()
@@ -197,6 +203,11 @@ def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
     lookups.publish_clustered(Store(spark, options.to), Tables(spark, options.data).pick(*lookups.CLUSTERING))
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a store's copy for lookups up to date by what has changed, or make it if there is none."""
+    lookups.refresh_clustered(Store(spark, options.to), Store(spark, options.store))
+
+
 _LOOKUPS = {
     "iri": lookups.Finder.by_iri,
     "children": lookups.Finder.children_of,
@@ -324,6 +335,7 @@ def build_parser(environ: Mapping[str, str]) -> argparse.ArgumentParser:
     command("stream", _stream, "landing", "store", "every", "batch-files").add_argument("job", choices=STREAM_JOBS)
     command("import", _import, "data", "store", "bucket-rows")
     command("delete", _delete, "store", "where")
+    command("merge", _merge, "store").add_argument("pairs", help="a Parquet table of term_id and kept_term_id")
     command("prune", _prune, "store", "landing")
     command("purge", _purge, "store")
     command("backup", _backup, "store", "backup")
@@ -334,6 +346,7 @@ def build_parser(environ: Mapping[str, str]) -> argparse.ArgumentParser:
     for side in ("first", "second"):
         comparing.add_argument(side, help=_OPTIONS["data"]["help"])
     command("cluster", _cluster, "data", "to")
+    command("refresh", _refresh, "store", "to")
     find = command("find", _find, "store", "output", "show")
     find.add_argument("lookup", choices=_LOOKUPS)
     find.add_argument("values", nargs="+")

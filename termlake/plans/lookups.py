@@ -2,6 +2,9 @@
 
 There is no index to build or keep current. The tables are clustered, and every lookup is a filter by which Parquet
 skips row groups.
+
+The copy can follow a store. Rows that have changed since a table was clustered lie beside it and overrule it, until
+they are so many that clustering the table anew is worth its cost.
 """
 
 from collections.abc import Collection, Mapping
@@ -16,9 +19,10 @@ from termlake.functions.literals import timestamp
 from termlake.metrics import checkpoint_counting_scans
 from termlake.operators import narrowing
 from termlake.operators.clustering import z_ordered
+from termlake.plans.maintenance import row_changes
 from termlake.schema import EDGES, TERMS, XREFS, Table
-from termlake.sources.store import MAX_PUSHED_KEYS, Snapshot, Store
-from termlake.workspace import Saved, concurrently, write_observed
+from termlake.sources.store import MAX_PUSHED_KEYS, Draft, Snapshot, Store
+from termlake.workspace import Saved, concurrently, scratch_scope, write_observed
 
 CLUSTERING = {
     TERMS: ("updated_at", "id", "iri", "term_id"),
@@ -33,28 +37,74 @@ GROUP_ROWS = (32, 100_000)
 # Spark hands Parquet no filter on a time without a zone, so clustered terms also hold their update time as a number.
 _TIMED_TERMS = replace(TERMS, columns={**TERMS.columns, "updated_micros": "bigint"})
 
+_AS_CLUSTERED = {table: _TIMED_TERMS if table is TERMS else table for table in CLUSTERING}
+
+# For each table, the rows that were written or removed after it was clustered.
+RECENT = {
+    table: Table(f"recent_{table.name}", {**layout.columns, "is_removed": "boolean"}, table.key, sort_by=table.key)
+    for table, layout in _AS_CLUSTERED.items()
+}
+
+# Every lookup scans those rows, so they may grow to this share of their table at most.
+MAX_RECENT_SHARE = 0.05
+
 
 def _micros(moment: Column) -> Column:
     return ((moment - timestamp(datetime(1970, 1, 1))).cast("decimal(24, 6)") * 1_000_000).cast("bigint")
 
 
+def _save_in_groups(size: int, rows: DataFrame, path: str, **figures: str) -> Saved:
+    options = {"parquet.block.row.count.limit": size, "parquet.page.size.row.check.min": min(size, 100)}
+    count, taken = write_observed(rows, lambda writer: writer.options(**options).parquet(path), **figures)
+    return Saved(rows.sparkSession.read.schema(rows.schema).parquet(path), count, taken)
+
+
+def _cluster(draft: Draft, table: Table, rows: DataFrame) -> None:
+    count = rows.count()
+    saver = partial(_save_in_groups, min(max(count // ROW_GROUPS, GROUP_ROWS[0]), GROUP_ROWS[1]))
+    ordered = z_ordered(rows, count, CLUSTERING[table], table.key)
+    timed = ordered.withColumn("updated_micros", _micros(F.col("updated_at"))) if table is TERMS else ordered
+    draft.replace_with(saver, table, timed)
+    if draft.size(RECENT[table]):
+        draft.replace(RECENT[table], draft.read(RECENT[table]).limit(0))
+
+
 def publish_clustered(store: Store, tables: Mapping[Table, DataFrame]) -> Snapshot:
     """Publish the terms, edges or cross-references, each ordered along the Z-curve of its ``CLUSTERING``."""
     draft = store.draft()
+    draft.notes.pop("copy_of", None)
+    concurrently(store.spark, *(partial(_cluster, draft, table, rows) for table, rows in tables.items()))
+    return draft.publish()
 
-    def save_in_groups(size: int, rows: DataFrame, path: str, **figures: str) -> Saved:
-        options = {"parquet.block.row.count.limit": size, "parquet.page.size.row.check.min": min(size, 100)}
-        count, taken = write_observed(rows, lambda writer: writer.options(**options).parquet(path), **figures)
-        return Saved(store.spark.read.schema(rows.schema).parquet(path), count, taken)
 
-    def write(table: Table) -> None:
-        count = tables[table].count()
-        saver = partial(save_in_groups, min(max(count // ROW_GROUPS, GROUP_ROWS[0]), GROUP_ROWS[1]))
-        rows = z_ordered(tables[table], count, CLUSTERING[table], table.key)
-        timed = rows.withColumn("updated_micros", _micros(F.col("updated_at"))) if table is TERMS else rows
-        draft.replace_with(saver, table, timed)
+def refresh_clustered(copy: Store, source: Store, max_recent_share: float = MAX_RECENT_SHARE) -> Snapshot:
+    """Bring a clustered copy up to the newest version of a store, over any number of loads and deletions.
 
-    concurrently(store.spark, *(partial(write, table) for table in tables))
+    Only the changed rows are written. A table is clustered anew if its ``RECENT`` rows would exceed
+    ``max_recent_share`` of it, and all are if the copy did not follow this store before. The tables are published
+    together with the version that they show, so a refresh that was stopped can be started again, and one that finds
+    no newer version does nothing.
+    """
+    if copy.folder.path == source.folder.path:
+        raise ValueError("a clustered copy needs a store of its own")
+    draft, newest = copy.draft(), source.current()
+    shown = draft.notes.get("copy_of", {}).get(source.folder.path)
+    if shown == newest.version:
+        return copy.current()
+
+    def refresh(table: Table) -> None:
+        if shown is not None:
+            changes = row_changes(source.at(shown), newest, table)
+            if not changes.count:
+                return
+            if draft.size(RECENT[table]) + changes.count <= max_recent_share * draft.size(table):
+                draft.upsert(RECENT[table], changes.rows)
+                return
+        _cluster(draft, table, newest.read(table))
+
+    with scratch_scope():
+        concurrently(copy.spark, *(partial(refresh, table) for table in CLUSTERING))
+    draft.notes["copy_of"] = {source.folder.path: newest.version}
     return draft.publish()
 
 
@@ -71,7 +121,7 @@ class Found:
 class Finder:
     """Lookups of distinct terms. Text is compared exactly, and unknown values and orphans find nothing.
 
-    Any version of any store gives the right answers. One from ``publish_clustered`` gives them by reading little.
+    Any version of any store gives the right answers. A clustered copy gives them by reading little.
     """
 
     stored: Snapshot
@@ -95,15 +145,24 @@ class Finder:
         within = (F.col("updated_at") >= timestamp(start)) & (F.col("updated_at") < timestamp(end))
         number = F.col("updated_micros")
         skipping = number.isNull() | number.between(_micros(timestamp(start)), _micros(timestamp(end)))
-        return self._measured(TERMS, self.stored.read(_TIMED_TERMS).where(within & skipping).select(*TERMS.columns))
+        return self._measured(TERMS, self._rows(TERMS).where(within & skipping))
+
+    def _rows(self, table: Table) -> DataFrame:
+        """A table as its recent rows leave it. Spark pushes a filter on this down to the clustered files."""
+        rows = self.stored.read(_AS_CLUSTERED[table])
+        if not self.stored.size(RECENT[table]):
+            return rows
+        recent = self.stored.read(RECENT[table])
+        return rows.join(recent, "id", "left_anti").unionByName(recent.where("NOT is_removed").drop("is_removed"))
 
     def _measured(self, table: Table, rows: DataFrame) -> Found:
-        return Found(*checkpoint_counting_scans(rows), self.stored.size(table))
+        held = self.stored.size(table) + self.stored.size(RECENT[table])
+        return Found(*checkpoint_counting_scans(rows.select(*table.columns)), held)
 
     def _holding(self, table: Table, column: str, values: Collection) -> Found:
         few = len(values) <= MAX_PUSHED_KEYS
         wanted = narrowing.is_among(column, values) if few else F.col(column).isin(*values)
-        return self._measured(table, self.stored.read(table).where(wanted))
+        return self._measured(table, self._rows(table).where(wanted))
 
     def _follow(self, earlier: Found, source: str, table: Table, column: str) -> Found:
         """The rows of a table whose ``column`` holds a value of ``source``. One id may lead to any number of others."""
@@ -112,6 +171,6 @@ class Finder:
             found = self._holding(table, column, [value for (value,) in values])
         else:
             keys = narrowing.save_keys(earlier.rows, source)
-            found = self._measured(table, narrowing.by_runtime_filter(self.stored.read(table), column, keys))
+            found = self._measured(table, narrowing.by_runtime_filter(self._rows(table), column, keys))
             keys.discard()
         return Found(found.rows, earlier.rows_read + found.rows_read, earlier.rows_stored + found.rows_stored)

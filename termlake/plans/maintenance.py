@@ -17,7 +17,7 @@ from termlake.operators.integrity import orphans
 from termlake.operators.skew import lookup
 from termlake.schema import CATALOG_TABLES, CHILD_TABLES, EDGES, SYNONYMS, TERM_CONTENT, TERMS, XREFS, Table
 from termlake.sources.store import Draft, Snapshot
-from termlake.workspace import Saved, concurrently, materialize, save_scratch
+from termlake.workspace import Saved, Scratch, concurrently, materialize, save_scratch
 
 
 def dependants(stored: Snapshot, table: Table, doomed: Saved) -> DataFrame:
@@ -84,6 +84,26 @@ def release_notes(before: Snapshot, after: Snapshot) -> DataFrame:
     return catalog_differences(before.catalog(), after.catalog(), materialize(after.terms_touched_since(before)))
 
 
+def row_changes(before: Snapshot, after: Snapshot, table: Table) -> Scratch:
+    """What a copy of a table must take in to get from one version of a store to a later one, with one row per ``id``.
+
+    A new or edited row comes as it is now, and one that ``is_removed`` as it was. Changes that were undone in between
+    do not show. The keys in the files that differ go to the buckets of both versions, so no others are shuffled.
+    """
+    key = list(table.bucket_by)
+    touched = save_scratch(after.rows_touched_since(before, table).select(*key).distinct())
+    old, new = (
+        version.look_up(table, touched.rows, touched.count, *table.columns).withColumnRenamed("stored", name)
+        for name, version in (("old", before), ("new", after))
+    )
+    sides = old.join(new, key).where("NOT old <=> new").selectExpr("stack(2, old, true, new, false) AS (side, is_old)")
+    by_id = sides.where("side IS NOT NULL").groupBy("side.id")
+    latest = by_id.agg(F.min_by("side", "is_old").alias("latest"), F.min("is_old").alias("is_removed"))
+    changes = save_scratch(latest.select("latest.*", "is_removed"))
+    touched.discard()
+    return changes
+
+
 # What a row of each table says about its term: a text, a parent, and whatever else makes it differ.
 _STATEMENTS = {
     TERMS: ("iri", "bigint(NULL)", f"sha2(to_json(struct({', '.join(TERM_CONTENT)})), 256)"),

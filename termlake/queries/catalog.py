@@ -1,6 +1,6 @@
 """Look at the stored terms and at what hangs directly on them."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -8,12 +8,21 @@ from termlake.functions.reshape import stack
 from termlake.functions.terms import is_retired
 from termlake.operators import estimates, narrowing, reports
 from termlake.operators.cleaning import clean, parent_rows
-from termlake.plans import lookups, maintenance
-from termlake.schema import Catalog
+from termlake.plans import duplicates, lookups, maintenance
+from termlake.plans.load import load
+from termlake.queries import RUN_TIME
+from termlake.schema import STORED_TABLES, TERMS, Catalog
 from termlake.sources.outputs import Outputs
+from termlake.sources.store import Snapshot
 from termlake.sources.tables import Tables
 from termlake.workspace import concurrently, materialize
 
+# What the lookups search for unless they are told otherwise.
+_IRI = "http://vocab.example/core/CORE_0000003"
+_PARENT = "CORE:0000003"
+_MESH_IDS = ("Z0000000001", "Z0000000020")
+_UPDATED_FROM = datetime(2024, 12, 15)
+
 
 def _profile_counts(catalog: Catalog) -> DataFrame:
     return reports.with_child_counts(catalog, distinct=True).selectExpr(
@@ -81,6 +90,12 @@ def same_content_pages(spark: SparkSession, data_dir: str, page_size: int = 20)
     return reports.paged_terms(reports.terms_sharing_content(Tables(spark, data_dir).terms), "content_hash", page_size)
 
 
+def same_content_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the terms that have the same content into the first of them, and list the rows that moved or went."""
+    draft = Outputs(spark, "same_content_merge", out_dir).new_draft(Tables(spark, data_dir).catalog.by_table())
+    return duplicates.merge_terms(draft, duplicates.same_content_pairs(draft.read(TERMS)))
+
+
 def name_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lookup table from any label or synonym to a term, which shows the names that are ambiguous."""
     data = Tables(spark, data_dir)
@@ -99,32 +114,60 @@ def terms_changed_since_full(spark: SparkSession, data_dir: str, out_dir: str |
     return Outputs(spark, "terms_changed_since_full", out_dir).write("changed_terms", changed).rows
 
 
-def catalog_lookups(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    iri: str = "http://vocab.example/core/CORE_0000003",
-    parent: str = "CORE:0000003",
-    mesh_ids: tuple[str, ...] = ("Z0000000001", "Z0000000020"),
-    updated_from: datetime = datetime(2024, 12, 15),
-    updated_before: datetime = datetime(2025, 1, 1),
+def _find(
+    stored: Snapshot, outputs: Outputs, iri: str, parent: str, mesh_ids: tuple[str, ...], *period: datetime
 ) -> DataFrame:
-    """Store the catalogue clustered, and find terms by IRI, parent, thesaurus id and update time by reading little."""
-    outputs = Outputs(spark, "catalog_lookups", out_dir)
-    tables = Tables(spark, data_dir).pick(*lookups.CLUSTERING)
-    finder = lookups.Finder(lookups.publish_clustered(outputs.new_store(), tables))
+    """The terms that each ``lookup`` finds. What it has read goes into the job's report."""
+    finder = lookups.Finder(stored)
     searches = {
         "iri": lambda: finder.by_iri([iri]),
         "parent": lambda: finder.children_of([parent]),
         "mesh": lambda: finder.by_mesh_id(mesh_ids),
-        "updated": lambda: finder.updated_within(updated_from, updated_before),
+        "updated": lambda: finder.updated_within(*period),
     }
-    found = dict(zip(searches, concurrently(spark, *searches.values())))
+    found = dict(zip(searches, concurrently(stored.spark, *searches.values())))
     outputs.report({name: {"rows_read": one.rows_read, "rows_stored": one.rows_stored} for name, one in found.items()})
     columns = ("id", "term_id", "iri", "label", "updated_at")
     return stack(one.rows.selectExpr(f"'{name}' AS lookup", *columns) for name, one in found.items())
 
 
+def catalog_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    iri: str = _IRI,
+    parent: str = _PARENT,
+    mesh_ids: tuple[str, ...] = _MESH_IDS,
+    updated_from: datetime = _UPDATED_FROM,
+    updated_before: datetime = datetime(2025, 1, 1),
+) -> DataFrame:
+    """Store the catalogue clustered, and find terms by IRI, parent, thesaurus id and update time by reading little."""
+    outputs = Outputs(spark, "catalog_lookups", out_dir)
+    clustered = lookups.publish_clustered(outputs.new_store(), Tables(spark, data_dir).pick(*lookups.CLUSTERING))
+    return _find(clustered, outputs, iri, parent, mesh_ids, updated_from, updated_before)
+
+
+def catalog_lookups_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    iri: str = _IRI,
+    parent: str = _PARENT,
+    mesh_ids: tuple[str, ...] = _MESH_IDS,
+    updated_from: datetime = _UPDATED_FROM,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Let a clustered copy follow an incremental load and the deletion of the retired terms, and find terms in it."""
+    data, outputs = Tables(spark, data_dir), Outputs(spark, "catalog_lookups_refresh", out_dir)
+    store, copy = outputs.new_store(data.pick(*STORED_TABLES)), outputs.new_store(name="clustered")
+    lookups.refresh_clustered(copy, store)
+    load(store, data, "incremental", run_time=run_time)
+    lookups.refresh_clustered(copy, store)
+    maintenance.delete_terms(store.draft(), is_retired("label"))
+    clustered = lookups.refresh_clustered(copy, store)
+    return _find(clustered, outputs, iri, parent, mesh_ids, updated_from, run_time + timedelta.resolution).drop("id")
+
+
 def delivered_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored terms that deliveries name as parents, with how many children name each and whether it is retired.
 

@@ -1,5 +1,6 @@
 """The results of ``termlake.queries.catalog`` in DuckDB's SQL."""
 
+from termlake.queries.loads_sql import with_load
 from termlake.queries.records_sql import WITH_RECORDS
 
 
@@ -66,6 +67,27 @@ SAME_CONTENT_PAGES_SQL = _paged(
     f"SELECT content_hash, unnest(term_ids) AS term_id FROM ({SAME_CONTENT_GROUPS_SQL})", "content_hash"
 )
 
+SAME_CONTENT_MERGE_SQL = """
+WITH moves AS (
+    SELECT id, term_id, first(id) OVER (PARTITION BY content_hash ORDER BY term_id) AS kept_id
+    FROM terms WHERE content_hash IS NOT NULL QUALIFY id <> kept_id),
+child_rows(table_name, id, old_owner, old_parent, item) AS (
+    SELECT 'term_synonyms', id, term_id, NULL::BIGINT, synonym FROM term_synonyms
+    UNION ALL SELECT 'term_edges', id, child_id, parent_id, NULL FROM term_edges
+    UNION ALL SELECT 'term_xrefs', id, term_id, NULL, mesh_id FROM term_xrefs),
+redirected AS (
+    SELECT table_name, r.id, coalesce(o.term_id, p.term_id) AS caused_by, item,
+        coalesce(o.kept_id, old_owner) AS owner_id, coalesce(p.kept_id, old_parent) AS parent_id
+    FROM child_rows r LEFT JOIN moves o ON o.id = old_owner LEFT JOIN moves p ON p.id = old_parent),
+judged AS (
+    SELECT *, owner_id IS DISTINCT FROM parent_id AND row_number() OVER (
+        PARTITION BY table_name, owner_id, parent_id, item ORDER BY caused_by IS NOT NULL, id) = 1 AS stays
+    FROM redirected)
+SELECT table_name, id, caused_by, if(stays, 'moved', 'deleted') AS action, owner_id, parent_id
+FROM judged WHERE caused_by IS NOT NULL
+UNION ALL SELECT 'terms', id, term_id, 'deleted', kept_id, NULL FROM moves
+"""
+
 NAME_INDEX_SQL = f"""
 SELECT {lower_case("name")} AS name_key, count(DISTINCT term_id) AS term_count,
     count(*) FILTER (is_label) AS label_count,
@@ -107,6 +129,16 @@ WITH found(lookup, id) AS (
 SELECT lookup, id, term_id, iri, label, updated_at FROM found JOIN terms USING (id)
 """
 
+CATALOG_LOOKUPS_REFRESH_SQL = f"""{with_load("incremental", into_stored=True)},
+live_terms AS (FROM final_terms WHERE NOT starts_with(label, 'obsolete_')),
+found_terms(lookup, term_id) AS (
+    SELECT 'iri', term_id FROM live_terms WHERE iri = 'http://vocab.example/core/CORE_0000003'
+    UNION SELECT 'parent', e.term_id FROM final_edges e JOIN live_terms p ON p.term_id = item AND item = 'CORE:0000003'
+    UNION SELECT 'mesh', term_id FROM final_xrefs WHERE item IN ('Z0000000001', 'Z0000000020')
+    UNION SELECT 'updated', term_id FROM live_terms WHERE updated_at BETWEEN '2024-12-15' AND '2025-02-01')
+SELECT lookup, term_id, iri, label, updated_at FROM found_terms JOIN live_terms USING (term_id)
+"""
+
 DELIVERED_PARENTS_SQL = f"""{WITH_RECORDS}
 SELECT t.term_id, t.iri, starts_with(t.label, 'obsolete_') AS is_retired, count(DISTINCT child_iri) AS child_count
 FROM named_parents JOIN terms t ON t.iri = parent_iri GROUP BY ALL

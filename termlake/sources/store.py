@@ -131,14 +131,14 @@ class Snapshot:
         keys.discard()
         return matching
 
+    def rows_touched_since(self, other: "Snapshot", table: Table) -> DataFrame:
+        """At least the rows of a table that differ between the two versions: all in the files that only one has."""
+        return self._read_paths(table, set(self._paths(self._parts(table))) ^ set(self._paths(other._parts(table))))
+
     def terms_touched_since(self, other: "Snapshot") -> DataFrame:
         """At least the ``id`` of every term whose own row or child rows differ between the two versions."""
-
-        def touched(table: Table) -> DataFrame:
-            unshared = set(self._paths(self._parts(table))) ^ set(self._paths(other._parts(table)))
-            return self._read_paths(table, unshared).select(F.col(table.owner).alias("id"))
-
-        return reduce(DataFrame.union, map(touched, CATALOG_TABLES)).distinct()
+        owners = (self.rows_touched_since(other, table).select(table.owner).toDF("id") for table in CATALOG_TABLES)
+        return reduce(DataFrame.union, owners).distinct()
 
     def catalog(self) -> Catalog:
         return Catalog(*map(self.read, CATALOG_TABLES))
