@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from termlake import queries, schema
 from termlake.functions.literals import literal_rows, utc_now
 from termlake.functions.terms import is_retired
-from termlake.operators.comparison import compare
-from termlake.plans import backlog, duplicates, lookups, maintenance, recrawl, scheduled
+from termlake.operators.comparison import compare, compare_digests
+from termlake.plans import backlog, duplicates, lookups, maintenance, recrawl, replication, scheduled
 from termlake.plans.crawl import Crawl
+from termlake.plans.digests import refresh_digests
 from termlake.plans.load import DEFAULT_LIMIT, DEFAULT_MODE, LoadResult, abandon_run, load
 from termlake.plans.mirror import mirror
 from termlake.session import build_session
@@ -185,6 +186,14 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     postgres.export(spark, Tables(spark, options.store).pick_present(*schema.STORED_TABLES), options.to)
 
 
+def _replicate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write for PostgreSQL all that has changed since an earlier version of a store, deletions included."""
+    store = Store(spark, options.store)
+    newest = store.current()
+    replication.export_since(store.at(options.since), newest, options.to)
+    log.info("exported up to version %d, which is the next --since", newest.version)
+
+
 def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
     """List what terms have gained and lost since an earlier version of a store."""
     store = Store(spark, options.store)
@@ -193,7 +202,12 @@ def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Name the terms in which two catalogues disagree, whatever their internal ids."""
-    comparison = compare(Tables(spark, options.first).catalog, Tables(spark, options.second).catalog)
+    sides = {"first": options.first, "second": options.second}
+    if options.digests:
+        kept = {name: Store(spark, f"{options.digests}/{name}") for name in sides}
+        comparison = compare_digests(*(refresh_digests(kept[name], Store(spark, sides[name])) for name in sides))
+    else:
+        comparison = compare(*(Tables(spark, path).catalog for path in sides.values()))
     log.info("%s", comparison.counts)
     _deliver(comparison.differences, options)
 
@@ -300,6 +314,7 @@ _OPTIONS = {
     "bucket-rows": {"type": _count, "default": ROWS_PER_BUCKET, "help": "rows per bucket of a table (%(default)s)"},
     "where": {"help": "an SQL condition on the terms; by default, the retired terms"},
     "since": {"type": _count, "required": True, "help": "the number of a version, as in the store's versions folder"},
+    "digests": {"help": "a folder that keeps the digests of two stores, which makes later comparisons cheaper"},
     "output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "show": {"type": _count, "default": 20, "help": "rows to show (%(default)s)"},
     "log-level": {"type": _one_of(*LOG_LEVELS), "help": ", ".join(LOG_LEVELS)},
@@ -341,8 +356,9 @@ def build_parser(environ: Mapping[str, str]) -> argparse.ArgumentParser:
     command("backup", _backup, "store", "backup")
     command("restore", _restore, "backup", "store")
     command("export", _export, "store", "to")
+    command("replicate", _replicate, "store", "since", "to")
     command("diff", _diff, "store", "since", "output", "show")
-    comparing = command("compare", _compare, "output", "show")
+    comparing = command("compare", _compare, "digests", "output", "show")
     for side in ("first", "second"):
         comparing.add_argument(side, help=_OPTIONS["data"]["help"])
     command("cluster", _cluster, "data", "to")

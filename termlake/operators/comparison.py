@@ -27,12 +27,14 @@ BITS_PER_LEVEL = 8
 ROWS_PER_LEAF = 8
 
 
-def term_digests(catalog: Catalog) -> DataFrame:
+def term_digests(catalog: Catalog, parent_terms: DataFrame | None = None) -> DataFrame:
     """Per ``term_id``, a 64-bit digest of each of the ``FIELDS``, one ``digest`` of all, and its ``position``.
 
-    Internal ids, times, orphans, repeated child rows and the order of rows leave no trace in them.
+    Internal ids, times, orphans, repeated child rows and the order of rows leave no trace in them. For a part of a
+    catalogue, give ``parent_terms`` that include all which its edges lead to.
     """
-    parents = lookup(catalog.edges, catalog.terms.selectExpr("id AS parent_id", "xxhash64(term_id) item"), "parent_id")
+    named = catalog.terms if parent_terms is None else parent_terms
+    parents = lookup(catalog.edges, named.selectExpr("id AS parent_id", "xxhash64(term_id) item"), "parent_id")
     sets = (
         catalog.synonyms.selectExpr("term_id AS id", "0 AS field", "xxhash64(synonym) AS item")
         .union(parents.selectExpr("child_id", "1", "item"))

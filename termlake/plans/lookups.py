@@ -19,10 +19,10 @@ from termlake.functions.literals import timestamp
 from termlake.metrics import checkpoint_counting_scans
 from termlake.operators import narrowing
 from termlake.operators.clustering import z_ordered
-from termlake.plans.maintenance import row_changes
+from termlake.plans.following import follow, row_changes
 from termlake.schema import EDGES, TERMS, XREFS, Table
 from termlake.sources.store import MAX_PUSHED_KEYS, Draft, Snapshot, Store
-from termlake.workspace import Saved, concurrently, scratch_scope, write_observed
+from termlake.workspace import Saved, concurrently, write_observed
 
 CLUSTERING = {
     TERMS: ("updated_at", "id", "iri", "term_id"),
@@ -48,6 +48,8 @@ RECENT = {
 # Every lookup scans those rows, so they may grow to this share of their table at most.
 MAX_RECENT_SHARE = 0.05
 
+_FOLLOWS = "clustered_from"
+
 
 def _micros(moment: Column) -> Column:
     return ((moment - timestamp(datetime(1970, 1, 1))).cast("decimal(24, 6)") * 1_000_000).cast("bigint")
@@ -72,7 +74,7 @@ def _cluster(draft: Draft, table: Table, rows: DataFrame) -> None:
 def publish_clustered(store: Store, tables: Mapping[Table, DataFrame]) -> Snapshot:
     """Publish the terms, edges or cross-references, each ordered along the Z-curve of its ``CLUSTERING``."""
     draft = store.draft()
-    draft.notes.pop("copy_of", None)
+    draft.notes.pop(_FOLLOWS, None)
     concurrently(store.spark, *(partial(_cluster, draft, table, rows) for table, rows in tables.items()))
     return draft.publish()
 
@@ -81,31 +83,23 @@ def refresh_clustered(copy: Store, source: Store, max_recent_share: float = MAX_
     """Bring a clustered copy up to the newest version of a store, over any number of loads and deletions.
 
     Only the changed rows are written. A table is clustered anew if its ``RECENT`` rows would exceed
-    ``max_recent_share`` of it, and all are if the copy did not follow this store before. The tables are published
-    together with the version that they show, so a refresh that was stopped can be started again, and one that finds
-    no newer version does nothing.
+    ``max_recent_share`` of it, and all are if the copy did not follow this store before.
     """
-    if copy.folder.path == source.folder.path:
-        raise ValueError("a clustered copy needs a store of its own")
-    draft, newest = copy.draft(), source.current()
-    shown = draft.notes.get("copy_of", {}).get(source.folder.path)
-    if shown == newest.version:
-        return copy.current()
-
-    def refresh(table: Table) -> None:
-        if shown is not None:
-            changes = row_changes(source.at(shown), newest, table)
+
+    def refresh(draft: Draft, before: Snapshot | None, after: Snapshot, table: Table) -> None:
+        if before:
+            changes = row_changes(before, after, table)
             if not changes.count:
                 return
             if draft.size(RECENT[table]) + changes.count <= max_recent_share * draft.size(table):
                 draft.upsert(RECENT[table], changes.rows)
                 return
-        _cluster(draft, table, newest.read(table))
+        _cluster(draft, table, after.read(table))
 
-    with scratch_scope():
-        concurrently(copy.spark, *(partial(refresh, table) for table in CLUSTERING))
-    draft.notes["copy_of"] = {source.folder.path: newest.version}
-    return draft.publish()
+    def refresh_all(draft: Draft, before: Snapshot | None, after: Snapshot) -> None:
+        concurrently(copy.spark, *(partial(refresh, draft, before, after, table) for table in CLUSTERING))
+
+    return follow(copy, source, _FOLLOWS, refresh_all)
 
 
 @dataclass(frozen=True)

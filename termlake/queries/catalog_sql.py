@@ -1,6 +1,6 @@
 """The results of ``termlake.queries.catalog`` in DuckDB's SQL."""
 
-from termlake.queries.loads_sql import with_load
+from termlake.queries.loads_sql import WITH_RETIRED_DELETED
 from termlake.queries.records_sql import WITH_RECORDS
 
 
@@ -129,8 +129,7 @@ WITH found(lookup, id) AS (
 SELECT lookup, id, term_id, iri, label, updated_at FROM found JOIN terms USING (id)
 """
 
-CATALOG_LOOKUPS_REFRESH_SQL = f"""{with_load("incremental", into_stored=True)},
-live_terms AS (FROM final_terms WHERE NOT starts_with(label, 'obsolete_')),
+CATALOG_LOOKUPS_REFRESH_SQL = f"""{WITH_RETIRED_DELETED},
 found_terms(lookup, term_id) AS (
     SELECT 'iri', term_id FROM live_terms WHERE iri = 'http://vocab.example/core/CORE_0000003'
     UNION SELECT 'parent', e.term_id FROM final_edges e JOIN live_terms p ON p.term_id = item AND item = 'CORE:0000003'

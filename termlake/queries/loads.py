@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from termlake import cli
 from termlake.functions.literals import timestamp, utc_now
 from termlake.functions.reshape import stack
-from termlake.operators.comparison import compare
+from termlake.functions.terms import is_retired
+from termlake.operators.comparison import compare, compare_digests
 from termlake.operators.reports import with_child_counts, with_child_lists
 from termlake.operators.rules import column_profile
-from termlake.plans import backlog, drills, recrawl, sql_access
+from termlake.plans import backlog, drills, recrawl, replication, sql_access
 from termlake.plans.deliveries import with_outcomes
+from termlake.plans.digests import refresh_digests
 from termlake.plans.load import DEFAULT_LIMIT, LoadResult, load
-from termlake.plans.maintenance import changed_rows, release_notes
+from termlake.plans.maintenance import changed_rows, delete_terms, release_notes
 from termlake.plans.mirror import mirror
 from termlake.queries import RUN_TIME
 from termlake.schema import CATALOG_TABLES, CHILD_TABLES, COUNTERS, RUNS, STORED_TABLES, TERM_CONTENT, TERMS
@@ -210,6 +212,45 @@ def catalog_compare(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return comparison.differences
 
 
+def catalog_compare_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Name the terms in which a replica falls behind by missing an incremental load and the retired terms' deletion.
+
+    The catalogue's digests are kept from before, and worked out again only where those two jobs have changed it.
+    """
+    data, outputs = Tables(spark, data_dir), Outputs(spark, "catalog_compare_refresh", out_dir)
+    store, kept = outputs.new_store(data.pick(*STORED_TABLES)), outputs.new_store(name="digests")
+    of_replica = refresh_digests(kept, store)
+    load(store, data, "incremental")
+    delete_terms(store.draft(), is_retired("label"))
+    comparison = compare_digests(of_replica, refresh_digests(kept, store))
+    outputs.report(comparison.counts)
+    return comparison.differences
+
+
+def catalog_postgres_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export for PostgreSQL the net effect of an incremental load and of deleting the retired terms.
+
+    Lists from the files each row that is 'written' or 'removed': its term, and its synonym, parent or thesaurus id.
+    """
+    data, outputs = Tables(spark, data_dir), Outputs(spark, "catalog_postgres_sync", out_dir)
+    store = outputs.new_store(data.pick(*STORED_TABLES))
+    before = store.current()
+    load(store, data, "incremental")
+    delete_terms(store.draft(), is_retired("label"))
+    replication.export_since(before, store.current(), outputs / "export")
+    files = Tables(spark, outputs / "export")
+    return stack(
+        files.read(shapes[table]).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"'{action}' AS action",
+            f"{table.bucket_by[0]} AS term_id",
+            f"{'string(NULL)' if table is TERMS else table.bucket_by[1]} AS item",
+        )
+        for action, shapes in {"written": postgres.CHANGES, "removed": postgres.REMOVALS}.items()
+        for table in CATALOG_TABLES
+    )
+
+
 def catalog_sql_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:

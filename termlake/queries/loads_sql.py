@@ -275,3 +275,40 @@ CATALOG_POSTGRES_EXPORT_SQL = " UNION ALL ".join(
     FROM {table.name}"""
     for table in STORED_TABLES
 )
+
+# The stored catalogue, and what an incremental load and the deletion of the retired terms leave, both without orphans.
+WITH_RETIRED_DELETED = f"""{with_load("incremental", into_stored=True)},
+live_terms AS (FROM final_terms WHERE NOT starts_with(label, 'obsolete_')),
+old_links(table_name, term_id, item) AS (
+    SELECT 'term_synonyms', * FROM old_synonyms UNION ALL SELECT 'term_xrefs', * FROM old_xrefs
+    UNION ALL SELECT 'term_edges', * FROM old_edges WHERE item IS NOT NULL),
+live_links(table_name, term_id, item) AS (
+    FROM (SELECT 'term_synonyms', * FROM final_synonyms UNION ALL SELECT 'term_xrefs', * FROM final_xrefs
+          UNION ALL SELECT 'term_edges', * FROM final_edges WHERE item IN (SELECT term_id FROM live_terms))
+    SEMI JOIN live_terms USING (term_id))
+"""
+
+CATALOG_POSTGRES_SYNC_SQL = f"""{WITH_RETIRED_DELETED}
+SELECT table_name, 'written' AS action, term_id, item FROM (FROM live_links EXCEPT FROM old_links)
+UNION ALL SELECT table_name, 'removed', term_id, item FROM (FROM old_links EXCEPT FROM live_links)
+UNION ALL SELECT 'terms', 'written', term_id, NULL FROM live_terms WHERE outcome <> 'kept'
+UNION ALL SELECT 'terms', 'removed', term_id, NULL FROM stored ANTI JOIN live_terms USING (term_id)
+"""
+
+CATALOG_COMPARE_REFRESH_SQL = f"""{WITH_RETIRED_DELETED},
+unequal_links AS (
+    SELECT term_id, list(table_name) AS changed
+    FROM ((FROM old_links EXCEPT FROM live_links) UNION ALL (FROM live_links EXCEPT FROM old_links)) GROUP BY 1),
+compared AS (
+    SELECT term_id, [field FOR field IN [
+        if(a.iri <> b.iri, 'iri', NULL), if(a.label <> b.label, 'label', NULL),
+        if(a.description IS DISTINCT FROM b.description, 'description', NULL),
+        if(a.content_hash IS DISTINCT FROM b.content_hash, 'content_hash', NULL),
+        if(list_contains(changed, 'term_synonyms'), 'synonyms', NULL),
+        if(list_contains(changed, 'term_edges'), 'parents', NULL),
+        if(list_contains(changed, 'term_xrefs'), 'mesh_ids', NULL)] IF field IS NOT NULL] AS differing_fields
+    FROM stored a JOIN live_terms b USING (term_id) LEFT JOIN unequal_links USING (term_id))
+SELECT term_id, 'differs' AS verdict, differing_fields FROM compared WHERE len(differing_fields) > 0
+UNION ALL SELECT term_id, 'only_first', [] FROM stored ANTI JOIN live_terms USING (term_id)
+UNION ALL SELECT term_id, 'only_second', [] FROM live_terms ANTI JOIN stored USING (term_id)
+"""

@@ -1,4 +1,4 @@
-"""Hand a catalogue, or one load's changes, to PostgreSQL: files for its bulk loader, and a psql script.
+"""Hand a catalogue, or its changes, to PostgreSQL: files for its bulk loader, and a psql script.
 
 The executors write the files side by side and never talk to the database, so a task that runs again cannot
 load a row twice. A script is one transaction. It creates the tables that are absent, copies the files into
@@ -41,6 +41,12 @@ def _portable(table: Table) -> Table:
 # The shape of each stored table's file in an export of changes.
 CHANGES = {table: _portable(table) for table in STORED_TABLES}
 
+# The shape of each file of rows to delete. Terms go last, since the other rows are found through them.
+REMOVALS = {
+    table: Table(f"removed_{table.name}", dict.fromkeys(table.bucket_by, "string"), key=())
+    for table in (*CHILD_TABLES, TERMS)
+}
+
 
 def _listed(names: Iterable[str], pattern: str = "{0}") -> str:
     return ", ".join(map(pattern.format, names))
@@ -78,9 +84,11 @@ def _stage(shape: Table) -> Iterator[str]:
     yield f"ANALYZE staged_{shape.name};"
 
 
-def _script(shapes: Mapping[Table, Table], whole: bool) -> str:
+def _script(shapes: Mapping[Table, Table], whole: bool, with_removals: bool = False) -> str:
     lines = [r"\set ON_ERROR_STOP on", r"\encoding UTF8", "BEGIN;", *map(create_statement, shapes)]
     lines += [statement for shape in shapes.values() for statement in _stage(shape)]
+    if with_removals:
+        lines += [line for table, shape in REMOVALS.items() for line in (*_stage(shape), *_remove(table))]
     for table in shapes:
         lines += _merge_terms() if table is TERMS else _merge_runs() if table is RUNS else _merge_children(table, whole)
         for column in table.term_refs:
@@ -89,6 +97,14 @@ def _script(shapes: Mapping[Table, Table], whole: bool) -> str:
     return "\n".join([*lines, "COMMIT;", ""])
 
 
+def _remove(table: Table) -> Iterator[str]:
+    yield f"DELETE FROM {table.name} d USING staged_{REMOVALS[table].name} s"
+    for name in table.term_refs:
+        yield f"JOIN {TERMS.name} by_{name} ON by_{name}.term_id = s.{name}"
+    tests = (f"d.{key} = by_{key}.id" if key in table.term_refs else f"d.{key} = s.{key}" for key in table.bucket_by)
+    yield f"WHERE {' AND '.join(tests)};"
+
+
 def _merge_terms() -> Iterator[str]:
     columns = _listed(name for name in TERMS.columns if name not in TERMS.key)
     yield f"INSERT INTO {TERMS.name} ({columns})\nSELECT {columns} FROM staged_{TERMS.name}"
@@ -129,9 +145,21 @@ def load_script(tables: Collection[Table]) -> str:
     return _script({table: table for table in STORED_TABLES if table in tables}, whole=True)
 
 
-def changes_script() -> str:
-    """The script for a load's changes."""
-    return _script(CHANGES, whole=False)
+def changes_script(with_removals: bool = False) -> str:
+    """The script for ``CHANGES``. Any ``REMOVALS`` come first, so that a new term can take over a deleted one's IRI."""
+    return _script(CHANGES, whole=False, with_removals=with_removals)
+
+
+def with_public_ids(table: Table, rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """The rows with a public id wherever they point to one of the terms. Those that point to another are left out."""
+    for column in table.term_refs:
+        named = lookup(rows, terms.selectExpr(f"id AS {column}", "term_id AS public_id"), column)
+        rows = named.drop(column).withColumnRenamed("public_id", column)
+    return rows
+
+
+def write_shape(folder: Folder, shape: Table, rows: DataFrame) -> None:
+    writer_for(rows.select(*shape.columns), folder / f"{shape.name}.{COPY_SUFFIX}").save()
 
 
 def export(spark: SparkSession, tables: Mapping[Table, DataFrame], path: str) -> None:
@@ -146,11 +174,7 @@ def export_changes(written: Mapping[Table, DataFrame], terms: DataFrame, path: s
     folder = Folder(terms.sparkSession, path)
 
     def write(table: Table, shape: Table) -> None:
-        rows = written[table]
-        for column in table.term_refs:
-            named = lookup(rows, terms.selectExpr(f"id AS {column}", "term_id AS public_id"), column)
-            rows = named.drop(column).withColumnRenamed("public_id", column)
-        writer_for(rows.select(*shape.columns), folder / f"{shape.name}.{COPY_SUFFIX}").save()
+        write_shape(folder, shape, with_public_ids(table, written[table], terms))
 
     concurrently(folder.spark, *(partial(write, table, shape) for table, shape in CHANGES.items()))
     folder.create_text(SCRIPT, changes_script())

@@ -1,6 +1,6 @@
 """A clustered copy that follows its store through updates, insertions and deletions."""
 
-from termlake.plans import lookups, maintenance
+from termlake.plans import following, lookups, maintenance
 from termlake.schema import EDGES, TERMS, XREFS
 from termlake.sources.store import Store
 from termlake.workspace import save_scratch
@@ -23,7 +23,7 @@ def test_changes_are_the_net_effect_of_all_versions_in_between(spark, tmp_path):
     draft.delete(XREFS, save_scratch(frame(spark, "id bigint", zip([2, 3, 4, 9]))))
     changed_back, under_new_id, on_other_term = (1, 1, "D"), (30, 3, "D"), (4, 40, "D")
     draft.upsert(XREFS, frame(spark, XREFS, [changed_back, under_new_id, on_other_term]))
-    changes = maintenance.row_changes(store.at(1), draft.publish(), XREFS).rows.drop("mesh_id")
+    changes = following.row_changes(store.at(1), draft.publish(), XREFS).rows.drop("mesh_id")
     assert bag(changes) == bag(
         [(0, 0, "edited", False), (2, 2, None, True), (3, 3, None, True), (30, 3, None, False), (4, 40, None, False)]
     )

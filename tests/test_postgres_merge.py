@@ -10,10 +10,13 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from termlake import cli
+from termlake.plans import duplicates, maintenance
 from termlake.queries import RUN_TIME
 from termlake.queries.loads import load_postgres_upsert
 from termlake.schema import EDGES, FEED_PAGES, PARENT_DOCS, RUNS, STORED_TABLES, SYNONYMS, TERMS, XREFS
 from termlake.sources import postgres
+from termlake.sources.store import Store
 from termlake.sources.tables import Tables
 from tests.building import STORED_AT, at, entry, frame, iri_of, listing, page, parent_doc, term, write_tables
 from tests.comparing import bag
@@ -33,6 +36,12 @@ FED = [
 ]
 CRAWL = {FEED_PAGES: [page(0, listing(FED, 0, 1))], PARENT_DOCS: [parent_doc("T:3", "T:2", "T:unknown")]}
 
+CHILDREN = """
+    SELECT t.term_id, synonym, synonym_type FROM term_synonyms s LEFT JOIN terms t ON t.id = s.term_id
+    UNION ALL SELECT t.term_id, mesh_id, source_db FROM term_xrefs x LEFT JOIN terms t ON t.id = x.term_id
+    UNION ALL SELECT c.term_id, p.term_id, relationship_type
+              FROM term_edges LEFT JOIN terms c ON c.id = child_id LEFT JOIN terms p ON p.id = parent_id"""
+
 _REPLACED = {
     "GENERATED BY DEFAULT AS IDENTITY": "DEFAULT nextval('ids')",
     r",\s+UNIQUE \(iri\) DEFERRABLE| REFERENCES terms \(id\) ON DELETE CASCADE| ON COMMIT DROP": "",
@@ -111,12 +120,7 @@ def test_either_script_carries_a_load_over_and_then_both_change_nothing(exports,
             ("T:3", "label T:3", "", RUN_TIME, RUN_TIME),
         ]
     )
-    children = """
-        SELECT t.term_id, synonym, synonym_type FROM term_synonyms s LEFT JOIN terms t ON t.id = s.term_id
-        UNION ALL SELECT t.term_id, mesh_id, source_db FROM term_xrefs x LEFT JOIN terms t ON t.id = x.term_id
-        UNION ALL SELECT c.term_id, p.term_id, relationship_type
-                  FROM term_edges LEFT JOIN terms c ON c.id = child_id LEFT JOIN terms p ON p.id = parent_id"""
-    assert rows(children) == bag(
+    assert rows(CHILDREN) == bag(
         [
             ("T:1", "known", "exact"),
             ("T:1", "new", None),
@@ -133,6 +137,37 @@ def test_either_script_carries_a_load_over_and_then_both_change_nothing(exports,
         assert content(database) == merged
 
 
+def test_deletions_and_merges_reach_the_database_and_can_be_applied_again(spark, tmp_path, database):
+    tables = {
+        TERMS: map(term, range(1, 6)),
+        SYNONYMS: [(1, 2, AWKWARD, "exact"), (2, 4, "lost", None), (3, 5, "also lost", None)],
+        EDGES: [(1, 3, 2, "is_a"), (2, 3, 4, "is_a"), (3, 4, 99, "is_a")],
+        XREFS: [(1, 1, "Z1", "MSH"), (2, 4, "Z1", "MSH")],
+    }
+    store = Store.create(spark, tmp_path / "store", {table: frame(spark, table, tables[table]) for table in tables})
+    postgres.export(spark, store.current().catalog().by_table(), tmp_path / "whole")
+    apply(database, tmp_path / "whole")
+    staying = "SELECT term_id, id FROM terms WHERE term_id IN ('T:1', 'T:3') ORDER BY 1"
+    ids = database.sql(staying).fetchall()
+
+    duplicates.merge_terms(store.draft(), frame(spark, "term_id string, kept_term_id string", [("T:2", "T:1")]))
+    maintenance.delete_terms(store.draft(), "id >= 4")
+    draft, written = store.draft(), [term(3, iri=iri_of("T:4")), term(100, "T:5", created_at=at(0))]
+    draft.upsert(TERMS, frame(spark, TERMS, written))
+    draft.publish()
+    options = ["--store", store.folder.path, "--since", "1", "--to", str(tmp_path / "since")]
+    assert cli.main(["replicate", *options], environ={}, spark=spark) == 0
+    for _ in range(2):
+        apply(database, tmp_path / "since")
+        assert database.sql(staying).fetchall() == ids
+        assert bag(database.sql("SELECT term_id, iri, created_at FROM terms").fetchall()) == bag(
+            [("T:1", iri_of("T:1"), STORED_AT), ("T:3", iri_of("T:4"), STORED_AT), ("T:5", iri_of("T:5"), at(0))]
+        )
+        assert bag(database.sql(CHILDREN).fetchall()) == bag(
+            [("T:1", AWKWARD, "exact"), ("T:3", "T:1", "is_a"), ("T:1", "Z1", "MSH")]
+        )
+
+
 def test_an_open_run_gets_its_ending_unless_it_has_a_twin(spark, tmp_path, database):
     twins = [(2, at(5), None, "test", "running"), (3, at(5), at(6), "test", "failed")]
     for number, first in enumerate([(1, at(0), None, "full", "running"), (1, at(0), at(9), "full", "success")]):
