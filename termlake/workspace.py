@@ -110,11 +110,14 @@ def save_scratch(rows: DataFrame, **figures: str) -> Scratch:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard at the end of a block, however it ends, all scratch that it and its concurrent steps have saved."""
+def scratch_scope() -> Iterator[Callable[[Scratch], None]]:
+    """Discard at the end of a block, however it ends, all scratch that it and its concurrent steps have saved.
+
+    The block gets a function with which to spare a result.
+    """
     token = _scope.set(made := [])
     try:
-        yield
+        yield lambda result: made.remove(result.folder)
     finally:
         _scope.reset(token)
         for folder in made:
