@@ -24,6 +24,7 @@ from termlake.llm.encoding import named_encoder
 from termlake.llm.frames import restored, settle, shielded
 from termlake.llm.jaccard import JaccardJoin
 from termlake.session import build_session
+from termlake.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -75,10 +76,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet and read again by the next."""
+    """Apply all stages to the documents. Each result is written as Parquet and read again by the next.
+
+    A stage's input and working tables are removed as soon as its result is written.
+    """
     docs, previous = queries.documents(spark, sf_dir), None
     for name, stage in STAGES:
-        result = settle(stage(spark, docs, sf_dir))
+        with scratch_scope() as spare:
+            result = settle(stage(spark, docs, sf_dir))
+            spare(result)
         log.info("%s gave %d rows", name, result.count)
         if previous:
             previous.discard()
