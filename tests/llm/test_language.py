@@ -1,6 +1,9 @@
 import random
+from collections import Counter
+from itertools import accumulate
 
 import pytest
+import zstandard
 
 from termlake.llm.language import LanguageModel, fit_languages, identify_languages
 from tests.llm.corpora import frame, keeps_clashing_columns, with_clashing_columns
@@ -36,6 +39,34 @@ def test_unseen_texts_of_any_length_and_case_are_identified(spark, model):
     assert all(row.lang_pred == row.lang and not row.rejected and 0 < row.score < 1 for row in result)
 
 
+def test_dictionaries_and_margins_match_brute_force(spark):
+    def dictionary(lang: str) -> bytes:
+        texts = {text.encode() for _, text, label in docs if label == lang}
+        spread = Counter(word for text in texts for word in set(text.split()))
+        ranked = sorted(spread, key=lambda word: (-spread[word], len(word), word))
+        fitting = sum(filled <= 900 for filled in accumulate(len(word) + 1 for word in ranked))
+        return b" " + b" ".join(reversed(ranked[:fitting])) + b" "
+
+    def verdict(text: str) -> tuple:
+        sizes = []
+        for lang, words in expected.items():
+            content = zstandard.ZstdCompressionDict(b" " * 8 + words + b" " * 8, zstandard.DICT_TYPE_RAWCONTENT)
+            content.precompute_compress(level=5)
+            compressor = zstandard.ZstdCompressor(5, content, write_content_size=False)
+            sizes.append((len(compressor.compress(f" {text} ".encode() + bytes(48))), lang))
+        (least, lang), (second, _), _ = sorted(sizes)
+        return lang, 1 - least / second, 1 - least / second < 0.1
+
+    docs = [(n, speak(lang, 40, n % 45), lang) for n, lang in enumerate([*SYLLABLES] * 20)]
+    expected = {lang: dictionary(lang) for lang in SYLLABLES}
+    fitted = fit_languages(frame(spark, docs, DDL), dictionary_bytes=900)
+    assert fitted.dictionaries == expected
+
+    mixed = [f"{speak('aa', n, 100 + n)} {speak('bb', 30 - n, 200 + n)}" for n in range(1, 30)]
+    found = identify_languages(frame(spark, list(enumerate(mixed))), fitted, 0.1).orderBy("doc_id").collect()
+    assert [row[2:] for row in found] == list(map(verdict, mixed)) and {row.rejected for row in found} == {True, False}
+
+
 def test_the_whole_text_counts(spark, model):
     docs = frame(spark, [(1, f"{speak('aa', 2000, 1)} {speak('bb', 9000, 2)}", "aa")], DDL)
     assert identify_languages(docs, model).first().lang_pred == "bb"
