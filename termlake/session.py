@@ -2,9 +2,11 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import suppress
 from functools import lru_cache
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -47,9 +49,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
     """A session on the same executors whose settings differ in the given ones. The caller's stay as they are."""
     sibling = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        # Whoever joins a running session leaves start-up settings in it, which have no effect and cannot be set.
+        with suppress(AnalysisException):
+            sibling.conf.set(name, value)
     # An isolated session would compile its own code and start its own Python workers.
-    for name, value in {**inherited, "spark.sql.artifact.isolation.enabled": "false", **settings}.items():
+    for name, value in {"spark.sql.artifact.isolation.enabled": "false", **settings}.items():
         sibling.conf.set(name, value)
     return sibling
 
