@@ -1,14 +1,14 @@
 """Find whole names, of any length, in free text.
 
 A name's opening words only say which stretches of a text are worth looking up; a match is always an
-equal join on the whole name. No list of names has to fit in memory.
+equal join on the whole name. Neither the names nor the texts have to fit in memory.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlake.functions.text import words
-from termlake.operators.skew import lookup
+from termlake.operators.skew import lookup, never_broadcast
 from termlake.workspace import concurrently, materialize
 
 _OPENING_WORDS = 2
@@ -32,16 +32,18 @@ def find_names(texts: DataFrame, names: DataFrame) -> DataFrame:
         "words", lambda _, at: F.array(*(F.xxhash64(_stretch(at, n + 1)) for n in range(_OPENING_WORDS)))
     )
     starts = texts.select("text_id", F.posexplode(openings).alias("word_pos", "openings"))
+    starts = starts.select("text_id", "word_pos", F.explode("openings").alias("opening"))
     plausible = (
-        lookup(starts.select("text_id", "word_pos", F.explode("openings").alias("opening")), lengths, "opening")
+        lookup(starts, never_broadcast(lengths), "opening")
         .select("text_id", "word_pos", F.explode("lengths").alias("length"))
         .groupBy("text_id")
         .agg(F.collect_set(F.struct("word_pos", "length")).alias("places"))
     )
     fitting = F.filter("places", lambda place: place.word_pos + place.length <= F.size("words"))
     spelled = F.transform(fitting, lambda place: place.withField("name", _stretch(place.word_pos, place.length)))
-    stretches = texts.join(plausible, "text_id").select("text_id", F.inline(spelled))
-    matches = lookup(stretches, names.select(F.array_join("words", " ").alias("name")).distinct(), "name", "left_semi")
+    stretches = texts.join(never_broadcast(plausible), "text_id").select("text_id", F.inline(spelled))
+    whole_names = names.select(F.array_join("words", " ").alias("name")).distinct()
+    matches = lookup(stretches, never_broadcast(whole_names), "name", "left_semi")
 
     end = F.col("word_pos") + F.col("length")
     earlier = Window.partitionBy("text_id").orderBy("word_pos", F.desc("length"))
@@ -55,7 +57,7 @@ def tag_texts(texts: DataFrame, terms: DataFrame, synonyms: DataFrame) -> DataFr
     ``term_count`` terms bear the name. ``best_term_id`` is the smallest of those that have it as their
     label or, if none has, of all.
     """
-    other_names = lookup(synonyms.selectExpr("term_id AS id", "synonym"), terms, "id")
+    other_names = lookup(synonyms.selectExpr("term_id AS id", "synonym"), never_broadcast(terms), "id")
     bearers = terms.selectExpr("term_id", "label AS name", "true AS is_label").union(
         other_names.selectExpr("term_id", "synonym", "false")
     )
@@ -69,5 +71,5 @@ def tag_texts(texts: DataFrame, terms: DataFrame, synonyms: DataFrame) -> DataFr
         lambda: materialize(named),
     )
     found = find_names(split, names).where("outermost")
-    tagged = lookup(found, names.withColumn("name", F.array_join("words", " ")), "name")
+    tagged = lookup(found, never_broadcast(names.withColumn("name", F.array_join("words", " "))), "name")
     return tagged.select("text_id", "word_pos", "name", "term_count", "best_term_id")
