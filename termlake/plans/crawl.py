@@ -2,7 +2,7 @@
 
 Pages are requested in waves, all feeds at once. Page 0 usually states a total, and the next wave or
 two fetch the rest. A feed that states none is followed in waves that double in length. Parent
-documents follow in waves of a fixed size. Each wave is landed before the next begins, and what has landed
+documents follow in a few waves of equal size. Each wave is landed before the next begins, and what has landed
 with an answer is not requested again, so a stopped or incomplete crawl is finished by running it once more.
 """
 
@@ -32,8 +32,10 @@ MIN_WAVE_PAGES = 16
 # A stated total may be wrong, so one wave goes at most this many times as far as the feed was read.
 MAX_WAVE_GROWTH = 256
 
-# A stop loses the responses to about this many parent links at most.
+# A stop loses the responses to one wave of parent links at most. Each wave costs several Spark jobs, whatever its
+# size, so a fetch that would need more than MAX_WAVES of this many links takes larger waves instead.
 WAVE_URLS = 10_000
+MAX_WAVES = 16
 
 
 @dataclass(frozen=True)
@@ -50,12 +52,12 @@ class Progress:
 
 
 def fetch_parents(
-    landing: Tables, client: Client, urls: DataFrame, wave_urls: int = WAVE_URLS, finishes: Column | None = None
+    landing: Tables, client: Client, urls: DataFrame, wave_urls: int | None = None, finishes: Column | None = None
 ) -> Progress:
     """Request and land each distinct ``url`` that is not finished yet, logging the progress after every wave.
 
     ``finishes`` is the condition on a landed request under which its URL is not asked for again: by default,
-    an answer or a 404.
+    an answer or a 404. ``wave_urls`` fixes the size of a wave, however many waves that takes.
     """
     landing.prepare(PARENT_DOCS)
     asked = landing.parent_docs.groupBy("url").agg(
@@ -66,13 +68,14 @@ def fetch_parents(
     queue = urls.select("url").distinct().join(asked, "url", "left").fillna(0).withColumn("turn", F.hash("url"))
     states = save_scratch(queue.sort("turn"), done="count_if(finished)", answered="count_if(finished AND answered)")
     progress = Progress(states.count, **states.figures)
-    waves = math.ceil((progress.urls - progress.done) / wave_urls)
+    pending = progress.urls - progress.done
+    waves = math.ceil(pending / wave_urls) if wave_urls else min(math.ceil(pending / WAVE_URLS), MAX_WAVES)
     for number in range(waves):
         first, end = (2**32 * bound // waves - 2**31 for bound in (number, number + 1))
         wanted = states.rows.where(f"finished IS NOT TRUE AND turn BETWEEN {first} AND {end - 1}")
         wave = save_scratch(client.fetch(wanted.select("url", "last_attempt"), PARENT_DOCS.ddl))
-        landing.land(PARENT_DOCS, wave.rows)
-        done, answered = wave.rows.agg(F.count_distinct("url"), F.count_if(is_answer())).first()
+        tally = wave.rows.agg(F.count_distinct("url"), F.count_if(is_answer()))
+        _, (done, answered) = concurrently(landing.spark, partial(landing.land, PARENT_DOCS, wave.rows), tally.first)
         wave.discard()
         progress = Progress(progress.urls, progress.done + done, progress.answered + answered)
         figures = progress.done, progress.urls, progress.answered, progress.done - progress.answered
@@ -90,14 +93,14 @@ class Crawl:
     Attributes:
         page_url: the address of a page, with ``{vocabulary}`` and ``{page}`` in it.
         limit: if positive, a feed is followed only until it has given this many entries.
-        wave_urls: about how many parent links are requested before their responses are landed.
+        wave_urls: if given, about how many parent links are requested before their responses are landed.
     """
 
     landing: Tables
     page_url: str
     client: Client = field(default_factory=Client)
     limit: int = 0
-    wave_urls: int = WAVE_URLS
+    wave_urls: int | None = None
 
     def __post_init__(self):
         if "{page}" not in self.page_url:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from termlake import cli
 from termlake.operators.cleaning import clean
 from termlake.operators.feed import Feeds
+from termlake.plans import crawl as crawl_module
 from termlake.plans.crawl import Crawl, fetch_parents
 from termlake.sources import http
 from termlake.sources.http import Client
@@ -140,3 +141,14 @@ def test_a_stopped_parent_fetch_keeps_its_finished_waves(spark, tmp_path, caplog
     assert (progress.done, progress.success_rate) == (200, 0.995)
     assert "200 of 200 done, 199 answered, 1 failed" in caplog.text
     assert landing.parent_docs.count() == landing.parent_docs.select("url", "attempt").distinct().count() == 202
+
+
+def test_a_long_parent_fetch_takes_larger_waves_and_not_more(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(crawl_module, "WAVE_URLS", 10)
+    monkeypatch.setattr(crawl_module, "MAX_WAVES", 3)
+    landing = Tables(spark, tmp_path)
+    urls = frame(spark, "url string", [(f"https://service.example/parents/{n}",) for n in range(200)])
+    with caplog.at_level(logging.INFO, "termlake"):
+        progress = fetch_parents(landing, client_for({}), urls)
+    assert caplog.text.count("of 200 done") == 3
+    assert progress.answered == 200 and bag(landing.parent_docs.select("url")) == bag(urls)
