@@ -56,7 +56,10 @@ def overlap_loads(store: Store, landing: Tables, first_time: datetime, second_ti
 
 
 def repeat_full_load(store: Store, landing: Tables, first_time: datetime, second_time: datetime) -> DataFrame:
-    """Run the same full load twice, and count per table the rows that each run left and the second changed."""
+    """Run the same full load twice, and count per table the rows that each run left and the second changed.
+
+    Rows are compared by 64-bit digests of all their columns.
+    """
     before = store.current()
     load(store, landing, "full", run_time=first_time)
     first = store.current()
@@ -64,15 +67,17 @@ def repeat_full_load(store: Store, landing: Tables, first_time: datetime, second
     second = store.current()
 
     def measure(table: Table) -> DataFrame:
+        # The hash passes over nulls, so it is also told where they are.
+        digest = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in table.columns)})"
         versions = stack(
-            snapshot.read(table).selectExpr(*table.key, f"{number} AS version", "struct(*) AS row")
-            for number, snapshot in enumerate((before, first, second))
+            snapshot.read(table).selectExpr(*table.key, f"{number} AS version", f"{digest} AS row")
+            for number, snapshot in enumerate((first, second), 1)
         )
         per_key = versions.groupBy(*table.key).agg(
-            *(F.expr(f"count_if(version = {number}) AS in_{number}") for number in range(3)),
+            *(F.expr(f"count_if(version = {number}) AS in_{number}") for number in (1, 2)),
             F.expr("first(row) FILTER (WHERE version = 1) <=> first(row) FILTER (WHERE version = 2) AS same"),
         )
-        return per_key.selectExpr(
+        return stack([per_key, before.read(table).selectExpr("1 AS in_0")]).selectExpr(
             f"'{table.name}' AS table_name",
             "coalesce(sum(in_0), 0) AS rows_before",
             "coalesce(sum(in_1), 0) AS rows_after_first",

@@ -51,10 +51,11 @@ from termlake.schema import (
     XREFS,
     Table,
 )
+from termlake.session import moved_to
 from termlake.sources.outputs import Outputs
 from termlake.sources.store import ConcurrentWriteError, Draft, Snapshot, Store
 from termlake.sources.tables import Tables
-from termlake.workspace import Saved, Scratch, concurrently, save_scratch, scratch_scope
+from termlake.workspace import COMPACT_CODEC, Saved, Scratch, concurrently, save_scratch, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -252,7 +253,7 @@ class Load:
     def _entries_of(self, feeds: Feeds) -> Scratch:
         entries, self.audit = concurrently(
             self.draft.spark,
-            partial(save_scratch, normalize(feeds.entries(self.limit)), **_YIELD),
+            partial(save_scratch, normalize(feeds.entries(self.limit)), codec=COMPACT_CODEC, **_YIELD),
             partial(self._audit, feeds),
         )
         self.run.terms_fetched = entries.count
@@ -312,17 +313,21 @@ class Load:
         return save_scratch(pairs.select("child_iri", "parent_iri"))
 
     def _write_terms(self, accepted: Saved) -> Saved:
+        """The one shuffle that picks each term's last entry also brings it to its bucket."""
         self.before_write(TERMS)
-        latest = latest_per_term(accepted.rows, FEED_ORDER, TERM_CONTENT)
-        rows, stored = terms_to_write(self.draft, latest, accepted.count, self.run.started_at), self.draft.size(TERMS)
+        spark, stored = self.draft.spark, self.draft.size(TERMS)
+        bucketing = self.draft.bucketing_for(TERMS, stored + accepted.count)
+        latest = latest_per_term(bucketing.grouping(accepted.rows), FEED_ORDER, TERM_CONTENT)
+        rows = terms_to_write(self.draft, latest, accepted.count, self.run.started_at)
         figures = {"inserted": "count_if(outcome = 'inserted')", **row_rules(TERMS)}
         if self.run.execution_mode != "full" or accepted.count < REWRITING_SHARE * stored:
-            return self.draft.upsert(TERMS, rows, accepted.count, **figures)
+            patch = self.draft.upsert(TERMS, rows, accepted.count, **figures)
+            return Saved(moved_to(spark, patch.rows), patch.count, patch.figures)
         # A patch of nearly all terms would make every later read a join, so the whole table is written.
-        kept = self.draft.read(TERMS).join(latest, "term_id", "left_anti").withColumn("outcome", F.lit("kept"))
+        kept = bucketing.align(self.draft.read_except(TERMS, latest)).withColumn("outcome", F.lit("kept"))
         figures["written"] = "count_if(outcome <> 'kept')"
-        table = self.draft.replace(TERMS, rows.unionByName(kept), stored + accepted.count, **figures)
-        return Saved(table.rows.where("outcome <> 'kept'"), table.figures["written"], table.figures)
+        table = self.draft.replace_with(bucketing.write, TERMS, rows.unionByName(kept), **figures)
+        return Saved(moved_to(spark, table.rows).where("outcome <> 'kept'"), table.figures["written"], table.figures)
 
     def _write_edges(self, offered: DataFrame) -> Saved:
         # Until the run is checked, several terms may share an IRI, so only counting tells how many edges there are.
