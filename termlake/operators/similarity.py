@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from termlake.functions.minhash import trigram_sketch
 from termlake.functions.text import trigrams, vocabulary_of
-from termlake.operators.skew import lookup
-from termlake.workspace import materialize, save_scratch
+from termlake.operators.narrowing import sieve
+from termlake.operators.skew import lookup, never_broadcast
+from termlake.session import moved_to, session_with
+from termlake.workspace import Saved, materialize, save_scratch
 
 # Long bands keep labels that merely end in the same words from meeting.
 HASHES_PER_BAND = 8
@@ -25,6 +27,9 @@ MISS_RATE = 0.004
 # A signature that more labels share is salted on both sides, so that no task gets all of them.
 LABELS_PER_SALT = 2000
 
+# Nearly all signatures are distinct, so a task that groups more than a few million of them spills.
+SIGNATURES_PER_TASK = 1_000_000
+
 # The terms with one label are paired with others in bundles of about this many, and so many pairs make a task.
 TERMS_PER_BUNDLE = 200
 PAIRS_PER_TASK = 5_000_000
@@ -40,17 +45,39 @@ def similar_labels(terms: DataFrame, threshold: float = 0.8) -> DataFrame:
     ).where("length(label) >= 3")
     # A label's home stands for the only vocabulary that has it, and is null if several do.
     home = F.expr("if(min(vocabulary) = max(vocabulary), xxhash64(min(vocabulary)), NULL) AS home")
-    labels = materialize(
-        members.groupBy("label")
+    small_files = session_with(terms.sparkSession, {"spark.sql.files.maxRecordsPerFile": SIGNATURES_PER_TASK // bands})
+    sketched = save_scratch(
+        moved_to(small_files, members)
+        .groupBy("label")
         .agg(F.expr("min(id) AS id"), home)
         .withColumn("sketch", trigram_sketch("label", bands, HASHES_PER_BAND))
         .selectExpr("label", "id", "home", "length(label) - 2 AS size", "sketch.*")
     )
+    labels, shared = moved_to(terms.sparkSession, sketched.rows), _signatures_across_homes(sketched, bands)
     equal = labels.where("home IS NULL").selectExpr("label", "label", "1D")
-    compared = materialize(_verified(_candidates(labels, threshold), labels).union(equal))
+    compared = materialize(_verified(_candidates(labels, shared, threshold), labels).union(equal))
     return _pairs_of_terms(compared.where(F.col("similarity") >= threshold), members)
 
 
+def _signatures_across_homes(labels: Saved, bands: int) -> Saved:
+    """Each ``signature`` that several labels have, unless all have the same home. No other step shuffles them all."""
+    spark = labels.rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(labels.count * bands / SIGNATURES_PER_TASK))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": 16 * SIGNATURES_PER_TASK,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return save_scratch(
+        moved_to(session_with(spark, settings), labels.rows)
+        .selectExpr("coalesce(home, xxhash64(label, id)) AS home", "explode(bands) AS signature")
+        .groupBy("signature")
+        .agg(F.expr("min(home) <> max(home) AS across"))
+        .where("across")
+        .select("signature")
+    )
+
+
 def _shared_signatures(signed: DataFrame) -> DataFrame:
     """The signatures that bring vocabularies together, each with its ``host`` and its numbers of salts.
 
@@ -76,15 +103,16 @@ def _shared_signatures(signed: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(labels: DataFrame, threshold: float) -> DataFrame:
+def _candidates(labels: DataFrame, signatures: Saved, threshold: float) -> DataFrame:
     """The pairs of labels that share a signature and that neither their homes nor their fingerprints rule out.
 
     Only a signature's guests look for partners. So the work follows the number of pairs across
     vocabularies, however many near copies one vocabulary holds.
     """
     signed = labels.selectExpr("id", "home", "size", "low", "high", "explode(bands) AS signature")
+    signed = materialize(sieve(signed, signatures.rows, signatures.count))
     # Homes may tie for the role of host, so the choice is written down before any task relies on it.
-    shared = lookup(signed, materialize(_shared_signatures(signed)), "signature")
+    shared = lookup(signed, never_broadcast(materialize(_shared_signatures(signed))), "signature")
     meeting = materialize(shared.selectExpr("* EXCEPT (host)", "(home = host) IS NOT TRUE AS guest"))
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:

@@ -10,6 +10,7 @@ from termlake.operators import similarity
 from termlake.schema import TERMS
 from tests.building import frame, term
 from tests.comparing import bag
+from tests.shuffling import shuffles
 
 
 def edited_labels(seed: int) -> list[dict]:
@@ -89,3 +90,10 @@ def test_the_pairs_of_a_very_common_label_are_spread_over_many_tasks(spark, sett
         per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == pairs.distinct().count() == 1500 * 1500
     assert max(per_task) <= 2.5 * sum(per_task) / min(spark.sparkContext.defaultParallelism, 8)
+
+
+def test_signatures_that_no_other_label_has_are_shuffled_once(spark, settings):
+    terms = spark.range(2001).selectExpr("id", "if(id = 0, 'B:', 'A:') || id term_id", "md5(string(id % 2000)) label")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles("shuffleRecordsWritten") as counts:
+        assert bag(similarity.similar_labels(terms)) == bag([("A:2000", "B:0", 1.0)])
+    assert sum(count > 2001 for count in counts) == 1
