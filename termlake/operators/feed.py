@@ -2,7 +2,7 @@
 
 A feed is read as a client would page through it: from page 0 up to the first page that is absent,
 failed or empty, or that calls itself the last. That is worked out on a narrow table with one row
-per page, so only the bodies that count are shuffled and parsed in full.
+per page, so only the bodies that count are parsed in full. A large crawl's are parsed where they lie.
 """
 
 from collections.abc import Mapping
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from termlake.functions.reshape import one_row_each
 from termlake.functions.responses import answer_fields, first_href, is_answer, json_type, text_list
 from termlake.functions.text import strip, vocabulary_of
+from termlake.operators.narrowing import sieve
 from termlake.operators.skew import lookup
 from termlake.schema import FEED_PAGES, RECORDS
-from termlake.workspace import materialize
+from termlake.workspace import MAX_BROADCAST_ROWS, save_scratch
 
 PAGE = ["vocabulary", "page_no"]
 FEED_ORDER = ("vocabulary", "page_no", "pos")
@@ -23,6 +24,10 @@ FEED_ORDER = ("vocabulary", "page_no", "pos")
 # One vocabulary may hold most pages, so work along a feed is done in blocks of this many.
 BLOCK_PAGES = 4096
 
+# A crawl of so many pages is parsed without a shuffle. For that, about 40 bytes per page are broadcast, in sheaves.
+PAGES_PARSED_IN_PLACE = range(10_000, 2_000_000)
+SHEAF_PAGES = 64
+
 # The fields of an entry that a load reads, by path. Those that arrive in several shapes are variants.
 ENTRY_FIELDS = {
     "obo_id": "string",
@@ -169,6 +174,31 @@ def page_range(feeds: DataFrame, first: str, last: str) -> DataFrame:
     )
 
 
+def _matched_by_shuffle(bodies: DataFrame, answers: DataFrame) -> DataFrame:
+    """The ``body`` of each of the answers, once, with its page and its ``entries_before``."""
+    key = list(FEED_PAGES.key)
+    # Bodies compress so well that Spark may take them for small, broadcast them and parse them in one task.
+    return bodies.dropDuplicates(key).join(answers.hint("merge"), key)
+
+
+def _matched_in_place(bodies: DataFrame, answers: DataFrame) -> DataFrame:
+    """The same, shuffling only the bodies that were landed more than once."""
+    key, sheaf = list(FEED_PAGES.key), F.expr(f"page_no DIV {SHEAF_PAGES} AS sheaf")
+    listed = F.expr("collect_list((page_no, attempt, entries_before)) AS answers")
+    sheaves = save_scratch(answers.groupBy("vocabulary", sheaf).agg(listed))
+    if sheaves.count > MAX_BROADCAST_ROWS:
+        return _matched_by_shuffle(bodies, answers)
+    repeated = save_scratch(bodies.groupBy(key).count().where("count > 1").select(key))
+    copies, single = (sieve(bodies, repeated.rows, repeated.count, how) for how in ("left_semi", "left_anti"))
+    own = "filter(answers, answer -> answer.page_no = page_no AND answer.attempt = attempt)"
+    return (
+        single.unionByName(copies.dropDuplicates(key))
+        .select("*", sheaf)
+        .join(F.broadcast(sheaves.rows), ["vocabulary", "sheaf"])
+        .selectExpr(*PAGE, "body", f"explode({own}.entries_before) AS entries_before")
+    )
+
+
 class Feeds:
     """The feeds of one crawl. Creating this reads the requests once, to settle each page's state.
 
@@ -177,29 +207,32 @@ class Feeds:
 
     def __init__(self, requests: DataFrame, outlined: DataFrame | None = None):
         self._requests = requests
-        self.states = materialize(page_states(requests, outlined))
+        states = save_scratch(page_states(requests, outlined))
+        self.states, self._page_count = states.rows, states.count
 
     def entries(self, limit: int = 0) -> DataFrame:
         """The raw terms on the pages read, with their ``pos`` on the page and ``entry_no`` in the feed.
 
         A positive ``limit`` keeps that many entries of each feed, and later pages are not parsed.
         """
-        key = list(FEED_PAGES.key)
-        bodies = self._requests.where("status = 200").select(*key, "body")
+        bodies = self._requests.where("status = 200").select(*FEED_PAGES.key, "body")
         pages = place_pages(self.states).where("reached AND page_state = 'ok'")
         if limit:
             bodies = bodies.where(F.col("page_no") < limit)
             pages = pages.where(F.col("entries_before") < limit)
-        # Bodies compress so well that Spark may take them for small, broadcast them and parse them in one task.
-        answers = pages.selectExpr(*PAGE, "used_attempt AS attempt", "entries_before").hint("merge")
+        match = _matched_in_place if self._is_parsed_in_place() else _matched_by_shuffle
         entries = (
-            bodies.dropDuplicates(key)
-            .join(answers, key)
+            match(bodies, pages.selectExpr(*PAGE, "used_attempt AS attempt", "entries_before"))
             .select(*PAGE, "entries_before", F.posexplode(listed_terms()).alias("pos", "entry"))
             .selectExpr(*FEED_ORDER, "entries_before + pos + 1 AS entry_no", "entry")
         )
         return unpack_entries(entries.where(F.col("entry_no") <= limit) if limit else entries)
 
+    def _is_parsed_in_place(self) -> bool:
+        """Bodies in so few files that most cores would stay idle are better spread by a shuffle."""
+        cores = self._requests.sparkSession.sparkContext.defaultParallelism
+        return self._page_count in PAGES_PARSED_IN_PLACE and 2 * len(self._requests.inputFiles()) >= cores
+
     def audit(self) -> DataFrame:
         """``audit_feeds``, with each feed's requests, its stated total and whether it is complete."""
         audited = audit_feeds(

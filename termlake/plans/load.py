@@ -52,6 +52,7 @@ from termlake.schema import (
     Table,
 )
 from termlake.session import moved_to
+from termlake.sources.buckets import Bucketing
 from termlake.sources.outputs import Outputs
 from termlake.sources.store import ConcurrentWriteError, Draft, Snapshot, Store
 from termlake.sources.tables import Tables
@@ -275,7 +276,9 @@ class Load:
             valid = Saved(entries.rows.where("valid"), entries.figures[TERMS.name], entries.figures)
             if self.run.execution_mode != "incremental":
                 return valid
-            return save_scratch(without_unchanged(self.draft, valid.rows, valid.count), **_YIELD)
+            by_bucket = self._term_buckets(valid).grouping(valid.rows)
+            changed = without_unchanged(self.draft, by_bucket, valid.count)
+            return save_scratch(moved_to(self.draft.spark, changed), codec=COMPACT_CODEC, **_YIELD)
 
         report = partial(self.reports.write, "rejected_entries", rejected_entries(entries.rows))
         accepted, _ = concurrently(self.draft.spark, to_load, report)
@@ -312,11 +315,13 @@ class Load:
         pairs = follow_links(chosen_links(accepted.rows), settle_documents(requests))
         return save_scratch(pairs.select("child_iri", "parent_iri"))
 
+    def _term_buckets(self, entries: Saved) -> Bucketing:
+        return self.draft.bucketing_for(TERMS, self.draft.size(TERMS) + entries.count)
+
     def _write_terms(self, accepted: Saved) -> Saved:
         """The one shuffle that picks each term's last entry also brings it to its bucket."""
         self.before_write(TERMS)
-        spark, stored = self.draft.spark, self.draft.size(TERMS)
-        bucketing = self.draft.bucketing_for(TERMS, stored + accepted.count)
+        spark, stored, bucketing = self.draft.spark, self.draft.size(TERMS), self._term_buckets(accepted)
         latest = latest_per_term(bucketing.grouping(accepted.rows), FEED_ORDER, TERM_CONTENT)
         rows = terms_to_write(self.draft, latest, accepted.count, self.run.started_at)
         figures = {"inserted": "count_if(outcome = 'inserted')", **row_rules(TERMS)}

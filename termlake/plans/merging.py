@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlake.operators.merge import absent_rows, upserted_terms
+from termlake.operators.narrowing import sieve
 from termlake.operators.skew import lookup
 from termlake.schema import TERMS, Table
 from termlake.sources.store import Draft, Snapshot
 from termlake.workspace import Saved, materialize
 
+# Fewer entries than this are shuffled in less time than it takes to build a filter for them.
+MIN_ENTRIES_WORTH_SIEVING = 10_000
+
 
 def without_unchanged(stored: Snapshot, entries: DataFrame, at_most: int) -> DataFrame:
     """Those of ``at_most`` so many cleaned entries whose hash is not the one stored for their term.
@@ -20,6 +24,8 @@ def without_unchanged(stored: Snapshot, entries: DataFrame, at_most: int) -> Dat
     hashes = entries.groupBy("term_id").agg(F.min("content_hash").alias("low"), F.max("content_hash").alias("high"))
     found = stored.look_up(TERMS, hashes, at_most, "content_hash")
     changed = materialize(found.where("low <> high OR NOT low <=> stored.content_hash").select("term_id", "stored"))
+    if at_most >= MIN_ENTRIES_WORTH_SIEVING:
+        entries = sieve(entries, changed.select("term_id"), changed.count())
     return lookup(entries, changed, "term_id").where("NOT content_hash <=> stored.content_hash").drop("stored")
 
 

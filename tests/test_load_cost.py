@@ -8,7 +8,8 @@ from hashlib import sha256
 import pytest
 
 from termlake.metrics import metric_values
-from termlake.plans import drills
+from termlake.plans import drills, merging
+from termlake.plans.load import load
 from termlake.schema import FEED_PAGES, STORED_TABLES, TERMS
 from termlake.sources.store import Store
 from termlake.sources.tables import Tables
@@ -43,3 +44,11 @@ def test_a_full_load_shuffles_its_texts_once_and_measuring_it_never(store, data)
     assert ("terms", SIZE, SIZE + 1, SIZE + 1, SIZE) in bag(measured)
     assert sum(sizes) < 4.5 * ALL_TEXT
     assert sum(metric_values(measured, "Exchange", "dataSize")) < ALL_TEXT / 10
+
+
+def test_an_incremental_load_does_not_shuffle_unchanged_texts(store, data, monkeypatch):
+    monkeypatch.setattr(merging, "MIN_ENTRIES_WORTH_SIEVING", SIZE)
+    with shuffles("dataSize") as sizes:
+        run = load(store, data, "incremental").run
+    assert (run.terms_inserted, run.terms_updated, run.terms_skipped) == (1, 1, SIZE - 2)
+    assert sum(sizes) < 1.5 * ALL_TEXT
