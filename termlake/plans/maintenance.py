@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from termlake.functions.reshape import stack
 from termlake.operators.changes import catalog_differences, stale_rows
 from termlake.operators.integrity import orphans
+from termlake.operators.narrowing import sieve
 from termlake.operators.skew import lookup
 from termlake.schema import CATALOG_TABLES, CHILD_TABLES, EDGES, SYNONYMS, TERM_CONTENT, TERMS, XREFS, Table
 from termlake.sources.store import Draft, Snapshot
@@ -86,10 +87,10 @@ def release_notes(before: Snapshot, after: Snapshot) -> DataFrame:
 
 # What a row of each table says about its term: a text, a parent, and whatever else makes it differ.
 _STATEMENTS = {
-    TERMS: ("iri", "bigint(NULL)", f"sha2(to_json(struct({', '.join(TERM_CONTENT)})), 256)"),
-    SYNONYMS: ("synonym", "bigint(NULL)", "''"),
-    EDGES: ("string(NULL)", "parent_id", "''"),
-    XREFS: ("mesh_id", "bigint(NULL)", "''"),
+    TERMS: ("iri", "bigint(NULL)", f"unhex(sha2(to_json(struct({', '.join(TERM_CONTENT)})), 256))"),
+    SYNONYMS: ("synonym", "bigint(NULL)", "binary(NULL)"),
+    EDGES: ("string(NULL)", "parent_id", "binary(NULL)"),
+    XREFS: ("mesh_id", "bigint(NULL)", "binary(NULL)"),
 }
 
 
@@ -102,9 +103,10 @@ def changed_rows(before: Snapshot, after: Snapshot) -> DataFrame:
     touched = save_scratch(after.terms_touched_since(before))
 
     def statements(version: Snapshot, table: Table) -> DataFrame:
-        rows = version.read_matching(table, table.owner, touched, "id")
+        # The same few untouched rows pass the sieve in both versions, and so cancel out.
+        rows = sieve(version.read(table), touched.rows.toDF(table.owner), touched.count)
         item, parent, content = _STATEMENTS[table]
-        return lookup(rows, touched.rows.toDF(table.owner), table.owner, "left_semi").selectExpr(
+        return rows.selectExpr(
             f"'{table.name}' AS table_name",
             "id",
             f"({table.owner} AS owner, {item} AS item, {parent} AS parent, {content} AS content) AS statement",

@@ -9,6 +9,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termlake.functions.text import vocabulary_of
 from termlake.operators.cleaning import rejected_entries, synonym_rows, xref_rows
@@ -19,9 +20,10 @@ from termlake.operators.skew import lookup
 from termlake.plans.load import Load, LoadResult, repeated_keys, row_rules, run_logged
 from termlake.plans.maintenance import dependants
 from termlake.schema import CATALOG_TABLES, CHILD_TABLES, EDGES, SYNONYMS, TERM_CONTENT, TERMS, XREFS, Table
+from termlake.session import moved_to
 from termlake.sources.store import Store
 from termlake.sources.tables import Tables
-from termlake.workspace import Saved, concurrently, materialize, save_scratch
+from termlake.workspace import COMPACT_CODEC, Saved, concurrently, materialize, save_scratch
 
 
 def mirror(store: Store, landing: Tables, run_time: datetime | None = None) -> LoadResult:
@@ -41,7 +43,7 @@ class _Mirror(Load):
         valid = entries.rows.where("valid")
         fed, vanished, links, _ = concurrently(
             spark,
-            lambda: save_scratch(self._judge_terms(valid, entries.count), differing="count_if(differs)"),
+            lambda: self._judge_terms(entries),
             lambda: save_scratch(self._vanished(entries.rows)),
             lambda: materialize(chosen_links(valid)),
             lambda: self.reports.write("rejected_entries", rejected_entries(entries.rows)),
@@ -84,13 +86,20 @@ class _Mirror(Load):
         )
         return {table: saved.rows for table, saved in written.items()}
 
-    def _judge_terms(self, valid: DataFrame, at_most: int) -> DataFrame:
-        """Each fed term, its ``stored`` id and creation time, and whether it ``differs`` from what is stored."""
+    def _judge_terms(self, entries: Saved) -> Saved:
+        """Each fed term, its ``stored`` id and creation time, and whether it ``differs`` from what is stored.
+
+        Of the content of a term that does not, only the IRI is kept.
+        """
+        valid = self._term_buckets(entries).grouping(entries.rows.where("valid"))
         latest = latest_per_term(valid, FEED_ORDER, TERM_CONTENT)
         same = " AND ".join(f"{name} <=> stored.{name}" for name in TERM_CONTENT)
-        found = self.draft.look_up(TERMS, latest, at_most, "id", "created_at", *TERM_CONTENT)
+        found = self.draft.look_up(TERMS, latest, entries.count, "id", "created_at", *TERM_CONTENT)
         judged = found.selectExpr("*", f"NOT ({same}) AS differs")
-        return judged.withColumn("stored", judged.stored.dropFields(*TERM_CONTENT))
+        needed = {name: F.when(judged.differs, judged[name]) for name in TERM_CONTENT if name != "iri"}
+        judged = judged.withColumns({**needed, "stored": judged.stored.dropFields(*TERM_CONTENT)})
+        fed = save_scratch(judged, codec=COMPACT_CODEC, differing="count_if(differs)")
+        return Saved(moved_to(self.draft.spark, fed.rows), fed.count, fed.figures)
 
     def _vanished(self, entries: DataFrame) -> DataFrame:
         complete = self.audit.rows.where("complete").select("vocabulary")

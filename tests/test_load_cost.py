@@ -10,6 +10,8 @@ import pytest
 from termlake.metrics import metric_values
 from termlake.plans import drills, merging
 from termlake.plans.load import load
+from termlake.plans.maintenance import changed_rows
+from termlake.plans.mirror import mirror
 from termlake.schema import FEED_PAGES, STORED_TABLES, TERMS
 from termlake.sources.store import Store
 from termlake.sources.tables import Tables
@@ -52,3 +54,13 @@ def test_an_incremental_load_does_not_shuffle_unchanged_texts(store, data, monke
         run = load(store, data, "incremental").run
     assert (run.terms_inserted, run.terms_updated, run.terms_skipped) == (1, 1, SIZE - 2)
     assert sum(sizes) < 1.5 * ALL_TEXT
+
+
+def test_a_mirror_shuffles_its_texts_once_and_lists_its_changes_by_digests(store, data):
+    before = store.current()
+    with shuffles("dataSize") as mirroring:
+        after = mirror(store, data).published
+    with shuffles("dataSize") as comparing:
+        changes = changed_rows(before, after).select("term_id", "action")
+    assert bag(changes) == bag([("T:0", "deleted"), ("T:1", "updated"), (f"T:{SIZE}", "inserted")])
+    assert sum(mirroring) < 2.8 * ALL_TEXT and sum(comparing) < 1.5 * ALL_TEXT
