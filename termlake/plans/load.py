@@ -287,6 +287,8 @@ class Load:
 
     def _merge(self, accepted: Saved) -> dict[Table, DataFrame]:
         spark = self.draft.spark
+        # A run that another has overtaken stops here, before it has read the parent documents in vain.
+        self.before_write(TERMS)
         terms, parents = concurrently(spark, lambda: self._write_terms(accepted), lambda: self._read_parents(accepted))
         self.run.terms_inserted = terms.figures["inserted"]
         self.run.terms_updated = accepted.count - terms.figures["inserted"]
@@ -320,7 +322,6 @@ class Load:
 
     def _write_terms(self, accepted: Saved) -> Saved:
         """The one shuffle that picks each term's last entry also brings it to its bucket."""
-        self.before_write(TERMS)
         spark, stored, bucketing = self.draft.spark, self.draft.size(TERMS), self._term_buckets(accepted)
         latest = latest_per_term(bucketing.grouping(accepted.rows), FEED_ORDER, TERM_CONTENT)
         rows = terms_to_write(self.draft, latest, accepted.count, self.run.started_at)

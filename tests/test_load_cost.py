@@ -9,7 +9,7 @@ import pytest
 
 from termlake.metrics import metric_values
 from termlake.plans import drills, merging
-from termlake.plans.load import load
+from termlake.plans.load import Load, load
 from termlake.plans.maintenance import changed_rows
 from termlake.plans.mirror import mirror
 from termlake.schema import FEED_PAGES, STORED_TABLES, TERMS
@@ -64,3 +64,17 @@ def test_a_mirror_shuffles_its_texts_once_and_lists_its_changes_by_digests(store
         changes = changed_rows(before, after).select("term_id", "action")
     assert bag(changes) == bag([("T:0", "deleted"), ("T:1", "updated"), (f"T:{SIZE}", "inserted")])
     assert sum(mirroring) < 2.8 * ALL_TEXT and sum(comparing) < 1.5 * ALL_TEXT
+
+
+def test_an_overtaken_load_reads_its_parents_once_and_moves_no_stored_text(store, data, monkeypatch):
+    def counted(self, accepted):
+        modes.append(self.run.execution_mode)
+        return read_parents(self, accepted)
+
+    modes, read_parents = [], Load._read_parents
+    monkeypatch.setattr(Load, "_read_parents", counted)
+    monkeypatch.setattr(merging, "MIN_ENTRIES_WORTH_SIEVING", SIZE)
+    with shuffles("dataSize") as sizes:
+        drills.overlap_loads(store, data, at(1), at(2))
+    assert modes == ["incremental", "full"] and sum(sizes) < 4.5 * ALL_TEXT
+    assert bag(store.current().read(TERMS).select("term_id")) == bag((f"T:{n}",) for n in range(SIZE + 1))
