@@ -10,13 +10,16 @@ the best ``n + 1`` of the key that gives it its score, the term itself being the
 gives the same ranking as joining all offers, and terms that share a key are never paired with each other.
 """
 
+from collections.abc import Callable
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlake.operators.narrowing import sieve
 from termlake.operators.skew import lookup
-from termlake.workspace import concurrently, materialize
+from termlake.workspace import concurrently, materialize, save_scratch
 
 # A sort of clue is judged by its own record, rather than by its kind's, once it was tried more often than this.
 PRIOR_TRIALS = 3
@@ -27,6 +30,9 @@ _SORT = ["kind", "strength", "maturity"]
 # Keys fall into a few classes by how much is known about them.
 _MATURITY = "int(least(log2(support + 1), 5)) AS maturity"
 
+# Of rows with a ``kind`` and a ``key``, keeps at least all those of the keys that some clue has.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class Evidence(Protocol):
     """What connects terms with one sort of answer."""
@@ -37,10 +43,11 @@ class Evidence(Protocol):
     def clues(self, asking: DataFrame) -> DataFrame:
         """For each ``id`` in ``asking``: ``term_id``, ``kind``, ``key`` and one of a few values of ``strength``."""
 
-    def offers(self, known: DataFrame) -> DataFrame:
+    def offers(self, known: DataFrame, asked_for: KeyFilter) -> DataFrame:
         """From ``known`` pairs of ``id`` and ``answer``: ``kind``, ``key``, ``answer``, ``share`` and ``support``.
 
         ``support`` is the number of known terms behind the key, and so the same in all its offers.
+        Keys that are not ``asked_for`` are left out, before they are shuffled.
         """
 
 
@@ -79,15 +86,20 @@ def rank_answers(evidence: Evidence, known: DataFrame, wanted: DataFrame, count:
     """
     calibrates = F.expr(f"pmod(xxhash64(id), {evidence.calibrate_every}) = 0")
     hidden, wanted = known.where(calibrates), wanted.select("id")
-    clues, offers, trial_offers = concurrently(
+    all_clues = materialize(evidence.clues(materialize(wanted.union(hidden.select("id")).distinct())))
+
+    def clues_and_offers(own_clues: DataFrame, visible: DataFrame) -> tuple[DataFrame, DataFrame]:
+        saved = save_scratch(own_clues)
+        asked_for = partial(sieve, keys=saved.rows.select(*_KEY), at_most=saved.count)
+        return saved.rows, materialize(evidence.offers(visible, asked_for).selectExpr("*", _MATURITY))
+
+    (clues, offers), (trial_clues, trial_offers) = concurrently(
         known.sparkSession,
-        lambda: materialize(evidence.clues(wanted.union(hidden.select("id")).distinct())),
-        lambda: materialize(evidence.offers(known).selectExpr("*", _MATURITY)),
-        lambda: materialize(evidence.offers(known.where(~calibrates)).selectExpr("*", _MATURITY)),
+        lambda: clues_and_offers(all_clues.join(wanted, "id"), known),
+        lambda: clues_and_offers(all_clues.where(calibrates), known.where(~calibrates)),
     )
     # There are only a few hundred sorts of clue, at any scale.
-    record = materialize(_track_record(clues, trial_offers, hidden))
-    clues = clues.join(wanted, "id")
+    record = materialize(_track_record(trial_clues, trial_offers, hidden))
     scored = (
         lookup(clues, _contenders(offers, count), _KEY)
         .where("answer <> term_id")

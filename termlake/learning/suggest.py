@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from termlake.functions.terms import label_words
 from termlake.functions.text import vocabulary_of, words
 from termlake.learning.classify import Predictions
-from termlake.learning.clues import rank_answers
+from termlake.learning.clues import KeyFilter, rank_answers
 from termlake.operators.hierarchy import upward_links, with_public_ids
 from termlake.operators.mentions import find_names
+from termlake.operators.narrowing import sieve
 from termlake.operators.reports import term_names
-from termlake.operators.skew import lookup
+from termlake.operators.skew import lookup, never_broadcast
 from termlake.schema import Catalog
 from termlake.workspace import concurrently, materialize
 
@@ -47,7 +48,7 @@ def _peer_keys() -> list[Column]:
 
 def _offers_of_holders(holders: DataFrame, known: DataFrame) -> DataFrame:
     """Each answer of the known terms that hold a key, with the share of them that have it."""
-    held = lookup(holders, known, "id")
+    held = lookup(holders, never_broadcast(known), "id")
     support = held.groupBy("kind", "key").agg(F.count_distinct("id").alias("support"))
     counted = lookup(held.groupBy("kind", "key", "answer").count(), support, ["kind", "key"])
     return counted.selectExpr("kind", "key", "answer", "count / support AS share", "support")
@@ -74,8 +75,9 @@ class ParentEvidence:
         self._labels = materialize(labels.drop("label"))
 
     def clues(self, asking: DataFrame) -> DataFrame:
-        asked = self._labels.join(asking, "id")
-        texts = self._texts.join(asking, "id").selectExpr("(id, false AS is_label) AS text_id", "words")
+        count = asking.count()
+        asked, texts = (sieve(rows, asking, count).join(asking, "id") for rows in (self._labels, self._texts))
+        asked, texts = materialize(asked), texts.selectExpr("(id, false AS is_label) AS text_id", "words")
         found = find_names(texts.union(asked.selectExpr("(id, true AS is_label)", "words")), self._labels)
         matches = found.selectExpr("text_id.*", "word_pos", "name AS other", "outermost").join(asked, "id")
         traits = (
@@ -90,18 +92,18 @@ class ParentEvidence:
             naming.select("id", "term_id", F.inline(F.array(*_name_keys("other"))), "how")
         )
 
-    def offers(self, known: DataFrame) -> DataFrame:
+    def offers(self, known: DataFrame, asked_for: KeyFilter) -> DataFrame:
         own_keys = F.array(_key("same_ending", "vocabulary", _ending()), *_name_keys("name"))
-        fitting = (
-            self._labels.where("name <> ''")
-            .withColumnRenamed("term_id", "answer")
+        fitting = materialize(
+            asked_for(self._labels.where("name <> ''").select(F.inline(own_keys), F.col("term_id").alias("answer")))
             .join(known.groupBy("answer").count(), "answer", "left")
-            .select(F.inline(own_keys), "answer", F.expr("coalesce(count, 0) AS children"))
+            .selectExpr("kind", "key", "answer", "coalesce(count, 0) AS children")
         )
         totals = fitting.groupBy("kind", "key").agg(F.sum("children").alias("support"), F.count("*").alias("terms"))
         share = (F.col("children") + self._CHILDLESS) / (F.col("support") + self._CHILDLESS * F.col("terms"))
         by_label = lookup(fitting, totals, ["kind", "key"]).select("kind", "key", "answer", share, "support")
-        return _offers_of_holders(self._labels.select("id", F.inline(F.array(*_peer_keys()))), known).union(by_label)
+        peers = asked_for(self._labels.select("id", F.inline(F.array(*_peer_keys()))))
+        return _offers_of_holders(peers, known).union(by_label)
 
 
 class XrefEvidence:
@@ -134,9 +136,9 @@ class XrefEvidence:
         looking = lookup(self._relations.where("key IS NOT NULL"), self._terms.join(asking, "id"), "id")
         return looking.selectExpr("id", "term_id", "kind", "key", "0 AS strength")
 
-    def offers(self, known: DataFrame) -> DataFrame:
+    def offers(self, known: DataFrame, asked_for: KeyFilter) -> DataFrame:
         holders = self._relations.where("own_key IS NOT NULL").selectExpr("id", "kind", "own_key AS key")
-        return _offers_of_holders(holders.distinct(), known)
+        return _offers_of_holders(asked_for(holders).distinct(), known)
 
 
 def _wanted(terms: DataFrame, answers: DataFrame) -> DataFrame:

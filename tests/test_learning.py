@@ -10,6 +10,7 @@ from termlake.schema import EDGES, SYNONYMS, TERMS, XREFS, Catalog
 from termlake.sources.tables import Tables
 from tests.building import frame, term
 from tests.comparing import bag
+from tests.shuffling import shuffles
 
 
 @pytest.fixture(scope="module")
@@ -116,3 +117,13 @@ def test_joining_only_the_contenders_gives_the_same_ranking_as_joining_all_offer
     from_contenders = rankings()
     monkeypatch.setattr(clues, "_contenders", lambda offers, count: offers)
     assert rankings() == from_contenders
+
+
+def test_keys_that_no_clue_has_are_not_offered(spark, settings):
+    # Every term has a vocabulary and a label of its own, and so five keys that no other term has.
+    terms = spark.range(3000).selectExpr("id", "id || ':0' term_id", "'word' || id label", "'word1' description")
+    known, wanted = frame(spark, "id bigint, answer string", [(2, "1:0")]), spark.range(1)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles("shuffleRecordsWritten") as counts:
+        ranked = clues.rank_answers(suggest.ParentEvidence(terms), known, wanted, 3)
+        assert bag(ranked.select("id", "answer")) == bag([(0, "1:0")])
+    assert sum(counts) < 4 * 3000
