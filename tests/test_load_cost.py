@@ -8,14 +8,16 @@ from hashlib import sha256
 import pytest
 
 from termlake.metrics import metric_values
+from termlake.operators.comparison import compare
 from termlake.plans import drills, merging
 from termlake.plans.load import Load, load
 from termlake.plans.maintenance import changed_rows
 from termlake.plans.mirror import mirror
 from termlake.schema import FEED_PAGES, STORED_TABLES, TERMS
+from termlake.sources import store as store_module
 from termlake.sources.store import Store
 from termlake.sources.tables import Tables
-from tests.building import at, entry, listing, page, term, write_tables
+from tests.building import at, entry, frame, listing, page, term, write_tables
 from tests.comparing import bag
 from tests.shuffling import shuffles
 
@@ -78,3 +80,13 @@ def test_an_overtaken_load_reads_its_parents_once_and_moves_no_stored_text(store
         drills.overlap_loads(store, data, at(1), at(2))
     assert modes == ["incremental", "full"] and sum(sizes) < 4.5 * ALL_TEXT
     assert bag(store.current().read(TERMS).select("term_id")) == bag((f"T:{n}",) for n in range(SIZE + 1))
+
+
+def test_comparing_a_patched_catalogue_does_not_shuffle_its_texts(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MIN_ROWS_WORTH_SIEVING", SIZE)
+    before, draft = store.current(), store.draft()
+    draft.upsert(TERMS, frame(spark, TERMS, [term(n) for n in range(0, SIZE + 1, 20)]))
+    with shuffles("dataSize") as sizes:
+        counts = compare(before.catalog(), draft.publish().catalog()).counts
+    assert counts == {"equal": SIZE - 20, "only_first": 0, "only_second": 1, "differs": 20}
+    assert sum(sizes) < ALL_TEXT / 2
