@@ -34,6 +34,7 @@ from termlake.operators.cleaning import normalize, rejected_entries, synonym_row
 from termlake.operators.feed import FEED_ORDER, Feeds
 from termlake.operators.integrity import terms_pointed_to
 from termlake.operators.merge import latest_per_term, resolve_edges, resolve_terms
+from termlake.operators.narrowing import sieve
 from termlake.operators.parents import chosen_links, follow_links, settle_documents
 from termlake.operators.rules import key_repeats
 from termlake.operators.skew import lookup
@@ -310,10 +311,10 @@ class Load:
         return {table: saved.rows for table, saved in written.items()}
 
     def _read_parents(self, accepted: Saved) -> Scratch:
-        """Write down the pairs of child and parent IRI. A load that needs few documents parses no others."""
+        """Write down the pairs of child and parent IRI. A load that needs few documents touches hardly any others."""
         requests = self.landing.parent_docs
         if self.run.execution_mode != "full":
-            requests = lookup(requests, accepted.rows.select("url").distinct(), "url", "left_semi")
+            requests = sieve(requests, accepted.rows.select("url"), accepted.count)
         pairs = follow_links(chosen_links(accepted.rows), settle_documents(requests))
         return save_scratch(pairs.select("child_iri", "parent_iri"))
 

@@ -13,11 +13,11 @@ from termlake.plans import drills, merging
 from termlake.plans.load import Load, load
 from termlake.plans.maintenance import changed_rows
 from termlake.plans.mirror import mirror
-from termlake.schema import FEED_PAGES, STORED_TABLES, TERMS
+from termlake.schema import EDGES, FEED_PAGES, PARENT_DOCS, STORED_TABLES, TERMS
 from termlake.sources import store as store_module
 from termlake.sources.store import Store
 from termlake.sources.tables import Tables
-from tests.building import at, entry, frame, listing, page, term, write_tables
+from tests.building import at, entry, frame, listing, page, parent_doc, term, write_tables
 from tests.comparing import bag
 from tests.shuffling import shuffles
 
@@ -90,3 +90,12 @@ def test_comparing_a_patched_catalogue_does_not_shuffle_its_texts(spark, store,
         counts = compare(before.catalog(), draft.publish().catalog()).counts
     assert counts == {"equal": SIZE - 20, "only_first": 0, "only_second": 1, "differs": 20}
     assert sum(sizes) < ALL_TEXT / 2
+
+
+def test_a_restarted_load_shuffles_no_parent_documents_that_it_does_not_need(spark, tmp_path, store):
+    documents = [parent_doc(f"T:{n}", "T:0", TEXT) for n in range(SIZE)]
+    crawl = {FEED_PAGES: [page(0, listing([entry("T:1")], 0, 1))], PARENT_DOCS: documents}
+    with shuffles("dataSize") as sizes:
+        published = drills.stop_and_restart(store, Tables(spark, write_tables(tmp_path / "crawl", crawl)), at(1))
+    assert bag(published.read(EDGES).select("child_id", "parent_id")) == bag([(1, 0)])
+    assert sum(sizes) < ALL_TEXT / 2
