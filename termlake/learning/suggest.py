@@ -78,7 +78,9 @@ class ParentEvidence:
         count = asking.count()
         asked, texts = (sieve(rows, asking, count).join(asking, "id") for rows in (self._labels, self._texts))
         asked, texts = materialize(asked), texts.selectExpr("(id, false AS is_label) AS text_id", "words")
-        found = find_names(texts.union(asked.selectExpr("(id, true AS is_label)", "words")), self._labels)
+        texts = materialize(texts.union(asked.selectExpr("(id, true AS is_label)", "words")))
+        used = texts.selectExpr("explode(words) AS word")
+        found = find_names(texts, sieve(self._labels.selectExpr("words", "get(words, 0) AS word"), used, used.count()))
         matches = found.selectExpr("text_id.*", "word_pos", "name AS other", "outermost").join(asked, "id")
         traits = (
             F.expr("min(if(is_label AND endswith(name, ' ' || other), least(word_pos, 3), NULL)) AS tail_from"),
